@@ -1,10 +1,3 @@
 """Train, tune and compare supervised learners on Spark tables."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task functions travel with the job, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

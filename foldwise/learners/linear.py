@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from foldwise.operators.folds import Contiguous, FoldScheme, Holdout, Stratified
 from foldwise.operators.scaling import POPULATION, SAMPLE, fit_fold_scalings
 from foldwise.training import lasso
 from foldwise.training.descent import Path, descend, path_losses
-from foldwise.training.penalised import PenalisedFit, minimise, principal_axes, validation_accuracies
+from foldwise.training.penalised import PenalisedSolver
 from foldwise.training.progress import UNSAVED, Progress
 from foldwise.training.shards import ShardedTable, Split
 
@@ -46,26 +47,24 @@ class PenalisedLogistic(Learner):
             raise ValueError(f"'{data.name}' has no classes")
         inner_folds = self.inner.validation_folds
         with ShardedTable(data, folds, self.inner, POPULATION) as table:
-            axes = principal_axes(table, folds)
+            solver = PenalisedSolver(table, folds)
             fits = {
-                (fold, inner_fold, c): PenalisedFit(table, Split(fold, inner_fold), c, axes[fold])
-                for fold in folds
-                for inner_fold in inner_folds
-                for c in self.cs
+                (fold, inner_fold, c): solver.new_fit(Split(fold, inner_fold), c)
+                for fold, inner_fold, c in product(folds, inner_folds, self.cs)
             }
-            minimise(table, list(fits.values()), self.search_passes)
-            accuracies = validation_accuracies(table, list(fits.values())).reshape(len(folds), len(inner_folds), -1)
+            solver.minimise(list(fits.values()), self.search_passes)
+            accuracies = solver.validation_accuracies(list(fits.values())).reshape(len(folds), len(inner_folds), -1)
             scores = {fold: Scores(self.cs, of_fold.T, decimals=None) for fold, of_fold in zip(folds, accuracies)}
 
             refits = {}
             for fold in folds:
                 c = self.cs[scores[fold].best]
-                start = np.mean([fits[fold, inner_fold, c].weights for inner_fold in inner_folds], axis=0)
-                refits[fold] = PenalisedFit(table, Split(fold), c, axes[fold], start)
-            minimise(table, list(refits.values()), self.refit_passes)
+                start = np.mean([fits[fold, inner_fold, c].point for inner_fold in inner_folds], axis=0)
+                refits[fold] = solver.new_fit(Split(fold), c, start)
+            solver.minimise(list(refits.values()), self.refit_passes)
 
         models = {
-            fold: NetworkModel.linear(fit.weights[:, :-1], fit.weights[:, -1], data.n_classes, table.scalings[fold])
+            fold: NetworkModel.linear(*solver.weights_and_intercepts(fit), data.n_classes, table.scalings[fold])
             for fold, fit in refits.items()
         }
         chosen = {fold: {"c": fit.c} for fold, fit in refits.items()}

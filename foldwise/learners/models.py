@@ -19,6 +19,7 @@ from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import Scaling
 from foldwise.operators.votes import majority_vote, mean_label
 from foldwise.training.network import Dense, Network
+from foldwise.workers import ship_package
 
 
 class ConstantModel(Model):
@@ -114,7 +115,11 @@ def score_by_key(rows: DataFrame, key: Column, models: Mapping[int, NetworkModel
     first = next(iter(models.values()))
     features = F.when(is_vector(features_of(rows), first.network.width), features_of(rows))
     is_one_unit = all(model.network.layers == (Dense(first.network.width, 1),) for model in models.values())
-    scored = rows.withColumn("_outputs", (_linear_outputs if is_one_unit else _network_outputs)(features, key, models))
+    if is_one_unit:
+        scored = rows.withColumn("_outputs", _linear_outputs(features, key, models))
+    else:
+        ship_package(rows.sparkSession)
+        scored = rows.withColumn("_outputs", _network_outputs(features, key, models))
 
     outputs = F.col("_outputs")
     if first.n_classes is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 
@@ -79,17 +80,28 @@ class EarlyStoppedNetwork(Learner):
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
         with ShardedTable(data, folds, self.inner, self.scale, self.n_shards) as table:
-            curves = self._search(table, folds, progress)
+            inner_folds = self.inner.validation_folds
+            trials = {
+                (number, fold): [Fit(table, recipe, Split(fold, inner_fold)) for inner_fold in inner_folds]
+                for number, recipe in enumerate(self.candidates)
+                for fold in folds
+            }
+            refits = {fold: _Follower(table, trials[0, fold]) for fold in folds} if self._refits_alongside() else {}
+            train(table, [*chain(*trials.values()), *refits.values()], progress)
+
+            curves = {fold: [_curves(trials[number, fold]) for number in range(len(self.candidates))] for fold in folds}
             winners = {fold: first_least(np.array([curve.validation_loss for curve in curves[fold]])) for fold in folds}
-            refits = {}
-            for fold, number in winners.items():
-                recipe = replace(self.candidates[number], epochs=curves[fold][number].best_epoch + 1)
-                refits[fold] = Fit(table, recipe, Split(fold))
-            train(table, list(refits.values()), progress)
+            recipes = {
+                fold: replace(self.candidates[number], epochs=curves[fold][number].best_epoch + 1)
+                for fold, number in winners.items()
+            }
+            if not refits:
+                refits = {fold: Fit(table, recipe, Split(fold)) for fold, recipe in recipes.items()}
+                train(table, list(refits.values()), progress)
 
         chosen = {
-            fold: {"candidate_no": winners[fold], "hidden_layers": len(fit.recipe.hidden), "epochs": fit.recipe.epochs}
-            for fold, fit in refits.items()
+            fold: {"candidate_no": winners[fold], "hidden_layers": len(recipe.hidden), "epochs": recipe.epochs}
+            for fold, recipe in recipes.items()
         }
         summaries = [
             (fold, number, len(recipe.hidden), str(recipe.optimizer), *_least_losses(curve), number == winners[fold])
@@ -103,18 +115,35 @@ class EarlyStoppedNetwork(Learner):
         models = _models(table, refits)
         return Fitted(models, score_held_out(data, models), chosen, reports)
 
-    def _search(self, table: ShardedTable, folds: Sequence[int], progress: Progress) -> dict[int, list[Curves]]:
-        trials = [
-            (fold, {inner: Fit(table, recipe, Split(fold, inner)) for inner in self.inner.validation_folds})
-            for recipe in self.candidates
-            for fold in folds
-        ]
-        train(table, [fit for _, fits in trials for fit in fits.values()], progress)
-        curves = {fold: [] for fold in folds}
-        for fold, fits in trials:
-            sizes = {inner: fit.sizes for inner, fit in fits.items()}
-            curves[fold].append(Curves({inner: fit.losses for inner, fit in fits.items()}, sizes))
-        return curves
+    def _refits_alongside(self) -> bool:
+        """Whether the refit should share the passes of the search, rather than follow in as many again.
+
+        That takes a winner that is known beforehand and fits that stay in step. It pays if the search is
+        the greater part of the work.
+        """
+        return len(self.candidates) == 1 and not self.candidates[0].retries and len(self.inner.validation_folds) > 1
+
+
+class _Follower(Fit):
+    """A refit that trains in step with the fits of a search, and ends with its weights from their best epoch."""
+
+    SAVED = (*Fit.SAVED, "best_weights")
+
+    def __init__(self, table: ShardedTable, search: Sequence[Fit]):
+        super().__init__(table, search[0].recipe, Split(search[0].split.fold))
+        self.search, self.best_weights = search, self.weights
+
+    def absorb(self, measured: np.ndarray, change: np.ndarray, memory: np.ndarray) -> None:
+        if self.epochs_run and _curves(self.search).best_epoch == self.epochs_run - 1:
+            self.best_weights = self.weights
+        super().absorb(measured, change, memory)
+        if self.is_done:
+            self.weights = self.best_weights
+
+
+def _curves(fits: Sequence[Fit]) -> Curves:
+    losses = {fit.split.validation_fold: fit.losses for fit in fits}
+    return Curves(losses, {fit.split.validation_fold: fit.sizes for fit in fits})
 
 
 def _least_losses(curves: Curves) -> tuple[float | None, float | None, int | None]:

@@ -52,8 +52,8 @@ class FoldScheme(ABC):
         return self.assign_among(data, {"fold": F.lit(True)})
 
     def folded(self, data: DataSet) -> DataSet:
-        """The data set with a ``fold`` column, computed once for the many passes that learners make."""
-        return data.with_rows(checkpoint(self.assign(data)))
+        """The data set with a ``fold`` column, as learners take it."""
+        return data.with_rows(self.assign(data))
 
     def assign_among(self, data: DataSet, subsets: Mapping[str, Column]) -> DataFrame:
         """Cut each named subset into folds of its own. Rows outside a subset get null in its column."""
@@ -120,7 +120,7 @@ INNER_FOLDS = Shuffled(3, seed=2)
 
 
 def unfolded(data: DataSet) -> DataSet:
-    """Like :meth:`FoldScheme.folded` for a fit on all rows, which holds out ``NO_FOLD``."""
+    """The data set ready for a fit on all rows, which holds out ``NO_FOLD``. Its rows are computed once."""
     return data.with_rows(checkpoint(spread(data.rows)).withColumn("fold", F.lit(0)))
 
 

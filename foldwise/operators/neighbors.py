@@ -9,11 +9,11 @@ holds more than a block of each side, however the rows are distributed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from foldwise.arrays import from_blobs, to_blobs, to_matrix, to_ragged_lists, to_vector
@@ -21,8 +21,8 @@ from foldwise.dataset import DataSet
 from foldwise.functions.numeric import constant_array
 from foldwise.operators.cells import Cells, plan_cells
 from foldwise.operators.distances import k_nearest
-from foldwise.operators.reshape import stack
-from foldwise.session import Shared, cached, checkpoint, core_count, partition_count
+from foldwise.session import checkpoint, core_count, partition_count
+from foldwise.workers import broadcast, settle_worker
 
 # The columns of a query in the result, and those of them that the result is partitioned by.
 QUERY = ["search", "row_id", "part", "label"]
@@ -40,10 +40,11 @@ _FOUND = f"{_QUERY_SCHEMA}, found array<struct<distance: double, neighbor_id: bi
 _FOUND_AT_HOME = f"{_FOUND}, home int, limit double, visits array<int>, vector binary"
 
 
-def _place(points: DataFrame, width: int, cells: Shared[dict[int, Cells]]) -> DataFrame:
+def _place(points: DataFrame, width: int, cells: Broadcast[dict[int, Cells]]) -> DataFrame:
     """Add each point's cell, and pack its features so that shuffles move them as one value."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for batch in batches:
             searches, vectors = to_vector(batch["search"]), to_matrix(batch["features"], width)
             homes = np.empty(len(batch), np.int32)
@@ -64,14 +65,22 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
 
 
+def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the first k occurrences of each value."""
+    order = np.argsort(values, kind="stable")
+    return np.sort(order[np.arange(len(order)) - np.searchsorted(values[order], values[order]) < k])
+
+
 def _search_block(queries: pa.Table, block: pa.Table, width: int, k: int) -> tuple[pa.Table, np.ndarray]:
     """What each query finds in a block of candidates, and the distance of its k-th find."""
     block = block.sort_by("row_id")
     vectors, candidates = from_blobs(queries["vector"], width), from_blobs(block["vector"], width)
     parts, limit = to_vector(queries["part"]), to_vector(queries["limit"])
+    same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
     pairs = []
     for part in np.unique(parts):
         asking, allowed = np.flatnonzero(parts == part), np.flatnonzero(to_vector(block["part"]) != part)
+        allowed = allowed[_first_copies(same_vector[allowed], k)]
         query, candidate, distance = k_nearest(vectors[asking], candidates[allowed], k, limit[asking])
         pairs.append((asking[query], allowed[candidate], distance))
     query, candidate, distance = (np.concatenate(column) for column in zip(*pairs))
@@ -87,13 +96,12 @@ def _search_block(queries: pa.Table, block: pa.Table, width: int, k: int) -> tup
     return queries.select(QUERY).append_column("found", to_ragged_lists(found, n_found)), kth
 
 
-def _cell_sizes(n_cells: int, *sides: DataFrame) -> np.ndarray:
-    """How many rows each frame has in each cell."""
-    tagged = stack({number: side.select("cell") for number, side in enumerate(sides)}, "side")
-    sizes = np.zeros((len(sides), n_cells), np.int64)
-    for side, cell, count in tagged.groupBy("side", "cell").count().collect():
-        sizes[side, cell] = count
-    return sizes
+def _cell_sizes(rows: DataFrame, n_cells: int, *conditions: str) -> np.ndarray:
+    """For each condition, how many rows in each cell meet it."""
+    sizes = np.zeros((n_cells, len(conditions)), np.int64)
+    for cell, *counts in rows.groupBy("cell").agg(*[F.count_if(F.expr(text)) for text in conditions]).collect():
+        sizes[cell] = counts
+    return sizes.T
 
 
 def _of_cell(values: np.ndarray) -> Column:
@@ -120,64 +128,62 @@ def _meet(
     total = max(int(n_tasks.sum()), 1)
     n_partitions = min(total, max(4 * partition_count(spark), total // 8), _MAX_PARTITIONS)
 
-    def by_task(side: DataFrame):
-        task = _of_cell(n_tasks.cumsum() - n_tasks) + F.col("block") * _of_cell(n_chunks) + F.col("chunk")
-        keyed = side.withColumn("task", task).withColumn("slot", (F.col("task") % n_partitions).cast("int"))
-        return keyed.drop("block", "chunk").repartitionById(n_partitions, "slot").groupBy("slot", "task")
+    chunks = _of_cell(n_chunks)
+    task = _of_cell(n_tasks.cumsum() - n_tasks) + F.col("block") * chunks + F.col("chunk")
+    keys = task.alias("task"), (task % n_partitions).cast("int").alias("slot")
+
+    def by_task(side: DataFrame) -> GroupedData:
+        return side.select("*", *keys).repartitionById(n_partitions, "slot").groupBy("slot", "task")
 
-    salted = queries.withColumn("chunk", F.pmod(F.hash("row_id"), _of_cell(n_chunks)))
-    every_chunk = F.explode(F.sequence(F.lit(0), _of_cell(n_chunks) - 1))
-    copied = candidates.where(_of_cell(n_chunks) > 0).withColumn("chunk", every_chunk)
+    salted = queries.withColumn("chunk", F.pmod(F.hash("row_id"), chunks))
+    copied = candidates.where(chunks > 0).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     return by_task(salted).cogroup(by_task(copied.toDF(*copied.columns))).applyInArrow(search, schema)
 
 
-def _find(points: DataFrame, width: int, k: int, planned: dict[int, Cells], block_rows: int) -> DataFrame:
+def _find(points: DataFrame, width: int, k: int, cells: Broadcast[dict[int, Cells]], block_rows: int) -> DataFrame:
     """Lists of finds that together include every query's nearest neighbours."""
-    n_cells = sum(len(of_search.pivots) for of_search in planned.values())
-    with ExitStack() as resources:
-        cells = resources.enter_context(Shared(points.sparkSession, planned))
-        placed = resources.enter_context(cached(_place(points, width, cells)))
-        queries = placed.where("is_query").select(*QUERY, "cell", "vector")
-        eligible = placed.where("is_candidate").select("row_id", "part", "label", "cell", "vector")
-        candidates = resources.enter_context(cached(_without_surplus_copies(eligible, k)))
-
-        n_queries, n_candidates = _cell_sizes(n_cells, queries, candidates)
-        n_blocks = -(-n_candidates // block_rows)
-        blocks = candidates.withColumn("block", F.pmod(F.xxhash64("row_id"), _of_cell(n_blocks)))
-
-        def search_home(asking: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(asking):
-                return pa.table({})
-            found, kth = _search_block(asking, block, width, k)
-            home, vectors = asking["cell"][0].as_py(), from_blobs(asking["vector"], width)
-            query, cell = cells.value[asking["search"][0].as_py()].visits(vectors, home, kth)
-            has_unseen_block = n_blocks[cell] > (cell == home)
-            n_visits = np.bincount(query[has_unseen_block], minlength=len(asking))
-            onward = {
-                "home": asking["cell"],
-                "limit": kth,
-                "visits": to_ragged_lists(cell[has_unseen_block].astype(np.int32), n_visits),
-                "vector": to_blobs(vectors, where=n_visits > 0),
-            }
-            return pa.table({**dict(zip(found.column_names, found.columns)), **onward})
-
-        def search_away(asking: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(asking):
-                return pa.table({})
-            found, _ = _search_block(asking, block, width, k)
-            return found.filter(to_vector(found["found"].combine_chunks().value_lengths()) > 0)
-
-        at_home = queries.withColumns({"block": F.lit(0), "limit": F.lit(np.inf)})
-        first_blocks, one_each = blocks.where("block = 0"), np.ones_like(n_blocks)
-        home = _meet(at_home, n_queries, first_blocks, one_each, block_rows, search_home, _FOUND_AT_HOME)
-        resources.enter_context(cached(home))
-
-        visitors = home.select(*QUERY, "home", "limit", "vector", F.explode("visits").alias("cell"))
-        (n_visitors,) = _cell_sizes(n_cells, visitors)
-        unseen_blocks = F.sequence((F.col("cell") == F.col("home")).cast("bigint"), _of_cell(n_blocks) - 1)
-        visits = visitors.withColumn("block", F.explode(unseen_blocks))
-        away = _meet(visits, n_visitors, blocks, n_blocks, block_rows, search_away, _FOUND)
-        return checkpoint(home.select(away.columns).union(away))
+    n_cells = sum(len(of_search.pivots) for of_search in cells.value.values())
+    placed = checkpoint(_place(points, width, cells))
+    candidates = placed.where("is_candidate").select("row_id", "part", "label", "cell", "vector")
+    n_queries, n_candidates = _cell_sizes(placed, n_cells, "is_query", "is_candidate")
+    if n_candidates.max() > block_rows:
+        candidates = checkpoint(_without_surplus_copies(candidates, k))
+        (n_candidates,) = _cell_sizes(candidates, n_cells, "true")
+    n_blocks = -(-n_candidates // block_rows)
+    blocks = candidates.withColumn("block", F.pmod(F.xxhash64("row_id"), _of_cell(np.maximum(n_blocks, 1))))
+
+    def search_home(asking: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(asking):
+            return pa.table({})
+        found, kth = _search_block(asking, block, width, k)
+        home, vectors = asking["cell"][0].as_py(), from_blobs(asking["vector"], width)
+        query, cell = cells.value[asking["search"][0].as_py()].visits(vectors, home, kth)
+        has_unseen_block = n_blocks[cell] > (cell == home)
+        n_visits = np.bincount(query[has_unseen_block], minlength=len(asking))
+        onward = {
+            "home": asking["cell"],
+            "limit": kth,
+            "visits": to_ragged_lists(cell[has_unseen_block].astype(np.int32), n_visits),
+            "vector": to_blobs(vectors, where=n_visits > 0),
+        }
+        return pa.table({**dict(zip(found.column_names, found.columns)), **onward})
+
+    def search_away(asking: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(asking):
+            return pa.table({})
+        found, _ = _search_block(asking, block, width, k)
+        return found.filter(to_vector(found["found"].combine_chunks().value_lengths()) > 0)
+
+    queries = placed.where("is_query").selectExpr(*QUERY, "cell", "vector", "0 AS block", "double('inf') AS `limit`")
+    first_blocks, one_each = blocks.where("block = 0"), np.ones_like(n_blocks)
+    home = checkpoint(_meet(queries, n_queries, first_blocks, one_each, block_rows, search_home, _FOUND_AT_HOME))
+
+    visitors = home.selectExpr(*QUERY, "home", "`limit`", "vector", "explode(visits) AS cell")
+    (n_visitors,) = _cell_sizes(visitors, n_cells, "true")
+    unseen_blocks = F.sequence(F.expr("bigint(cell = home)"), _of_cell(n_blocks) - 1)
+    visits = visitors.withColumn("block", F.explode(unseen_blocks))
+    away = _meet(visits, n_visitors, blocks, n_blocks, block_rows, search_away, _FOUND)
+    return checkpoint(home.select(away.columns).union(away))
 
 
 def nearest_neighbors(
@@ -209,7 +215,8 @@ def nearest_neighbors(
         rows_per_cell = min(APPROXIMATE_ROWS_PER_CELL if recall else max(64 * width, 2048), fits_a_block // 2)
     planned = plan_cells(points, width, k, rows_per_cell, recall)
     if planned:
-        found = _find(points, width, k, planned, min(4 * rows_per_cell, fits_a_block))
+        with broadcast(points.sparkSession, planned) as cells:
+            found = _find(points, width, k, cells, min(4 * rows_per_cell, fits_a_block))
     else:
         found = points.sparkSession.createDataFrame([], _FOUND)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant_array
-from foldwise.session import partition_count
+from foldwise.session import checkpoint, partition_count
 
 BUCKETS_PER_PARTITION = 8
 MAX_BUCKET_BITS = 16
@@ -74,20 +74,22 @@ def with_ranks(rows: DataFrame, order: Order, among: Mapping[str, Column]) -> tu
     """Rank several subsets of the rows in one shuffle.
 
     For each name in ``among``, adds the row's rank from 0 among the rows that meet the condition, or null
-    if it does not meet it. Also returns the size of each subset.
+    if it does not meet it. Also returns the size of each subset. The rows are read once and checkpointed,
+    so the result is cheap to use many times.
     """
-    bucketed = rows.withColumn("_bucket", order.bucket)
+    so_far = Window.partitionBy("_bucket").orderBy(*order.keys).rowsBetween(Window.unboundedPreceding, 0)
+    in_bucket = {name: F.when(member, F.sum(member.cast("int")).over(so_far) - 1) for name, member in among.items()}
+    bucketed = rows.withColumn("_bucket", order.bucket).repartitionById(partition_count(rows.sparkSession), "_bucket")
+    ranked = checkpoint(bucketed.withColumns(in_bucket))
+
     sizes = np.zeros((order.n_buckets, len(among)), np.int64)
-    for bucket, *counts in bucketed.groupBy("_bucket").agg(*map(F.count_if, among.values())).collect():
+    for bucket, *counts in ranked.groupBy("_bucket").agg(*map(F.count, among)).collect():
         sizes[bucket] = counts
-    earlier = sizes.cumsum(axis=0) - sizes
-
-    so_far = Window.partitionBy("_bucket").orderBy(*order.keys).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = {}
-    for (name, member), offsets in zip(among.items(), earlier.T):
-        offset = F.get(constant_array(offsets, "bigint"), F.col("_bucket"))
-        ranks[name] = F.when(member, offset + F.sum(member.cast("int")).over(so_far) - 1)
-    return bucketed.withColumns(ranks).drop("_bucket"), dict(zip(among, sizes.sum(axis=0).tolist()))
+    ranks = {
+        name: F.col(name) + F.get(constant_array(earlier, "bigint"), F.col("_bucket"))
+        for name, earlier in zip(among, (sizes.cumsum(axis=0) - sizes).T)
+    }
+    return ranked.withColumns(ranks).drop("_bucket"), dict(zip(among, sizes.sum(axis=0).tolist()))
 
 
 def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:

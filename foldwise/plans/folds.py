@@ -34,9 +34,15 @@ __all__ = [
 
 
 def load_keys(spark: SparkSession, data_dir: str, name: str) -> DataSet:
-    """Only the ids and labels of a data set, so that its features are scanned and checked just once."""
+    """Only the ids and labels of a data set, so that features are checked but never shuffled."""
     data = load_data_set(spark, data_dir, name)
-    return data.with_rows(checkpoint(data.rows.select("row_id", "label")))
+    return data.with_rows(data.rows.select("row_id", "label"))
+
+
+def _stored_keys(spark: SparkSession, data_dir: str, name: str) -> DataSet:
+    """Ordering by id reads the keys twice, which should not mean checking the features twice."""
+    keys = load_keys(spark, data_dir, name)
+    return keys.with_rows(checkpoint(keys.rows))
 
 
 def folds_shuffled(spark: SparkSession, data_dir: str, data_set: str = "mail", k: int = 3, seed: int = 1) -> DataFrame:
@@ -46,19 +52,19 @@ def folds_shuffled(spark: SparkSession, data_dir: str, data_set: str = "mail", k
 
 def folds_round_robin(spark: SparkSession, data_dir: str, data_set: str = "mail", k: int = 5) -> DataFrame:
     """Deal rows to folds in file order. ``row_no`` is a row's turn; gaps in the ids take none."""
-    rows = load_keys(spark, data_dir, data_set).rows
+    rows = _stored_keys(spark, data_dir, data_set).rows
     numbered = with_rank(rows, key_order(rows), "row_no")
     return numbered.select("row_id", "row_no", (F.col("row_no") % k).cast("int").alias("fold"))
 
 
 def folds_stratified(spark: SparkSession, data_dir: str, data_set: str = "digits", k: int = 5) -> DataFrame:
     """Assign rows to unshuffled folds that keep the class shares."""
-    return Stratified(k).assign(load_keys(spark, data_dir, data_set))
+    return Stratified(k).assign(_stored_keys(spark, data_dir, data_set))
 
 
 def folds_contiguous(spark: SparkSession, data_dir: str, data_set: str = "airfoil", k: int = 5) -> DataFrame:
     """Cut rows in file order into consecutive blocks."""
-    return Contiguous(k).assign(load_keys(spark, data_dir, data_set)).select("row_id", "fold")
+    return Contiguous(k).assign(_stored_keys(spark, data_dir, data_set)).select("row_id", "fold")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, data_set: str = "mail", seed: int = 1) -> DataFrame:
@@ -70,8 +76,7 @@ def holdout_split(spark: SparkSession, data_dir: str, data_set: str = "mail", se
 
 def _nested(keys: DataSet) -> DataFrame:
     folds = OUTER_FOLDS.validation_folds
-    folded = keys.with_rows(checkpoint(OUTER_FOLDS.assign(keys)))
-    return per_outer_fold(with_inner_folds(folded, folds, INNER_FOLDS), folds)
+    return per_outer_fold(with_inner_folds(OUTER_FOLDS.folded(keys), folds, INNER_FOLDS), folds)
 
 
 def folds_nested(spark: SparkSession, data_dir: str, data_set: str = "digits") -> DataFrame:

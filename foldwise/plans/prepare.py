@@ -135,7 +135,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_by_fold(spark: SparkSession, data_dir: str, n_folds: int = 3) -> DataFrame:
     """Scale the valid mails once for each fold, by its training rows only, so that no test row leaks."""
     mail = load_data_set(spark, data_dir, "mail")
-    rows = checkpoint(Shuffled(n_folds).assign(mail))
+    rows = Shuffled(n_folds).assign(mail)
     scalings = fit_fold_scalings(mail.with_rows(rows), range(n_folds))
     copies = rows.withColumnRenamed("fold", "own").withColumn("fold", F.explode(constant_array(scalings, "int")))
     set_name = F.when(F.col("own") == F.col("fold"), "test").otherwise("train")

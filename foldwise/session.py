@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
-from typing import Any, Generic, TypeVar
+from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 256 << 20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,6 +51,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in the form that it takes."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -71,26 +73,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-class Shared(Generic[T]):
-    """A broadcast, released at the end of a ``with`` block, that may hold this package's own objects."""
-
-    def __init__(self, spark: SparkSession, value: T):
-        payload = cloudpickle.dumps(value)
-        if len(payload) > MAX_BROADCAST_BYTES:
-            raise ValueError(f"refusing to send {len(payload):,} bytes to every executor")
-        self._broadcast = spark.sparkContext.broadcast(payload)
-
-    @cached_property
-    def value(self) -> T:
-        return pickle.loads(self._broadcast.value)
-
-    def __enter__(self) -> Shared[T]:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._broadcast.destroy()
-
-
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldwise.session import concurrently, shared_folder
+from foldwise.session import concurrently, hadoop_path, shared_folder
 
 # An upserted table is rewritten in one piece once this many commits would have to be merged to read it.
 COMPACT_AFTER = 16
@@ -24,9 +24,8 @@ COMPACT_AFTER = 16
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths in a folder that match a glob, on any file system that Spark can read."""
     literal = "".join(f"\\{character}" if character in "*?[]{}\\" else character for character in folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in matches or ()]
+    files, glob = hadoop_path(spark, f"{literal}/{pattern}")
+    return [status.getPath().toString() for status in files.globStatus(glob) or ()]
 
 
 @dataclass(frozen=True, order=True)

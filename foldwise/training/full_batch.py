@@ -22,6 +22,8 @@ from foldwise.training.updates import Optimizer, StepSize
 class Trained:
     """Row e of ``losses`` holds the mean subtrain and validation loss after the update of epoch e."""
 
+    SAVED = ("weights", "memory", "losses", "epochs_run")
+
     weights: np.ndarray
     memory: np.ndarray
     losses: np.ndarray
@@ -54,8 +56,8 @@ def train_full_batch(
 ) -> Trained:
     """Descend the mean subtrain loss from the given weights. Each pass also measures the previous update."""
     state = Trained(weights.copy(), np.zeros((optimizer.n_memories, len(weights))), np.empty((0, 2)))
-    identity = table.fingerprint, split, network, zlib.crc32(weights), loss.name, optimizer, step, epochs
-    saver = progress.resume([state], list(vars(state)), identity)
+    identity = table.fingerprint, split, network, zlib.crc32(weights), loss, optimizer, step, epochs
+    saver = progress.resume([state], identity)
     sizes = table.sizes(split)
     while len(state.losses) < epochs:
         loss_sums, gradient = table.sum(partial(_losses_and_gradient, network, loss, state.weights, split))

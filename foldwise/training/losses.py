@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 
 
-class Loss(NamedTuple):
-    name: str
-    value: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    slope: Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     """Overflow of the exponential is harmless here, since it gives the right limit."""
     return 1 / (1 + np.exp(-scores))
@@ -24,32 +17,41 @@ def predicted_class(logits: np.ndarray) -> np.ndarray:
     return logits[..., 0] > 0 if logits.shape[-1] == 1 else logits.argmax(axis=-1)
 
 
-def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=-1, keepdims=True)
-    of_label = np.take_along_axis(shifted, labels[..., None].astype(np.intp), axis=-1)[..., 0]
-    return np.log(np.exp(shifted).sum(axis=-1)) - of_label
+@dataclass(frozen=True)
+class Squared:
+    def value(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return (outputs[..., 0] - labels) ** 2
+
+    def slope(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return 2 * (outputs - labels[..., None])
+
+
+@dataclass(frozen=True)
+class Logistic:
+    def value(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return np.logaddexp(0, (1 - 2 * labels) * outputs[..., 0])
+
+    def slope(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return sigmoid(outputs) - labels[..., None]
+
 
+@dataclass(frozen=True)
+class CrossEntropy:
+    def value(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        shifted = outputs - outputs.max(axis=-1, keepdims=True)
+        of_label = np.take_along_axis(shifted, labels[..., None].astype(np.intp), axis=-1)[..., 0]
+        return np.log(np.exp(shifted).sum(axis=-1)) - of_label
 
-def _cross_entropy_slope(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return odds / odds.sum(axis=-1, keepdims=True) - (labels[..., None] == np.arange(logits.shape[-1]))
+    def slope(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        odds = np.exp(outputs - outputs.max(axis=-1, keepdims=True))
+        return odds / odds.sum(axis=-1, keepdims=True) - (labels[..., None] == np.arange(outputs.shape[-1]))
 
 
-LOGISTIC = Loss(
-    "logistic",
-    lambda outputs, labels: np.logaddexp(0, (1 - 2 * labels) * outputs[..., 0]),
-    lambda outputs, labels: sigmoid(outputs) - labels[..., None],
-)
-SQUARED = Loss(
-    "squared",
-    lambda outputs, labels: (outputs[..., 0] - labels) ** 2,
-    lambda outputs, labels: 2 * (outputs - labels[..., None]),
-)
-CROSS_ENTROPY = Loss("cross_entropy", _cross_entropy, _cross_entropy_slope)
+Loss = Squared | Logistic | CrossEntropy
 
 
 def loss_for(n_classes: int | None, logit_per_class: bool = False) -> tuple[Loss, int]:
     """The loss that suits a task, and how many outputs it takes. Two classes need only one logit."""
     if n_classes is None:
-        return SQUARED, 1
-    return (LOGISTIC, 1) if n_classes == 2 and not logit_per_class else (CROSS_ENTROPY, n_classes)
+        return Squared(), 1
+    return (Logistic(), 1) if n_classes == 2 and not logit_per_class else (CrossEntropy(), n_classes)

@@ -14,7 +14,7 @@ from itertools import batched, groupby
 
 import numpy as np
 
-from foldwise.training.losses import SQUARED, loss_for, predicted_class
+from foldwise.training.losses import Squared, loss_for, predicted_class
 from foldwise.training.network import Network
 from foldwise.training.progress import UNSAVED, Progress
 from foldwise.training.shards import Shard, ShardedTable, Split, Sums
@@ -95,7 +95,7 @@ class Fit:
         for number, rows in enumerate(shard.rows(self.split) if self.epochs_run else ()):
             outputs, labels = self.network.outputs(self.weights, features[rows]), shard.labels[rows]
             totals[number] = self.loss.value(outputs.astype(np.float64), labels).sum()
-            if number == 0 and self.recipe.retries and self.loss.name != SQUARED.name:
+            if number == 0 and self.recipe.retries and self.loss != Squared():
                 totals[2] = np.count_nonzero(predicted_class(outputs) != labels)
                 totals[3] = len(rows) - np.bincount(labels.astype(int)).max(initial=0)
         return totals
@@ -181,7 +181,7 @@ def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
 def train(table: ShardedTable, fits: Sequence[Fit], progress: Progress = UNSAVED) -> None:
     """Run the fits to their end. They share every pass over the table, but nothing else."""
     identity = table.fingerprint, [(fit.recipe, fit.split, fit.may_stop_early) for fit in fits]
-    saver = progress.resume(fits, Fit.SAVED, identity)
+    saver = progress.resume(fits, identity)
     while running := [fit for fit in fits if not fit.is_done]:
         with np.errstate(all="ignore"):
             for fit, sums in zip(running, batched(table.sum(partial(_visit, running)), 3)):

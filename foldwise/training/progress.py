@@ -6,7 +6,7 @@ import hashlib
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import ClassVar, Protocol
 
 import numpy as np
 
@@ -16,6 +16,12 @@ from foldwise.sources.store import Outputs, StoredTable
 _SCHEMA = "fit_no int, name string, shape array<int>, entries array<double>"
 
 
+class Resumable(Protocol):
+    """A fit whose whole state is in the numbers and arrays that ``SAVED`` names."""
+
+    SAVED: ClassVar[tuple[str, ...]]
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where training state is kept, and how much work a stop may cost. Without outputs nothing is kept."""
@@ -23,8 +29,8 @@ class Progress:
     outputs: Outputs | None = None
     save_every_seconds: float = 30.0
 
-    def resume(self, fits: Sequence[Any], fields: Sequence[str], identity: object) -> Saver:
-        """Restore the named fields of the fits, if a run with the same ``identity`` saved them.
+    def resume(self, fits: Sequence[Resumable], identity: object) -> Saver:
+        """Restore the fits, if a run with the same ``identity`` saved them.
 
         The identity covers the rows and the settings, so state never leaks into a different run.
         """
@@ -36,14 +42,14 @@ class Progress:
                 fit, field = fits[fit_no.as_py()], name.as_py()
                 value = entries.values.to_numpy().reshape(shape.as_py()).astype(np.asarray(getattr(fit, field)).dtype)
                 setattr(fit, field, value if value.ndim else value.item())
-        return Saver(table, fits, fields, self.save_every_seconds)
+        return Saver(table, fits, self.save_every_seconds)
 
 
 class Saver:
-    """Writes the fields of some fits between passes."""
+    """Writes the state of some fits between passes."""
 
-    def __init__(self, table: StoredTable | None, fits: Sequence[Any], fields: Sequence[str], interval: float):
-        self._table, self._fits, self._fields, self._interval = table, fits, fields, interval
+    def __init__(self, table: StoredTable | None, fits: Sequence[Resumable], interval: float):
+        self._table, self._fits, self._interval = table, fits, interval
         self._saved_at = time.monotonic()
 
     def after_pass(self, is_last: bool) -> None:
@@ -51,7 +57,7 @@ class Saver:
             return
         rows = []
         for fit_no, fit in enumerate(self._fits):
-            for field in self._fields:
+            for field in fit.SAVED:
                 value = np.asarray(getattr(fit, field), np.float64)
                 rows.append((fit_no, field, value.shape, value.ravel()))
         self._table.replace(small_frame(self._table.spark, rows, _SCHEMA).coalesce(1))

@@ -24,7 +24,8 @@ from foldwise.arrays import to_matrix, to_vector
 from foldwise.dataset import DataSet
 from foldwise.operators.folds import TEST, FoldScheme, with_inner_folds
 from foldwise.operators.scaling import Scaling, fit_fold_scalings
-from foldwise.session import Shared, checkpoint, concurrently, core_count
+from foldwise.session import checkpoint, concurrently, core_count
+from foldwise.workers import broadcast, settle_worker, ship_package
 
 MAX_SHARD_BYTES = 32 << 20
 MIN_SHARD_ROWS = 256
@@ -110,6 +111,7 @@ def _add_partials(partials: pa.Table) -> Sums:
 def _sum_shards(
     summarize: Callable[[Shard], Sums], scalings: Mapping[int, Scaling | None], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    settle_worker()
     numbers = []
 
     def summaries() -> Iterator[Sums]:
@@ -183,7 +185,7 @@ class ShardedTable:
 
     def sum(self, summarize: Callable[[Shard], Sums]) -> Sums:
         """One pass: the entry-wise sum of what ``summarize`` returns for each shard, added up in a tree."""
-        with Shared(self.spark, partial(_sum_shards, summarize, self.scalings)) as work:
+        with broadcast(self.spark, partial(_sum_shards, summarize, self.scalings)) as work:
             partials, count = self._shards.mapInArrow(lambda batches: work.value(batches), _PARTIAL), self._n_tasks
             while count > FAN_IN:
                 grouped = partials.withColumn("group", (F.col("number") % count / FAN_IN).cast("int"))
@@ -192,6 +194,7 @@ class ShardedTable:
             return _add_partials(partials.toArrow())
 
     def _packed(self, nested: DataFrame) -> DataFrame:
+        ship_package(self.spark)
         width = self.width
         shard = F.pmod(F.xxhash64("row_id"), F.lit(self.n_shards))
         rows = nested.select("row_id", "features", "label", "inner_folds", shard.alias("shard"))
