@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,16 +43,20 @@ def is_vector(values: Column, width: int) -> Column:
     return F.array_size(values).eqNullSafe(width) & all_finite(values)
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """SQL that adds terms, in groups so that the expression stays shallow however many there are."""
+    while len(terms) > 1:
+        terms = [f"({' + '.join(group)})" for group in batched(terms, 8)]
+    return terms[0]
+
+
 def columns_finite(names: Sequence[str]) -> Column:
     """Whether all the named columns are finite. Never null.
 
     Zero times a value is zero only if the value is finite. One sum compiles to far less code than a
     test per column, which matters for wide tables.
     """
-    zeros = [f"double({quoted(name)}) * 0D" for name in names]
-    while len(zeros) > 1:
-        zeros = [f"({' + '.join(zeros[start : start + 8])})" for start in range(0, len(zeros), 8)]
-    return F.expr(f"{zeros[0]} <=> 0D")
+    return F.expr(sum_of([f"double({quoted(name)}) * 0D" for name in names])).eqNullSafe(0.0)
 
 
 def double_array(names: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import constant_array
+from foldwise.functions.numeric import quoted, sum_of
 
 
 def signed_label(label: Column) -> Column:
@@ -25,10 +25,13 @@ def argmax_class(logits: Column) -> Column:
     return (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
 
 
-def linear_score(features: Column, weights: Iterable[float], bias: float = 0.0) -> Column:
-    """The bias plus the weighted sum of the features."""
-    terms = F.zip_with(features, constant_array(weights), lambda value, weight: value * weight)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + float(bias)
+def linear_score(features: str, weights: Iterable[float], bias: float = 0.0) -> Column:
+    """The bias plus the weighted sum of the list in a named column.
+
+    The sum is spelled out because Spark compiles that, whereas it interprets functions over lists.
+    """
+    terms = [f"get({quoted(features)}, {place}) * double('{weight}')" for place, weight in enumerate(weights)]
+    return F.expr(sum_of(terms)) + float(bias)
 
 
 def logistic_loss(score: Column, label: Column) -> Column:

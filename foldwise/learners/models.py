@@ -21,6 +21,9 @@ from foldwise.operators.votes import majority_vote, mean_label
 from foldwise.training.network import Dense, Network
 from foldwise.workers import ship_package
 
+# Up to this many weights, a linear model is quicker as a Spark expression than as a matrix product.
+MAX_INLINE_WEIGHTS = 100
+
 
 class ConstantModel(Model):
     """Predicts the same value for every row."""
@@ -84,16 +87,18 @@ class NetworkModel(Model):
         return score_by_key(rows, F.lit(0), {0: self})
 
 
-def _linear_outputs(features: Column, key: Column, models: Mapping[int, NetworkModel]) -> Column:
+def _linear_outputs(inputs: str, key: Column, models: Mapping[int, NetworkModel]) -> Column:
+    """One linear unit needs no Python. Its scaling is folded into its weights."""
     score = F.lit(None)
     for value, model in models.items():
-        ((weights, bias),) = model.layers
-        inputs = features if model.scaling is None else model.scaling.of_column(features)
-        score = F.when(key == value, linear_score(inputs, weights, bias[0])).otherwise(score)
+        ((weights, (bias,)),) = model.layers
+        if model.scaling is not None:
+            weights, bias = model.scaling.for_raw_features(weights, bias)
+        score = F.when(key == value, linear_score(inputs, weights, bias)).otherwise(score)
     return F.array(score)
 
 
-def _network_outputs(features: Column, key: Column, models: Mapping[int, NetworkModel]) -> Column:
+def _network_outputs(inputs: str, key: Column, models: Mapping[int, NetworkModel]) -> Column:
     parts = {value: (model.network, model.weights, model.scaling) for value, model in models.items()}
     ((width, n_outputs),) = {(model.network.width, model.network.n_outputs) for model in models.values()}
 
@@ -107,19 +112,20 @@ def _network_outputs(features: Column, key: Column, models: Mapping[int, Network
             outputs[row_keys == value] = network.outputs(weights, own if scaling is None else scaling.of_matrix(own))
         return to_lists(outputs).take(pa.array(is_present.cumsum() - 1, mask=~is_present))
 
-    return network_outputs(features, key)
+    return network_outputs(inputs, key)
 
 
 def score_by_key(rows: DataFrame, key: Column, models: Mapping[int, NetworkModel]) -> DataFrame:
     """Score each row with the model that its key names, such as the model of its fold, in one pass."""
     first = next(iter(models.values()))
-    features = F.when(is_vector(features_of(rows), first.network.width), features_of(rows))
+    features = features_of(rows)
+    checked = rows.withColumn("_inputs", F.when(is_vector(features, first.network.width), features))
     is_one_unit = all(model.network.layers == (Dense(first.network.width, 1),) for model in models.values())
-    if is_one_unit:
-        scored = rows.withColumn("_outputs", _linear_outputs(features, key, models))
+    if is_one_unit and len(models) * first.network.width <= MAX_INLINE_WEIGHTS:
+        scored = checked.withColumn("_outputs", _linear_outputs("_inputs", key, models))
     else:
         ship_package(rows.sparkSession)
-        scored = rows.withColumn("_outputs", _network_outputs(features, key, models))
+        scored = checked.withColumn("_outputs", _network_outputs("_inputs", key, models))
 
     outputs = F.col("_outputs")
     if first.n_classes is None:
@@ -128,4 +134,4 @@ def score_by_key(rows: DataFrame, key: Column, models: Mapping[int, NetworkModel
         added = {"score": F.get(outputs, 0), "prediction": threshold_class(F.get(outputs, 0))}
     else:
         added = {"logits": outputs, "prediction": argmax_class(outputs)}
-    return scored.withColumns(added).drop("_outputs")
+    return scored.withColumns(added).drop("_inputs", "_outputs")

@@ -133,12 +133,10 @@ class _Follower(Fit):
         super().__init__(table, search[0].recipe, Split(search[0].split.fold))
         self.search, self.best_weights = search, self.weights
 
-    def absorb(self, measured: np.ndarray, change: np.ndarray, memory: np.ndarray) -> None:
-        if self.epochs_run and _curves(self.search).best_epoch == self.epochs_run - 1:
-            self.best_weights = self.weights
-        super().absorb(measured, change, memory)
-        if self.is_done:
-            self.weights = self.best_weights
+    def close_epoch(self, weights: np.ndarray, loss_sums: np.ndarray) -> None:
+        if len(self.losses) == _curves(self.search).best_epoch:
+            self.best_weights = weights
+        super().close_epoch(self.best_weights, loss_sums)
 
 
 def _curves(fits: Sequence[Fit]) -> Curves:

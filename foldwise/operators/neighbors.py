@@ -32,6 +32,7 @@ MAX_BLOCK_BYTES = 96 << 20
 APPROXIMATE_ROWS_PER_CELL = 1024
 
 _MIN_QUERIES_PER_TASK = 256
+_MAX_QUERIES_PER_TASK = 8192
 _MAX_PARTITIONS = 1 << 18
 
 _QUERY_SCHEMA = "search int, row_id bigint, part int, label double"
@@ -123,7 +124,7 @@ def _meet(
     """
     spark = queries.sparkSession
     per_core = int(n_queries @ n_blocks) // core_count(spark)
-    n_chunks = -(-n_queries // min(max(per_core, _MIN_QUERIES_PER_TASK), block_rows))
+    n_chunks = -(-n_queries // min(max(per_core, _MIN_QUERIES_PER_TASK), _MAX_QUERIES_PER_TASK, block_rows))
     n_tasks = n_chunks * n_blocks
     total = max(int(n_tasks.sum()), 1)
     n_partitions = min(total, max(4 * partition_count(spark), total // 8), _MAX_PARTITIONS)

@@ -25,16 +25,24 @@ class Scaling:
     mean: np.ndarray
     deviation: np.ndarray
 
+    @property
+    def _divisor(self) -> np.ndarray:
+        return np.where(self.deviation > 0, self.deviation, np.inf)
+
     def of_matrix(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.mean) / np.where(self.deviation > 0, self.deviation, np.inf)
+        return (features - self.mean) / self._divisor
+
+    def for_raw_features(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+        """The linear model that gives on unscaled features what the given one gives on scaled ones."""
+        return weights / self._divisor, bias - (weights / self._divisor) @ self.mean
 
     def of_column(self, features: Column) -> Column:
         """The scaled list. Entries that are not finite become null."""
-        means, deviations = constant_array(self.mean), constant_array(self.deviation)
+        means, divisors = constant_array(self.mean), constant_array(self._divisor)
 
         def z_score(value: Column, place: Column) -> Column:
-            centred, deviation = finite_or_null(value) - F.get(means, place), F.get(deviations, place)
-            return F.when(deviation > 0, centred / deviation).when(centred.isNotNull(), 0.0)
+            zero_if_finite = value - value
+            return F.nanvl((value - F.get(means, place)) / F.get(divisors, place) + zero_if_finite, F.lit(None))
 
         return F.transform(features, z_score)
 

@@ -1,12 +1,13 @@
-"""Small-batch training of many networks at once, with one Spark pass for each epoch.
+"""Small-batch training of many networks at once.
 
-Every shard runs an epoch of shuffled batches from the same weights, and the results are averaged by row
-count (McDonald, Hall and Mann, NAACL 2010). Averaging alone would slow learning down by the number of
-shards, so each epoch starts further along the direction of the last one (Chen and Huo, ICASSP 2016).
+In each Spark pass every shard runs an epoch of shuffled batches from the same weights, and the results are
+averaged by row count (McDonald, Hall and Mann, NAACL 2010). The next pass measures the losses of the averaged
+weights over whole sets, while it runs the next epoch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,10 +19,15 @@ from foldwise.training.losses import Squared, loss_for, predicted_class
 from foldwise.training.network import Network
 from foldwise.training.progress import UNSAVED, Progress
 from foldwise.training.shards import Shard, ShardedTable, Split, Sums
-from foldwise.training.updates import Adam, Momentum, Optimizer, StepSize
+from foldwise.training.updates import Momentum, Optimizer, StepSize
 
 PRECISION = np.float32
-MAX_LOOKAHEAD = 0.7
+
+# Small shards run several epochs in a pass, so that a task is worth starting. They report their weights
+# after each of those epochs, which limits how many it can be for a large network.
+BATCHES_PER_PASS = 700
+MAX_EPOCHS_PER_PASS = 5
+MAX_WEIGHTS_PER_PASS = 250_000
 
 # A fit that may stop early has converged once this many epochs together lower its loss by less than this.
 PATIENCE = 10
@@ -60,27 +66,36 @@ class Recipe:
 class Fit:
     """One network in training on one split.
 
-    Row e of ``losses`` holds the mean subtrain and validation loss after e + 1 epochs.
+    Row e of ``losses`` holds the mean subtrain and validation loss after e + 1 epochs. ``recent`` holds the
+    weights after each epoch of the last pass.
     """
 
-    SAVED = ("attempt", "epochs_run", "weights", "last_change", "memory", "losses", "is_done")
+    SAVED = ("attempt", "epochs_run", "recent", "memory", "losses", "is_done")
 
     def __init__(self, table: ShardedTable, recipe: Recipe, split: Split, may_stop_early: bool = False):
         self.recipe, self.split, self.may_stop_early = recipe, split, may_stop_early
         self.loss, n_outputs = loss_for(table.n_classes, recipe.logit_per_class)
         self.network = Network.of_shape(table.width, (*recipe.hidden, n_outputs), recipe.channels, recipe.bias)
         self.sizes = table.sizes(split)
-        # Adam's steps do not shrink with the gradient, so looking ahead would only add to their noise.
-        self.lookahead = 0.0 if isinstance(recipe.optimizer, Adam) else min(1 - 1 / table.n_shards, MAX_LOOKAHEAD)
+        worthwhile = BATCHES_PER_PASS * recipe.batch_size * table.n_shards // table.n_rows
+        self.pace = max(min(worthwhile, MAX_WEIGHTS_PER_PASS // self.network.n_weights, MAX_EPOCHS_PER_PASS), 1)
         self._start(attempt=0)
 
     def _start(self, attempt: int) -> None:
         self.attempt, self.epochs_run, self.is_done = attempt, 0, False
-        self.weights = self.network.random_weights(self.random()).astype(PRECISION)
-        self.last_change = np.zeros_like(self.weights)
+        self.recent = self.network.random_weights(self.random()).astype(PRECISION)[None]
         self.memory = np.zeros((self.recipe.optimizer.n_memories, len(self.weights)), PRECISION)
         self.losses = np.empty((0, 2))
 
+    @property
+    def weights(self) -> np.ndarray:
+        return self.recent[-1]
+
+    @property
+    def epochs_ahead(self) -> int:
+        """How many epochs the next pass runs. The last pass only measures."""
+        return min(self.pace, self.recipe.epochs - self.epochs_run)
+
     def random(self, *occasion: int) -> np.random.Generator:
         """Randomness that depends on nothing but this fit, so retried tasks and resumed jobs repeat it."""
         inner = 0 if self.split.validation_fold is None else self.split.validation_fold + 2
@@ -90,91 +105,102 @@ class Fit:
         return self.recipe.step.at(epoch) * RETRY_STEP_FACTOR**self.attempt
 
     def measure(self, shard: Shard, features: np.ndarray) -> np.ndarray:
-        """On one shard: the two loss sums, then the subtrain errors of this fit and of a constant guess."""
-        totals = np.zeros(4)
-        for number, rows in enumerate(shard.rows(self.split) if self.epochs_run else ()):
-            outputs, labels = self.network.outputs(self.weights, features[rows]), shard.labels[rows]
-            totals[number] = self.loss.value(outputs.astype(np.float64), labels).sum()
-            if number == 0 and self.recipe.retries and self.loss != Squared():
-                totals[2] = np.count_nonzero(predicted_class(outputs) != labels)
-                totals[3] = len(rows) - np.bincount(labels.astype(int)).max(initial=0)
+        """For each recent epoch: the two loss sums, then the subtrain errors of the fit and of a constant guess."""
+        totals = np.zeros((len(self.recent) if self.epochs_run else 0, 4))
+        for number, positions in enumerate(shard.rows(self.split)):
+            rows, labels = features[positions], shard.labels[positions]
+            for total, weights in zip(totals, self.recent):
+                outputs = self.network.outputs(weights, rows)
+                total[number] = self.loss.value(outputs.astype(np.float64), labels).sum()
+                if number == 0 and self.recipe.retries and self.loss != Squared():
+                    total[2] = np.count_nonzero(predicted_class(outputs) != labels)
+                    total[3] = len(rows) - np.bincount(labels.astype(int)).max(initial=0)
         return totals
 
-    def absorb(self, measured: np.ndarray, change: np.ndarray, memory: np.ndarray) -> None:
-        """Take in a pass, which measured the current weights and then ran the next epoch."""
-        if self.epochs_run:
-            means = [total / size if size else np.nan for total, size in zip(measured, self.sizes)]
-            self.losses = np.vstack([self.losses, means])
-            subtrain = self.losses[:, 0]
-            has_diverged = not np.isfinite(subtrain[-1])
-            has_converged = subtrain[:-PATIENCE].min(initial=np.inf) - subtrain.min() < LEAST_GAIN
-            is_last = self.epochs_run == self.recipe.epochs
-            self.is_done = bool(is_last or has_diverged or (self.may_stop_early and has_converged))
-            has_collapsed = (self.is_done or self.epochs_run >= GRACE_EPOCHS) and measured[2] > measured[3] / 2
-            if (has_diverged or has_collapsed) and self.attempt < self.recipe.retries:
+    def absorb(self, measured: np.ndarray, changes: np.ndarray, memory: np.ndarray) -> None:
+        """Take in a pass, which measured the recent epochs and then ran the next ones."""
+        for weights, totals in zip(self.recent, measured):
+            self.close_epoch(weights, totals[:2])
+            if self._has_failed(*totals[2:]) and self.attempt < self.recipe.retries:
                 self._start(self.attempt + 1)
                 return
-        if not self.is_done:
-            self.weights, self.last_change, self.memory = self.weights + change, change, memory
-            self.epochs_run += 1
+            if self.is_done:
+                return
+        self.recent, self.memory = self.weights + changes, memory
+        self.epochs_run += len(changes)
+
+    def close_epoch(self, weights: np.ndarray, loss_sums: np.ndarray) -> None:
+        """Log an epoch's losses, and end the fit with its weights if it is the last."""
+        self.losses = np.vstack([self.losses, loss_sums / [size or np.nan for size in self.sizes]])
+        subtrain = self.losses[:, 0]
+        has_converged = self.may_stop_early and subtrain[:-PATIENCE].min(initial=np.inf) - subtrain.min() < LEAST_GAIN
+        if has_converged or not np.isfinite(subtrain[-1]) or len(subtrain) == self.recipe.epochs:
+            self.recent, self.epochs_run, self.is_done = weights[None], len(subtrain), True
+
+    def _has_failed(self, n_errors: float, n_errors_of_guessing: float) -> bool:
+        has_had_time = self.is_done or len(self.losses) >= GRACE_EPOCHS
+        return not np.isfinite(self.losses[-1, 0]) or (has_had_time and n_errors > n_errors_of_guessing / 2)
+
+
+def _batches(fits: Sequence[Fit], shard: Shard, epoch: int) -> np.ndarray:
+    """Row positions for an epoch of the pass, by batch, fit and row. Shorter epochs are padded with -1."""
+    size = fits[0].recipe.batch_size
+    orders = [fit.random(fit.epochs_run + epoch + 1, shard.number).permutation(shard.rows(fit.split)[0]) for fit in fits]
+    positions = np.full((len(fits), math.ceil(max(map(len, orders)) / size), size), -1)
+    for padded, order in zip(positions, orders):
+        padded.flat[: len(order)] = order
+    return positions.swapaxes(0, 1)
 
 
-def _epoch(fits: Sequence[Fit], shard: Shard, features: np.ndarray, offsets: Sequence[int]):
-    """Run one epoch of fits that share a recipe, side by side. Returns their weights and update state."""
-    recipe, network, loss = fits[0].recipe, fits[0].network, fits[0].loss
-    orders = [fit.random(fit.epochs_run + 1, shard.number).permutation(shard.rows(fit.split)[0]) for fit in fits]
-    n_batches = np.array([-(-len(order) // recipe.batch_size) for order in orders])
+def _run_epochs(fits: Sequence[Fit], shard: Shard, features: np.ndarray, offsets: np.ndarray):
+    """Train fits that share a recipe side by side. Gives each one's weights after every epoch, and its memory.
 
-    # Shorter epochs are padded with rows of weight 0. These arrays are indexed by batch, fit and row.
-    positions = np.full((len(fits), n_batches.max() * recipe.batch_size), -1)
-    for padded, order in zip(positions, orders):
-        padded[: len(order)] = order
-    positions = positions.reshape(len(fits), -1, recipe.batch_size).swapaxes(0, 1)
-    is_real = (positions >= 0).astype(PRECISION)
-    batch_rows = is_real.sum(axis=2, keepdims=True)
-    row_weights = (is_real if recipe.summed else is_real / np.maximum(batch_rows, 1))[..., None]
-    steps = np.array([[fit.step_size(fit.epochs_run)] for fit in fits], PRECISION) * (batch_rows > 0)
-    labels = np.where(positions >= 0, shard.labels[positions], 0).astype(PRECISION)
-    positions = np.where(positions >= 0, positions + np.array(offsets)[:, None], len(features) - 1)
-
-    weights = np.stack([fit.weights + fit.lookahead * fit.last_change for fit in fits])
-    memory = np.stack([fit.memory for fit in fits], axis=1)
-    gradient = np.zeros_like(weights)
+    A fit's rows start at its offset in ``features``, whose last row is all zero and serves as padding.
+    """
+    recipe, network, loss = fits[0].recipe, fits[0].network, fits[0].loss
+    weights = np.stack([fit.weights for fit in fits])
+    memory, gradient = np.stack([fit.memory for fit in fits], axis=1), np.zeros_like(weights)
     parts, gradient_parts = network.parts(weights), network.parts(gradient)
-    update_no = (n_batches * [fit.epochs_run for fit in fits]).astype(PRECISION)[:, None]
-
-    def slope(batch: int, outputs: np.ndarray) -> np.ndarray:
-        return loss.slope(outputs, labels[batch]) * row_weights[batch]
-
-    for batch, step in enumerate(steps):
-        network.backward(parts, features.take(positions[batch], axis=0), partial(slope, batch), gradient_parts)
-        update_no += 1
-        recipe.optimizer.direction(gradient, memory, update_no)
-        gradient *= step
-        weights -= gradient
-    return weights, memory.swapaxes(0, 1)
+    history = np.empty((len(fits), fits[0].epochs_ahead, network.n_weights), PRECISION)
+
+    def slope(labels: np.ndarray, row_weights: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        return loss.slope(outputs, labels) * row_weights[..., None]
+
+    for epoch in range(fits[0].epochs_ahead):
+        positions = _batches(fits, shard, epoch)
+        is_real = positions >= 0
+        sizes = is_real.sum(axis=2, keepdims=True)
+        rows = np.where(is_real, positions + offsets[:, None], len(features) - 1)
+        labels = np.where(is_real, shard.labels[positions], 0).astype(PRECISION)
+        row_weights = (is_real if recipe.summed else is_real / np.maximum(sizes, 1)).astype(PRECISION)
+        steps = np.array([[fit.step_size(fit.epochs_run + epoch)] for fit in fits], PRECISION) * (sizes > 0)
+        update_no = ((sizes > 0).sum(axis=0) * [[fit.epochs_run + epoch] for fit in fits]).astype(PRECISION)
+        for batch, step in enumerate(steps):
+            batch_slope = partial(slope, labels[batch], row_weights[batch])
+            network.backward(parts, features.take(rows[batch], axis=0), batch_slope, gradient_parts)
+            update_no += 1
+            recipe.optimizer.direction(gradient, memory, update_no)
+            gradient *= step
+            weights -= gradient
+        history[:, epoch] = weights
+    return zip(history, memory.swapaxes(0, 1))
 
 
 def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
-    """For each fit: its two loss sums, and this shard's share of its next weight change and update state."""
-    n_rows = len(shard.labels)
-    views = {fit.split.fold: fit.split.fold if shard.scalings[fit.split.fold] else fits[0].split.fold for fit in fits}
-    distinct = list(dict.fromkeys(views.values()))
-    padding = np.zeros((1, shard.raw_features.shape[1]))
-    features = np.concatenate([*map(shard.features, distinct), padding], dtype=PRECISION)
+    """For each fit: what it measures on this shard, and the shard's share of its weight changes and memory."""
+    scaled_folds = sorted({fit.split.fold for fit in fits if shard.scalings[fit.split.fold] is not None})
+    versions = [shard.features(fold) for fold in scaled_folds] or [shard.raw_features]
+    features = np.concatenate([*versions, np.zeros_like(versions[0][:1])], dtype=PRECISION)
+    starts = {fold: place * len(shard.labels) for place, fold in enumerate(scaled_folds)}
 
     sums = []
-    for _, group in groupby(fits, lambda fit: (replace(fit.recipe, epochs=0), fit.epochs_run < fit.recipe.epochs)):
+    for _, group in groupby(fits, lambda fit: (replace(fit.recipe, epochs=0), fit.epochs_ahead)):
         alike = list(group)
         for stack in batched(alike, max(_WEIGHTS_SIDE_BY_SIDE // alike[0].network.n_weights, 1)):
-            offsets = [n_rows * distinct.index(views[fit.split.fold]) for fit in stack]
-            if stack[0].epochs_run < stack[0].recipe.epochs:
-                trained = zip(*_epoch(stack, shard, features, offsets))
-            else:
-                trained = [(fit.weights, fit.memory) for fit in stack]
-            for fit, offset, (weights, memory) in zip(stack, offsets, trained):
+            offsets = np.array([starts.get(fit.split.fold, 0) for fit in stack])
+            for fit, offset, (history, memory) in zip(stack, offsets, _run_epochs(stack, shard, features, offsets)):
                 share = len(shard.rows(fit.split)[0]) / max(fit.sizes[0], 1)
-                sums += [fit.measure(shard, features[offset:]), share * (weights - fit.weights), share * memory]
+                sums += [fit.measure(shard, features[offset:]), share * (history - fit.weights), share * memory]
     return sums
 
 

@@ -28,7 +28,6 @@ from foldwise.session import checkpoint, concurrently, core_count
 from foldwise.workers import broadcast, settle_worker, ship_package
 
 MAX_SHARD_BYTES = 32 << 20
-MIN_SHARD_ROWS = 256
 MIN_SHARDS = 2
 MAX_SHARDS_PER_TASK = 16
 
@@ -156,13 +155,14 @@ class ShardedTable:
             partial(fit_fold_scalings, data, folds, scale),
             partial(with_inner_folds, data, folds, inner),
         ]
-        n_rows, self.scalings, nested = concurrently(self.spark, preparations)
-        if not n_rows:
+        self.n_rows, self.scalings, nested = concurrently(self.spark, preparations)
+        if not self.n_rows:
             raise ValueError(f"'{data.name}' has no rows to learn from")
 
         cores = core_count(self.spark)
-        self.n_shards = n_shards or max(min(n_rows // MIN_SHARD_ROWS, cores), MIN_SHARDS)
-        self.n_shards *= math.ceil(8 * self.width * n_rows / (self.n_shards * MAX_SHARD_BYTES))
+        # Until every core has one, shards grow in size as fast as in number: tiny shards learn little in a pass.
+        self.n_shards = n_shards or max(min(math.isqrt(self.n_rows // 50), cores), MIN_SHARDS)
+        self.n_shards *= math.ceil(8 * self.width * self.n_rows / (self.n_shards * MAX_SHARD_BYTES))
         self._n_tasks = max(min(self.n_shards, cores), math.ceil(self.n_shards / MAX_SHARDS_PER_TASK))
         self._shards = checkpoint(self._packed(nested)).persist()
 
