@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 
 from foldwise.plans import (
     comparisons,
+    deliveries,
     folds,
+    imports,
     ingest,
     linear,
     logs,
@@ -31,6 +33,7 @@ from foldwise.sources.store import Outputs
 from foldwise.streaming import jobs as streams
 
 JOB_MODULES = (
+    imports,
     ingest,
     prepare,
     panels,
@@ -40,6 +43,7 @@ JOB_MODULES = (
     networks,
     stored_models,
     tuning,
+    deliveries,
     comparisons,
     logs,
     streams,

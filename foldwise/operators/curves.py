@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import SCORE_DECIMALS, finite_or_null
@@ -84,6 +84,19 @@ def least_loss_by_depth(curves: DataFrame, candidates: DataFrame) -> DataFrame:
     return joined.select("candidate_id", "set_name", "search_id", "data_set", "fold", "hidden_layers", "loss")
 
 
+def rank_settings(points: DataFrame, curve: str, task: str, setting: str) -> DataFrame:
+    """Average the best validation point of each curve by setting, and place the settings within each task."""
+    validation = points.where(is_validation() & F.col("loss").isNotNull() & F.col("epoch").isNotNull())
+    best = least_row(validation.select(curve, task, setting, "loss", "epoch"), [curve], ["loss", "epoch"])
+    summary = best.groupBy(task, setting).agg(
+        F.count("*").alias("n_curves"),
+        F.avg("loss").alias("mean_best_loss"),
+        F.avg("epoch").alias("mean_best_epoch"),
+    )
+    by_loss = Window.partitionBy(task).orderBy(F.round("mean_best_loss", SCORE_DECIMALS))
+    return summary.withColumn("place", F.rank().over(by_loss))
+
+
 def fit_progress(validation_losses: DataFrame) -> DataFrame:
     """How far each fit has come, and how long ago its validation loss last improved."""
     loss = F.col("loss")

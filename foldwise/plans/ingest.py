@@ -7,7 +7,7 @@ running one again adds only what is new.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +42,19 @@ log = logging.getLogger(__name__)
 PANEL_SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
-def _parse(spark: SparkSession, data_dir: str, data_set: str) -> DataFrame:
+def parse_delivered(spark: SparkSession, data_dir: str, data_set: str) -> DataFrame:
+    """Every delivered line of a labelled data set, checked against its format."""
     delivered = lines.lines_of(read_table(spark, data_dir, "file_lines"), data_set)
     return lines.parse_labelled_lines(delivered, FORMATS[data_set])
 
 
-def _load_lines(
-    outputs: Outputs, parsed: DataFrame, good: DataFrame, *also: Callable[[], object], partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Store the new good rows and quarantine the new bad lines, parsing each line only once."""
+def _store_new_lines(outputs: Outputs, good: DataFrame, bad: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add the good rows and bad lines that are not stored yet, and return all good rows."""
     writes = [
         partial(outputs.table("rows").append_new, good, POSITION, partition_by),
-        partial(outputs.table("quarantine").append_new, lines.bad_lines(parsed), POSITION),
+        partial(outputs.table("quarantine").append_new, bad, POSITION),
     ]
-    with cached(parsed):
-        return concurrently(outputs.spark, [*writes, *also])[0]
+    return concurrently(outputs.spark, writes)[0]
 
 
 def ingest_digit_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,9 +63,9 @@ def ingest_digit_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     Stores ``rows``, ``quarantine`` and ``shape``, which gives the size of the loaded table.
     """
     outputs = Outputs.of_job(spark, "ingest_digit_files", output_dir)
-    parsed = _parse(spark, data_dir, "digits")
-    scans = lines.good_lines(parsed).select(*POSITION, F.col("label").alias("digit"), F.col("features").alias("pixels"))
-    loaded = _load_lines(outputs, parsed, scans)
+    with cached(parse_delivered(spark, data_dir, "digits")) as parsed:
+        scans = lines.good_lines(parsed).selectExpr(*POSITION, "label AS digit", "features AS pixels")
+        loaded = _store_new_lines(outputs, scans, lines.bad_lines(parsed))
     shape = loaded.agg(
         F.count("*").alias("n_rows"),
         F.lit(len(loaded.columns)).alias("n_columns"),
@@ -87,8 +85,9 @@ def ingest_mail_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Stores ``rows`` and ``quarantine``.
     """
-    parsed = _parse(spark, data_dir, "mail")
-    return _load_lines(Outputs.of_job(spark, "ingest_mail_files", output_dir), parsed, mail_rows(parsed))
+    outputs = Outputs.of_job(spark, "ingest_mail_files", output_dir)
+    with cached(parse_delivered(spark, data_dir, "mail")) as parsed:
+        return _store_new_lines(outputs, mail_rows(parsed), lines.bad_lines(parsed))
 
 
 def ingest_regression_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,10 +95,11 @@ def ingest_regression_files(spark: SparkSession, data_dir: str, output_dir: str
 
     Stores ``rows``, with a folder for each data set, and ``quarantine``.
     """
-    parsed = stack({name: _parse(spark, data_dir, name).drop("data_set") for name in REGRESSION_SOURCES}, "data_set")
-    good = lines.good_lines(parsed).select(*POSITION, "data_set", "features", F.col("label").alias("target"))
     outputs = Outputs.of_job(spark, "ingest_regression_files", output_dir)
-    return _load_lines(outputs, parsed, good, partition_by=["data_set"])
+    by_data_set = {name: parse_delivered(spark, data_dir, name).drop("data_set") for name in REGRESSION_SOURCES}
+    with cached(stack(by_data_set, "data_set")) as parsed:
+        good = lines.good_lines(parsed).selectExpr(*POSITION, "data_set", "features", "label AS target")
+        return _store_new_lines(outputs, good, lines.bad_lines(parsed), partition_by=["data_set"])
 
 
 def ingest_panel_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,14 +109,15 @@ def ingest_panel_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     Their lines are loaded by a later run if the header arrives after all.
     """
     outputs = Outputs.of_job(spark, "ingest_panel_files", output_dir)
-    parsed = lines.parse_panel_lines(read_table(spark, data_dir, "file_lines"))
-    rejected = (
-        parsed.where(F.col("file_fault").isNotNull())
-        .groupBy("file_id", F.col("file_fault").alias("reason"))
-        .agg(F.count("*").alias("n_lines"))
-    )
-    good = lines.good_lines(parsed).select(*POSITION, *PUBLISHED_NAMES)
-    return _load_lines(outputs, parsed, good, partial(outputs.table("rejected_files").replace, rejected))
+    fault = F.col("file_fault")
+    with cached(lines.parse_panel_lines(read_table(spark, data_dir, "file_lines"))) as parsed:
+        rejected = parsed.where(fault.isNotNull()).groupBy("file_id", fault.alias("reason"))
+        good = lines.good_lines(parsed).select(*POSITION, *PUBLISHED_NAMES)
+        writes = [
+            partial(_store_new_lines, outputs, good, lines.bad_lines(parsed.where(fault.isNull()))),
+            partial(outputs.table("rejected_files").replace, rejected.agg(F.count("*").alias("n_lines"))),
+        ]
+        return concurrently(spark, writes)[0]
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

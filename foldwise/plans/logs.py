@@ -30,6 +30,7 @@ __all__ = [
     "learning_curves",
     "logistic_loss",
     "loss_by_depth",
+    "optimizer_ranking",
     "prediction_accuracy",
     "regression_scores",
 ]
@@ -37,6 +38,9 @@ __all__ = [
 MODEL = ["run_id", "fold", "algorithm"]
 MODEL_AND_DATA_SET = ["run_id", "data_set", "fold", "algorithm"]
 
+# The parallel lists of a curve bundle, and what one entry of each is called.
+BUNDLE_ENTRIES = {"set_names": "set_name", "epochs": "epoch", "losses": "loss"}
+
 
 def readable_records(log: DataFrame, data_sets: Sequence[str]) -> DataFrame:
     """The records of some data sets whose scores are well formed, with their ``prediction``."""
@@ -121,11 +125,24 @@ def explode_curves(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Bundles whose lists are null or unequally long are stored whole in ``quarantine``.
     """
-    entries = {"set_names": "set_name", "epochs": "epoch", "losses": "loss"}
-    bundles = read_table(spark, data_dir, "curve_bundles").withColumn("reason", parallel_lists_fault(*entries))
-    quarantine = Outputs.of_job(spark, "explode_curves", output_dir).table("quarantine")
-    quarantine.replace(bundles.where(F.col("reason").isNotNull()))
-    return explode_in_step(bundles.where(F.col("reason").isNull()), entries, "entry_no").select(
+    bundles = read_table(spark, data_dir, "curve_bundles")
+    faulty = bundles.withColumn("reason", parallel_lists_fault(*BUNDLE_ENTRIES)).where(F.col("reason").isNotNull())
+    Outputs.of_job(spark, "explode_curves", output_dir).table("quarantine").replace(faulty)
+    return _curve_points(bundles)
+
+
+def optimizer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the optimizer settings of each data set by the least validation loss that their curves reach.
+
+    Each bundled curve counts with its best point, the earliest on ties. Settings that tie share a place.
+    """
+    points = _curve_points(read_table(spark, data_dir, "curve_bundles"))
+    return curves.rank_settings(points, curve="bundle_id", task="data_set", setting="opt_facet")
+
+
+def _curve_points(bundles: DataFrame) -> DataFrame:
+    whole = bundles.where(parallel_lists_fault(*BUNDLE_ENTRIES).isNull())
+    return explode_in_step(whole, BUNDLE_ENTRIES, "entry_no").select(
         "bundle_id",
         "entry_no",
         "data_set",

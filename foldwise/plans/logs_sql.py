@@ -95,3 +95,10 @@ EXPLODE_CURVES = f"""
            concat(opt_name, opt_params) AS opt_facet, unnest(set_names) AS set_name, unnest(epochs) AS epoch,
            unnest(list_transform(losses, lambda v: {finite_or_null("v")})) AS loss
     FROM curve_bundles WHERE len(set_names) = len(epochs) AND len(epochs) = len(losses)"""
+
+OPTIMIZER_RANKING = f"""
+    SELECT data_set, opt_facet, count(*) AS n_curves, avg(loss) AS mean_best_loss, avg(epoch) AS mean_best_epoch,
+           rank() OVER (PARTITION BY data_set ORDER BY round(mean_best_loss, 9))::INT AS place
+    FROM (FROM ({EXPLODE_CURVES}) WHERE set_name = 'validation' AND loss IS NOT NULL AND epoch IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY bundle_id ORDER BY loss, epoch) = 1)
+    GROUP BY data_set, opt_facet"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from numpy.linalg import lapack_lite
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +90,26 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(partition_count(rows.sparkSession), "row_id")
 
 
+@contextmanager
+def _one_blas_thread() -> Iterator[None]:
+    """Keep the OpenBLAS in NumPy's wheels to one thread for a block. With any other build, does nothing.
+
+    Between passes the training loops multiply small matrices. Its threads spin after each product, and with
+    several loops at work that takes more processor time than the training itself.
+    """
+    blas = ctypes.CDLL(lapack_lite.__file__)
+    set_threads = getattr(blas, "scipy_openblas_set_num_threads64_", lambda count: None)
+    before = getattr(blas, "scipy_openblas_get_num_threads64_", lambda: 1)()
+    set_threads(1)
+    try:
+        yield
+    finally:
+        set_threads(before)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with _one_blas_thread(), ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

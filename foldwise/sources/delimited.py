@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from foldwise.session import checkpoint
 _EXACT_TEXT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -37,7 +36,7 @@ def read_headerless(spark: SparkSession, path: str, schema: StructType | str | N
 
 def write_with_header(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write a new folder of files that each start with the column names."""
-    rows.write.options(**_EXACT_TEXT).csv(path, sep=separator)
+    rows.write.options(**_EXACT_TEXT).csv(path, sep=separator, lineSep="\n")
 
 
 def read_with_header(
@@ -46,11 +45,12 @@ def read_with_header(
     """Read columns by name, inferring their types.
 
     ``text_columns`` stay text even if they look like numbers. ``multi_line`` allows line breaks within
-    quotes, at the price that each file is read by one task.
+    quotes; each file is then read by one task, and its records must end in a bare line feed.
     """
+    line_options = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
 
     def read(**options: object) -> DataFrame:
-        return spark.read.options(**_EXACT_TEXT).csv(path, sep=separator, multiLine=multi_line, **options)
+        return spark.read.options(**_EXACT_TEXT, **line_options).csv(path, sep=separator, **options)
 
     inferred = read(inferSchema=True).schema
     fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
@@ -62,7 +62,7 @@ def number_rows(file_rows: DataFrame) -> DataFrame:
 
     Only the list of file splits is sorted, never the rows.
     """
-    split: Sequence[str] = ("_file", "_start")
+    split = ["_file", "_start"]
     placed = checkpoint(
         file_rows.select(
             "*",
@@ -75,4 +75,4 @@ def number_rows(file_rows: DataFrame) -> DataFrame:
     rows_before = F.sum("_size").over(Window.orderBy(*split)) - F.col("_size")
     shifts = sizes.select(*split, (rows_before - F.col("_first")).alias("_shift"))
     row_id = (F.col("_serial") + F.col("_shift")).alias("row_id")
-    return placed.join(shifts, list(split)).select(row_id, *map(quoted, file_rows.columns))
+    return placed.join(shifts, split).select(row_id, *map(quoted, file_rows.columns))

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 
@@ -174,14 +174,19 @@ def _run_epochs(fits: Sequence[Fit], shard: Shard, features: np.ndarray, offsets
         labels = np.where(is_real, shard.labels[positions], 0).astype(PRECISION)
         row_weights = (is_real if recipe.summed else is_real / np.maximum(sizes, 1)).astype(PRECISION)
         steps = np.array([[fit.step_size(fit.epochs_run + epoch)] for fit in fits], PRECISION) * (sizes > 0)
-        update_no = ((sizes > 0).sum(axis=0) * [[fit.epochs_run + epoch] for fit in fits]).astype(PRECISION)
-        for batch, step in enumerate(steps):
-            batch_slope = partial(slope, labels[batch], row_weights[batch])
-            network.backward(parts, features.take(rows[batch], axis=0), batch_slope, gradient_parts)
-            update_no += 1
-            recipe.optimizer.direction(gradient, memory, update_no)
-            gradient *= step
-            weights -= gradient
+        n_batches = np.count_nonzero(sizes, axis=(0, 2))
+        update_no = (n_batches * [fit.epochs_run + epoch for fit in fits]).astype(PRECISION)[:, None]
+
+        # A fit that is out of rows idles with a step of 0, and keeps its memory as of its last real batch.
+        for first, end in pairwise(np.union1d(0, n_batches)):
+            idle_memory = memory[:, n_batches <= first]
+            for batch in range(first, end):
+                batch_slope = partial(slope, labels[batch], row_weights[batch])
+                network.backward(parts, features.take(rows[batch], axis=0), batch_slope, gradient_parts)
+                recipe.optimizer.direction(gradient, memory, update_no + (batch + 1))
+                gradient *= steps[batch]
+                weights -= gradient
+            memory[:, n_batches <= first] = idle_memory
         history[:, epoch] = weights
     return zip(history, memory.swapaxes(0, 1))
 
