@@ -14,16 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_matrix, to_vector
-from foldwise.operators.distances import ROUNDING_MARGIN, k_nearest, squared_norms
+from foldwise.operators.distances import ROUNDING_MARGIN, BlockSearch, squared_norms
 
 MIN_CELLS = 4
 MAX_CELLS = 1 << 15
 MAX_PIVOT_BYTES = 32 << 20
 MAX_SAMPLE_BYTES = 64 << 20
 MAX_SAMPLE_ROWS = 1 << 17
-SAMPLE_ROWS_PER_CELL = 64
+SAMPLE_ROWS_PER_CELL = 128
+
+# Wide rows of a sizeable table are sketched by their leading principal axes, found from a few sampled rows.
+MIN_SKETCHED_WIDTH = 128
+MIN_SKETCHED_ROWS = 4096
+MAX_SKETCH_AXES = 127
 
 _REFINEMENTS = 4
+_AXIS_ROWS = 512
 _CALIBRATION_QUERIES = 512
 _PAIRS_PER_CHUNK = 1 << 20
 _RELATIVE_ERROR = 1e-10
@@ -41,6 +47,13 @@ class Cells:
     centre: np.ndarray
     pivots: np.ndarray
     reach: float = 1.0
+    axes: np.ndarray | None = None
+
+    def sketch(self, points: np.ndarray) -> np.ndarray:
+        """Coordinates along the axes, then the distance from their span. No two points get farther apart."""
+        centred = points - self.centre
+        along = centred @ self.axes.T
+        return np.column_stack([along, np.sqrt(np.maximum(squared_norms(centred) - squared_norms(along), 0))])
 
     def chunks(self, points: np.ndarray) -> list[slice]:
         size = max(_PAIRS_PER_CHUNK // len(self.pivots), 1)
@@ -97,7 +110,8 @@ def _reach_for(recall: float, cells: Cells, sample: np.ndarray, k: int) -> float
     if n_queries <= k:
         return 1.0
     queries, candidates = sample[-n_queries:], sample[:-n_queries]
-    _, neighbor, distance = k_nearest(queries, candidates, k, np.full(n_queries, np.inf))
+    search = BlockSearch(queries, candidates, k)
+    _, neighbor, distance = search.nearest(np.arange(n_queries), np.arange(len(candidates)), np.full(n_queries, np.inf))
     wanted = cells.home(candidates[neighbor]).reshape(n_queries, k) - cells.first
     gaps = [cells.gaps(query[None], home)[0, visit] for query, home, visit in zip(queries, cells.home(queries), wanted)]
     radius = np.sqrt(distance.reshape(n_queries, k)[:, -1:] + ROUNDING_MARGIN)
@@ -129,6 +143,10 @@ def plan_cells(points: DataFrame, width: int, k: int, rows_per_cell: int, recall
         with np.errstate(over="ignore", invalid="ignore"):
             cells = _cluster(sample, n_cells[search])
             reach = 1.0 if recall is None else _reach_for(recall, cells, sample, k)
-        planned[search] = replace(cells, first=first, reach=reach)
+        axes = None
+        if width >= MIN_SKETCHED_WIDTH and sizes[search] >= MIN_SKETCHED_ROWS:
+            directions = np.linalg.svd(sample[:_AXIS_ROWS] - cells.centre, full_matrices=False).Vh
+            axes = directions[: min(width // 4 - 1, MAX_SKETCH_AXES)]
+        planned[search] = replace(cells, first=first, reach=reach, axes=axes)
         first += len(cells.pivots)
     return planned

@@ -1,7 +1,13 @@
-"""The search that one task of the neighbour join runs on its two blocks of rows."""
+"""The search that one task of the neighbour join runs on its two blocks of rows.
+
+A matrix product gives cheap lower bounds of the distances. Only the few pairs that those cannot rule out
+are measured exactly.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 # Distances are compared at this many decimals, so that ties do not hinge on the order of a sum.
@@ -9,60 +15,103 @@ DISTANCE_DECIMALS = 6
 ROUNDING_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
 
 _QUERIES_PER_TILE = 256
-_VALUES_PER_CHUNK = 1 << 16
+_VALUES_PER_CHUNK = 1 << 15
+
+# Measuring a pair costs about as much as bounding this many by their full rows.
+_COST_OF_MEASURING = 32
+
+# Query positions, candidate positions and rounded squared distances.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _shortlist(queries: np.ndarray, candidates: np.ndarray, k: int, limit: np.ndarray):
-    """Yields, tile by tile, positions of pairs that include each query's ``k`` nearest within its limit.
+def joined(parts: list[Pairs]) -> Pairs:
+    empty = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    return tuple(np.concatenate(column) for column in zip(empty, *parts))
+
 
-    A single-precision matrix product is fast but inexact. Shrinking the norms by its worst rounding error
-    makes each result a lower bound of the true distance, so no neighbour is ever ruled out wrongly.
+def _nearest_first(pairs: Pairs, k: int) -> tuple[Pairs, np.ndarray]:
+    """Each query's first k pairs by distance and then candidate, and their ranks from 0."""
+    query, candidate, distance = pairs
+    order = np.lexsort((candidate, distance, query))
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return tuple(column[order[rank < k]] for column in pairs), rank[rank < k]
+
+
+class _Bounds:
+    """``left @ right.T + own`` never exceeds the squared distances between the rows of two matrices.
+
+    The product is in single precision. Shrinking the norms by its worst rounding error keeps it a bound.
     """
-    centre = np.median(candidates[:: -(-len(candidates) // 63)], axis=0)
-    queries, candidates = queries - centre, candidates - centre
-    query_norms, candidate_norms = squared_norms(queries), squared_norms(candidates)
-    precision = np.float32 if max(query_norms.max(), candidate_norms.max()) < 1e30 else np.float64
-    error = (queries.shape[1] + 8) * float(np.finfo(precision).eps)
-    left = np.hstack([queries, np.ones((len(queries), 1))], dtype=precision)
-    right = np.hstack([-2 * candidates, (1 - error) * candidate_norms[:, None]], dtype=precision)
-
-    n_groups = min(8 * k, len(candidates))
-    grouped = len(candidates) // n_groups * n_groups
-    for start in range(0, len(queries), _QUERIES_PER_TILE):
-        tile = slice(start, start + _QUERIES_PER_TILE)
-        products, own, reach = left[tile] @ right.T, (1 - error) * query_norms[tile], limit[tile]
-        if n_groups >= k:
-            # The minima of k groups belong to k different candidates: a tight limit that needs no sort.
-            minima = products[:, :grouped].reshape(len(products), -1, n_groups).min(axis=1)
-            kth = np.partition(minima, k - 1, axis=1)[:, k - 1] + own
-            reach = np.fmin(reach, np.maximum(kth, 0) + 6 * error * query_norms[tile])
-        ceiling = (reach * (1 + 8 * error) + ROUNDING_MARGIN - own).astype(precision)
-        query, candidate = np.divmod(np.flatnonzero(~(products > ceiling[:, None])), len(candidates))
-        yield query + start, candidate
-
-
-def k_nearest(
-    queries: np.ndarray, candidates: np.ndarray, k: int, limit: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` nearest candidates that are no farther than its ``limit``; the first on ties.
-
-    Returns query positions, candidate positions and rounded squared distances, by query and then distance.
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray):
+        centre = np.median(queries[:: -(-len(queries) // 63)], axis=0)
+        queries, candidates = queries - centre, candidates - centre
+        shrink = 1 - (queries.shape[1] + 8) * float(np.finfo(np.float32).eps)
+        self.own, norms = shrink * squared_norms(queries), shrink * squared_norms(candidates)
+        precision = np.float32 if max(self.own.max(), norms.max(initial=0)) < 1e30 else np.float64
+        self.left = np.hstack([queries, np.ones((len(queries), 1))], dtype=precision)
+        self.right = np.hstack([-2 * candidates, norms[:, None]], dtype=precision)
+
+
+class BlockSearch:
+    """Finds nearest candidates for a non-empty block of queries.
+
+    ``sketch`` may shorten rows, as long as it never lengthens a distance. It is given up as soon as it
+    rules out too little to pay.
     """
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    chunk = max(_VALUES_PER_CHUNK // queries.shape[1], 1)
-    with np.errstate(over="ignore", invalid="ignore"):
-        for query, candidate in _shortlist(queries, candidates, k, limit) if len(queries) * len(candidates) else ():
-            distance = np.empty(len(query))
-            for start in range(0, len(query), chunk):
-                pairs = slice(start, start + chunk)
-                distance[pairs] = squared_norms(queries[query[pairs]] - candidates[candidate[pairs]])
-            distance = np.where(distance < 2.0**53, distance.round(DISTANCE_DECIMALS), distance)
-            order = np.lexsort((distance, query))
-            rank = np.arange(len(query)) - np.searchsorted(query, query)
-            kept = order[(rank < k) & (distance[order] <= limit[query])]
-            found.append((query[kept], candidate[kept], distance[kept]))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+    def __init__(
+        self,
+        queries: np.ndarray,
+        candidates: np.ndarray,
+        k: int,
+        sketch: Callable[[np.ndarray], np.ndarray] | None = None,
+    ):
+        self._queries, self._candidates, self._k, self._is_sketched = queries, candidates, k, sketch is not None
+        self._bounds = _Bounds(sketch(queries), sketch(candidates)) if sketch else _Bounds(queries, candidates)
+
+    def nearest(self, asking: np.ndarray, allowed: np.ndarray, limit: np.ndarray) -> Pairs:
+        """For the queries at ``asking``, their k nearest of the candidates at ``allowed``; the first on ties.
+
+        Candidates farther than a query's entry in ``limit`` are left out.
+        """
+        found, right = [], self._bounds.right[allowed]
+        for start in range(0, len(asking) if len(allowed) else 0, _QUERIES_PER_TILE):
+            tile = asking[start : start + _QUERIES_PER_TILE]
+            query, candidate, distance = self._shortlist(tile, allowed, self._bounds.left[tile] @ right.T, limit[tile])
+            is_near = distance <= limit[query]
+            found.append(_nearest_first((query[is_near], candidate[is_near], distance[is_near]), self._k)[0])
+            if self._is_sketched and len(query) / len(tile) > 4 * self._k + len(allowed) / _COST_OF_MEASURING:
+                self._bounds, self._is_sketched = _Bounds(self._queries, self._candidates), False
+                right = self._bounds.right[allowed]
+        return joined(found)
+
+    def _shortlist(self, tile: np.ndarray, allowed: np.ndarray, products: np.ndarray, limit: np.ndarray) -> Pairs:
+        """Measured pairs that include the k nearest, within its limit, of each query of a tile."""
+        shortlist, probed = [], np.empty(0, np.int64)
+        if np.isinf(limit).any() and len(allowed) >= self._k:
+            # The minima of k groups belong to k different candidates, whose distances then make a limit.
+            n_groups = min(8 * self._k, len(allowed))
+            minima = products[:, : len(allowed) // n_groups * n_groups].reshape(len(tile), -1, n_groups).min(axis=1)
+            probed = np.flatnonzero(products <= np.partition(minima, self._k - 1, axis=1)[:, [self._k - 1]])
+            (query, candidate, distance), rank = _nearest_first(self._measure(tile, allowed, probed), self._k)
+            np.minimum.at(limit, np.searchsorted(tile, query[rank == self._k - 1]), distance[rank == self._k - 1])
+            shortlist.append((query, candidate, distance))
+        ceiling = (limit * (1 + 1e-6) + ROUNDING_MARGIN - self._bounds.own[tile]).astype(products.dtype)
+        possible = ~(products > ceiling[:, None])
+        possible.flat[probed] = False
+        return joined([*shortlist, self._measure(tile, allowed, np.flatnonzero(possible))])
+
+    def _measure(self, tile: np.ndarray, allowed: np.ndarray, entries: np.ndarray) -> Pairs:
+        """The pairs at some flat positions of a tile's product."""
+        query, candidate = tile[entries // len(allowed)], allowed[entries % len(allowed)]
+        distance, size = np.empty(len(entries)), max(_VALUES_PER_CHUNK // self._queries.shape[1], 1)
+        for start in range(0, len(entries), size):
+            differences = self._queries.take(query[start : start + size], axis=0)
+            differences -= self._candidates.take(candidate[start : start + size], axis=0)
+            distance[start : start + size] = squared_norms(differences)
+        return query, candidate, np.where(distance < 2.0**53, distance.round(DISTANCE_DECIMALS), distance)

@@ -20,8 +20,8 @@ from foldwise.arrays import from_blobs, to_blobs, to_matrix, to_ragged_lists, to
 from foldwise.dataset import DataSet
 from foldwise.functions.numeric import constant_array
 from foldwise.operators.cells import Cells, plan_cells
-from foldwise.operators.distances import k_nearest
-from foldwise.session import checkpoint, core_count, partition_count
+from foldwise.operators.distances import BlockSearch, joined
+from foldwise.session import checkpoint, core_count
 from foldwise.workers import broadcast, settle_worker
 
 # The columns of a query in the result, and those of them that the result is partitioned by.
@@ -29,7 +29,7 @@ QUERY = ["search", "row_id", "part", "label"]
 QUERY_KEY = ["row_id", "search", "part"]
 
 MAX_BLOCK_BYTES = 96 << 20
-APPROXIMATE_ROWS_PER_CELL = 1024
+APPROXIMATE_ROWS_PER_CELL = 2048
 
 _MIN_QUERIES_PER_TASK = 256
 _MAX_QUERIES_PER_TASK = 8192
@@ -72,19 +72,20 @@ def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[np.arange(len(order)) - np.searchsorted(values[order], values[order]) < k])
 
 
-def _search_block(queries: pa.Table, block: pa.Table, width: int, k: int) -> tuple[pa.Table, np.ndarray]:
+def _search_block(queries: pa.Table, block: pa.Table, cells: Cells, k: int) -> tuple[pa.Table, np.ndarray]:
     """What each query finds in a block of candidates, and the distance of its k-th find."""
     block = block.sort_by("row_id")
-    vectors, candidates = from_blobs(queries["vector"], width), from_blobs(block["vector"], width)
+    vectors, candidates = (from_blobs(side["vector"], len(cells.centre)) for side in (queries, block))
     parts, limit = to_vector(queries["part"]), to_vector(queries["limit"])
     same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
     pairs = []
-    for part in np.unique(parts):
-        asking, allowed = np.flatnonzero(parts == part), np.flatnonzero(to_vector(block["part"]) != part)
-        allowed = allowed[_first_copies(same_vector[allowed], k)]
-        query, candidate, distance = k_nearest(vectors[asking], candidates[allowed], k, limit[asking])
-        pairs.append((asking[query], allowed[candidate], distance))
-    query, candidate, distance = (np.concatenate(column) for column in zip(*pairs))
+    with np.errstate(over="ignore", invalid="ignore"):
+        search = BlockSearch(vectors, candidates, k, None if cells.axes is None else cells.sketch)
+        for part in np.unique(parts):
+            others = np.flatnonzero(to_vector(block["part"]) != part)
+            allowed = others[_first_copies(same_vector[others], k)]
+            pairs.append(search.nearest(np.flatnonzero(parts == part), allowed, limit))
+    query, candidate, distance = joined(pairs)
 
     order, n_found = np.argsort(query, kind="stable"), np.bincount(query, minlength=len(queries))
     candidate, distance = candidate[order], distance[order]
@@ -127,7 +128,7 @@ def _meet(
     n_chunks = -(-n_queries // min(max(per_core, _MIN_QUERIES_PER_TASK), _MAX_QUERIES_PER_TASK, block_rows))
     n_tasks = n_chunks * n_blocks
     total = max(int(n_tasks.sum()), 1)
-    n_partitions = min(total, max(4 * partition_count(spark), total // 8), _MAX_PARTITIONS)
+    n_partitions = min(total, max(4 * core_count(spark), total // 8), _MAX_PARTITIONS)
 
     chunks = _of_cell(n_chunks)
     task = _of_cell(n_tasks.cumsum() - n_tasks) + F.col("block") * chunks + F.col("chunk")
@@ -156,9 +157,10 @@ def _find(points: DataFrame, width: int, k: int, cells: Broadcast[dict[int, Cell
     def search_home(asking: pa.Table, block: pa.Table) -> pa.Table:
         if not len(asking):
             return pa.table({})
-        found, kth = _search_block(asking, block, width, k)
+        own_cells = cells.value[asking["search"][0].as_py()]
+        found, kth = _search_block(asking, block, own_cells, k)
         home, vectors = asking["cell"][0].as_py(), from_blobs(asking["vector"], width)
-        query, cell = cells.value[asking["search"][0].as_py()].visits(vectors, home, kth)
+        query, cell = own_cells.visits(vectors, home, kth)
         has_unseen_block = n_blocks[cell] > (cell == home)
         n_visits = np.bincount(query[has_unseen_block], minlength=len(asking))
         onward = {
@@ -172,7 +174,7 @@ def _find(points: DataFrame, width: int, k: int, cells: Broadcast[dict[int, Cell
     def search_away(asking: pa.Table, block: pa.Table) -> pa.Table:
         if not len(asking):
             return pa.table({})
-        found, _ = _search_block(asking, block, width, k)
+        found, _ = _search_block(asking, block, cells.value[asking["search"][0].as_py()], k)
         return found.filter(to_vector(found["found"].combine_chunks().value_lengths()) > 0)
 
     queries = placed.where("is_query").selectExpr(*QUERY, "cell", "vector", "0 AS block", "double('inf') AS `limit`")

@@ -30,7 +30,7 @@ class Order:
 
 
 def _bucket_bits(rows: DataFrame) -> int:
-    wanted = BUCKETS_PER_PARTITION * partition_count(rows.sparkSession)
+    wanted = BUCKETS_PER_PARTITION * partition_count(rows)
     return min((wanted - 1).bit_length(), MAX_BUCKET_BITS)
 
 
@@ -79,7 +79,7 @@ def with_ranks(rows: DataFrame, order: Order, among: Mapping[str, Column]) -> tu
     """
     so_far = Window.partitionBy("_bucket").orderBy(*order.keys).rowsBetween(Window.unboundedPreceding, 0)
     in_bucket = {name: F.when(member, F.sum(member.cast("int")).over(so_far) - 1) for name, member in among.items()}
-    bucketed = rows.withColumn("_bucket", order.bucket).repartitionById(partition_count(rows.sparkSession), "_bucket")
+    bucketed = rows.withColumn("_bucket", order.bucket).repartitionById(partition_count(rows), "_bucket")
     ranked = checkpoint(bucketed.withColumns(in_bucket))
 
     sizes = np.zeros((order.n_buckets, len(among)), np.int64)

@@ -21,7 +21,7 @@ from foldwise.operators.reshape import stack
 from foldwise.session import cached, concurrently, spread
 from foldwise.sources import delimited, lines
 from foldwise.sources.catalog import REGRESSION_SOURCES, load_data_set
-from foldwise.sources.idx import IMAGE_SIDE, decode_shards
+from foldwise.sources.idx import IMAGE_SIDE, IMAGES_PER_CHUNK, decode_images, unpack_shards
 from foldwise.sources.lines import FORMATS, POSITION
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import read_table
@@ -130,9 +130,9 @@ def _load_images(outputs: Outputs, files: DataFrame) -> DataFrame:
     images = outputs.table("images")
     if images.exists():
         files = files.join(images.read().select("shard_id").distinct(), "shard_id", "left_anti")
-    with cached(decode_shards(files)) as decoded:
-        pictures = decoded.where(F.col("reason").isNull()).drop("reason")
-        unreadable = decoded.where(F.col("reason").isNotNull()).select("shard_id", "reason")
+    with cached(unpack_shards(files)) as chunks:
+        pictures = decode_images(chunks)
+        unreadable = chunks.where(F.col("reason").isNotNull()).select("shard_id", "reason")
         writes = [partial(images.append, pictures), partial(outputs.table("quarantine").replace, unreadable)]
         concurrently(outputs.spark, writes)
     return images.read(pictures.schema)
@@ -154,9 +154,21 @@ def load_image_set(data_dir: str, outputs: Outputs) -> DataSet:
     ``row_id`` follows the order of shards and of pictures within them, and ``row_key`` names the picture.
     """
     images = _load_images(outputs, read_table(outputs.spark, data_dir, "image_files"))
-    rows = with_rank(images, key_order(images, "shard_id", "image_no"), "row_id")
-    keyed = rows.withColumn("row_key", F.concat_ws(":", "shard_id", "image_no"))
-    return DataSet("images", keyed.withColumnRenamed("pixels", "features"), IMAGE_SIDE**2, n_classes=10)
+    chunk, place = F.floor(F.col("image_no") / IMAGES_PER_CHUNK), F.col("image_no") % IMAGES_PER_CHUNK
+    chunked = images.withColumn("chunk", chunk)
+
+    # Ranking chunks rather than pictures leaves the pixels where they are, and evens out huge shards.
+    chunks = chunked.select("shard_id", "chunk").distinct()
+    ranked = with_rank(chunks, key_order(chunks, "shard_id", "chunk"), "chunk_rank")
+    rows = chunked.join(ranked, ["shard_id", "chunk"]).select(
+        (F.col("chunk_rank") * IMAGES_PER_CHUNK + place).alias("row_id"),
+        F.concat_ws(":", "shard_id", "image_no").alias("row_key"),
+        "shard_id",
+        "image_no",
+        F.col("pixels").alias("features"),
+        "label",
+    )
+    return DataSet("images", rows, IMAGE_SIDE**2, n_classes=10)
 
 
 def digit_file_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ INFER_FILE_SCHEMAS = f"""
     entries AS ({cells("FROM lines", "fields")}),
     typed AS (
         SELECT h.data_set, h.file_id, h.place AS column_no, h.n_fields,
-               CASE WHEN h.place = 0 THEN regexp_replace(h.value, '^' || chr(65279), '') ELSE h.value END AS column_name,
+               if(h.place = 0, regexp_replace(h.value, '^' || chr(65279), ''), h.value) AS column_name,
                CASE WHEN count(d.value) = 0 THEN 'double'
                     WHEN bool_and(regexp_full_match(d.value, '[+-]?[0-9]{{1,18}}')) THEN 'bigint'
                     WHEN bool_and({is_number("d.value")}) THEN 'double' ELSE 'string' END AS column_type,
@@ -60,8 +60,9 @@ INGEST_PANEL_FILES = f"""
         FROM file_lines WHERE data_set = 'countries'),
     parted AS (
         SELECT file_id, line_no,
-               list_transform(regexp_extract_all(line || ',', '{_FIELD},', 1),
-                              lambda f: nullif(nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), ''), 'NA')) AS fields
+               list_transform(
+                   regexp_extract_all(line || ',', '{_FIELD},', 1),
+                   lambda f: nullif(nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), ''), 'NA')) AS fields
         FROM lines WHERE regexp_full_match(line, '{_FIELD}(,{_FIELD})*')),
     headers AS (
         SELECT file_id, fields AS names FROM parted

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +14,8 @@ from foldwise.operators.folds import NO_FOLD, Stratified, unfolded
 from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import SAMPLE
 from foldwise.plans.steps import fit_and_store
-from foldwise.session import concurrently, small_frame
-from foldwise.sources.catalog import REGRESSION_SOURCES, load_data_set, load_regression_set
+from foldwise.session import small_frame
+from foldwise.sources.catalog import load_data_set, load_regression_sets
 from foldwise.sources.models import read_classifier, save_models
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import read_table
@@ -79,7 +77,8 @@ def early_stop_logistic(
 
 def _penalty_path(fitted: Fitted, penalty: str, score: str) -> DataFrame:
     scores = fitted.reports["inner_scores"].where("inner_fold = 0")
-    return scores.select("candidate_no", "setting", "mean_score", "is_best").toDF(f"{penalty}_no", penalty, score, "is_best")
+    path = scores.select("candidate_no", "setting", "mean_score", "is_best")
+    return path.toDF(f"{penalty}_no", penalty, score, "is_best")
 
 
 def _with_refit(path: DataFrame, model: NetworkModel) -> DataFrame:
@@ -120,7 +119,7 @@ def lasso_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 
     Stores each model under the name of its data set, and ``inner_scores``.
     """
-    data_sets = concurrently(spark, [partial(load_regression_set, spark, data_dir, name) for name in REGRESSION_SOURCES])
+    data_sets = load_regression_sets(spark, data_dir)
     fits = fit_and_store(Outputs.of_job(spark, "lasso_cv", output_dir), Lasso(n_alphas=n_alphas), *data_sets).fits
     paths = {name: _with_refit(_penalty_path(fit, "alpha", "mean_mse"), fit.model) for name, fit in fits.items()}
     return stack(paths, "data_set")

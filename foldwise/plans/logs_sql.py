@@ -20,7 +20,8 @@ _ALIGNED = f"""
 
 SCORED_RECORDS = f"FROM ({_ALIGNED}) WHERE label IS NOT NULL AND prediction IS NOT NULL"
 
-ACCURACY_COLUMNS = "count(*) AS n_test, count(*) FILTER (prediction = label) AS n_correct, n_correct / n_test AS accuracy"
+ACCURACY_COLUMNS = """
+    count(*) AS n_test, count(*) FILTER (prediction = label) AS n_correct, n_correct / n_test AS accuracy"""
 
 LATEST_LOSSES = f"""
     SELECT candidate_id, inner_fold, epoch, set_name, {finite_or_null("loss")} AS loss FROM loss_log
@@ -28,7 +29,8 @@ LATEST_LOSSES = f"""
         PARTITION BY candidate_id, inner_fold, epoch, set_name ORDER BY logged_at DESC, log_id DESC) = 1"""
 
 _CURVES = f"""
-    SELECT candidate_id, set_name, epoch, count(*)::INT AS n_folds, if(count(loss) = count(*), avg(loss), NULL) AS mean_loss
+    SELECT candidate_id, set_name, epoch, count(*)::INT AS n_folds,
+           if(count(loss) = count(*), avg(loss), NULL) AS mean_loss
     FROM ({LATEST_LOSSES}) GROUP BY ALL"""
 
 ALIGN_PREDICTIONS = f"SELECT log_id, run_id, data_set, row_id, label, prediction FROM ({_ALIGNED})"
@@ -86,7 +88,8 @@ BEST_CANDIDATE = f"""
     QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY round(mean_loss, 9), candidate_id, epoch) = 1"""
 
 LOSS_BY_DEPTH = f"""
-    SELECT candidate_id, set_name, search_id, data_set, fold, len(layers)::INT - 2 AS hidden_layers, min(mean_loss) AS loss
+    SELECT candidate_id, set_name, search_id, data_set, fold, len(layers)::INT - 2 AS hidden_layers,
+           min(mean_loss) AS loss
     FROM ({_CURVES}) JOIN search_candidates USING (candidate_id)
     WHERE len(layers) >= 2 AND mean_loss IS NOT NULL GROUP BY ALL"""
 

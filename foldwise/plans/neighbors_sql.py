@@ -16,7 +16,8 @@ def _neighbors(folded: str, k: int) -> str:
 
 
 def _for_each_k(folded: str, least: int, most: int) -> str:
-    return f"SELECT *, unnest(range(greatest(neighbor_rank, {least}), {most} + 1))::INT AS k FROM ({_neighbors(folded, most)})"
+    ks = f"range(greatest(neighbor_rank, {least}), {most} + 1)"
+    return f"SELECT *, unnest({ks})::INT AS k FROM ({_neighbors(folded, most)})"
 
 
 def _votes(folded: str, least: int, most: int) -> str:

@@ -15,14 +15,7 @@ from foldwise.operators.ranking import key_order, with_rank
 from foldwise.operators.reshape import pixel_rows, stack
 from foldwise.operators.scaling import fit_fold_scalings, fit_scaling, scaled_by_fold
 from foldwise.session import checkpoint, concurrently
-from foldwise.sources.catalog import (
-    CLASSIFICATION_SOURCES,
-    DIGIT_PAIRS,
-    REGRESSION_SOURCES,
-    SOURCES,
-    load_data_set,
-    load_regression_set,
-)
+from foldwise.sources.catalog import CLASSIFICATION_SOURCES, DIGIT_PAIRS, SOURCES, load_data_set, load_regression_sets
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import MAIL_FEATURES, read_table, table_path
 
@@ -115,8 +108,7 @@ def prepare_regression_catalog(spark: SparkSession, data_dir: str, output_dir: s
     The burnt area has a long tail, so its logarithm is standardized. Stores ``catalog``, with a folder for
     each data set.
     """
-    loads = [partial(load_regression_set, spark, data_dir, name) for name in REGRESSION_SOURCES]
-    catalog = stack({data.name: data.rows for data in concurrently(spark, loads)}, "data_set")
+    catalog = stack({data.name: data.rows for data in load_regression_sets(spark, data_dir)}, "data_set")
     outputs = Outputs.of_job(spark, "prepare_regression_catalog", output_dir)
     return outputs.table("catalog").replace(catalog, ["data_set"])
 

@@ -8,7 +8,8 @@ from foldwise.plans import shared_sql as sql
 def _profile(table: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, column_name, column_index::INT - 1 AS column_no,
-               CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE[]' THEN 'array<double>'
+               CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                    WHEN 'DOUBLE[]' THEN 'array<double>'
                     ELSE lower(split_part(data_type, ' ', 1)) END AS column_type,
                (SELECT count(*) FROM {table}) AS n_rows,
                if(data_type = 'DOUBLE', counts[2], counts[1]) AS n_present
@@ -61,11 +62,12 @@ STANDARDIZE_BY_FOLD = f"""
            list(if(varies, (value - mean) / deviation, 0) ORDER BY place) AS features
     FROM copies LEFT JOIN training USING (fold, place) GROUP BY fold, row_id, own"""
 
+_SQUARE_SCANS = "SELECT *, sqrt(len(pixels))::INT AS side FROM digit_scans WHERE side * side = len(pixels)"
+
 IMAGE_TO_PIXELS = f"""
     SELECT row_id, side - 1 - place // side AS pixel_row, place % side AS pixel_column, digit AS label,
            {sql.finite_or_null("value")} AS intensity
-    FROM ({sql.cells("SELECT *, sqrt(len(pixels))::INT AS side FROM digit_scans WHERE side * side = len(pixels)", "pixels")})
-    """
+    FROM ({sql.cells(_SQUARE_SCANS, "pixels")})"""
 
 DIGIT_GALLERY = f"""
     WITH chosen AS (

@@ -14,10 +14,11 @@ def _layer(rows: str, model: str, layer_no: int, side: int | None) -> str:
         row, column = f"4 * (position // {across}) + j % 9 // 3", f"4 * (position % {across}) + j % 3"
         sees = f"list_transform(range(9 * n_in), lambda j: 1 + (j // 9 * {side} + {row}) * {side} + {column})"
         positions = across**2
+    inputs = "list_transform(features, lambda v: greatest(v, 0))" if layer_no else "features"
     return f"""
-        SELECT row_id, list(bias + list_inner_product(weights, list_select(inputs, sees)) ORDER BY o, position) AS features
-        FROM (SELECT row_id, {"list_transform(features, lambda v: greatest(v, 0))" if layer_no else "features"} AS inputs
-              FROM ({rows})),
+        SELECT row_id,
+               list(bias + list_inner_product(weights, list_select(inputs, sees)) ORDER BY o, position) AS features
+        FROM (SELECT row_id, {inputs} AS inputs FROM ({rows})),
              (SELECT o, position, bias[o + 1] AS bias, {sees} AS sees,
                      weights[o * len(sees) + 1 : (o + 1) * len(sees)] AS weights
               FROM model_layers, range(n_out) outputs(o), range({positions}) positions(position)

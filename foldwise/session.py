@@ -80,14 +80,20 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def partition_count(spark: SparkSession) -> int:
-    """How many partitions a shuffle of a whole table should have on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+def partition_count(frame: DataFrame) -> int:
+    """How many partitions to shuffle a frame into, where heavy work follows.
+
+    Adaptive execution would go by bytes and leave cores idle. This is the session's number, but at least one
+    for each core, and no more than the frame's estimated megabytes.
+    """
+    spark = frame.sparkSession
+    megabytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20
+    return max(min(int(spark.conf.get("spark.sql.shuffle.partitions")), megabytes), core_count(spark))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Even out rows that have a ``row_id`` over the cluster, however few or lopsided their files are."""
-    return rows.repartition(partition_count(rows.sparkSession), "row_id")
+    return rows.repartition(partition_count(rows), "row_id")
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from foldwise.dataset import DataSet
 from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import standardized
 from foldwise.operators.validation import Task
+from foldwise.session import concurrently
 from foldwise.sources.tables import DIGIT_PIXELS, read_table
 
 
@@ -46,6 +48,11 @@ def load_regression_set(spark: SparkSession, data_dir: str, name: str) -> DataSe
     return standardized(load_data_set(spark, data_dir, name), with_label=True)
 
 
+def load_regression_sets(spark: SparkSession, data_dir: str) -> list[DataSet]:
+    """All regression data sets, standardized side by side."""
+    return concurrently(spark, [partial(load_regression_set, spark, data_dir, name) for name in REGRESSION_SOURCES])
+
+
 def load_labels(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
     """``data_set``, ``row_id`` and ``label`` of every row with a valid label. Features are not read."""
     labels = {}

@@ -145,7 +145,9 @@ class Fit:
 def _batches(fits: Sequence[Fit], shard: Shard, epoch: int) -> np.ndarray:
     """Row positions for an epoch of the pass, by batch, fit and row. Shorter epochs are padded with -1."""
     size = fits[0].recipe.batch_size
-    orders = [fit.random(fit.epochs_run + epoch + 1, shard.number).permutation(shard.rows(fit.split)[0]) for fit in fits]
+    orders = [
+        fit.random(fit.epochs_run + epoch + 1, shard.number).permutation(shard.rows(fit.split)[0]) for fit in fits
+    ]
     positions = np.full((len(fits), math.ceil(max(map(len, orders)) / size), size), -1)
     for padded, order in zip(positions, orders):
         padded.flat[: len(order)] = order

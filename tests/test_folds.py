@@ -68,7 +68,8 @@ def test_an_empty_table_has_empty_folds(spark, scheme):
 def test_inner_folds_cut_only_the_training_rows(spark):
     folded = OUTER_FOLDS.folded(labelled(spark, IDS))
     own = dict(tuples(folded.rows, "row_id", "fold"))
-    nested = tuples(per_outer_fold(with_inner_folds(folded, [0, 2], INNER_FOLDS), [0, 2]), "fold", "row_id", "inner_fold")
+    copies = per_outer_fold(with_inner_folds(folded, [0, 2], INNER_FOLDS), [0, 2])
+    nested = tuples(copies, "fold", "row_id", "inner_fold")
     for outer in (0, 2):
         training = sorted((row_id for row_id in IDS if own[row_id] != outer), key=lambda row_id: digest(2, row_id))
         inner = {row_id: inner_fold for fold, row_id, inner_fold in nested if fold == outer}

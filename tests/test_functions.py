@@ -91,5 +91,5 @@ def test_cross_entropy_ignores_a_common_shift(spark):
 
 
 def test_linear_score(spark):
-    lists = [[1.0, 2.0], None]
-    assert evaluate(spark, lambda _: scores.linear_score("value", [0.5, -2.0], 1), lists, "array<double>") == [-2.5, None]
+    score = scores.linear_score("value", [0.5, -2.0], bias=1)
+    assert evaluate(spark, lambda _: score, [[1.0, 2.0], None], "array<double>") == [-2.5, None]

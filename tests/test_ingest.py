@@ -44,7 +44,7 @@ def test_digit_lines_are_loaded_once_or_quarantined(spark, tmp_path):
 
 
 def test_regression_files_and_their_inferred_types(spark, tmp_path):
-    header = "﻿a\tb\tc\td\te\tf"
+    header = "\ufeffa\tb\tc\td\te\tf"
     airfoil = [header, "1\t2.\t3\t4\t5\t-6 \r", "1\t2\tNA\t\tx\t6", "1\t2\t3", "1\t 2\t3\t4\t5\t6"]
     fires = ["1,2,3,4,5,6,7,8,9,10,11,12,13", '1,2,"any,,5,6,7,8,9,10,11,12,13']
     files = file_of(1, "airfoil", airfoil) + file_of(2, "fires", fires) + file_of(3, "airfoil", airfoil[1:], 1)
@@ -71,8 +71,9 @@ def test_regression_files_and_their_inferred_types(spark, tmp_path):
 
 
 def test_panel_files_follow_their_own_headers(spark, tmp_path):
-    header = '﻿"year",remark,fertility.rate,country,life.expectancy,region\r'
-    body = ['1975,"a,b",2.5," Isle ""A"", B","NA",""\r', "19750,,1,C,1,R", "1975,,1,C,inf,R", '1975,,1,C",1,R', "1,2", "  "]
+    header = '\ufeff"year",remark,fertility.rate,country,life.expectancy,region\r'
+    body = ['1975,"a,b",2.5," Isle ""A"", B","NA",""\r', "19750,,1,C,1,R", "1975,,1,C,inf,R"]
+    body += ['1975,,1,C",1,R', "1,2", "  "]
     files = file_of(1, "countries", [header, *body]) + file_of(2, "countries", body[:1], 1)
     data_dir = add_rows(tmp_path / "in", "file_lines", files + file_of(3, "countries", [f"year,{header[1:]}", body[0]]))
 
@@ -90,9 +91,10 @@ def test_panel_files_follow_their_own_headers(spark, tmp_path):
 
 
 def test_any_text_survives_the_panel_round_trip(spark, tmp_path):
-    texts = [" a ", "a,b\tc", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "NA", "Ø", "#", " ", "", None]
+    texts = [" a ", "a,b\tc", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "\r", "\n"]
+    texts += ["\\", '\\"', "NA", "Ø", "#", " ", "", None]
     records = [(2**40 + number, text, "007", None, NAN, INF, 1, NOW) for number, text in enumerate(texts)]
-    data_dir = add_rows(tmp_path, "country_years", [*records, (1, "﻿x", "1e3", None, 1 / 3, None, 1, NOW)])
+    data_dir = add_rows(tmp_path, "country_years", [*records, (1, "\ufeffx", "1e3", None, 1 / 3, None, 1, NOW)])
     assert_matches_sql(ingest.panel_file_round_trip(spark, data_dir), ingest_sql.PANEL_FILE_ROUND_TRIP, data_dir)
 
 
@@ -104,7 +106,7 @@ def test_digit_exports_mix_gzip_and_plain_files_and_keep_every_bit(spark, tmp_pa
 
 
 def test_only_whole_shards_are_decoded(spark, tmp_path):
-    pixels = np.random.default_rng(0).integers(256, size=(idx.IMAGES_PER_BATCH + 3, 784))
+    pixels = np.random.default_rng(0).integers(256, size=(idx.IMAGES_PER_CHUNK + 3, 784))
     labels = [255 if number == 1 else number % 10 for number in range(len(pixels))]
     two, their_labels = picture_file(pixels[:2]), label_file([4, 5])
     shards = {
@@ -126,10 +128,11 @@ def test_only_whole_shards_are_decoded(spark, tmp_path):
         for kind, payloads in zip(("images", "labels"), pair)
         for payload in payloads
     ]
-    data_dir = add_rows(tmp_path / "in", "image_files", [(n, *file) for n, file in enumerate([*files, (0, "notes", b"")])])
+    files.append((0, "notes", b""))
+    data_dir = add_rows(tmp_path / "in", "image_files", [(file_id, *file) for file_id, file in enumerate(files)])
 
     images = ingest.ingest_image_files(spark, data_dir, str(tmp_path))
-    expected = [(0, number, label, (pixels[number] / 255).tolist()) for number, label in enumerate(labels) if label < 10]
+    expected = [(0, place, label, (pixels[place] / 255).tolist()) for place, label in enumerate(labels) if label < 10]
     assert tuples(images.where("shard_id = 0")) == expected
     assert tuples(stored(spark, tmp_path, "ingest_image_files", "quarantine")) == list(enumerate(shards))[2:]
 

@@ -8,8 +8,9 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from foldwise.learners import NearestNeighbors
+from foldwise.operators import cells
 from foldwise.operators import neighbors as join
-from foldwise.operators.distances import k_nearest
+from foldwise.operators.distances import BlockSearch
 from foldwise.operators.neighbors import nearest_neighbors
 from foldwise.operators.scaling import POPULATION
 from foldwise.operators.votes import majority_vote, mean_label, predictions_by_k
@@ -24,7 +25,8 @@ RANDOM = np.random.default_rng(0)
 
 CLOUDS = {
     "plane": RANDOM.normal(size=(900, 2)),
-    "wide": RANDOM.normal(size=(300, 40)),
+    "wide_and_flat": RANDOM.normal(size=(300, 5)) @ RANDOM.normal(size=(5, 130)) + RANDOM.normal(size=(300, 130)) / 9,
+    "wide_and_round": RANDOM.normal(size=(300, 130)),
     "tied_grid": RANDOM.integers(5, size=(600, 3)).astype(float),
     "a_third_copies": np.where(RANDOM.random((900, 1)) < 1 / 3, 0.25, RANDOM.normal(size=(900, 4))),
     "a_third_near_copies": RANDOM.normal(size=(900, 4)) * np.where(RANDOM.random((900, 1)) < 1 / 3, 1e-5, 1),
@@ -56,16 +58,22 @@ def true_neighbors(features, parts, k):
     arrays(np.int64, st.tuples(st.integers(2, 60), st.integers(1, 6)), elements=st.integers(-(10**6), 10**6)),
     st.sampled_from([2.0**-20, 1.0, 2.0**70]),
     st.integers(1, 4),
+    st.booleans(),
 )
-def test_screening_never_loses_a_neighbour(whole_numbers, unit, k):
+def test_screening_never_loses_a_neighbour(whole_numbers, unit, k, is_sketched):
     queries, candidates = whole_numbers[:2] * unit, whole_numbers * unit
-    query, candidate, _ = k_nearest(queries, candidates, k, np.full(2, np.inf))
+    diagonal = np.full((1, queries.shape[1]), queries.shape[1] ** -0.5)
+    sketch = cells.Cells(0, candidates[-1], diagonal, axes=diagonal).sketch if is_sketched else None
+    search = BlockSearch(queries, candidates, k, sketch)
+    query, candidate, _ = search.nearest(np.arange(2), np.arange(len(candidates)), np.full(2, np.inf))
     for position in range(2):
-        assert candidate[query == position].tolist() == brute_force.nearest(queries[position], candidates, k)[0].tolist()
+        expected, _ = brute_force.nearest(queries[position], candidates, k)
+        assert candidate[query == position].tolist() == expected.tolist()
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_join_is_exact(spark, cloud):
+def test_the_join_is_exact(spark, monkeypatch, cloud):
+    monkeypatch.setattr(cells, "MIN_SKETCHED_ROWS", 0)
     features = CLOUDS[cloud]
     parts = np.arange(len(features)) % 3
     found = nearest_neighbors(points_of(spark, features, parts), features.shape[1], 7, rows_per_cell=24)

@@ -64,7 +64,8 @@ def test_update_rules_remember_earlier_gradients():
     velocity = mean = square = 0
     memories = {Momentum(0.3): np.zeros((1, 3)), Adam(0.9, 0.99): np.zeros((2, 3))}
     for number, gradient in enumerate(np.random.default_rng(0).normal(size=(4, 3)) * [1, 1e-8, 0], 1):
-        velocity, mean, square = 0.3 * velocity + gradient, 0.9 * mean + 0.1 * gradient, 0.99 * square + gradient**2 / 100
+        velocity = 0.3 * velocity + gradient
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + gradient**2 / 100
         corrected = mean / (1 - 0.9**number) / (np.sqrt(square / (1 - 0.99**number)) + 1e-8)
         for (optimizer, memory), expected in zip(memories.items(), (velocity, corrected)):
             direction = gradient.copy()

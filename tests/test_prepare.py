@@ -86,7 +86,8 @@ def test_fold_scalings_see_only_training_rows(spark, kind):
 def test_the_first_pixel_is_drawn_top_left(spark):
     lists = [[0.1, 0.2, NAN, 0.4], [9.0], [1.0, 2.0], [], None]
     images = small_frame(spark, enumerate(lists), "row_id int, pixels array<double>")
-    assert tuples(pixel_rows(images)) == [(0, 0, 0, None), (0, 0, 1, 0.4), (0, 1, 0, 0.1), (0, 1, 1, 0.2), (1, 0, 0, 9.0)]
+    expected = [(0, 0, 0, None), (0, 0, 1, 0.4), (0, 1, 0, 0.1), (0, 1, 1, 0.2), (1, 0, 0, 9.0)]
+    assert tuples(pixel_rows(images)) == expected
 
 
 def test_the_gallery_counts_only_valid_scans(spark, tmp_path):
