@@ -57,15 +57,11 @@ _FOLDER_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer the parameters that are flags, numbers, texts or lists of those."""
+    """Offer the parameters that are numbers, texts or lists of those."""
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         kind, flag = (get_args(hints[name]) or (hints[name],))[0], "--" + name.replace("_", "-")
-        if name in _FOLDER_PARAMETERS or kind not in (bool, int, float, str):
-            continue
-        if kind is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-        else:
+        if name not in _FOLDER_PARAMETERS and kind in (int, float, str):
             count = "+" if get_origin(hints[name]) is Sequence else None
             parser.add_argument(flag, type=kind, nargs=count, default=parameter.default, help="default: %(default)s")
 
@@ -79,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, metavar="FOLDER", help="where the input lies")
         command.add_argument("--output", required=True, metavar="FOLDER", help=f"tables go to FOLDER/{name}")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+        command.add_argument("--no-result", action="store_true", help="do not store what the job returns as a table")
         _add_options(command, job)
     return parser
 
@@ -86,13 +83,16 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store what it returns as the table ``result``, and print the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, output_dir, n_shown = map(options.pop, ("job", "input", "output", "show"))
+    name, data_dir, output_dir, n_shown, no_result = map(options.pop, ("job", "input", "output", "show", "no_result"))
     if "output_dir" in inspect.signature(JOBS[name]).parameters:
         options["output_dir"] = output_dir
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = build_session(f"foldwise {name}")
-    table = Outputs.of_job(spark, name, output_dir).table("result")
-    table.replace(JOBS[name](spark, data_dir, **options)).show(n_shown, truncate=40)
-    print(f"Stored in {table.path}")
+    result = JOBS[name](spark, data_dir, **options)
+    if not no_result:
+        table = Outputs.of_job(spark, name, output_dir).table("result")
+        result = table.replace(result)
+        print(f"Stored in {table.path}")
+    result.show(n_shown, truncate=40)

@@ -127,16 +127,12 @@ class EarlyStoppedNetwork(Learner):
 class _Follower(Fit):
     """A refit that trains in step with the fits of a search, and ends with its weights from their best epoch."""
 
-    SAVED = (*Fit.SAVED, "best_weights")
-
     def __init__(self, table: ShardedTable, search: Sequence[Fit]):
         super().__init__(table, search[0].recipe, Split(search[0].split.fold))
-        self.search, self.best_weights = search, self.weights
+        self.search = search
 
-    def close_epoch(self, weights: np.ndarray, loss_sums: np.ndarray) -> None:
-        if len(self.losses) == _curves(self.search).best_epoch:
-            self.best_weights = weights
-        super().close_epoch(self.best_weights, loss_sums)
+    def is_worth_keeping(self, epoch: int) -> bool:
+        return super().is_worth_keeping(epoch) and epoch <= _curves(self.search).best_epoch
 
 
 def _curves(fits: Sequence[Fit]) -> Curves:

@@ -18,6 +18,7 @@ from foldwise.session import checkpoint, partition_count
 
 BUCKETS_PER_PARTITION = 8
 MAX_BUCKET_BITS = 16
+MAX_CLASS_BUCKET_BITS = 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,9 +48,9 @@ def shuffled_order(rows: DataFrame, seed: int) -> Order:
     return Order(F.shiftright(leading, MAX_BUCKET_BITS - bits), 1 << bits, (digest, "row_id"))
 
 
-def key_order(rows: DataFrame, key: str = "row_id", *then: str) -> Order:
+def key_order(rows: DataFrame, key: str = "row_id", *then: str, max_bits: int = MAX_BUCKET_BITS) -> Order:
     """Ascending order of an integer key. Buckets are its quantiles, so gaps and clusters do no harm."""
-    bits = _bucket_bits(rows)
+    bits = min(_bucket_bits(rows), max_bits)
     shares = constant_array(np.arange(1, 1 << bits) / (1 << bits))
     bounds = rows.agg(F.percentile_approx(key, shares, 16 << bits)).first()[0]
     if not bounds:
@@ -65,7 +66,7 @@ def key_order(rows: DataFrame, key: str = "row_id", *then: str) -> Order:
 
 def class_order(rows: DataFrame, n_classes: int) -> Order:
     """By ``label``, then ``row_id``. Every class is spread over many buckets, however large it is."""
-    by_id = key_order(rows)
+    by_id = key_order(rows, max_bits=MAX_CLASS_BUCKET_BITS - n_classes.bit_length())
     bucket = F.col("label").cast("int") * by_id.n_buckets + by_id.bucket
     return Order(bucket, n_classes * by_id.n_buckets, by_id.keys)
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from foldwise.learners import PenalisedLogistic
 from foldwise.learners.models import NeighborModel
-from foldwise.plans.ingest import parse_delivered
 from foldwise.plans.steps import fit_and_store
 from foldwise.session import checkpoint
 from foldwise.sources.catalog import load_data_set
-from foldwise.sources.lines import POSITION, good_lines
+from foldwise.sources.lines import POSITION, good_lines, parse_labelled_lines
 from foldwise.sources.models import load_model, save_models
 from foldwise.sources.store import Outputs
+from foldwise.sources.tables import read_table
 
 __all__ = ["classify_delivered_digits", "classify_delivered_mail"]
 
@@ -48,5 +48,5 @@ def classify_delivered_digits(
 
 def _delivered(spark: SparkSession, data_dir: str, data_set: str) -> DataFrame:
     """The good lines with a ``row_id``. The checkpoint keeps the ids the same if tasks are run again."""
-    parsed = parse_delivered(spark, data_dir, data_set)
+    parsed = parse_labelled_lines(read_table(spark, data_dir, "file_lines"), data_set)
     return good_lines(checkpoint(parsed.withColumn("row_id", F.monotonically_increasing_id())))

@@ -21,7 +21,7 @@ from foldwise.operators.reshape import stack
 from foldwise.session import cached, concurrently, spread
 from foldwise.sources import delimited, lines
 from foldwise.sources.catalog import REGRESSION_SOURCES, load_data_set
-from foldwise.sources.idx import IMAGE_SIDE, IMAGES_PER_CHUNK, decode_images, unpack_shards
+from foldwise.sources.idx import IMAGE_SIDE, IMAGES_PER_CHUNK, decode_images, unknown_labels, unpack_shards
 from foldwise.sources.lines import FORMATS, POSITION
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import read_table
@@ -42,19 +42,18 @@ log = logging.getLogger(__name__)
 PANEL_SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
-def parse_delivered(spark: SparkSession, data_dir: str, data_set: str) -> DataFrame:
-    """Every delivered line of a labelled data set, checked against its format."""
-    delivered = lines.lines_of(read_table(spark, data_dir, "file_lines"), data_set)
-    return lines.parse_labelled_lines(delivered, FORMATS[data_set])
+def _new_lines(outputs: Outputs, data_dir: str) -> DataFrame:
+    """The delivered lines that no earlier run has loaded or quarantined."""
+    unloaded = outputs.table("rows").without_stored(read_table(outputs.spark, data_dir, "file_lines"), POSITION)
+    return outputs.table("quarantine").without_stored(unloaded, POSITION)
 
 
-def _store_new_lines(outputs: Outputs, good: DataFrame, bad: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add the good rows and bad lines that are not stored yet, and return all good rows."""
-    writes = [
-        partial(outputs.table("rows").append_new, good, POSITION, partition_by),
-        partial(outputs.table("quarantine").append_new, bad, POSITION),
-    ]
-    return concurrently(outputs.spark, writes)[0]
+def _store_lines(outputs: Outputs, good: DataFrame, bad: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add good rows and bad lines to their tables, and return all the good rows so far."""
+    rows, quarantine = outputs.table("rows"), outputs.table("quarantine")
+    writes = [partial(rows.append, good, partition_by=partition_by), partial(quarantine.append, bad)]
+    concurrently(outputs.spark, writes)
+    return rows.read(good.schema)
 
 
 def ingest_digit_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,9 +62,9 @@ def ingest_digit_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     Stores ``rows``, ``quarantine`` and ``shape``, which gives the size of the loaded table.
     """
     outputs = Outputs.of_job(spark, "ingest_digit_files", output_dir)
-    with cached(parse_delivered(spark, data_dir, "digits")) as parsed:
+    with cached(lines.parse_labelled_lines(_new_lines(outputs, data_dir), "digits")) as parsed:
         scans = lines.good_lines(parsed).selectExpr(*POSITION, "label AS digit", "features AS pixels")
-        loaded = _store_new_lines(outputs, scans, lines.bad_lines(parsed))
+        loaded = _store_lines(outputs, scans, lines.bad_lines(parsed))
     shape = loaded.agg(
         F.count("*").alias("n_rows"),
         F.lit(len(loaded.columns)).alias("n_columns"),
@@ -86,8 +85,8 @@ def ingest_mail_files(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores ``rows`` and ``quarantine``.
     """
     outputs = Outputs.of_job(spark, "ingest_mail_files", output_dir)
-    with cached(parse_delivered(spark, data_dir, "mail")) as parsed:
-        return _store_new_lines(outputs, mail_rows(parsed), lines.bad_lines(parsed))
+    with cached(lines.parse_labelled_lines(_new_lines(outputs, data_dir), "mail")) as parsed:
+        return _store_lines(outputs, mail_rows(parsed), lines.bad_lines(parsed))
 
 
 def ingest_regression_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,10 +95,11 @@ def ingest_regression_files(spark: SparkSession, data_dir: str, output_dir: str
     Stores ``rows``, with a folder for each data set, and ``quarantine``.
     """
     outputs = Outputs.of_job(spark, "ingest_regression_files", output_dir)
-    by_data_set = {name: parse_delivered(spark, data_dir, name).drop("data_set") for name in REGRESSION_SOURCES}
+    new = _new_lines(outputs, data_dir)
+    by_data_set = {name: lines.parse_labelled_lines(new, name).drop("data_set") for name in REGRESSION_SOURCES}
     with cached(stack(by_data_set, "data_set")) as parsed:
         good = lines.good_lines(parsed).selectExpr(*POSITION, "data_set", "features", "label AS target")
-        return _store_new_lines(outputs, good, lines.bad_lines(parsed), partition_by=["data_set"])
+        return _store_lines(outputs, good, lines.bad_lines(parsed), partition_by=["data_set"])
 
 
 def ingest_panel_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,11 +110,11 @@ def ingest_panel_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     outputs = Outputs.of_job(spark, "ingest_panel_files", output_dir)
     fault = F.col("file_fault")
-    with cached(lines.parse_panel_lines(read_table(spark, data_dir, "file_lines"))) as parsed:
+    with cached(lines.parse_panel_lines(_new_lines(outputs, data_dir))) as parsed:
         rejected = parsed.where(fault.isNotNull()).groupBy("file_id", fault.alias("reason"))
         good = lines.good_lines(parsed).select(*POSITION, *PUBLISHED_NAMES)
         writes = [
-            partial(_store_new_lines, outputs, good, lines.bad_lines(parsed.where(fault.isNull()))),
+            partial(_store_lines, outputs, good, lines.bad_lines(parsed.where(fault.isNull()))),
             partial(outputs.table("rejected_files").replace, rejected.agg(F.count("*").alias("n_lines"))),
         ]
         return concurrently(spark, writes)[0]
@@ -128,21 +128,24 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_images(outputs: Outputs, files: DataFrame) -> DataFrame:
     images = outputs.table("images")
-    if images.exists():
-        files = files.join(images.read().select("shard_id").distinct(), "shard_id", "left_anti")
-    with cached(unpack_shards(files)) as chunks:
+    with cached(unpack_shards(images.without_stored(files, ["shard_id"]))) as chunks:
         pictures = decode_images(chunks)
         unreadable = chunks.where(F.col("reason").isNotNull()).select("shard_id", "reason")
-        writes = [partial(images.append, pictures), partial(outputs.table("quarantine").replace, unreadable)]
-        concurrently(outputs.spark, writes)
+        set_aside = [
+            partial(outputs.table("quarantine").replace, unreadable),
+            partial(outputs.table("skipped_images").append_new, unknown_labels(chunks), ["shard_id", "image_no"]),
+        ]
+        concurrently(outputs.spark, set_aside)
+        images.append(pictures)
     return images.read(pictures.schema)
 
 
 def ingest_image_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode pairs of binary picture and label files into one labelled row for each picture.
 
-    Stores ``images`` and ``quarantine``. Shards that are loaded already are not decoded again; quarantined
-    ones are tried again, since a missing file may have arrived.
+    Stores ``images``, unreadable shards in ``quarantine``, and pictures whose label is not a digit in
+    ``skipped_images``. Shards that are loaded already are not decoded again; quarantined ones are tried
+    again, since a missing file may have arrived.
     """
     outputs = Outputs.of_job(spark, "ingest_image_files", output_dir)
     return _load_images(outputs, read_table(spark, data_dir, "image_files"))

@@ -86,8 +86,9 @@ def _text_of_bad_lines() -> Column:
     return F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
 
 
-def parse_labelled_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
-    """Check every line against a format, and give ``features`` and ``label`` for those that fit."""
+def parse_labelled_lines(file_lines: DataFrame, data_set: str) -> DataFrame:
+    """Check each line of a data set against its format, and give ``features`` and ``label`` if it fits."""
+    lines, layout = lines_of(file_lines, data_set), FORMATS[data_set]
     line, fields, numbers = F.col("_line"), F.col("_fields"), F.col("_numbers")
     dropped = [layout.fields.index(name) for name in layout.text_fields]
     numeric = F.filter(fields, lambda _, place: ~place.isin(dropped)) if dropped else fields

@@ -81,16 +81,21 @@ class StoredTable:
         self._write(frame, True, None, partition_by)
         return self.read(frame.schema)
 
-    def append(self, frame: DataFrame, batch: int | None = None) -> None:
+    def append(self, frame: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add rows. Batch numbers rise, so a batch that comes again after a stop is skipped."""
         if not self._holds(batch):
-            self._write(frame, False, batch)
+            self._write(frame, False, batch, partition_by)
 
-    def append_new(self, frame: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows whose keys the table does not hold yet, and return the whole table."""
-        new = frame.join(self.read(frame.schema), list(keys), "left_anti") if self.exists() else frame
-        self._write(new.select(frame.columns), False, None, partition_by)
-        return self.read(frame.schema)
+    def without_stored(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of a frame whose keys this table does not hold yet."""
+        if not self.exists():
+            return frame
+        stored = self.read(frame.select(*keys).schema).distinct()
+        return frame.join(stored, list(keys), "left_anti").select(frame.columns)
+
+    def append_new(self, frame: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys the table does not hold yet."""
+        self.append(self.without_stored(frame, keys))
 
     def _holds(self, batch: int | None) -> bool:
         last = None if batch is None else self.last_batch()
@@ -162,5 +167,5 @@ class Outputs:
 
     def report(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace several small tables, such as scores and weights, each with a single file."""
-        writes = [partial(self.table(name).replace, frame.repartition(1)) for name, frame in frames.items()]
+        writes = [partial(self.table(name).replace, frame.coalesce(1)) for name, frame in frames.items()]
         concurrently(self.spark, writes)

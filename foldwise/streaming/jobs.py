@@ -5,7 +5,7 @@ result once it has caught up. Run again with the same ``output_dir``, it reads o
 ``interval``, it keeps running.
 
 No job sets a watermark, because no record may be dropped for being late. Jobs that drop repeats therefore
-remember every key that they have seen: use Spark's RocksDB state store when those outgrow memory.
+remember every key that they have seen, which is why ``build_session`` keeps state on disk, in RocksDB.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def stream_ingest_mail(
     """
     outputs = Outputs.of_job(spark, "stream_ingest_mail", output_dir)
     tally = outputs.merged_table("tally", _summed_by("file_id"))
-    delivered = lines.lines_of(stream_table(spark, data_dir, "file_lines", files_per_batch), "mail")
+    delivered = stream_table(spark, data_dir, "file_lines", files_per_batch)
 
     def count_lines(parsed: DataFrame) -> DataFrame:
         reason = F.col("reason")
@@ -86,7 +86,7 @@ def stream_ingest_mail(
         lambda parsed, batch: outputs.table("quarantine").append(lines.bad_lines(parsed), batch),
         lambda parsed, batch: tally.upsert(count_lines(parsed), batch),
     ]
-    run_stream(lines.parse_labelled_lines(delivered, lines.FORMATS["mail"]), outputs, sinks, interval=interval)
+    run_stream(lines.parse_labelled_lines(delivered, "mail"), outputs, sinks, interval=interval)
     return tally.read(FILE_TALLY)
 
 

@@ -7,6 +7,7 @@ weights over whole sets, while it runs the next epoch.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from foldwise.training.progress import UNSAVED, Progress
 from foldwise.training.shards import Shard, ShardedTable, Split, Sums
 from foldwise.training.updates import Momentum, Optimizer, StepSize
 
+log = logging.getLogger(__name__)
+
 PRECISION = np.float32
 
 # Small shards run several epochs in a pass, so that a task is worth starting. They report their weights
@@ -31,7 +34,7 @@ MAX_WEIGHTS_PER_PASS = 250_000
 
 # A fit that may stop early has converged once this many epochs together lower its loss by less than this.
 PATIENCE = 10
-LEAST_GAIN = 0.002
+LEAST_GAIN = 0.005
 
 # A classifier has collapsed if, after this many epochs, it makes half the errors of a constant guess or more.
 GRACE_EPOCHS = 5
@@ -62,15 +65,19 @@ class Recipe:
     retries: int = 0
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.epochs, *self.hidden, *self.channels) < 1:
+            raise ValueError("batch size, epochs, units and channels must all be at least 1")
+
 
 class Fit:
     """One network in training on one split.
 
     Row e of ``losses`` holds the mean subtrain and validation loss after e + 1 epochs. ``recent`` holds the
-    weights after each epoch of the last pass.
+    weights after each epoch of the last pass, and ``weights`` those that the fit would end with now.
     """
 
-    SAVED = ("attempt", "epochs_run", "recent", "memory", "losses", "is_done")
+    SAVED = ("attempt", "epochs_run", "weights", "recent", "memory", "losses", "is_done")
 
     def __init__(self, table: ShardedTable, recipe: Recipe, split: Split, may_stop_early: bool = False):
         self.recipe, self.split, self.may_stop_early = recipe, split, may_stop_early
@@ -83,13 +90,13 @@ class Fit:
 
     def _start(self, attempt: int) -> None:
         self.attempt, self.epochs_run, self.is_done = attempt, 0, False
-        self.recent = self.network.random_weights(self.random()).astype(PRECISION)[None]
+        self.weights = self.network.random_weights(self.random()).astype(PRECISION)
+        self.recent, self.losses = self.weights[None], np.empty((0, 2))
         self.memory = np.zeros((self.recipe.optimizer.n_memories, len(self.weights)), PRECISION)
-        self.losses = np.empty((0, 2))
 
-    @property
-    def weights(self) -> np.ndarray:
-        return self.recent[-1]
+    def __getstate__(self) -> dict:
+        """Tasks work from ``recent``, so ``weights`` need not be sent to them."""
+        return {**vars(self), "weights": None}
 
     @property
     def epochs_ahead(self) -> int:
@@ -120,22 +127,27 @@ class Fit:
     def absorb(self, measured: np.ndarray, changes: np.ndarray, memory: np.ndarray) -> None:
         """Take in a pass, which measured the recent epochs and then ran the next ones."""
         for weights, totals in zip(self.recent, measured):
-            self.close_epoch(weights, totals[:2])
+            self._close_epoch(weights, totals[:2])
             if self._has_failed(*totals[2:]) and self.attempt < self.recipe.retries:
                 self._start(self.attempt + 1)
                 return
             if self.is_done:
                 return
-        self.recent, self.memory = self.weights + changes, memory
+        self.recent, self.memory = self.recent[-1] + changes, memory
         self.epochs_run += len(changes)
 
-    def close_epoch(self, weights: np.ndarray, loss_sums: np.ndarray) -> None:
-        """Log an epoch's losses, and end the fit with its weights if it is the last."""
+    def is_worth_keeping(self, epoch: int) -> bool:
+        """Whether the weights of a measured epoch replace the earlier ones. Those of a diverged one do not."""
+        return bool(np.isfinite(self.losses[epoch, 0]))
+
+    def _close_epoch(self, weights: np.ndarray, loss_sums: np.ndarray) -> None:
         self.losses = np.vstack([self.losses, loss_sums / [size or np.nan for size in self.sizes]])
-        subtrain = self.losses[:, 0]
+        subtrain, epoch = self.losses[:, 0], len(self.losses) - 1
+        if self.is_worth_keeping(epoch):
+            self.weights = weights
         has_converged = self.may_stop_early and subtrain[:-PATIENCE].min(initial=np.inf) - subtrain.min() < LEAST_GAIN
-        if has_converged or not np.isfinite(subtrain[-1]) or len(subtrain) == self.recipe.epochs:
-            self.recent, self.epochs_run, self.is_done = weights[None], len(subtrain), True
+        if has_converged or not np.isfinite(subtrain[epoch]) or epoch + 1 == self.recipe.epochs:
+            self.recent, self.epochs_run, self.is_done = self.recent[:0], epoch + 1, True
 
     def _has_failed(self, n_errors: float, n_errors_of_guessing: float) -> bool:
         has_had_time = self.is_done or len(self.losses) >= GRACE_EPOCHS
@@ -160,7 +172,7 @@ def _run_epochs(fits: Sequence[Fit], shard: Shard, features: np.ndarray, offsets
     A fit's rows start at its offset in ``features``, whose last row is all zero and serves as padding.
     """
     recipe, network, loss = fits[0].recipe, fits[0].network, fits[0].loss
-    weights = np.stack([fit.weights for fit in fits])
+    weights = np.stack([fit.recent[-1] for fit in fits])
     memory, gradient = np.stack([fit.memory for fit in fits], axis=1), np.zeros_like(weights)
     parts, gradient_parts = network.parts(weights), network.parts(gradient)
     history = np.empty((len(fits), fits[0].epochs_ahead, network.n_weights), PRECISION)
@@ -201,13 +213,13 @@ def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
     starts = {fold: place * len(shard.labels) for place, fold in enumerate(scaled_folds)}
 
     sums = []
-    for _, group in groupby(fits, lambda fit: (replace(fit.recipe, epochs=0), fit.epochs_ahead)):
+    for _, group in groupby(fits, lambda fit: (replace(fit.recipe, epochs=1), fit.epochs_ahead)):
         alike = list(group)
         for stack in batched(alike, max(_WEIGHTS_SIDE_BY_SIDE // alike[0].network.n_weights, 1)):
             offsets = np.array([starts.get(fit.split.fold, 0) for fit in stack])
             for fit, offset, (history, memory) in zip(stack, offsets, _run_epochs(stack, shard, features, offsets)):
                 share = len(shard.rows(fit.split)[0]) / max(fit.sizes[0], 1)
-                sums += [fit.measure(shard, features[offset:]), share * (history - fit.weights), share * memory]
+                sums += [fit.measure(shard, features[offset:]), share * (history - fit.recent[-1]), share * memory]
     return sums
 
 
@@ -220,3 +232,6 @@ def train(table: ShardedTable, fits: Sequence[Fit], progress: Progress = UNSAVED
             for fit, sums in zip(running, batched(table.sum(partial(_visit, running)), 3)):
                 fit.absorb(*sums)
         saver.after_pass(is_last=all(fit.is_done for fit in fits))
+    for fit in fits:
+        if not np.isfinite(fit.losses[-1, 0]):
+            log.warning("%s diverged on %s in epoch %d", fit.recipe, fit.split, fit.epochs_run - 1)

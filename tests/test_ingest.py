@@ -139,6 +139,7 @@ def test_only_whole_shards_are_decoded(spark, tmp_path):
     add_rows(data_dir, "image_files", [(100, 3, "labels", their_labels)])
     images = ingest.ingest_image_files(spark, data_dir, str(tmp_path))
     assert tuples(images.groupBy("shard_id").count()) == [(0, len(expected)), (1, 2), (3, 2)]
+    assert tuples(stored(spark, tmp_path, "ingest_image_files", "skipped_images")) == [(0, 1, 255)]
 
 
 def test_file_rows_are_numbered_in_file_order(spark, tmp_path):

@@ -41,9 +41,9 @@ def test_a_failed_write_changes_nothing(spark, outputs):
 
 def test_append_new_skips_known_keys(spark, outputs):
     table = outputs.table("numbers")
-    table.append_new(spark.range(2).withColumn("kind", F.lit("old")), ["id"], ["kind"])
-    both = table.append_new(spark.range(3).withColumn("kind", F.lit("new")), ["id"], ["kind"])
-    assert tuples(both) == [(0, "old"), (1, "old"), (2, "new")]
+    table.append_new(spark.range(2).withColumn("kind", F.lit("old")), ["id"])
+    table.append_new(spark.range(3).withColumn("kind", F.lit("new")), ["id"])
+    assert tuples(table.read()) == [(0, "old"), (1, "old"), (2, "new")]
 
 
 def test_empty_tables(spark, outputs):
