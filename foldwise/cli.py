@@ -91,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = build_session(f"foldwise {name}")
     result = JOBS[name](spark, data_dir, **options)
-    if not no_result:
+    if not no_result and name not in imports.__all__:
         table = Outputs.of_job(spark, name, output_dir).table("result")
         result = table.replace(result)
         print(f"Stored in {table.path}")

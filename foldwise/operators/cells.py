@@ -2,6 +2,9 @@
 
 Every row belongs to the cell of its nearest pivot. The pivots come from a bounded sample and affect only
 speed: an exact search gives the same result for any pivots.
+
+Visiting another cell costs a shuffle, and pivots are broadcast, so a table is cut no finer than it takes to
+occupy the cluster and to fit a cell into a task. Each task then cuts its block into small cells of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_matrix, to_vector
-from foldwise.operators.distances import ROUNDING_MARGIN, BlockSearch, squared_norms
+from foldwise.operators.distances import (
+    ROUNDING_MARGIN,
+    BlockSearch,
+    Pairs,
+    Sketch,
+    joined,
+    keep_nearest,
+    squared_norms,
+)
+from foldwise.session import core_count
 
 MIN_CELLS = 4
 MAX_CELLS = 1 << 15
@@ -23,6 +35,9 @@ MAX_SAMPLE_BYTES = 64 << 20
 MAX_SAMPLE_ROWS = 1 << 17
 SAMPLE_ROWS_PER_CELL = 128
 
+# Cells vary in size. One counts as overgrown at this many times the planned number of rows.
+OVERGROWN = 4
+
 # Wide rows of a sizeable table are sketched by their leading principal axes, found from a few sampled rows.
 MIN_SKETCHED_WIDTH = 128
 MIN_SKETCHED_ROWS = 4096
@@ -30,6 +45,7 @@ MAX_SKETCH_AXES = 127
 
 _REFINEMENTS = 4
 _AXIS_ROWS = 512
+_SAMPLE_ROWS_PER_SUBCELL = 16
 _CALIBRATION_QUERIES = 512
 _PAIRS_PER_CHUNK = 1 << 20
 _RELATIVE_ERROR = 1e-10
@@ -97,15 +113,50 @@ def _cluster(sample: np.ndarray, n_cells: int) -> Cells:
     centre = np.median(sample, axis=0)
     cells = Cells(0, centre, sample[:n_cells] - centre)
     for _ in range(_REFINEMENTS):
-        home = cells.home(sample)
-        order = np.argsort(home, kind="stable")
-        _, starts, sizes = np.unique(home[order], return_index=True, return_counts=True)
-        cells = replace(cells, pivots=np.add.reduceat(sample[order] - centre, starts) / sizes[:, None])
+        members = _grouped(sample - centre, cells.home(sample))
+        cells = replace(cells, pivots=np.array([rows.mean(axis=0) for rows in members.values()]))
     return cells
 
 
+def _grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct, np.split(values[order], starts[1:])))
+
+
+class _SubdividedSearch(BlockSearch):
+    """Searches a large block as the join searches a table: the home cell first, then those within reach."""
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, k: int, sketch: Sketch | None, cells: Cells):
+        super().__init__(queries, candidates, k, sketch)
+        self._cells, self._query_homes, self._candidate_homes = cells, cells.home(queries), cells.home(candidates)
+
+    def nearest(self, asking: np.ndarray, allowed: np.ndarray, limit: np.ndarray) -> Pairs:
+        members, found, visits = _grouped(allowed, self._candidate_homes[allowed]), [], []
+        for home, residents in _grouped(asking, self._query_homes[asking]).items():
+            found.append(super().nearest(residents, members.get(home, allowed[:0]), limit))
+            position, cell = self._cells.visits(self._queries[residents], home, limit[residents])
+            visits.append(np.stack([residents[position], cell])[:, cell != home])
+        for cell, visitors in _grouped(*np.hstack(visits)).items():
+            found.append(super().nearest(visitors, members.get(cell, allowed[:0]), limit))
+        return keep_nearest(joined(found), self._k, limit)
+
+
+def block_search(queries: np.ndarray, candidates: np.ndarray, k: int, cells: Cells, rows_per_cell: int) -> BlockSearch:
+    """The way to search a block of candidates from one of the given cells."""
+    sketch = None if cells.axes is None else cells.sketch
+    if len(candidates) <= OVERGROWN * rows_per_cell:
+        return BlockSearch(queries, candidates, k, sketch)
+    n_subcells = len(candidates) // rows_per_cell
+    sample = np.random.default_rng(0).choice(candidates, _SAMPLE_ROWS_PER_SUBCELL * n_subcells)
+    return _SubdividedSearch(queries, candidates, k, sketch, replace(_cluster(sample, n_subcells), reach=cells.reach))
+
+
 def _reach_for(recall: float, cells: Cells, sample: np.ndarray, k: int) -> float:
-    """The least reach that finds the wanted share of true neighbours within the sample."""
+    """The least reach that finds the wanted share of true neighbours, judging by the sample.
+
+    Neighbours are missed across the borders of cells and again of their subcells, so each may miss half.
+    """
     n_queries = min(len(sample) // 3, _CALIBRATION_QUERIES)
     if n_queries <= k:
         return 1.0
@@ -115,17 +166,23 @@ def _reach_for(recall: float, cells: Cells, sample: np.ndarray, k: int) -> float
     wanted = cells.home(candidates[neighbor]).reshape(n_queries, k) - cells.first
     gaps = [cells.gaps(query[None], home)[0, visit] for query, home, visit in zip(queries, cells.home(queries), wanted)]
     radius = np.sqrt(distance.reshape(n_queries, k)[:, -1:] + ROUNDING_MARGIN)
-    return float(np.clip(np.quantile(gaps / radius, recall), 0.05, 1))
+    return float(np.clip(np.quantile(gaps / radius, (1 + recall) / 2), 0.05, 1))
+
 
+def plan_cells(
+    points: DataFrame, width: int, k: int, min_rows: int, max_rows: int, recall: float | None
+) -> dict[int, Cells]:
+    """Cells for each ``search`` among the points, of a mean size within the given range if that is possible.
 
-def plan_cells(points: DataFrame, width: int, k: int, rows_per_cell: int, recall: float | None) -> dict[int, Cells]:
-    """Cells for each ``search`` among the points. All pivots together fit in ``MAX_PIVOT_BYTES``."""
+    All pivots together fit in ``MAX_PIVOT_BYTES``.
+    """
     sizes = dict(sorted(points.groupBy("search").agg(F.count_if("is_candidate")).collect()))
     if not sizes:
         return {}
     row_bytes = 8 * width * len(sizes)
     most_cells = max(min(MAX_CELLS, MAX_PIVOT_BYTES // row_bytes), 1)
     most_rows = max(min(MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES // row_bytes), 1)
+    rows_per_cell = np.clip(sum(sizes.values()) / (2 * core_count(points.sparkSession)), min_rows, max_rows)
     n_cells = {search: min(max(math.ceil(n / rows_per_cell), MIN_CELLS), most_cells) for search, n in sizes.items()}
     n_sampled = {search: min(SAMPLE_ROWS_PER_CELL * count, most_rows) for search, count in n_cells.items()}
 

@@ -23,6 +23,9 @@ _COST_OF_MEASURING = 32
 # Query positions, candidate positions and rounded squared distances.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Shortens the rows of a matrix without lengthening any distance between them.
+Sketch = Callable[[np.ndarray], np.ndarray]
+
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
@@ -33,12 +36,16 @@ def joined(parts: list[Pairs]) -> Pairs:
     return tuple(np.concatenate(column) for column in zip(empty, *parts))
 
 
-def _nearest_first(pairs: Pairs, k: int) -> tuple[Pairs, np.ndarray]:
-    """Each query's first k pairs by distance and then candidate, and their ranks from 0."""
-    query, candidate, distance = pairs
+def keep_nearest(pairs: Pairs, k: int, limit: np.ndarray) -> Pairs:
+    """Each query's first k pairs by distance and then candidate. Lowers its ``limit`` to the k-th distance."""
+    query, _, distance = pairs
+    is_near = distance <= limit[query]
+    query, candidate, distance = (column[is_near] for column in pairs)
     order = np.lexsort((candidate, distance, query))
     rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    return tuple(column[order[rank < k]] for column in pairs), rank[rank < k]
+    kept, last = order[rank < k], order[rank == k - 1]
+    limit[query[last]] = distance[last]
+    return query[kept], candidate[kept], distance[kept]
 
 
 class _Bounds:
@@ -60,51 +67,42 @@ class _Bounds:
 class BlockSearch:
     """Finds nearest candidates for a non-empty block of queries.
 
-    ``sketch`` may shorten rows, as long as it never lengthens a distance. It is given up as soon as it
-    rules out too little to pay.
+    A ``sketch`` makes the bounds cheaper. It is given up as soon as it rules out too little to pay.
     """
 
-    def __init__(
-        self,
-        queries: np.ndarray,
-        candidates: np.ndarray,
-        k: int,
-        sketch: Callable[[np.ndarray], np.ndarray] | None = None,
-    ):
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, k: int, sketch: Sketch | None = None):
         self._queries, self._candidates, self._k, self._is_sketched = queries, candidates, k, sketch is not None
         self._bounds = _Bounds(sketch(queries), sketch(candidates)) if sketch else _Bounds(queries, candidates)
 
     def nearest(self, asking: np.ndarray, allowed: np.ndarray, limit: np.ndarray) -> Pairs:
         """For the queries at ``asking``, their k nearest of the candidates at ``allowed``; the first on ties.
 
-        Candidates farther than a query's entry in ``limit`` are left out.
+        Candidates farther than a query's entry in ``limit`` are left out, and the entry is lowered to the
+        distance of the k-th that is found.
         """
         found, right = [], self._bounds.right[allowed]
         for start in range(0, len(asking) if len(allowed) else 0, _QUERIES_PER_TILE):
             tile = asking[start : start + _QUERIES_PER_TILE]
-            query, candidate, distance = self._shortlist(tile, allowed, self._bounds.left[tile] @ right.T, limit[tile])
-            is_near = distance <= limit[query]
-            found.append(_nearest_first((query[is_near], candidate[is_near], distance[is_near]), self._k)[0])
-            if self._is_sketched and len(query) / len(tile) > 4 * self._k + len(allowed) / _COST_OF_MEASURING:
+            measured = self._shortlist(tile, allowed, self._bounds.left[tile] @ right.T, limit)
+            found.append(keep_nearest(measured, self._k, limit))
+            if self._is_sketched and len(measured[0]) / len(tile) > 4 * self._k + len(allowed) / _COST_OF_MEASURING:
                 self._bounds, self._is_sketched = _Bounds(self._queries, self._candidates), False
                 right = self._bounds.right[allowed]
         return joined(found)
 
     def _shortlist(self, tile: np.ndarray, allowed: np.ndarray, products: np.ndarray, limit: np.ndarray) -> Pairs:
         """Measured pairs that include the k nearest, within its limit, of each query of a tile."""
-        shortlist, probed = [], np.empty(0, np.int64)
-        if np.isinf(limit).any() and len(allowed) >= self._k:
+        probed = np.empty(0, np.int64)
+        if np.isinf(limit[tile]).any() and len(allowed) >= self._k:
             # The minima of k groups belong to k different candidates, whose distances then make a limit.
             n_groups = min(8 * self._k, len(allowed))
             minima = products[:, : len(allowed) // n_groups * n_groups].reshape(len(tile), -1, n_groups).min(axis=1)
             probed = np.flatnonzero(products <= np.partition(minima, self._k - 1, axis=1)[:, [self._k - 1]])
-            (query, candidate, distance), rank = _nearest_first(self._measure(tile, allowed, probed), self._k)
-            np.minimum.at(limit, np.searchsorted(tile, query[rank == self._k - 1]), distance[rank == self._k - 1])
-            shortlist.append((query, candidate, distance))
-        ceiling = (limit * (1 + 1e-6) + ROUNDING_MARGIN - self._bounds.own[tile]).astype(products.dtype)
+        probes = keep_nearest(self._measure(tile, allowed, probed), self._k, limit)
+        ceiling = (limit[tile] * (1 + 1e-6) + ROUNDING_MARGIN - self._bounds.own[tile]).astype(products.dtype)
         possible = ~(products > ceiling[:, None])
         possible.flat[probed] = False
-        return joined([*shortlist, self._measure(tile, allowed, np.flatnonzero(possible))])
+        return joined([probes, self._measure(tile, allowed, np.flatnonzero(possible))])
 
     def _measure(self, tile: np.ndarray, allowed: np.ndarray, entries: np.ndarray) -> Pairs:
         """The pairs at some flat positions of a tile's product."""

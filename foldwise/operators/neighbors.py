@@ -2,13 +2,14 @@
 
 Rows are shuffled by the cell of feature space that they lie in. Each query first searches its own cell,
 which bounds how far its k-th neighbour can be, and is then sent only to the cells that reach within that
-bound (after Lu, Shen, Chen and Ooi, VLDB 2012). No task emits more than k rows for a query, and no task
+bound (after Lu, Shen, Chen and Ooi, VLDB 2012). No task emits more than k finds for a query, and no task
 holds more than a block of each side, however the rows are distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from foldwise.arrays import from_blobs, to_blobs, to_matrix, to_ragged_lists, to_vector
 from foldwise.dataset import DataSet
 from foldwise.functions.numeric import constant_array
-from foldwise.operators.cells import Cells, plan_cells
-from foldwise.operators.distances import BlockSearch, joined
+from foldwise.operators.cells import OVERGROWN, Cells, block_search, plan_cells
+from foldwise.operators.distances import joined
 from foldwise.session import checkpoint, core_count
 from foldwise.workers import broadcast, settle_worker
 
@@ -29,10 +30,11 @@ QUERY = ["search", "row_id", "part", "label"]
 QUERY_KEY = ["row_id", "search", "part"]
 
 MAX_BLOCK_BYTES = 96 << 20
-APPROXIMATE_ROWS_PER_CELL = 2048
+MAX_BLOCK_ROWS = 1 << 20
+ROWS_PER_CELL = 1024
 
 _MIN_QUERIES_PER_TASK = 256
-_MAX_QUERIES_PER_TASK = 8192
+_USUAL_QUERIES_PER_TASK = 8192
 _MAX_PARTITIONS = 1 << 18
 
 _QUERY_SCHEMA = "search int, row_id bigint, part int, label double"
@@ -41,29 +43,68 @@ _FOUND = f"{_QUERY_SCHEMA}, found array<struct<distance: double, neighbor_id: bi
 _FOUND_AT_HOME = f"{_FOUND}, home int, limit double, visits array<int>, vector binary"
 
 
-def _place(points: DataFrame, width: int, cells: Broadcast[dict[int, Cells]]) -> DataFrame:
-    """Add each point's cell, and pack its features so that shuffles move them as one value."""
+@dataclass(frozen=True, eq=False)
+class _Blocks:
+    """The candidates, cut by ``cell`` and ``block`` into pieces of at most about ``max_rows``."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settle_worker()
-        for batch in batches:
-            searches, vectors = to_vector(batch["search"]), to_matrix(batch["features"], width)
-            homes = np.empty(len(batch), np.int32)
-            for search in np.unique(searches):
-                homes[searches == search] = cells.value[search].home(vectors[searches == search])
-            placed = batch.drop_columns("features").append_column("cell", pa.array(homes))
-            yield placed.append_column("vector", to_blobs(vectors))
+    rows: DataFrame
+    per_cell: np.ndarray
+    max_rows: int
 
-    return points.mapInArrow(place, _PLACED)
 
+@dataclass(frozen=True, eq=False)
+class _Searcher:
+    """What a task does with some queries and a block of candidates."""
 
-def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Of equal rows in a part, only the k with the lowest ids can ever be chosen.
+    cells: Broadcast[dict[int, Cells]]
+    blocks_per_cell: np.ndarray
+    k: int
+    rows_per_cell: int
 
-    Spark applies this limit within each task before the shuffle, so a huge group of copies does no harm.
-    """
-    copies = Window.partitionBy(F.xxhash64("vector"), "cell", "part", "vector").orderBy("row_id")
-    return candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+    def at_home(self, queries: pa.Table, block: pa.Table) -> pa.Table:
+        """Each query's finds in its own cell, and the cells that it has yet to visit."""
+        cells, vectors = self._unpack(queries)
+        found, limit = self._search(queries, vectors, block, cells)
+        home = queries["cell"][0].as_py()
+        query, cell = cells.visits(vectors, home, limit)
+        has_unseen_block = self.blocks_per_cell[cell] > (cell == home)
+        n_visits = np.bincount(query[has_unseen_block], minlength=len(queries))
+        onward = {
+            "home": queries["cell"],
+            "limit": limit,
+            "visits": to_ragged_lists(cell[has_unseen_block].astype(np.int32), n_visits),
+            "vector": to_blobs(vectors, where=n_visits > 0),
+        }
+        return pa.table({**{name: queries[name] for name in QUERY}, "found": found, **onward})
+
+    def away(self, queries: pa.Table, block: pa.Table) -> pa.Table:
+        """The finds of those visiting queries that find anything within their limit."""
+        cells, vectors = self._unpack(queries)
+        found, _ = self._search(queries, vectors, block, cells)
+        return queries.select(QUERY).append_column("found", found).filter(to_vector(found.value_lengths()) > 0)
+
+    def _unpack(self, queries: pa.Table) -> tuple[Cells, np.ndarray]:
+        cells = self.cells.value[queries["search"][0].as_py()]
+        return cells, from_blobs(queries["vector"], len(cells.centre))
+
+    def _search(self, queries: pa.Table, vectors: np.ndarray, block: pa.Table, cells: Cells):
+        block = block.sort_by("row_id")
+        candidates = from_blobs(block["vector"], vectors.shape[1])
+        same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
+        parts, limit, pairs = to_vector(queries["part"]), to_vector(queries["limit"]).copy(), []
+        with np.errstate(over="ignore", invalid="ignore"):
+            search = block_search(vectors, candidates, self.k, cells, self.rows_per_cell)
+            for part in np.unique(parts):
+                others = np.flatnonzero(to_vector(block["part"]) != part)
+                allowed = others[_first_copies(same_vector[others], self.k)]
+                pairs.append(search.nearest(np.flatnonzero(parts == part), allowed, limit))
+        query, candidate, distance = joined(pairs)
+        order = np.argsort(query, kind="stable")
+        finds = pa.StructArray.from_arrays(
+            [distance[order], *(to_vector(block[name])[candidate[order]] for name in ("row_id", "label"))],
+            ["distance", "neighbor_id", "neighbor_label"],
+        )
+        return to_ragged_lists(finds, np.bincount(query, minlength=len(queries))), limit
 
 
 def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
@@ -72,30 +113,13 @@ def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[np.arange(len(order)) - np.searchsorted(values[order], values[order]) < k])
 
 
-def _search_block(queries: pa.Table, block: pa.Table, cells: Cells, k: int) -> tuple[pa.Table, np.ndarray]:
-    """What each query finds in a block of candidates, and the distance of its k-th find."""
-    block = block.sort_by("row_id")
-    vectors, candidates = (from_blobs(side["vector"], len(cells.centre)) for side in (queries, block))
-    parts, limit = to_vector(queries["part"]), to_vector(queries["limit"])
-    same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
-    pairs = []
-    with np.errstate(over="ignore", invalid="ignore"):
-        search = BlockSearch(vectors, candidates, k, None if cells.axes is None else cells.sketch)
-        for part in np.unique(parts):
-            others = np.flatnonzero(to_vector(block["part"]) != part)
-            allowed = others[_first_copies(same_vector[others], k)]
-            pairs.append(search.nearest(np.flatnonzero(parts == part), allowed, limit))
-    query, candidate, distance = joined(pairs)
-
-    order, n_found = np.argsort(query, kind="stable"), np.bincount(query, minlength=len(queries))
-    candidate, distance = candidate[order], distance[order]
-    found = pa.StructArray.from_arrays(
-        [distance, to_vector(block["row_id"])[candidate], to_vector(block["label"])[candidate]],
-        ["distance", "neighbor_id", "neighbor_label"],
-    )
-    kth = np.full(len(queries), np.inf)
-    kth[n_found == k] = distance[n_found.cumsum()[n_found == k] - 1]
-    return queries.select(QUERY).append_column("found", to_ragged_lists(found, n_found)), kth
+def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Of equal rows in a part, only the k with the lowest ids can ever be chosen.
+
+    Spark applies this limit within each task before the shuffle, so a huge group of copies does no harm.
+    """
+    copies = Window.partitionBy(F.xxhash64("vector"), "cell", "part", "vector").orderBy("row_id")
+    return candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
 
 
 def _cell_sizes(rows: DataFrame, n_cells: int, *conditions: str) -> np.ndarray:
@@ -110,25 +134,44 @@ def _of_cell(values: np.ndarray) -> Column:
     return F.get(constant_array(values, "bigint"), F.col("cell"))
 
 
-def _meet(
-    queries: DataFrame,
-    n_queries: np.ndarray,
-    candidates: DataFrame,
-    n_blocks: np.ndarray,
-    block_rows: int,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
+def _place(points: DataFrame, width: int, cells: Broadcast[dict[int, Cells]]) -> DataFrame:
+    """Add each point's cell, and pack its features so that shuffles move them as one value."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        for batch in batches:
+            searches, vectors = to_vector(batch["search"]), to_matrix(batch["features"], width)
+            homes = np.empty(len(batch), np.int32)
+            for search in np.unique(searches):
+                homes[searches == search] = cells.value[search].home(vectors[searches == search])
+            placed = batch.drop_columns("features").append_column("cell", pa.array(homes))
+            yield placed.append_column("vector", to_blobs(vectors))
+
+    return checkpoint(points.mapInArrow(place, _PLACED))
+
+
+def _cut_into_blocks(placed: DataFrame, n_candidates: np.ndarray, max_rows: int, k: int) -> _Blocks:
+    candidates = placed.where("is_candidate").select("row_id", "part", "label", "cell", "vector")
+    if n_candidates.max() > max_rows:
+        candidates = checkpoint(_without_surplus_copies(candidates, k))
+        (n_candidates,) = _cell_sizes(candidates, len(n_candidates), "true")
+    per_cell = -(-n_candidates // max_rows)
+    block = F.pmod(F.xxhash64("row_id"), _of_cell(np.maximum(per_cell, 1)))
+    return _Blocks(candidates.withColumn("block", block), per_cell, max_rows)
+
+
+def _meet(queries: DataFrame, n_queries: np.ndarray, blocks: _Blocks, search: Callable, schema: str) -> DataFrame:
     """Run ``search`` on the queries and candidates that share a ``cell`` and ``block``.
 
-    The queries of a busy cell are salted into chunks, each of which gets its own copy of the block.
+    The queries of a busy cell are salted into chunks, each of which gets its own copy of the block. Chunks
+    are small enough to occupy every core, and large enough to be worth that copy.
     """
-    spark = queries.sparkSession
-    per_core = int(n_queries @ n_blocks) // core_count(spark)
-    n_chunks = -(-n_queries // min(max(per_core, _MIN_QUERIES_PER_TASK), _MAX_QUERIES_PER_TASK, block_rows))
-    n_tasks = n_chunks * n_blocks
+    cores = core_count(queries.sparkSession)
+    largest = min(max(_USUAL_QUERIES_PER_TASK, blocks.max_rows // 6), blocks.max_rows)
+    n_chunks = -(-n_queries // min(max(int(n_queries @ blocks.per_cell) // cores, _MIN_QUERIES_PER_TASK), largest))
+    n_tasks = n_chunks * blocks.per_cell
     total = max(int(n_tasks.sum()), 1)
-    n_partitions = min(total, max(4 * core_count(spark), total // 8), _MAX_PARTITIONS)
+    n_partitions = min(total, max(4 * cores, total // 8), _MAX_PARTITIONS)
 
     chunks = _of_cell(n_chunks)
     task = _of_cell(n_tasks.cumsum() - n_tasks) + F.col("block") * chunks + F.col("chunk")
@@ -138,55 +181,32 @@ def _meet(
         return side.select("*", *keys).repartitionById(n_partitions, "slot").groupBy("slot", "task")
 
     salted = queries.withColumn("chunk", F.pmod(F.hash("row_id"), chunks))
-    copied = candidates.where(chunks > 0).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    return by_task(salted).cogroup(by_task(copied.toDF(*copied.columns))).applyInArrow(search, schema)
+    copied = blocks.rows.where(chunks > 0).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    paired = by_task(salted).cogroup(by_task(copied.toDF(*copied.columns)))
+    return paired.applyInArrow(lambda asking, block: search(asking, block) if len(asking) else pa.table({}), schema)
 
 
-def _find(points: DataFrame, width: int, k: int, cells: Broadcast[dict[int, Cells]], block_rows: int) -> DataFrame:
+def _find(placed: DataFrame, n_queries: np.ndarray, blocks: _Blocks, searcher: _Searcher) -> DataFrame:
     """Lists of finds that together include every query's nearest neighbours."""
-    n_cells = sum(len(of_search.pivots) for of_search in cells.value.values())
-    placed = checkpoint(_place(points, width, cells))
-    candidates = placed.where("is_candidate").select("row_id", "part", "label", "cell", "vector")
-    n_queries, n_candidates = _cell_sizes(placed, n_cells, "is_query", "is_candidate")
-    if n_candidates.max() > block_rows:
-        candidates = checkpoint(_without_surplus_copies(candidates, k))
-        (n_candidates,) = _cell_sizes(candidates, n_cells, "true")
-    n_blocks = -(-n_candidates // block_rows)
-    blocks = candidates.withColumn("block", F.pmod(F.xxhash64("row_id"), _of_cell(np.maximum(n_blocks, 1))))
-
-    def search_home(asking: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(asking):
-            return pa.table({})
-        own_cells = cells.value[asking["search"][0].as_py()]
-        found, kth = _search_block(asking, block, own_cells, k)
-        home, vectors = asking["cell"][0].as_py(), from_blobs(asking["vector"], width)
-        query, cell = own_cells.visits(vectors, home, kth)
-        has_unseen_block = n_blocks[cell] > (cell == home)
-        n_visits = np.bincount(query[has_unseen_block], minlength=len(asking))
-        onward = {
-            "home": asking["cell"],
-            "limit": kth,
-            "visits": to_ragged_lists(cell[has_unseen_block].astype(np.int32), n_visits),
-            "vector": to_blobs(vectors, where=n_visits > 0),
-        }
-        return pa.table({**dict(zip(found.column_names, found.columns)), **onward})
+    queries = placed.where("is_query").selectExpr(*QUERY, "cell", "vector", "0 AS block", "double('inf') AS `limit`")
+    first_blocks = _Blocks(blocks.rows.where("block = 0"), np.ones_like(blocks.per_cell), blocks.max_rows)
+    at_home = checkpoint(_meet(queries, n_queries, first_blocks, searcher.at_home, _FOUND_AT_HOME))
 
-    def search_away(asking: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(asking):
-            return pa.table({})
-        found, _ = _search_block(asking, block, cells.value[asking["search"][0].as_py()], k)
-        return found.filter(to_vector(found["found"].combine_chunks().value_lengths()) > 0)
+    visitors = at_home.selectExpr(*QUERY, "home", "`limit`", "vector", "explode(visits) AS cell")
+    (n_visitors,) = _cell_sizes(visitors, len(n_queries), "true")
+    unseen_blocks = F.sequence(F.expr("bigint(cell = home)"), _of_cell(blocks.per_cell) - 1)
+    away = _meet(visitors.withColumn("block", F.explode(unseen_blocks)), n_visitors, blocks, searcher.away, _FOUND)
+    return checkpoint(at_home.select(away.columns).union(away))
 
-    queries = placed.where("is_query").selectExpr(*QUERY, "cell", "vector", "0 AS block", "double('inf') AS `limit`")
-    first_blocks, one_each = blocks.where("block = 0"), np.ones_like(n_blocks)
-    home = checkpoint(_meet(queries, n_queries, first_blocks, one_each, block_rows, search_home, _FOUND_AT_HOME))
 
-    visitors = home.selectExpr(*QUERY, "home", "`limit`", "vector", "explode(visits) AS cell")
-    (n_visitors,) = _cell_sizes(visitors, n_cells, "true")
-    unseen_blocks = F.sequence(F.expr("bigint(cell = home)"), _of_cell(n_blocks) - 1)
-    visits = visitors.withColumn("block", F.explode(unseen_blocks))
-    away = _meet(visits, n_visitors, blocks, n_blocks, block_rows, search_away, _FOUND)
-    return checkpoint(home.select(away.columns).union(away))
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy(*QUERY_KEY).orderBy(F.asc_nulls_last("distance"), "neighbor_id")
+    rank = F.col("neighbor_rank")
+    return (
+        found.select(*QUERY, F.inline_outer("found"))
+        .withColumn("neighbor_rank", F.row_number().over(nearest_first))
+        .where((rank <= k) & (F.col("neighbor_id").isNotNull() | (rank == 1)))
+    )
 
 
 def nearest_neighbors(
@@ -208,28 +228,26 @@ def nearest_neighbors(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     defaults = {"search": F.lit(0), "is_query": F.lit(True), "is_candidate": F.lit(True)}
-    points = points.withColumns({name: value for name, value in defaults.items() if name not in points.columns})
-    points = points.withColumn("label", F.col("label").cast("double"))
-    points = points.select(*QUERY, "is_query", "is_candidate", "features")
+    complete = points.withColumns({name: value for name, value in defaults.items() if name not in points.columns})
+    points = complete.selectExpr(
+        "int(search)", "bigint(row_id)", "int(part)", "double(label)", "is_query", "is_candidate", "features"
+    )
 
-    # Wide rows rule out few cells, so they get large cells and each query is shuffled fewer times.
-    fits_a_block = max(MAX_BLOCK_BYTES // (8 * width), 2)
+    # An exact search rules out few cells of wide rows, so those get large cells, to be shuffled fewer times.
+    fits_a_block = max(min(MAX_BLOCK_BYTES // (8 * width), MAX_BLOCK_ROWS), 2)
     if rows_per_cell is None:
-        rows_per_cell = min(APPROXIMATE_ROWS_PER_CELL if recall else max(64 * width, 2048), fits_a_block // 2)
-    planned = plan_cells(points, width, k, rows_per_cell, recall)
-    if planned:
-        with broadcast(points.sparkSession, planned) as cells:
-            found = _find(points, width, k, cells, min(4 * rows_per_cell, fits_a_block))
-    else:
-        found = points.sparkSession.createDataFrame([], _FOUND)
-
-    nearest_first = Window.partitionBy(*QUERY_KEY).orderBy(F.asc_nulls_last("distance"), "neighbor_id")
-    rank = F.col("neighbor_rank")
-    return (
-        found.select(*QUERY, F.inline_outer("found"))
-        .withColumn("neighbor_rank", F.row_number().over(nearest_first))
-        .where((rank <= k) & (F.col("neighbor_id").isNotNull() | (rank == 1)))
-    )
+        rows_per_cell = min(ROWS_PER_CELL if recall else max(64 * width, ROWS_PER_CELL), fits_a_block // 2)
+    planned = plan_cells(points, width, k, rows_per_cell, fits_a_block // 2, recall)
+    n_cells = sum(len(of_search.pivots) for of_search in planned.values())
+    if not n_cells:
+        return _ranked(points.sparkSession.createDataFrame([], _FOUND), k)
+
+    with broadcast(points.sparkSession, planned) as cells:
+        placed = _place(points, width, cells)
+        n_queries, n_candidates = _cell_sizes(placed, n_cells, "is_query", "is_candidate")
+        block_rows = min(OVERGROWN * max(rows_per_cell, int(n_candidates.mean())), fits_a_block)
+        blocks = _cut_into_blocks(placed, n_candidates, block_rows, k)
+        return _ranked(_find(placed, n_queries, blocks, _Searcher(cells, blocks.per_cell, k, rows_per_cell)), k)
 
 
 def neighbors_in_other_folds(data: DataSet, k: int, recall: float | None = None) -> DataFrame:

@@ -58,7 +58,7 @@ def test_a_stopped_run_redoes_only_unfinished_folds_and_a_new_run_replaces_it(sp
     learner.failing.add(("b", 1))
     with pytest.raises(RuntimeError, match="stopped"):
         compare(outputs, trials, folds_at_once=1)
-    assert not outputs.table("results").exists()
+    assert not outputs.table("test_scores").exists()
 
     learner.failing.clear()
     learner.calls.clear()
@@ -68,7 +68,7 @@ def test_a_stopped_run_redoes_only_unfinished_folds_and_a_new_run_replaces_it(sp
 
     compare(outputs, trials)
     assert len(learner.calls) == 2 + 6
-    assert tuples(outputs.table("results").read().drop("chosen")) == resumed
+    assert tuples(outputs.table("test_scores").read().drop("chosen")) == resumed
 
 
 def test_both_neighbour_searches_are_exact(spark, tiny_dir, tmp_path):

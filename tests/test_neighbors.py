@@ -71,8 +71,12 @@ def test_screening_never_loses_a_neighbour(whole_numbers, unit, k, is_sketched):
         assert candidate[query == position].tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("outgrows_its_pivots", [False, True])
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_join_is_exact(spark, monkeypatch, cloud):
+def test_the_join_is_exact(spark, monkeypatch, cloud, outgrows_its_pivots):
+    if outgrows_its_pivots:
+        monkeypatch.setattr(cells, "MAX_CELLS", 2)
+        monkeypatch.setattr(join, "MAX_BLOCK_ROWS", 250)
     monkeypatch.setattr(cells, "MIN_SKETCHED_ROWS", 0)
     features = CLOUDS[cloud]
     parts = np.arange(len(features)) % 3
@@ -93,9 +97,9 @@ def test_the_join_is_exact_when_parts_lie_apart(spark):
 def test_queries_visit_few_blocks(spark, monkeypatch, share_of_copies):
     visits, meet = [], join._meet
 
-    def counting(queries, n_queries, candidates, n_blocks, *rest):
-        visits.append(n_queries @ n_blocks)
-        return meet(queries, n_queries, candidates, n_blocks, *rest)
+    def counting(queries, n_queries, blocks, *rest):
+        visits.append(n_queries @ blocks.per_cell)
+        return meet(queries, n_queries, blocks, *rest)
 
     monkeypatch.setattr(join, "_meet", counting)
     features = np.where(RANDOM.random((6000, 1)) < share_of_copies, 0.5, RANDOM.random((6000, 2)))
