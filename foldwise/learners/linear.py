@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldwise.dataset import DataSet
 from foldwise.functions.numeric import SCORE_DECIMALS
-from foldwise.learners.base import Fitted, Learner, held_out_rows
-from foldwise.learners.models import NetworkModel, score_by_key
+from foldwise.learners.base import Fitted, Learner, score_held_out
+from foldwise.learners.models import NetworkModel
 from foldwise.learners.search import Curves, Scores, inner_scores, loss_curves
 from foldwise.operators.folds import Contiguous, FoldScheme, Holdout, Stratified, with_inner_folds
 from foldwise.operators.scaling import POPULATION, SAMPLE, fit_fold_scalings
@@ -24,11 +22,6 @@ from foldwise.training.progress import UNSAVED, Progress
 from foldwise.training.shards import ShardedTable, Split
 
 
-def score_held_out(data: DataSet, models: Mapping[int, NetworkModel]) -> DataFrame:
-    """The rows of each model's fold, scored by that model."""
-    return score_by_key(held_out_rows(data, list(models)), F.col("fold"), models).drop("features")
-
-
 @dataclass(frozen=True)
 class PenalisedLogistic(Learner):
     """Logistic regression, binary or multinomial, on scaled features with a tuned L2 penalty.

@@ -9,8 +9,7 @@ from itertools import chain
 import numpy as np
 
 from foldwise.dataset import DataSet
-from foldwise.learners.base import Fitted, Learner
-from foldwise.learners.linear import score_held_out
+from foldwise.learners.base import Fitted, Learner, score_held_out
 from foldwise.learners.models import NetworkModel
 from foldwise.learners.search import Curves, finite_or_none, first_least, loss_curves
 from foldwise.operators.folds import INNER_FOLDS, FoldScheme

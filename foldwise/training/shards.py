@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import pickle
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +35,9 @@ FAN_IN = 16
 
 Sums = list[np.ndarray]
 
-_PACKED = "shard bigint, features binary, labels binary, inner_folds binary"
+# Shards are cached compressed: unpacking one costs less than copying it whole to Python in every pass.
+_STREAM_OPTIONS = {"compression": "zstd", "use_threads": False}
+_PACKED = "shard bigint, content binary"
 _PARTIAL = StructType().add("number", LongType()).add("sums", BinaryType())
 
 
@@ -69,24 +70,21 @@ class Shard:
         return np.flatnonzero((inner != TEST) & ~validates), np.flatnonzero(validates)
 
 
-def _pack(width: int, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("row_id")
-    return pa.table(
-        {
-            "shard": rows["shard"][:1],
-            "features": [to_matrix(rows["features"], width).tobytes()],
-            "labels": [to_vector(rows["label"]).astype(np.float64).tobytes()],
-            "inner_folds": [to_matrix(rows["inner_folds"], 1).tobytes()],
-        }
-    )
+def _pack(rows: pa.Table) -> pa.Table:
+    """A shard's rows, in id order, as one compressed Arrow stream."""
+    ordered = rows.sort_by("row_id").select(["features", "label", "inner_folds"]).combine_chunks()
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, ordered.schema, options=pa.ipc.IpcWriteOptions(**_STREAM_OPTIONS)) as writer:
+        writer.write_table(ordered)
+    return pa.table({"shard": rows["shard"][:1], "content": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(batch: pa.RecordBatch, scalings: Mapping[int, Scaling | None]) -> Iterator[Shard]:
-    for number, features, labels, inner_folds in zip(*batch.columns):
-        targets = np.frombuffer(labels.as_buffer())
-        matrix = np.frombuffer(features.as_buffer()).reshape(len(targets), -1)
-        inner = np.frombuffer(inner_folds.as_buffer(), np.int32).reshape(len(targets), -1)
-        yield Shard(number.as_py(), matrix, targets, dict(zip(scalings, inner.T)), scalings)
+    for number, content in zip(*batch.columns):
+        rows = pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+        features, labels = to_matrix(rows["features"], len(rows["features"][0])), to_vector(rows["label"])
+        inner_folds = to_matrix(rows["inner_folds"], len(scalings)).T
+        yield Shard(number.as_py(), features, labels.astype(np.float64), dict(zip(scalings, inner_folds)), scalings)
 
 
 def _add(parts: Iterable[Sums]) -> Sums | None:
@@ -129,8 +127,7 @@ def _add_group(partials: pa.Table) -> pa.Table:
 
 def _census(n_inner_folds: int, shard: Shard) -> Sums:
     sizes = [np.bincount(inner - TEST, minlength=n_inner_folds + 1) for inner in shard.inner_folds.values()]
-    content = [shard.raw_features, shard.labels, *map(np.ascontiguousarray, shard.inner_folds.values())]
-    return [np.array(sizes), np.array([zlib.crc32(part) for part in content])]
+    return [np.array(sizes), np.array([np.abs(shard.raw_features).sum(), np.abs(shard.labels).sum()])]
 
 
 class ShardedTable:
@@ -150,12 +147,13 @@ class ShardedTable:
         n_shards: int | None = None,
     ):
         self.spark, self.width, self.n_classes = data.spark, data.width, data.n_classes
+        keys = ["row_id", "fold"] if data.n_classes is None else ["row_id", "fold", "label"]
         preparations = [
-            data.rows.count,
+            data.rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*keys))).first,
             partial(fit_fold_scalings, data, folds, scale),
             partial(with_inner_folds, data, folds, inner),
         ]
-        self.n_rows, self.scalings, nested = concurrently(self.spark, preparations)
+        (self.n_rows, key_hash), self.scalings, nested = concurrently(self.spark, preparations)
         if not self.n_rows:
             raise ValueError(f"'{data.name}' has no rows to learn from")
 
@@ -166,9 +164,10 @@ class ShardedTable:
         self._n_tasks = max(min(self.n_shards, cores), math.ceil(self.n_shards / MAX_SHARDS_PER_TASK))
         self._shards = checkpoint(self._packed(nested)).persist()
 
-        sizes, checksums = self.sum(partial(_census, inner.k if inner else 1))
+        sizes, magnitudes = self.sum(partial(_census, inner.k if inner else 1))
         self._sizes = dict(zip(folds, sizes))
-        self.fingerprint = (checksums.tolist(), self.n_shards, scale)
+        # Names these rows and splits on any cluster, so it ignores the sharding and the last bits of values.
+        self.fingerprint = key_hash, [f"{total:.9g}" for total in magnitudes], inner, scale
 
     def __enter__(self) -> ShardedTable:
         return self
@@ -195,9 +194,8 @@ class ShardedTable:
 
     def _packed(self, nested: DataFrame) -> DataFrame:
         ship_package(self.spark)
-        width = self.width
         shard = F.pmod(F.xxhash64("row_id"), F.lit(self.n_shards))
         rows = nested.select("row_id", "features", "label", "inner_folds", shard.alias("shard"))
         placed = rows.withColumn("task", (F.col("shard") % self._n_tasks).cast("int"))
         by_shard = placed.repartitionById(self._n_tasks, "task").groupBy("task", "shard")
-        return by_shard.applyInArrow(lambda group: _pack(width, group), _PACKED)
+        return by_shard.applyInArrow(_pack, _PACKED)

@@ -124,6 +124,17 @@ def test_a_stopped_loop_goes_on_to_the_same_result(spark, table, passes, tmp_pat
         assert passes["made"] == needed
 
 
+def test_training_resumes_on_a_cluster_of_another_size(spark, data, table, passes, tmp_path):
+    expected, needed = whole_table_updates(table, UNSAVED), passes["made"]
+    progress = Progress(Outputs(spark, str(tmp_path)), save_every_seconds=0)
+    with ShardedTable(unfolded(data), [NO_FOLD], n_shards=7) as resharded:
+        passes.update(made=0, allowed=3)
+        with pytest.raises(Stopped):
+            whole_table_updates(table, progress)
+        passes["allowed"] = needed
+        np.testing.assert_allclose(whole_table_updates(resharded, progress), expected, rtol=1e-9)
+
+
 def test_saved_state_is_not_used_for_other_settings_or_rows(spark, data, table, tmp_path):
     progress = Progress(Outputs(spark, str(tmp_path)))
     first = small_batches(table, progress)
