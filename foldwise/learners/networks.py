@@ -95,7 +95,9 @@ class EarlyStoppedNetwork(Learner):
                 for fold, number in winners.items()
             }
             if not refits:
-                refits = {fold: Fit(table, recipe, Split(fold)) for fold, recipe in recipes.items()}
+                for fold, recipe in recipes.items():
+                    proven_step = min(fit.step_factor for fit in trials[winners[fold], fold])
+                    refits[fold] = Fit(table, recipe, Split(fold), step_factor=proven_step)
                 train(table, list(refits.values()), progress)
 
         chosen = {

@@ -50,7 +50,8 @@ class Recipe:
 
     ``channels`` puts convolutions before the ``hidden`` dense layers. ``summed`` adds the gradients of a
     batch instead of averaging them. ``logit_per_class`` gives two classes two outputs rather than one. A
-    fit that diverges or collapses starts afresh with a smaller step, up to ``retries`` times.
+    fit that diverges or collapses starts afresh, up to ``retries`` times: with a smaller step, unless it was
+    too short for the step to be blamed.
     """
 
     hidden: tuple[int, ...] = ()
@@ -77,19 +78,21 @@ class Fit:
     weights after each epoch of the last pass, and ``weights`` those that the fit would end with now.
     """
 
-    SAVED = ("attempt", "epochs_run", "weights", "recent", "memory", "losses", "is_done")
+    SAVED = ("attempt", "step_factor", "epochs_run", "weights", "recent", "memory", "losses", "is_done")
 
-    def __init__(self, table: ShardedTable, recipe: Recipe, split: Split, may_stop_early: bool = False):
+    def __init__(
+        self, table: ShardedTable, recipe: Recipe, split: Split, may_stop_early: bool = False, step_factor: float = 1.0
+    ):
         self.recipe, self.split, self.may_stop_early = recipe, split, may_stop_early
         self.loss, n_outputs = loss_for(table.n_classes, recipe.logit_per_class)
         self.network = Network.of_shape(table.width, (*recipe.hidden, n_outputs), recipe.channels, recipe.bias)
         self.sizes = table.sizes(split)
         worthwhile = BATCHES_PER_PASS * recipe.batch_size * table.n_shards // table.n_rows
         self.pace = max(min(worthwhile, MAX_WEIGHTS_PER_PASS // self.network.n_weights, MAX_EPOCHS_PER_PASS), 1)
-        self._start(attempt=0)
+        self._start(0, step_factor)
 
-    def _start(self, attempt: int) -> None:
-        self.attempt, self.epochs_run, self.is_done = attempt, 0, False
+    def _start(self, attempt: int, step_factor: float) -> None:
+        self.attempt, self.step_factor, self.epochs_run, self.is_done = attempt, step_factor, 0, False
         self.weights = self.network.random_weights(self.random()).astype(PRECISION)
         self.recent, self.losses = self.weights[None], np.empty((0, 2))
         self.memory = np.zeros((self.recipe.optimizer.n_memories, len(self.weights)), PRECISION)
@@ -109,7 +112,7 @@ class Fit:
         return np.random.default_rng([self.recipe.seed, self.split.fold + 1, inner, self.attempt, *occasion])
 
     def step_size(self, epoch: int) -> float:
-        return self.recipe.step.at(epoch) * RETRY_STEP_FACTOR**self.attempt
+        return self.recipe.step.at(epoch) * self.step_factor
 
     def measure(self, shard: Shard, features: np.ndarray) -> np.ndarray:
         """For each recent epoch: the two loss sums, then the subtrain errors of the fit and of a constant guess."""
@@ -129,7 +132,8 @@ class Fit:
         for weights, totals in zip(self.recent, measured):
             self._close_epoch(weights, totals[:2])
             if self._has_failed(*totals[2:]) and self.attempt < self.recipe.retries:
-                self._start(self.attempt + 1)
+                was_brief = len(self.losses) < GRACE_EPOCHS and np.isfinite(self.losses[-1, 0])
+                self._start(self.attempt + 1, self.step_factor * (1 if was_brief else RETRY_STEP_FACTOR))
                 return
             if self.is_done:
                 return

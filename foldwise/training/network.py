@@ -104,10 +104,13 @@ class Network:
         return parts
 
     def random_weights(self, random: np.random.Generator) -> np.ndarray:
-        """Zero biases, and uniform weights that keep the signal's size through hidden layers (He et al., 2015)."""
+        """Zero biases, and uniform weights that keep the signal's size through inner layers (He et al., 2015).
+
+        The outer layers start smaller: random weight on the inputs is noise that few rows cannot train away.
+        """
         weights = np.zeros(self.n_weights)
-        for layer, (matrix, _) in zip(self.layers, self.parts(weights)):
-            bound = math.sqrt((1 if layer is self.layers[-1] else 6) / layer.fan_in)
+        for number, (layer, (matrix, _)) in enumerate(zip(self.layers, self.parts(weights))):
+            bound = math.sqrt((6 if 0 < number < len(self.layers) - 1 else 1) / layer.fan_in)
             matrix[:] = random.uniform(-bound, bound, matrix.shape)
         return weights
 

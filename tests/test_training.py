@@ -183,6 +183,11 @@ def test_a_failed_fit_is_redone_with_a_smaller_step(data):
     assert fitted.model.transform(data.rows).where("prediction = label").count() > 0.75 * len(LABELS)
 
 
+def test_a_fit_too_short_to_learn_is_redone_with_the_same_step(data):
+    brief = Recipe((5, 5), StepSize(1e-9), epochs=1, bias=False, retries=1)
+    assert tuples(PlainNetwork(brief).fit(data).reports["fits"], "attempts", "first_step_size") == [(2, 1e-9)]
+
+
 def test_a_diverging_candidate_never_wins(spark):
     sound = Recipe(step=StepSize(0.01), batch_size=1, epochs=3)
     search = EarlyStoppedNetwork([replace(sound, step=StepSize(1e6)), sound])
