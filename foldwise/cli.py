@@ -8,7 +8,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -49,12 +50,20 @@ JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in JOB_MODULES for name in module.__all__
-}
+DESCRIPTION = "Train, tune and compare learners on Spark tables."
 
 _FOLDER_PARAMETERS = ("spark", "data_dir", "output_dir")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The jobs that some modules export, by name."""
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
+
+
+JOBS = jobs_of(*JOB_MODULES)
+
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Offer the parameters that are numbers, texts or lists of those."""
@@ -66,12 +75,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument(flag, type=kind, nargs=count, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("foldwise", description="Train, tune and compare learners on Spark tables.")
+def build_parser(jobs: Jobs = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("foldwise", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", required=True, metavar="FOLDER", help="where the input lies")
         command.add_argument("--output", required=True, metavar="FOLDER", help=f"tables go to FOLDER/{name}")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
@@ -80,17 +89,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, description: str = DESCRIPTION) -> None:
     """Run one job, store what it returns as the table ``result``, and print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, description).parse_args(arguments))
     name, data_dir, output_dir, n_shown, no_result = map(options.pop, ("job", "input", "output", "show", "no_result"))
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = build_session(f"foldwise {name}")
-    result = JOBS[name](spark, data_dir, **options)
+    result = jobs[name](spark, data_dir, **options)
     if not no_result and name not in imports.__all__:
         table = Outputs.of_job(spark, name, output_dir).table("result")
         result = table.replace(result)
