@@ -23,16 +23,17 @@ _TILE = ("bucket", "low_block", "high_block")
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """Keep the rows of buckets that can yield a new pair, and add each bucket's ``count``.
+def shared_buckets(members: DataFrame, distinct: bool = False) -> DataFrame:
+    """Keep the rows of buckets that have more than one member, and add each bucket's ``count``.
 
     ``members`` has a ``node``, a hash ``table`` and a ``bucket`` that no other table uses; it is read twice.
-    Buckets of one go, and so do those with the very same members as a bucket of an earlier table.
+    Where all tables compare alike, ``distinct`` also drops buckets with the very same members as an earlier one.
     """
     roll = [F.count("*").alias("count"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("digest")]
     shared = members.groupBy("table", "bucket").agg(*roll).where(F.col("count") > 1)
-    earliest = shared.groupBy("count", "least", "digest").agg(F.min_by("bucket", "table").alias("bucket"))
-    buckets = staged(earliest.select("bucket", "count"))
+    if distinct:
+        shared = shared.groupBy("count", "least", "digest").agg(F.min_by("bucket", "table").alias("bucket"))
+    buckets = staged(shared.select("bucket", "count"))
     return salted_join(members, buckets, "bucket", counts=buckets)
 
 

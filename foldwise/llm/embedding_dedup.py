@@ -121,7 +121,7 @@ def _links(classes: DataFrame, hashing: StableHashing, block_rows: int) -> DataF
         .select("node", "table", F.xxhash64("space", "table", "key").alias("bucket"))
     )
     vectors = classes.select("node", "embedding", F.col("count").alias("n_copies"))
-    placed = shared_buckets(members).join(vectors, "node")
+    placed = shared_buckets(members, distinct=True).join(vectors, "node")
     return compare_in_tiles(placed, partial(_link, hashing), f"{STAR_COLUMNS}, n_links long", block_rows)
 
 
