@@ -7,7 +7,9 @@ pairs next to a merge are looked up again. Finished words leave the array.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from foldwise.arrays import to_vector
 from foldwise.llm.batches import cut_bytes, flat_bytes, offsets_of, sizes_of, sliced_udf
@@ -25,6 +28,22 @@ from foldwise.llm.vocabulary import PieceEncoder, Vocabulary, parse_vocabulary,
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
+@cache
+def _recent_letters() -> frozenset[str]:
+    """Letters and digits from a later Unicode than the tokenizers library knows. To it they are mere signs."""
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(0x40000)))))
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return frozenset(one for one in known if unicodedata.category(one) == "Cn" and len(split(f"!{one}")) == 1)
+
+
+def _words(text: str) -> list[str]:
+    recent = _recent_letters()
+    if text.isascii() or recent.isdisjoint(text):
+        return _WORD.findall(text)
+    as_signs = "".join("!" if character in recent else character for character in text)
+    return [text[slice(*word.span())] for word in _WORD.finditer(as_signs)]
+
+
 class MergeTable:
     """The merges of a vocabulary, arranged for looking up many pairs at once."""
 
@@ -43,7 +62,7 @@ class MergeTable:
         words = []
         for text in texts:
             for place, part in enumerate(self._added.split(text)):
-                words += [part] if place % 2 else _WORD.findall(part)
+                words += [part] if place % 2 else _words(part)
         return self._merge(self._symbols(pa.array(words, pa.large_string())))
 
     def _symbols(self, words: pa.Array) -> np.ndarray:
