@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from foldwise.llm.frames import bind, literal_rows, salted_join, staged
 from foldwise.llm.license_templates import CUES, LAST_RESORT, TEMPLATES
 
 UNKNOWN = "NOASSERTION"
+# A line without a cue belongs to a header if there are cues within this many lines both above and below it.
+HEADER_GAP_LINES = 8
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|unlicense|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 
 
@@ -82,17 +84,26 @@ def _best(claims: DataFrame, keys: Sequence[str], *first_by: Column) -> DataFram
 
 
 def _passages(is_license_file: Column, cues: Sequence[str]) -> Column:
-    """What is compared of a text: each line that has a cue, all those lines together, and a licence file whole."""
+    """What is compared of a text: each line that has a cue, the header that those lines span, and a licence file whole."""
 
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, map(text.contains, cues))
 
-    def header(text: Column) -> Column:
-        lines = F.array_distinct(F.filter(F.split(text, "\n"), has_cue))
-        return F.when(has_cue(text), bind(lines, lambda found: F.array_append(found, F.array_join(found, "\n"))))
+    def notices(lines: Column, cued: Column) -> Column:
+        def is_between_cues(_: Column, i: Column) -> Column:
+            reach = F.least(i + 1, F.lit(HEADER_GAP_LINES))
+            above, below = F.slice(cued, i + 2 - reach, reach), F.slice(cued, i + 1, HEADER_GAP_LINES)
+            return F.array_contains(above, True) & F.array_contains(below, True)
+
+        header = F.array_join(F.filter(lines, is_between_cues), "\n")
+        return F.array_append(F.filter(lines, lambda _, i: cued[i]), header)
+
+    def search(text: Column) -> Column:
+        found = bind(F.split(text, "\n"), lambda lines: bind(F.transform(lines, has_cue), partial(notices, lines)))
+        return F.when(has_cue(text), found).otherwise(F.array())
 
     whole = F.when(is_license_file, F.col("text"))
-    return F.array_distinct(F.array_compact(F.array_append(F.coalesce(bind(F.lower("text"), header), F.array()), whole)))
+    return F.array_distinct(F.array_compact(F.array_append(bind(F.lower("text"), search), whole)))
 
 
 def _directories(path: Column) -> Column:
