@@ -70,7 +70,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
     before = F.lower(F.right(F.coalesce(before, F.lit("")), F.lit(NEIGHBOURHOOD)))
     after = F.lower(F.left(F.coalesce(after, F.lit("")), F.lit(NEIGHBOURHOOD)))
     path = F.lower(F.coalesce(path, F.lit("")))
-    words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    words = f"(?:{'|'.join(sorted(DICTIONARY, key=len, reverse=True))})[_./-]?"
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / length
@@ -104,7 +104,12 @@ def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
 
 
 def train_forest(
-    findings: DataFrame, n_trees: int = 25, max_depth: int = 8, max_findings: int = 100_000, seed: int = 1
+    findings: DataFrame,
+    n_trees: int = 25,
+    max_depth: int = 8,
+    feature_share: float = 0.5,
+    max_findings: int = 100_000,
+    seed: int = 1,
 ) -> Forest:
     """Learn from reviewed findings: ``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``.
 
@@ -119,7 +124,9 @@ def train_forest(
         raise ValueError("the findings must include both secrets and false positives")
     names = examples.schema["x"].dataType.names
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples.select("label", "x.*"))
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed)
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy=str(float(feature_share)), seed=seed
+    )
     # MLlib draws its bootstrap samples by partition. With one, every cluster grows the same trees.
     trees = learner.fit(vectors.coalesce(1)).trees
     votes = " + ".join(_tree_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in trees)
@@ -151,7 +158,10 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = None, min_s
     text, origin = F.col("text"), F.col(path) if path else F.lit("")
 
     def describe(values: Column, gaps: Column) -> Column:
-        described = F.transform(values, lambda value, i: features(value, gaps[i], gaps[i + 1], origin))
+        def in_context(value: Column, i: Column) -> Column:
+            return features(value, F.concat_ws("", F.get(values, i - 1), gaps[i]), gaps[i + 1], origin)
+
+        described = F.transform(values, in_context)
         return F.struct(values.alias("values"), gaps.alias("gaps"), described.alias("features"))
 
     def take_apart(values: Column) -> Column:
