@@ -37,12 +37,13 @@ class SpanRule:
     """When a run of sentences is long enough for its repetition to be no accident.
 
     It needs ``sentences`` sentences and ``min_words`` words, so stock phrases stay. With ``long_words`` words any
-    number of sentences will do, so passages with little punctuation are caught too.
+    number of sentences will do, so passages with little punctuation are caught too. A passage that is pasted into
+    the middle of a sentence shares one sentence less, so both limits lie well under the passages aimed at.
     """
 
     sentences: int = 3
-    min_words: int = 20
-    long_words: int = 40
+    min_words: int = 16
+    long_words: int = 24
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
