@@ -146,14 +146,14 @@ def fit_languages(labelled: DataFrame, sample_bytes: int = 1 << 16, excerpt_char
     excerpts = drawn.select("lang", F.substring(text, place + 1, excerpt_chars).alias("excerpt"))
 
     def build(group: pa.Table) -> pa.Table:
-        distinct = group.sort_by("order")["excerpt"].unique()
+        distinct = group.sort_by("order")["excerpt"].combine_chunks()
         data, offsets = letters(distinct.filter(pc.match_substring_regex(distinct, r"\pL")))
         sample = np.insert(data, offsets[1:], _SPACE)[:sample_bytes].tobytes()
         row = {"lang": group["lang"][0].as_py(), "n_bytes": len(sample), "edges": suffix_automaton(sample).tobytes()}
         return pa.Table.from_pylist([row])
 
     ship_package(labelled.sparkSession)
-    groups = excerpts.withColumn("order", F.xxhash64("excerpt")).groupBy("lang")
+    groups = excerpts.distinct().withColumn("order", F.xxhash64("excerpt")).groupBy("lang")
     return staged(groups.applyInArrow(build, "lang string, n_bytes long, edges binary").where("n_bytes > 0"))
 
 
