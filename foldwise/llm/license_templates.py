@@ -45,6 +45,7 @@ _MOZILLA_HEADER = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
     "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
 )
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 
 def _notices(*titles: str) -> tuple[str, ...]:
@@ -85,7 +86,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved."),
     "MIT": (*_notices("the MIT License"), _MIT),
     "MPL-2.0": (*_notices("the Mozilla Public License, Version 2.0"), _MOZILLA_HEADER),
-    "Unlicense": (*_notices("the Unlicense"), "This is free and unencumbered software released into the public domain."),
+    "Unlicense": (*_notices("the Unlicense"), _UNLICENSE),
 }
 
 # Many licensed files also reserve their rights, so this one counts only where nothing else matches.

@@ -36,7 +36,7 @@ def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
 
 
 def _postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each term of the templates: its ``idf`` over the licences, and its ``weight`` in each unit-length template."""
+    """For each term: its ``idf`` over the licences, and its ``weight`` in each template of unit length."""
     wordings = [
         (license_id, number, passage)
         for license_id, texts in templates.items()
@@ -84,7 +84,7 @@ def _best(claims: DataFrame, keys: Sequence[str], *first_by: Column) -> DataFram
 
 
 def _passages(is_license_file: Column, cues: Sequence[str]) -> Column:
-    """What is compared of a text: each line that has a cue, the header that those lines span, and a licence file whole."""
+    """What is compared: each line that has a cue, the header that those lines span, and a licence file whole."""
 
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, map(text.contains, cues))

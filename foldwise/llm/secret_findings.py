@@ -17,7 +17,7 @@ from foldwise.llm.secret_scan import DICTIONARY
 _HEX = digits + "abcdef"
 _ALPHANUMERIC = ascii_letters + digits
 
-_KEY_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "access_token", "auth_token", "secret_access_key")
+_KEY_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "access_token", "auth", "secret_access_key")
 _PASSWORD_NAMES = ("password", "passwd", "db_password", "pwd")
 _PLAIN_NAMES = ("commit", "sha256", "md5", "checksum", "request_id", "uuid", "etag", "revision", "image", "value")
 _ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ")

@@ -174,8 +174,8 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = None, min_s
 
     def finding(one: Column) -> Column:
         length, score = F.length(one["value"]), one["score"]
-        start, is_secret = one["end"] - length, score >= min_score
-        return F.struct(start.alias("start"), length.alias("length"), score.alias("score"), is_secret.alias("is_secret"))
+        fields = {"start": one["end"] - length, "length": length, "score": score, "is_secret": score >= min_score}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def rejoined(gap: Column, i: Column) -> Column:
         shown = F.when(F.get(found, i)["is_secret"], MASK).otherwise(F.get(values, i))

@@ -40,7 +40,6 @@ from foldwise.session import core_count, hadoop_path, small_frame
 MARK = b"SVB1"
 HEADER = struct.Struct("<4sII")
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("n_data_bytes", "<u4")])
-TOKENS_PER_TASK = 1 << 24
 TOKEN_COLUMNS = "doc_id long, start long, n_tokens long, token_bytes binary"
 
 
@@ -147,7 +146,12 @@ def _with_global_starts(shards: DataFrame) -> DataFrame:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 0, shard_bytes: int = 1 << 24
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+    shard_bytes: int = 1 << 24,
+    tokens_per_task: int = 1 << 24,
 ) -> DataFrame:
     """Encode each whole ``text`` with the tokenizers library, append ``end_id``, and write the ids to a new folder.
 
@@ -176,7 +180,7 @@ def write_token_files(
     rank_of = np.zeros(n_ids, np.uint32)
     rank_of[[token_id for token_id, _ in totals]] = np.arange(len(totals))
 
-    n_tasks = max(sum(count for _, count in totals) // TOKENS_PER_TASK, core_count(spark))
+    n_tasks = max(sum(count for _, count in totals) // tokens_per_task, core_count(spark))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("n_tokens", "control", "data")
     columns = "doc_id long, n_tokens long, control binary, data binary"
     packed = map_batches(tokens, partial(_pack, id_type, rank_of), columns)
