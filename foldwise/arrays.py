@@ -43,3 +43,16 @@ def from_blobs(blobs: pa.ChunkedArray, width: int) -> np.ndarray:
     _, offsets, values = joined.buffers()
     start = np.frombuffer(offsets, np.int32, joined.offset + 1)[-1]
     return np.frombuffer(values, np.float64, len(joined) * width, start).reshape(-1, width)
+
+
+def pack_table(rows: pa.Table) -> bytes:
+    """Many rows as one compressed value. Unpacking it costs less than moving the rows one by one."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_table(content: pa.Buffer) -> pa.Table:
+    """The rows that :func:`pack_table` packed."""
+    return pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

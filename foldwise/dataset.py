@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import hashlib
+import threading
+from collections.abc import Callable, Hashable
+from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -10,11 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import all_finite, is_finite
+from foldwise.session import checkpoint
+
+T = TypeVar("T")
 
 # Class counts size the models and the bucket tables, so a label column with more values is refused.
 MAX_CLASSES = 1000
 
 
+def digest_of(*values: object) -> str:
+    """A short name for some settings, fit for a folder."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
 def features_of(frame: DataFrame) -> Column:
     """A frame's ``features`` as doubles, whether it holds lists of numbers or MLlib vectors."""
     if isinstance(frame.schema["features"].dataType, VectorUDT):
@@ -27,13 +39,16 @@ class DataSet:
     """Rows that are fit to learn from.
 
     ``rows`` has a unique ``row_id`` (bigint), ``features`` (exactly ``width`` finite doubles) and ``label``:
-    an int from 0 to ``n_classes`` - 1, or a finite double if ``n_classes`` is None.
+    an int from 0 to ``n_classes`` - 1, or a finite double if ``n_classes`` is None. ``origin`` is set by
+    :meth:`derived`.
     """
 
     name: str
     rows: DataFrame
     width: int
     n_classes: int | None = None
+    origin: tuple[DataSet, object] | None = None
+    _results: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def checked(cls, name: str, frame: DataFrame, regression: bool = False) -> DataSet:
@@ -68,8 +83,44 @@ class DataSet:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def keys(self) -> DataFrame:
+        """The rows without their features, stored once. Unless derived, each has a hash of its whole ``content``."""
+        names = [name for name in ("row_id", "row_key", "label", "fold") if name in self.rows.columns]
+        content = [] if self.origin else [F.xxhash64(*names, "features").alias("content")]
+        return self.once("keys", lambda: checkpoint(self.rows.select(*names, *content)))
+
+    @property
+    def n_rows(self) -> int:
+        return self.origin[0].n_rows if self.origin else self._totals()[0]
+
+    @property
+    def fingerprint(self) -> str:
+        """Names the rows on any cluster. Changing or moving any value changes it."""
+        if self.origin:
+            return digest_of(self.origin[0].fingerprint, self.origin[1])
+        return digest_of(*self._totals(), self.n_classes)
+
+    def _totals(self) -> tuple[int, int | None]:
+        return self.once("totals", lambda: tuple(self.keys.agg(F.count("*"), F.bit_xor("content")).first()))
+
+    def once(self, name: Hashable, compute: Callable[[], T]) -> T:
+        """Compute something about these rows only the first time, however many learners ask for it at once."""
+        lock, result = self._results.setdefault(name, (threading.Lock(), []))
+        with lock:
+            if not result:
+                result.append(compute())
+        return result[0]
+
     def with_rows(self, rows: DataFrame) -> DataSet:
-        return replace(self, rows=rows)
+        return DataSet(self.name, rows, self.width, self.n_classes)
+
+    def derived(self, rows: DataFrame, step: object) -> DataSet:
+        """The same rows after a repeatable ``step``, such as scaling.
+
+        Their fingerprint comes from the values as stored, so it ignores rounding that differs between clusters.
+        """
+        return DataSet(self.name, rows, self.width, self.n_classes, (self, step))
 
     def binary_task(self, name: str, negative: int, positive: int) -> DataSet:
         """Keep two classes, relabelled 0 and 1."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Model
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.dataset import DataSet
 from foldwise.learners.models import NetworkModel, score_by_key
-from foldwise.operators.folds import NO_FOLD, unfolded
+from foldwise.operators.folds import NO_FOLD, FoldScheme, unfolded
 from foldwise.training.progress import UNSAVED, Progress
 
 
@@ -37,19 +37,33 @@ class Fitted:
 
 
 class Learner(ABC):
-    """A way to get from labelled rows to a model, tuning included."""
+    """A way to get from labelled rows to a model, tuning included.
+
+    ``inner`` tells which inner folds it needs, so that they can be prepared once for all learners. Learners with
+    equal ``team`` can share their passes over the data. A learner's ``repr`` must show all of its settings.
+    """
+
+    inner: FoldScheme | None = None
+    team: Hashable = None
 
     @abstractmethod
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
         """For each of ``folds``, fit on the rows whose ``fold`` column has another value."""
 
+    @classmethod
+    def fit_team(
+        cls, members: Sequence[Learner], data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED
+    ) -> list[Fitted]:
+        """:meth:`fit_folds` for each member of a team."""
+        return [member.fit_folds(data, folds, progress) for member in members]
+
     def fit(self, data: DataSet, progress: Progress = UNSAVED) -> Fitted:
         """Fit on all rows."""
         return self.fit_folds(unfolded(data), [NO_FOLD], progress)
 
 
 def held_out_rows(data: DataSet, folds: Sequence[int]) -> DataFrame:
-    return data.rows.where(F.col("fold").isin(*folds))
+    return data.rows.where(F.col("fold").isin(*folds)).drop("nesting")
 
 
 def score_held_out(data: DataSet, models: Mapping[int, NetworkModel]) -> DataFrame:

@@ -16,14 +16,18 @@ from foldwise.training.progress import UNSAVED, Progress
 
 @dataclass(frozen=True)
 class Featureless(Learner):
-    """Ignores the features: predicts the commonest training class, the lowest on ties, or the mean target."""
+    """Ignores the features: predicts the commonest training class, the lowest on ties, or the mean target.
+
+    With two classes, its ``score`` is the share of class 1.
+    """
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
-        training_labels = [F.when(F.col("fold") != fold, F.col("label")) for fold in folds]
-        summaries = [F.avg(labels) if data.n_classes is None else F.mode(labels, True) for labels in training_labels]
-        models = {
-            fold: ConstantModel(value, data.n_classes) for fold, value in zip(folds, data.rows.agg(*summaries).first())
-        }
-        constants = F.array(*[model.prediction() for model in models.values()])
-        prediction = F.map_from_arrays(constant_array(folds, "int"), constants)[F.col("fold")]
-        return Fitted(models, held_out_rows(data, folds).withColumn("prediction", prediction))
+        summaries = []
+        for labels in (F.when(F.col("fold") != fold, F.col("label")) for fold in folds):
+            summaries.append(F.struct(F.avg(labels) if data.n_classes is None else F.mode(labels, True), F.avg(labels)))
+        found = zip(folds, data.rows.agg(*summaries).first())
+        models = {fold: ConstantModel(value, data.n_classes, mean) for fold, (value, mean) in found}
+        by_fold = [model.outputs() for model in models.values()]
+        place = F.array_position(constant_array(folds, "int"), F.col("fold")).cast("int")
+        added = {name: F.element_at(F.array(*(outputs[name] for outputs in by_fold)), place) for name in by_fold[0]}
+        return Fitted(models, held_out_rows(data, folds).withColumns(added))

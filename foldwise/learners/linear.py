@@ -13,7 +13,7 @@ from foldwise.functions.numeric import SCORE_DECIMALS
 from foldwise.learners.base import Fitted, Learner, score_held_out
 from foldwise.learners.models import NetworkModel
 from foldwise.learners.search import Curves, Scores, inner_scores, loss_curves
-from foldwise.operators.folds import Contiguous, FoldScheme, Holdout, Stratified, with_inner_folds
+from foldwise.operators.folds import Contiguous, FoldScheme, Holdout, Stratified, nest
 from foldwise.operators.scaling import POPULATION, SAMPLE, fit_fold_scalings
 from foldwise.training import lasso
 from foldwise.training.descent import Path, descend, path_losses
@@ -27,13 +27,11 @@ class PenalisedLogistic(Learner):
     """Logistic regression, binary or multinomial, on scaled features with a tuned L2 penalty.
 
     Chooses among ``cs``, the weights of the loss against the penalty, by mean accuracy over ``inner`` folds.
-    Accuracy settles long before the weights do, so those fits end after ``search_passes`` at the latest.
+    Every fit runs until it has converged.
     """
 
     inner: FoldScheme = Stratified(5)
     cs: Sequence[float] = tuple(10 ** (-4 + 8 * number / 9) for number in range(10))
-    search_passes: int = 120
-    refit_passes: int = 3000
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
         if data.n_classes is None:
@@ -45,7 +43,7 @@ class PenalisedLogistic(Learner):
                 (fold, inner_fold, c): solver.new_fit(Split(fold, inner_fold), c)
                 for fold, inner_fold, c in product(folds, inner_folds, self.cs)
             }
-            solver.minimise(list(fits.values()), self.search_passes)
+            solver.minimise(list(fits.values()))
             accuracies = solver.validation_accuracies(list(fits.values())).reshape(len(folds), len(inner_folds), -1)
             scores = {fold: Scores(self.cs, of_fold.T, decimals=None) for fold, of_fold in zip(folds, accuracies)}
 
@@ -54,14 +52,15 @@ class PenalisedLogistic(Learner):
                 c = self.cs[scores[fold].best]
                 start = np.mean([fits[fold, inner_fold, c].point for inner_fold in inner_folds], axis=0)
                 refits[fold] = solver.new_fit(Split(fold), c, start)
-            solver.minimise(list(refits.values()), self.refit_passes)
+            solver.minimise(list(refits.values()))
 
         models = {
             fold: NetworkModel.linear(*solver.weights_and_intercepts(fit), data.n_classes, table.scalings[fold])
             for fold, fit in refits.items()
         }
         chosen = {fold: {"c": fit.c} for fold, fit in refits.items()}
-        return Fitted(models, score_held_out(data, models), chosen, {"inner_scores": inner_scores(data.spark, scores)})
+        reports = {"inner_scores": inner_scores(data.spark, scores)}
+        return Fitted(models, score_held_out(table.data, models), chosen, reports)
 
 
 @dataclass(frozen=True)
@@ -101,7 +100,8 @@ class LogisticDescent(Learner):
             models[fold] = NetworkModel.linear(refit.points[[curve.best_epoch]], np.zeros(1), 2, table.scalings[fold])
             chosen[fold] = {"best_iteration": curve.best_epoch, "validation_loss": curve.validation_loss}
             curves[fold] = [curve]
-        return Fitted(models, score_held_out(data, models), chosen, {"loss_curves": loss_curves(data.spark, curves)})
+        reports = {"loss_curves": loss_curves(data.spark, curves)}
+        return Fitted(models, score_held_out(table.data, models), chosen, reports)
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,8 @@ class Lasso(Learner):
     scale: int | None = None
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
-        scalings = fit_fold_scalings(data, folds, self.scale)
-        nested = with_inner_folds(data, folds, self.inner)
+        data = nest(data, folds, [self.inner])
+        scalings, nested = fit_fold_scalings(data, folds, self.scale), data.by_scheme(self.inner)
         models, scores = {}, {}
         for fold, blocks in lasso.second_moments(nested, data.width, scalings, self.inner.k).items():
             whole = blocks.sum(axis=0)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from foldwise.functions.scores import argmax_class, linear_score, threshold_clas
 from foldwise.operators.neighbors import nearest_neighbors
 from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import Scaling
-from foldwise.operators.votes import majority_vote, mean_label
+from foldwise.operators.votes import neighbor_outputs
 from foldwise.training.network import Dense, Network
 from foldwise.workers import ship_package
 
@@ -26,36 +27,87 @@ MAX_INLINE_WEIGHTS = 100
 
 
 class ConstantModel(Model):
-    """Predicts the same value for every row."""
+    """Predicts the same value for every row. With two classes it also adds the ``mean`` training label as ``score``."""
 
-    def __init__(self, value: float | None, n_classes: int | None):
+    def __init__(self, value: float | None, n_classes: int | None, mean: float | None = None):
         super().__init__()
-        self.value, self.n_classes = value, n_classes
+        self.value, self.n_classes, self.mean = value, n_classes, mean
 
-    def prediction(self) -> Column:
-        return F.lit(self.value).cast("double" if self.n_classes is None else "int")
+    def outputs(self) -> dict[str, Column]:
+        score = {"score": F.lit(self.mean).cast("double")} if self.n_classes == 2 else {}
+        return {**score, "prediction": F.lit(self.value).cast("double" if self.n_classes is None else "int")}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("prediction", self.prediction())
+        return rows.withColumns(self.outputs())
 
 
 class NeighborModel(Model):
-    """Predicts from the ``k`` nearest training rows. The rows to score need a unique ``row_id``."""
+    """Predicts from the ``k`` nearest training rows. The rows to score need a unique ``row_id``.
 
-    def __init__(self, training: DataSet, k: int, scaling: Scaling | None = None):
+    With two classes it also adds ``score``, the share of class 1 among them. ``recall`` makes the search
+    approximate. The rows of ``without_fold`` are left out, so the models of all folds can share one data set.
+    """
+
+    def __init__(
+        self,
+        training: DataSet,
+        k: int,
+        scaling: Scaling | None = None,
+        recall: float | None = None,
+        without_fold: int | None = None,
+    ):
         super().__init__()
         self.training, self.k, self.scaling, self.n_classes = training, k, scaling, training.n_classes
+        self.recall, self.without_fold = recall, without_fold
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        width, features = self.training.width, F.col("features")
-        queries = rows.select("row_id", features_of(rows).alias("features")).where(is_vector(features, width))
-        points = stack({0: self.training.rows.select("row_id", "features", "label"), 1: queries}, "part")
-        points = points.withColumns({"is_candidate": F.col("part") == 0, "is_query": F.col("part") == 1})
+        width, features, known = self.training.width, F.col("features"), self.training.rows
+        if self.without_fold is not None:
+            known = known.where(F.col("fold") != self.without_fold)
+        queries = rows.select("row_id", features_of(rows).alias("features"))
+        sides = [known.select("row_id", "features", "label"), queries]
         if self.scaling is not None:
-            points = points.withColumn("features", self.scaling.of_column(features))
-        predict = mean_label if self.n_classes is None else majority_vote
-        predictions = predict(nearest_neighbors(points, width, self.k)).select("row_id", "prediction")
-        return rows.join(predictions, "row_id", "left")
+            sides = [side.withColumn("features", self.scaling.of_column(features)) for side in sides]
+        points = stack({0: sides[0], 1: sides[1].where(is_vector(features, width))}, "part")
+        points = points.withColumns({"is_candidate": F.col("part") == 0, "is_query": F.col("part") == 1})
+        outputs = neighbor_outputs(nearest_neighbors(points, width, self.k, self.recall), self.n_classes)
+        added = [name for name in ("score", "prediction") if name in outputs.columns]
+        return rows.drop(*added).join(outputs.select("row_id", *added), "row_id", "left")
+
+
+class _OnOtherFeatures(Model):
+    """Gives another model the features in the form that it was fitted on. The rows keep their own."""
+
+    def __init__(self, model: Model):
+        super().__init__()
+        self.model = model
+
+    def _applied(self, rows: DataFrame, features: Column) -> DataFrame:
+        scored = self.model.transform(rows.withColumns({self.uid: F.col("features"), "features": features}))
+        return scored.withColumn("features", F.col(self.uid)).drop(self.uid)
+
+
+class VectorModel(_OnOtherFeatures):
+    """Lets a ``pyspark.ml`` model, which takes vectors, also score features that are lists."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return self._applied(rows, array_to_vector(features_of(rows)))
+
+
+class StandardizedModel(_OnOtherFeatures):
+    """A regressor that was fitted on standardized rows, for raw features and in the target's own unit.
+
+    ``scaling`` holds the training statistics of the features and, in the last place, of the target.
+    """
+
+    def __init__(self, model: Model, scaling: Scaling):
+        super().__init__(model)
+        self.scaling = scaling
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        mean, deviation = self.scaling.mean, self.scaling.deviation
+        scored = self._applied(rows, Scaling(mean[:-1], deviation[:-1]).of_column(features_of(rows)))
+        return scored.withColumn("prediction", F.col("prediction") * float(deviation[-1]) + float(mean[-1]))
 
 
 class NetworkModel(Model):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.dataset import DataSet
@@ -14,20 +14,25 @@ from foldwise.functions.numeric import constant_array
 from foldwise.learners.base import Fitted, Learner
 from foldwise.learners.models import NeighborModel
 from foldwise.learners.search import Scores, inner_scores
-from foldwise.operators.folds import TEST, FoldScheme, Stratified, per_outer_fold, with_inner_folds
+from foldwise.operators.folds import TEST, FoldScheme, Stratified, nest, per_outer_fold
 from foldwise.operators.metrics import goodness
-from foldwise.operators.neighbors import nearest_neighbors
+from foldwise.operators.neighbors import QUERY_KEY, nearest_neighbors
 from foldwise.operators.scaling import fit_fold_scalings, scaled_by_fold
-from foldwise.operators.votes import majority_vote, mean_label, predictions_by_k
+from foldwise.operators.votes import neighbor_outputs, predictions_by_k
 from foldwise.training.progress import UNSAVED, Progress
 
 
+def _role(fold: Column, inner_fold: Column) -> Column:
+    return F.struct(fold.alias("search"), inner_fold.alias("part"), (inner_fold != TEST).alias("is_candidate"))
+
+
 @dataclass(frozen=True)
 class NearestNeighbors(Learner):
     """Chooses among ``ks`` by mean accuracy, or R squared, over ``inner`` folds; the first on ties.
 
     A single neighbour join at the largest k serves every k, every inner fold and the test rows. ``scale``
-    names the kind of deviation to scale features by, and ``recall`` makes the join approximate.
+    names the kind of deviation to scale features by, and ``recall`` makes the join approximate, also in the
+    models. Unscaled features are the same in every outer fold, so then each row enters the join only once.
     """
 
     ks: Sequence[int] = range(1, 21)
@@ -40,29 +45,25 @@ class NearestNeighbors(Learner):
             raise ValueError("need one or more numbers of neighbours, each at least 1")
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
-        scalings = fit_fold_scalings(data, folds, self.scale)
-        points = per_outer_fold(with_inner_folds(data, folds, self.inner), folds).select(
-            F.col("fold").alias("search"),
-            F.col("inner_fold").alias("part"),
-            (F.col("inner_fold") != TEST).alias("is_candidate"),
-            "row_id",
-            "label",
-            scaled_by_fold(scalings).alias("features"),
-        )
+        data = nest(data, folds, [self.inner])
+        scalings, rows = fit_fold_scalings(data, folds, self.scale), data.by_scheme(self.inner)
+        if self.scale is None:
+            roles = F.array(*(_role(F.lit(fold), F.get("inner_folds", place)) for place, fold in enumerate(folds)))
+            points = rows.select("row_id", "label", "features", roles.alias("roles"))
+        else:
+            copies = per_outer_fold(rows, folds).withColumn("role", _role(F.col("fold"), F.col("inner_fold")))
+            points = copies.select("row_id", "label", scaled_by_fold(scalings).alias("features"), "role.*")
         neighbors = nearest_neighbors(points, data.width, max(self.ks), self.recall)
         scores = self._scores(neighbors, folds, data.n_classes)
         best_k = {fold: self.ks[scores[fold].best] for fold in folds}
 
         k_of_search = F.map_from_arrays(constant_array(folds, "int"), constant_array(best_k.values(), "int"))
         nearest = neighbors.where((F.col("part") == TEST) & (F.col("neighbor_rank") <= k_of_search[F.col("search")]))
-        predictions = mean_label(nearest) if data.n_classes is None else majority_vote(nearest)
-        models = {
-            fold: NeighborModel(data.with_rows(data.rows.where(F.col("fold") != fold)), k, scalings[fold])
-            for fold, k in best_k.items()
-        }
+        models = {fold: NeighborModel(data, k, scalings[fold], self.recall, fold) for fold, k in best_k.items()}
+        outputs = neighbor_outputs(nearest, data.n_classes)
         return Fitted(
             models,
-            predictions.select("row_id", F.col("search").alias("fold"), "label", "prediction"),
+            outputs.select("row_id", F.col("search").alias("fold"), *outputs.drop(*QUERY_KEY).columns),
             {fold: {"k": k} for fold, k in best_k.items()},
             {"inner_scores": inner_scores(data.spark, scores)},
         )

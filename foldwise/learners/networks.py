@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -16,7 +16,7 @@ from foldwise.operators.folds import INNER_FOLDS, FoldScheme
 from foldwise.session import small_frame
 from foldwise.training.minibatch import Fit, Recipe, train
 from foldwise.training.progress import UNSAVED, Progress
-from foldwise.training.shards import ShardedTable, Split
+from foldwise.training.shards import SHARD_ROWS, ShardedTable, Split
 
 TRAINING_LOSS = "fold int, epoch int, step_size double, loss double"
 FITS = "fold int, attempts int, first_step_size double, epochs int"
@@ -35,19 +35,19 @@ def _models(table: ShardedTable, fits: Mapping[int, Fit]) -> dict[int, NetworkMo
 
 @dataclass(frozen=True)
 class PlainNetwork(Learner):
-    """Trains one recipe on all training rows, until its epochs are over or its loss has stopped falling.
+    """Trains one recipe on all training rows.
 
-    ``scale`` names the kind of deviation to scale features by. Results repeat exactly for a given number of
-    shards, which follows the table and the cluster unless ``n_shards`` fixes it.
+    ``scale`` names the kind of deviation to scale features by. Each epoch averages shards of ``shard_rows`` rows;
+    larger ones learn more in an epoch, and smaller ones keep more cores busy. Every cluster gives the same result.
     """
 
     recipe: Recipe
     scale: int | None = None
-    n_shards: int | None = None
+    shard_rows: int = SHARD_ROWS
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
-        with ShardedTable(data, folds, scale=self.scale, n_shards=self.n_shards) as table:
-            fits = {fold: Fit(table, self.recipe, Split(fold), may_stop_early=True) for fold in folds}
+        with ShardedTable(data, folds, scale=self.scale, shard_rows=self.shard_rows) as table:
+            fits = {fold: Fit(table, self.recipe, Split(fold)) for fold in folds}
             train(table, list(fits.values()), progress)
         losses = [
             (fold, epoch, fit.step_size(epoch), finite_or_none(loss))
@@ -61,7 +61,7 @@ class PlainNetwork(Learner):
         }
         models = _models(table, fits)
         chosen = {fold: {"epochs": fit.epochs_run} for fold, fit in fits.items()}
-        return Fitted(models, score_held_out(data, models), chosen, reports)
+        return Fitted(models, score_held_out(table.data, models), chosen, reports)
 
 
 @dataclass(frozen=True)
@@ -69,60 +69,86 @@ class EarlyStoppedNetwork(Learner):
     """Chooses a recipe and an epoch count by mean validation loss over ``inner`` folds, then refits.
 
     All candidates share the same inner folds. The first candidate and the earliest epoch win ties, and a
-    candidate that has no finite loss never beats one that has.
+    candidate that has no finite loss never beats one that has. For ``scale`` and ``shard_rows`` see
+    :class:`PlainNetwork`. Searches that agree in these and in their inner folds can share every pass.
     """
 
     candidates: Sequence[Recipe]
     inner: FoldScheme = INNER_FOLDS
     scale: int | None = None
-    n_shards: int | None = None
+    shard_rows: int = SHARD_ROWS
+
+    @property
+    def team(self) -> Hashable:
+        return type(self), self.inner, self.scale, self.shard_rows
 
     def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
-        with ShardedTable(data, folds, self.inner, self.scale, self.n_shards) as table:
-            inner_folds = self.inner.validation_folds
-            trials = {
-                (number, fold): [Fit(table, recipe, Split(fold, inner_fold)) for inner_fold in inner_folds]
-                for number, recipe in enumerate(self.candidates)
-                for fold in folds
-            }
-            refits = {fold: _Follower(table, trials[0, fold]) for fold in folds} if self._refits_alongside() else {}
-            train(table, [*chain(*trials.values()), *refits.values()], progress)
-
-            curves = {fold: [_curves(trials[number, fold]) for number in range(len(self.candidates))] for fold in folds}
-            winners = {fold: first_least(np.array([curve.validation_loss for curve in curves[fold]])) for fold in folds}
-            recipes = {
-                fold: replace(self.candidates[number], epochs=curves[fold][number].best_epoch + 1)
-                for fold, number in winners.items()
-            }
-            if not refits:
-                for fold, recipe in recipes.items():
-                    proven_step = min(fit.step_factor for fit in trials[winners[fold], fold])
-                    refits[fold] = Fit(table, recipe, Split(fold), step_factor=proven_step)
-                train(table, list(refits.values()), progress)
-
-        chosen = {
-            fold: {"candidate_no": winners[fold], "hidden_layers": len(recipe.hidden), "epochs": recipe.epochs}
-            for fold, recipe in recipes.items()
-        }
-        summaries = [
-            (fold, number, len(recipe.hidden), str(recipe.optimizer), *_least_losses(curve), number == winners[fold])
+        return self.fit_team([self], data, folds, progress)[0]
+
+    @classmethod
+    def fit_team(
+        cls, members: Sequence[EarlyStoppedNetwork], data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED
+    ) -> list[Fitted]:
+        lead = members[0]
+        with ShardedTable(data, folds, lead.inner, lead.scale, lead.shard_rows) as table:
+            searches = [_Search(table, member.candidates, folds, lead.inner.validation_folds) for member in members]
+            train(table, [fit for search in searches for fit in search.first_fits()], progress)
+            train(table, [fit for search in searches for fit in search.choose()], progress)
+        return [search.outcome() for search in searches]
+
+
+class _Search:
+    """The fits of one :class:`EarlyStoppedNetwork`: the trials, and then the refit of each outer fold's winner."""
+
+    def __init__(
+        self, table: ShardedTable, candidates: Sequence[Recipe], folds: Sequence[int], inner_folds: Sequence[int]
+    ):
+        self._table, self._candidates, self._folds = table, candidates, folds
+        self._trials = {
+            (number, fold): [Fit(table, recipe, Split(fold, inner_fold)) for inner_fold in inner_folds]
+            for number, recipe in enumerate(candidates)
             for fold in folds
-            for number, (recipe, curve) in enumerate(zip(self.candidates, curves[fold]))
-        ]
+        }
+        # A refit can share the passes of the trials if the winner is known beforehand and the fits stay in step.
+        # That pays if the trials are the greater part of the work.
+        alongside = len(candidates) == 1 and not candidates[0].retries and len(inner_folds) > 1
+        self._refits = {fold: _Follower(table, self._trials[0, fold]) for fold in folds} if alongside else {}
+        self._curves, self._winners = {}, {}
+
+    def first_fits(self) -> list[Fit]:
+        return [*chain(*self._trials.values()), *self._refits.values()]
+
+    def choose(self) -> list[Fit]:
+        """Pick the winners from the finished trials, and give the refits that are still to be trained."""
+        for fold in self._folds:
+            self._curves[fold] = [_curves(self._trials[number, fold]) for number in range(len(self._candidates))]
+            self._winners[fold] = first_least(np.array([curve.validation_loss for curve in self._curves[fold]]))
+        if self._refits:
+            return []
+        for fold, number in self._winners.items():
+            proven_step = min(fit.step_factor for fit in self._trials[number, fold])
+            self._refits[fold] = Fit(self._table, self._winning_recipe(fold), Split(fold), proven_step)
+        return list(self._refits.values())
+
+    def outcome(self) -> Fitted:
+        chosen, summaries = {}, []
+        for fold, winner in self._winners.items():
+            recipe = self._winning_recipe(fold)
+            chosen[fold] = {"candidate_no": winner, "hidden_layers": len(recipe.hidden), "epochs": recipe.epochs}
+            summaries += [
+                (fold, number, len(tried.hidden), str(tried.optimizer), *_least_losses(curve), number == winner)
+                for number, (tried, curve) in enumerate(zip(self._candidates, self._curves[fold]))
+            ]
         reports = {
-            "loss_curves": loss_curves(data.spark, curves),
-            "candidates": small_frame(data.spark, summaries, CANDIDATES),
+            "loss_curves": loss_curves(self._table.spark, self._curves),
+            "candidates": small_frame(self._table.spark, summaries, CANDIDATES),
         }
-        models = _models(table, refits)
-        return Fitted(models, score_held_out(data, models), chosen, reports)
-
-    def _refits_alongside(self) -> bool:
-        """Whether the refit should share the passes of the search, rather than follow in as many again.
+        models = _models(self._table, self._refits)
+        return Fitted(models, score_held_out(self._table.data, models), chosen, reports)
 
-        That takes a winner that is known beforehand and fits that stay in step. It pays if the search is
-        the greater part of the work.
-        """
-        return len(self.candidates) == 1 and not self.candidates[0].retries and len(self.inner.validation_folds) > 1
+    def _winning_recipe(self, fold: int) -> Recipe:
+        number = self._winners[fold]
+        return replace(self._candidates[number], epochs=self._curves[fold][number].best_epoch + 1)
 
 
 class _Follower(Fit):

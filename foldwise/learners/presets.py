@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from foldwise.training.minibatch import Recipe
-from foldwise.training.updates import Adam, Momentum, StepSize
+from foldwise.training.updates import Adam, Momentum, Optimizer, StepSize
 
 # Two classes, one row at a time.
 BINARY_SHALLOW = Recipe(hidden=(100,), step=StepSize(0.01), batch_size=1, epochs=100)
@@ -37,12 +38,19 @@ DEPTH_SEARCH_STEPS = {"digits": StepSize(0.015), "mail": StepSize(0.0001)}
 OPTIMIZER_SEARCH_STEPS = {"digits": StepSize(0.02, 0.01), "mail": StepSize(0.03, 0.01)}
 
 
-def depth_grid(step: StepSize) -> tuple[Recipe, ...]:
-    """Networks with zero to five hidden layers."""
-    return tuple(Recipe(hidden, step, batch_size=20, epochs=100, logit_per_class=True) for hidden in DEPTHS)
+def depth_grid(
+    step: StepSize, depths: Iterable[Sequence[int]] = DEPTHS, batch_size: int = 20, epochs: int = 100
+) -> tuple[Recipe, ...]:
+    """Networks that differ in their hidden layers."""
+    return tuple(Recipe(tuple(hidden), step, batch_size, epochs, logit_per_class=True) for hidden in depths)
 
 
-def optimizer_grid(step: StepSize) -> tuple[Recipe, ...]:
-    """One network under two momentum and two Adam settings."""
-    network = Recipe((50, 10), step, batch_size=20, epochs=100, logit_per_class=True)
-    return tuple(replace(network, optimizer=optimizer) for optimizer in OPTIMIZERS)
+def optimizer_grid(
+    step: StepSize,
+    optimizers: Iterable[Optimizer] = OPTIMIZERS,
+    hidden: Sequence[int] = (50, 10),
+    batch_size: int = 20,
+    epochs: int = 100,
+) -> tuple[Recipe, ...]:
+    """One network under several optimizers."""
+    return tuple(Recipe(tuple(hidden), step, batch_size, epochs, one, logit_per_class=True) for one in optimizers)

@@ -3,13 +3,14 @@
 Every row belongs to the cell of its nearest pivot. The pivots come from a bounded sample and affect only
 speed: an exact search gives the same result for any pivots.
 
-Visiting another cell costs a shuffle, and pivots are broadcast, so a table is cut no finer than it takes to
-occupy the cluster and to fit a cell into a task. Each task then cuts its block into small cells of its own.
+Pivots are broadcast, so a table is cut into few cells, as long as each fits into a task. Each task then cuts its
+block into small cells of its own. Cells follow from the rows alone, and are the same on any cluster.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,9 +27,9 @@ from foldwise.operators.distances import (
     keep_nearest,
     squared_norms,
 )
-from foldwise.session import core_count
 
 MIN_CELLS = 4
+USUAL_CELLS = 32
 MAX_CELLS = 1 << 15
 MAX_PIVOT_BYTES = 32 << 20
 MAX_SAMPLE_BYTES = 64 << 20
@@ -48,12 +49,13 @@ _AXIS_ROWS = 512
 _SAMPLE_ROWS_PER_SUBCELL = 16
 _CALIBRATION_QUERIES = 512
 _PAIRS_PER_CHUNK = 1 << 20
+_ROWS_PER_CHUNK = 1024
 _RELATIVE_ERROR = 1e-10
 
 
 @dataclass(frozen=True, eq=False)
 class Cells:
-    """The cells of one search, numbered from ``first``. Pivots are kept relative to ``centre``.
+    """The cells of one space, numbered from ``first``. Pivots are kept relative to ``centre``.
 
     A query visits a cell whose border is within ``reach`` times its search radius. A reach of 1 misses
     nothing; a smaller one trades a few neighbours for many visits.
@@ -94,13 +96,27 @@ class Cells:
 
     def visits(self, points: np.ndarray, home: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's position and a cell that may hold rows within its squared distance ``limit``."""
-        radius = np.sqrt(limit * (1 + 1e-6) + ROUNDING_MARGIN) * self.reach
+        radius = self._radius(limit)
         pairs = [
             np.argwhere(self.gaps(points[chunk], home) <= radius[chunk, None]) + (chunk.start, self.first)
             for chunk in self.chunks(points)
         ]
         return tuple(np.concatenate(pairs).T)
 
+    def reaches(self, points: np.ndarray, homes: np.ndarray, cell: int, limit: np.ndarray) -> np.ndarray:
+        """Which points, from any homes, have one given cell among their :meth:`visits`."""
+        pivot, is_near = self.pivots[cell - self.first], np.empty(len(points), bool)
+        for start in range(0, len(points), _ROWS_PER_CHUNK):
+            some = slice(start, start + _ROWS_PER_CHUNK)
+            centred, own = points[some] - self.centre, self.pivots[homes[some] - self.first]
+            doubt = _RELATIVE_ERROR * (squared_norms(centred) + squared_norms(own) + pivot @ pivot)
+            beyond = squared_norms(centred - pivot) - squared_norms(centred - own) - doubt
+            is_near[some] = ~(beyond > 2 * np.sqrt(squared_norms(pivot - own)) * self._radius(limit[some]))
+        return is_near
+
+    def _radius(self, limit: np.ndarray) -> np.ndarray:
+        return np.sqrt(limit * (1 + 1e-6) + ROUNDING_MARGIN) * self.reach
+
     def _to_pivots(self, centred: np.ndarray) -> np.ndarray:
         """Squared distances to the pivots, less each point's own squared norm."""
         return squared_norms(self.pivots) - 2 * centred @ self.pivots.T
@@ -155,55 +171,55 @@ def block_search(queries: np.ndarray, candidates: np.ndarray, k: int, cells: Cel
 def _reach_for(recall: float, cells: Cells, sample: np.ndarray, k: int) -> float:
     """The least reach that finds the wanted share of true neighbours, judging by the sample.
 
-    Neighbours are missed across the borders of cells and again of their subcells, so each may miss half.
+    Neighbours are missed across the borders of cells and again of their subcells, so each may miss half. One
+    more query is taken to need the full reach, so the less the sample shows, the less is risked.
     """
-    n_queries = min(len(sample) // 3, _CALIBRATION_QUERIES)
-    if n_queries <= k:
-        return 1.0
-    queries, candidates = sample[-n_queries:], sample[:-n_queries]
-    search = BlockSearch(queries, candidates, k)
-    _, neighbor, distance = search.nearest(np.arange(n_queries), np.arange(len(candidates)), np.full(n_queries, np.inf))
-    wanted = cells.home(candidates[neighbor]).reshape(n_queries, k) - cells.first
-    gaps = [cells.gaps(query[None], home)[0, visit] for query, home, visit in zip(queries, cells.home(queries), wanted)]
-    radius = np.sqrt(distance.reshape(n_queries, k)[:, -1:] + ROUNDING_MARGIN)
-    return float(np.clip(np.quantile(gaps / radius, (1 + recall) / 2), 0.05, 1))
+    queries, candidates = np.split(sample[::-1], [min(len(sample) // 3, _CALIBRATION_QUERIES)])
+    needed = [np.ones(k)]
+    if len(queries):
+        search, limit = BlockSearch(queries, candidates, k), np.full(len(queries), np.inf)
+        _, neighbor, distance = search.nearest(np.arange(len(queries)), np.arange(len(candidates)), limit)
+        wanted = cells.home(candidates[neighbor]).reshape(len(queries), -1) - cells.first
+        radii = np.sqrt(distance.reshape(len(queries), -1)[:, -1] + ROUNDING_MARGIN)
+        for query, home, visit, radius in zip(queries, cells.home(queries), wanted, radii):
+            needed.append(cells.gaps(query[None], home)[0, visit] / radius)
+    return float(np.clip(np.quantile(np.concatenate(needed), (1 + recall) / 2), 0.05, 1))
 
 
 def plan_cells(
-    points: DataFrame, width: int, k: int, min_rows: int, max_rows: int, recall: float | None
+    points: DataFrame, sizes: Mapping[int, int], width: int, k: int, min_rows: int, max_rows: int, recall: float | None
 ) -> dict[int, Cells]:
-    """Cells for each ``search`` among the points, of a mean size within the given range if that is possible.
+    """Cells for each ``space`` among the points, of a mean size within the given range if that is possible.
 
-    All pivots together fit in ``MAX_PIVOT_BYTES``.
+    ``sizes`` has each space's number of candidates. All pivots together fit in ``MAX_PIVOT_BYTES``.
     """
-    sizes = dict(sorted(points.groupBy("search").agg(F.count_if("is_candidate")).collect()))
-    if not sizes:
-        return {}
     row_bytes = 8 * width * len(sizes)
     most_cells = max(min(MAX_CELLS, MAX_PIVOT_BYTES // row_bytes), 1)
     most_rows = max(min(MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES // row_bytes), 1)
-    rows_per_cell = np.clip(sum(sizes.values()) / (2 * core_count(points.sparkSession)), min_rows, max_rows)
-    n_cells = {search: min(max(math.ceil(n / rows_per_cell), MIN_CELLS), most_cells) for search, n in sizes.items()}
-    n_sampled = {search: min(SAMPLE_ROWS_PER_CELL * count, most_rows) for search, count in n_cells.items()}
+    rows_per_cell = np.clip(sum(sizes.values()) / USUAL_CELLS, min_rows, max_rows)
+    n_cells = {space: min(max(math.ceil(n / rows_per_cell), MIN_CELLS), most_cells) for space, n in sizes.items()}
+    n_sampled = {space: min(SAMPLE_ROWS_PER_CELL * count, most_rows) for space, count in n_cells.items()}
 
     draw, share = F.xxhash64("row_id") / 2.0**64 + 0.5, F.lit(0.0)
-    for search, n in sizes.items():
-        share = F.when(F.col("search") == search, n_sampled[search] / max(n, 1)).otherwise(share)
-    drawn = points.where(F.col("is_candidate") & (draw <= share)).select("search", "features", draw.alias("draw"))
-    table = drawn.orderBy("draw").limit(2 * sum(n_sampled.values())).toArrow()
-    searches, vectors = to_vector(table["search"]), to_matrix(table["features"], width)
+    for space, n in sizes.items():
+        share = F.when(F.col("space") == space, n_sampled[space] / max(n, 1)).otherwise(share)
+    drawn = points.where(F.col("is_candidate") & (draw <= share)).select("space", "features", draw.alias("draw"))
+    table = drawn.orderBy("draw", "space").limit(2 * sum(n_sampled.values())).toArrow()
+    spaces, vectors = to_vector(table["space"]), to_matrix(table["features"], width)
 
     planned, first = {}, 0
-    for search in sizes:
-        rows = vectors[searches == search]
+    for space in sizes:
+        rows = vectors[spaces == space]
         sample = rows[sorted({row.tobytes(): place for place, row in enumerate(rows)}.values())]
         with np.errstate(over="ignore", invalid="ignore"):
-            cells = _cluster(sample, n_cells[search])
+            cells = _cluster(sample, n_cells[space])
             reach = 1.0 if recall is None else _reach_for(recall, cells, sample, k)
         axes = None
-        if width >= MIN_SKETCHED_WIDTH and sizes[search] >= MIN_SKETCHED_ROWS:
+        if width >= MIN_SKETCHED_WIDTH and sizes[space] >= MIN_SKETCHED_ROWS:
             directions = np.linalg.svd(sample[:_AXIS_ROWS] - cells.centre, full_matrices=False).Vh
             axes = directions[: min(width // 4 - 1, MAX_SKETCH_AXES)]
-        planned[search] = replace(cells, first=first, reach=reach, axes=axes)
-        first += len(cells.pivots)
+        # Cells with close numbers share tiles and lanes, so they should lie close together.
+        pivots = cells.pivots[cells.pivots[:, np.ptp(cells.pivots, axis=0).argmax()].argsort()]
+        planned[space] = Cells(first, cells.centre, pivots, reach, axes)
+        first += len(pivots)
     return planned

@@ -37,15 +37,17 @@ def joined(parts: list[Pairs]) -> Pairs:
 
 
 def keep_nearest(pairs: Pairs, k: int, limit: np.ndarray) -> Pairs:
-    """Each query's first k pairs by distance and then candidate. Lowers its ``limit`` to the k-th distance."""
-    query, _, distance = pairs
-    is_near = distance <= limit[query]
-    query, candidate, distance = (column[is_near] for column in pairs)
+    """Each query's first k pairs by distance and then candidate. Lowers its ``limit`` to the k-th distance.
+
+    Any further columns of the pairs are carried along.
+    """
+    is_near = pairs[2] <= limit[pairs[0]]
+    query, candidate, distance, *more = (column[is_near] for column in pairs)
     order = np.lexsort((candidate, distance, query))
     rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
     kept, last = order[rank < k], order[rank == k - 1]
     limit[query[last]] = distance[last]
-    return query[kept], candidate[kept], distance[kept]
+    return tuple(column[kept] for column in (query, candidate, distance, *more))
 
 
 class _Bounds:

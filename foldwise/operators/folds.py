@@ -6,8 +6,8 @@ Fold sizes differ by at most one row, and never depend on how the rows are store
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class FoldScheme(ABC):
 
     def folded(self, data: DataSet) -> DataSet:
         """The data set with a ``fold`` column, as learners take it."""
-        return data.with_rows(self.assign(data))
+        return data.derived(self.assign(data), self)
 
     def assign_among(self, data: DataSet, subsets: Mapping[str, Column]) -> DataFrame:
         """Cut each named subset into folds of its own. Rows outside a subset get null in its column."""
@@ -119,9 +119,30 @@ OUTER_FOLDS = Shuffled(3, seed=1)
 INNER_FOLDS = Shuffled(3, seed=2)
 
 
+@dataclass(frozen=True, eq=False)
+class Nested(DataSet):
+    """A stored data set that knows each row's ``fold``, and its inner fold by each of ``schemes``.
+
+    The column ``nesting`` lists, scheme by scheme, the entries that :func:`with_inner_folds` gives for ``folds``.
+    """
+
+    folds: tuple[int, ...] = ()
+    schemes: tuple[FoldScheme | None, ...] = ()
+
+    def entries(self, scheme: FoldScheme | None) -> slice:
+        """Where in ``nesting`` a scheme's inner folds are."""
+        first = self.schemes.index(scheme) * len(self.folds)
+        return slice(first, first + len(self.folds))
+
+    def by_scheme(self, scheme: FoldScheme | None) -> DataFrame:
+        """The rows with the ``inner_folds`` of one scheme."""
+        own = F.slice("nesting", self.entries(scheme).start + 1, len(self.folds))
+        return self.rows.withColumn("inner_folds", own).drop("nesting")
+
+
 def unfolded(data: DataSet) -> DataSet:
-    """The data set ready for a fit on all rows, which holds out ``NO_FOLD``. Its rows are computed once."""
-    return data.with_rows(checkpoint(spread(data.rows)).withColumn("fold", F.lit(0)))
+    """The data set ready for a fit on all rows, which holds out ``NO_FOLD``."""
+    return replace(data.with_rows(data.rows.withColumn("fold", F.lit(0))), origin=data.origin and (data, NO_FOLD))
 
 
 def with_inner_folds(data: DataSet, folds: Sequence[int], scheme: FoldScheme | None) -> DataFrame:
@@ -139,6 +160,27 @@ def with_inner_folds(data: DataSet, folds: Sequence[int], scheme: FoldScheme | N
     return rows.withColumn("inner_folds", inner_folds).drop(*training)
 
 
+def nest(
+    data: DataSet, folds: Iterable[int], schemes: Iterable[FoldScheme | None], outer: FoldScheme | None = None
+) -> Nested:
+    """Prepare a data set for any number of learners. One that is prepared already is returned as it is.
+
+    The rows get their ``fold`` from ``outer``, or else must have one. Only keys are ranked, once for each
+    distinct scheme. The features then join them in a single shuffle, and are stored once.
+    """
+    folds, schemes = tuple(folds), tuple(dict.fromkeys([None, *schemes]))
+    if isinstance(data, Nested) and outer is None and data.folds == folds and set(schemes) <= set(data.schemes):
+        return data
+    keys = data.keys.drop("content")
+    keys = (outer.assign(data.with_rows(keys)) if outer else keys).withColumn("nesting", F.array().cast("array<int>"))
+    for scheme in schemes:
+        keys = with_inner_folds(data.with_rows(keys), folds, scheme)
+        keys = keys.withColumn("nesting", F.concat("nesting", "inner_folds")).drop("inner_folds")
+    keys = keys.select("row_id", "fold", "nesting").hint("shuffle_hash")
+    rows = checkpoint(spread(data.rows.drop("fold", "nesting")).join(keys, "row_id"))
+    return Nested(data.name, rows, data.width, data.n_classes, (data, (outer, folds)), folds, schemes)
+
+
 def per_outer_fold(nested: DataFrame, folds: Sequence[int]) -> DataFrame:
     """The result of :func:`with_inner_folds` with a row for each outer ``fold`` and its ``inner_fold``."""
     others = [name for name in nested.columns if name not in ("fold", "inner_folds")]

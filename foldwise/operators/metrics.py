@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import SCORE_DECIMALS
+from foldwise.session import checkpoint, partition_count
 
 
 def accuracy(predictions: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -38,6 +39,40 @@ def mean_loss(rows: DataFrame, keys: Sequence[str], loss: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_test"), F.avg(loss).alias("loss"))
 
 
+def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the curve that its ``score`` and 0/1 ``label`` make: a row for each distinct score.
+
+    Points are numbered from 0 by falling ``threshold``, and count the rows of each label strictly above it.
+    ``auc`` is the share of pairs of a 1 and a 0 in which the 1 scores higher, ties counting half.
+
+    The points of all curves are cut into even ranges. Running sums are taken within a range, and only one row
+    for each curve and range is summed across them, so a curve of any size is spread over the cluster.
+    """
+    # Adding zero turns -0 into 0.
+    points = scored.groupBy(*keys, (F.col("score") + 0.0).alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")
+    )
+    in_order = points.repartitionByRange(partition_count(points), *keys, F.desc("threshold"))
+    ranged = checkpoint(in_order.withColumns({"range": F.spark_partition_id(), "points": F.lit(1)}))
+    counts, curve = ("points", "ones", "zeros"), Window.partitionBy(*keys)
+
+    def sums_before(window: WindowSpec, suffix: str) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {f"{name}_{suffix}": F.sum(name).over(so_far) - F.col(name) for name in counts}
+
+    ranged = ranged.withColumns(sums_before(Window.partitionBy(*keys, "range").orderBy(F.desc("threshold")), "above"))
+    wins = F.sum(F.col("zeros") * (F.col("ones_above") + F.col("ones") / 2)).alias("wins")
+    ranges = ranged.groupBy(*keys, "range").agg(*(F.sum(name).alias(name) for name in counts), wins)
+    n_ones, n_zeros = F.sum("ones").over(curve), F.sum("zeros").over(curve)
+    all_wins = F.sum(F.col("wins") + F.col("ones_earlier").cast("double") * F.col("zeros")).over(curve)
+    auc = F.try_divide(all_wins, n_ones.cast("double") * n_zeros)
+    totals = {"n_positive": n_ones, "n_negative": n_zeros, "auc": auc}
+    ranges = ranges.withColumns(sums_before(curve.orderBy("range"), "earlier")).withColumns(totals).drop(*counts)
+    names = zip(counts, ("point_no", "true_positives", "false_positives"))
+    point_no, *positives = ((F.col(f"{name}_earlier") + F.col(f"{name}_above")).alias(total) for name, total in names)
+    return ranged.join(ranges, [*keys, "range"]).select(*keys, point_no, "threshold", *positives, *totals)
+
+
 def rank_algorithms(fold_scores: DataFrame, experiment: Sequence[str], baseline: str = "featureless") -> DataFrame:
     """Sum up the accuracy of each ``algorithm`` over its folds, and place it within its experiment.
 

@@ -1,27 +1,31 @@
 """The nearest-neighbour join, exact or approximate.
 
-Rows are shuffled by the cell of feature space that they lie in. Each query first searches its own cell,
-which bounds how far its k-th neighbour can be, and is then sent only to the cells that reach within that
-bound (after Lu, Shen, Chen and Ooi, VLDB 2012). No task emits more than k finds for a query, and no task
-holds more than a block of each side, however the rows are distributed.
+Candidates are packed into compressed blocks by the cell of feature space that they lie in, and queries into
+large tiles. Each query first searches its own cell, which bounds how far its k-th neighbour can be (after Lu,
+Shen, Chen and Ooi, VLDB 2012). A tile then gets only the blocks that reach within those bounds. They stream past
+it in lanes of many blocks, so a query is shuffled once for each lane and not for each cell that it visits. No
+task holds more than a tile and a block, or emits more than k finds for a query, however rows are distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.arrays import from_blobs, to_blobs, to_matrix, to_ragged_lists, to_vector
+from foldwise.arrays import pack_table, to_blobs, to_matrix, to_vector, unpack_table
 from foldwise.dataset import DataSet
 from foldwise.functions.numeric import constant_array
-from foldwise.operators.cells import OVERGROWN, Cells, block_search, plan_cells
-from foldwise.operators.distances import joined
+from foldwise.operators.cells import OVERGROWN, Cells, plan_cells
+from foldwise.operators.tiles import Searcher
 from foldwise.session import checkpoint, core_count
 from foldwise.workers import broadcast, settle_worker
 
@@ -29,96 +33,64 @@ from foldwise.workers import broadcast, settle_worker
 QUERY = ["search", "row_id", "part", "label"]
 QUERY_KEY = ["row_id", "search", "part"]
 
+# A task holds one block and one tile. Blocks are copied once for each tile, so larger tiles shuffle less.
 MAX_BLOCK_BYTES = 96 << 20
 MAX_BLOCK_ROWS = 1 << 20
+MAX_TILE_BYTES = 256 << 20
+BLOCKS_PER_LANE = 64
 ROWS_PER_CELL = 1024
 
-_MIN_QUERIES_PER_TASK = 256
-_USUAL_QUERIES_PER_TASK = 8192
+_MIN_QUERIES_PER_TILE = 256
+_BYTES_PER_FIND = 64
 _MAX_PARTITIONS = 1 << 18
 
-_QUERY_SCHEMA = "search int, row_id bigint, part int, label double"
-_PLACED = f"{_QUERY_SCHEMA}, is_query boolean, is_candidate boolean, cell int, vector binary"
-_FOUND = f"{_QUERY_SCHEMA}, found array<struct<distance: double, neighbor_id: bigint, neighbor_label: double>>"
-_FOUND_AT_HOME = f"{_FOUND}, home int, limit double, visits array<int>, vector binary"
+_POINT = "row_id bigint, label double, roles array<struct<search: int, part: int, is_candidate: boolean>>"
+_PLACED = f"{_POINT}, space int, is_query boolean, is_candidate boolean, cell int, vector binary"
+_FINDS = "found array<struct<role: int, distance: double, neighbor_id: bigint, neighbor_label: double>>"
+_FOUND = f"{_POINT}, {_FINDS}"
+_FOUND_AT_HOME = (
+    f"{_POINT}, space int, cell int, tile bigint, {_FINDS}, vector binary, limits array<double>, n_visits bigint, "
+    "lanes array<bigint>, wanted array<bigint>"
+)
+_ASKING = ["row_id", "label", "roles", "space", "cell", "vector"]
 
 
 @dataclass(frozen=True, eq=False)
-class _Blocks:
-    """The candidates, cut by ``cell`` and ``block`` into pieces of at most about ``max_rows``."""
+class _Tiling:
+    """Queries in the order of their cells, cut into tiles of ``size``. A busy cell is dealt over several by a hash."""
 
-    rows: DataFrame
-    per_cell: np.ndarray
-    max_rows: int
+    firsts: np.ndarray
+    n_queries: np.ndarray
+    size: int
 
+    @classmethod
+    def of(cls, planned: dict[int, Cells], n_queries: np.ndarray, size: int) -> _Tiling:
+        firsts, start = np.zeros_like(n_queries), 0
+        for cells in planned.values():
+            own = slice(cells.first, cells.first + len(cells.pivots))
+            firsts[own] = start + n_queries[own].cumsum() - n_queries[own]
+            start += -(-n_queries[own].sum() // size) * size
+        return cls(firsts, n_queries, size)
 
-@dataclass(frozen=True, eq=False)
-class _Searcher:
-    """What a task does with some queries and a block of candidates."""
-
-    cells: Broadcast[dict[int, Cells]]
-    blocks_per_cell: np.ndarray
-    k: int
-    rows_per_cell: int
-
-    def at_home(self, queries: pa.Table, block: pa.Table) -> pa.Table:
-        """Each query's finds in its own cell, and the cells that it has yet to visit."""
-        cells, vectors = self._unpack(queries)
-        found, limit = self._search(queries, vectors, block, cells)
-        home = queries["cell"][0].as_py()
-        query, cell = cells.visits(vectors, home, limit)
-        has_unseen_block = self.blocks_per_cell[cell] > (cell == home)
-        n_visits = np.bincount(query[has_unseen_block], minlength=len(queries))
-        onward = {
-            "home": queries["cell"],
-            "limit": limit,
-            "visits": to_ragged_lists(cell[has_unseen_block].astype(np.int32), n_visits),
-            "vector": to_blobs(vectors, where=n_visits > 0),
-        }
-        return pa.table({**{name: queries[name] for name in QUERY}, "found": found, **onward})
-
-    def away(self, queries: pa.Table, block: pa.Table) -> pa.Table:
-        """The finds of those visiting queries that find anything within their limit."""
-        cells, vectors = self._unpack(queries)
-        found, _ = self._search(queries, vectors, block, cells)
-        return queries.select(QUERY).append_column("found", found).filter(to_vector(found.value_lengths()) > 0)
-
-    def _unpack(self, queries: pa.Table) -> tuple[Cells, np.ndarray]:
-        cells = self.cells.value[queries["search"][0].as_py()]
-        return cells, from_blobs(queries["vector"], len(cells.centre))
-
-    def _search(self, queries: pa.Table, vectors: np.ndarray, block: pa.Table, cells: Cells):
-        block = block.sort_by("row_id")
-        candidates = from_blobs(block["vector"], vectors.shape[1])
-        same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
-        parts, limit, pairs = to_vector(queries["part"]), to_vector(queries["limit"]).copy(), []
-        with np.errstate(over="ignore", invalid="ignore"):
-            search = block_search(vectors, candidates, self.k, cells, self.rows_per_cell)
-            for part in np.unique(parts):
-                others = np.flatnonzero(to_vector(block["part"]) != part)
-                allowed = others[_first_copies(same_vector[others], self.k)]
-                pairs.append(search.nearest(np.flatnonzero(parts == part), allowed, limit))
-        query, candidate, distance = joined(pairs)
-        order = np.argsort(query, kind="stable")
-        finds = pa.StructArray.from_arrays(
-            [distance[order], *(to_vector(block[name])[candidate[order]] for name in ("row_id", "label"))],
-            ["distance", "neighbor_id", "neighbor_label"],
-        )
-        return to_ragged_lists(finds, np.bincount(query, minlength=len(queries))), limit
-
-
-def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the first k occurrences of each value."""
-    order = np.argsort(values, kind="stable")
-    return np.sort(order[np.arange(len(order)) - np.searchsorted(values[order], values[order]) < k])
+    @property
+    def n_tiles(self) -> int:
+        return max(int(-(-(self.firsts[-1] + self.n_queries[-1]) // self.size)), 1)
+
+    def of_query(self) -> Column:
+        place = _of_cell(self.firsts) + F.pmod(F.xxhash64("row_id"), _of_cell(self.n_queries))
+        return F.call_function("div", place, F.lit(self.size))
+
+    def of_cell(self) -> Column:
+        first, last = self.firsts // self.size, (self.firsts + self.n_queries - 1) // self.size
+        return F.when(_of_cell(self.n_queries) > 0, F.sequence(_of_cell(first), _of_cell(last)))
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Of equal rows in a part, only the k with the lowest ids can ever be chosen.
+    """Of equal rows in the same roles, only the k with the lowest ids can ever be chosen.
 
     Spark applies this limit within each task before the shuffle, so a huge group of copies does no harm.
     """
-    copies = Window.partitionBy(F.xxhash64("vector"), "cell", "part", "vector").orderBy("row_id")
+    copies = Window.partitionBy(F.xxhash64("vector"), "cell", "roles", "vector").orderBy("row_id")
     return candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
 
 
@@ -134,81 +106,122 @@ def _of_cell(values: np.ndarray) -> Column:
     return F.get(constant_array(values, "bigint"), F.col("cell"))
 
 
+def _dealt(rows: DataFrame, number: Column, count: int) -> DataFrame:
+    """Deal numbered pieces of heavy work to partitions in turn. A hash would leave some with none and some with two."""
+    n_partitions = min(max(count, 1), max(4 * core_count(rows.sparkSession), count // 8), _MAX_PARTITIONS)
+    return rows.withColumn("slot", (number % n_partitions).cast("int")).repartitionById(n_partitions, "slot")
+
+
 def _place(points: DataFrame, width: int, cells: Broadcast[dict[int, Cells]]) -> DataFrame:
     """Add each point's cell, and pack its features so that shuffles move them as one value."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
         for batch in batches:
-            searches, vectors = to_vector(batch["search"]), to_matrix(batch["features"], width)
+            spaces, vectors = to_vector(batch["space"]), to_matrix(batch["features"], width)
             homes = np.empty(len(batch), np.int32)
-            for search in np.unique(searches):
-                homes[searches == search] = cells.value[search].home(vectors[searches == search])
+            for space in np.unique(spaces):
+                homes[spaces == space] = cells.value[space].home(vectors[spaces == space])
             placed = batch.drop_columns("features").append_column("cell", pa.array(homes))
             yield placed.append_column("vector", to_blobs(vectors))
 
     return checkpoint(points.mapInArrow(place, _PLACED))
 
 
-def _cut_into_blocks(placed: DataFrame, n_candidates: np.ndarray, max_rows: int, k: int) -> _Blocks:
-    candidates = placed.where("is_candidate").select("row_id", "part", "label", "cell", "vector")
+def _pack(rows: pa.Table) -> pa.Table:
+    content = pack_table(rows.select(["row_id", "label", "roles", "vector"]).sort_by("row_id"))
+    return pa.table({"block": rows["block"][:1], "cell": rows["cell"][:1], "content": [content]})
+
+
+def _blocks(placed: DataFrame, n_candidates: np.ndarray, max_rows: int, k: int) -> tuple[DataFrame, np.ndarray]:
+    """The candidates in numbered blocks of at most about ``max_rows``, and the number of each cell's first block."""
+    candidates = placed.where("is_candidate").select("row_id", "label", "roles", "cell", "vector")
     if n_candidates.max() > max_rows:
         candidates = checkpoint(_without_surplus_copies(candidates, k))
         (n_candidates,) = _cell_sizes(candidates, len(n_candidates), "true")
     per_cell = -(-n_candidates // max_rows)
-    block = F.pmod(F.xxhash64("row_id"), _of_cell(np.maximum(per_cell, 1)))
-    return _Blocks(candidates.withColumn("block", block), per_cell, max_rows)
-
-
-def _meet(queries: DataFrame, n_queries: np.ndarray, blocks: _Blocks, search: Callable, schema: str) -> DataFrame:
-    """Run ``search`` on the queries and candidates that share a ``cell`` and ``block``.
-
-    The queries of a busy cell are salted into chunks, each of which gets its own copy of the block. Chunks
-    are small enough to occupy every core, and large enough to be worth that copy.
-    """
-    cores = core_count(queries.sparkSession)
-    largest = min(max(_USUAL_QUERIES_PER_TASK, blocks.max_rows // 6), blocks.max_rows)
-    n_chunks = -(-n_queries // min(max(int(n_queries @ blocks.per_cell) // cores, _MIN_QUERIES_PER_TASK), largest))
-    n_tasks = n_chunks * blocks.per_cell
-    total = max(int(n_tasks.sum()), 1)
-    n_partitions = min(total, max(4 * cores, total // 8), _MAX_PARTITIONS)
-
-    chunks = _of_cell(n_chunks)
-    task = _of_cell(n_tasks.cumsum() - n_tasks) + F.col("block") * chunks + F.col("chunk")
-    keys = task.alias("task"), (task % n_partitions).cast("int").alias("slot")
+    firsts = np.append(0, per_cell.cumsum())
+    block = _of_cell(firsts) + F.pmod(F.xxhash64("row_id"), _of_cell(np.maximum(per_cell, 1)))
+    grouped = _dealt(candidates.withColumn("block", block), F.col("block"), int(firsts[-1])).groupBy("slot", "block")
+    return checkpoint(grouped.applyInArrow(_pack, "block bigint, cell int, content binary")), firsts
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Sorted rows, cut wherever the task or the block changes. Queries have block -1."""
+    for batch in batches:
+        keys = np.stack([to_vector(batch["task"]), to_vector(batch["block"].fill_null(-1))])
+        starts = np.flatnonzero(np.diff(keys, prepend=-2).any(axis=0)).tolist()
+        for start, end in pairwise([*starts, len(batch)]):
+            yield *keys[:, start].tolist(), batch[start:end]
+
+
+def _stream(search: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    settle_worker()
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        queries, waiting = [], []
+        for run in runs:
+            if run[1] >= 0:
+                waiting.append(run)
+                break
+            queries.append(run[2])
+        blocks = ((number, unpack_table(rows["content"][0].as_buffer())) for _, number, rows in chain(waiting, runs))
+        queries = pa.Table.from_batches(queries).combine_chunks()
+        with np.errstate(over="ignore", invalid="ignore"):
+            answers = search(queries, blocks)
+        yield from answers.to_batches(4096)
 
-    def by_task(side: DataFrame) -> GroupedData:
-        return side.select("*", *keys).repartitionById(n_partitions, "slot").groupBy("slot", "task")
 
-    salted = queries.withColumn("chunk", F.pmod(F.hash("row_id"), chunks))
-    copied = blocks.rows.where(chunks > 0).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    paired = by_task(salted).cogroup(by_task(copied.toDF(*copied.columns)))
-    return paired.applyInArrow(lambda asking, block: search(asking, block) if len(asking) else pa.table({}), schema)
+def _meet(queries: DataFrame, blocks: DataFrame, shape: tuple[int, int], search: Callable, schema: str) -> DataFrame:
+    """Run ``search`` on the queries of each ``tile`` and ``lane``, with its blocks arriving one at a time."""
+    n_tiles, n_lanes = shape
+    both = queries.unionByName(blocks.select("tile", "lane", "block", "content"), allowMissingColumns=True)
+    tasks = _dealt(both.withColumn("task", F.col("lane") * n_tiles + F.col("tile")), F.col("task"), n_tiles * n_lanes)
+    return tasks.sortWithinPartitions("task", "block").mapInArrow(partial(_stream, search), schema)
 
 
-def _find(placed: DataFrame, n_queries: np.ndarray, blocks: _Blocks, searcher: _Searcher) -> DataFrame:
+def _find(placed: DataFrame, blocks: DataFrame, tiling: _Tiling, searcher: Searcher) -> DataFrame:
     """Lists of finds that together include every query's nearest neighbours."""
-    queries = placed.where("is_query").selectExpr(*QUERY, "cell", "vector", "0 AS block", "double('inf') AS `limit`")
-    first_blocks = _Blocks(blocks.rows.where("block = 0"), np.ones_like(blocks.per_cell), blocks.max_rows)
-    at_home = checkpoint(_meet(queries, n_queries, first_blocks, searcher.at_home, _FOUND_AT_HOME))
-
-    visitors = at_home.selectExpr(*QUERY, "home", "`limit`", "vector", "explode(visits) AS cell")
-    (n_visitors,) = _cell_sizes(visitors, len(n_queries), "true")
-    unseen_blocks = F.sequence(F.expr("bigint(cell = home)"), _of_cell(blocks.per_cell) - 1)
-    away = _meet(visitors.withColumn("block", F.explode(unseen_blocks)), n_visitors, blocks, searcher.away, _FOUND)
+    no_limits, lane = F.array_repeat(F.lit(np.inf), F.size("roles")).alias("limits"), F.lit(0).alias("lane")
+    queries = placed.where("is_query").select(*_ASKING, no_limits, tiling.of_query().alias("tile"), lane)
+    nearest = blocks.where(F.col("block") == _of_cell(searcher.first_blocks))
+    nearest = nearest.select("*", F.explode(tiling.of_cell()).alias("tile"), lane)
+    at_home = checkpoint(_meet(queries, nearest, (tiling.n_tiles, 1), searcher.at_home, _FOUND_AT_HOME))
+
+    visitors = at_home.select(*_ASKING, "limits", "tile", F.explode("lanes").alias("lane"))
+    # The planner underrates the size of a block and might broadcast them all.
+    wanted = at_home.select("tile", F.explode("wanted").alias("block")).join(blocks.hint("merge"), "block")
+    wanted = wanted.withColumn("lane", F.call_function("div", F.col("block"), F.lit(searcher.blocks_per_lane)))
+    shape = tiling.n_tiles, int(searcher.first_blocks[-1]) // searcher.blocks_per_lane + 1
+    away = _meet(visitors, wanted, shape, searcher.away, _FOUND)
     return checkpoint(at_home.select(away.columns).union(away))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
+    by_role = found.select("row_id", "label", "found", F.posexplode("roles").alias("place", "own"))
+    finds = F.filter("found", lambda find: find["role"] == F.col("place"))
     nearest_first = Window.partitionBy(*QUERY_KEY).orderBy(F.asc_nulls_last("distance"), "neighbor_id")
     rank = F.col("neighbor_rank")
     return (
-        found.select(*QUERY, F.inline_outer("found"))
+        by_role.select("own.search", "row_id", "own.part", "label", F.inline_outer(finds))
+        .drop("role")
         .withColumn("neighbor_rank", F.row_number().over(nearest_first))
         .where((rank <= k) & (F.col("neighbor_id").isNotNull() | (rank == 1)))
     )
 
 
+def _with_roles(points: DataFrame) -> DataFrame:
+    """Points in one form. Rows are compared only within their ``space``, and each space has its own cells."""
+    defaults = {"search": F.lit(0), "is_query": F.lit(True), "is_candidate": F.lit(True)}
+    points = points.withColumns({name: value for name, value in defaults.items() if name not in points.columns})
+    if "roles" not in points.columns:
+        role = "struct(int(search) AS search, int(part) AS part, is_candidate)"
+        points = points.withColumn("roles", F.array(F.expr(role)))
+    is_candidate = "array_contains(roles.is_candidate, true) AS is_candidate"
+    return points.selectExpr(
+        "bigint(row_id)", "double(label)", "roles", "int(search) AS space", "is_query", is_candidate, "features"
+    )
+
+
 def nearest_neighbors(
     points: DataFrame, width: int, k: int, recall: float | None = None, rows_per_cell: int | None = None
 ) -> DataFrame:
@@ -216,38 +229,39 @@ def nearest_neighbors(
 
     ``points`` has ``row_id``, ``features``, ``label`` and an integer ``part``, such as a fold. It may also
     have ``search``, to run a few independent searches at once, and the flags ``is_query`` and
-    ``is_candidate``, which default to true. Nearest means least squared Euclidean distance rounded to six
-    decimals, then lowest ``row_id``.
+    ``is_candidate``, which default to true. Searches over the very same features need only one row for each
+    point: give it ``roles``, a list with the ``search``, ``part`` and ``is_candidate`` that it has in each.
+    Nearest means least squared Euclidean distance rounded to six decimals, then lowest ``row_id``.
 
     The result has the columns ``QUERY``, ``neighbor_rank`` from 1, ``neighbor_id``, ``neighbor_label`` and
     ``distance``. A query without any candidate keeps one row, in which the last three are null.
 
     With ``recall``, only enough cells are visited to find about that share of the true neighbours.
-    Distances are still exact and every query still gets ``k`` neighbours.
+    Distances are still exact, every query still gets ``k`` neighbours, and every cluster gives the same ones.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    defaults = {"search": F.lit(0), "is_query": F.lit(True), "is_candidate": F.lit(True)}
-    complete = points.withColumns({name: value for name, value in defaults.items() if name not in points.columns})
-    points = complete.selectExpr(
-        "int(search)", "bigint(row_id)", "int(part)", "double(label)", "is_query", "is_candidate", "features"
-    )
+    spark, points = points.sparkSession, _with_roles(points)
 
-    # An exact search rules out few cells of wide rows, so those get large cells, to be shuffled fewer times.
+    # An exact search rules out few cells of wide rows, so those get large cells, which cost less to search.
     fits_a_block = max(min(MAX_BLOCK_BYTES // (8 * width), MAX_BLOCK_ROWS), 2)
     if rows_per_cell is None:
         rows_per_cell = min(ROWS_PER_CELL if recall else max(64 * width, ROWS_PER_CELL), fits_a_block // 2)
-    planned = plan_cells(points, width, k, rows_per_cell, fits_a_block // 2, recall)
-    n_cells = sum(len(of_search.pivots) for of_search in planned.values())
-    if not n_cells:
-        return _ranked(points.sparkSession.createDataFrame([], _FOUND), k)
-
-    with broadcast(points.sparkSession, planned) as cells:
+    spaces = sorted(points.groupBy("space").agg(F.count_if("is_candidate"), F.max(F.size("roles"))).collect())
+    if not spaces:
+        return _ranked(spark.createDataFrame([], _FOUND), k)
+    planned = plan_cells(points, {row[0]: row[1] for row in spaces}, width, k, rows_per_cell, fits_a_block // 2, recall)
+    n_cells = sum(len(of_space.pivots) for of_space in planned.values())
+    fits_a_tile = max(MAX_TILE_BYTES // (8 * width + _BYTES_PER_FIND * k * spaces[0][2]), 1)
+
+    with broadcast(spark, planned) as cells:
         placed = _place(points, width, cells)
         n_queries, n_candidates = _cell_sizes(placed, n_cells, "is_query", "is_candidate")
         block_rows = min(OVERGROWN * max(rows_per_cell, int(n_candidates.mean())), fits_a_block)
-        blocks = _cut_into_blocks(placed, n_candidates, block_rows, k)
-        return _ranked(_find(placed, n_queries, blocks, _Searcher(cells, blocks.per_cell, k, rows_per_cell)), k)
+        blocks, first_blocks = _blocks(placed, n_candidates, block_rows, k)
+        tile_rows = min(max(-(-int(n_queries.sum()) // core_count(spark)), _MIN_QUERIES_PER_TILE), fits_a_tile)
+        searcher = Searcher(cells, first_blocks, BLOCKS_PER_LANE, k, rows_per_cell)
+        return _ranked(_find(placed, blocks, _Tiling.of(planned, n_queries, tile_rows), searcher), k)
 
 
 def neighbors_in_other_folds(data: DataSet, k: int, recall: float | None = None) -> DataFrame:

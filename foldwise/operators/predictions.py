@@ -42,6 +42,13 @@ def with_labels(records: DataFrame, labels: DataFrame, how: str = "inner") -> Da
     """Add the ``label`` of the row that each record scored.
 
     Both sides grow with the data, so neither is forced into a broadcast. They reach the join straight
-    from a shuffle, which lets adaptive execution split the partition of a much-scored or null ``row_id``.
+    from a shuffle, which lets adaptive execution split the partition of a much-scored ``row_id``. Records
+    without one match nothing, so an outer join scatters them by their ``log_id``.
     """
-    return records.join(labels, ["data_set", "row_id"], how)
+    if how == "inner":
+        return records.join(labels, ["data_set", "row_id"])
+    scattered = records.withColumn("_key", F.coalesce("row_id", "log_id"))
+    known = labels.select(F.col("data_set").alias("_data_set"), F.col("row_id").alias("_row_id"), "label")
+    named_data_set = F.when(F.col("row_id").isNotNull(), F.col("data_set"))
+    matches = (named_data_set == F.col("_data_set")) & (F.col("_key") == F.col("_row_id"))
+    return scattered.join(known, matches, how).drop("_key", "_data_set", "_row_id")

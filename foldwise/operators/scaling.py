@@ -93,7 +93,7 @@ def fit_fold_scalings(data: DataSet, folds: Sequence[int], kind: int | None = PO
     """For each fold, the scaling of the rows outside it, all from one pass. No kind means no scaling."""
     if kind is None:
         return dict.fromkeys(folds)
-    moments = _moments_by_fold(data.rows, data.width)
+    moments = data.once("moments", lambda: _moments_by_fold(data.rows, data.width))
     return {
         fold: _pooled([part for other, part in moments.items() if other != fold], data.width, kind) for fold in folds
     }
@@ -108,13 +108,20 @@ def scaled_by_fold(scalings: Mapping[int, Scaling | None]) -> Column:
     return scaled
 
 
+def _with_label_last(data: DataSet) -> DataFrame:
+    return data.rows.withColumn("features", F.array_append("features", F.col("label")))
+
+
+def joint_scaling(data: DataSet) -> Scaling:
+    """The sample statistics of a whole data set's features and, in the last place, of its target."""
+    return data.once("joint scaling", lambda: fit_scaling(_with_label_last(data), data.width + 1))
+
+
 def standardized(data: DataSet, with_label: bool = False) -> DataSet:
     """Scale the features, and the target if asked, by the sample statistics of the whole data set."""
     if not with_label:
         scaling = fit_scaling(data.rows, data.width)
-        return data.with_rows(data.rows.withColumn("features", scaling.of_column(F.col("features"))))
-    joint = data.rows.withColumn("features", F.array_append("features", F.col("label")))
-    scaled = joint.withColumn("features", fit_scaling(joint, data.width + 1).of_column(F.col("features")))
-    return data.with_rows(
-        scaled.withColumns({"label": F.get("features", data.width), "features": F.slice("features", 1, data.width)})
-    )
+        return data.derived(data.rows.withColumn("features", scaling.of_column(F.col("features"))), "standardized")
+    scaled = _with_label_last(data).withColumn("features", joint_scaling(data).of_column(F.col("features")))
+    apart = {"label": F.get("features", data.width), "features": F.slice("features", 1, data.width)}
+    return data.derived(scaled.withColumns(apart), "standardized with label")

@@ -23,6 +23,16 @@ def mean_label(neighbors: DataFrame) -> DataFrame:
     return neighbors.groupBy(*QUERY).agg(F.avg("neighbor_label").alias("prediction"))
 
 
+def neighbor_outputs(neighbors: DataFrame, n_classes: int | None) -> DataFrame:
+    """Each query's ``prediction`` as its task requires. With two classes, ``score`` is the share of class 1."""
+    if n_classes is None:
+        return mean_label(neighbors)
+    if n_classes > 2:
+        return majority_vote(neighbors).drop("votes")
+    shares = mean_label(neighbors).withColumnRenamed("prediction", "score")
+    return shares.withColumn("prediction", threshold_class(F.col("score"), 0.5))
+
+
 def predictions_by_k(neighbors: DataFrame, max_k: int, n_classes: int | None) -> DataFrame:
     """Each query's ``prediction`` for every ``k`` up to ``max_k``, from running votes over one join.
 

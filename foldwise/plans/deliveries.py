@@ -1,52 +1,159 @@
 """Fitting on a source table, and applying the stored model to files that were delivered afterwards.
 
-The delivered rows played no part in scaling, tuning or fitting, so these are the most honest test scores.
+The delivered rows played no part in scaling, tuning or fitting, so these are the most honest test scores. A job
+that is run again uses its stored model, unless the table that it was fitted on has changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.learners import PenalisedLogistic
-from foldwise.learners.models import NeighborModel
-from foldwise.plans.steps import fit_and_store
-from foldwise.session import checkpoint
-from foldwise.sources.catalog import load_data_set
-from foldwise.sources.lines import POSITION, good_lines, parse_labelled_lines
-from foldwise.sources.models import load_model, save_models
+from foldwise.dataset import DataSet, digest_of
+from foldwise.experiments import Trial, compare
+from foldwise.functions.numeric import SCORE_DECIMALS, finite_or_null
+from foldwise.learners import NearestNeighbors, PenalisedLogistic
+from foldwise.learners.models import NeighborModel, StandardizedModel
+from foldwise.operators.folds import NO_FOLD, RoundRobin
+from foldwise.operators.reshape import stack
+from foldwise.operators.scaling import joint_scaling, standardized
+from foldwise.plans.comparisons import Learners, regression_learners
+from foldwise.plans.neighbors import NEIGHBOR_COUNTS
+from foldwise.plans.prepare import row_accounts
+from foldwise.plans.steps import current_model
+from foldwise.session import checkpoint, concurrently, small_frame
+from foldwise.sources.catalog import REGRESSION_SOURCES, SOURCES, load_data_set
+from foldwise.sources.lines import POSITION, bad_lines, good_lines, parse_labelled_lines
+from foldwise.sources.models import is_current, load_model, save_models
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import read_table
+from foldwise.training.progress import Progress
+
+__all__ = ["classify_delivered_digits", "classify_delivered_mail", "predict_delivered_targets", "rank_delivered_mail"]
 
-__all__ = ["classify_delivered_digits", "classify_delivered_mail"]
+WINNER = "algorithm string, cv_mse double, chosen map<string, double>"
 
 
 def classify_delivered_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every good line of the delivered mail files with a logistic regression tuned on the mail table.
 
-    Stores the model ``mail``; a later run finds it there and only scores.
+    Stores the model ``mail``.
     """
     outputs = Outputs.of_job(spark, "classify_delivered_mail", output_dir)
-    if not outputs.table("models").exists():
-        fit_and_store(outputs, PenalisedLogistic(), load_data_set(spark, data_dir, "mail"))
-    scored = load_model(outputs, "mail").transform(_delivered(spark, data_dir, "mail"))
+    model = current_model(outputs, PenalisedLogistic(), load_data_set(spark, data_dir, "mail"))
+    scored = model.transform(good_lines(_delivered(spark, data_dir, "mail")))
     return scored.select(*POSITION, "label", "score", "prediction")
 
 
 def classify_delivered_digits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, recall: float | None = None
 ) -> DataFrame:
     """Classify every good line of the delivered digit files by a vote of its ``k`` nearest valid scans.
 
-    Stores the scans with ``k`` as the model ``digits``.
+    Stores the scans with ``k`` as the model ``digits``. Neighbours are exact unless ``recall`` is given.
     """
     outputs = Outputs.of_job(spark, "classify_delivered_digits", output_dir)
-    save_models(outputs, {"digits": NeighborModel(load_data_set(spark, data_dir, "digits"), k)})
-    classified = load_model(outputs, "digits").transform(_delivered(spark, data_dir, "digits"))
+    save_models(outputs, {"digits": NeighborModel(load_data_set(spark, data_dir, "digits"), k, recall=recall)})
+    classified = load_model(outputs, "digits").transform(good_lines(_delivered(spark, data_dir, "digits")))
     return classified.select(*POSITION, "label", "prediction")
 
 
+def rank_delivered_mail(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ks: Sequence[int] = NEIGHBOR_COUNTS,
+    n_folds: int = 5,
+    recall: float | None = None,
+) -> DataFrame:
+    """Rank the delivered mails by the share of spam among their nearest known mails, for review in that order.
+
+    The number of neighbours ``k`` is tuned as in ``grid_search_knn``. Mails with equal scores share a ``place``.
+    Without any known mail all results are null. Stores the model ``mail``, the ``ranked`` mails and a
+    ``quarantine`` of bad lines.
+    """
+    outputs = Outputs.of_job(spark, "rank_delivered_mail", output_dir)
+    known, lines = load_data_set(spark, data_dir, "mail"), _delivered(spark, data_dir, "mail")
+    outputs.table("quarantine").replace(bad_lines(lines))
+    if not known.n_rows:
+        save_models(outputs, {})
+        nulls = "int(NULL) AS k", "double(NULL) AS score", "int(NULL) AS prediction", "bigint(NULL) AS place"
+        return outputs.table("ranked").replace(good_lines(lines).selectExpr(*POSITION, *nulls))
+
+    model = current_model(outputs, NearestNeighbors(tuple(ks), RoundRobin(n_folds), recall=recall), known)
+    scored = checkpoint(model.transform(good_lines(lines)).select(*POSITION, "score", "prediction"))
+    # A share of k votes has at most k + 1 values, so the window and the broadcast hold no more rows than that.
+    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
+    places = scored.groupBy("score").count().select("score", (ahead + 1).alias("place"))
+    ranked = scored.join(F.broadcast(places), "score", "left").withColumn("k", F.lit(model.k))
+    return outputs.table("ranked").replace(ranked.select(*POSITION, "k", "score", "prediction", "place"))
+
+
+def _keep_best_regressor(outputs: Outputs, raw: DataSet, learners: Learners) -> None:
+    """Compare the learners, and store the best one refitted on all rows. Does nothing if that is stored already."""
+    trained_on = digest_of(raw.fingerprint, learners)
+    if is_current(outputs, trained_on):
+        return
+    data = standardized(raw, with_label=True)
+    errors = compare(outputs.within("comparison"), {raw.name: Trial(lambda: data, learners)}, run="kept")
+    means = errors.groupBy("algorithm").agg(F.avg(F.coalesce("mse", F.lit(math.nan)))).collect()
+    ranking = sorted((round(mse, SCORE_DECIMALS), name, mse) for name, mse in means if math.isfinite(mse))
+    models, winners = {}, []
+    for _, algorithm, mse in ranking[:1]:
+        fitted = learners[algorithm].fit(data, Progress(outputs.within("training")))
+        models[raw.name] = StandardizedModel(fitted.model, joint_scaling(raw))
+        winners.append((algorithm, mse, fitted.chosen.get(NO_FOLD, {})))
+    is_winner = F.col("algorithm").isin([winner[0] for winner in winners]).alias("is_winner")
+    reports = {
+        "errors": errors.select("data_set", "fold", "algorithm", "mse", is_winner),
+        "winner": small_frame(outputs.spark, winners, WINNER),
+    }
+    save_models(outputs, models, reports, trained_on)
+
+
+def predict_delivered_targets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall: float | None = None
+) -> DataFrame:
+    """Predict burnt area and noise level for the delivered files, each with the best regressor for its table.
+
+    The learners of ``compare_regression_learners`` compete by mean error over the folds, ``cv_mse``; the first in
+    the alphabet wins ties. Predictions are in the target's own unit, and null if they are not finite or nothing
+    could be learned. Stores ``predictions``, ``quarantine`` and ``row_accounts``, and in a folder for each data set
+    the refitted model, the ``winner`` with its settings, and all learners' ``errors``.
+    """
+    outputs = Outputs.of_job(spark, "predict_delivered_targets", output_dir)
+
+    def predict(name: str) -> tuple[DataFrame, DataFrame]:
+        own, lines = outputs.within(name), _delivered(spark, data_dir, name)
+        _keep_best_regressor(own, load_data_set(spark, data_dir, name), regression_learners(recall))
+        algorithm, cv_mse, _ = own.table("winner").read(WINNER).first() or (None, None, None)
+        rows, prediction = good_lines(lines), F.lit(None).cast("double")
+        if algorithm:
+            rows, prediction = load_model(own, name).transform(rows), F.col("prediction")
+        results = {
+            "target": F.col("label"),
+            "algorithm": F.lit(algorithm).cast("string"),
+            "cv_mse": F.lit(cv_mse).cast("double"),
+            "prediction": finite_or_null(F.expm1(prediction) if SOURCES[name].task.log_target else prediction),
+        }
+        return rows.withColumns(results).select(*POSITION, *results), bad_lines(lines).drop("data_set")
+
+    outcomes = concurrently(spark, [partial(predict, name) for name in REGRESSION_SOURCES])
+    predicted, bad = (stack(dict(zip(REGRESSION_SOURCES, frames)), "data_set") for frames in zip(*outcomes))
+    columns = [*POSITION, "data_set", "target", "algorithm", "cv_mse", "prediction"]
+    writes = [
+        partial(outputs.table("predictions").replace, predicted.select(columns)),
+        partial(outputs.table("quarantine").replace, bad),
+        partial(outputs.report, {"row_accounts": row_accounts(spark, data_dir, REGRESSION_SOURCES)}),
+    ]
+    return concurrently(spark, writes)[0]
+
+
 def _delivered(spark: SparkSession, data_dir: str, data_set: str) -> DataFrame:
-    """The good lines with a ``row_id``. The checkpoint keeps the ids the same if tasks are run again."""
+    """The parsed lines with a ``row_id``. The checkpoint keeps the ids the same if tasks are run again."""
     parsed = parse_labelled_lines(read_table(spark, data_dir, "file_lines"), data_set)
-    return good_lines(checkpoint(parsed.withColumn("row_id", F.monotonically_increasing_id())))
+    return checkpoint(parsed.withColumn("row_id", F.monotonically_increasing_id()))

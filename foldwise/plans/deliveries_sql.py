@@ -1,9 +1,10 @@
-"""The neighbour vote on delivered digits, in DuckDB SQL, by brute force."""
+"""The neighbour votes on delivered digits and mails, in DuckDB SQL, by brute force."""
 
 from __future__ import annotations
 
-from foldwise.plans.ingest_sql import INGEST_DIGIT_FILES
-from foldwise.plans.shared_sql import DIGITS
+from foldwise.plans.ingest_sql import INGEST_DIGIT_FILES, INGEST_MAIL_FILES
+from foldwise.plans.neighbors_sql import GRID_SEARCH_KNN
+from foldwise.plans.shared_sql import DIGITS, MAIL
 
 CLASSIFY_DELIVERED_DIGITS = f"""
     WITH delivered AS MATERIALIZED ({INGEST_DIGIT_FILES}),
@@ -15,3 +16,15 @@ CLASSIFY_DELIVERED_DIGITS = f"""
         QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY distance, row_id) <= 5)
     SELECT file_id, line_no, digit AS label, prediction FROM votes GROUP BY file_id, line_no, digit, prediction
     QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY count(*) DESC, prediction) = 1"""
+
+RANK_DELIVERED_MAIL = f"""
+    WITH delivered AS MATERIALIZED ({INGEST_MAIL_FILES}),
+    best AS MATERIALIZED (SELECT min(k) AS k FROM ({GRID_SEARCH_KNN}) WHERE is_best),
+    votes AS (
+        SELECT file_id, line_no, k, label FROM delivered, best, ({MAIL}) known
+        QUALIFY row_number() OVER (
+            PARTITION BY file_id, line_no
+            ORDER BY round(list_distance(delivered.features, known.features) ** 2, 6), row_id) <= k)
+    SELECT file_id, line_no, k, avg(label) AS score, (score > 0.5)::INT AS prediction,
+           rank() OVER (ORDER BY avg(label) DESC) AS place
+    FROM votes GROUP BY file_id, line_no, k"""

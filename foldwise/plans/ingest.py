@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,17 +126,15 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.infer_column_types(read_table(spark, data_dir, "file_lines"), separators)
 
 
-def _load_images(outputs: Outputs, files: DataFrame) -> DataFrame:
-    images = outputs.table("images")
-    with cached(unpack_shards(images.without_stored(files, ["shard_id"]))) as chunks:
+def _load_images(outputs: Outputs, files: DataFrame, incremental: bool) -> DataFrame:
+    images, skipped = outputs.table("images"), outputs.table("skipped_images")
+    with cached(unpack_shards(images.without_stored(files, ["shard_id"]) if incremental else files)) as chunks:
         pictures = decode_images(chunks)
         unreadable = chunks.where(F.col("reason").isNotNull()).select("shard_id", "reason")
-        set_aside = [
-            partial(outputs.table("quarantine").replace, unreadable),
-            partial(outputs.table("skipped_images").append_new, unknown_labels(chunks), ["shard_id", "image_no"]),
-        ]
+        skip = partial(skipped.append_new, keys=["shard_id", "image_no"]) if incremental else skipped.replace
+        set_aside = [partial(outputs.table("quarantine").replace, unreadable), partial(skip, unknown_labels(chunks))]
         concurrently(outputs.spark, set_aside)
-        images.append(pictures)
+        (images.append if incremental else images.replace)(pictures)
     return images.read(pictures.schema)
 
 
@@ -148,15 +146,15 @@ def ingest_image_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     again, since a missing file may have arrived.
     """
     outputs = Outputs.of_job(spark, "ingest_image_files", output_dir)
-    return _load_images(outputs, read_table(spark, data_dir, "image_files"))
+    return _load_images(outputs, read_table(spark, data_dir, "image_files"), incremental=True)
 
 
 def load_image_set(data_dir: str, outputs: Outputs) -> DataSet:
-    """Load the binary picture files into a job's outputs, and present them as a data set.
+    """Load the binary picture files into a job's outputs, in place of earlier ones, and present them as a data set.
 
     ``row_id`` follows the order of shards and of pictures within them, and ``row_key`` names the picture.
     """
-    images = _load_images(outputs, read_table(outputs.spark, data_dir, "image_files"))
+    images = _load_images(outputs, read_table(outputs.spark, data_dir, "image_files"), incremental=False)
     chunk, place = F.floor(F.col("image_no") / IMAGES_PER_CHUNK), F.col("image_no") % IMAGES_PER_CHUNK
     chunked = images.withColumn("chunk", chunk)
 
@@ -174,6 +172,20 @@ def load_image_set(data_dir: str, outputs: Outputs) -> DataSet:
     return DataSet("images", rows, IMAGE_SIDE**2, n_classes=10)
 
 
+def image_accounts(outputs: Outputs) -> DataFrame:
+    """How many pictures :func:`load_image_set` accepted, and how many it skipped for a 'bad_label'.
+
+    Nobody knows how many pictures an unreadable shard holds, so reasons that begin with 'shard_' count shards.
+    """
+    reasons = [
+        outputs.table("images").read().select(F.lit("accepted").alias("reason")),
+        outputs.table("skipped_images").read().select(F.lit("bad_label")),
+        outputs.table("quarantine").read().select(F.concat(F.lit("shard_"), "reason")),
+    ]
+    rows = reduce(DataFrame.union, reasons).select(F.lit("images").alias("data_set"), "reason")
+    return rows.groupBy("data_set", "reason").agg(F.count("*").alias("n_rows"))
+
+
 def digit_file_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the valid scans as headerless files, half of them gzip, and return what the folder reads as.
 

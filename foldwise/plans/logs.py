@@ -33,6 +33,7 @@ __all__ = [
     "optimizer_ranking",
     "prediction_accuracy",
     "regression_scores",
+    "roc_curves",
 ]
 
 MODEL = ["run_id", "fold", "algorithm"]
@@ -85,6 +86,12 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mean_loss(_scored(spark, data_dir, ["digits"], "scores"), MODEL, loss)
 
 
+def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and false alarms of each logged spam classifier at every threshold, and the area under that curve."""
+    scored = _scored(spark, data_dir, ["mail"], "scores")
+    return metrics.roc_points(scored.withColumn("score", F.get("scores", 0)), MODEL)
+
+
 def algorithm_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each experiment's classifiers by mean test accuracy, and count their wins over the baseline."""
     return metrics.rank_algorithms(prediction_accuracy(spark, data_dir), ["run_id", "data_set"])

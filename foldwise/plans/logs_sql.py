@@ -105,3 +105,16 @@ OPTIMIZER_RANKING = f"""
     FROM (FROM ({EXPLODE_CURVES}) WHERE set_name = 'validation' AND loss IS NOT NULL AND epoch IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY bundle_id ORDER BY loss, epoch) = 1)
     GROUP BY data_set, opt_facet"""
+
+ROC_CURVES = f"""
+    SELECT run_id, fold, algorithm, point_no, threshold, true_positives, false_positives,
+           (sum(ones) OVER curve)::BIGINT AS n_positive, (sum(zeros) OVER curve)::BIGINT AS n_negative,
+           sum(zeros * (true_positives + ones / 2)) OVER curve / nullif(n_positive * n_negative, 0) AS auc
+    FROM (SELECT *, row_number() OVER falling - 1 AS point_no,
+                 (sum(ones) OVER falling - ones)::BIGINT AS true_positives,
+                 (sum(zeros) OVER falling - zeros)::BIGINT AS false_positives
+          FROM (SELECT run_id, fold, algorithm, scores[1] + 0 AS threshold,
+                       count(*) FILTER (label = 1) AS ones, count(*) FILTER (label = 0) AS zeros
+                FROM ({SCORED_RECORDS}) WHERE data_set = 'mail' GROUP BY ALL)
+          WINDOW falling AS (PARTITION BY run_id, fold, algorithm ORDER BY threshold DESC))
+    WINDOW curve AS (PARTITION BY run_id, fold, algorithm)"""

@@ -59,10 +59,18 @@ def _with_faults(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def row_accounts(spark: SparkSession, data_dir: str, data_sets: Iterable[str]) -> DataFrame:
-    """How many rows of the sources behind some data sets are accepted, and how many fail for each reason."""
-    sources = dict.fromkeys("digits" if name in DIGIT_PAIRS else name for name in data_sets)
-    reasons = stack({name: _with_faults(spark, data_dir, name).select("reason") for name in sources}, "data_set")
-    return reasons.fillna({"reason": "accepted"}).groupBy("data_set", "reason").agg(F.count("*").alias("n_rows"))
+    """For each data set, how many rows of its source are 'accepted' and how many are left out for each reason.
+
+    A digit pair leaves out the valid scans of all other digits as 'other_class'.
+    """
+    reasons = {}
+    for name in data_sets:
+        verdict = F.lit("accepted")
+        if name in DIGIT_PAIRS:
+            verdict = F.when(F.col("digit").isin(*DIGIT_PAIRS[name]), verdict).otherwise("other_class")
+        rows = _with_faults(spark, data_dir, "digits" if name in DIGIT_PAIRS else name)
+        reasons[name] = rows.select(F.coalesce("reason", verdict).alias("reason"))
+    return stack(reasons, "data_set").groupBy("data_set", "reason").agg(F.count("*").alias("n_rows"))
 
 
 def validate_data_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from foldwise.dataset import DataSet
+from foldwise.dataset import DataSet, digest_of
 from foldwise.learners import Fitted, Learner
-from foldwise.operators.folds import OUTER_FOLDS
+from foldwise.operators.folds import OUTER_FOLDS, nest
 from foldwise.operators.reshape import stack
 from foldwise.session import concurrently
-from foldwise.sources.models import save_models
+from foldwise.sources.models import is_current, load_model, save_models
 from foldwise.sources.store import Outputs
 from foldwise.training.progress import Progress
 
@@ -32,13 +33,26 @@ def fit_and_store(outputs: Outputs, learner: Learner, *data_sets: DataSet) -> St
         report: stack({name: fitted.reports[report].drop("fold") for name, fitted in fits.items()}, "data_set")
         for report in fits[data_sets[0].name].reports
     }
-    save_models(outputs, {name: fitted.model for name, fitted in fits.items()}, reports)
+    models = {name: fitted.model for name, fitted in fits.items()}
+    save_models(outputs, models, reports, _trained_on(learner, *data_sets))
     return Stored(fits, reports)
 
 
+def _trained_on(learner: Learner, *data_sets: DataSet) -> str:
+    return digest_of(learner, [(data.name, data.fingerprint) for data in data_sets])
+
+
+def current_model(outputs: Outputs, learner: Learner, data: DataSet) -> Model:
+    """The stored model of a data set. It is fitted first if there is none, or the rows or the settings have changed."""
+    if not is_current(outputs, _trained_on(learner, data)):
+        fit_and_store(outputs, learner, data)
+    return load_model(outputs, data.name)
+
+
 def cross_predict_and_store(outputs: Outputs, learner: Learner, data: DataSet) -> DataFrame:
     """Predict each of three folds from the other two. Stores the reports, and the models as ``fold_0`` etc."""
     progress = Progress(outputs.within(f"training/{data.name}"))
-    fitted = learner.fit_folds(OUTER_FOLDS.folded(data), OUTER_FOLDS.validation_folds, progress)
+    nested = nest(data, OUTER_FOLDS.validation_folds, [learner.inner], OUTER_FOLDS)
+    fitted = learner.fit_folds(nested, nested.folds, progress)
     save_models(outputs, {f"fold_{fold}": model for fold, model in fitted.models.items()}, fitted.reports)
     return fitted.predictions

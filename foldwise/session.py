@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BYTES_PER_PARTITION = 64 << 20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +38,7 @@ def build_session(
     app_name: str = "foldwise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The library also runs in any other session."""
+    use_one_blas_thread()
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -84,15 +86,26 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _stored_bytes(spark: SparkSession, source: JavaObject) -> int:
+    """The size of what a leaf of a plan reads. A checkpoint is measured, since it only inherits an estimate."""
+    if source.nodeName() != "LogicalRDD":
+        return int(str(source.stats().sizeInBytes()))
+    location = source.rdd().getCheckpointFile()
+    if location.isEmpty():
+        return 0
+    files, path = hadoop_path(spark, location.get())
+    return files.getContentSummary(path).getLength()
+
+
 def partition_count(frame: DataFrame) -> int:
     """How many partitions to shuffle a frame into, where heavy work follows.
 
-    Adaptive execution would go by bytes and leave cores idle. This is the session's number, but at least one
-    for each core, and no more than the frame's estimated megabytes.
+    The number grows with the bytes that the frame reads, so a task's share does not. Adaptive execution would
+    leave cores idle on a small table, so there is at least one for each core.
     """
-    spark = frame.sparkSession
-    megabytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20
-    return max(min(int(spark.conf.get("spark.sql.shuffle.partitions")), megabytes), core_count(spark))
+    spark, sources = frame.sparkSession, frame._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(_stored_bytes(spark, sources.apply(place)) for place in range(sources.size()))
+    return max(n_bytes // BYTES_PER_PARTITION, core_count(spark))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -100,26 +113,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(partition_count(rows), "row_id")
 
 
-@contextmanager
-def _one_blas_thread() -> Iterator[None]:
-    """Keep the OpenBLAS in NumPy's wheels to one thread for a block. With any other build, does nothing.
+def use_one_blas_thread() -> None:
+    """Keep this process's OpenBLAS to one thread. Call it once at start-up; with any other BLAS it does nothing.
 
     Between passes the training loops multiply small matrices. Its threads spin after each product, and with
     several loops at work that takes more processor time than the training itself.
     """
-    blas = ctypes.CDLL(lapack_lite.__file__)
-    set_threads = getattr(blas, "scipy_openblas_set_num_threads64_", lambda count: None)
-    before = getattr(blas, "scipy_openblas_get_num_threads64_", lambda: 1)()
-    set_threads(1)
-    try:
-        yield
-    finally:
-        set_threads(before)
+    getattr(ctypes.CDLL(lapack_lite.__file__), "scipy_openblas_set_num_threads64_", lambda count: None)(1)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with _one_blas_thread(), ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

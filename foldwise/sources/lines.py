@@ -24,8 +24,8 @@ POSITION = ["file_id", "line_no"]
 # The reason of a line with nothing on it. Such lines are neither loaded nor quarantined.
 BLANK = "blank"
 
-# Each header is copied this many times, so that the lines of one file can meet it in as many tasks.
-HEADER_COPIES = 16
+# A header is copied once for every so many lines of its file, so a huge file meets it in many tasks.
+LINES_PER_HEADER_COPY = 4096
 
 
 @dataclass(frozen=True)
@@ -115,10 +115,10 @@ def parse_labelled_lines(file_lines: DataFrame, data_set: str) -> DataFrame:
 
 
 def _with_headers(lines: DataFrame, headers: DataFrame, file_key: Sequence[str], how: str) -> DataFrame:
-    """Join lines to their file's header, salted by line number."""
-    copies = headers.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HEADER_COPIES - 1))))
-    salted = lines.withColumn("_copy", F.pmod("line_no", F.lit(HEADER_COPIES)))
-    return salted.join(copies, [*file_key, "_copy"], how).drop("_copy")
+    """Join lines to their file's header, a stretch of lines at a time."""
+    salted = lines.withColumn("_stretch", F.call_function("div", F.col("line_no"), F.lit(LINES_PER_HEADER_COPY)))
+    copies = salted.select(*file_key, "_stretch").distinct().join(headers, list(file_key))
+    return salted.join(copies, [*file_key, "_stretch"], how).drop("_stretch")
 
 
 def _panel_fields(line: Column) -> Column:

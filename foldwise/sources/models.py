@@ -1,21 +1,26 @@
 """Storing fitted models as tables, and loading them again.
 
 ``model_layers`` has a row for each layer of each network, ``model_rows`` the training rows of neighbour
-models, and ``models`` the rest: each model's kind, task and input scaling.
+models, and ``models`` the rest: each model's kind, task and input scaling. A model from
+``pyspark.ml`` is kept beside them, in its own format. ``models`` is written last.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.dataset import DataSet
-from foldwise.learners.models import ConstantModel, NeighborModel, NetworkModel
+from foldwise.learners.models import ConstantModel, NeighborModel, NetworkModel, StandardizedModel, VectorModel
 from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import Scaling
 from foldwise.session import concurrently, small_frame
@@ -23,13 +28,17 @@ from foldwise.sources.store import Outputs
 from foldwise.sources.tables import SCHEMAS
 from foldwise.training.network import Conv, Dense, Network, conv_layer
 
+log = logging.getLogger(__name__)
+
 # A stored network is collected and sent to every task, so its size is checked first.
 MAX_STORED_WEIGHTS = 1 << 24
 
 MODELS = (
-    "model_name string, kind string, n_classes int, width int, k int, value double, "
-    "mean array<double>, deviation array<double>"
+    "model_name string, kind string, n_classes int, width int, k int, value double, mean_label double, "
+    "mean array<double>, deviation array<double>, joint_mean array<double>, joint_deviation array<double>, "
+    "recall double, without_fold int, stored_as string, trained_on string"
 )
+MODEL_ROWS = "model_name string, row_id bigint, features array<double>, label double, fold int"
 
 
 def read_network(layers: DataFrame, name: str, width: int) -> tuple[Network, np.ndarray]:
@@ -66,53 +75,101 @@ def read_classifier(layers: DataFrame, name: str, width: int) -> NetworkModel:
     return NetworkModel(network, weights, max(network.n_outputs, 2))
 
 
-def _description(name: str, model: Model) -> tuple:
+def _core(model: Model) -> Model:
+    """The model within any that only convert its features."""
+    return _core(model.model) if isinstance(model, (StandardizedModel, VectorModel)) else model
+
+
+def _description(model: Model) -> dict[str, object]:
+    if isinstance(model, StandardizedModel):
+        joint = {"joint_mean": model.scaling.mean, "joint_deviation": model.scaling.deviation}
+        return _description(model.model) | joint
+    if isinstance(model, VectorModel):
+        return _description(model.model)
     if isinstance(model, ConstantModel):
-        return name, "constant", model.n_classes, None, None, model.value, None, None
+        return {"kind": "constant", "n_classes": model.n_classes, "value": model.value, "mean_label": model.mean}
     if isinstance(model, NeighborModel):
-        kind, width, k = "neighbors", model.training.width, model.k
+        search = {"k": model.k, "recall": model.recall, "without_fold": model.without_fold}
+        own = {"kind": "neighbors", "width": model.training.width, **search}
     elif isinstance(model, NetworkModel):
-        kind, width, k = "network", model.network.width, None
+        own = {"kind": "network", "width": model.network.width}
     else:
-        raise TypeError(f"a {type(model).__name__} cannot be stored as tables; use its own save method")
-    scaling = (None, None) if model.scaling is None else (model.scaling.mean, model.scaling.deviation)
-    return name, kind, model.n_classes, width, k, None, *scaling
-
-
-def save_models(outputs: Outputs, models: Mapping[str, Model], reports: Mapping[str, DataFrame] | None = None) -> None:
-    """Store models under their names, in place of earlier ones, along with any small report tables."""
-    spark = outputs.spark
-    tables = {**(reports or {}), "models": small_frame(spark, map(_description, models, models.values()), MODELS)}
-    layers = [
-        (name, number, "conv" if isinstance(layer, Conv) else "dense", layer.n_in, layer.n_out, *values)
-        for name, model in models.items()
-        if isinstance(model, NetworkModel)
-        for number, (layer, values) in enumerate(zip(model.network.layers, model.layers))
-    ]
+        return {"kind": "pyspark.ml", "stored_as": f"estimator-{uuid.uuid4().hex}"}
+    return {**own, "n_classes": model.n_classes, **(vars(model.scaling) if model.scaling else {})}
+
+
+def save_models(
+    outputs: Outputs,
+    models: Mapping[str, Model],
+    reports: Mapping[str, DataFrame] | None = None,
+    trained_on: str | None = None,
+) -> None:
+    """Store models under their names, in place of earlier ones, along with any small report tables.
+
+    ``trained_on`` may name the rows and settings, for :func:`is_current`. Neighbour models of one data set share
+    its stored rows. A foreign model that cannot write itself is left out, with a warning.
+    """
+    spark, tables, writes = outputs.spark, dict(reports or {}), []
+    descriptions, layers, owners = [], [], {}
+    for name, wrapped in models.items():
+        model, fields = _core(wrapped), _description(wrapped)
+        if isinstance(model, NetworkModel):
+            for number, (layer, values) in enumerate(zip(model.network.layers, model.layers)):
+                kind = "conv" if isinstance(layer, Conv) else "dense"
+                layers.append((name, number, kind, layer.n_in, layer.n_out, *values))
+        elif isinstance(model, NeighborModel):
+            fields["stored_as"] = owners.setdefault(model.training, name)
+        elif isinstance(model, MLWritable):
+            writes.append(partial(PipelineModel([model]).save, f"{outputs.path}/{fields['stored_as']}"))
+        elif not isinstance(model, ConstantModel):
+            log.warning("model '%s' is not stored: a %s cannot write itself", name, type(model).__name__)
+            continue
+        descriptions.append({**fields, "model_name": name, "trained_on": trained_on})
     if layers:
         tables["model_layers"] = small_frame(spark, layers, SCHEMAS["model_layers"])
-    writes = [partial(outputs.report, tables)]
-    training = {
-        name: model.training.rows.select("row_id", "features", F.col("label").cast("double"))
-        for name, model in models.items()
-        if isinstance(model, NeighborModel)
-    }
-    if training:
-        writes.append(partial(outputs.table("model_rows").replace, stack(training, "model_name")))
-    concurrently(spark, writes)
+    if owners:
+        rows = stack({name: data.rows for data, name in owners.items()}, "model_name")
+        writes.append(partial(outputs.table("model_rows").replace, rows.to(StructType.fromDDL(MODEL_ROWS))))
+
+    if (layers or owners) and outputs.table("models").exists():
+        # Or else a stop now would leave the old descriptions with the new weights.
+        outputs.report({"models": small_frame(spark, [], MODELS)})
+    concurrently(spark, [partial(outputs.report, tables), *writes])
+    names = StructType.fromDDL(MODELS).names
+    outputs.report({"models": small_frame(spark, [tuple(map(fields.get, names)) for fields in descriptions], MODELS)})
+
+
+def is_current(outputs: Outputs, trained_on: str) -> bool:
+    """Whether the stored models come from the rows and settings of that name."""
+    return not outputs.table("models").read(MODELS).where(F.col("trained_on") == trained_on).isEmpty()
+
+
+def _restore(outputs: Outputs, stored: Row) -> Model:
+    scaling = None if stored.mean is None else Scaling(np.array(stored.mean), np.array(stored.deviation))
+    if stored.kind == "constant":
+        model = ConstantModel(stored.value, stored.n_classes, stored.mean_label)
+    elif stored.kind == "neighbors":
+        rows = outputs.table("model_rows").read(MODEL_ROWS).where(F.col("model_name") == stored.stored_as)
+        training = DataSet(stored.model_name, rows.drop("model_name"), stored.width, stored.n_classes)
+        model = NeighborModel(training, stored.k, scaling, stored.recall, stored.without_fold)
+    elif stored.kind == "network":
+        layers = outputs.table("model_layers").read(SCHEMAS["model_layers"])
+        model = NetworkModel(*read_network(layers, stored.model_name, stored.width), stored.n_classes, scaling)
+    else:
+        model = VectorModel(PipelineModel.load(f"{outputs.path}/{stored.stored_as}").stages[0])
+    if stored.joint_mean is None:
+        return model
+    return StandardizedModel(model, Scaling(np.array(stored.joint_mean), np.array(stored.joint_deviation)))
+
+
+def load_models(outputs: Outputs) -> dict[str, Model]:
+    """All the models that one call of :func:`save_models` stored, by name."""
+    return {stored.model_name: _restore(outputs, stored) for stored in outputs.table("models").read(MODELS).collect()}
 
 
 def load_model(outputs: Outputs, name: str) -> Model:
     """A model that :func:`save_models` stored, ready to score other tables."""
-    is_named = F.col("model_name") == name
-    stored = outputs.table("models").read().where(is_named).first()
+    stored = outputs.table("models").read(MODELS).where(F.col("model_name") == name).first()
     if stored is None:
         raise ValueError(f"there is no stored model '{name}'")
-    if stored.kind == "constant":
-        return ConstantModel(stored.value, stored.n_classes)
-    scaling = None if stored.mean is None else Scaling(np.array(stored.mean), np.array(stored.deviation))
-    if stored.kind == "neighbors":
-        rows = outputs.table("model_rows").read().where(is_named)
-        return NeighborModel(DataSet(name, rows, stored.width, stored.n_classes), stored.k, scaling)
-    network, weights = read_network(outputs.table("model_layers").read(), name, stored.width)
-    return NetworkModel(network, weights, stored.n_classes, scaling)
+    return _restore(outputs, stored)

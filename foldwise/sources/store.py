@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from foldwise.session import concurrently, hadoop_path, shared_folder
 
-# An upserted table is rewritten in one piece once this many commits would have to be merged to read it.
+# An upserted table is rewritten in one piece once this many commits would have to be merged to read it, and
+# the later ones are together as large as the first. So a row is rewritten only each time the table doubles.
 COMPACT_AFTER = 16
 
 
@@ -123,18 +124,27 @@ class MergedTable(StoredTable):
         super().__init__(spark, path)
         self.merge = merge
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        return self.merge(super().read(schema))
+    def read(
+        self, schema: StructType | str | None = None, select: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows. ``select`` may pick some keys, and only their rows are then merged."""
+        rows = super().read(schema)
+        return self.merge(select(rows) if select else rows)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply one batch of changes, unless that batch has been applied already."""
         if self._holds(batch):
             return
-        if len(self._current()) < COMPACT_AFTER:
+        current = self._current()
+        if len(current) < COMPACT_AFTER or sum(map(self._size, current[1:])) < self._size(current[0]):
             self._write(self.merge(changes), False, batch)
         else:
             self._write(self.merge(super().read(changes.schema).unionByName(changes)), True, batch)
 
+    def _size(self, commit: Commit) -> int:
+        files, path = hadoop_path(self.spark, f"{self.path}/{commit.folder}")
+        return files.getContentSummary(path).getLength()
+
 
 class Outputs:
     """A folder of stored tables."""

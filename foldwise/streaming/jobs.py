@@ -24,6 +24,7 @@ from foldwise.plans.ingest import mail_rows
 from foldwise.plans.logs import readable_records
 from foldwise.plans.prepare import all_mails
 from foldwise.plans.stored_models import stored_classifier
+from foldwise.session import cached
 from foldwise.sources import lines
 from foldwise.sources.catalog import CLASSIFICATION_SOURCES, SOURCES, load_labels
 from foldwise.sources.store import Outputs
@@ -161,12 +162,14 @@ def stream_hourly_accuracy(
 ) -> DataFrame:
     """Track each logged classifier's accuracy by UTC hour. A late record counts in its own hour, once.
 
-    The labelled tables are read from ``label_dir`` if given. Stores ``hourly_counts``.
+    The labelled tables are read from ``label_dir`` if given. They are read once, and kept ready for the join
+    of every batch. Stores ``hourly_counts``.
     """
     outputs = Outputs.of_job(spark, "stream_hourly_accuracy", output_dir)
     key = ["hour_start", "data_set", "algorithm"]
     hourly = outputs.merged_table("hourly_counts", _summed_by(*key))
     labels = load_labels(spark, label_dir or data_dir, CLASSIFICATION_SOURCES)
+    labels = labels.repartition("data_set", "row_id").sortWithinPartitions("data_set", "row_id")
     seconds = F.unix_seconds("logged_at")
     records = (
         readable_records(stream_table(spark, data_dir, "prediction_log", files_per_batch), CLASSIFICATION_SOURCES)
@@ -181,7 +184,8 @@ def stream_hourly_accuracy(
         n_correct = F.when(F.col("prediction") == F.col("label"), F.col("count")).otherwise(0)
         hourly.upsert(votes.select(*key, F.col("count").alias("n_test"), n_correct.alias("n_correct")), batch)
 
-    run_stream(records, outputs, [add_counts], interval=interval)
+    with cached(labels):
+        run_stream(records, outputs, [add_counts], interval=interval)
     return hourly.read(HOURLY_COUNTS).withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
 
 
@@ -205,8 +209,8 @@ def stream_training_progress(
         losses.upsert(rows, batch)
         # Candidates are numbered as they start, so this range lets the scan pass over finished searches.
         first, last = rows.agg(F.min("candidate_id"), F.max("candidate_id")).first()
-        nearby = losses.read(SCHEMAS["loss_log"]).where(F.col("candidate_id").between(F.lit(first), F.lit(last)))
-        touched = nearby.join(rows.select(curves.FIT).distinct(), curves.FIT, "left_semi")
+        is_nearby, fits = F.col("candidate_id").between(F.lit(first), F.lit(last)), rows.select(curves.FIT).distinct()
+        touched = losses.read(SCHEMAS["loss_log"], lambda kept: kept.where(is_nearby).join(fits, curves.FIT, "semi"))
         progress.upsert(curves.fit_progress(touched).withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
     validation = stream_table(spark, data_dir, "loss_log", files_per_batch).where(curves.is_validation())

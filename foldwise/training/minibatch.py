@@ -26,16 +26,6 @@ log = logging.getLogger(__name__)
 
 PRECISION = np.float32
 
-# Small shards run several epochs in a pass, so that a task is worth starting. They report their weights
-# after each of those epochs, which limits how many it can be for a large network.
-BATCHES_PER_PASS = 700
-MAX_EPOCHS_PER_PASS = 5
-MAX_WEIGHTS_PER_PASS = 250_000
-
-# A fit that may stop early has converged once this many epochs together lower its loss by less than this.
-PATIENCE = 10
-LEAST_GAIN = 0.005
-
 # A classifier has collapsed if, after this many epochs, it makes half the errors of a constant guess or more.
 GRACE_EPOCHS = 5
 RETRY_STEP_FACTOR = 0.5
@@ -51,7 +41,10 @@ class Recipe:
     ``channels`` puts convolutions before the ``hidden`` dense layers. ``summed`` adds the gradients of a
     batch instead of averaging them. ``logit_per_class`` gives two classes two outputs rather than one. A
     fit that diverges or collapses starts afresh, up to ``retries`` times: with a smaller step, unless it was
-    too short for the step to be blamed.
+    too short for the step to be blamed. If every attempt fails, the one with the least loss counts.
+
+    Every epoch is run, unless ``patience`` is set: a fit then ends once that many epochs together have lowered
+    its training loss by less than ``least_gain``.
     """
 
     hidden: tuple[int, ...] = ()
@@ -65,6 +58,8 @@ class Recipe:
     logit_per_class: bool = False
     retries: int = 0
     seed: int = 1
+    patience: int | None = None
+    least_gain: float = 0.005
 
     def __post_init__(self) -> None:
         if min(self.batch_size, self.epochs, *self.hidden, *self.channels) < 1:
@@ -74,37 +69,38 @@ class Recipe:
 class Fit:
     """One network in training on one split.
 
-    Row e of ``losses`` holds the mean subtrain and validation loss after e + 1 epochs. ``recent`` holds the
-    weights after each epoch of the last pass, and ``weights`` those that the fit would end with now.
+    Row e of ``losses`` holds the mean subtrain and validation loss after e + 1 epochs. ``latest`` holds the
+    weights after ``epochs_run`` epochs, and ``weights`` those that the fit would end with now. The ``spare``
+    fields hold the best of the attempts that failed.
     """
 
-    SAVED = ("attempt", "step_factor", "epochs_run", "weights", "recent", "memory", "losses", "is_done")
+    SAVED = (
+        *("attempt", "step_factor", "epochs_run", "weights", "latest", "memory", "losses", "is_done"),
+        *("spare_step_factor", "spare_weights", "spare_losses"),
+    )
 
-    def __init__(
-        self, table: ShardedTable, recipe: Recipe, split: Split, may_stop_early: bool = False, step_factor: float = 1.0
-    ):
-        self.recipe, self.split, self.may_stop_early = recipe, split, may_stop_early
+    def __init__(self, table: ShardedTable, recipe: Recipe, split: Split, step_factor: float = 1.0):
+        self.recipe, self.split = recipe, split
         self.loss, n_outputs = loss_for(table.n_classes, recipe.logit_per_class)
         self.network = Network.of_shape(table.width, (*recipe.hidden, n_outputs), recipe.channels, recipe.bias)
         self.sizes = table.sizes(split)
-        worthwhile = BATCHES_PER_PASS * recipe.batch_size * table.n_shards // table.n_rows
-        self.pace = max(min(worthwhile, MAX_WEIGHTS_PER_PASS // self.network.n_weights, MAX_EPOCHS_PER_PASS), 1)
+        self.spare_step_factor, self.spare_weights, self.spare_losses = 1.0, np.empty(0, PRECISION), np.empty((0, 2))
         self._start(0, step_factor)
 
     def _start(self, attempt: int, step_factor: float) -> None:
         self.attempt, self.step_factor, self.epochs_run, self.is_done = attempt, step_factor, 0, False
-        self.weights = self.network.random_weights(self.random()).astype(PRECISION)
-        self.recent, self.losses = self.weights[None], np.empty((0, 2))
+        self.weights = self.latest = self.network.random_weights(self.random()).astype(PRECISION)
+        self.losses = np.empty((0, 2))
         self.memory = np.zeros((self.recipe.optimizer.n_memories, len(self.weights)), PRECISION)
 
     def __getstate__(self) -> dict:
-        """Tasks work from ``recent``, so ``weights`` need not be sent to them."""
-        return {**vars(self), "weights": None}
+        """Tasks work from ``latest``, so the other weights need not be sent to them."""
+        return {**vars(self), "weights": None, "spare_weights": None}
 
     @property
-    def epochs_ahead(self) -> int:
-        """How many epochs the next pass runs. The last pass only measures."""
-        return min(self.pace, self.recipe.epochs - self.epochs_run)
+    def has_epochs_left(self) -> bool:
+        """Whether the next pass trains. The last one only measures."""
+        return self.epochs_run < self.recipe.epochs
 
     def random(self, *occasion: int) -> np.random.Generator:
         """Randomness that depends on nothing but this fit, so retried tasks and resumed jobs repeat it."""
@@ -115,98 +111,104 @@ class Fit:
         return self.recipe.step.at(epoch) * self.step_factor
 
     def measure(self, shard: Shard, features: np.ndarray) -> np.ndarray:
-        """For each recent epoch: the two loss sums, then the subtrain errors of the fit and of a constant guess."""
-        totals = np.zeros((len(self.recent) if self.epochs_run else 0, 4))
-        for number, positions in enumerate(shard.rows(self.split)):
-            rows, labels = features[positions], shard.labels[positions]
-            for total, weights in zip(totals, self.recent):
-                outputs = self.network.outputs(weights, rows)
-                total[number] = self.loss.value(outputs.astype(np.float64), labels).sum()
-                if number == 0 and self.recipe.retries and self.loss != Squared():
-                    total[2] = np.count_nonzero(predicted_class(outputs) != labels)
-                    total[3] = len(rows) - np.bincount(labels.astype(int)).max(initial=0)
+        """For the latest epoch: the two loss sums, then the subtrain errors of the fit and of a constant guess."""
+        totals = np.zeros(4)
+        for number, positions in enumerate(shard.rows(self.split) if self.epochs_run else ()):
+            outputs, labels = self.network.outputs(self.latest, features[positions]), shard.labels[positions]
+            totals[number] = self.loss.value(outputs.astype(np.float64), labels).sum()
+            if number == 0 and self.recipe.retries and self.loss != Squared():
+                totals[2] = np.count_nonzero(predicted_class(outputs) != labels)
+                totals[3] = len(labels) - np.bincount(labels.astype(int)).max(initial=0)
         return totals
 
-    def absorb(self, measured: np.ndarray, changes: np.ndarray, memory: np.ndarray) -> None:
-        """Take in a pass, which measured the recent epochs and then ran the next ones."""
-        for weights, totals in zip(self.recent, measured):
-            self._close_epoch(weights, totals[:2])
-            if self._has_failed(*totals[2:]) and self.attempt < self.recipe.retries:
-                was_brief = len(self.losses) < GRACE_EPOCHS and np.isfinite(self.losses[-1, 0])
-                self._start(self.attempt + 1, self.step_factor * (1 if was_brief else RETRY_STEP_FACTOR))
-                return
-            if self.is_done:
-                return
-        self.recent, self.memory = self.recent[-1] + changes, memory
-        self.epochs_run += len(changes)
+    def absorb(self, measured: np.ndarray, change: np.ndarray, memory: np.ndarray) -> None:
+        """Take in a pass, which measured the latest epoch and then ran the next."""
+        if self.epochs_run:
+            self._close_epoch(measured[:2])
+            if self._has_failed(*measured[2:]):
+                if self.attempt < self.recipe.retries:
+                    self._try_again()
+                    return
+                if self.is_done and _final_loss(self.spare_losses) < _final_loss(self.losses):
+                    self.step_factor, self.weights = self.spare_step_factor, self.spare_weights
+                    self.losses, self.epochs_run = self.spare_losses, len(self.spare_losses)
+        if not self.is_done:
+            self.latest, self.memory, self.epochs_run = self.latest + change, memory, self.epochs_run + 1
 
     def is_worth_keeping(self, epoch: int) -> bool:
         """Whether the weights of a measured epoch replace the earlier ones. Those of a diverged one do not."""
         return bool(np.isfinite(self.losses[epoch, 0]))
 
-    def _close_epoch(self, weights: np.ndarray, loss_sums: np.ndarray) -> None:
+    def _close_epoch(self, loss_sums: np.ndarray) -> None:
         self.losses = np.vstack([self.losses, loss_sums / [size or np.nan for size in self.sizes]])
-        subtrain, epoch = self.losses[:, 0], len(self.losses) - 1
-        if self.is_worth_keeping(epoch):
-            self.weights = weights
-        has_converged = self.may_stop_early and subtrain[:-PATIENCE].min(initial=np.inf) - subtrain.min() < LEAST_GAIN
-        if has_converged or not np.isfinite(subtrain[epoch]) or epoch + 1 == self.recipe.epochs:
-            self.recent, self.epochs_run, self.is_done = self.recent[:0], epoch + 1, True
+        subtrain, patience = self.losses[:, 0], self.recipe.patience
+        if self.is_worth_keeping(len(subtrain) - 1):
+            self.weights = self.latest
+        gain = subtrain[:-patience].min(initial=np.inf) - subtrain.min() if patience else np.inf
+        self.is_done = bool(gain < self.recipe.least_gain or not np.isfinite(subtrain[-1]) or not self.has_epochs_left)
+
+    def _try_again(self) -> None:
+        if _final_loss(self.losses) < _final_loss(self.spare_losses):
+            self.spare_step_factor, self.spare_weights, self.spare_losses = self.step_factor, self.weights, self.losses
+        was_brief = len(self.losses) < GRACE_EPOCHS and np.isfinite(self.losses[-1, 0])
+        self._start(self.attempt + 1, self.step_factor * (1 if was_brief else RETRY_STEP_FACTOR))
 
     def _has_failed(self, n_errors: float, n_errors_of_guessing: float) -> bool:
         has_had_time = self.is_done or len(self.losses) >= GRACE_EPOCHS
         return not np.isfinite(self.losses[-1, 0]) or (has_had_time and n_errors > n_errors_of_guessing / 2)
 
 
-def _batches(fits: Sequence[Fit], shard: Shard, epoch: int) -> np.ndarray:
-    """Row positions for an epoch of the pass, by batch, fit and row. Shorter epochs are padded with -1."""
+def _final_loss(losses: np.ndarray) -> float:
+    """The subtrain loss of the weights that an attempt ends with."""
+    return np.append(np.inf, losses[np.isfinite(losses[:, 0]), 0])[-1]
+
+
+def _batches(fits: Sequence[Fit], shard: Shard) -> np.ndarray:
+    """Row positions for the next epoch, by batch, fit and row. Shorter epochs are padded with -1."""
     size = fits[0].recipe.batch_size
-    orders = [
-        fit.random(fit.epochs_run + epoch + 1, shard.number).permutation(shard.rows(fit.split)[0]) for fit in fits
-    ]
+    orders = [fit.random(fit.epochs_run + 1, shard.number).permutation(shard.rows(fit.split)[0]) for fit in fits]
     positions = np.full((len(fits), math.ceil(max(map(len, orders)) / size), size), -1)
     for padded, order in zip(positions, orders):
         padded.flat[: len(order)] = order
     return positions.swapaxes(0, 1)
 
 
-def _run_epochs(fits: Sequence[Fit], shard: Shard, features: np.ndarray, offsets: np.ndarray):
-    """Train fits that share a recipe side by side. Gives each one's weights after every epoch, and its memory.
+def _run_epoch(fits: Sequence[Fit], shard: Shard, features: np.ndarray, offsets: np.ndarray):
+    """Train fits that share a recipe side by side. Gives each one's weights and memory after the epoch.
 
     A fit's rows start at its offset in ``features``, whose last row is all zero and serves as padding.
     """
+    if not fits[0].has_epochs_left:
+        return [(fit.latest, fit.memory) for fit in fits]
     recipe, network, loss = fits[0].recipe, fits[0].network, fits[0].loss
-    weights = np.stack([fit.recent[-1] for fit in fits])
+    weights = np.stack([fit.latest for fit in fits])
     memory, gradient = np.stack([fit.memory for fit in fits], axis=1), np.zeros_like(weights)
     parts, gradient_parts = network.parts(weights), network.parts(gradient)
-    history = np.empty((len(fits), fits[0].epochs_ahead, network.n_weights), PRECISION)
 
     def slope(labels: np.ndarray, row_weights: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         return loss.slope(outputs, labels) * row_weights[..., None]
 
-    for epoch in range(fits[0].epochs_ahead):
-        positions = _batches(fits, shard, epoch)
-        is_real = positions >= 0
-        sizes = is_real.sum(axis=2, keepdims=True)
-        rows = np.where(is_real, positions + offsets[:, None], len(features) - 1)
-        labels = np.where(is_real, shard.labels[positions], 0).astype(PRECISION)
-        row_weights = (is_real if recipe.summed else is_real / np.maximum(sizes, 1)).astype(PRECISION)
-        steps = np.array([[fit.step_size(fit.epochs_run + epoch)] for fit in fits], PRECISION) * (sizes > 0)
-        n_batches = np.count_nonzero(sizes, axis=(0, 2))
-        update_no = (n_batches * [fit.epochs_run + epoch for fit in fits]).astype(PRECISION)[:, None]
-
-        # A fit that is out of rows idles with a step of 0, and keeps its memory as of its last real batch.
-        for first, end in pairwise(np.union1d(0, n_batches)):
-            idle_memory = memory[:, n_batches <= first]
-            for batch in range(first, end):
-                batch_slope = partial(slope, labels[batch], row_weights[batch])
-                network.backward(parts, features.take(rows[batch], axis=0), batch_slope, gradient_parts)
-                recipe.optimizer.direction(gradient, memory, update_no + (batch + 1))
-                gradient *= steps[batch]
-                weights -= gradient
-            memory[:, n_batches <= first] = idle_memory
-        history[:, epoch] = weights
-    return zip(history, memory.swapaxes(0, 1))
+    positions = _batches(fits, shard)
+    is_real = positions >= 0
+    sizes = is_real.sum(axis=2, keepdims=True)
+    rows = np.where(is_real, positions + offsets[:, None], len(features) - 1)
+    labels = np.where(is_real, shard.labels[positions], 0).astype(PRECISION)
+    row_weights = (is_real if recipe.summed else is_real / np.maximum(sizes, 1)).astype(PRECISION)
+    steps = np.array([[fit.step_size(fit.epochs_run)] for fit in fits], PRECISION) * (sizes > 0)
+    n_batches = np.count_nonzero(sizes, axis=(0, 2))
+    update_no = (n_batches * [fit.epochs_run for fit in fits]).astype(PRECISION)[:, None]
+
+    # A fit that is out of rows idles with a step of 0, and keeps its memory as of its last real batch.
+    for first, end in pairwise(np.union1d(0, n_batches)):
+        idle_memory = memory[:, n_batches <= first]
+        for batch in range(first, end):
+            batch_slope = partial(slope, labels[batch], row_weights[batch])
+            network.backward(parts, features.take(rows[batch], axis=0), batch_slope, gradient_parts)
+            recipe.optimizer.direction(gradient, memory, update_no + (batch + 1))
+            gradient *= steps[batch]
+            weights -= gradient
+        memory[:, n_batches <= first] = idle_memory
+    return zip(weights, memory.swapaxes(0, 1))
 
 
 def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
@@ -217,19 +219,19 @@ def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
     starts = {fold: place * len(shard.labels) for place, fold in enumerate(scaled_folds)}
 
     sums = []
-    for _, group in groupby(fits, lambda fit: (replace(fit.recipe, epochs=1), fit.epochs_ahead)):
+    for _, group in groupby(fits, lambda fit: (replace(fit.recipe, epochs=1), fit.has_epochs_left)):
         alike = list(group)
         for stack in batched(alike, max(_WEIGHTS_SIDE_BY_SIDE // alike[0].network.n_weights, 1)):
             offsets = np.array([starts.get(fit.split.fold, 0) for fit in stack])
-            for fit, offset, (history, memory) in zip(stack, offsets, _run_epochs(stack, shard, features, offsets)):
+            for fit, offset, (weights, memory) in zip(stack, offsets, _run_epoch(stack, shard, features, offsets)):
                 share = len(shard.rows(fit.split)[0]) / max(fit.sizes[0], 1)
-                sums += [fit.measure(shard, features[offset:]), share * (history - fit.recent[-1]), share * memory]
+                sums += [fit.measure(shard, features[offset:]), share * (weights - fit.latest), share * memory]
     return sums
 
 
 def train(table: ShardedTable, fits: Sequence[Fit], progress: Progress = UNSAVED) -> None:
     """Run the fits to their end. They share every pass over the table, but nothing else."""
-    identity = table.fingerprint, [(fit.recipe, fit.split, fit.may_stop_early) for fit in fits]
+    identity = table.fingerprint, table.n_shards, [(fit.recipe, fit.split, fit.step_factor) for fit in fits]
     saver = progress.resume(fits, identity)
     while running := [fit for fit in fits if not fit.is_done]:
         with np.errstate(all="ignore"):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +9,7 @@ from typing import ClassVar, Protocol
 
 import numpy as np
 
+from foldwise.dataset import digest_of
 from foldwise.session import small_frame
 from foldwise.sources.store import Outputs, StoredTable
 
@@ -34,8 +34,7 @@ class Progress:
 
         The identity covers the rows and the settings, so state never leaks into a different run.
         """
-        digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
-        table = self.outputs and self.outputs.table(digest)
+        table = self.outputs and self.outputs.table(digest_of(identity))
         if table and table.exists():
             saved = table.read(_SCHEMA).toArrow()
             for fit_no, name, shape, entries in zip(*saved.columns):

@@ -2,15 +2,20 @@
 
 Training is a sequence of passes. In each, a function of the current weights is applied to every shard and
 Spark adds up what it returns. Only weights and such sums ever leave the executors.
+
+A table has one shard for every ``shard_rows`` rows, and sums are added pairwise by shard number. The cluster
+decides only how many shards a task takes, so every cluster gets the same sums to the last bit.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,24 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from foldwise.arrays import to_matrix, to_vector
+from foldwise.arrays import pack_table, to_matrix, to_vector, unpack_table
 from foldwise.dataset import DataSet
-from foldwise.operators.folds import TEST, FoldScheme, with_inner_folds
+from foldwise.operators.folds import TEST, FoldScheme, Nested, nest
 from foldwise.operators.scaling import Scaling, fit_fold_scalings
 from foldwise.session import checkpoint, concurrently, core_count
 from foldwise.workers import broadcast, settle_worker, ship_package
 
-MAX_SHARD_BYTES = 32 << 20
-MIN_SHARDS = 2
-MAX_SHARDS_PER_TASK = 16
+SHARD_ROWS = 1024
+MAX_TASK_BYTES = 512 << 20
 
-# No task adds up more partial sums than this, and no more than this are collected.
+# No task adds up more partial sums than this, and no more than this are collected. It must be a power of two.
 FAN_IN = 16
 
 Sums = list[np.ndarray]
 
-# Shards are cached compressed: unpacking one costs less than copying it whole to Python in every pass.
-_STREAM_OPTIONS = {"compression": "zstd", "use_threads": False}
 _PACKED = "shard bigint, content binary"
 _PARTIAL = StructType().add("number", LongType()).add("sums", BinaryType())
 
@@ -71,71 +73,102 @@ class Shard:
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    """A shard's rows, in id order, as one compressed Arrow stream."""
-    ordered = rows.sort_by("row_id").select(["features", "label", "inner_folds"]).combine_chunks()
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, ordered.schema, options=pa.ipc.IpcWriteOptions(**_STREAM_OPTIONS)) as writer:
-        writer.write_table(ordered)
-    return pa.table({"shard": rows["shard"][:1], "content": [sink.getvalue().to_pybytes()]})
+    content = pack_table(rows.sort_by("row_id").select(["features", "label", "nesting"]))
+    return pa.table({"shard": rows["shard"][:1], "content": [content]})
 
 
-def _unpack(batch: pa.RecordBatch, scalings: Mapping[int, Scaling | None]) -> Iterator[Shard]:
+def _unpack(batch: pa.RecordBatch, entries: slice, scalings: Mapping[int, Scaling | None]) -> Iterator[Shard]:
     for number, content in zip(*batch.columns):
-        rows = pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-        features, labels = to_matrix(rows["features"], len(rows["features"][0])), to_vector(rows["label"])
-        inner_folds = to_matrix(rows["inner_folds"], len(scalings)).T
-        yield Shard(number.as_py(), features, labels.astype(np.float64), dict(zip(scalings, inner_folds)), scalings)
+        rows = unpack_table(content.as_buffer())
+        features, nesting = (to_matrix(rows[name], len(rows[name][0])) for name in ("features", "nesting"))
+        labels = to_vector(rows["label"]).astype(np.float64)
+        yield Shard(number.as_py(), features, labels, dict(zip(scalings, nesting.T[entries])), scalings)
+
+
+def _add(parts: Iterable[tuple[int, Sums]]) -> list[tuple[int, Sums]]:
+    """The first number and the total of parts that come by rising number; nothing if there are none.
 
+    They are added as the leaves of a binary tree, so any of its subtrees can be added up elsewhere beforehand.
+    """
+    open_trees: list[tuple[int, Sums]] = []
+
+    def merge_last_two() -> None:
+        (_, right), (number, left) = open_trees.pop(), open_trees.pop()
+        open_trees.append((number, [one + other for one, other in zip(left, right)]))
 
-def _add(parts: Iterable[Sums]) -> Sums | None:
-    total = None
     with np.errstate(all="ignore"):
-        for part in parts:
-            total = part if total is None else [left + right for left, right in zip(total, part)]
-    return total
+        for number, sums in parts:
+            while len(open_trees) > 1 and open_trees[-2][0] ^ open_trees[-1][0] < open_trees[-1][0] ^ number:
+                merge_last_two()
+            open_trees.append((number, sums))
+        while len(open_trees) > 1:
+            merge_last_two()
+    return open_trees
 
 
 def _partial_row(number: int, sums: Sums) -> pa.RecordBatch:
     return pa.record_batch({"number": [number], "sums": [pickle.dumps(sums, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _add_partials(partials: pa.Table) -> Sums:
-    """Adds in a fixed order, so that a result does not depend on which task finished first."""
-    blobs = partials["sums"]
-    return _add(pickle.loads(blobs[place].as_buffer()) for place in np.argsort(to_vector(partials["number"])))
+def _add_partials(partials: pa.Table) -> tuple[int, Sums]:
+    rows = sorted(zip(partials["number"].to_pylist(), partials["sums"]), key=itemgetter(0))
+    return _add((number, pickle.loads(blob.as_buffer())) for number, blob in rows)[0]
 
 
 def _sum_shards(
-    summarize: Callable[[Shard], Sums], scalings: Mapping[int, Scaling | None], batches: Iterator[pa.RecordBatch]
+    summarize: Callable[[Shard], Sums], unpack: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     settle_worker()
-    numbers = []
-
-    def summaries() -> Iterator[Sums]:
-        for batch in batches:
-            for shard in _unpack(batch, scalings):
-                numbers.append(shard.number)
-                yield summarize(shard)
-
-    if total := _add(summaries()):
-        yield _partial_row(numbers[0], total)
+    for total in _add((shard.number, summarize(shard)) for batch in batches for shard in unpack(batch)):
+        yield _partial_row(*total)
 
 
 def _add_group(partials: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_partial_row(partials["group"][0].as_py(), _add_partials(partials))])
+    return pa.Table.from_batches([_partial_row(*_add_partials(partials))])
 
 
 def _census(n_inner_folds: int, shard: Shard) -> Sums:
-    sizes = [np.bincount(inner - TEST, minlength=n_inner_folds + 1) for inner in shard.inner_folds.values()]
-    return [np.array(sizes), np.array([np.abs(shard.raw_features).sum(), np.abs(shard.labels).sum()])]
+    return [np.bincount(inner - TEST, minlength=n_inner_folds + 1) for inner in shard.inner_folds.values()]
+
+
+class _StoredShards:
+    """The one packed copy of a data set that all its learners share. It is cached while any of them is at work.
+
+    Rows go to shards by a hash of their id, so shards are even whatever the data. A task takes a run of shards
+    whose length is a power of two. The shards are checkpointed, so a lost executor costs only a re-read.
+    """
+
+    def __init__(self, data: Nested, shard_rows: int):
+        self.n_shards = math.ceil(data.n_rows / shard_rows)
+        most = min(math.ceil(self.n_shards / core_count(data.spark)), MAX_TASK_BYTES // (8 * data.width * shard_rows))
+        self.per_task = 1 << max(most.bit_length() - 1, 0)
+        self._users, self._lock = 0, threading.Lock()
+
+        ship_package(data.spark)
+        shard = F.pmod(F.xxhash64("row_id"), F.lit(self.n_shards))
+        task = F.call_function("div", shard, F.lit(self.per_task)).cast("int")
+        rows = data.rows.select("row_id", "features", "label", "nesting", shard.alias("shard"), task.alias("task"))
+        by_shard = rows.repartitionById(math.ceil(self.n_shards / self.per_task), "task").groupBy("task", "shard")
+        self.rows = checkpoint(by_shard.applyInArrow(_pack, _PACKED))
+
+    def hold(self) -> None:
+        with self._lock:
+            self._users += 1
+            if self._users == 1:
+                self.rows.persist()
+
+    def release(self) -> None:
+        with self._lock:
+            self._users -= 1
+            if not self._users:
+                self.rows.unpersist()
 
 
 class ShardedTable:
     """The rows of a data set with a ``fold`` column, cached in shards until the ``with`` block ends.
 
     One copy of the rows serves every fit: each of ``folds`` gets its own ``inner`` folds and, if ``scale``
-    names a kind of deviation, its own feature scaling. Rows go to shards by a hash of their id, so shards
-    are even whatever the data. The shards are checkpointed, so a lost executor costs only a re-read.
+    names a kind of deviation, its own feature scaling.
     """
 
     def __init__(
@@ -144,36 +177,27 @@ class ShardedTable:
         folds: Sequence[int],
         inner: FoldScheme | None = None,
         scale: int | None = None,
-        n_shards: int | None = None,
+        shard_rows: int = SHARD_ROWS,
     ):
+        if not data.n_rows:
+            raise ValueError(f"'{data.name}' has no rows to learn from")
+        self.data = data = nest(data, folds, [inner])
         self.spark, self.width, self.n_classes = data.spark, data.width, data.n_classes
-        keys = ["row_id", "fold"] if data.n_classes is None else ["row_id", "fold", "label"]
         preparations = [
-            data.rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*keys))).first,
             partial(fit_fold_scalings, data, folds, scale),
-            partial(with_inner_folds, data, folds, inner),
+            partial(data.once, ("shards", shard_rows), partial(_StoredShards, data, shard_rows)),
         ]
-        (self.n_rows, key_hash), self.scalings, nested = concurrently(self.spark, preparations)
-        if not self.n_rows:
-            raise ValueError(f"'{data.name}' has no rows to learn from")
-
-        cores = core_count(self.spark)
-        # Until every core has one, shards grow in size as fast as in number: tiny shards learn little in a pass.
-        self.n_shards = n_shards or max(min(math.isqrt(self.n_rows // 50), cores), MIN_SHARDS)
-        self.n_shards *= math.ceil(8 * self.width * self.n_rows / (self.n_shards * MAX_SHARD_BYTES))
-        self._n_tasks = max(min(self.n_shards, cores), math.ceil(self.n_shards / MAX_SHARDS_PER_TASK))
-        self._shards = checkpoint(self._packed(nested)).persist()
-
-        sizes, magnitudes = self.sum(partial(_census, inner.k if inner else 1))
-        self._sizes = dict(zip(folds, sizes))
-        # Names these rows and splits on any cluster, so it ignores the sharding and the last bits of values.
-        self.fingerprint = key_hash, [f"{total:.9g}" for total in magnitudes], inner, scale
+        self.scalings, self._shards = concurrently(self.spark, preparations)
+        self._unpack = partial(_unpack, entries=data.entries(inner), scalings=self.scalings)
+        self.n_shards, self.fingerprint = self._shards.n_shards, (data.fingerprint, inner, scale)
+        self._sizes = dict(zip(folds, self.sum(partial(_census, inner.k if inner else 1))))
 
     def __enter__(self) -> ShardedTable:
+        self._shards.hold()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._shards.unpersist()
+        self._shards.release()
 
     def sizes(self, split: Split) -> tuple[int, int]:
         """How many rows a fit learns from, and how many it is validated on."""
@@ -184,18 +208,12 @@ class ShardedTable:
 
     def sum(self, summarize: Callable[[Shard], Sums]) -> Sums:
         """One pass: the entry-wise sum of what ``summarize`` returns for each shard, added up in a tree."""
-        with broadcast(self.spark, partial(_sum_shards, summarize, self.scalings)) as work:
-            partials, count = self._shards.mapInArrow(lambda batches: work.value(batches), _PARTIAL), self._n_tasks
-            while count > FAN_IN:
-                grouped = partials.withColumn("group", (F.col("number") % count / FAN_IN).cast("int"))
-                count = math.ceil(count / FAN_IN)
-                partials = grouped.repartitionById(count, "group").groupBy("group").applyInArrow(_add_group, _PARTIAL)
-            return _add_partials(partials.toArrow())
-
-    def _packed(self, nested: DataFrame) -> DataFrame:
-        ship_package(self.spark)
-        shard = F.pmod(F.xxhash64("row_id"), F.lit(self.n_shards))
-        rows = nested.select("row_id", "features", "label", "inner_folds", shard.alias("shard"))
-        placed = rows.withColumn("task", (F.col("shard") % self._n_tasks).cast("int"))
-        by_shard = placed.repartitionById(self._n_tasks, "task").groupBy("task", "shard")
-        return by_shard.applyInArrow(_pack, _PACKED)
+        with broadcast(self.spark, partial(_sum_shards, summarize, self._unpack)) as work:
+            partials = self._shards.rows.mapInArrow(lambda batches: work.value(batches), _PARTIAL)
+            covered = self._shards.per_task
+            while self.n_shards > covered * FAN_IN:
+                covered *= FAN_IN
+                group = F.call_function("div", F.col("number"), F.lit(covered)).cast("int")
+                dealt = partials.withColumn("group", group).repartitionById(math.ceil(self.n_shards / covered), "group")
+                partials = dealt.groupBy("group").applyInArrow(_add_group, _PARTIAL)
+            return _add_partials(partials.toArrow())[1]

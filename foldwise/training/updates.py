@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,11 @@ class StepSize:
     last: float | None = None
     decay_epochs: int = 50
 
+    @property
+    def ends(self) -> tuple[float, ...]:
+        """The one or two sizes, as jobs take them."""
+        return (self.first,) if self.last is None else (self.first, self.last)
+
     def at(self, epoch: int) -> float:
         if self.last is None:
             return self.first
@@ -72,3 +78,12 @@ class Adam:
 
 
 Optimizer = Momentum | Adam
+
+
+def parse_optimizer(name: str) -> Optimizer:
+    """The optimizer that a name such as 'SGD0.3' or 'Adam(0.9, 0.99)' stands for."""
+    if found := re.fullmatch(r"SGD(.+)", name):
+        return Momentum(float(found[1]))
+    if found := re.fullmatch(r"Adam\((.+),(.+)\)", name):
+        return Adam(float(found[1]), float(found[2]))
+    raise ValueError(f"'{name}' is neither like 'SGD0.3' nor like 'Adam(0.9, 0.99)'")

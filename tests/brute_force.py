@@ -89,3 +89,28 @@ def penalised_minimiser(features, labels, c):
         if np.abs(step).max() < 1e-8:
             break
     return weights
+
+
+def multinomial_minimiser(features, labels, c, start):
+    """Newton's method with conjugate gradients. Weights are by feature, then intercept, and by class."""
+    rows, weights = np.column_stack([features, np.ones(len(labels))]), start
+    targets, penalty = np.eye(start.shape[1])[labels], np.append(np.ones(features.shape[1]), 1e-9)[:, None]
+
+    def log_chances(at):
+        return rows @ at - np.logaddexp.reduce(rows @ at, axis=1, keepdims=True)
+
+    for _ in range(100):
+        chances = np.exp(log_chances(weights))
+        gradient = c * rows.T @ (chances - targets) + penalty * weights
+        if np.abs(gradient).max() < 1e-5:
+            return weights
+        step, residual, direction = 0 * weights, gradient, gradient
+        while np.vdot(residual, residual) > 1e-3 * np.vdot(gradient, gradient):
+            moved = chances * (rows @ direction)
+            bent = c * rows.T @ (moved - chances * moved.sum(axis=1, keepdims=True)) + penalty * direction
+            length = np.vdot(residual, residual) / np.vdot(direction, bent)
+            step, left = step + length * direction, residual - length * bent
+            residual, direction = left, left + np.vdot(left, left) / np.vdot(residual, residual) * direction
+        trials = [weights - step / 2**halvings for halvings in range(8)]
+        weights = min(trials, key=lambda at: np.vdot(at, penalty * at) / 2 - c * np.vdot(targets, log_chances(at)))
+    raise ArithmeticError("Newton's method did not converge")

@@ -28,6 +28,15 @@ def add_rows(data_dir, table, rows):
     return str(data_dir)
 
 
+def altered_copy(data_dir, folder, **changes):
+    """The same tables in a new folder. Named ones pass through a function of Arrow tables; None leaves one out."""
+    Path(folder).mkdir(parents=True)
+    for table in SCHEMAS:
+        if change := changes.get(table, lambda rows: rows):
+            pq.write_table(change(pq.read_table(f"{data_dir}/{table}.parquet")), f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def stored(spark, output_dir, job, table):
     return Outputs.of_job(spark, job, str(output_dir)).table(table).read()
 

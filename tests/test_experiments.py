@@ -1,5 +1,6 @@
 """Nested cross-validation: exact results, restarts, and learners from elsewhere."""
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -8,12 +9,26 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from foldwise.experiments import Trial, compare
-from foldwise.learners import Featureless, GridSearch, Lasso, LearnerEstimator, NearestNeighbors
-from foldwise.operators.folds import NO_FOLD, RoundRobin
-from foldwise.plans import comparisons, shared_sql
+from foldwise.experiments import Trial, compare, fold_models
+from foldwise.learners import (
+    EarlyStoppedNetwork,
+    Featureless,
+    GridSearch,
+    Lasso,
+    LearnerEstimator,
+    NearestNeighbors,
+    PenalisedLogistic,
+)
+from foldwise.operators import scaling
+from foldwise.operators.folds import NO_FOLD, OUTER_FOLDS, RoundRobin, Stratified
+from foldwise.operators.scaling import POPULATION
+from foldwise.plans import comparisons, ingest, prepare, shared_sql
 from foldwise.session import small_frame
+from foldwise.sources.catalog import DIGIT_PAIRS, load_data_set
 from foldwise.sources.store import Outputs
+from foldwise.sources.tables import read_table
+from foldwise.training.minibatch import Recipe
+from foldwise.training.shards import ShardedTable
 from tests import brute_force
 from tests.helpers import data_set, stored, tuples
 
@@ -23,14 +38,14 @@ IN_CORNER = (FEATURES > 0).all(axis=1).astype(int)
 
 @dataclass(frozen=True)
 class Watched(Featureless):
-    """Records which folds it is asked for, and fails on those in ``failing``."""
+    """Records which data sets it is asked to fit, and fails on those in ``failing``."""
 
     calls: list = field(default_factory=list, repr=False)
     failing: set = field(default_factory=set, repr=False)
 
     def fit_folds(self, data, folds, progress=None):
-        self.calls.extend((data.name, fold) for fold in folds)
-        if self.failing & {(data.name, fold) for fold in folds}:
+        self.calls.append(data.name)
+        if data.name in self.failing:
             raise RuntimeError("stopped")
         return super().fit_folds(data, folds)
 
@@ -50,25 +65,88 @@ def of(result, name, algorithm):
     return result[(result.data_set == name) & (result.algorithm == algorithm)].sort_values("fold")
 
 
-def test_a_stopped_run_redoes_only_unfinished_folds_and_a_new_run_replaces_it(spark, tmp_path):
+@pytest.mark.parametrize("changes", [False, True])
+def test_a_stopped_run_redoes_what_is_unfinished_or_changed_and_a_new_run_replaces_it(spark, tmp_path, changes):
     learner, outputs = Watched(), Outputs(spark, str(tmp_path))
     rows = data_set(spark, FEATURES, IN_CORNER, n_classes=2)
     trials = {name: Trial(lambda name=name: rows.binary_task(name, 0, 1), {"floor": learner}) for name in "ab"}
 
-    learner.failing.add(("b", 1))
+    learner.failing.add("b")
     with pytest.raises(RuntimeError, match="stopped"):
-        compare(outputs, trials, folds_at_once=1)
+        compare(outputs, trials)
     assert not outputs.table("test_scores").exists()
 
     learner.failing.clear()
     learner.calls.clear()
-    resumed = tuples(compare(outputs, trials).drop("chosen"))
-    assert learner.calls == [("b", 1), ("b", 2)]
+    rows = data_set(spark, FEATURES, IN_CORNER[::-1] if changes else IN_CORNER, n_classes=2)
+    resumed = tuples(compare(outputs, trials).drop("chosen", "folder"))
+    assert sorted(learner.calls) == (["a", "b"] if changes else ["b"])
     assert len(resumed) == 6
 
+    learner.calls.clear()
     compare(outputs, trials)
-    assert len(learner.calls) == 2 + 6
-    assert tuples(outputs.table("test_scores").read().drop("chosen")) == resumed
+    assert sorted(learner.calls) == ["a", "b"]
+    assert tuples(outputs.table("test_scores").read().drop("chosen", "folder")) == resumed
+
+
+def test_a_stopped_job_runs_no_finished_learner_again(spark, tiny_dir, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(PenalisedLogistic, "fit_folds", stop)
+        comparisons.compare_binary_learners(spark, tiny_dir, str(tmp_path))
+    for finished in (Featureless, NearestNeighbors):
+        monkeypatch.setattr(finished, "fit_folds", stop)
+    assert comparisons.compare_binary_learners(spark, tiny_dir, str(tmp_path)).count() == 2 * 3 * 3
+
+
+def test_a_data_set_is_prepared_once_for_all_its_learners(spark, tmp_path, monkeypatch):
+    stored_columns, counted = [], Counter()
+
+    def watch(owner, name, note):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *arguments: (note(*arguments), original(*arguments))[1])
+
+    watch(type(spark.range(0)), "checkpoint", lambda frame: stored_columns.append(set(frame.columns)))
+    watch(scaling, "_moments_by_fold", lambda *_: counted.update(["moments"]))
+    watch(ShardedTable, "sum", lambda _, summarize: counted.update([summarize.func.__name__]))
+    recipes = {"linear": Recipe(epochs=4), "deep": Recipe((3,), epochs=4)}
+    learners = {name: EarlyStoppedNetwork([recipe], scale=POPULATION) for name, recipe in recipes.items()}
+    learners |= {"logistic": PenalisedLogistic(cs=[1]), "lasso": Lasso(Stratified(5), scale=POPULATION)}
+    compare(Outputs(spark, str(tmp_path)), {"corner": Trial(lambda: data_set(spark, FEATURES, IN_CORNER, 2), learners)})
+
+    rankings = [columns for columns in stored_columns if "_bucket" in columns]
+    assert len(rankings) == 3
+    assert not any("features" in columns for columns in rankings)
+    assert [sum(name in columns for columns in stored_columns) for name in ("features", "shard")] == [1, 1]
+    assert (counted["moments"], counted["_visit"]) == (1, 4 + 1)
+
+
+def test_stored_models_repeat_the_held_out_predictions(spark, tiny_dir, tmp_path):
+    result = comparisons.held_out_predictions(spark, tiny_dir, str(tmp_path)).toPandas()
+    key = ["data_set", "algorithm", "row_id"]
+    first = stored(spark, tmp_path, "held_out_predictions", "held_out").toPandas().sort_values(key)
+    columns = ["fold", "label", "score", "prediction"]
+    np.testing.assert_allclose(result.sort_values(key)[columns], first[columns])
+
+    ids, features, labels = brute_force.load(shared_sql.MAIL, tiny_dir)
+    held = brute_force.shuffled_folds(ids) == 1
+    k = brute_force.tuned_k(features[~held], labels[~held], brute_force.stratified_folds(labels[~held], 5))
+    (shares,) = brute_force.neighbor_predictions(features[held], features[~held], labels[~held], [k], classify=False)
+    votes, floor = (of(result[result.fold == 1], "mail", name).sort_values("row_id") for name in ("knn", "featureless"))
+    assert (set(votes.chosen), votes.score.tolist()) == ({k}, shares.tolist())
+    assert set(floor.score) == {labels[~held].mean()}
+
+
+def test_rows_are_accounted_for_by_data_set(spark, small_dir, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    sizes = {name: load_data_set(spark, small_dir, name).n_rows for name in DIGIT_PAIRS}
+    sizes["images"] = ingest.load_image_set(small_dir, outputs).n_rows
+    accounts = prepare.row_accounts(spark, small_dir, DIGIT_PAIRS).union(ingest.image_accounts(outputs)).toPandas()
+    assert accounts[accounts.reason == "accepted"].set_index("data_set").n_rows.to_dict() == sizes
+    assert accounts[accounts.data_set == "digits71"].n_rows.sum() == read_table(spark, small_dir, "digit_scans").count()
+    assert accounts[accounts.reason.str.startswith("shard_")].n_rows.sum() == outputs.table("quarantine").read().count()
 
 
 def test_both_neighbour_searches_are_exact(spark, tiny_dir, tmp_path):
@@ -135,6 +213,17 @@ def test_grid_search_tunes_an_mllib_estimator(spark, tmp_path):
     assert [row.chosen for row in results] == [{"candidate_no": 1}] * 3
     assert min(row.accuracy for row in results) > 0.9
 
+    scored = fold_models(Outputs(spark, str(tmp_path)), "corner", "tree")[1].transform(OUTER_FOLDS.assign(trial.load()))
+    assert scored.where("fold = 1 AND prediction = label").count() / 80 == results[1].accuracy
+    assert dict(scored.dtypes)["features"] == "array<double>"
+
+
+def test_a_search_is_named_by_its_estimators_parameters():
+    def name(**parameters):
+        return repr(GridSearch(Pipeline(stages=[DecisionTreeClassifier(**parameters)]), [{}]))
+
+    assert name(maxBins=8) == name(maxBins=8) != name(maxBins=9)
+
 
 def test_grid_search_chooses_among_built_in_learners(spark):
     settings = [{"learner": Featureless()}, {"learner": Lasso(n_alphas=3)}]

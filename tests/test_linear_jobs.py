@@ -1,6 +1,7 @@
 """The linear jobs against exact single-machine solutions."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from foldwise.sources.catalog import load_data_set
 from foldwise.sources.models import load_model
 from foldwise.sources.store import Outputs
 from tests import brute_force
-from tests.helpers import data_set, stored, tuples
+from tests.helpers import add_rows, altered_copy, data_set, stored, tuples
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,30 @@ def test_the_penalty_search_agrees_with_exact_minimisers(spark, data_root, scale
     assert ours == pytest.approx(least, rel=1e-3)
 
 
+def test_the_ten_class_search_agrees_with_exact_minimisers_and_its_model_scores(spark, small_dir, tmp_path):
+    _, features, labels = brute_force.load(shared_sql.DIGITS, small_dir)
+    scaled, folds = brute_force.scaled(features, features, 0), brute_force.stratified_folds(labels, 2)
+    rows = linear.multinomial_logistic_cv(spark, small_dir, str(tmp_path)).orderBy("c_no").collect()
+    assert [row.c for row in rows] == pytest.approx(np.logspace(-4, 4, 10))
+
+    def classes(weights):
+        return (scaled @ weights[:-1] + weights[-1]).argmax(axis=1)
+
+    fits = [np.zeros((257, 10))] * 2
+    for row in rows:
+        for n in (0, 1):
+            fits[n] = brute_force.multinomial_minimiser(scaled[folds != n], labels[folds != n], row.c, fits[n])
+        accuracies = [(classes(fits[n]) == labels)[folds == n].mean() for n in (0, 1)]
+        assert row.mean_accuracy == pytest.approx(np.mean(accuracies), abs=0.005)
+
+    (best,) = [row for row in rows if row.is_best]
+    assert best == max(rows, key=lambda row: row.mean_accuracy)
+    model = load_model(Outputs.of_job(spark, "multinomial_logistic_cv", str(tmp_path)), "digits")
+    scored = model.transform(load_data_set(spark, small_dir, "digits").rows).orderBy("row_id").toPandas()
+    exact = brute_force.multinomial_minimiser(scaled, labels, best.c, np.zeros((257, 10)))
+    assert (scored.prediction == classes(exact)).mean() > 0.997
+
+
 def test_the_multinomial_fit_agrees_with_mllib(spark):
     random = np.random.default_rng(0)
     features = random.normal(size=(300, 3)) @ random.normal(size=(3, 5))
@@ -121,3 +146,23 @@ def test_delivered_mail_is_scored_by_a_model_that_is_fitted_once(spark, small_di
     assert first == second
     assert np.mean([label == prediction for _, _, label, _, prediction in first]) > 0.85
     assert len(Outputs.of_job(spark, "classify_delivered_mail", str(tmp_path)).table("models").commits()) == 1
+
+
+def test_delivered_mail_gets_a_new_model_when_the_training_table_changes(spark, tiny_dir, tmp_path):
+    def with_other_labels(mails):
+        return mails.drop_columns("spam").append_column("spam", pc.subtract(1, mails["spam"]).cast("int32"))
+
+    flipped_dir = altered_copy(tiny_dir, tmp_path / "flipped", mail_features=with_other_labels)
+    before, after = (
+        tuples(deliveries.classify_delivered_mail(spark, folder, str(tmp_path))) for folder in (tiny_dir, flipped_dir)
+    )
+    assert np.mean([old[-1] != new[-1] for old, new in zip(before, after, strict=True)]) > 0.9
+
+
+def test_the_gradient_of_two_mails(spark, tmp_path):
+    padding = [0.0] * 55
+    mails = [(1, 1.0, 2.0, *padding, 1), (2, 0.0, 4.0, *padding, 0), (3, 9.0, 9.0, *padding, None)]
+    add_rows(tmp_path, "model_layers", [("mail_linear", 0, "dense", 57, 1, [np.log(3), 0.0, *padding], [0.0])])
+    gradient = tuples(linear.logistic_gradient(spark, add_rows(tmp_path, "mail_features", mails)))
+    # The chances of spam are 3/4 and 1/2, so the errors are -1/4 and 1/2.
+    np.testing.assert_allclose(gradient[:3], [(0, -0.25, 2), (1, 1.5, 2), (2, 0, 2)])

@@ -1,13 +1,18 @@
 """Log and panel jobs on small, awkward inputs."""
 
+import math
 from datetime import UTC, datetime
 
 import pytest
 
-from foldwise.plans import logs, logs_sql, panels, panels_sql
+from foldwise.operators.metrics import roc_points
+from foldwise.plans import logs, logs_sql, panels, panels_sql, prepare
+from foldwise.session import small_frame
 from foldwise.sources.store import MergedTable
 from tests.helpers import INF, NAN, add_rows, assert_matches_sql, stored, tuples
 
+FIRE_LABELS = 0, 0, pytest.approx(math.log(10)), None, None
+
 
 def at(hour):
     return datetime(2025, 3, 1, hour, tzinfo=UTC)
@@ -70,6 +75,62 @@ def test_the_first_candidate_and_epoch_win_near_ties(spark, log_dir):
     assert tuples(logs.best_candidate(spark, log_dir)) == [(1, 1, 1, 0.3 + 1e-12, None, None, 3)]
 
 
+def test_each_record_gets_its_label_and_prediction_or_nulls(spark, log_dir):
+    aligned = [row[1:] for row in tuples(logs.align_predictions(spark, log_dir), "log_id", "label", "prediction")]
+    assert aligned[:8] == [(1, 0), (1, 1), (0, 1), (0, 0), (1, 0), (None, 1), (None, None), (None, None)]
+    assert aligned[8:] == [(0, 0), (None, None), *((label, 1) for label in (*[0.1] * 3, None, None, *FIRE_LABELS))]
+
+
+def test_errors_of_logged_regressors(spark, log_dir):
+    mse, variance = (2 + (math.log(10) - 1) ** 2) / 3, 2 * math.log(10) ** 2 / 9
+    assert tuples(logs.regression_scores(spark, log_dir), "data_set", "n_test", "mse", "r_squared") == [
+        ("airfoil", 3, pytest.approx(0.81), None),
+        ("fires", 3, pytest.approx(mse), pytest.approx(1 - mse / variance)),
+    ]
+
+
+def test_curves_use_the_latest_records_and_need_every_fold(spark, log_dir):
+    curves = logs.learning_curves(spark, log_dir).where("set_name = 'validation'")
+    assert tuples(curves, "candidate_id", "epoch", "data_set", "n_folds", "mean_loss", "is_best") == [
+        (1, 0, "mail", 2, None, False),
+        (1, 1, "mail", 1, 0.3 + 1e-12, True),
+        (1, 2, "mail", 1, 0.3, False),
+        (2, 0, "mail", 1, 0.3, True),
+        (9, 0, None, 1, 0.0, True),
+    ]
+
+
+def test_only_networks_with_layers_and_losses_have_a_depth(spark, log_dir):
+    assert tuples(logs.loss_by_depth(spark, log_dir)) == [(2, "validation", 1, "mail", 0, 0, 0.3)]
+
+
+def test_optimizers_rank_by_the_mean_of_their_best_points(spark, tmp_path):
+    curves = [("SGD", [0.5, 0.25, 0.25]), ("SGD", [0.75, 1.0, NAN]), ("Adam", [1.0, 1.0, 0.5]), ("Slow", [2.0] * 3)]
+    bundles = [(n, "mail", name, "1", ["validation"] * 3, [0, 1, 2], losses) for n, (name, losses) in enumerate(curves)]
+    assert tuples(logs.optimizer_ranking(spark, add_rows(tmp_path, "curve_bundles", bundles))) == [
+        ("mail", "Adam1", 1, 0.5, 2.0, 1),
+        ("mail", "SGD1", 2, 0.5, 0.5, 1),
+        ("mail", "Slow1", 1, 2.0, 0.0, 3),
+    ]
+
+
+def test_labels_rank_by_frequency_and_then_by_value(spark, tmp_path):
+    add_rows(tmp_path, "digit_scans", [(n, digit, None) for n, digit in enumerate([7, 12, 7, 3, None])])
+    counts = prepare.label_counts(spark, add_rows(tmp_path, "mail_features", []))
+    assert tuples(counts) == [("digits", 3, 1, 0.25, 2), ("digits", 7, 2, 0.5, 1), ("digits", 12, 1, 0.25, 3)]
+
+
+def test_a_curve_with_ties_and_one_without_pairs(spark):
+    rows = [(1, 2.0, 1), (1, 1.0, 0), (1, 0.0, 1), (1, -0.0, 0), (1, -3.0, 0), (2, 5.0, 1)]
+    assert tuples(roc_points(small_frame(spark, rows, "run int, score double, label int"), ["run"])) == [
+        (1, 0, 2.0, 0, 0, 2, 3, 0.75),
+        (1, 1, 1.0, 1, 0, 2, 3, 0.75),
+        (1, 2, 0.0, 1, 1, 2, 3, 0.75),
+        (1, 3, -3.0, 2, 2, 2, 3, 0.75),
+        (2, 0, 5.0, 0, 0, 1, 0, None),
+    ]
+
+
 def test_ragged_bundles_are_quarantined(spark, log_dir, tmp_path):
     logs.explode_curves(spark, log_dir, str(tmp_path))
     quarantine = stored(spark, tmp_path, "explode_curves", "quarantine")

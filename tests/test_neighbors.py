@@ -5,17 +5,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.sql import functions as F
 
 from foldwise.learners import NearestNeighbors
 from foldwise.operators import cells
 from foldwise.operators import neighbors as join
 from foldwise.operators.distances import BlockSearch
+from foldwise.operators.folds import OUTER_FOLDS
 from foldwise.operators.neighbors import nearest_neighbors
 from foldwise.operators.scaling import POPULATION
 from foldwise.operators.votes import majority_vote, mean_label, predictions_by_k
 from foldwise.plans import ingest, neighbors, shared_sql
-from foldwise.session import small_frame
+from foldwise.session import checkpoint, small_frame
 from foldwise.sources.models import load_model, save_models
 from foldwise.sources.store import Outputs
 from tests import brute_force
@@ -77,6 +77,7 @@ def test_the_join_is_exact(spark, monkeypatch, cloud, outgrows_its_pivots):
     if outgrows_its_pivots:
         monkeypatch.setattr(cells, "MAX_CELLS", 2)
         monkeypatch.setattr(join, "MAX_BLOCK_ROWS", 250)
+        monkeypatch.setattr(join, "BLOCKS_PER_LANE", 3)
     monkeypatch.setattr(cells, "MIN_SKETCHED_ROWS", 0)
     features = CLOUDS[cloud]
     parts = np.arange(len(features)) % 3
@@ -93,18 +94,47 @@ def test_the_join_is_exact_when_parts_lie_apart(spark):
     np.testing.assert_allclose(actual, true_neighbors(features, parts, 3))
 
 
-@pytest.mark.parametrize("share_of_copies", [0, 1 / 3])
-def test_queries_visit_few_blocks(spark, monkeypatch, share_of_copies):
-    visits, meet = [], join._meet
+@pytest.fixture
+def phases(monkeypatch):
+    """For each phase of the joins that follow: the queries and the blocks that it shuffles, and its result."""
+    seen, meet = [], join._meet
+
+    def watched(queries, blocks, *rest):
+        seen.append((queries, blocks, checkpoint(meet(queries, blocks, *rest))))
+        return seen[-1][2]
+
+    monkeypatch.setattr(join, "_meet", watched)
+    return seen
+
 
-    def counting(queries, n_queries, blocks, *rest):
-        visits.append(n_queries @ blocks.per_cell)
-        return meet(queries, n_queries, blocks, *rest)
+def total(frame, value):
+    return frame.selectExpr(f"sum({value})").first()[0]
 
-    monkeypatch.setattr(join, "_meet", counting)
+
+@pytest.mark.parametrize("share_of_copies", [0, 1 / 3])
+def test_queries_visit_few_blocks(spark, phases, share_of_copies):
     features = np.where(RANDOM.random((6000, 1)) < share_of_copies, 0.5, RANDOM.random((6000, 2)))
     nearest_neighbors(points_of(spark, features, np.arange(6000) % 3), 2, 3, rows_per_cell=100)
-    assert sum(visits) < 2.5 * len(features)
+    assert total(phases[0][2], "1 + n_visits") < 2.5 * len(features)
+
+
+def test_wide_rows_that_visit_every_cell_are_shuffled_only_a_few_times(spark, phases, monkeypatch):
+    monkeypatch.setattr(cells, "MIN_CELLS", 120)
+    monkeypatch.setattr(join, "core_count", lambda spark: 4)
+    features, parts = RANDOM.normal(size=(1500, 256)), np.arange(1500) % 3
+    found = nearest_neighbors(points_of(spark, features, parts), 256, 5, rows_per_cell=12)
+    actual = tuples(found, "row_id", "neighbor_rank", "neighbor_id", "distance")
+    np.testing.assert_allclose(actual, true_neighbors(features, parts, 5), rtol=1e-12)
+    assert total(phases[0][2], "n_visits") > 100 * len(features)
+    moved = sum(total(queries, "length(vector)") + total(blocks, "length(content)") for queries, blocks, _ in phases)
+    assert moved < 9 * features.nbytes
+
+
+def test_one_placement_serves_all_outer_folds_of_unscaled_rows(spark, phases):
+    features = CLOUDS["plane"][:150]
+    NearestNeighbors().fit_folds(OUTER_FOLDS.folded(data_set(spark, features, features[:, 0] > 0, 2)), range(3))
+    assert len(phases) == 2
+    assert phases[0][0].count() == len(features)
 
 
 def test_a_row_without_candidates_gets_no_prediction(spark):
@@ -158,10 +188,18 @@ def test_a_stored_model_scores_other_tables(spark, tmp_path):
 
     new = CLOUDS["plane"][120:160] * [1, 1000]
     rows = small_frame(spark, enumerate([*new, [NAN, 0.0], None]), "row_id bigint, features array<double>")
-    predicted = load_model(outputs, "plane").transform(rows).orderBy("row_id").select(F.col("prediction"))
+    predicted = load_model(outputs, "plane").transform(rows).orderBy("row_id").select("prediction", "score")
     queries, candidates = brute_force.scaled(new, features, 0), brute_force.scaled(features, features, 0)
     expected = brute_force.neighbor_predictions(queries, candidates, labels, [fitted.model.k])[0]
-    assert [row[0] for row in predicted.collect()] == [*expected, None, None]
+    shares = brute_force.neighbor_predictions(queries, candidates, labels, [fitted.model.k], classify=False)[0]
+    assert predicted.collect() == [*zip(expected, shares), (None, None), (None, None)]
+
+
+def test_a_stored_model_keeps_its_recall(spark, tmp_path):
+    features, outputs = CLOUDS["plane"][:60], Outputs(spark, str(tmp_path))
+    fitted = NearestNeighbors([1], recall=0.9).fit(data_set(spark, features, [0, 1] * 30, 2))
+    save_models(outputs, {"rough": fitted.model})
+    assert load_model(outputs, "rough").recall == 0.9
 
 
 def test_zero_neighbours_are_refused():

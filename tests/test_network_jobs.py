@@ -2,15 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from foldwise.plans import networks, shared_sql, stored_models, tuning
+from foldwise.cli import main
+from foldwise.plans import neighbors, networks, shared_sql, stored_models, tuning
 from foldwise.session import small_frame
 from foldwise.sources.catalog import load_data_set
 from foldwise.sources.models import load_model, read_network
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.helpers import NAN, run_sql, stored, tuples
+from tests.helpers import NAN, add_rows, altered_copy, run_sql, stored, tuples
 
 
 @pytest.mark.parametrize(
@@ -95,6 +97,60 @@ def test_searches_refit_their_winner(spark, small_dir, tmp_path, job, column, ca
     assert stored(spark, tmp_path, job.__name__, "model_layers").count() == winner.hidden_layers + 1
 
 
+@pytest.mark.parametrize(
+    ("job", "settings"),
+    [
+        (tuning.tune_optimizer, {"epochs": 6, "shard_rows": 200}),
+        (tuning.early_stop_holdout, {"epochs": 6}),
+        (neighbors.approx_knn_join, {}),
+    ],
+)
+def test_the_cluster_does_not_decide_a_result(spark, small_dir, monkeypatch, job, settings):
+    def rows_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return tuples(job(spark, small_dir, **settings))
+
+    assert rows_on(2) == rows_on(64)
+
+
+def test_settings_and_grids_are_command_options(spark, tiny_dir, tmp_path):
+    def run(job, *options):
+        main([job, "--input", tiny_dir, "--output", str(tmp_path), "--epochs", "2", "--batch-size", "9", *options])
+        return lambda table, *columns: tuples(stored(spark, tmp_path, job, table).select(*columns).distinct())
+
+    table = run("mlp_binary", "--hidden", "4", "3", "--step", "0.25", "0.75")
+    assert table("model_layers", "layer_no", "n_out") == [(0, 4), (1, 3), (2, 1)]
+    assert table("training_loss", "epoch", "step_size") == [(0, 0.25), (1, 0.26)]
+    assert run("tune_architecture", "--depths", "", "4,3")("result", "hidden_layers") == [(0,), (2,)]
+    facets = run("tune_optimizer", "--optimizers", "SGD0.5", "Adam(0.8,0.9)")("result", "opt_facet")
+    assert facets == [("Adam(0.8, 0.9)",), ("SGD0.5",)]
+
+
+def test_listed_networks_are_searched_like_the_built_in_grid(spark, tiny_dir, tmp_path):
+    sgd, adam = ("SGD", 0.3, None, 7.0), ("Adam", None, 0.9, 0.99)
+    usable = [("mail", [57, 50, 10, 2], optimizer) for optimizer in (sgd, adam, adam, sgd)]
+    usable += [("airfoil", [5, 1], sgd), ("fires", [10, 1], sgd)]
+    unusable = {
+        "unknown_data_set": [("Mail", [57, 2], sgd)],
+        "bad_layers": [("mail", layers, sgd) for layers in (None, [], [57], [57, 0, 2], [57, None, 2])],
+        "layers_do_not_fit": [("mail", [57, 1], sgd), ("digits", [57, 10], sgd)],
+        "bad_optimizer": [("mail", [57, 2], one) for one in (None, ("SGD", 1.0, 0.1, 0.1), ("Adam", 0.1, NAN, 0.9))],
+    }
+    folder = altered_copy(tiny_dir, tmp_path / "tables", fire_records=lambda rows: rows[:0], search_candidates=None)
+    listed = [*usable, *(candidate for candidates in unusable.values() for candidate in candidates)]
+    add_rows(folder, "search_candidates", [(n, 0, name, 0, *setting) for n, (name, *setting) in enumerate(listed)])
+
+    result = [row[2:] for row in tuples(tuning.search_listed_networks(spark, folder, str(tmp_path), epochs=4))]
+    grid = tuples(tuning.tune_optimizer(spark, folder, epochs=4, optimizers=["SGD0.3", "Adam(0.9, 0.99)"]))
+    assert result[:4] == [*((True, *row[2:]) for row in grid), *((True, *row[2:4], False) for row in grid[::-1])]
+    assert result[4][3]
+    assert result[5:] == [(True, None, None, False)] + [(False, None, None, False)] * (len(listed) - 6)
+    reasons = tuples(stored(spark, tmp_path, "search_listed_networks", "quarantine"), "candidate_id", "reason")
+    assert [reason for _, reason in reasons] == [reason for reason, candidates in unusable.items() for _ in candidates]
+    winner = load_model(Outputs.of_job(spark, "search_listed_networks", str(tmp_path)).within("airfoil"), "airfoil")
+    assert len(winner.layers) == 1
+
+
 def dense_losses(data_dir, model, features, labels, held, steps, direction):
     """Both halves' losses after each whole-table update of a stored dense network."""
     stored_layers = run_sql(f"FROM model_layers WHERE model_name = '{model}' ORDER BY layer_no", data_dir).to_pylist()

@@ -1,10 +1,12 @@
 """Properties of the executed plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise import session
 from foldwise.operators.predictions import each_record_once, with_labels
 from foldwise.plans import logs, panels, prepare, stored_models
 from foldwise.sources.catalog import load_data_set
@@ -14,14 +16,14 @@ from tests.helpers import plan_of
 @pytest.fixture
 def as_if_large(spark):
     """A session in which small tables behave like ones too large to broadcast or to hold in a partition."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-    session.conf.set("spark.sql.shuffle.partitions", 40)
-    return session
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    large.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    large.conf.set("spark.sql.shuffle.partitions", 40)
+    return large
 
 
 @pytest.mark.parametrize(
@@ -63,3 +65,20 @@ def test_the_partition_of_a_much_scored_row_is_split(as_if_large):
     joined = with_labels(each_record_once(log), labels, "left")
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_records_without_a_row_are_scattered(as_if_large):
+    as_if_large.conf.set("spark.sql.adaptive.enabled", False)
+    mails = as_if_large.range(9000).withColumn("data_set", F.lit("mail"))
+    records = mails.selectExpr("id AS log_id", "data_set", "if(id % 3 = 0, NULL, id) AS row_id")
+    joined = with_labels(records, mails.selectExpr("data_set", "id AS row_id", "1 AS label"), "left")
+    assert joined.where("label IS NULL").count() == 3000
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
+
+
+def test_partitions_follow_the_bytes_read(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1000)
+    scans = load_data_set(spark, small_dir, "digits").rows
+    assert session.partition_count(scans) == Path(small_dir, "digit_scans.parquet").stat().st_size // 1000
+    few, many = (session.partition_count(session.checkpoint(spark.range(n))) for n in (2000, 20_000))
+    assert many > 5 * few

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foldwise.operators import curves
 from foldwise.sources.store import StoredTable
 from foldwise.streaming import jobs, jobs_sql
 from tests.helpers import NAN, add_rows, assert_matches_sql, stored, tuples
@@ -69,3 +70,21 @@ def test_a_restarted_fit_withdraws_its_best_loss(spark, tmp_path):
     assert progress_after(record(1, 0, 0.2, hour=2), record(2, 1, 0.5, hour=2)) == (2, 1, 0.5, 0, 0.2, 1)
     assert progress_after(record(3, 0, 0.9, hour=3), record(4, 1, 0.1, hour=1)) == (2, 1, 0.5, 1, 0.5, 0)
     assert progress_after(record(5, 0, NAN, hour=3), record(6, 1, None, hour=4)) == (2, 1, None, None, None, None)
+
+
+def test_late_records_merge_only_their_own_fits(spark, tmp_path, monkeypatch):
+    def record(candidate, epoch):
+        return 10 * candidate + epoch, candidate, 0, epoch, "validation", 0.5, datetime(2025, 3, 1, tzinfo=UTC)
+
+    inbox = add_rows(tmp_path / "inbox", "loss_log", [record(candidate, 0) for candidate in range(50)])
+    jobs.stream_training_progress(spark, inbox, str(tmp_path))
+    add_rows(inbox, "loss_log", [record(0, 1), record(49, 1)])
+    merged, merge = set(), curves.latest_losses
+
+    def watched(rows):
+        merged.update(tuples(rows, "candidate_id", "epoch"))
+        return merge(rows)
+
+    monkeypatch.setattr(curves, "latest_losses", watched)
+    assert jobs.stream_training_progress(spark, inbox, str(tmp_path)).where("n_epochs = 2").count() == 2
+    assert merged == {(0, 0), (0, 1), (49, 0), (49, 1)}

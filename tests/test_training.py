@@ -8,9 +8,9 @@ import pytest
 from foldwise.learners import EarlyStoppedNetwork, Lasso, LogisticDescent, NearestNeighbors, PenalisedLogistic
 from foldwise.learners.networks import PlainNetwork
 from foldwise.operators.folds import INNER_FOLDS, NO_FOLD, OUTER_FOLDS, TEST, Stratified, unfolded
-from foldwise.operators.scaling import POPULATION
+from foldwise.operators.scaling import POPULATION, standardized
 from foldwise.sources.store import Outputs
-from foldwise.training import shards
+from foldwise.training import lasso, penalised, shards
 from foldwise.training.descent import Path, descend
 from foldwise.training.full_batch import train_full_batch
 from foldwise.training.losses import Logistic
@@ -41,7 +41,7 @@ def data(spark):
 
 @pytest.fixture(scope="module")
 def table(data):
-    with ShardedTable(unfolded(data), [NO_FOLD]) as sharded:
+    with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=100) as sharded:
         yield sharded
 
 
@@ -87,14 +87,23 @@ def test_split_sizes(data):
 
 def test_many_shards_add_up_in_a_tree_to_the_same_result(data, table, monkeypatch):
     expected = whole_table_updates(table, UNSAVED)
-    monkeypatch.setattr(shards, "MAX_SHARD_BYTES", 100)
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    with ShardedTable(unfolded(data), [NO_FOLD]) as splintered:
+    with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=3) as splintered:
         assert splintered.n_shards > 90
         np.testing.assert_allclose(whole_table_updates(splintered, UNSAVED), expected, rtol=1e-9)
         assert np.isfinite(small_batches(splintered, UNSAVED)).all()
 
 
+def test_sums_are_the_same_to_the_last_bit_however_shards_are_packed(data, monkeypatch):
+    def total(cores):
+        monkeypatch.setattr(shards, "core_count", lambda spark: cores)
+        with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=2) as packed:
+            return descent(packed, UNSAVED, n_steps=1).tolist()
+
+    monkeypatch.setattr(shards, "FAN_IN", 4)
+    assert total(1) == total(3) == total(16)
+
+
 def test_a_table_without_rows_is_refused(data):
     with pytest.raises(ValueError, match="no rows"):
         ShardedTable(unfolded(data.with_rows(data.rows.where("row_id < 0"))), [NO_FOLD])
@@ -127,7 +136,7 @@ def test_a_stopped_loop_goes_on_to_the_same_result(spark, table, passes, tmp_pat
 def test_training_resumes_on_a_cluster_of_another_size(spark, data, table, passes, tmp_path):
     expected, needed = whole_table_updates(table, UNSAVED), passes["made"]
     progress = Progress(Outputs(spark, str(tmp_path)), save_every_seconds=0)
-    with ShardedTable(unfolded(data), [NO_FOLD], n_shards=7) as resharded:
+    with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=43) as resharded:
         passes.update(made=0, allowed=3)
         with pytest.raises(Stopped):
             whole_table_updates(table, progress)
@@ -143,6 +152,51 @@ def test_saved_state_is_not_used_for_other_settings_or_rows(spark, data, table,
         assert not np.array_equal(small_batches(other, progress), first)
 
 
+@pytest.mark.parametrize(
+    ("features", "labels"),
+    [(FEATURES[:, [1, 0, 2, 3]], FEATURES[:, 0]), (FEATURES, -FEATURES[:, 0]), (FEATURES[::-1], FEATURES[:, 0])],
+    ids=["swapped columns", "negated target", "values moved between rows"],
+)
+def test_a_rerun_on_changed_values_equals_a_fresh_run(spark, tmp_path, features, labels):
+    learner, progress = PlainNetwork(Recipe(epochs=2)), Progress(Outputs(spark, str(tmp_path)))
+    before = learner.fit(data_set(spark, FEATURES, FEATURES[:, 0]), progress).model.weights
+    again, fresh = (learner.fit(data_set(spark, features, labels), kept).model.weights for kept in (progress, UNSAVED))
+    assert again.tolist() == fresh.tolist() != before.tolist()
+
+
+def test_a_fingerprint_ignores_partitioning_and_rounding_in_scaling(spark):
+    rows = data_set(spark, FEATURES, FEATURES[:, 0])
+    reshuffled = rows.with_rows(rows.rows.repartition(7))
+    assert standardized(rows, True).fingerprint == standardized(reshuffled, True).fingerprint != rows.fingerprint
+
+
+def test_every_epoch_is_a_pass_unless_patience_is_set(table, passes):
+    stuck = Recipe(step=StepSize(1e-9), epochs=8)
+    fits = [Fit(table, recipe, EVERYTHING) for recipe in (stuck, replace(stuck, patience=3))]
+    train(table, fits)
+    assert [fit.epochs_run for fit in fits] == [8, 4]
+    assert passes["made"] == 8 + 1
+
+
+def test_fits_that_do_not_converge_are_errors(data, monkeypatch):
+    monkeypatch.setattr(penalised, "MAX_PASSES", 2)
+    monkeypatch.setattr(lasso, "MAX_SWEEPS", 1)
+    for learner in (PenalisedLogistic(Stratified(2)), Lasso()):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            learner.fit(data)
+
+
+def test_the_best_attempt_counts_if_all_fail(table):
+    fit, tried = Fit(table, Recipe(epochs=1, retries=2), EVERYTHING), []
+    for loss in (0.9, 0.7, 0.8):
+        for measured in ([0, 0, 0, 0], [300 * loss, 0, 150, 150]):
+            tried.append(fit.latest)
+            fit.absorb(np.array(measured, float), np.ones_like(fit.latest), fit.memory)
+    assert fit.is_done
+    assert fit.losses[:, 0].tolist() == [0.7]
+    assert fit.weights is tried[3]
+
+
 def test_losing_the_cached_shards_changes_nothing(spark, table):
     expected = small_batches(table, UNSAVED)
     spark.catalog.clearCache()
@@ -152,7 +206,7 @@ def test_losing_the_cached_shards_changes_nothing(spark, table):
 @pytest.mark.parametrize("summed", [False, True])
 def test_one_shard_is_ordinary_small_batch_descent(data, summed):
     recipe = Recipe(step=StepSize(0.05, 0.01, decay_epochs=4), batch_size=7, epochs=7, summed=summed)
-    with ShardedTable(unfolded(data), [NO_FOLD], n_shards=1) as single:
+    with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=300) as single:
         fit = Fit(single, recipe, EVERYTHING)
         weights, rows, losses = fit.weights.astype(float), np.column_stack([FEATURES, np.ones(300)]), []
         train(single, [fit])
@@ -166,7 +220,7 @@ def test_one_shard_is_ordinary_small_batch_descent(data, summed):
 
 
 def test_fits_that_share_passes_do_not_affect_each_other(data):
-    with ShardedTable(OUTER_FOLDS.folded(data), range(3), INNER_FOLDS, POPULATION) as nested:
+    with ShardedTable(OUTER_FOLDS.folded(data), range(3), INNER_FOLDS, POPULATION, shard_rows=150) as nested:
         together = [Fit(nested, SMALL, Split(fold, inner)) for fold in range(3) for inner in (0, None)]
         alone = Fit(nested, SMALL, Split(1, 0))
         train(nested, together)
