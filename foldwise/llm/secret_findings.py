@@ -16,6 +16,7 @@ from foldwise.llm.secret_scan import DICTIONARY
 
 _HEX = digits + "abcdef"
 _ALPHANUMERIC = ascii_letters + digits
+_SHORT_WORDS = tuple(word for word in DICTIONARY if len(word) <= 4)
 
 _KEY_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "access_token", "auth", "secret_access_key")
 _PASSWORD_NAMES = ("password", "passwd", "db_password", "pwd")
@@ -59,7 +60,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     key_block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), _run_of(_ALPHANUMERIC + "+/", 40, 400))
     chosen = F.concat(F.initcap(_run_of(DICTIONARY + _SYLLABLES, 2, 3)), _run_of(digits + "!#", 2, 4))
     password = _one_of("password", [_run_of(_ALPHANUMERIC + "!#%*", 8, 20), chosen])
-    words = _one_of("words", [_run_of(DICTIONARY, 2, 6, between) for between in ("_", "-", "", "/", ".")])
+    phrase = _one_of("phrase", [_run_of(DICTIONARY, 2, 6, " "), _run_of(_SHORT_WORDS, 3, 6, " ")])
+    phrase = _one_of("capitals", [phrase, phrase, F.initcap(phrase)])
+    words = F.replace(phrase, F.lit(" "), _one_of("between", ("_", "-", "", "/", ".")))
     blanks = ("xxxxxxxxxxxxxxxx", "********", "${API_TOKEN}", "changeme", "0" * 32, "[SECRET]")
     placeholder = _one_of("placeholder", [words, words, _one_of("blank", blanks)])
     versioned = F.concat(words, F.lit("-"), _run_of(digits, 1, 8))
