@@ -40,15 +40,24 @@ def shared_buckets(members: DataFrame, distinct: bool = False) -> DataFrame:
 def compare_in_tiles(
     members: DataFrame, compare: Callable[[pa.RecordBatch], Batches], returns: str, block_rows: int
 ) -> DataFrame:
-    """Lay out what :func:`shared_buckets` kept in tiles, and run ``compare`` on batches of whole tiles."""
-    n_blocks = F.ceil(F.col("count") / block_rows)
-    block, partner = F.pmod(F.xxhash64("node", "bucket"), n_blocks), F.col("partner")
+    """Lay out what :func:`shared_buckets` kept in tiles, and run ``compare`` on batches of whole tiles.
+
+    Some members of a bucket may be known to match each other. If ``is_settled`` marks them and ``n_settled``
+    counts them, they get blocks of their own, which meet only the blocks of the others.
+    """
+    if "is_settled" not in members.columns:
+        members = members.withColumns({"is_settled": F.lit(False), "n_settled": F.lit(0)})
+    n_open, n_closed = (F.ceil(n / block_rows) for n in (F.col("count") - F.col("n_settled"), F.col("n_settled")))
+    is_settled, draw, partner = F.col("is_settled"), F.xxhash64("node", "bucket"), F.col("partner")
+    block = F.when(is_settled, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
+    n_partners = F.when(is_settled, n_open).otherwise(n_open + n_closed)
     tiles = (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        members.where(n_open > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns(
             {"low_block": F.least(block, partner), "high_block": F.greatest(block, partner), "is_high": block > partner}
         )
-        .drop("count", "partner")
+        .drop("count", "is_settled", "n_settled", "partner")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "is_high")
     )

@@ -3,6 +3,9 @@
 Between unit vectors a cosine is a distance. Each hash projects a unit vector on a Gaussian direction, shifts
 it at random and rounds down to a cell. Several hashes make the key of one table, and there are as many tables
 as it takes to find a pair at the threshold with the stated probability. Cosines are then checked exactly.
+
+Vectors within half the threshold's angle of one centre are all linked to each other. A crowd of near copies is
+settled by that rule as a clique, with one cosine for each member, so its cost grows only with its size.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_lists, to_vector
@@ -26,6 +29,7 @@ from foldwise.llm.vectors import is_complete, one_row_per_id
 # Vectors and directions are rounded to this grid before hashing. Their products then add up exactly in any
 # order, so a vector gets the same keys in every batch and on every machine.
 _GRID = 2.0**18
+_MARGIN = 1e-9
 _ROWS_AT_ONCE = 1024
 
 
@@ -89,7 +93,7 @@ def _first_meetings(hashing: StableHashing, units: np.ndarray, tables: np.ndarra
     """The pairs that share no bucket of an earlier table. So each link is counted once without being shuffled."""
     rows, ends = np.unique(np.concatenate(pairs), return_inverse=True)
     (left, right), tables = np.split(ends, 2), tables[rows]
-    for table, keys in enumerate(hashing.keys(units[rows]).T[: tables.max()]):
+    for table, keys in enumerate(hashing.keys(units[rows]).T[: tables.max(initial=0)]):
         unseen = (keys[left] != keys[right]) | (tables[left] <= table)
         left, right = left[unseen], right[unseen]
     return rows[left], rows[right]
@@ -102,9 +106,10 @@ def _close_pairs(units: np.ndarray, threshold: float, rows: slice, others: slice
 def _link(hashing: StableHashing, batch: pa.RecordBatch) -> Batches:
     for rows, matrix in by_width(batch["embedding"]).values():
         tiles, units = batch.drop_columns("embedding").take(rows), _units(matrix)
-        nodes, tables, copies = (to_vector(tiles[name]) for name in ("node", "table", "n_copies"))
-        for pairs in matching_pairs(tiles, partial(_close_pairs, units, hashing.threshold)):
-            left, right = _first_meetings(hashing, units, tables, pairs)
+        nodes, tables, copies, cliques = (to_vector(tiles[name]) for name in ("node", "table", "n_copies", "root"))
+        for left, right in matching_pairs(tiles, partial(_close_pairs, units, hashing.threshold)):
+            apart = cliques[left] != cliques[right]
+            left, right = _first_meetings(hashing, units, tables, (left[apart], right[apart]))
             linked, roots = stars(nodes[left], nodes[right])
             n_links = np.zeros(len(linked), np.int64)
             np.add.at(n_links, np.searchsorted(linked, nodes[left]), copies[right])
@@ -112,17 +117,57 @@ def _link(hashing: StableHashing, batch: pa.RecordBatch) -> Batches:
             yield pa.record_batch([linked, roots, n_links], ["node", "root", "n_links"])
 
 
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda a, b: a + b)
+
+
+def _cliques(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Disjoint cliques among the members of crowded buckets: each ``node`` with its clique's ``root`` and ``n_links``.
+
+    A vector joins the largest crowd that anyone in its crowded buckets is part of. It belongs to that crowd's clique
+    if it lies close enough to the mean direction.
+    """
+    own = crowded.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("largest"))
+    heard_of = staged(crowded.join(own, "node").groupBy("bucket").agg(F.max("largest").alias("largest")))
+    homes = salted_join(crowded, heard_of, "bucket").groupBy("node").agg(F.max("largest")["bucket"].alias("crowd"))
+    homes = staged(homes.join(vectors, "node").withColumn("length", F.sqrt(_dot("embedding", "embedding"))))
+    centres = (
+        homes.select("crowd", "length", F.posexplode("embedding"))
+        .groupBy("crowd", "pos")
+        .agg(F.sum(F.try_divide("col", "length")).alias("total"))
+        .groupBy("crowd")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+    )
+    cosine = F.try_divide(_dot("embedding", "centre"), F.col("length") * F.sqrt(_dot("centre", "centre")))
+    is_close = cosine.between(math.sqrt((1 + threshold) / 2) + _MARGIN, 1 + _MARGIN)
+    inside = staged(salted_join(homes, centres, "crowd").where(is_close).select("node", "crowd", "n_copies"))
+    totals = inside.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n_vectors"))
+    return staged(salted_join(inside, totals, "crowd").selectExpr("node", "root", "n_vectors - n_copies AS n_links"))
+
+
+def _with_cliques(members: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """Add each member's clique as ``root``, and mark the largest clique of each crowded bucket as settled."""
+    members = members.join(cliques.drop("n_links"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = members.where(F.col("count") > block_rows).groupBy("bucket", "count", "root").agg(F.count("*").alias("n"))
+    largest = staged(sizes.groupBy("bucket", "count").agg(F.max(F.struct("n", "root")).alias("largest")))
+    marks = {"is_settled": F.col("root").eqNullSafe(F.col("largest.root")), "n_settled": F.nvl("largest.n", F.lit(0))}
+    return salted_join(members, largest.drop("count"), "bucket", "left", largest).withColumns(marks).drop("largest")
+
+
 def _links(classes: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
-    """Only keys are shuffled to find the buckets. Vectors follow them only into buckets that are shared."""
+    """Only keys are shuffled to find the buckets. Vectors follow them only where there is something to compare."""
     keys = sliced_udf(classes.sparkSession, partial(map, partial(_keys, hashing)), "array<long>")
     members = (
         classes.select("node", F.xxhash64("scope", F.size("embedding")).alias("space"), keys("embedding").alias("keys"))
         .select("node", "space", F.posexplode("keys").alias("table", "key"))
         .select("node", "table", F.xxhash64("space", "table", "key").alias("bucket"))
     )
+    members = staged(shared_buckets(members, distinct=True))
     vectors = classes.select("node", "embedding", F.col("count").alias("n_copies"))
-    placed = shared_buckets(members, distinct=True).join(vectors, "node")
-    return compare_in_tiles(placed, partial(_link, hashing), f"{STAR_COLUMNS}, n_links long", block_rows)
+    cliques = _cliques(members.where(F.col("count") > block_rows), vectors, hashing.threshold)
+    placed = _with_cliques(members, cliques, block_rows).join(vectors, "node")
+    compared = compare_in_tiles(placed, partial(_link, hashing), f"{STAR_COLUMNS}, n_links long", block_rows)
+    return compared.unionByName(cliques)
 
 
 def embedding_groups(

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from foldwise.llm import embedding_dedup
 from foldwise.llm.embedding_dedup import StableHashing, embedding_groups
 from tests.helpers import INF, NAN, tuples
 from tests.llm.helpers import embeddings, smallest_reachable, with_clashing_columns
@@ -40,6 +41,7 @@ def test_links_and_groups_match_brute_force(spark):
     for _ in range(12):
         chain.append(turned(chain[-1], 0.96))
     crowd = turned(np.tile(loose[1], (100, 1)), 0.999)
+    crowd[70:] = turned(crowd[70:], 0.975)
     near_misses = turned(loose[20:40], 0.925)
     vectors = np.vstack([loose, chain, crowd, crowd[:10], 3 * loose[2:5], turned(loose[5:20], 0.95), near_misses])
     vectors = RANDOM.permutation(vectors.astype(np.float32))
@@ -52,6 +54,21 @@ def test_links_and_groups_match_brute_force(spark):
     assert tuples(found) == [(row, linked[row].sum(), groups[row], groups[row] == row) for row in range(len(vectors))]
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, lay_out = spark.sparkContext.accumulator(0), embedding_dedup.compare_in_tiles
+
+    def counting(members, compare, *rest):
+        return lay_out(members, lambda tiles: (compared.add(len(tiles)), compare(tiles))[1], *rest)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    loose = units(RANDOM.normal(size=(200, 64)))
+    crowd = turned(np.tile(loose[0], (1000, 1)), 0.995)
+    found = tuples(embedding_groups(embeddings(spark, np.vstack([crowd, loose[1:]])), block_rows=20))
+    assert found == [(n, 999, 0, n == 0) for n in range(1000)] + [(n, 0, n, True) for n in range(1000, 1199)]
+    # All pairs of the crowd's blocks would take 50 copies of it in each table.
+    assert compared.value < 5 * len(crowd)
+
+
 def test_odd_rows(spark):
     loners = [None, [], [0, 0], [0, 0], [1, None], [NAN, 1], [NAN, 1], [INF, 1], [1, 0, 0], [1, 0], [1, 0]]
     vectors = [*loners, [1, 0], [1, 0], [1e-30, 0], [1e30, -0.0], [1, 0]]
