@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import socket
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,13 +34,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Over TCP every Python task waits about 40 ms for an acknowledgement, which is half of a small training pass.
+# Clusters can set this too, if their containers' folders have paths short enough for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
+
 
 def build_session(
     app_name: str = "foldwise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. The library also runs in any other session."""
     use_one_blas_thread()
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    defaults = DEFAULT_SETTINGS | (LOCAL_SETTINGS if (master or "").startswith("local") else {})
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
