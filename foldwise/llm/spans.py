@@ -155,7 +155,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     cut_owner, cut_version, cut = (spare_name(docs, name) for name in ("cut_owner", "cut_version", "cut"))
     cuts = ranges.select("owner", "version", bind(F.sort_array("ranges"), _merged)).toDF(cut_owner, cut_version, cut)
-    joined = docs.join(staged(cuts), (owner == F.col(cut_owner)) & (version == F.col(cut_version)), "left")
+    # The cuts grow with the corpus and unpack to many times their stored size, so they are never broadcast.
+    cuts = staged(cuts).hint("merge")
+    joined = docs.join(cuts, (owner == F.col(cut_owner)) & (version == F.col(cut_version)), "left")
     shortened = bind(text.cast("binary"), lambda data: _without(data, F.col(cut)))
     results = {
         "text": F.when(F.col(cut).isNull(), F.col("text")).otherwise(shortened),
