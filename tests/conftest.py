@@ -1,10 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from foldwise.session import build_session
 
+JOBS_AT_ONCE = 4
+OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,3 +37,21 @@ def tiny_dir(data_root):
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def side_by_side(request):
+    """For a parametrised test, ``side_by_side(name, run)`` gives ``run`` of this case's parameter of that name.
+
+    The first case runs all the selected ones at once, since a job on a small table leaves most cores idle.
+    """
+
+    def result(name, run):
+        if OUTCOME not in request.node.stash:
+            cases = [item for item in request.session.items if getattr(item, "function", None) is request.function]
+            with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+                for case in cases:
+                    case.stash[OUTCOME] = pool.submit(run, case.callspec.params[name])
+        return request.node.stash[OUTCOME].result()
+
+    return result

@@ -195,8 +195,8 @@ def test_regression_learners_are_scaled_and_tuned_within_their_folds(spark, smal
     ],
 )
 @pytest.mark.slow
-def test_every_learner_of_a_comparison_beats_the_baseline(spark, tiny_dir, job, ranges):
-    result = job(spark, tiny_dir).toPandas()
+def test_every_learner_of_a_comparison_beats_the_baseline(spark, tiny_dir, side_by_side, job, ranges):
+    result = side_by_side("job", lambda one: one(spark, tiny_dir).toPandas())
     assert (result.groupby(["data_set", "algorithm"]).fold.apply(sorted).map(tuple) == (0, 1, 2)).all()
     for column, (algorithms, least, most) in ranges.items():
         filled = result.dropna(subset=column)

@@ -23,5 +23,5 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, small_dir, job):
-    assert_matches_sql(JOBS[job](spark, small_dir), STATEMENTS[job], small_dir)
+def test_job_matches_its_statement(spark, small_dir, side_by_side, job):
+    side_by_side("job", lambda name: assert_matches_sql(JOBS[name](spark, small_dir), STATEMENTS[name], small_dir))

@@ -25,8 +25,8 @@ from tests.helpers import NAN, add_rows, altered_copy, run_sql, stored, tuples
         (networks.mlp_multiclass, 0.88),
     ],
 )
-def test_classifiers_predict_held_out_rows(spark, small_dir, job, least_accuracy):
-    result = job(spark, small_dir).toPandas()
+def test_classifiers_predict_held_out_rows(spark, small_dir, side_by_side, job, least_accuracy):
+    result = side_by_side("job", lambda one: one(spark, small_dir).toPandas())
     outputs = np.stack(result.logits) if "logits" in result else np.column_stack([0 * result.score, result.score])
     assert np.isfinite(outputs).all()
     assert (result.prediction == outputs.argmax(axis=1)).all()
