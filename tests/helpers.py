@@ -58,10 +58,9 @@ def data_set(spark, features, labels, n_classes=None, ids=None):
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 
