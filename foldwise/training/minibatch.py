@@ -40,8 +40,8 @@ class Recipe:
 
     ``channels`` puts convolutions before the ``hidden`` dense layers. ``summed`` adds the gradients of a
     batch instead of averaging them. ``logit_per_class`` gives two classes two outputs rather than one. A
-    fit that diverges or collapses starts afresh, up to ``retries`` times: with a smaller step, unless it was
-    too short for the step to be blamed. If every attempt fails, the one with the least loss counts.
+    fit that diverges or collapses starts afresh with a smaller step, up to ``retries`` times. One too short for
+    the step to be blamed at once tries each step twice. If every attempt fails, the one with the least loss counts.
 
     Every epoch is run, unless ``patience`` is set: a fit then ends once that many epochs together have lowered
     its training loss by less than ``least_gain``.
@@ -151,7 +151,8 @@ class Fit:
         if _final_loss(self.losses) < _final_loss(self.spare_losses):
             self.spare_step_factor, self.spare_weights, self.spare_losses = self.step_factor, self.weights, self.losses
         was_brief = len(self.losses) < GRACE_EPOCHS and np.isfinite(self.losses[-1, 0])
-        self._start(self.attempt + 1, self.step_factor * (1 if was_brief else RETRY_STEP_FACTOR))
+        keeps_step = was_brief and self.attempt % 2 == 0
+        self._start(self.attempt + 1, self.step_factor * (1 if keeps_step else RETRY_STEP_FACTOR))
 
     def _has_failed(self, n_errors: float, n_errors_of_guessing: float) -> bool:
         has_had_time = self.is_done or len(self.losses) >= GRACE_EPOCHS

@@ -242,6 +242,13 @@ def test_a_fit_too_short_to_learn_is_redone_with_the_same_step(data):
     assert tuples(PlainNetwork(brief).fit(data).reports["fits"], "attempts", "first_step_size") == [(2, 1e-9)]
 
 
+def test_a_short_fit_that_fails_twice_gets_a_smaller_step(table):
+    fit = Fit(table, Recipe(epochs=1, retries=2), EVERYTHING)
+    while not fit.is_done:
+        fit.absorb(np.array([200.0, 0, 150, 150]), np.zeros_like(fit.latest), fit.memory)
+    assert (fit.attempt, fit.step_factor) == (2, 0.5)
+
+
 def test_a_diverging_candidate_never_wins(spark):
     sound = Recipe(step=StepSize(0.01), batch_size=1, epochs=3)
     search = EarlyStoppedNetwork([replace(sound, step=StepSize(1e6)), sound])
