@@ -50,12 +50,17 @@ def top_inner_products(
 
 
 def repeated_passages(
-    spark: SparkSession, data_dir: str, sentences: int = 3, min_words: int = 16, long_words: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    sentences: int = 3,
+    min_words: int = 16,
+    long_words: int = 24,
+    passage_words: int = 50,
 ) -> DataFrame:
     """Cut every passage that occurred before. Returns each document's remaining text and the byte ranges removed."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     n_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
-    cleaned = remove_repeated_spans(docs, SpanRule(sentences, min_words, long_words))
+    cleaned = remove_repeated_spans(docs, SpanRule(sentences, min_words, long_words, passage_words))
     return cleaned.withColumn("n_removed_bytes", n_bytes)
 
 

@@ -2,13 +2,16 @@
 
 Every span of consecutive sentences is hashed, and equal hashes are brought together across the corpus. The
 first occurrence of a span stays. Each sentence that any later occurrence covers is cut from its document.
+
+A passage that begins and ends inside long sentences may hold no whole span. Such a passage gets a span of its
+own, at a place that its words alone decide, as in winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +19,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from foldwise.llm.batches import Batches, map_batches, offsets_of, slices
+from foldwise.llm.batches import Batches, flat_bytes, map_batches, offsets_of, slices
 from foldwise.llm.frames import bind, spare_name, staged
 
 SPANS_AT_ONCE = 1 << 20
 
 # A sentence ends at a line break, at a full-width stop, or at stops and closing marks that white space follows.
-# It owns the white space after it, so the sentences of a text add up to the text.
+# It owns the white space after it, and the first also any before it, so the sentences of a text add up to the text.
 _SENTENCE = re.compile(
-    r"""(?!\Z)(?:[^.!?。！？\n]++|[.!?]++["')\]”’»]*+(?=\S))*+[.!?。！？]*+["')\]”’»]*+\s*+""",
+    r"""(?!\Z)\s*+(?:[^.!?。！？\n]++|[.!?]++["')\]”’»]*+(?=\S))*+[.!?。！？]*+["')\]”’»]*+\s*+""",
 )
 _LAST_ID = np.iinfo(np.int64).max
 _PLACE = ("owner", "version", "start")
 _SPAN = np.dtype([("hash", "i8"), ("check", "i4"), ("owner", "i8"), ("version", "i4"), ("start", "i4"), ("end", "i4")])
 _SPAN_COLUMNS = "hash long, check int, owner long, version int, start int, end int"
+# An odd multiplier that scatters small sums over 32 bits.
+_SCATTER = np.uint32(0x9E3779B1)
+
+# Where some runs of sentences or words begin, and where they end.
+Runs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -37,19 +45,20 @@ class SpanRule:
     """When a run of sentences is long enough for its repetition to be no accident.
 
     It needs ``sentences`` sentences and ``min_words`` words, so stock phrases stay. With ``long_words`` words any
-    number of sentences will do, so passages with little punctuation are caught too. A passage that is pasted into
-    the middle of a sentence shares one sentence less, so both limits lie well under the passages aimed at.
+    number of sentences will do. A verbatim passage of ``passage_words`` words is always caught, however it is
+    punctuated and wherever in a sentence it begins and ends.
     """
 
     sentences: int = 3
     min_words: int = 16
     long_words: int = 24
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words) < 1:
-            raise ValueError("sentences, min_words and long_words must be positive")
+        if min(self.sentences, self.min_words, self.long_words, self.passage_words) < 1:
+            raise ValueError("sentences, min_words, long_words and passage_words must be positive")
 
-    def spans(self, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, n_words: np.ndarray) -> Runs:
         """The first sentence and the end of the shortest such run from, and up to, each sentence.
 
         Any longer run is covered by these, so hashing them finds all that hashing every run would.
@@ -60,6 +69,21 @@ class SpanRule:
         backward = backward[ends[firsts[backward]] != backward + 1]
         return np.concatenate([forward, firsts[backward]]), np.concatenate([ends[forward], backward + 1])
 
+    def stand_ins(self, draws: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> Runs:
+        """A run of words for each passage that has none of the given runs strictly inside it.
+
+        It is just over half as long as the passage and begins at the word of least draw, so all copies of the
+        passage choose alike, and overlapping passages mostly share their choice.
+        """
+        n, size = len(draws), self.passage_words // 2 + 1
+        earliest = np.clip(ends - self.passage_words + 1, 0, firsts)
+        n_inside = np.cumsum(np.bincount(earliest, minlength=n + 1) - np.bincount(firsts, minlength=n + 1))
+        bare = np.flatnonzero(n_inside[: -self.passage_words] == 0)
+        keys = draws.astype(np.int64) << 32 | np.arange(n)
+        least = reduce(np.minimum, (keys[bare + shift] for shift in range(self.passage_words - size + 1)))
+        chosen = np.unique(least & 0xFFFFFFFF)
+        return chosen, chosen + size
+
     def _shortest(self, n_words: np.ndarray) -> np.ndarray:
         before = offsets_of(n_words)
         enough, plenty = (np.searchsorted(before, before[:-1] + words) for words in (self.min_words, self.long_words))
@@ -71,30 +95,79 @@ def split_sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+@dataclass(frozen=True)
+class _Words:
+    """The words of some texts, numbered throughout. Every array has one more entry, for the end of the last item.
+
+    ``plain`` has each word and one space, at ``plain_at``. ``raw_at`` tells where the words lie in the texts' own
+    bytes, and ``text_at`` where the texts do. ``by_sentence`` and ``by_text`` count the words before each.
+    """
+
+    plain: bytes
+    plain_at: np.ndarray
+    raw_at: np.ndarray
+    text_at: np.ndarray
+    by_sentence: np.ndarray
+    by_text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Words:
+        data, text_at = flat_bytes(texts)
+        sizes = (len(sentence.encode()) for text in texts.to_pylist() for sentence in split_sentences(text))
+        sentence_at = offsets_of(np.fromiter(sizes, np.int64))
+        is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        may_begin = np.append(True, is_space)
+        may_begin[sentence_at] = True
+        begins = may_begin[:-1] & ~is_space
+        raw_at = np.flatnonzero(np.append(begins, True))
+        packed_at = np.flatnonzero(np.append(begins[~is_space], True))
+        plain = np.insert(data[~is_space], packed_at[1:], ord(" ")).tobytes()
+        by_sentence, by_text = np.searchsorted(raw_at, sentence_at), np.searchsorted(raw_at, text_at)
+        return cls(plain, packed_at + np.arange(len(packed_at)), raw_at, text_at, by_sentence, by_text)
+
+    def draws(self) -> np.ndarray:
+        """For each word, a number that looks random and depends on the word alone."""
+        return np.add.reduceat(np.frombuffer(self.plain, np.uint8), self.plain_at[:-1], dtype=np.uint32) * _SCATTER
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.by_text, words, side="right") - 1
+
+    def runs(self, rule: SpanRule) -> Runs:
+        """The runs of words that are to be hashed."""
+        firsts, ends = (self.by_sentence[sentences] for sentences in rule.spans(np.diff(self.by_sentence)))
+        in_one_text = self.text_of(firsts) == self.text_of(ends - 1)
+        firsts, ends = firsts[in_one_text], ends[in_one_text]
+        # Words on both sides of a seam between texts are no passage, so seams are given as empty runs.
+        more_firsts, more_ends = rule.stand_ins(self.draws(), *(np.append(at, self.by_text) for at in (firsts, ends)))
+        return np.append(firsts, more_firsts), np.append(ends, more_ends)
+
+
 def _hash_spans(rule: SpanRule, docs: pa.RecordBatch) -> np.ndarray:
     """The spans of some documents, each with 96 bits of hash and its place in bytes."""
-    n_sentences, n_bytes, plain = [], [], []
-    for text in docs["text"].to_pylist():
-        sentences = [sentence.encode() for sentence in split_sentences(text)]
-        n_sentences.append(len(sentences))
-        n_bytes += map(len, sentences)
-        plain += [b" ".join([*sentence.split(), b""]) for sentence in sentences]
-    doc = np.repeat(np.arange(len(docs)), n_sentences)
-    firsts, ends = rule.spans(np.array([sentence.count(b" ") for sentence in plain], np.int64))
-    inside = doc[firsts] == doc[ends - 1]
-    firsts, ends = firsts[inside], ends[inside]
-
-    joined, at = b"".join(plain), offsets_of(np.fromiter(map(len, plain), np.int64))
-    digests = b"".join([xxh3_128_digest(joined[a:b]) for a, b in zip(at[firsts].tolist(), at[ends].tolist())])
-    places, owners = offsets_of(np.array(n_bytes, np.int64)), doc[firsts]
-    origins = places[offsets_of(np.array(n_sentences))[owners]]
-    spans = np.empty(len(firsts), _SPAN)
+    words = _Words.of(docs["text"])
+    firsts, ends = words.runs(rule)
+    pieces = zip(words.plain_at[firsts].tolist(), words.plain_at[ends].tolist())
+    digests = b"".join([xxh3_128_digest(words.plain[start:end]) for start, end in pieces])
+    owners = words.text_of(firsts)
+    spans, origins = np.empty(len(firsts), _SPAN), words.text_at[owners]
     spans["hash"], spans["check"] = np.frombuffer(digests, "<i8")[::2], np.frombuffer(digests, "<i4")[2::4]
     spans["owner"], spans["version"] = docs["owner"].to_numpy()[owners], docs["version"].to_numpy()[owners]
-    spans["start"], spans["end"] = places[firsts] - origins, places[ends] - origins
+    spans["start"] = np.where(firsts == words.by_text[owners], 0, words.raw_at[firsts] - origins)
+    spans["end"] = np.minimum(words.raw_at[ends], words.text_at[owners + 1]) - origins
     return spans
 
 
+def _fused(spans: np.ndarray) -> np.ndarray:
+    """One span for each stretch of a document that the given spans cover."""
+    by_start, by_end = (np.lexsort([spans[name], spans["version"], spans["owner"]]) for name in ("start", "end"))
+    spans, ends = spans[by_start], spans["end"][by_end]
+    document, opens = spans[["owner", "version"]], np.ones(len(spans), bool)
+    opens[1:] = (document[1:] != document[:-1]) | (spans["start"][1:] > ends[:-1])
+    fused = spans[opens]
+    fused["end"] = ends[np.roll(opens, -1)]
+    return fused
+
+
 def _settle_locally(held: list[np.ndarray]) -> Batches:
     """Let only the first of a task's equal spans compete. The others are repeats already, marked by a null check.
 
@@ -106,8 +179,11 @@ def _settle_locally(held: list[np.ndarray]) -> Batches:
     spans = np.delete(spans, np.flatnonzero(spans[1:] == spans[:-1]))
     repeated = np.zeros(len(spans), bool)
     repeated[1:] = (spans["hash"][1:] == spans["hash"][:-1]) & (spans["check"][1:] == spans["check"][:-1])
-    spans["hash"][repeated] = spans["owner"][repeated] ^ spans["version"][repeated]
-    columns = [pa.array(spans[name], mask=repeated if name == "check" else None) for name in _SPAN.names]
+    repeats = _fused(spans[repeated])
+    repeats["hash"] = repeats["owner"] ^ repeats["version"]
+    spans = np.concatenate([repeats, spans[~repeated]])
+    is_repeat = np.arange(len(spans)) < len(repeats)
+    columns = [pa.array(spans[name], mask=is_repeat if name == "check" else None) for name in _SPAN.names]
     yield from pa.table(columns, _SPAN.names).to_batches(1 << 16)
 
 
@@ -123,10 +199,16 @@ def _spans(rule: SpanRule, batches: Batches) -> Batches:
 
 
 def _merged(ranges: Column) -> Column:
-    """Fuse sorted ranges that touch or overlap. No span lies strictly inside another, so their ends are sorted too."""
-    opening = F.filter(ranges, lambda one, i: F.coalesce(one["start"] > F.get(ranges, i - 1)["end"], F.lit(True)))
-    closing = F.filter(ranges, lambda one, i: F.coalesce(one["end"] < F.get(ranges, i + 1)["start"], F.lit(True)))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+    """Fuse ranges that touch or overlap. Sorting starts and ends each on their own leaves what is covered the same."""
+
+    def fuse(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    starts, ends = F.sort_array(ranges["start"]), F.sort_array(ranges["end"])
+    return bind(F.struct(starts.alias("starts"), ends.alias("ends")), fuse)
 
 
 def _without(data: Column, ranges: Column) -> Column:
@@ -140,6 +222,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Before means in a smaller ``doc_id``, or earlier in the same text. Runs are equal if their words are, however
     they are spaced. Every row comes back with all its columns and with ``removed``, in place of any such column:
     the UTF-8 byte ranges of the original text that were cut. The rest of a text stays as it was, byte for byte.
+    Only repeated words are ever cut, so a sentence that a long passage merely reaches into keeps its own.
 
     Null and empty texts stay as they are, and a whole copy becomes empty. A null id comes after all others. Rows
     with the same id and text are one document and do not repeat each other; different texts under one id are
@@ -154,7 +237,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     ranges = repeats.groupBy("owner", "version").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
     cut_owner, cut_version, cut = (spare_name(docs, name) for name in ("cut_owner", "cut_version", "cut"))
-    cuts = ranges.select("owner", "version", bind(F.sort_array("ranges"), _merged)).toDF(cut_owner, cut_version, cut)
+    cuts = ranges.select("owner", "version", _merged(F.col("ranges"))).toDF(cut_owner, cut_version, cut)
     # The cuts grow with the corpus and unpack to many times their stored size, so they are never broadcast.
     cuts = staged(cuts).hint("merge")
     joined = docs.join(cuts, (owner == F.col(cut_owner)) & (version == F.col(cut_version)), "left")

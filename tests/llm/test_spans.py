@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from foldwise.llm import jobs
 from foldwise.llm.spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.helpers import tuples
-from tests.llm.helpers import documents, prose, with_clashing_columns
+from tests.llm.helpers import documents, prose, table_rows, with_clashing_columns
 
 
 def without_repeats(texts, rule):
@@ -25,6 +26,11 @@ def without_repeats(texts, rule):
     return results
 
 
+def runs_of(text, n_words):
+    words = text.split()
+    return {tuple(words[first : first + n_words]) for first in range(len(words) - n_words + 1)}
+
+
 def cleaned(docs, *rule):
     return [text for _, text in tuples(remove_repeated_spans(docs, *rule), "doc_id", "text")]
 
@@ -58,6 +64,43 @@ def test_passages_are_cut_whatever_their_punctuation_and_stock_phrases_stay(spar
     assert cleaned(documents(spark, texts)) == texts[:4] + [after + before for before, after in own[4:]]
 
 
+def test_fifty_words_are_caught_wherever_they_begin_and_end(spark):
+    draw, hosts, texts = random.Random(1), {}, []
+    for n in range(240):
+        source = prose(n // 2, 400, sentence_words=(5, 20, 35, 400)[n // 2 % 4]).split()
+        passage = source[n // 2 : n // 2 + 50]
+        hosts[n] = [f"own{n}.{place}{draw.choice(['.', *[''] * 20])}" for place in range(draw.randrange(80))]
+        at = draw.randint(0, len(hosts[n]))
+        texts.append(" ".join(hosts[n][:at] + passage + hosts[n][at:]))
+    results = cleaned(documents(spark, texts).repartition(5))
+    assert results[::2] == texts[::2]
+    for n in range(1, 240, 2):
+        assert len(results[n].split()) <= len(texts[n].split()) - SpanRule().min_words
+        assert [word for word in results[n].split() if word.startswith("own")] == hosts[n]
+
+
+def test_a_long_passage_without_any_stop_goes_but_for_its_ends(spark):
+    passage = prose(1, 2000).replace(".", "")
+    first, second = cleaned(documents(spark, [f"one {passage}two", f"three {passage}four"]))
+    assert first == f"one {passage}two"
+    assert second.startswith("three ") and second.endswith(" four") and len(second.split()) <= 50
+
+
+def test_no_document_of_a_corpus_escapes_with_fifty_words_of_an_earlier_one(spark, small_dir):
+    seen, repeating = set(), set()
+    for row in sorted(table_rows(small_dir, "documents"), key=lambda row: row["doc_id"]):
+        runs = runs_of(row["text"], 50)
+        repeating.update([row["doc_id"]] if runs & seen else [])
+        seen |= runs
+    cut = jobs.repeated_passages(spark, small_dir).where("n_removed_bytes > 0")
+    assert repeating and repeating <= {doc_id for (doc_id,) in tuples(cut, "doc_id")}
+
+
+def test_a_text_that_begins_with_white_space_does_not_repeat_itself(spark):
+    texts = [blank + prose(blank, 78, sentence_words=26) for blank in ("\n", " \n\n", "  ", "\r\n\t")]
+    assert cleaned(documents(spark, [*texts, " ", *texts])) == [*texts, " ", "", "", "", ""]
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     passage = prose("shared", 64)
     texts = [prose(n, 16) + (passage if n % 3 == 1 else "") for n in range(300)]
