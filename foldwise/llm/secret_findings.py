@@ -19,14 +19,17 @@ _ALPHANUMERIC = ascii_letters + digits
 _SHORT_WORDS = tuple(word for word in DICTIONARY if len(word) <= 4)
 
 _KEY_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "access_token", "auth", "secret_access_key")
+_LOOKUP_NAMES = ("key", "sort_keys", "keyword", "tokens", "token_type", "tokenizer", "author", "passed", "cache_key")
 _PASSWORD_NAMES = ("password", "passwd", "db_password", "pwd")
 _PLAIN_NAMES = ("commit", "sha256", "md5", "checksum", "request_id", "uuid", "etag", "revision", "image", "value")
 _ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ")
 _PROSE = ("", "see the notes on ", "and so it was ", "\n", "der die und ", "de la le ", "export ", "    ", "for this. ")
 _AFTER = ("", "\n", '" and then', '"\n', "';\n", " of the ", '",', ". It is ", '"!! ', " | ")
+_AFTER_CODE = ("(", "()", "(x)", "\n", ",\n", ", ", ")", ");", " if ", " = ")
 _PATHS = ("", "web", "crawl/17", "src/client.py", "config/prod.yml", ".env", "docs/setup.md", "tests/test_api.py")
 _SAMPLE_PATHS = ("docs/setup.md", "tests/test_api.py", "examples/demo.js", "spec/fixtures/user.json")
 _SYLLABLES = ("ung", "keit", "tion", "ment", "sch", "ver", "eau", "ado", "ing", "th", "er", "que", "lich", "an", "es")
+_SOUNDS = tuple(first + vowel + last for first in "bcdfhlmnprstv" for vowel in "aeiou" for last in ("", *"lnrst"))
 
 
 def _draw(what: str, limit: int, *more: Column) -> Column:
@@ -44,8 +47,21 @@ def _run_of(symbols: Sequence[str], least: int, most: int, between: str = "") ->
     return F.array_join(F.transform(places, lambda place: choices[_draw("symbol", len(symbols), place)]), between)
 
 
-def _assigned(names: Sequence[str]) -> Column:
-    return F.concat(_one_of("name", names), _one_of("assignment", _ASSIGNMENTS))
+def _assigned(names: Sequence[str], assignments: Sequence[str] = _ASSIGNMENTS) -> Column:
+    return F.concat(_one_of("name", names), _one_of("assignment", assignments))
+
+
+def _identifier(separators: Sequence[str]) -> Column:
+    """A name as programs have them: a few known or merely pronounceable words, now and then with a number."""
+    known, sounds = (F.split(F.lit(" ".join(words)), " ") for words in (DICTIONARY, _SOUNDS))
+
+    def word(place: Column) -> Column:
+        coined = F.concat(*(sounds[_draw(which, len(_SOUNDS), place)] for which in ("first sound", "second sound")))
+        stem = _one_of("stem", [known[_draw("word", len(DICTIONARY), place)], coined, coined], place)
+        return F.concat(stem, _one_of("suffix", ["2", "64", " 0", " to", " id", " x", *[""] * 24], place))
+
+    phrase = F.array_join(F.transform(F.sequence(F.lit(0), _draw("words", 4)), word), " ")
+    return F.replace(_one_of("capitals", [phrase, phrase, F.initcap(phrase)]), F.lit(" "), _one_of("joint", separators))
 
 
 def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
@@ -60,6 +76,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     key_block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), _run_of(_ALPHANUMERIC + "+/", 40, 400))
     chosen = F.concat(F.initcap(_run_of(DICTIONARY + _SYLLABLES, 2, 3)), _run_of(digits + "!#", 2, 4))
     password = _one_of("password", [_run_of(_ALPHANUMERIC + "!#%*", 8, 20), chosen])
+    coined = _one_of("capitals", [_run_of(_SOUNDS, 2, 5), _run_of(_SOUNDS, 2, 3), F.initcap(_run_of(_SOUNDS, 2, 3))])
+    memorable = F.concat(coined, _one_of("tail", [_run_of(digits, 1, 4), _run_of(digits + "!#@", 2, 5)]))
     phrase = _one_of("phrase", [_run_of(DICTIONARY, 2, 6, " "), _run_of(_SHORT_WORDS, 3, 6, " ")])
     phrase = _one_of("capitals", [phrase, phrase, F.initcap(phrase)])
     words = F.replace(phrase, F.lit(" "), _one_of("between", ("_", "-", "", "/", ".")))
@@ -70,22 +88,33 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     keys = _one_of("keys", [_assigned(_KEY_NAMES)] * 3 + ["Authorization: Bearer ", "my secret key is "])
     passwords = _one_of("passwords", [_assigned(_PASSWORD_NAMES)] * 3 + ["postgres://admin:"])
     sample_keys = F.concat(_one_of("sample", ["fake_", "dummy_", "example_"]), _assigned(_KEY_NAMES))
+    lookups = _LOOKUP_NAMES + _KEY_NAMES
+    forms = ("%s", "%s", "%s", "_%s", "self.%s", "%s[0]", "%s[", "[%s]", "{%s}", "%s}", "%s:", "List[%s]", "$%s")
+    expression = F.printf(_one_of("form", forms), _identifier(("_", "_", ".", "")))
+    in_code = _assigned(lookups + _PASSWORD_NAMES, (" = ", "=", ": "))
+    quotes = [assignment for assignment in _ASSIGNMENTS if assignment[-1] in "'\""]
     kinds = [
         (True, opaque, keys, paths),
         (True, digest, keys, paths),
+        (True, _run_of(_ALPHANUMERIC + "-_/+", 16, 44), keys, paths),
         (True, branded, _one_of("where", [keys, bare]), paths),
         (True, _one_of("kind of key", [access_key, key_block]), _one_of("where", [keys, bare]), paths),
         (True, password, passwords, paths),
+        (True, memorable, passwords, paths),
+        (True, coined, _one_of("where", [_assigned(_PASSWORD_NAMES, quotes)] * 2 + ["mysql://app:"]), paths),
         (False, opaque, _one_of("where", [_assigned(_PLAIN_NAMES), "commit ", "base64,"]), paths),
         (False, _one_of("plain", [digest, uuid, versioned]), bare, paths),
         (False, _one_of("number", [_run_of(digits, 16, 24), F.concat(_run_of(_SYLLABLES, 6, 12), "id")]), bare, paths),
         (False, placeholder, _one_of("where", [keys, passwords]), paths),
         (False, opaque, sample_keys, sample_paths),
+        (False, _identifier(("_", "-", ".", "/")), _assigned(lookups, quotes), paths),
+        (False, expression, in_code, paths),
+        (False, expression, in_code, paths, _one_of("after", _AFTER_CODE)),
     ]
-    names = ("is_secret", "candidate", "before", "path")
+    names = ("is_secret", "candidate", "before", "path", "after")
     finding = F.when(F.lit(False), None)
     for number, kind in enumerate(kinds):
-        fields = (F.lit(value).alias(name) for value, name in zip(kind, names))
+        fields = (F.lit(value).alias(name) for value, name in zip((*kind, _one_of("after", _AFTER)), names))
         finding = finding.when(F.col("id") % len(kinds) == number, F.struct(*fields))
     drawn = spark.range(n_findings, numPartitions=1).select("id", F.inline(F.array(finding)))
 
@@ -95,7 +124,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     return drawn.select(
         sometimes_shouted(F.col("candidate")).alias("candidate"),
         sometimes_shouted(F.concat(_one_of("prose", _PROSE), "before")).alias("before"),
-        _one_of("after", _AFTER).alias("after"),
+        "after",
         "path",
         "is_secret",
     )

@@ -37,6 +37,8 @@ DICTIONARY = tuple(
 _SECRET_WORD = r"(?:pass|pwd|secret|token|key|auth|credential|bearer)"
 _PLAIN_WORD = r"(?<![a-z])(?:commit|sha\d*|md5|hash|checksum|digest|etag|uuid|id|revision|base64)(?![a-z])"
 _SAMPLE_WORD = r"(?<![a-z])(?:example|sample|dummy|fake|placeholder)(?![a-z])"
+# What the names in a program are made of: words in any case, and the signs that join or enclose them.
+_WORD_SHAPE = r"[A-Z]?[a-z]{3,}|[A-Z]{3,}|[_./\[\]{}-]"
 # How the tokens of well-known issuers begin.
 _ISSUER = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|eyJ|-----BEGIN)"
 
@@ -81,14 +83,20 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
         "letter_digit_changes": rate(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         "repeats": rate(r"(.)(?=\1)"),
         "digits": rate(r"\d"),
+        "separators": rate(r"[_./\[-](?=[A-Za-z_]{2})"),
+        "word_shaped": 1 - F.length(F.regexp_replace(candidate, _WORD_SHAPE, "")) / length,
+        "ends_like_a_password": candidate.rlike(r"[!#%*@]|[A-Za-z]\d{2,}\z"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(lower, words, "")) / length,
         "known_issuer": candidate.rlike(f"(?i)^{_ISSUER}"),
         "sample_path": path.rlike(r"(^|/)(tests?|specs?|docs?|examples?|fixtures?|samples?)(/|$)"),
         "settings_path": path.rlike(r"conf|settings|credentials|\.(env|ini|ya?ml|properties)$"),
         "after_secret_word": before.rlike(rf"{_SECRET_WORD}\w{{0,12}}(?: is)?\W{{1,8}}\z|://[\w.%-]+:\z"),
+        "after_password_word": before.rlike(r"(?:pass(?:word|wd|phrase)?|pwd)(?: is)?\W{1,8}\z|://[\w.%-]+:\z"),
         "after_plain_word": before.rlike(rf"{_PLAIN_WORD}\W{{1,8}}\z"),
         "near_sample_word": before.rlike(rf"{_SAMPLE_WORD}\W?\w*\W*\z") | after.rlike(rf"^\W*{_SAMPLE_WORD}"),
         "assigned": before.rlike(r"""[:=] *["']?\z"""),
+        "quoted": before.rlike(r"""["']\z"""),
+        "called_or_indexed": after.startswith("(") | candidate.rlike(r"^[\w.]*\["),
     }
     return F.struct(*(value.cast("double").alias(name) for name, value in values.items()))
 

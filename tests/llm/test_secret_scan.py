@@ -41,6 +41,8 @@ def test_secrets_are_masked_and_their_lookalikes_stay(spark, forest):
         ("{} was in the log", "AKIA" + MIXED[:16].upper()),
         ("{{'password': '{}'}}", "x9!Tq#4vLz"),
         ("mysql://app:{}@db.example.org/shop", "Vq83nZ2pLw"),
+        ('password = "{}"\n', "purplestaple"),
+        ("DB_PASSWORD={}\n", "Liverpool99"),
         ("Authorization: Bearer {}", MIXED),
         ("a key:\n{}\nafter", f"-----BEGIN RSA PRIVATE KEY-----\n{MIXED}\n{MIXED}==\n-----END RSA PRIVATE KEY-----"),
     ]
@@ -59,6 +61,20 @@ def test_secrets_are_masked_and_their_lookalikes_stay(spark, forest):
     assert not re.search("Python|Arrow|Pandas|UDF|Exchange", plan_of(scan_secrets(docs.coalesce(1), forest)))
 
 
+def test_code_that_merely_speaks_of_keys_and_tokens_stays(spark, forest):
+    lines = [
+        "key = os.path.normcase(filename)",
+        "user, password = userinfo.partition(':')",
+        "def merge(tokens: List[Union[str, int]]):",
+        "fetch(use_auth_token=options.auth, sort_keys=sort_keys)",
+        "key = layer2.weights[0]\n",
+        "token_type = 'bare-quoted-string'",
+        'zone(key="America/New_York")',
+        "tokenizer = WordSplitter(vocabulary)",
+    ]
+    assert masked(documents(spark, lines, sources=["src/main.py"] * len(lines)), forest) == lines
+
+
 def test_a_corpus_loses_its_tokens_and_nothing_else(spark, small_dir, forest):
     texts = [row["text"] for row in table_rows(small_dir, "documents")]
     expected = [re.sub(r'(?i)(?<=token = ")[0-9a-f]{40}', MASK, text) for text in texts]
