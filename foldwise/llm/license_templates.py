@@ -34,6 +34,7 @@ _ISC = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted, provided that the above copyright notice and this permission notice appear in all copies."
 )
+_APACHE_TITLE = "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/"
 _APACHE_HEADER = (
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
@@ -53,13 +54,14 @@ def _notices(*titles: str) -> tuple[str, ...]:
     return tuple(form.format(title).removeprefix("the ") for title in titles for form in forms)
 
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
+    title = f"GNU {name} Public License, version {version}"
     header = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         f"GNU {name} Public License as published by the Free Software Foundation, either version {version} of the "
         "License, or (at your option) any later version."
     )
-    return (*_notices(f"the GNU {name} Public License, version {version}"), header)
+    return (*_notices(f"the {title}"), f"{title}, {date}", header)
 
 
 def _commons(code: str, terms: str) -> tuple[str, ...]:
@@ -67,10 +69,11 @@ def _commons(code: str, terms: str) -> tuple[str, ...]:
 
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
-    "AGPL-3.0": _gnu("Affero General", "3"),
-    "Apache-2.0": (*_notices("the Apache License, Version 2.0"), _APACHE_HEADER),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
+    "Apache-2.0": (*_notices("the Apache License, Version 2.0"), _APACHE_TITLE, _APACHE_HEADER),
     "BSD-2-Clause": (*_notices("the BSD 2-Clause License"), f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     "BSD-3-Clause": (*_notices("the BSD 3-Clause License"), f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    "BSL-1.0": _notices("the Boost Software License, Version 1.0"),
     "CC-BY-4.0": _commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -78,13 +81,19 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": _notices("CC0 1.0 Universal", "the Creative Commons CC0 Public Domain Dedication"),
-    "GPL-2.0": _gnu("General", "2"),
-    "GPL-3.0": _gnu("General", "3"),
+    "EPL-2.0": _notices("the Eclipse Public License, v. 2.0"),
+    "GFDL-1.2": _notices("the GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": _notices("the GNU Free Documentation License, Version 1.3"),
+    "GPL-1.0": _gnu("General", "1", "February 1989"),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
     "ISC": (*_notices("the ISC License"), _ISC),
-    "LGPL-2.1": _gnu("Lesser General", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved."),
     "MIT": (*_notices("the MIT License"), _MIT),
+    "MPL-1.1": _notices("the Mozilla Public License, Version 1.1"),
     "MPL-2.0": (*_notices("the Mozilla Public License, Version 2.0"), _MOZILLA_HEADER),
     "Unlicense": (*_notices("the Unlicense"), _UNLICENSE),
 }

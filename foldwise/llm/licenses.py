@@ -20,7 +20,10 @@ from foldwise.llm.license_templates import CUES, LAST_RESORT, TEMPLATES
 UNKNOWN = "NOASSERTION"
 # A line without a cue belongs to a header if there are cues within this many lines both above and below it.
 HEADER_GAP_LINES = 8
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|unlicense|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
+# A file's own licence is in the first paragraphs of its header. Later ones mention or bundle others.
+OPENING_PARAGRAPHS = 8
+LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|unlicense|copying)(-[^/]*|\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\d\n]*+\n)++"
 
 
 def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
@@ -75,35 +78,56 @@ def match_passages(passages: DataFrame, templates: Mapping[str, Sequence[str]],
     return _best(cosines.where(F.col("score") >= min_cosine), ["passage_id"])
 
 
-def _best(claims: DataFrame, keys: Sequence[str], *first_by: Column) -> DataFrame:
-    """Each key's strongest claim: a grant before a mere reservation, then by score, then by the alphabet."""
+def _best(
+    claims: DataFrame, keys: Sequence[str], first_by: Sequence[Column] = (), then_by: Sequence[Column] = ()
+) -> DataFrame:
+    """Each key's strongest claim: by ``first_by``, a grant before a reservation, ``then_by``, score and alphabet."""
     rest = [name for name in claims.columns if name not in keys]
-    order = F.struct(*first_by, F.col("license") == UNKNOWN, F.col("license") == LAST_RESORT, -F.col("score"))
+    order = F.struct(*first_by, F.col("license") == UNKNOWN, F.col("license") == LAST_RESORT, *then_by, -F.col("score"))
     strongest = claims.groupBy(*keys).agg(F.min(F.struct(order.alias("order"), *rest)).alias("claim"))
     return strongest.select(*keys, *(f"claim.{name}" for name in rest))
 
 
+def _marked(passage: Column, is_opening: Column) -> Column:
+    return F.struct(passage.alias("passage"), is_opening.alias("is_opening"))
+
+
+def _header_passages(lines: Column, cued: Column) -> Column:
+    """Each line with a cue, the header that those lines span, its paragraphs, and each run of its first paragraphs."""
+
+    def is_between_cues(_: Column, i: Column) -> Column:
+        reach = F.least(i + 1, F.lit(HEADER_GAP_LINES))
+        above, below = F.slice(cued, i + 2 - reach, reach), F.slice(cued, i + 1, HEADER_GAP_LINES)
+        return F.array_contains(above, True) & F.array_contains(below, True)
+
+    def blank_if_far(line: Column, i: Column) -> Column:
+        return F.when(is_between_cues(line, i) | F.get(cued, i - 1) | F.get(cued, i + 1), line).otherwise("")
+
+    def passages(paragraphs: Column) -> Column:
+        first = F.slice(paragraphs, 1, OPENING_PARAGRAPHS)
+        runs = F.transform(first, lambda _, i: F.array_join(F.slice(paragraphs, 1, i + 1), "\n"))
+        header = F.array_join(F.filter(lines, is_between_cues), "\n")
+        found = F.array_distinct(F.concat(F.filter(lines, lambda _, i: cued[i]), F.array(header), paragraphs, runs))
+        return bind(F.array_join(first, "\n"), lambda text: F.transform(found, lambda p: _marked(p, text.contains(p))))
+
+    blocks = F.split(F.array_join(F.transform(lines, blank_if_far), "\n"), _PARAGRAPH_BREAK)
+    return bind(F.filter(blocks, lambda block: block.rlike(r"\p{L}")), passages)
+
+
 def _passages(is_license_file: Column, cues: Sequence[str]) -> Column:
-    """What is compared: each line that has a cue, the header that those lines span, and a licence file whole."""
+    """What is compared, as ``passage`` and ``is_opening``: the parts of a text's header, and a licence file whole."""
 
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, map(text.contains, cues))
 
-    def notices(lines: Column, cued: Column) -> Column:
-        def is_between_cues(_: Column, i: Column) -> Column:
-            reach = F.least(i + 1, F.lit(HEADER_GAP_LINES))
-            above, below = F.slice(cued, i + 2 - reach, reach), F.slice(cued, i + 1, HEADER_GAP_LINES)
-            return F.array_contains(above, True) & F.array_contains(below, True)
-
-        header = F.array_join(F.filter(lines, is_between_cues), "\n")
-        return F.array_append(F.filter(lines, lambda _, i: cued[i]), header)
+    def of_lines(lines: Column) -> Column:
+        return bind(F.transform(lines, has_cue), partial(_header_passages, lines))
 
     def search(text: Column) -> Column:
-        found = bind(F.split(text, "\n"), lambda lines: bind(F.transform(lines, has_cue), partial(notices, lines)))
-        return F.when(has_cue(text), found).otherwise(F.array())
+        return F.when(has_cue(text), bind(F.split(text, "\n"), of_lines)).otherwise(F.array())
 
-    whole = F.when(is_license_file, F.col("text"))
-    return F.array_distinct(F.array_compact(F.array_append(bind(F.lower("text"), search), whole)))
+    whole = F.when(is_license_file & F.col("text").isNotNull(), _marked(F.col("text"), F.lit(True)))
+    return F.array_compact(F.array_append(bind(F.lower("text"), search), whole))
 
 
 def _directories(path: Column) -> Column:
@@ -122,20 +146,22 @@ def scan_licenses(
 
     Returns ``doc_id``, ``path``, ``license``, the cosine as ``score``, the ``license_path`` of the file that states
     the licence, and its ``origin``: 'header', 'license_file', 'inherited', or 'none' with the three others null.
-    A header may stand anywhere in a text, however long, and goes before anything inherited. A licence file that
-    matches no template is ``NOASSERTION``, and still hides the directories above it. Ties go by the alphabet.
+    A header may stand anywhere in a text, however long, and goes before anything inherited. The licence that it
+    opens with goes before those that it only mentions or bundles further down. A licence file that matches no
+    template is ``NOASSERTION``, and still hides the directories above it. Ties go by the alphabet.
 
     A null or empty text states nothing, and a null path inherits nothing. Rows with the same id and path, null or
     not, are one file. Other columns are ignored, and an empty table gives no rows.
     """
     file, is_license_file = ["doc_id", "path"], F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     files = staged(files.select(*file, _passages(is_license_file, cues).alias("passages")))
-    passages = files.select(*file, F.explode("passages").alias("passage"))
-    passages = passages.withColumn("passage_id", F.unhex(F.md5("passage")))
-    matches = staged(match_passages(passages.drop(*file).dropDuplicates(["passage_id"]), templates, min_cosine))
-    matched = salted_join(passages.drop("passage"), matches, "passage_id").select(*file, "license", "score")
+    passages = files.select(*file, F.inline("passages")).withColumn("passage_id", F.unhex(F.md5("passage")))
+    distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
+    matches = staged(match_passages(distinct, templates, min_cosine).drop("wording"))
+    matched = salted_join(passages.drop("passage"), matches, "passage_id").drop("passage_id")
     unread = files.where(is_license_file).select(*file, F.lit(UNKNOWN).alias("license"), F.lit(0.0).alias("score"))
-    stated = staged(_best(matched.unionByName(unread), file)).withColumn("license_path", F.col("path"))
+    stated = _best(unread.unionByName(matched, allowMissingColumns=True), file, then_by=[~F.col("is_opening")])
+    stated = staged(stated.drop("is_opening")).withColumn("license_path", F.col("path"))
 
     directory = F.element_at(_directories(F.col("path")), -1).alias("directory")
     licensed = _best(stated.where(is_license_file).select(directory, "license", "score", "license_path"), ["directory"])
@@ -146,4 +172,4 @@ def scan_licenses(
     )
     nothing = files.select(*file, F.lit("none").alias("origin"))
     claims = own.unionByName(inherited).unionByName(nothing, allowMissingColumns=True)
-    return _best(claims, file, F.col("distance").isNull(), F.col("distance")).drop("distance")
+    return _best(claims, file, first_by=[F.col("distance").isNull(), F.col("distance")]).drop("distance")

@@ -67,6 +67,25 @@ def test_wrapped_headers_and_notices_are_told_apart(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_a_long_licence_file_goes_by_its_opening_and_not_by_what_it_mentions(spark):
+    terms = "".join(f"  {n}. This License says {prose(n, 40)}\n\n" for n in range(12))
+    mention = "under the GNU Affero General Public License, version 3\n\n"
+    texts = {
+        "GPL-2.0": f"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n{terms}{mention}",
+        "GPL-3.0": f"GNU GENERAL PUBLIC LICENSE\r\n  Version 3, 29 June 2007\r\n\r\n{mention}{terms}",
+        "LGPL-2.1": f"\nGNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n\n{terms}{mention}",
+        "BSD-3-Clause": f"Copyright Jo Doe\n\n{TEMPLATES['BSD-3-Clause'][-1]} And more.\n\n{terms}MIT License\n",
+    }
+    files = small_frame(spark, [(n, f"{n}/COPYING", text) for n, text in enumerate(texts.values())], FILES)
+    assert [name for _, name in tuples(scan_licenses(files), "doc_id", "license")] == list(texts)
+
+
+def test_a_header_whose_only_cue_is_on_its_middle_line(spark):
+    header = TEMPLATES["MPL-2.0"][-1].replace(" License,", "\n# License,").replace(" file,", "\n# file,")
+    text = f"# Part of a thing\n#\n# {header}\n\nimport os\n"
+    assert scan_licenses(small_frame(spark, [(0, "a.py", text)], FILES)).first().license == "MPL-2.0"
+
+
 def test_the_nearest_ancestor_wins(spark):
     tree = {
         "repo/LICENSE": (TEMPLATES["MIT"][-1], "MIT", "license_file", "repo/LICENSE"),
