@@ -2,7 +2,8 @@
 
 The symbols of all new words in a batch lie in one flat array. In each round every word merges its pair of lowest
 rank, wherever that pair occurs. Ranks come from a binary search over the sorted keys of the merge table, and only
-pairs next to a merge are looked up again. Finished words leave the array.
+pairs next to a merge are looked up again. Finished words leave the array. Words are first cut between bytes
+that no merge joins, which changes no result and spares very long words thousands of rounds.
 """
 
 from __future__ import annotations
@@ -50,10 +51,14 @@ class MergeTable:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._word_end, self._no_rank = len(vocabulary.tokens), len(vocabulary.merges)
-        keys = self._key(vocabulary.merges[:, 0], vocabulary.merges[:, 1])
+        lefts, rights, _ = vocabulary.merges.T
+        keys = self._key(lefts, rights)
         order = np.argsort(keys, kind="stable")
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, self._no_rank).astype(np.int32)
+        spelled, offsets = flat_bytes(vocabulary.tokens)
+        self._may_join = np.zeros((256, 256), bool)
+        self._may_join[spelled[offsets[lefts + 1] - 1], spelled[offsets[rights]]] = True
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -73,7 +78,10 @@ class MergeTable:
         for word in np.flatnonzero(to_vector(pc.is_in(words, pa.array(list(added), words.type)))):
             symbols[offsets[word] : offsets[word + 1]] = self._word_end
             symbols[offsets[word]] = added[words[word].as_py()]
-        return np.insert(symbols, offsets[1:], self._word_end)
+        is_end = np.zeros(len(data) + 1, bool)
+        is_end[1:-1] = ~self._may_join[data[:-1], data[1:]]
+        is_end[offsets[1:]] = True
+        return np.insert(symbols, np.flatnonzero(is_end), self._word_end)
 
     def _merge(self, symbols: np.ndarray) -> np.ndarray:
         final = np.full(len(symbols), self._word_end, np.int32)

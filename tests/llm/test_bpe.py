@@ -1,6 +1,8 @@
 """The merge rounds against the tokenizers library."""
 
+import random
 from hashlib import sha256
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -41,6 +43,11 @@ def test_every_character_splits_words_as_in_the_library(encoder, tokenizer):
     assert encoder(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
 
 
+def test_a_word_of_a_million_letters(encoder, tokenizer):
+    texts = ["".join(random.Random(0).choices(ascii_lowercase, k=1_000_000))]
+    assert encoder(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
+
+
 def test_a_full_memory_of_pieces_changes_nothing(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(vocabulary, "REMEMBERED_BYTES", 3000)
     for texts in ([prose(seed, 90)] for seed in range(30)):
