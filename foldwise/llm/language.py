@@ -131,7 +131,8 @@ def fit_languages(labelled: DataFrame, sample_bytes: int = 1 << 16, excerpt_char
     """Build an automaton for each ``lang`` from at most ``sample_bytes`` of its ``text``. Returns a table of them.
 
     The sample is made of excerpts of ``excerpt_chars``, from rows and at places that a hash picks, so that neither
-    a long text nor a much copied one can fill it. Rows without a ``lang`` or without a letter teach nothing.
+    a long text nor a much copied one can crowd out the others. A language with few rows takes more excerpts from
+    each. Rows without a ``lang`` or without a letter teach nothing.
     Raises ``ValueError`` if there are so many languages that the model could outgrow ``MAX_MODEL_BYTES``.
     """
     labelled = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
@@ -139,11 +140,12 @@ def fit_languages(labelled: DataFrame, sample_bytes: int = 1 << 16, excerpt_char
     if counts.count() * sample_bytes * _MODEL_BYTES_PER_SAMPLE_BYTE > MAX_MODEL_BYTES:
         raise ValueError("too many languages for samples of this size; lower sample_bytes")
     # Some excerpts are short or repeated, so three times as many are drawn as would fill the sample.
-    is_drawn = uniform(F.col("doc_id"), F.col("text")) * F.col("count") < 3 * sample_bytes / excerpt_chars
-    text = F.make_valid_utf8(F.col("text"))
-    place = F.pmod(F.xxhash64("text"), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int")
-    drawn = labelled.join(F.broadcast(counts), "lang").where(is_drawn)
-    excerpts = drawn.select("lang", F.substring(text, place + 1, excerpt_chars).alias("excerpt"))
+    per_row = 3 * sample_bytes / excerpt_chars / F.col("count")
+    drawn = labelled.join(F.broadcast(counts), "lang").where(uniform(F.col("doc_id"), F.col("text")) < per_row)
+    text, size = F.make_valid_utf8(F.col("text")), (F.ceil(per_row) * excerpt_chars).cast("int")
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length(text) - size + 1, F.lit(1))).cast("int")
+    pieces = F.regexp_extract_all(F.substring(text, place + 1, size), F.lit(f"(?s).{{1,{excerpt_chars}}}"), 0)
+    excerpts = drawn.select("lang", F.explode(pieces).alias("excerpt"))
 
     def build(group: pa.Table) -> pa.Table:
         distinct = group.sort_by("order")["excerpt"].combine_chunks()

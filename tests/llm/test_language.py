@@ -66,6 +66,12 @@ def test_samples_are_bounded_and_need_letters(spark, model, monkeypatch):
         fit_languages(documents(spark, ["text"]))
 
 
+def test_a_language_with_one_long_text_fills_its_sample(spark):
+    texts = [prose(0, 5000, SYLLABLES["bb"]), *(prose(n, 60, SYLLABLES["aa"]) for n in range(200))]
+    model = fit_languages(documents(spark, texts, langs=["bb", *["aa"] * 200]), 4000)
+    assert tuples(model, "lang", "n_bytes") == [("aa", 4000), ("bb", 4000)]
+
+
 def test_odd_rows(spark, model):
     late_majority = prose(0, 20_000, SYLLABLES["aa"]) + prose(0, 300_000, SYLLABLES["bb"])
     shouted = prose(99, 12, SYLLABLES["cc"]).upper()
