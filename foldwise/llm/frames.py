@@ -13,12 +13,17 @@ from foldwise.session import shared_folder
 SALTS_PER_PARTITION = 4
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that holds all staged tables of this application. It may go once that has ended."""
+    return f"{shared_folder(spark)}/staged-{spark.sparkContext.applicationId}"
+
+
 def staged(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a table in the shared folder, where it outlives any executor.
+    """Compute a frame once into a table in the staging folder, where it outlives any executor.
 
     Unlike a checkpoint the table is compressed, can be read by column, and tells the planner its true size.
     """
-    path = f"{shared_folder(frame.sparkSession)}/staged-{uuid.uuid4().hex}"
+    path = f"{staging_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
     frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
