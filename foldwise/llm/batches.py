@@ -21,7 +21,9 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def sizes_of(values: pa.Array) -> np.ndarray:
-    """The bytes of each text or the entries of each list, 0 for null."""
+    """The bytes of each text or the entries of each list, 0 for null. A struct counts as its first field."""
+    if pa.types.is_struct(values.type):
+        return sizes_of(pc.struct_field(values, [0]))
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return to_vector(measure(values).fill_null(0)).astype(np.int64)
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.numeric import constant_array
 from foldwise.llm import bpe
 from foldwise.llm.embedding_dedup import StableHashing, embedding_groups
+from foldwise.llm.frames import staged
+from foldwise.llm.hard_negatives import MiningRule, mine_hard_negatives
 from foldwise.llm.language import fit_languages, identify_languages
 from foldwise.llm.licenses import scan_licenses
 from foldwise.llm.mixing import mix_sources
+from foldwise.llm.quality import Training, score_quality, train_quality_model
+from foldwise.llm.quality_features import FeatureSpace
 from foldwise.llm.secret_findings import starter_findings
 from foldwise.llm.secret_scan import scan_secrets, train_forest
 from foldwise.llm.simhash import simhash_groups
 from foldwise.llm.spans import SpanRule, remove_repeated_spans
-from foldwise.llm.tables import read_documents, read_embeddings
+from foldwise.llm.tables import read_documents, read_embeddings, read_labels
 from foldwise.llm.token_files import read_token_files, write_token_files
-from foldwise.llm.top_k import quantise, top_k
+from foldwise.llm.top_k import top_k
+from foldwise.llm.vectors import is_complete
+from foldwise.llm.whitening import Moments, Whitening, vector_moments, whiten
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import table_path
 
@@ -31,9 +38,16 @@ __all__ = [
     "masked_secrets",
     "document_languages",
     "token_shards",
+    "hard_negatives",
+    "document_quality",
+    "whitened_embeddings",
 ]
 
 
+def _is_held_out(n_folds: int, held_out_fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(held_out_fold)
+
+
 def mixed_sources(
     spark: SparkSession, data_dir: str, exponent: float = 0.5, epochs: float = 1.0, seed: int = 1
 ) -> DataFrame:
@@ -45,8 +59,8 @@ def top_inner_products(
     spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256
 ) -> DataFrame:
     """Find the exact k highest inner products, among all quantised embeddings, of every ``query_every``-th id."""
-    vectors = read_embeddings(spark, data_dir).withColumn("embedding", quantise(F.col("embedding"), scale))
-    return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+    vectors = read_embeddings(spark, data_dir)
+    return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k, scale=scale)
 
 
 def repeated_passages(
@@ -109,8 +123,7 @@ def document_languages(
     spark: SparkSession, data_dir: str, n_folds: int = 4, held_out_fold: int = 2, sample_bytes: int = 1 << 16
 ) -> DataFrame:
     """Predict every document's language. One fold is held out of the learning, so that accuracy can be measured."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % n_folds
-    docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(held_out_fold))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _is_held_out(n_folds, held_out_fold))
     model = fit_languages(docs.where(~F.col("held_out")), sample_bytes)
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "phrase_length")
 
@@ -127,3 +140,92 @@ def token_shards(
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_path, end_id)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def hard_negatives(
+    spark: SparkSession,
+    data_dir: str,
+    n_positives: int = 5,
+    n_negatives: int = 3,
+    least_percent: int = 50,
+    most_percent: int = 95,
+    anchor_every: int = 50,
+    scale: int = 256,
+    relabel_every: int = 7,
+    n_labels: int = 10,
+) -> DataFrame:
+    """Mine training triples of anchor, positive and hard negative, with every ``anchor_every``-th id as an anchor.
+
+    Every ``relabel_every``-th id first moves on to the next of ``n_labels`` labels, so that the triples show how the
+    window copes with wrong labels. With 0 all labels stay.
+    """
+    vec_id, label, vectors = F.col("vec_id"), F.col("label").cast("long"), read_embeddings(spark, data_dir)
+    if relabel_every:
+        moved = F.when(vec_id % relabel_every == 0, (label + 1) % n_labels)
+        vectors = vectors.withColumn("label", moved.otherwise(label))
+    rule = MiningRule(n_positives, n_negatives, least_percent, most_percent)
+    return mine_hard_negatives(vectors, vec_id % anchor_every == 0, rule, scale)
+
+
+def document_quality(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_score: float = 0.7,
+    n_folds: int = 4,
+    held_out_fold: int = 2,
+    max_examples: int = Training.max_examples,
+    rank: int = Training.rank,
+    passes: int = Training.passes,
+) -> DataFrame:
+    """Score every document's quality, as learned from at most ``max_examples`` rows of ``labels``. Stores the ``model``.
+
+    The only metadata is ``n_chars``, so no language or source is favoured. One fold is held out of the learning, so
+    that accuracy can be measured.
+    """
+    docs, held_out = read_documents(spark, data_dir), _is_held_out(n_folds, held_out_fold)
+    labels = read_labels(spark, data_dir).where(~held_out).withColumnRenamed("quality", "label")
+    model = train_quality_model(docs, labels, FeatureSpace(("n_chars",)), Training(max_examples, rank, passes))
+    Outputs.of_job(spark, "document_quality", output_dir).report({"model": model.as_table(spark)})
+    predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def _deviation(vector: str, moments: Moments) -> Column:
+    """The squared distance of an integer vector from the mean, times the squared count. Null beyond 64 bits."""
+    n_rows, totals = F.lit(moments.n_rows).cast("long"), constant_array(moments.totals or [0], "bigint")
+    gaps = F.zip_with(vector, totals, lambda x, total: F.try_subtract(F.try_multiply(n_rows, x), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_components: int = 32,
+    scale: int = 64,
+    zero_point: int = 1_000_000,
+) -> DataFrame:
+    """Whiten all embeddings, quantised as floor(scale * c) + zero_point. Gives a row for each vector and component.
+
+    Beside the ``whitened`` value stand the number ``n`` of vectors, the vector's exact ``deviation`` from their mean,
+    the share of the variance that the component ``explained``, and the ``identity_error`` of the whole result.
+    Stores the ``model``.
+    """
+    vector = F.col("embedding")
+    quantised = F.transform(vector, lambda c: F.floor(c.cast("double") * scale) + zero_point)
+    vectors = read_embeddings(spark, data_dir).where(is_complete(vector)).withColumn("embedding", quantised)
+    moments = vector_moments(vectors)
+    model = Whitening.of(moments, n_components)
+    Outputs.of_job(spark, "whitened_embeddings", output_dir).report({"model": model.as_table(spark)})
+
+    rows = staged(whiten(vectors, model).select("vec_id", _deviation("embedding", moments).alias("deviation"), "whitened"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(moments.n_rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(vector_moments(rows, "whitened").identity_error).alias("identity_error"),
+    )

@@ -8,6 +8,7 @@ from foldwise.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
+LABELS = "doc_id bigint, quality int, toxic int"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +18,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors may also be stored as doubles, so the files' own types are kept."""
     return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding", "label")
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))

@@ -1,24 +1,24 @@
 """Exact inner-product search by the three-phase uniform threshold method (Cao and Wang, PODC 2004).
 
-An inner product is the sum of m partial scores, one for each slice of the dimensions. So for one query, each
-block of candidates holds m score lists, and the method finds the k highest sums without moving those lists:
-
-1. Every list names its k best rows. The k-th highest sum gathered for a query is a safe cutoff.
-2. The cutoff goes out to every block. A row can reach it only with cutoff / m or more in one of its lists, so
-   the entries at or above that uniform threshold are sufficient. Rows that fall short even if each of their
-   other entries lies just under the threshold are dropped.
+An inner product is the sum of m partial scores, one for each slice of the dimensions. So a query has m score lists.
+No entry exceeds the product of the two slices' lengths, so with the longest candidates first, a bound on the rest
+of a list is known without computing it.
+
+1. The heads of the lists are gathered: the entries of the longest candidates. Their k-th best sum is a safe cutoff.
+2. The cutoff goes out to the blocks whose bound reaches it. A row needs cutoff / m or more in one of its lists, so
+   each list is read only as far as an entry can reach that uniform threshold. Rows that fall short even if each of
+   their unread entries lies just under it are dropped.
 3. The missing entries of the remaining rows are resolved, and their exact sums are ranked.
 
-A block holds all slices of its rows, so entries are always completed where they lie. At most k rows for each
-query and block enter a shuffle, however many candidates tie.
+A candidate is either in the head or in the rest, so no entry is ever computed twice. Candidates that are too short
+for a query are never sent to it. Only sums that reach the cutoff enter a shuffle, at most k for a query and block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,127 +26,214 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_vector
-from foldwise.llm.batches import by_width
+from foldwise.functions.numeric import constant_array
 from foldwise.llm.frames import staged
-from foldwise.llm.vectors import is_complete, one_row_per_id
+from foldwise.llm.products import (
+    OVERFLOW,
+    Vectors,
+    as_exact,
+    as_scores,
+    by_kind,
+    checked_score,
+    exact_type,
+    first_k,
+    lengths_of,
+    whole_vectors,
+)
+from foldwise.session import core_count
 from foldwise.workers import settle_worker, ship_package
 
-# Vectors whose squared length stays under this limit have scores, and sums of bounds, that fit in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
-_NO_CUTOFF = -(1 << 62)
-_ABSENT = np.iinfo(np.int64).min
-_SCORES_AT_ONCE = 1 << 20
+NO_CUTOFF = -OVERFLOW
+# The most that a block of either side takes as doubles. Each side is copied once for every block of the other.
+BLOCK_BYTES = 32 << 20
+MIN_BLOCK_ROWS = 4096
+
+# Lengths are graded on a logarithmic scale, so that the number of rows in each grade is a small table.
+_GRADES_PER_DOUBLING = 8
+_N_GRADES = 512
+_ENTRIES_AT_ONCE = 1 << 21
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-@dataclass(frozen=True)
+class Slices:
+    """Vectors with their ids, cut into slices of the dimensions, in a type that makes their products exact."""
+
+    def __init__(self, ids: np.ndarray, vectors: Vectors, n_lists: int, kind: type):
+        cuts = pairwise(vectors.width * part // n_lists for part in range(n_lists + 1))
+        slices = [vectors.matrix[:, low:high] for low, high in cuts]
+        self.ids, self.kind = ids[vectors.rows], kind
+        self.parts, self.lengths = [as_exact(part, kind) for part in slices], list(map(lengths_of, slices))
+
+
 class ScoreLists:
-    """The partial scores of some queries against a block, as an array of lists by queries by candidates."""
-
-    query_ids: np.ndarray
-    cutoffs: np.ndarray
-    vec_ids: np.ndarray
-    entries: np.ndarray
-
-    def heads(self, k: int) -> np.ndarray:
-        """Mark each query's candidates that are among the k best of any list."""
-        first = max(len(self.vec_ids) - k, 0)
-        named = np.zeros(self.entries.shape[1:], bool)
-        for entries in self.entries:
-            np.put_along_axis(named, np.argpartition(entries, first, axis=1)[:, first:], True, axis=1)
-        return named & (self.entries[0] != _ABSENT)
-
-    def sufficient(self) -> np.ndarray:
-        """Mark the candidates that have an entry at the uniform threshold and whose upper bound reaches the cutoff."""
-        threshold = -(-self.cutoffs // len(self.entries))
-        marked = (self.entries >= threshold[:, None]).any(axis=0)
-        query, row = np.nonzero(marked)
-        bounds = np.maximum(self.entries[:, query, row], threshold[query] - 1).sum(axis=0)
-        marked[query, row] = bounds >= self.cutoffs[query]
-        return marked
-
-    def resolve(self, marked: np.ndarray, k: int) -> pa.RecordBatch:
-        """Sum all entries of the marked candidates, and give each query's k best that reach its cutoff."""
-        query, row = np.nonzero(marked)
-        scores = self.entries[:, query, row].sum(axis=0)
-        order = np.flatnonzero(scores >= self.cutoffs[query])
-        order = order[np.lexsort((self.vec_ids[row[order]], -scores[order], query[order]))]
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        return pa.record_batch([self.query_ids[query[best]], self.vec_ids[row[best]], scores[best]], schema=_HITS)
-
-
-def _score_lists(queries: pa.Table, block: pa.Table, n_lists: int) -> Iterator[ScoreLists]:
-    asked, held = by_width(queries["embedding"]), by_width(block["embedding"])
-    for width in asked.keys() & held.keys():
-        (query_rows, left), (rows, right) = asked[width], held[width]
-        query_ids, cutoffs = (to_vector(queries[name])[query_rows] for name in ("query_id", "cutoff"))
-        vec_ids = to_vector(block["vec_id"])[rows]
-        if width * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) < 1 << 53:
-            # Doubles hold these sums exactly, and multiply much faster than integers.
-            left, right = left.astype(np.float64), right.astype(np.float64)
-        cuts = list(pairwise(width * part // n_lists for part in range(n_lists + 1)))
-        step = max(_SCORES_AT_ONCE // (n_lists * len(rows)), 1)
-        for first in range(0, len(query_ids), step):
-            some = slice(first, first + step)
-            entries = np.stack([(left[some, low:high] @ right[:, low:high].T).astype(np.int64) for low, high in cuts])
-            entries[:, *np.nonzero(query_ids[some, None] == vec_ids)] = _ABSENT
-            yield ScoreLists(query_ids[some], cutoffs[some], vec_ids, entries)
-
-
-def _fits(vector: Column) -> Column:
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    return is_complete(vector) & (squared_length < MAX_SQUARED_LENGTH)
-
-
-def quantise(vector: Column, scale: int = 256) -> Column:
-    """Turn each component x into the integer floor(scale * x). Null for a vector that cannot be searched."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(_fits(scaled), F.transform(scaled, lambda x: F.floor(x)))
-
-
-def _searchable(vectors: DataFrame) -> DataFrame:
-    if vectors.schema["embedding"].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
-        raise TypeError("embedding must hold integers; see quantise")
-    return staged(one_row_per_id(vectors.select("vec_id", "embedding").where(_fits(F.col("embedding")))))
-
-
-def _dealt(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Put each row in one block of its own side, and send it to every block of the other side."""
-    placed = rows.withColumn(own[0], F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int"))
-    return placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-
-
-def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, n_lists: int = 2, block_rows: int = 8192) -> DataFrame:
+    """The lists of some queries over a block, read down to their thresholds. ``n_entries`` counts those computed."""
+
+    def __init__(self, queries: Slices, block: Slices, cutoffs: np.ndarray):
+        self._queries, self._block, self._cutoffs = queries, block, cutoffs.copy()
+        self._rows, self._entries, thresholds = [], [], self._thresholds()
+        for left, right, own_lengths, lengths in zip(queries.parts, block.parts, queries.lengths, block.lengths):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                shortest = np.where(thresholds > 0, thresholds / own_lengths, 0).min()
+            rows = np.flatnonzero(lengths >= shortest)
+            self._rows.append(rows)
+            self._entries.append(left @ (right if len(rows) == len(right) else right[rows]).T)
+        self.n_entries = sum(entries.size for entries in self._entries)
+
+    def best(self, k: int) -> pa.RecordBatch:
+        """Each query's k best rows that reach its cutoff. Queries without one take it from the heads of these lists."""
+        if (self._cutoffs == NO_CUTOFF).any():
+            query, ids, scores = self._resolve(*self._heads(k))
+            last = first_k(query, scores, ids, k)[1]
+            self._cutoffs[query[last]] = scores[last]
+        query, ids, scores = self._resolve(*self.sufficient())
+        kept = first_k(query, scores, ids, k)[0]
+        return pa.record_batch([self._queries.ids[query[kept]], ids[kept], scores[kept]], schema=_HITS)
+
+    def sufficient(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a row that have an entry at the uniform threshold or above."""
+        thresholds, marked = as_exact(self._thresholds(), self._block.kind), []
+        for entries in self._entries:
+            is_enough = entries >= thresholds[:, None]
+            is_enough[self._cutoffs == NO_CUTOFF] = True
+            marked.append(np.divmod(np.flatnonzero(is_enough), entries.shape[1]))
+        return self._pairs(marked)
+
+    def _thresholds(self) -> np.ndarray:
+        return -(-self._cutoffs // len(self._block.parts))
+
+    def _heads(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best rows of each list of the queries without a cutoff. One of them may be the query's own."""
+        asking, size = np.flatnonzero(self._cutoffs == NO_CUTOFF), min(k + 1, len(self._block.ids))
+        heads = (np.argpartition(entries[asking], -size, axis=1)[:, -size:] for entries in self._entries)
+        return self._pairs([(asking.repeat(size), places.ravel()) for places in heads])
+
+    def _pairs(self, marked: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        n_rows = len(self._block.ids)
+        codes = [query * n_rows + rows[place] for rows, (query, place) in zip(self._rows, marked)]
+        query, row = np.divmod(np.unique(np.concatenate(codes)), n_rows)
+        is_other = self._queries.ids[query] != self._block.ids[row]
+        return query[is_other], row[is_other]
+
+    def _resolve(self, query: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, the candidate's id and the exact score of those pairs that reach the cutoff."""
+        bounds = np.tile(as_exact(self._thresholds() - 1, self._block.kind)[query], (len(self._rows), 1))
+        is_read = [np.isin(row, rows, kind="table") for rows in self._rows]
+        for known, read, rows, entries in zip(bounds, is_read, self._rows, self._entries):
+            known[read] = entries[query[read], np.searchsorted(rows, row[read])]
+        may_reach = as_scores(bounds.sum(axis=0)) >= self._cutoffs[query]
+        for known, read, left, right in zip(bounds, is_read, self._queries.parts, self._block.parts):
+            missing = np.flatnonzero(may_reach & ~read)
+            for some in np.array_split(missing, len(missing) * left.shape[1] // _ENTRIES_AT_ONCE + 1):
+                known[some] = (left[query[some]] * right[row[some]]).sum(axis=1)
+            self.n_entries += len(missing)
+        scores = as_scores(bounds.sum(axis=0))
+        reaches = scores >= self._cutoffs[query]
+        return query[reaches], self._block.ids[row[reaches]], scores[reaches]
+
+
+def score_lists(queries: pa.Table, block: pa.Table, n_lists: int) -> Iterator[ScoreLists]:
+    """The lists of queries with a ``cutoff`` and a ``grade``, a bounded number of entries at a time."""
+    queries = queries.sort_by("grade")
+    query_ids, cutoffs = to_vector(queries["vec_id"]), to_vector(queries["cutoff"])
+    for asking, held in product(by_kind(queries["embedding"]), by_kind(block["embedding"])):
+        if asking.width == held.width:
+            kind = exact_type(asking, held)
+            rows = Slices(to_vector(block["vec_id"]), held, n_lists, kind)
+            for some in asking.portions(max(_ENTRIES_AT_ONCE // (n_lists * len(rows.ids)), 1)):
+                yield ScoreLists(Slices(query_ids, some, n_lists, kind), rows, cutoffs[some.rows])
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def _grade(length: Column) -> Column:
+    return F.least(F.ceil(_GRADES_PER_DOUBLING * F.log2(1 + length)), F.lit(_N_GRADES - 1)).cast("int")
+
+
+class _Grades:
+    """How many rows of a table have each ``grade``. They line up by grade, and within one by a hash."""
+
+    def __init__(self, rows: DataFrame, longest_first: bool):
+        self._counts, self.widest = np.zeros(_N_GRADES, np.int64), 1
+        for grade, count, width in rows.groupBy("grade").agg(F.count("*"), F.max(F.size("embedding"))).collect():
+            self._counts[grade], self.widest = count, max(self.widest, width)
+        self._ends = self._counts[::-1].cumsum()[::-1] if longest_first else self._counts.cumsum()
+        self.n_rows = int(self._counts.sum())
+
+    def place(self, seed: int = 0) -> Column:
+        """Each row's place in the line."""
+        return self.last_place() - F.pmod(F.xxhash64("vec_id", F.lit(seed)), self._of_grade(self._counts))
+
+    def last_place(self) -> Column:
+        """For a row of any table, the last place in the line that is not beyond its grade, or -1."""
+        return self._of_grade(self._ends - 1)
+
+    @staticmethod
+    def _of_grade(values: np.ndarray) -> Column:
+        return F.get(constant_array(values, "bigint"), F.col("grade"))
+
+
+def _hits(queries: DataFrame, candidates: DataFrame, k: int, n_lists: int, block_rows: int | None) -> DataFrame:
+    """Let each query meet the blocks of candidates that have its ``grade`` or a higher one."""
+    asking, held = _Grades(queries, longest_first=False), _Grades(candidates, longest_first=True)
+    fits = max(BLOCK_BYTES // (8 * max(asking.widest, held.widest)), 1)
+    size = block_rows or min(max(held.n_rows // core_count(queries.sparkSession) + 1, MIN_BLOCK_ROWS), fits)
+
+    def dealt(rows: DataFrame, own: _Grades, other: _Grades, names: tuple[str, str]) -> DataFrame:
+        block, last_partner = (F.call_function("div", place, F.lit(size)) for place in (own.place(), other.last_place()))
+        met = rows.where(other.last_place() >= 0).withColumn(names[0], block)
+        return met.withColumn(names[1], F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
+
+    def answer(some_queries: pa.Table, block: pa.Table) -> pa.Table:
+        settle_worker()
+        return pa.Table.from_batches([lists.best(k) for lists in score_lists(some_queries, block, n_lists)], _HITS)
+
+    left = dealt(queries, asking, held, ("tile", "block")).groupBy("tile", "block")
+    right = dealt(candidates, held, asking, ("block", "tile")).groupBy("tile", "block")
+    return left.cogroup(right).applyInArrow(answer, "query_id long, vec_id long, score long")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def top_k(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 5,
+    n_lists: int = 2,
+    block_rows: int | None = None,
+    scale: int | None = None,
+) -> DataFrame:
     """Each query's k highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and an integer ``embedding``. A query never finds the row of its own id, ties
-    go to the smaller id, and a query with fewer than k candidates gets them all. Vectors are compared only with
-    those of their own length. Both sides go to tasks in blocks of about ``block_rows``, so neither need fit anywhere.
+    Both tables have a ``vec_id`` and an ``embedding``, whose components x become floor(``scale`` * x). Integer vectors
+    need no scale. A query never finds the row of its own id, ties go to the smaller id, and a query with fewer than k
+    candidates gets them all. Vectors are compared only with those of their own length. Both sides go to tasks in
+    blocks of about ``block_rows``, by default as many as fit in ``BLOCK_BYTES``, so neither need fit anywhere.
 
-    Rows take no part if their id or vector is null, or the vector holds a null or is too long for 64-bit scores
-    (see ``MAX_SQUARED_LENGTH``). Rows that share an id count once. Other columns are ignored, and an empty table
-    on either side gives no rows.
+    Rows take no part if their id or vector is null, or the vector holds a null or non-finite number. Rows that share
+    an id count once. Other columns are ignored, and an empty table on either side gives no rows. Scores are exact at
+    any size; it is an error if one that is to be returned does not fit in 64 bits.
     """
-    if min(k, n_lists, block_rows) < 1:
+    if min(k, n_lists, 1 if block_rows is None else block_rows) < 1:
         raise ValueError("k, n_lists and block_rows must be positive")
     ship_package(queries.sparkSession)
-    queries, candidates = _searchable(queries).withColumnRenamed("vec_id", "query_id"), _searchable(candidates)
-    query_blocks = "query_block", max(math.ceil(queries.count() / block_rows), 1)
-    blocks = "block", max(math.ceil(candidates.count() / block_rows), 1)
-
-    def gather(asked: DataFrame, mark: Callable[[ScoreLists], np.ndarray]) -> DataFrame:
-        def answer(some_queries: pa.Table, block: pa.Table) -> pa.Table:
-            settle_worker()
-            hits = [lists.resolve(mark(lists), k) for lists in _score_lists(some_queries, block, n_lists)]
-            return pa.Table.from_batches(hits, _HITS)
-
-        left = _dealt(asked, "query_id", query_blocks, blocks).groupBy("query_block", "block")
-        right = _dealt(candidates, "vec_id", blocks, query_blocks).groupBy("query_block", "block")
-        hits = left.cogroup(right).applyInArrow(answer, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    gathered = gather(queries.withColumn("cutoff", F.lit(_NO_CUTOFF)), lambda lists: lists.heads(k))
-    cutoffs = staged(gathered.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff")))
-    informed = queries.join(cutoffs, "query_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
-    return gather(informed, ScoreLists.sufficient)
+    queries, candidates = (whole_vectors(side.select("vec_id", "embedding"), scale) for side in (queries, candidates))
+    queries, candidates = staged(queries), staged(candidates.withColumn("grade", _grade(_length("embedding"))))
+
+    # With a head of the root of the number of blocks, it and the rest each send about k times that many sums.
+    line = _Grades(candidates, longest_first=True)
+    n_head = min(math.ceil(line.n_rows / 8), math.isqrt(line.n_rows * (block_rows or MIN_BLOCK_ROWS)))
+    in_head = line.place(seed=1) < n_head
+    uninformed = queries.withColumns({"cutoff": F.lit(NO_CUTOFF), "grade": F.lit(0)})
+    gathered = staged(_ranked(_hits(uninformed, candidates.where(in_head), k, n_lists, block_rows), k))
+
+    cutoffs = gathered.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
+    cutoff = F.coalesce("cutoff", F.lit(NO_CUTOFF))
+    shortest = F.when(cutoff > 0, cutoff / _length("embedding") * (1 - 1e-9)).otherwise(0)
+    informed = staged(queries.join(cutoffs, "vec_id", "left").withColumns({"cutoff": cutoff, "grade": _grade(shortest)}))
+    resolved = _hits(informed, candidates.where(~in_head), k, n_lists, block_rows)
+    return _ranked(gathered.drop("rank").unionByName(resolved), k).withColumn("score", checked_score(F.col("score")))

@@ -12,7 +12,8 @@ from foldwise.session import small_frame
 CLASHING_NAMES = (
     "bucket check component_id content copy_no count cut cut_owner decoded doc fields findings fingerprint found hash "
     "identity ids key lang_pred n_links node owner parts passages place prediction rank rate removed rest root salt "
-    "scope score shuffle_key start table token_ids version x"
+    "scope score shuffle_key start table token_ids version x "
+    "block cutoff features file floors grade inputs is_anchor position shard shelf signature tile whitened window"
 ).split()
 
 
