@@ -1,58 +1,107 @@
 """From raw documents to token ids: filter by language, drop near copies, mask secrets, mix sources, and encode.
 
 Run it with ``python corpus_pipeline.py --input FOLDER --output FOLDER``. Every stage is stored as Parquet and read
-again by the next, so a lost executor costs no earlier stage and each stage's rows can be inspected.
+again by the next, so a lost executor costs no earlier stage and each stage's rows can be inspected. Run again into
+the same folder, it goes on from the first stage that is unfinished or whose input or settings have changed.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+from dataclasses import Field, dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.dataset import digest_of
 from foldwise.llm import bpe
-from foldwise.llm.language import fit_languages, keep_known_languages
+from foldwise.llm.language import MODEL, fit_languages, keep_known_languages
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.secret_findings import starter_findings
 from foldwise.llm.secret_scan import scan_secrets, train_forest
 from foldwise.llm.simhash import drop_near_copies
 from foldwise.llm.tables import read_documents
-from foldwise.session import build_session
+from foldwise.session import build_session, small_frame
 from foldwise.sources.store import Outputs
 
+log = logging.getLogger("foldwise.corpus_pipeline")
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+_LETTER = r"\p{L}"
+_FINISHED = "stage string, commit_no int, made_from string"
+
+
+def _of_stage(stage: str, default: object, purpose: str) -> Field:
+    return field(default=default, metadata={"stage": stage, "help": purpose})
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What can be set for each stage. Every field is also an option of the command."""
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that are clearly in none.
+    language_model: str | None = _of_stage("language_id", None, "a stored model to use instead of the labels")
+    language_sample_bytes: int = _of_stage("language_id", 1 << 16, "how much text each language is learned from")
+    language_tolerance: float = _of_stage("language_id", 0.4, "by what share a text may exceed the usual bits")
+    shingle_words: int = _of_stage("simhash_dedup", 3, "words in a shingle")
+    max_distance: int = _of_stage("simhash_dedup", 2, "most bits in which near copies differ")
+    secret_findings: str | None = _of_stage("secret_scan", None, "a table of reviewed findings to learn from")
+    min_secret_score: float = _of_stage("secret_scan", 0.5, "the share of votes from which a candidate is masked")
+    exponent: float = _of_stage("source_mixing", 0.5, "a source's share follows its size to this power")
+    epochs: float = _of_stage("source_mixing", 1.0, "the size of the mix, in multiples of the corpus")
+    seed: int = _of_stage("source_mixing", 1, "decides the copies and their order")
+    tokenizer_path: str | None = _of_stage("bpe_encoding", None, "a byte-level BPE file")
 
-    Null, empty and letterless texts go. A document without a label stays if its text is recognised.
+
+def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Drop the texts that are in none of the languages of the stored model, or else of the documents' own labels.
+
+    Null, empty and letterless texts go. Texts are judged whole, each row on its own, so repeated rows and those without
+    an id or a label stay if their text is recognised. If no language is known at all, nothing can be called foreign:
+    every text with a letter stays, and a warning is logged.
     """
     docs = docs.select(COLUMNS)
-    return keep_known_languages(docs, fit_languages(docs))
+    if settings.language_model:
+        model = spark.read.schema(MODEL).parquet(settings.language_model)
+    else:
+        model = fit_languages(docs, settings.language_sample_bytes)
+    if model.isEmpty():
+        log.warning("no language is known, so only the texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(_LETTER))
+    return keep_known_languages(docs, model, tolerance=settings.language_tolerance)
+
 
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Keep the smallest id of each group of near copies, once, so repeated rows become one. Rows without an id go.
+
+    Texts are compared whole. Null, empty and blank ones are copies of each other.
+    """
+    return drop_near_copies(docs.select(COLUMNS), settings.shingle_words, settings.max_distance)
 
-def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Rows without an id go."""
-    return drop_near_copies(docs.select(COLUMNS), shingle_words=3, max_distance=2)
 
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Mask credentials, and bring ``n_chars`` up to date where a text changed.
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring ``n_chars`` up to date where a text changed. Every row stays."""
-    scanned = scan_secrets(docs.select(COLUMNS), train_forest(starter_findings(spark)), path="source")
+    Every row stays, repeated or not. Texts are scanned to their end, and null and empty ones stay as they are.
+    """
+    findings = spark.read.parquet(settings.secret_findings) if settings.secret_findings else starter_findings(spark)
+    scanned = scan_secrets(docs.select(COLUMNS), train_forest(findings), "source", settings.min_secret_score)
     n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return scanned.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source a share by the square root of its size, and shuffle. A document's copies keep its id."""
-    return mix_sources(docs.select(COLUMNS)).select(COLUMNS)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Give each source a share by a power of its size, and shuffle. A document's copies keep its id and whole text.
+
+    Null is a source of its own. Null and empty texts weigh nothing but are drawn like others, and so is each repeat.
+    """
+    return mix_sources(docs.select(COLUMNS), None, settings.exponent, settings.epochs, settings.seed).select(COLUMNS)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and tell whether its ids decode to its text again. A null text is an empty one."""
-    return bpe.round_trip(docs.select(COLUMNS)).select(
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Encode every row's whole text, and tell whether its ids decode to it again. Null and empty texts get no ids."""
+    return bpe.round_trip(docs.select(COLUMNS), settings.tokenizer_path).select(
         "doc_id",
         "lang",
         "source",
@@ -71,14 +120,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _fingerprint(table: DataFrame) -> str:
+    """Names a table's rows, in any order. Changing, adding or repeating any of them changes it."""
+    return digest_of(*table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(28, 0)"))).first())
+
+
+def _recipe(spark: SparkSession, settings: Settings, stage: str) -> dict[str, object]:
+    """The settings of one stage. Tables count by their rows, and the tokenizer by its path."""
+    own = {one.name: getattr(settings, one.name) for one in fields(settings) if one.metadata["stage"] == stage}
+    tables = (name for name in ("language_model", "secret_findings") if own.get(name))
+    return own | {name: _fingerprint(spark.read.parquet(own[name])) for name in tables}
+
+
+def _require_languages(docs: DataFrame, settings: Settings) -> None:
+    readable = docs.where(F.col("text").rlike(_LETTER))
+    if not settings.language_model and readable.dropna(subset="lang").isEmpty() and not readable.isEmpty():
+        raise ValueError("no text has a lang to learn from; label some, or give a stored language_model")
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each under its name, and return the last one's rows.
 
-    Columns beyond those of ``COLUMNS`` are dropped, and an empty table stays empty through every stage.
+    Columns beyond those of ``COLUMNS`` are dropped, and an empty table stays empty through every stage. A corpus in
+    which no text is labelled raises ``ValueError``, unless the settings name a language model. The table ``finished``
+    records what each stored stage was made from.
     """
     outputs, docs = Outputs.of_job(spark, "corpus_pipeline", output_dir), read_documents(spark, sf_dir)
+    _require_languages(docs, settings)
+    finished = outputs.table("finished")
+    # Without an output folder there is nothing to go on from, so the pass over the corpus is spared.
+    made_from, done = (_fingerprint(docs), finished.read(_FINISHED).collect()) if output_dir else ("", [])
     for name, stage in STAGES:
-        docs = outputs.table(name).replace(stage(spark, docs, sf_dir))
+        table, made_from = outputs.table(name), digest_of(made_from, name, _recipe(spark, settings, name))
+        if table.exists() and (name, table.commits()[-1].number, made_from) in done:
+            log.info("stage %s is up to date", name)
+            docs = table.read()
+        else:
+            docs = table.replace(stage(spark, docs, sf_dir, settings))
+            finished.append(small_frame(spark, [(name, table.commits()[-1].number, made_from)], _FINISHED))
     return docs
 
 
@@ -86,8 +165,14 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, metavar="FOLDER", help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="stages go to FOLDER/corpus_pipeline")
-    options = parser.parse_args()
-    tokens = run(build_session("corpus pipeline"), options.input, options.output)
+    for one in fields(Settings):
+        flag, kind = "--" + one.name.replace("_", "-"), str if one.default is None else type(one.default)
+        parser.add_argument(flag, type=kind, default=one.default, help=one.metadata["help"] + " (default: %(default)s)")
+    options = vars(parser.parse_args())
+    folders = options.pop("input"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    tokens = run(build_session("corpus pipeline"), *folders, Settings(**options))
     tokens.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).show()
 
 

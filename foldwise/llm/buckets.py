@@ -6,7 +6,8 @@ cluster, so a bucket that holds much of the table is as evenly spread as many sm
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def compare_in_tiles(
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "is_high")
     )
-    return map_batches(tiles, lambda batches: (out for rows in _whole_tiles(batches) for out in compare(rows)), returns)
+    return map_batches(tiles, lambda batches: chain.from_iterable(map(compare, whole_groups(batches, _TILE))), returns)
 
 
 def matching_pairs(tiles: pa.RecordBatch, match: Callable[[slice, slice], Pairs]) -> Iterator[Pairs]:
@@ -69,7 +70,7 @@ def matching_pairs(tiles: pa.RecordBatch, match: Callable[[slice, slice], Pairs]
 
     ``match`` takes two ranges of rows and gives the places, within them, of its pairs.
     """
-    firsts = _tile_starts(tiles)
+    firsts = group_starts(tiles, _TILE)
     ends = np.append(firsts[1:], len(tiles))
     middles = ends - np.add.reduceat(to_vector(tiles["is_high"]).astype(np.int64), firsts)
     one_block = (to_vector(tiles["low_block"]) == to_vector(tiles["high_block"]))[firsts]
@@ -88,17 +89,18 @@ def matching_pairs(tiles: pa.RecordBatch, match: Callable[[slice, slice], Pairs]
             found, n_found = [], 0
 
 
-def _tile_starts(tiles: pa.RecordBatch) -> np.ndarray:
-    keys = np.stack([to_vector(tiles[name]) for name in _TILE])
+def group_starts(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """Where each run of rows with equal values in the key's columns begins."""
+    keys = np.stack([to_vector(rows[name]) for name in key])
     return np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
 
 
-def _whole_tiles(batches: Batches) -> Batches:
-    """Cut sorted batches anew, so that no tile lies across two of them."""
+def whole_groups(batches: Batches, key: Sequence[str]) -> Batches:
+    """Cut sorted batches anew, so that no group lies across two of them."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        last = int(_tile_starts(rows)[-1])
+        last = int(group_starts(rows, key)[-1])
         if last:
             yield rows[:last]
         unfinished = [rows[last:]]

@@ -4,6 +4,9 @@ Between unit vectors a cosine is a distance. Each hash projects a unit vector on
 it at random and rounds down to a cell. Several hashes make the key of one table, and there are as many tables
 as it takes to find a pair at the threshold with the stated probability. Cosines are then checked exactly.
 
+Most members of a bucket meet there by chance. A short signature travels with each key and tells them apart, so a
+vector is fetched only for the buckets in which it has a likely partner.
+
 Vectors within half the threshold's angle of one centre are all linked to each other. A crowd of near copies is
 settled by that rule as a clique, with one cosine for each member, so its cost grows only with its size.
 """
@@ -24,11 +27,15 @@ from foldwise.llm.batches import Batches, by_width, sliced_udf
 from foldwise.llm.buckets import Pairs, compare_in_tiles, matching_pairs, shared_buckets
 from foldwise.llm.components import STAR_COLUMNS, connected_components, stars
 from foldwise.llm.frames import salted_join, staged
+from foldwise.llm.signatures import GRID, SignScreen, split_buckets
 from foldwise.llm.vectors import is_complete, one_row_per_id
 
-# Vectors and directions are rounded to this grid before hashing. Their products then add up exactly in any
-# order, so a vector gets the same keys in every batch and on every machine.
-_GRID = 2.0**18
+# Signatures screen this many chance members of a bucket in about the time that it takes to shuffle one.
+CHANCE_MEMBERS = 128
+MIN_HASHES_PER_TABLE = 10
+# A bucket of more than this many blocks is taken for a crowd of near copies, which screening would not thin out.
+CROWD_BLOCKS = 4
+
 _MARGIN = 1e-9
 _ROWS_AT_ONCE = 1024
 
@@ -37,9 +44,10 @@ _ROWS_AT_ONCE = 1024
 class StableHashing:
     """The hash tables for one cosine threshold.
 
-    A pair right at the threshold shares no bucket with probability ``miss_rate``; closer pairs far less often.
-    ``cell_distances`` is the side of a cell in multiples of that pair's distance. More ``hashes_per_table`` keep
-    buckets small on larger tables, at the price of more tables, and leave the miss rate as it is.
+    A pair right at the threshold is missed with probability ``miss_rate``; closer pairs far less often. A tenth of
+    that is allowed to the signatures. ``cell_distances`` is the side of a cell in multiples of that pair's distance.
+    More ``hashes_per_table`` keep buckets small on larger tables, at the price of more tables, and more
+    ``signature_words`` of 64 bits let fewer strangers through. Both leave the miss rate as it is.
     """
 
     threshold: float = 0.93
@@ -47,25 +55,46 @@ class StableHashing:
     hashes_per_table: int = 14
     cell_distances: float = 5.0
     seed: int = 1
+    signature_words: int = 4
 
     def __post_init__(self) -> None:
         if not (-1 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold must lie strictly between -1 and 1, and miss_rate between 0 and 1")
 
+    @classmethod
+    def for_rows(cls, n_rows: int, threshold: float = 0.93, miss_rate: float = 1e-3) -> StableHashing:
+        """The tables that suit a number of vectors that are compared with each other and mostly unrelated.
+
+        At 0.93 that is 10 hashes up to 200,000 rows, 14 for four million and 22 for a billion. Vectors that all lean
+        one way meet by chance more often, and do better with a few more.
+        """
+        by_chance, size = cls(threshold, miss_rate).same_cell(0), max(n_rows, CHANCE_MEMBERS)
+        n_hashes = max(math.ceil(math.log(CHANCE_MEMBERS / size, by_chance)), MIN_HASHES_PER_TABLE)
+        # Each further word lets through about a hundredth as many strangers.
+        return cls(threshold, miss_rate, n_hashes, signature_words=max(math.ceil(math.log(size, 100)), 3))
+
+    def same_cell(self, cosine: float) -> float:
+        """The probability that one hash agrees on two unit vectors."""
+        ratio = self.cell_distances * math.sqrt((1 - self.threshold) / (1 - cosine))
+        return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
+
     @property
     def n_tables(self) -> int:
-        ratio = self.cell_distances
-        same_cell = math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-(same_cell**self.hashes_per_table)))
+        same_bucket = self.same_cell(self.threshold) ** self.hashes_per_table
+        return math.ceil(math.log(0.9 * self.miss_rate) / math.log1p(-same_bucket))
+
+    @property
+    def screen(self) -> SignScreen:
+        return SignScreen(self.threshold, 0.1 * self.miss_rate, self.signature_words, self.seed)
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, its key in every table."""
         directions, shifts, mixers = _draw(self, units.shape[1])
-        cell = self.cell_distances * math.sqrt(2 - 2 * self.threshold) * _GRID**2
+        cell = self.cell_distances * math.sqrt(2 - 2 * self.threshold) * GRID**2
         keys = np.empty((len(units), self.n_tables), np.int64)
         for first in range(0, len(units), _ROWS_AT_ONCE):
             rows = slice(first, first + _ROWS_AT_ONCE)
-            cells = np.floor(np.rint(units[rows] * _GRID) @ directions / cell + shifts).astype(np.int64)
+            cells = np.floor(np.rint(units[rows] * GRID) @ directions / cell + shifts).astype(np.int64)
             keys[rows] = cells.reshape(len(cells), -1, self.hashes_per_table) @ mixers
         return keys
 
@@ -73,7 +102,7 @@ class StableHashing:
 @lru_cache(maxsize=2)
 def _draw(hashing: StableHashing, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random, n_hashes = np.random.default_rng(hashing.seed), hashing.n_tables * hashing.hashes_per_table
-    directions = np.rint(random.standard_normal((width, n_hashes)) * _GRID)
+    directions = np.rint(random.standard_normal((width, n_hashes)) * GRID)
     return directions, random.random(n_hashes), random.integers(1 << 63, size=hashing.hashes_per_table) | 1
 
 
@@ -83,9 +112,11 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 
 
 def _keys(hashing: StableHashing, vectors: pa.Array) -> pa.Array:
-    keys = np.empty((len(vectors), hashing.n_tables), np.int64)
+    """For each vector, its key in every table and then the words of its signature."""
+    keys = np.empty((len(vectors), hashing.n_tables + hashing.signature_words), np.int64)
     for rows, matrix in by_width(vectors).values():
-        keys[rows] = hashing.keys(_units(matrix))
+        units = _units(matrix)
+        keys[rows] = np.hstack([hashing.keys(units), hashing.screen.signatures(units)])
     return to_lists(keys)
 
 
@@ -154,20 +185,41 @@ def _with_cliques(members: DataFrame, cliques: DataFrame, block_rows: int) -> Da
     return salted_join(members, largest.drop("count"), "bucket", "left", largest).withColumns(marks).drop("largest")
 
 
-def _links(classes: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
-    """Only keys are shuffled to find the buckets. Vectors follow them only where there is something to compare."""
+def _members(classes: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Each ``node`` in each ``table``, with its ``bucket`` there and its signature."""
     keys = sliced_udf(classes.sparkSession, partial(map, partial(_keys, hashing)), "array<long>")
-    members = (
+    words = [F.col("keys")[place].alias(name) for place, name in enumerate(hashing.screen.columns, hashing.n_tables)]
+    return (
         classes.select("node", F.xxhash64("scope", F.size("embedding")).alias("space"), keys("embedding").alias("keys"))
-        .select("node", "space", F.posexplode("keys").alias("table", "key"))
-        .select("node", "table", F.xxhash64("space", "table", "key").alias("bucket"))
+        .select("node", "space", *words, F.slice("keys", 1, hashing.n_tables).alias("keys"))
+        .select("node", "space", *hashing.screen.columns, F.posexplode("keys").alias("table", "key"))
+        .select("node", "table", F.xxhash64("space", "table", "key").alias("bucket"), *hashing.screen.columns)
     )
-    members = staged(shared_buckets(members, distinct=True))
+
+
+def _crowds(classes: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
+    """The buckets that hold a crowd, each with its ``count`` as estimated from a sample. They only steer the plan."""
+    every = max(block_rows // 16, 1)
+    sampled = _members(classes.where(F.xxhash64("node") % every == 0), hashing)
+    counts = sampled.groupBy("bucket").agg((every * F.count("*")).alias("count"))
+    return staged(counts.where(F.col("count") > CROWD_BLOCKS * block_rows))
+
+
+def _links(classes: DataFrame, hashing: StableHashing, block_rows: int) -> DataFrame:
+    """Only keys and signatures are shuffled to find the buckets. Vectors follow where there is something to compare."""
+    screened = split_buckets(_members(classes, hashing), hashing.screen, _crowds(classes, hashing, block_rows))
+    members = staged(shared_buckets(staged(screened), distinct=True))
     vectors = classes.select("node", "embedding", F.col("count").alias("n_copies"))
-    cliques = _cliques(members.where(F.col("count") > block_rows), vectors, hashing.threshold)
-    placed = _with_cliques(members, cliques, block_rows).join(vectors, "node")
-    compared = compare_in_tiles(placed, partial(_link, hashing), f"{STAR_COLUMNS}, n_links long", block_rows)
-    return compared.unionByName(cliques)
+
+    def compared(placed: DataFrame) -> DataFrame:
+        returns = f"{STAR_COLUMNS}, n_links long"
+        return compare_in_tiles(placed.join(vectors, "node"), partial(_link, hashing), returns, block_rows)
+
+    crowded = members.where(F.col("count") > block_rows)
+    if crowded.isEmpty():
+        return compared(members.withColumn("root", F.col("node")))
+    cliques = _cliques(crowded, vectors, hashing.threshold)
+    return compared(_with_cliques(members, cliques, block_rows)).unionByName(cliques)
 
 
 def embedding_groups(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from foldwise.llm.secret_findings import starter_findings
 from foldwise.llm.secret_scan import scan_secrets, train_forest
 from foldwise.llm.simhash import simhash_groups
 from foldwise.llm.spans import SpanRule, remove_repeated_spans
-from foldwise.llm.tables import read_documents, read_embeddings, read_labels
+from foldwise.llm.tables import DOCUMENTS, read_documents, read_embeddings, read_labels
 from foldwise.llm.token_files import read_token_files, write_token_files
 from foldwise.llm.top_k import top_k
 from foldwise.llm.vectors import is_complete
@@ -33,10 +35,12 @@ __all__ = [
     "repeated_passages",
     "embedding_near_copies",
     "bpe_round_trip",
+    "document_licenses",
     "file_licenses",
     "text_near_copies",
     "masked_secrets",
     "document_languages",
+    "language_model",
     "token_shards",
     "hard_negatives",
     "document_quality",
@@ -71,7 +75,10 @@ def repeated_passages(
     long_words: int = 24,
     passage_words: int = 50,
 ) -> DataFrame:
-    """Cut every passage that occurred before. Returns each document's remaining text and the byte ranges removed."""
+    """Cut every passage that occurred before. Returns each document's remaining text and the byte ranges removed.
+
+    With ``passage_words`` of 0, only whole sentences are cut.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     n_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
     cleaned = remove_repeated_spans(docs, SpanRule(sentences, min_words, long_words, passage_words))
@@ -79,11 +86,21 @@ def repeated_passages(
 
 
 def embedding_near_copies(
-    spark: SparkSession, data_dir: str, threshold: float = 0.93, miss_rate: float = 1e-3, hashes_per_table: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.93,
+    miss_rate: float = 1e-3,
+    hashes_per_table: int | None = None,
 ) -> DataFrame:
-    """Group the embeddings of each label that are linked by a cosine of ``threshold`` or more."""
-    hashing = StableHashing(threshold, miss_rate, hashes_per_table)
-    return embedding_groups(read_embeddings(spark, data_dir), hashing, within="label")
+    """Group the embeddings of each label that are linked by a cosine of ``threshold`` or more.
+
+    Unless ``hashes_per_table`` is given, the size of the largest label decides it. The miss rate is the same for all.
+    """
+    vectors = read_embeddings(spark, data_dir)
+    largest = vectors.groupBy("label").agg(F.count("label").alias("n_rows")).agg(F.max("n_rows")).first()[0]
+    hashing = StableHashing.for_rows(largest or 0, threshold, miss_rate)
+    hashing = replace(hashing, hashes_per_table=hashes_per_table or hashing.hashes_per_table)
+    return embedding_groups(vectors, hashing, within="label")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -96,6 +113,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str, min_cosine: float = 0.7) -> DataFrame:
+    """Tell the stated or inherited licence of every document.
+
+    A document lies in the directory of its source, under its ``path`` if the table has one and else under its id.
+    """
+    docs = spark.read.schema(f"{DOCUMENTS}, path string").parquet(table_path(data_dir, "documents"))
+    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("path", F.col("doc_id").cast("string")))
+    return scan_licenses(docs.withColumn("path", path), min_cosine=min_cosine)
+
+
 def file_licenses(spark: SparkSession, data_dir: str, min_cosine: float = 0.7) -> DataFrame:
     """Tell the stated or inherited licence of each row of the table ``files``: ``doc_id``, ``path`` and ``text``."""
     return scan_licenses(spark.read.parquet(table_path(data_dir, "files")), min_cosine=min_cosine)
@@ -125,7 +152,13 @@ def document_languages(
     """Predict every document's language. One fold is held out of the learning, so that accuracy can be measured."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _is_held_out(n_folds, held_out_fold))
     model = fit_languages(docs.where(~F.col("held_out")), sample_bytes)
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "phrase_length")
+    found = identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "phrase_length", "bits_per_byte")
+
+
+def language_model(spark: SparkSession, data_dir: str, sample_bytes: int = 1 << 16) -> DataFrame:
+    """Learn the languages of all labelled documents. Stored, the result lets the pipeline filter unlabelled corpora."""
+    return fit_languages(read_documents(spark, data_dir), sample_bytes)
 
 
 def token_shards(

@@ -1,8 +1,11 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's sample text. A suffix automaton of the
-sample finds them with one step for each byte. Pointing to a phrase in a sample of n bytes costs log2(n) bits, so
-phrases * log2(n) / length estimates the cross-entropy. The language for which that is least wins.
+sample finds them with one step for each byte. A phrase costs log2(n) bits for its place in a sample of n bytes, and
+a few more for its length, so the bits per byte estimate the cross-entropy. The language for which that is least wins.
+
+Some language always wins, also for a text that is in none of them. So each language also learns how many bits its
+own text takes, from excerpts that are kept out of its sample. A text that takes clearly more is foreign to it.
 """
 
 from __future__ import annotations
@@ -10,191 +13,170 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.arrays import to_vector
-from foldwise.llm.batches import flat_bytes, offsets_of, sliced_udf
-from foldwise.llm.frames import spare_name, staged, uniform, with_fields
-from foldwise.workers import ship_package
+from foldwise.llm.batches import flat_bytes, sliced_udf
+from foldwise.llm.cross_parsing import count_phrases, has_letter, letters, suffix_automaton, windows
+from foldwise.llm.frames import spare_name, staged, with_fields
+from foldwise.llm.language_samples import first_excerpts
+from foldwise.workers import broadcast
 
 UNDETERMINED = "und"
-MAX_MODEL_BYTES = 256 << 20
-# Texts are parsed in windows of this many bytes, side by side. Every window counts and begins a new phrase.
-WINDOW = 512
-
-_PREDICTION = "lang_pred string, score double, phrase_length double"
-_SPACE, _PADDING = ord(" "), 0
-# A sample of n bytes has at most 3n edges, each of three 32-bit numbers.
-_MODEL_BYTES_PER_SAMPLE_BYTE = 36
-
-
-def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Texts in lower case as bytes and offsets, with one space for each run of ASCII that is not a letter."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    is_letter = (data >= 128) | ((data >= ord("a")) & (data <= ord("z")))
-    after_letter = np.append(False, is_letter)
-    after_letter[offsets] = False
-    kept = np.flatnonzero(is_letter | after_letter[:-1])
-    return np.where(is_letter, data, np.uint8(_SPACE))[kept], np.searchsorted(kept, offsets)
-
-
-def suffix_automaton(sample: bytes) -> np.ndarray:
-    """The edges (state, byte, next state) of the automaton that follows just the substrings of a sample from 0."""
-    edges, links, lengths, last = [{}], [-1], [0], 0
-    for byte in sample:
-        state, last = last, len(edges)
-        edges.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        while state >= 0 and byte not in edges[state]:
-            edges[state][byte] = last
-            state = links[state]
-        if state < 0:
-            continue
-        target = links[last] = edges[state][byte]
-        if lengths[target] > lengths[state] + 1:
-            clone = len(edges)
-            edges.append(dict(edges[target]))
-            links.append(links[target])
-            lengths.append(lengths[state] + 1)
-            links[target] = links[last] = clone
-            while state >= 0 and edges[state][byte] == target:
-                edges[state][byte] = clone
-                state = links[state]
-    triples = ((state, *edge) for state, leaving in enumerate(edges) for edge in leaving.items())
-    return np.fromiter(triples, (np.int32, 3))
-
-
-def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts as a matrix with one padded window in each column, and the text that each column belongs to."""
-    sizes = np.diff(offsets)
-    is_text = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes, -sizes % WINDOW]).ravel())
-    padded = np.full(len(is_text), _PADDING, np.uint8)
-    padded[is_text] = data
-    return padded.reshape(-1, WINDOW).T.copy(), np.repeat(np.arange(len(sizes)), -(-sizes // WINDOW))
-
-
-def count_phrases(edges: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """How many longest matches each window is cut into. A byte that the sample lacks is a phrase of its own.
-
-    The automaton is unfolded into a table in which a missing edge starts over and sets the lowest bit. One
-    lookup then moves all windows on by a byte. The last state has no edges, and windows begin there.
-    """
-    states, edge_bytes, targets = edges.T
-    known, stuck = edge_bytes[states == 0], targets.max() + 1
-    columns = np.ones(256, np.int32)
-    columns[_PADDING], columns[known] = 0, np.arange(2, len(known) + 2)
-    width = len(known) + 2
-    afresh = 2 * width * np.concatenate([[stuck, stuck], targets[states == 0]]) + (np.arange(width) > 0)
-    table = np.tile(afresh.astype(np.int32), stuck + 1)
-    table[states * width + columns[edge_bytes]] = 2 * width * targets
-
-    entries, phrases = np.full(matrix.shape[1], 2 * width * stuck, np.int32), np.zeros(matrix.shape[1], np.int32)
-    for row in matrix:
-        entries = table.take((entries >> 1) + columns.take(row))
-        phrases += entries & 1
-    return phrases
+# Automata go to the tasks in groups of at most this size. Each further group takes another pass over the texts.
+GROUP_BYTES = 64 << 20
+# A sample of n bytes has at most 3n edges of 12 bytes, so the automaton of such a sample always fits in a group.
+MAX_SAMPLE_BYTES = 1 << 20
+# The cost of a phrase's length. Without it, the short and cheap phrases of a small sample would be favoured.
+LENGTH_BITS = 6
+# Every fifth excerpt is kept out of the sample, to measure the bits that the language's own text takes.
+HELD_OUT_EVERY = 5
+# A language's own text takes its median bits per byte, plus at most this many deviations.
+USUAL_DEVIATIONS = 4
+
+MODEL = "lang string, n_bytes long, median_bits double, deviation double, edges binary, sample binary"
+_NUMBERS = ("score", "phrase_length", "bits_per_byte", "usual_bits_per_byte", "bits")
+_PREDICTION = ", ".join(["lang_pred string", *(f"{name} double" for name in _NUMBERS)])
+_DEVIATIONS_PER_MEDIAN_ERROR = 1.4826
+
+
+def bits_per_phrase(sample_bytes: int) -> float:
+    return math.log2(max(sample_bytes, 256)) + LENGTH_BITS
 
 
 @dataclass(frozen=True)
 class Language:
-    """A language's name, the size of its sample and the edges of the sample's automaton."""
+    """A learned language. Its own texts of b bytes take ``median_bits`` per byte, give or take ``deviation`` / √b."""
 
     name: str
     n_bytes: int
+    median_bits: float
+    deviation: float
     edges: np.ndarray
 
 
-def _predict(languages: Sequence[Language], texts: pa.Array) -> pa.StructArray:
-    names = np.full(len(texts), UNDETERMINED, object)
-    scores, phrase_lengths = np.zeros(len(texts)), np.zeros(len(texts))
-    rows = np.flatnonzero(to_vector(pc.match_substring_regex(texts, r"\pL").fill_null(False)))
-    if languages and len(rows):
-        data, offsets = letters(texts.take(rows))
-        matrix, owners = windows(data, offsets)
-        phrases = np.array([np.bincount(owners, count_phrases(language.edges, matrix)) for language in languages])
-        bits = phrases * np.array([[math.log2(max(language.n_bytes, 256))] for language in languages])
-        best = bits.argmin(axis=0)
-        names[rows] = np.array([language.name for language in languages], object)[best]
-        scores[rows] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        phrase_lengths[rows] = np.diff(offsets) / phrases[best, np.arange(len(rows))]
-    columns = [pa.array(names, pa.string()), scores, phrase_lengths]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "phrase_length"])
-
-
-def fit_languages(labelled: DataFrame, sample_bytes: int = 1 << 16, excerpt_chars: int = 200) -> DataFrame:
+def _learn(sample_bytes: int, group: pa.Table) -> pa.Table:
+    excerpts = group.sort_by("place")["excerpt"].combine_chunks()
+    is_held_out = np.arange(1, len(excerpts) + 1) % HELD_OUT_EVERY == 0
+    sample = flat_bytes(excerpts.filter(~is_held_out))[0][:sample_bytes].tobytes()
+    edges, cost = suffix_automaton(sample), bits_per_phrase(len(sample))
+    # With nothing to measure, all that can be asked of a text is that its phrases are not single bytes.
+    median, deviation = cost / 2, 0.0
+    if is_held_out.any():
+        data, offsets = flat_bytes(excerpts.filter(is_held_out))
+        (matrix, owners), sizes = windows(data, offsets), np.diff(offsets)
+        bits = cost * np.bincount(owners, count_phrases(edges, matrix)) / sizes
+        median = np.median(bits)
+        deviation = _DEVIATIONS_PER_MEDIAN_ERROR * np.median(np.abs(bits - median) * np.sqrt(sizes))
+    numbers = {"n_bytes": len(sample), "median_bits": median, "deviation": deviation}
+    return pa.Table.from_pylist([{"lang": group["lang"][0].as_py(), **numbers, "edges": edges.tobytes(), "sample": sample}])
+
+
+def fit_languages(labelled: DataFrame, sample_bytes: int = 1 << 16, excerpt_bytes: int = 200) -> DataFrame:
     """Build an automaton for each ``lang`` from at most ``sample_bytes`` of its ``text``. Returns a table of them.
 
-    The sample is made of excerpts of ``excerpt_chars``, from rows and at places that a hash picks, so that neither
-    a long text nor a much copied one can crowd out the others. A language with few rows takes more excerpts from
-    each. Rows without a ``lang`` or without a letter teach nothing.
-    Raises ``ValueError`` if there are so many languages that the model could outgrow ``MAX_MODEL_BYTES``.
+    There may be any number of languages. A sample is made of distinct excerpts of ``excerpt_bytes``, from as many
+    different texts as possible, so neither a long text nor a much copied one can crowd out the others. Rows without a
+    ``lang`` or without a letter teach nothing, and neither they nor repeated rows change any sample.
     """
-    labelled = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    counts = staged(labelled.groupBy("lang").count())
-    if counts.count() * sample_bytes * _MODEL_BYTES_PER_SAMPLE_BYTE > MAX_MODEL_BYTES:
-        raise ValueError("too many languages for samples of this size; lower sample_bytes")
-    # Some excerpts are short or repeated, so three times as many are drawn as would fill the sample.
-    per_row = 3 * sample_bytes / excerpt_chars / F.col("count")
-    drawn = labelled.join(F.broadcast(counts), "lang").where(uniform(F.col("doc_id"), F.col("text")) < per_row)
-    text, size = F.make_valid_utf8(F.col("text")), (F.ceil(per_row) * excerpt_chars).cast("int")
-    place = F.pmod(F.xxhash64("text"), F.greatest(F.length(text) - size + 1, F.lit(1))).cast("int")
-    pieces = F.regexp_extract_all(F.substring(text, place + 1, size), F.lit(f"(?s).{{1,{excerpt_chars}}}"), 0)
-    excerpts = drawn.select("lang", F.explode(pieces).alias("excerpt"))
-
-    def build(group: pa.Table) -> pa.Table:
-        distinct = group.sort_by("order")["excerpt"].combine_chunks()
-        data, offsets = letters(distinct.filter(pc.match_substring_regex(distinct, r"\pL")))
-        sample = np.insert(data, offsets[1:], _SPACE)[:sample_bytes].tobytes()
-        row = {"lang": group["lang"][0].as_py(), "n_bytes": len(sample), "edges": suffix_automaton(sample).tobytes()}
-        return pa.Table.from_pylist([row])
-
-    ship_package(labelled.sparkSession)
-    groups = excerpts.distinct().withColumn("order", F.xxhash64("excerpt")).groupBy("lang")
-    return staged(groups.applyInArrow(build, "lang string, n_bytes long, edges binary").where("n_bytes > 0"))
-
-
-def _prediction(model: DataFrame) -> Column:
-    if (model.agg(F.sum(F.length("edges"))).first()[0] or 0) > MAX_MODEL_BYTES:
-        raise ValueError("the model is too large to send to every task")
-    languages = [
-        Language(name, n_bytes, np.asfortranarray(np.frombuffer(edges, np.int32).reshape(-1, 3)))
-        for name, n_bytes, edges in sorted(model.select("lang", "n_bytes", "edges").collect())
-    ]
-    shared = model.sparkSession.sparkContext.broadcast(languages)
-
-    def predict(parts: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        return (_predict(shared.value, texts) for texts in parts)
-
-    return sliced_udf(model.sparkSession, predict, _PREDICTION)(F.make_valid_utf8(F.col("text")))
+    if not 0 < excerpt_bytes <= sample_bytes <= MAX_SAMPLE_BYTES:
+        raise ValueError(f"need 0 < excerpt_bytes <= sample_bytes <= {MAX_SAMPLE_BYTES}")
+    # Held-out excerpts may happen to be the longer ones, so there is room for twice their share.
+    excerpts = first_excerpts(labelled, sample_bytes * (HELD_OUT_EVERY + 1) // (HELD_OUT_EVERY - 1), excerpt_bytes)
+    return staged(excerpts.groupBy("lang").applyInArrow(lambda group: _learn(sample_bytes, group), MODEL))
+
+
+def _predict(languages: Sequence[Language], texts: pa.Array) -> pa.StructArray:
+    names, numbers = np.full(len(texts), UNDETERMINED, object), np.zeros((len(_NUMBERS), len(texts)))
+    rows = np.flatnonzero(has_letter(texts))
+    if languages and len(rows):
+        data, offsets = letters(texts.take(rows))
+        (matrix, owners), sizes = windows(data, offsets), np.diff(offsets)
+        least, odds = np.full(len(rows), np.inf), np.zeros(len(rows))
+        for language in languages:
+            phrases = np.bincount(owners, count_phrases(language.edges, matrix))
+            bits = phrases * bits_per_phrase(language.n_bytes)
+            wins, lower = bits < least, np.minimum(bits, least)
+            least, odds = lower, odds * np.exp2(lower - least) + np.exp2(lower - bits)
+            usual = language.median_bits + USUAL_DEVIATIONS * language.deviation / np.sqrt(sizes)
+            names[rows[wins]] = language.name
+            numbers[1:, rows[wins]] = np.stack([sizes / phrases, bits / sizes, usual, bits])[:, wins]
+        numbers[0, rows] = 1 / odds
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), *numbers], ["lang_pred", *_NUMBERS])
+
+
+def _group_ranges(model: DataFrame) -> Iterator[Column]:
+    """Conditions that cut the languages, in the order of the alphabet, into groups within ``GROUP_BYTES``."""
+    from_first, size = F.lit(True), 0
+    for lang, n_bytes in model.select("lang", F.length("edges")).sort("lang").toLocalIterator():
+        if size and size + n_bytes > GROUP_BYTES:
+            yield from_first & (F.col("lang") < lang)
+            from_first, size = F.col("lang") >= lang, 0
+        size += n_bytes
+    yield from_first
+
+
+def _languages(group: DataFrame) -> list[Language]:
+    rows = sorted(group.select("lang", "n_bytes", "median_bits", "deviation", "edges").collect())
+    return [Language(*row[:-1], np.asfortranarray(np.frombuffer(row.edges, np.int32).reshape(-1, 3))) for row in rows]
+
+
+def _better(earlier: Column, later: Column) -> Column:
+    """The prediction among the languages of two groups."""
+
+    def beating(winner: Column, loser: Column) -> Column:
+        odds = 1 / winner["score"] + F.pow(2, winner["bits"] - loser["bits"]) / loser["score"]
+        return winner.withField("score", 1 / odds)
+
+    decided = F.when(later["score"] == 0, earlier).when(later["bits"] < earlier["bits"], beating(later, earlier))
+    return decided.otherwise(beating(earlier, later))
+
+
+def _with_prediction(docs: DataFrame, model: DataFrame, name: str) -> DataFrame:
+    def compared(rows: DataFrame, group: Broadcast[list[Language]]) -> DataFrame:
+        predict = sliced_udf(rows.sparkSession, lambda parts: map(partial(_predict, group.value), parts), _PREDICTION)
+        found, rival = predict(F.make_valid_utf8(F.col("text"))), spare_name(rows, name)
+        if rival == name:
+            return rows.withColumn(name, found)
+        return rows.withColumn(rival, found).withColumn(name, _better(F.col(name), F.col(rival))).drop(rival)
+
+    *earlier, last = (model.where(in_group) for in_group in _group_ranges(model))
+    for languages in earlier:
+        with broadcast(docs.sparkSession, _languages(languages)) as group:
+            docs = staged(compared(docs, group))
+    return compared(docs, docs.sparkSession.sparkContext.broadcast(_languages(last)))
 
 
 def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Predict the language of each whole ``text`` with a model from :func:`fit_languages`. Nothing is shuffled.
 
     Adds ``lang_pred``; ``score``, the winner's share of the probability that the code lengths give the learned
-    languages; and ``phrase_length``, its mean match in bytes, which is near 1 for a script that none of them
-    uses. They replace any columns of the same names. Only the text matters, so repeated rows get equal results.
+    languages; ``phrase_length``, its mean match in bytes; the ``bits_per_byte`` that it needs; and
+    ``usual_bits_per_byte``, the most that its own texts of this length tend to need. They replace any columns of the
+    same names. Only the text matters, so repeated rows get equal results.
 
-    Ties go to the first language in the alphabet. A text that is null or has no letter is ``und`` with score 0,
+    Ties go to the first language in the alphabet. A text that is null or has no letter is ``und`` with all numbers 0,
     and so is every text if no language was learned. An empty table stays empty.
     """
-    return with_fields(docs, _prediction(model))
+    name = spare_name(docs, "prediction")
+    return with_fields(_with_prediction(docs, model, name), F.col(name).dropFields("bits")).drop(name)
 
 
 def keep_known_languages(
-    docs: DataFrame, model: DataFrame, min_score: float = 0.6, min_phrase_length: float = 2.0
+    docs: DataFrame, model: DataFrame, min_score: float = 0.6, min_phrase_length: float = 2.0, tolerance: float = 0.4
 ) -> DataFrame:
     """The rows, unchanged, whose text is clearly in one of the model's languages; see :func:`identify_languages`.
 
-    Texts go if they have no letter, fit two languages equally well, or fit none. If no language was learned, all go.
+    Texts go if they have no letter, fit two languages equally well, or fit none: their phrases are too short, or they
+    need more than 1 + ``tolerance`` times the usual bits of their best language. If no language was learned, all go.
     """
     name = spare_name(docs, "prediction")
     found = F.col(name)
-    clear = (found["score"] > 0) & (found["score"] >= min_score) & (found["phrase_length"] >= min_phrase_length)
-    return docs.withColumn(name, _prediction(model)).where(clear).drop(name)
+    is_clear = (found["score"] > 0) & (found["score"] >= min_score) & (found["phrase_length"] >= min_phrase_length)
+    is_usual = found["bits_per_byte"] <= (1 + tolerance) * found["usual_bits_per_byte"]
+    return _with_prediction(docs, model, name).where(is_clear & is_usual).drop(name)

@@ -42,6 +42,12 @@ _APACHE_HEADER = (
     '"as is" basis, without warranties or conditions of any kind, either express or implied. See the License for the '
     "specific language governing permissions and limitations under the License."
 )
+_APACHE_FOUNDATION_HEADER = (
+    "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE "
+    "file distributed with this work for additional information regarding copyright ownership. The ASF licenses this "
+    'file to you under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License."
+)
 _MOZILLA_HEADER = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
     "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
@@ -64,22 +70,30 @@ def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
     return (*_notices(f"the {title}"), f"{title}, {date}", header)
 
 
-def _commons(code: str, terms: str) -> tuple[str, ...]:
-    return _notices(f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
+def _commons(code: str, terms: str) -> dict[str, tuple[str, ...]]:
+    return {
+        f"CC-{code}-{version}": _notices(f"CC {code} {version}", f"a Creative Commons {terms} {version} {scope} License")
+        for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+    }
 
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
-    "Apache-2.0": (*_notices("the Apache License, Version 2.0"), _APACHE_TITLE, _APACHE_HEADER),
+    "Apache-2.0": (
+        *_notices("the Apache License, Version 2.0"),
+        _APACHE_TITLE,
+        _APACHE_FOUNDATION_HEADER,
+        _APACHE_HEADER,
+    ),
     "BSD-2-Clause": (*_notices("the BSD 2-Clause License"), f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     "BSD-3-Clause": (*_notices("the BSD 3-Clause License"), f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     "BSL-1.0": _notices("the Boost Software License, Version 1.0"),
-    "CC-BY-4.0": _commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    **_commons("BY", "Attribution"),
+    **_commons("BY-NC", "Attribution-NonCommercial"),
+    **_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": _notices("CC0 1.0 Universal", "the Creative Commons CC0 Public Domain Dedication"),
     "EPL-2.0": _notices("the Eclipse Public License, v. 2.0"),
     "GFDL-1.2": _notices("the GNU Free Documentation License, Version 1.2"),
@@ -101,18 +115,65 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 # Many licensed files also reserve their rights, so this one counts only where nothing else matches.
 LAST_RESORT = "LicenseRef-All-Rights-Reserved"
 
-# Parts of words that mark a line as belonging to a licence header.
+# Parts of words that mark a sentence as speaking of a licence. No other sentence is looked at on its own.
 CUES = (
+    "attribution",
     "cc by",
+    "cc-by",
     "cc0 ",
+    "commercial",
+    "commons",
+    "confidential",
     "copyright",
-    "creative commons",
+    "distribut",
     "free software",
+    "gpl",
     "licenc",
     "licens",
     "permission",
+    "proprietary",
     "public domain",
-    "redistribut",
+    "released under",
     "rights reserved",
+    "use only",
     "warrant",
 )
+
+# The patterns below are for sentences in lower case. A space stands for any run of signs and white space.
+
+# How a grant begins, up to the name of its licence.
+GRANTING = r"(?:licen[cs]ed|released|distributed|published|provided|available) under (?:the terms of )?"
+
+# Signs that a sentence states some licence, whether or not there is a template for it.
+STATEMENTS = (
+    r"(?:licen[cs]ed|released) under",
+    rf"{GRANTING}.{{0,120}}?(?:licen[cs]e|gpl)",
+    r"(?:governed by|covered by|subject to|under the terms of) .{0,120}?licen[cs]e",
+    r"(?:public|source|software|commercial) licen[cs]e",
+    r"(?m:^)[^\w\n]*+(?:licen[cs]e[:=]|(?<=@)licen[cs]e) \w",
+    r"is free software",
+    r"permission (?:is (?:hereby )?granted|to use copy)",
+    r"redistribution and use",
+    r"creative commons|cc by\b|attribution (?:sharealike|noncommercial|noderiv)",
+)
+
+# Signs that such a sentence only points to terms that stand elsewhere.
+POINTERS = (
+    r"(?:found|specified|included) in the (?:licen[cs]e|copying) file",
+    r"licen[cs]e see",
+    r"same (?:terms|licen[cs]e)",
+    r"following (?:terms|licen[cs]e)",
+)
+
+# Signs that a text denies a licence, or withholds what a licence that it quotes would grant.
+RESTRICTIONS = (
+    rf"(?:not|no longer|never|\w+n t) (?:\w+ ){{0,2}}(?:{GRANTING}|(?:covered by|under) the \w+ licen[cs]e)",
+    r"(?:not|no longer) (?:\w+ )?licen[cs]ed\b(?! at| to)",
+    r"licen[cs]e does not apply to this",
+    r"no licen[cs]e is granted\b(?! by)",
+    r"proprietary (?:and )?confidential|confidential (?:and )?proprietary|strictly confidential",
+    r"(?:this|these) (?:\w+ ){1,3}(?:is|are|contains?) (?:proprietary|confidential)",
+    r"do not (?:copy or )?(?:re)?distribute(?=\W*+\z| this| without)",
+    r"(?:internal|non\W?commercial|personal|evaluation|research) (?:use|purposes) only|not for commercial use",
+    r"commons clause",
+)

@@ -3,131 +3,128 @@
 Licence headers and licence files are compared with templates by the cosine of their TF-IDF vectors. The vectors
 are sparse: rows of terms, joined to the templates' posting lists. A file that states no licence inherits that of
 the licence file in its nearest ancestor directory, found by joining on the prefixes of its path.
+
+To call a restricted file permissive is the worst error, so whatever is stated but not recognised is ``NOASSERTION``.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.frames import bind, literal_rows, salted_join, staged
+from foldwise.llm.license_passages import NOTICE_WORDS, Templates, license_passages
 from foldwise.llm.license_templates import CUES, LAST_RESORT, TEMPLATES
+from foldwise.session import partition_count
 
 UNKNOWN = "NOASSERTION"
-# A line without a cue belongs to a header if there are cues within this many lines both above and below it.
-HEADER_GAP_LINES = 8
-# A file's own licence is in the first paragraphs of its header. Later ones mention or bundle others.
-OPENING_PARAGRAPHS = 8
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|unlicense|copying)(-[^/]*|\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
-_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\d\n]*+\n)++"
+
+_FILE = ["doc_id", "path"]
+# Spellings that mean the same, and the one that stands for each.
+_SPELLINGS = {"licenc": "licens", r"(?:\b|(?<=gpl))v\.? ?(?=\d)": " version ", r"(?<=\d)\.0\b": ""}
 
 
 def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
-    """The words, version numbers and word pairs of each ``passage``, with their damped frequency ``tf``."""
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(r"\p{L}[\p{L}\d]*+|\d++(?:\.\d++)?"), 0)
-    spelled = F.transform(words, lambda word: F.replace(word, F.lit("licenc"), F.lit("licens")))
+    """The words, numbers and word pairs of each ``passage``, with their damped frequency ``tf`` and first ``place``."""
+    text = F.lower("passage")
+    for pattern, spelling in _SPELLINGS.items():
+        text = F.regexp_replace(text, pattern, spelling)
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\d]*+|\d++(?:\.\d++)?"), 0)
 
     def with_pairs(terms: Column) -> Column:
         return F.concat(terms, F.transform(terms, lambda word, i: F.concat(word, F.lit(" "), F.get(terms, i + 1))))
 
-    terms = passages.select(*keys, F.explode(bind(spelled, with_pairs)).alias("term")).where("term IS NOT NULL")
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = passages.select(*keys, F.posexplode(bind(words, with_pairs)).alias("place", "term")).dropna(subset="term")
+    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"), F.min("place").alias("place"))
+
 
+def _is_key_term() -> Column:
+    """What sets a wording apart from its relatives: its version and, if it is a short notice, its rarest word."""
+    wording, term, place = Window.partitionBy("license", "wording"), F.col("term"), F.col("place")
+    is_notice = F.max(F.when(~term.contains(" "), place)).over(wording) < NOTICE_WORDS
+    is_version = F.when(is_notice, term.rlike(r"^[\d.]+$")).otherwise(term.rlike(r"^version [\d.]+$"))
+    rarity = F.when(is_notice & term.rlike(r"^\p{L}\S*$"), F.struct(-F.col("idf"), place))
+    version, name = (F.min_by(term, order).over(wording) for order in (F.when(is_version, place), rarity))
+    return term.eqNullSafe(version) | term.eqNullSafe(name)
 
-def _postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+
+def _postings(spark: SparkSession, templates: Templates) -> DataFrame:
     """For each term: its ``idf`` over the licences, and its ``weight`` in each template of unit length."""
     wordings = [
-        (license_id, number, passage)
-        for license_id, texts in templates.items()
-        for number, passage in enumerate([f"SPDX-License-Identifier: {license_id}", *texts])
+        (name, number, passage)
+        for name, texts in templates.items()
+        for number, passage in enumerate([f"SPDX-License-Identifier: {name}", *texts])
     ]
     terms = _term_weights(literal_rows(spark, wordings, ["license", "wording", "passage"]), "license", "wording")
     n_licenses = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "wording")))
+    wording, weight = Window.partitionBy("license", "wording"), F.col("tf") * F.col("idf")
     return (
         terms.withColumn("idf", 1 + F.log(len(templates) / n_licenses))
-        .withColumn("weight", weight / length)
+        .withColumns({"weight": weight / F.sqrt(F.sum(weight * weight).over(wording)), "is_key": _is_key_term()})
+        .withColumn("n_keys", F.count_if("is_key").over(wording))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "wording", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("license", "wording", "n_keys", "weight", "is_key")).alias("postings"))
     )
 
 
-def match_passages(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
+def match_passages(passages: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """For each ``passage_id`` whose ``passage`` is near enough to a template, the best ``license`` and its ``score``.
 
-    A term that no template has, such as a holder's name, weighs as little as one that all of them have. Only the
+    ``differs`` tells that the passage lacks a key term of each near wording of that licence, such as its version. A
+    term that no template has, such as a holder's name, weighs as little as one that all of them have. Only the
     templates' index is broadcast, and its size does not depend on the files.
     """
     index = F.broadcast(staged(_postings(passages.sparkSession, templates).coalesce(1)))
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     vectors = (
-        _term_weights(passages, "passage_id")
+        _term_weights(passages.repartition(partition_count(passages), "passage_id"), "passage_id")
         .join(index, "term", "left")
         .withColumn("own_weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage_id"))))
     )
-    cosines = (
+    cosine, differs = F.round(F.sum(F.col("own_weight") * F.col("weight")), 9), F.count_if("is_key") < F.max("n_keys")
+    near = (
         vectors.select("passage_id", "own_weight", F.inline("postings"))
         .groupBy("passage_id", "license", "wording")
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("score"))
+        .agg(cosine.alias("score"), differs.alias("differs"))
+        .where(F.col("score") >= min_cosine)
+        .groupBy("passage_id", "license")
+        .agg(F.max("score").alias("score"), F.min("differs").alias("differs"))
     )
-    return _best(cosines.where(F.col("score") >= min_cosine), ["passage_id"])
+    return _best(near, ["passage_id"])
 
 
-def _best(
-    claims: DataFrame, keys: Sequence[str], first_by: Sequence[Column] = (), then_by: Sequence[Column] = ()
-) -> DataFrame:
-    """Each key's strongest claim: by ``first_by``, a grant before a reservation, ``then_by``, score and alphabet."""
+def _best(claims: DataFrame, keys: Sequence[str], *first_by: Column) -> DataFrame:
+    """Each key's strongest claim: by ``first_by``, a grant before a reservation, score and alphabet."""
     rest = [name for name in claims.columns if name not in keys]
-    order = F.struct(*first_by, F.col("license") == UNKNOWN, F.col("license") == LAST_RESORT, *then_by, -F.col("score"))
+    order = F.struct(*first_by, F.col("license") == UNKNOWN, F.col("license") == LAST_RESORT, -F.col("score"))
     strongest = claims.groupBy(*keys).agg(F.min(F.struct(order.alias("order"), *rest)).alias("claim"))
     return strongest.select(*keys, *(f"claim.{name}" for name in rest))
 
 
-def _marked(passage: Column, is_opening: Column) -> Column:
-    return F.struct(passage.alias("passage"), is_opening.alias("is_opening"))
-
-
-def _header_passages(lines: Column, cued: Column) -> Column:
-    """Each line with a cue, the header that those lines span, its paragraphs, and each run of its first paragraphs."""
-
-    def is_between_cues(_: Column, i: Column) -> Column:
-        reach = F.least(i + 1, F.lit(HEADER_GAP_LINES))
-        above, below = F.slice(cued, i + 2 - reach, reach), F.slice(cued, i + 1, HEADER_GAP_LINES)
-        return F.array_contains(above, True) & F.array_contains(below, True)
-
-    def blank_if_far(line: Column, i: Column) -> Column:
-        return F.when(is_between_cues(line, i) | F.get(cued, i - 1) | F.get(cued, i + 1), line).otherwise("")
-
-    def passages(paragraphs: Column) -> Column:
-        first = F.slice(paragraphs, 1, OPENING_PARAGRAPHS)
-        runs = F.transform(first, lambda _, i: F.array_join(F.slice(paragraphs, 1, i + 1), "\n"))
-        header = F.array_join(F.filter(lines, is_between_cues), "\n")
-        found = F.array_distinct(F.concat(F.filter(lines, lambda _, i: cued[i]), F.array(header), paragraphs, runs))
-        return bind(F.array_join(first, "\n"), lambda text: F.transform(found, lambda p: _marked(p, text.contains(p))))
-
-    blocks = F.split(F.array_join(F.transform(lines, blank_if_far), "\n"), _PARAGRAPH_BREAK)
-    return bind(F.filter(blocks, lambda block: block.rlike(r"\p{L}")), passages)
-
-
-def _passages(is_license_file: Column, cues: Sequence[str]) -> Column:
-    """What is compared, as ``passage`` and ``is_opening``: the parts of a text's header, and a licence file whole."""
-
-    def has_cue(text: Column) -> Column:
-        return reduce(operator.or_, map(text.contains, cues))
-
-    def of_lines(lines: Column) -> Column:
-        return bind(F.transform(lines, has_cue), partial(_header_passages, lines))
+def _first_grants(files: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
+    """Each file's best match among those that begin before any has ended, and the sentence that it begins with."""
+    passages = files.select(*_FILE, F.inline("passages")).withColumn("passage_id", F.unhex(F.md5("passage")))
+    distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
+    matches = staged(match_passages(distinct, templates, min_cosine).where("NOT differs").drop("differs"))
+    matched = salted_join(passages.drop("passage"), matches, "passage_id").drop("passage_id")
+    # One row is left for each run of sentences, so the window is bounded even if many rows share an id and a path.
+    runs = _best(matched, [*_FILE, "first", "last"])
+    first_end = F.min(F.when(F.col("license") != LAST_RESORT, F.col("last"))).over(Window.partitionBy(*_FILE))
+    rivals = runs.withColumn("first_end", first_end).where("first_end IS NULL OR first <= first_end")
+    return _best(rivals.select(*_FILE, "license", "score", "first"), _FILE)
 
-    def search(text: Column) -> Column:
-        return F.when(has_cue(text), bind(F.split(text, "\n"), of_lines)).otherwise(F.array())
 
-    whole = F.when(is_license_file & F.col("text").isNotNull(), _marked(F.col("text"), F.lit(True)))
-    return F.array_compact(F.array_append(bind(F.lower("text"), search), whole))
+def _stated(files: DataFrame, is_license_file: Column, templates: Templates, min_cosine: float) -> DataFrame:
+    """The ``license`` and ``score`` of the files that state one. The earliest claim wins; a restriction is before all."""
+    never = F.lit(2**31 - 1)
+    grants = _first_grants(files, templates, min_cosine)
+    grants = grants.withColumn("first", F.when(F.col("license") != LAST_RESORT, F.col("first")).otherwise(never))
+    doubt = F.coalesce(F.when(F.col("is_restricted"), -1), "first_statement", F.when(is_license_file, never))
+    unknown = files.select(*_FILE, F.lit(UNKNOWN).alias("license"), F.lit(0.0).alias("score"), doubt.alias("first"))
+    return _best(grants.unionByName(unknown.dropna(subset="first")), _FILE, F.col("first")).drop("first")
 
 
 def _directories(path: Column) -> Column:
@@ -137,39 +134,35 @@ def _directories(path: Column) -> Column:
 
 
 def scan_licenses(
-    files: DataFrame,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    min_cosine: float = 0.7,
-    cues: Sequence[str] = CUES,
+    files: DataFrame, templates: Templates = TEMPLATES, min_cosine: float = 0.7, cues: Sequence[str] = CUES
 ) -> DataFrame:
     """Tell the licence of files that have a ``doc_id``, a ``path`` with slashes, and a ``text``.
 
     Returns ``doc_id``, ``path``, ``license``, the cosine as ``score``, the ``license_path`` of the file that states
     the licence, and its ``origin``: 'header', 'license_file', 'inherited', or 'none' with the three others null.
-    A header may stand anywhere in a text, however long, and goes before anything inherited. The licence that it
-    opens with goes before those that it only mentions or bundles further down. A licence file that matches no
-    template is ``NOASSERTION``, and still hides the directories above it. Ties go by the alphabet.
+    A header may stand anywhere in a text, however long, and goes before anything inherited. The first licence of a
+    text goes before those that it only mentions or bundles further down. Ties go by the alphabet.
+
+    A file is ``NOASSERTION`` with score 0 if the first licence that it states matches no template in name and version,
+    if it has an unknown SPDX tag, if it denies a licence or calls itself proprietary, or if it is a licence file that
+    matches nothing. It then inherits nothing, and as a licence file it hides the directories above it.
 
     A null or empty text states nothing, and a null path inherits nothing. Rows with the same id and path, null or
     not, are one file. Other columns are ignored, and an empty table gives no rows.
     """
-    file, is_license_file = ["doc_id", "path"], F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    files = staged(files.select(*file, _passages(is_license_file, cues).alias("passages")))
-    passages = files.select(*file, F.inline("passages")).withColumn("passage_id", F.unhex(F.md5("passage")))
-    distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
-    matches = staged(match_passages(distinct, templates, min_cosine).drop("wording"))
-    matched = salted_join(passages.drop("passage"), matches, "passage_id").drop("passage_id")
-    unread = files.where(is_license_file).select(*file, F.lit(UNKNOWN).alias("license"), F.lit(0.0).alias("score"))
-    stated = _best(unread.unionByName(matched, allowMissingColumns=True), file, then_by=[~F.col("is_opening")])
-    stated = staged(stated.drop("is_opening")).withColumn("license_path", F.col("path"))
+    is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    found = license_passages(F.col("text"), is_license_file, templates, cues)
+    files = staged(files.select(*_FILE, found.alias("found"))).select(*_FILE, "found.*")
+    stated = staged(_stated(files, is_license_file, templates, min_cosine)).withColumn("license_path", F.col("path"))
 
     directory = F.element_at(_directories(F.col("path")), -1).alias("directory")
     licensed = _best(stated.where(is_license_file).select(directory, "license", "score", "license_path"), ["directory"])
-    ancestors = files.select(*file, F.posexplode(F.reverse(_directories(F.col("path")))).alias("distance", "directory"))
+    upwards = F.posexplode(F.reverse(_directories(F.col("path"))))
+    ancestors = files.select(*_FILE, upwards.alias("distance", "directory"))
     inherited = salted_join(ancestors, licensed, "directory").drop("directory").withColumn("origin", F.lit("inherited"))
     own = stated.withColumns(
         {"distance": F.lit(-1), "origin": F.when(is_license_file, "license_file").otherwise("header")}
     )
-    nothing = files.select(*file, F.lit("none").alias("origin"))
+    nothing = files.select(*_FILE, F.lit("none").alias("origin"))
     claims = own.unionByName(inherited).unionByName(nothing, allowMissingColumns=True)
-    return _best(claims, file, first_by=[F.col("distance").isNull(), F.col("distance")]).drop("distance")
+    return _best(claims, _FILE, F.col("distance").isNull(), F.col("distance")).drop("distance")

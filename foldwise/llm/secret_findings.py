@@ -12,19 +12,24 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.secret_scan import DICTIONARY
+from foldwise.llm.secret_patterns import DICTIONARY, MESSAGE_WORDS
 
 _HEX = digits + "abcdef"
 _ALPHANUMERIC = ascii_letters + digits
+_SIGNS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
 _SHORT_WORDS = tuple(word for word in DICTIONARY if len(word) <= 4)
 
 _KEY_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "access_token", "auth", "secret_access_key")
 _LOOKUP_NAMES = ("key", "sort_keys", "keyword", "tokens", "token_type", "tokenizer", "author", "passed", "cache_key")
-_PASSWORD_NAMES = ("password", "passwd", "db_password", "pwd")
+_PASSWORD_NAMES = ("password", "passwd", "db_password", "pwd", "passphrase")
 _PLAIN_NAMES = ("commit", "sha256", "md5", "checksum", "request_id", "uuid", "etag", "revision", "image", "value")
-_ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", '="', " = ")
+_QUOTINGS = ('%s = "', '"%s": "', "%s = '", '%s="', '%s: "', '%s := "', "'%s' => '", "<%s>", '--%s "', '%s = b"')
+_BARE_SETTINGS = ("%s=", "%s: ", "%s = ")
+_SETTINGS = (*_QUOTINGS, *_BARE_SETTINGS, *_BARE_SETTINGS, "--%s ")
+_LOGINS = ("postgres://admin:", "redis://:", "curl -u admin:", "mysql -u root -p", "identified by '", "my password is ")
+_TEMPLATES = ("${%s}", "{{ %s }}", "$(%s)", "<%s>", "%%(%s)s", "{%s}", "#{%s}", "%s:{}", "%s=%%s")
 _PROSE = ("", "see the notes on ", "and so it was ", "\n", "der die und ", "de la le ", "export ", "    ", "for this. ")
-_AFTER = ("", "\n", '" and then', '"\n', "';\n", " of the ", '",', ". It is ", '"!! ', " | ")
+_AFTER = ("", "\n", '" and then', '"\n', "';\n", " of the ", '",', ". It is ", '"!! ', " | ", "</", "@")
 _AFTER_CODE = ("(", "()", "(x)", "\n", ",\n", ", ", ")", ");", " if ", " = ")
 _PATHS = ("", "web", "crawl/17", "src/client.py", "config/prod.yml", ".env", "docs/setup.md", "tests/test_api.py")
 _SAMPLE_PATHS = ("docs/setup.md", "tests/test_api.py", "examples/demo.js", "spec/fixtures/user.json")
@@ -47,11 +52,11 @@ def _run_of(symbols: Sequence[str], least: int, most: int, between: str = "") ->
     return F.array_join(F.transform(places, lambda place: choices[_draw("symbol", len(symbols), place)]), between)
 
 
-def _assigned(names: Sequence[str], assignments: Sequence[str] = _ASSIGNMENTS) -> Column:
-    return F.concat(_one_of("name", names), _one_of("assignment", assignments))
+def _assigned(names: Sequence[str], forms: Sequence[str] = _SETTINGS) -> Column:
+    return F.printf(_one_of("assignment", forms), _one_of("name", names))
 
 
-def _identifier(separators: Sequence[str]) -> Column:
+def _identifier(separators: Sequence[str], least_words: int = 1) -> Column:
     """A name as programs have them: a few known or merely pronounceable words, now and then with a number."""
     known, sounds = (F.split(F.lit(" ".join(words)), " ") for words in (DICTIONARY, _SOUNDS))
 
@@ -60,11 +65,11 @@ def _identifier(separators: Sequence[str]) -> Column:
         stem = _one_of("stem", [known[_draw("word", len(DICTIONARY), place)], coined, coined], place)
         return F.concat(stem, _one_of("suffix", ["2", "64", " 0", " to", " id", " x", *[""] * 24], place))
 
-    phrase = F.array_join(F.transform(F.sequence(F.lit(0), _draw("words", 4)), word), " ")
+    phrase = F.array_join(F.transform(F.sequence(F.lit(1), least_words + _draw("words", 4)), word), " ")
     return F.replace(_one_of("capitals", [phrase, phrase, F.initcap(phrase)]), F.lit(" "), _one_of("joint", separators))
 
 
-def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, n_findings: int = 9000) -> DataFrame:
     """Made-up findings with ``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``."""
     digest = _one_of("digest", [_run_of(_HEX, size, size) for size in (32, 40, 64)])
     uuid = F.regexp_replace(_run_of(_HEX, 32, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
@@ -86,13 +91,19 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     versioned = F.concat(words, F.lit("-"), _run_of(digits, 1, 8))
     bare, paths, sample_paths = F.lit(""), _one_of("path", _PATHS), _one_of("path", _SAMPLE_PATHS)
     keys = _one_of("keys", [_assigned(_KEY_NAMES)] * 3 + ["Authorization: Bearer ", "my secret key is "])
-    passwords = _one_of("passwords", [_assigned(_PASSWORD_NAMES)] * 3 + ["postgres://admin:"])
+    passwords = _one_of("passwords", [_assigned(_PASSWORD_NAMES)] * 3 + [_one_of("login", _LOGINS)])
     sample_keys = F.concat(_one_of("sample", ["fake_", "dummy_", "example_"]), _assigned(_KEY_NAMES))
-    lookups = _LOOKUP_NAMES + _KEY_NAMES
+    lookups, named = _LOOKUP_NAMES + _KEY_NAMES, _KEY_NAMES + _PASSWORD_NAMES
     forms = ("%s", "%s", "%s", "_%s", "self.%s", "%s[0]", "%s[", "[%s]", "{%s}", "%s}", "%s:", "List[%s]", "$%s")
     expression = F.printf(_one_of("form", forms), _identifier(("_", "_", ".", "")))
-    in_code = _assigned(lookups + _PASSWORD_NAMES, (" = ", "=", ": "))
-    quotes = [assignment for assignment in _ASSIGNMENTS if assignment[-1] in "'\""]
+    call = F.concat(_identifier(("_", ".")), F.lit("("), _run_of(DICTIONARY, 1, 1))
+    in_code = _assigned(lookups + _PASSWORD_NAMES, (*_BARE_SETTINGS, *_BARE_SETTINGS, "--%s "))
+    quoted_passwords, signing_keys = _assigned(_PASSWORD_NAMES, _QUOTINGS), _assigned(("secret", "secret_key", "api_key"))
+    generated = _run_of(_ALPHANUMERIC * 2 + _SIGNS, 8, 32)
+    passphrase = F.concat(_identifier((" ", " ", "-"), 3), _one_of("tail", ["", "", "!", _run_of(digits, 1, 4)]))
+    sentence = _run_of(MESSAGE_WORDS * 5 + DICTIONARY, 2, 9, " ")
+    message = F.concat(_one_of("capitals", [sentence, F.initcap(sentence)]), _one_of("stop", ("", "", ".", ":", "?", "!")))
+    markup = F.concat(_run_of(_SIGNS, 1, 3), _run_of(DICTIONARY + _SOUNDS, 0, 2), _run_of(_SIGNS[::-1], 1, 4))
     kinds = [
         (True, opaque, keys, paths),
         (True, digest, keys, paths),
@@ -101,14 +112,21 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
         (True, _one_of("kind of key", [access_key, key_block]), _one_of("where", [keys, bare]), paths),
         (True, password, passwords, paths),
         (True, memorable, passwords, paths),
-        (True, coined, _one_of("where", [_assigned(_PASSWORD_NAMES, quotes)] * 2 + ["mysql://app:"]), paths),
+        (True, coined, _one_of("where", [quoted_passwords, quoted_passwords, "mysql://app:"]), paths),
+        (True, generated, _one_of("where", [passwords, passwords, signing_keys]), paths),
+        (True, F.concat(memorable, _run_of(_SIGNS, 1, 1), _run_of(_ALPHANUMERIC, 0, 8)), passwords, paths),
+        (True, passphrase, quoted_passwords, paths),
         (False, opaque, _one_of("where", [_assigned(_PLAIN_NAMES), "commit ", "base64,"]), paths),
         (False, _one_of("plain", [digest, uuid, versioned]), bare, paths),
         (False, _one_of("number", [_run_of(digits, 16, 24), F.concat(_run_of(_SYLLABLES, 6, 12), "id")]), bare, paths),
         (False, placeholder, _one_of("where", [keys, passwords]), paths),
         (False, opaque, sample_keys, sample_paths),
-        (False, _identifier(("_", "-", ".", "/")), _assigned(lookups, quotes), paths),
-        (False, expression, in_code, paths),
+        (False, _identifier(("_", "-", ".", "/", "")), _assigned(lookups, _QUOTINGS), paths),
+        (False, _one_of("other", [passphrase, markup, memorable]), _assigned(_LOOKUP_NAMES, _QUOTINGS), paths),
+        (False, _one_of("other", [message, message, markup]), _assigned(lookups, _QUOTINGS), paths),
+        (False, message, quoted_passwords, paths),
+        (False, F.printf(_one_of("form", _TEMPLATES), _identifier(("_", ".", " "))), _assigned(named), paths),
+        (False, _one_of("other", [expression, expression, expression, call]), in_code, paths),
         (False, expression, in_code, paths, _one_of("after", _AFTER_CODE)),
     ]
     names = ("is_secret", "candidate", "before", "path", "after")

@@ -11,92 +11,37 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.frames import bind, spare_name, staged
+from foldwise.llm.secret_patterns import CANDIDATE, COVERAGES, RATES, SIGNS
 
 MASK = "[SECRET]"
 NEIGHBOURHOOD = 48
 
-# Words of which identifiers, paths and placeholders are commonly made.
-DICTIONARY = tuple(
-    """
-    access account admin api app application auth base bearer build cache change class client code config connection
-    content context create current data database default demo dev document dummy email empty enter env environ error
-    example fake false field file form from function get handler header here hidden home host index input insert item
-    key lib list load local login main manager message model module name new none not null number object option page
-    param pass password path placeholder private process project public read redacted release replace request required
-    resource response result sample secret self server service session set settings source src store string system test
-    text the this todo token true type undefined update user util value version with your
-    """.split()
-)
-
-_SECRET_WORD = r"(?:pass|pwd|secret|token|key|auth|credential|bearer)"
-_PLAIN_WORD = r"(?<![a-z])(?:commit|sha\d*|md5|hash|checksum|digest|etag|uuid|id|revision|base64)(?![a-z])"
-_SAMPLE_WORD = r"(?<![a-z])(?:example|sample|dummy|fake|placeholder)(?![a-z])"
-# What the names in a program are made of: words in any case, and the signs that join or enclose them.
-_WORD_SHAPE = r"[A-Z]?[a-z]{3,}|[A-Z]{3,}|[_./\[\]{}-]"
-# How the tokens of well-known issuers begin.
-_ISSUER = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|eyJ|-----BEGIN)"
-
-_CANDIDATE = "|".join(
-    [
-        # A private key: the whole block, or what looks like its body if the end is missing.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----"
-        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)",
-        # The password of a URL.
-        r"(?<=:)(?<=://[\w.%-]{1,40}:)[^\s/:@]{4,}+(?=@)",
-        # Whatever is assigned to a name that speaks of a secret.
-        r"""(?<=[:="' ])(?<=[:=] {0,3}["']?)"""
-        rf"""(?<=(?i:{_SECRET_WORD})\w{{0,12}}["']? {{0,3}}[:=] {{0,3}}["']?)[^\s"'`,;&()<>=]{{6,}}+={{0,2}}""",
-        # A long run of token characters that has a digit or a known beginning.
-        rf"(?=[\w+/-]{{16}})(?={_ISSUER}|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{{16,}}+)*+={{0,2}}",
-    ]
-)
-CANDIDATE = rf"(?<![\w+/-])(?:{_CANDIDATE})"
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest, as SQL for the share of its trees that call the feature struct ``x`` a secret."""
+    """A trained forest: MLlib's ``model``, and SQL for the share of its trees that call the features ``x`` a secret."""
 
+    model: RandomForestClassificationModel
     sql: str
 
 
 def features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
-    """What the forest knows of a candidate, as a struct of numbers."""
-    length, lower = F.length(candidate), F.lower(candidate)
-    before = F.lower(F.right(F.coalesce(before, F.lit("")), F.lit(NEIGHBOURHOOD)))
-    after = F.lower(F.left(F.coalesce(after, F.lit("")), F.lit(NEIGHBOURHOOD)))
-    path = F.lower(F.coalesce(path, F.lit("")))
-    words = f"(?:{'|'.join(sorted(DICTIONARY, key=len, reverse=True))})[_./-]?"
-
-    def rate(pattern: str) -> Column:
-        return F.regexp_count(candidate, F.lit(pattern)) / length
-
+    """What the forest knows of a candidate, as a struct of numbers. Runs of blanks before it count as one."""
+    squeezed = F.regexp_replace(F.right(before, F.lit(8 * NEIGHBOURHOOD)), r"[ \t]+", " ")
+    around = {"before": F.right(squeezed, F.lit(NEIGHBOURHOOD)), "after": F.left(after, F.lit(NEIGHBOURHOOD))}
+    texts = {name: F.lower(F.coalesce(text, F.lit(""))) for name, text in {**around, "path": path}.items()}
+    texts["candidate"], length = candidate, F.length(candidate)
     values = {
         "length": length,
-        "class_changes": rate(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|\d(?=\D)"),
-        "letter_digit_changes": rate(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
-        "repeats": rate(r"(.)(?=\1)"),
-        "digits": rate(r"\d"),
-        "separators": rate(r"[_./\[-](?=[A-Za-z_]{2})"),
-        "word_shaped": 1 - F.length(F.regexp_replace(candidate, _WORD_SHAPE, "")) / length,
-        "ends_like_a_password": candidate.rlike(r"[!#%*@]|[A-Za-z]\d{2,}\z"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(lower, words, "")) / length,
-        "known_issuer": candidate.rlike(f"(?i)^{_ISSUER}"),
-        "sample_path": path.rlike(r"(^|/)(tests?|specs?|docs?|examples?|fixtures?|samples?)(/|$)"),
-        "settings_path": path.rlike(r"conf|settings|credentials|\.(env|ini|ya?ml|properties)$"),
-        "after_secret_word": before.rlike(rf"{_SECRET_WORD}\w{{0,12}}(?: is)?\W{{1,8}}\z|://[\w.%-]+:\z"),
-        "after_password_word": before.rlike(r"(?:pass(?:word|wd|phrase)?|pwd)(?: is)?\W{1,8}\z|://[\w.%-]+:\z"),
-        "after_plain_word": before.rlike(rf"{_PLAIN_WORD}\W{{1,8}}\z"),
-        "near_sample_word": before.rlike(rf"{_SAMPLE_WORD}\W?\w*\W*\z") | after.rlike(rf"^\W*{_SAMPLE_WORD}"),
-        "assigned": before.rlike(r"""[:=] *["']?\z"""),
-        "quoted": before.rlike(r"""["']\z"""),
-        "called_or_indexed": after.startswith("(") | candidate.rlike(r"^[\w.]*\["),
+        **{name: F.regexp_count(candidate, F.lit(pattern)) / length for name, pattern in RATES.items()},
+        **{name: 1 - F.length(F.regexp_replace(candidate, part, "")) / length for name, part in COVERAGES.items()},
+        **{name: texts[where].rlike(pattern) for name, (where, pattern) in SIGNS.items()},
     }
     return F.struct(*(value.cast("double").alias(name) for name, value in values.items()))
 
@@ -114,7 +59,7 @@ def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
 def train_forest(
     findings: DataFrame,
     n_trees: int = 25,
-    max_depth: int = 8,
+    max_depth: int = 10,
     feature_share: float = 0.5,
     max_findings: int = 100_000,
     seed: int = 1,
@@ -136,9 +81,9 @@ def train_forest(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy=str(float(feature_share)), seed=seed
     )
     # MLlib draws its bootstrap samples by partition. With one, every cluster grows the same trees.
-    trees = learner.fit(vectors.coalesce(1)).trees
-    votes = " + ".join(_tree_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in trees)
-    return Forest(f"({votes}) / {n_trees}")
+    model = learner.fit(vectors.coalesce(1))
+    votes = " + ".join(_tree_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in model.trees)
+    return Forest(model, f"({votes}) / {n_trees}")
 
 
 def _running_sums(values: Column) -> Column:
@@ -159,6 +104,8 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = None, min_s
     text, the forest's ``score``, and ``is_secret``. A score right at ``min_score`` is a secret. The candidates
     themselves are never returned.
 
+    A quoted value is one candidate up to its closing quote, whatever it holds. One without quotes ends at white space.
+
     Texts of any length are scanned whole. Null and empty ones stay as they are and have no findings, and a null
     path is an empty one. Rows are scanned each on its own, so repeats get equal results and an empty table stays so.
     """
@@ -172,9 +119,13 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = None, min_s
         described = F.transform(values, in_context)
         return F.struct(values.alias("values"), gaps.alias("gaps"), described.alias("features"))
 
-    def take_apart(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
-        return bind(gaps, lambda between: describe(values, between))
+    def take_apart(leads: Column) -> Column:
+        """What leads up to a value counts as part of the gap before it."""
+        matches = F.when(F.size(leads) > 0, F.regexp_extract_all(text, F.lit(CANDIDATE), 0)).otherwise(leads)
+        unmatched = F.when(F.size(leads) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+        values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+        gaps = F.zip_with(unmatched, leads, lambda gap, lead: F.concat_ws("", gap, lead))
+        return bind(F.array(values, gaps), lambda both: describe(both[0], both[1]))
 
     values, gaps = F.col(parts)["values"], F.col(parts)["gaps"]
     ends = _running_sums(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
@@ -189,9 +140,9 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str | None = None, min_s
         shown = F.when(F.get(found, i)["is_secret"], MASK).otherwise(F.get(values, i))
         return F.concat_ws("", gap, shown)
 
-    candidates = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0)
+    leads = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 1)
     findings = F.transform(F.arrays_zip(values.alias("value"), ends.alias("end"), scores.alias("score")), finding)
     n_secrets = F.size(F.filter(found, lambda one: one["is_secret"]))
     masked = F.when(n_secrets > 0, F.array_join(F.transform(gaps, rejoined), "")).otherwise(text)
-    scanned = docs.withColumn(parts, bind(candidates, take_apart)).withColumn(found, findings)
+    scanned = docs.withColumn(parts, bind(leads, take_apart)).withColumn(found, findings)
     return scanned.withColumns({"text": masked, "n_secrets": n_secrets, "findings": F.col(found)}).drop(parts, found)

@@ -46,7 +46,7 @@ class SpanRule:
 
     It needs ``sentences`` sentences and ``min_words`` words, so stock phrases stay. With ``long_words`` words any
     number of sentences will do. A verbatim passage of ``passage_words`` words is always caught, however it is
-    punctuated and wherever in a sentence it begins and ends.
+    punctuated and wherever in a sentence it begins and ends. Set it to 0 to have only whole sentences cut.
     """
 
     sentences: int = 3
@@ -55,8 +55,8 @@ class SpanRule:
     passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words, self.passage_words) < 1:
-            raise ValueError("sentences, min_words, long_words and passage_words must be positive")
+        if min(self.sentences, self.min_words, self.long_words, self.passage_words + 1) < 1:
+            raise ValueError("sentences, min_words and long_words must be positive, and passage_words not negative")
 
     def spans(self, n_words: np.ndarray) -> Runs:
         """The first sentence and the end of the shortest such run from, and up to, each sentence.
@@ -137,6 +137,8 @@ class _Words:
         firsts, ends = (self.by_sentence[sentences] for sentences in rule.spans(np.diff(self.by_sentence)))
         in_one_text = self.text_of(firsts) == self.text_of(ends - 1)
         firsts, ends = firsts[in_one_text], ends[in_one_text]
+        if not rule.passage_words:
+            return firsts, ends
         # Words on both sides of a seam between texts are no passage, so seams are given as empty runs.
         more_firsts, more_ends = rule.stand_ins(self.draws(), *(np.append(at, self.by_text) for at in (firsts, ends)))
         return np.append(firsts, more_firsts), np.append(ends, more_ends)

@@ -1,8 +1,10 @@
 """P-stable hashing against all cosines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from foldwise.arrays import to_lists
 from foldwise.llm import embedding_dedup
 from foldwise.llm.embedding_dedup import StableHashing, embedding_groups
 from tests.helpers import INF, NAN, tuples
@@ -28,6 +30,19 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(threshold):
     assert (hashing.keys(vectors) == hashing.keys(turned(vectors, threshold))).any(axis=1).mean() > 0.997
 
 
+@pytest.mark.parametrize("n_rows", [1000, 10**7])
+def test_keys_and_signatures_together_miss_no_more_than_promised(n_rows):
+    hashing, vectors = StableHashing.for_rows(n_rows), units(RANDOM.normal(size=(20_000, 64)))
+    partners, screen = turned(vectors, 0.93), hashing.screen
+
+    def passes(others):
+        differing = (screen.signatures(vectors) ^ screen.signatures(others)).view(np.uint64)
+        return np.bitwise_count(differing).sum(axis=1) <= screen.max_differences
+
+    assert ((hashing.keys(vectors) == hashing.keys(partners)).any(axis=1) & passes(partners)).mean() > 0.997
+    assert not passes(np.roll(vectors, 1, axis=0)).any()
+
+
 def test_unrelated_pairs_seldom_meet_and_keys_do_not_depend_on_the_batch():
     vectors = units(RANDOM.normal(size=(5000, 64)))
     keys = StableHashing().keys(vectors)
@@ -54,13 +69,31 @@ def test_links_and_groups_match_brute_force(spark):
     assert tuples(found) == [(row, linked[row].sum(), groups[row], groups[row] == row) for row in range(len(vectors))]
 
 
-def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    compared, lay_out = spark.sparkContext.accumulator(0), embedding_dedup.compare_in_tiles
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the copies of vectors that reach the exact comparison."""
+    copies, lay_out = spark.sparkContext.accumulator(0), embedding_dedup.compare_in_tiles
 
     def counting(members, compare, *rest):
-        return lay_out(members, lambda tiles: (compared.add(len(tiles)), compare(tiles))[1], *rest)
+        return lay_out(members, lambda tiles: (copies.add(len(tiles)), compare(tiles))[1], *rest)
 
     monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    return copies
+
+
+@pytest.mark.parametrize("n_rows", [10_000, 160_000])
+def test_only_vectors_with_a_partner_are_fetched_however_large_the_label(spark, compared, n_rows):
+    vectors, n_pairs = units(RANDOM.normal(size=(n_rows, 64))), n_rows // 20
+    vectors[n_pairs : 2 * n_pairs] = turned(vectors[:n_pairs], 0.9301)
+    table = spark.createDataFrame(pa.table({"vec_id": range(n_rows), "embedding": to_lists(vectors.astype(np.float32))}))
+    found = embedding_groups(table, StableHashing.for_rows(n_rows)).where("n_links > 0")
+    linked = tuples(found, "vec_id", "n_links", "component_id")
+    assert set(linked) <= {(row, 1, row % n_pairs) for row in range(2 * n_pairs)}
+    assert len(linked) > 0.995 * 2 * n_pairs
+    assert compared.value < 1.1 * 2 * n_pairs
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, compared):
     loose = units(RANDOM.normal(size=(200, 64)))
     crowd = turned(np.tile(loose[0], (1000, 1)), 0.995)
     found = tuples(embedding_groups(embeddings(spark, np.vstack([crowd, loose[1:]])), block_rows=20))

@@ -1,6 +1,10 @@
 """Cross-parsing: the automaton against substring search, and held-out accuracy."""
 
+import math
+import random
+import re
 import zlib
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -10,10 +14,11 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import jobs, language
 from foldwise.llm.batches import flat_bytes
+from foldwise.llm.cross_parsing import WINDOW, count_phrases, suffix_automaton, windows
 from foldwise.llm.language import fit_languages, identify_languages, keep_known_languages
 from foldwise.llm.tables import read_documents
 from tests.helpers import plan_of, tuples
-from tests.llm.helpers import documents, prose, with_clashing_columns
+from tests.llm.helpers import FOREIGN_TEXTS, documents, prose, with_clashing_columns
 
 SYLLABLES = {"aa": ("ka", "lo", "mi", "ten"), "bb": ("zu", "ber", "ö", "kal"), "cc": ("да", "ли", "ст", "ов")}
 
@@ -40,9 +45,9 @@ def greedy_phrases(sample, text):
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=60), st.integers(1, 20))
 def test_the_automaton_finds_the_longest_matches(sample, text, repeats):
     text *= repeats
-    matrix, _ = language.windows(*flat_bytes(pa.array([text])))
-    expected = [greedy_phrases(sample, text[at : at + language.WINDOW]) for at in range(0, len(text), language.WINDOW)]
-    assert language.count_phrases(language.suffix_automaton(sample.encode()), matrix).tolist() == expected
+    matrix, _ = windows(*flat_bytes(pa.array([text])))
+    expected = [greedy_phrases(sample, text[at : at + WINDOW]) for at in range(0, len(text), WINDOW)]
+    assert count_phrases(suffix_automaton(sample.encode()), matrix).tolist() == expected
 
 
 def test_held_out_documents_are_recognised_without_their_labels(spark, small_dir, tmp_path):
@@ -59,11 +64,54 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, small_dir
     assert tuples(jobs.document_languages(spark, str(tmp_path))) == tuples(result)
 
 
-def test_samples_are_bounded_and_need_letters(spark, model, monkeypatch):
+def test_samples_are_bounded_and_need_letters(spark, model):
     assert tuples(model, "lang", "n_bytes") == [(name, 2000) for name in SYLLABLES]
-    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 1000)
-    with pytest.raises(ValueError, match="too many languages"):
-        fit_languages(documents(spark, ["text"]))
+    with pytest.raises(ValueError, match="sample_bytes"):
+        fit_languages(documents(spark, ["text"]), language.MAX_SAMPLE_BYTES + 1)
+
+
+@pytest.mark.parametrize("group_bytes", [1, language.GROUP_BYTES])
+def test_whole_predictions_match_substring_search_in_one_group_or_many(spark, model, monkeypatch, group_bytes):
+    monkeypatch.setattr(language, "GROUP_BYTES", group_bytes)
+    draw, samples = random.Random(0), dict(tuples(model, "lang", "sample"))
+    mixtures = [draw.sample(sum(SYLLABLES.values(), ("X", "7")), 4) for _ in range(60)]
+    texts = [prose(n, draw.choice([1, 2, 5, 150]), syllables) + "k" for n, syllables in enumerate(mixtures)]
+
+    def predicted(text):
+        data = re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode()).lstrip()
+        pieces = [data[at : at + WINDOW] for at in range(0, len(data), WINDOW)]
+        phrases = {name: sum(greedy_phrases(sample, piece) for piece in pieces) for name, sample in samples.items()}
+        best, cost = min(phrases, key=phrases.get), math.log2(2000) + language.LENGTH_BITS
+        score = 1 / sum(2 ** (cost * (phrases[best] - count)) for count in phrases.values())
+        return best, *map(pytest.approx, (score, len(data) / phrases[best], cost * phrases[best] / len(data)))
+
+    found = identify_languages(documents(spark, [*texts, None]), model)
+    rows = [row[1:] for row in tuples(found, "doc_id", "lang_pred", "score", "phrase_length", "bits_per_byte")]
+    assert rows == [*map(predicted, texts), ("und", 0, 0, 0)]
+
+
+def test_any_number_of_languages_is_learned_and_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language, "GROUP_BYTES", 4 << 20)
+    draw, names = random.Random(0), [f"l{n:03d}" for n in range(176)] * 10
+    syllables = {name: ["".join(draw.choices(ascii_lowercase, k=3)) for _ in range(6)] for name in names}
+    docs = documents(spark, [prose(n, 40, syllables[name]) for n, name in enumerate(names)], langs=names)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(jobs.document_languages(spark, str(tmp_path)), "doc_id", "lang_pred") == list(enumerate(names))
+
+
+def test_copies_and_empty_rows_leave_the_samples_as_they_were(spark, tiny_dir):
+    docs = read_documents(spark, tiny_dir).select("lang", "text")
+    copied = docs.first()
+    filler = F.elt((F.col("id") % 3 + 1).cast("int"), F.lit(""), F.lit(copied.text), F.col("id").cast("string"))
+    swollen = docs.union(spark.range(150_000).select(F.lit(copied.lang), filler))
+    assert tuples(fit_languages(swollen, 8000)) == tuples(fit_languages(docs, 8000))
+
+
+def test_unlearned_languages_go_and_clean_documents_stay(spark, small_dir):
+    docs = read_documents(spark, small_dir)
+    learned = fit_languages(docs)
+    assert keep_known_languages(docs, learned).count() >= 0.99 * docs.count()
+    assert keep_known_languages(documents(spark, FOREIGN_TEXTS), learned).collect() == []
 
 
 def test_a_language_with_one_long_text_fills_its_sample(spark):

@@ -3,15 +3,21 @@
 import math
 import re
 import textwrap
+import time
 from collections import Counter
+from functools import cache
+from pathlib import PurePosixPath
 
 import pytest
+import regex
 
-from foldwise.llm.license_templates import LAST_RESORT, TEMPLATES
-from foldwise.llm.licenses import UNKNOWN, match_passages, scan_licenses
+from foldwise.llm import jobs
+from foldwise.llm.license_passages import NOTICE_WORDS, SENTENCE_BREAK, Patterns
+from foldwise.llm.license_templates import CUES, LAST_RESORT, TEMPLATES
+from foldwise.llm.licenses import LICENSE_FILE, UNKNOWN, match_passages, scan_licenses
 from foldwise.session import small_frame
 from tests.helpers import plan_of, tuples
-from tests.llm.helpers import prose, with_clashing_columns
+from tests.llm.helpers import prose, table_rows, with_clashing_columns
 
 FILES = "doc_id long, path string, text string"
 
@@ -107,6 +113,121 @@ def test_the_nearest_ancestor_wins(spark):
     assert found == sorted((path, *entry[1:]) for path, entry in tree.items())
 
 
+def test_a_file_that_states_other_terms_never_gets_the_licence_above_it(spark):
+    cases = [
+        *((UNKNOWN, f"// SPDX-License-Identifier: {tag}\nint x;") for tag in ("BUSL-1.1", "SSPL-1.0", "Zlib", "MIT-0")),
+        (UNKNOWN, "# SPDX-License-Identifier: MIT AND BUSL-1.1"),
+        ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */\n#include <stdio.h>"),
+        (UNKNOWN, "Proprietary and confidential. No license is granted. Do not redistribute."),
+        (UNKNOWN, "This file is not licensed under the MIT License."),
+        (UNKNOWN, "# This file is not\n# licensed under the MIT License."),
+        (UNKNOWN, "Licensed under the Business Source License 1.1. Parts are licensed under the MIT License."),
+        (UNKNOWN, "All rights reserved. Licensed under the Server Side Public License, version 1."),
+        (UNKNOWN, "Licensed under the Apache License, Version 1.1."),
+        (UNKNOWN, f"{TEMPLATES['MIT'][-1]}\n\nThe Commons Clause applies as well."),
+        (UNKNOWN, "This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 License."),
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("GPL-3.0", f"{prose(0, 400)}This work is licensed under the GNU General Public License, version 3."),
+        ("GPL-3.0", f"{prose(0, 400).replace('.', '')}{TEMPLATES['GPL-3.0'][-1]}"),
+        ("GPL-3.0", "Parser by Jo Doe, distributed under the terms of the GNU General Public License v3 like its kin."),
+        ("MIT", "Use of this code is governed by the license that can be found in the LICENSE file."),
+        ("MIT", "# Copyright 2020 Jo Doe\ndef check_permission(user): pass"),
+    ]
+    rows = [(-1, "LICENSE", TEMPLATES["MIT"][-1]), *((n, f"src/{n}.c", text) for n, (_, text) in enumerate(cases))]
+    found = tuples(scan_licenses(small_frame(spark, rows, FILES)), "doc_id", "license", "origin")[1:]
+    assert [row[1] for row in found] == [name for name, _ in cases]
+    assert [row[2] for row in found] == ["header"] * (len(cases) - 2) + ["inherited"] * 2
+
+
+def test_a_licence_of_several_paragraphs_is_named_however_far_down_it_begins(spark):
+    holders = "".join(f"Copyright {1990 + n} {prose(n, 30)}\n\n" for n in range(40))
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    texts = [holders + re.sub(r"(?<=[.:]) ", "\n\n", TEMPLATES[name][-1]) + "\n\n" + holders for name in names]
+    files = small_frame(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], FILES)
+    assert tuples(scan_licenses(files), "license", "score") == [(name, 1) for name in names]
+
+
+def test_time_grows_only_in_step_with_a_long_list_of_notices(spark):
+    def seconds(n_lines):
+        text = "".join(f"Part {n % 100} is licensed under the ISC License{'.' * (n % 2)}\n" for n in range(n_lines))
+        start = time.monotonic()
+        assert scan_licenses(small_frame(spark, [(0, "NOTICES", text)], FILES)).first().license == "ISC"
+        return time.monotonic() - start
+
+    assert 8 * seconds(5000) > seconds(40_000)
+
+
+def words_of(text):
+    text = re.sub(r"(?:\b|(?<=gpl))v\.? ?(?=\d)", " version ", text.lower().replace("licenc", "licens"))
+    return regex.findall(r"\pL[\pL\d]*|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text))
+
+
+WORDINGS = [(name, text) for name, texts in TEMPLATES.items() for text in (f"SPDX-License-Identifier: {name}", *texts)]
+SPREAD = Counter(term for _, term in {(name, term) for name, text in WORDINGS for term in terms(" ".join(words_of(text)))})
+
+
+@cache
+def dense_vector(text):
+    counts, n_licenses = terms(" ".join(words_of(text))), len(TEMPLATES)
+    weights = {t: (1 + math.log(n)) * (1 + math.log(n_licenses / SPREAD.get(t, n_licenses))) for t, n in counts.items()}
+    return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+
+def key_terms(wording):
+    words = words_of(wording)
+    if len(words) > NOTICE_WORDS:
+        return re.findall(r"version [\d.]+", " ".join(words))[:1]
+    return [*[word for word in words if word[0].isdigit()][:1], min((w for w in words if w[0].isalpha()), key=SPREAD.get)]
+
+
+@cache
+def dense_match(passage):
+    own = dense_vector(passage)
+    cosines = [(sum(x * own.get(t, 0) for t, x in dense_vector(text).items()), name, text) for name, text in WORDINGS]
+    near = sorted((name == LAST_RESORT, -round(cosine, 9), name, text) for cosine, name, text in cosines if cosine >= 0.7)
+    agrees = any(name == near[0][2] and own.keys() >= set(key_terms(text)) for _, _, name, text in near)
+    return near[0][:3] if agrees else None
+
+
+def stated_license(path, text):
+    patterns, is_license_file = Patterns(TEMPLATES), re.search(LICENSE_FILE, path)
+    sentences = [piece for piece in regex.split(SENTENCE_BREAK, text.lower()) if regex.search(r"\pL", piece)]
+    cued = {n: sentence for n, sentence in enumerate(sentences) if any(cue in sentence for cue in CUES)}
+    passages = [(text, 0, len(sentences))] if is_license_file else []
+    for n, sentence in cued.items():
+        grants = [f"licensed under {name}" for name in regex.findall(patterns.granted.replace(r"\z", "$"), sentence)]
+        passages += [(part, n, n) for part in (*sentence.split("\n"), *grants)]
+        passages += [("\n".join(sentences[n : last + 1]), n, last) for last in range(n, min(n + 9, len(sentences)))]
+    matches = [(*found, first, last) for passage, first, last in passages if (found := dense_match(passage))]
+    first_end = min((last for is_reservation, *_, last in matches if not is_reservation), default=math.inf)
+    best = min((match for match in matches if match[3] <= first_end), default=None)
+    statements = [n for n, sentence in cued.items() if regex.search(patterns.statement, sentence)]
+    if "proprietary" in text.lower() or (statements and (not best or best[0] or statements[0] < best[3])):
+        return UNKNOWN, 0
+    return (best[2], pytest.approx(-best[1])) if best else (UNKNOWN, 0) if is_license_file else None
+
+
+def test_the_job_agrees_with_dense_cosines_and_a_walk_up_the_tree(spark, small_dir, tmp_path):
+    files = {f"{row['source']}/{n % 3}/{n % 5}/{n}": row["text"] for n, row in enumerate(table_rows(small_dir, "documents"))}
+    extras = [*(texts[-1] for texts in TEMPLATES.values()), "Ask us.", "Proprietary and confidential."]
+    folders = sorted({str(folder) for path in files for folder in PurePosixPath(path).parents[:-1]})
+    files |= {f"{folder}/LICENSE": text for folder, text in zip(folders[::7], extras)}
+    stated = {path: stated_license(path, text) for path, text in files.items()}
+
+    def expected(path):
+        if stated[path]:
+            return *stated[path], path, "license_file" if path.endswith("LICENSE") else "header"
+        above = [name for folder in PurePosixPath(path).parents if (name := f"{folder}/LICENSE") in files]
+        return (*stated[above[0]], above[0], "inherited") if above else (None, None, None, "none")
+
+    rows = [(n, text, *path.split("/", 1)) for n, (path, text) in enumerate(files.items())]
+    table = small_frame(spark, rows, "doc_id long, text string, source string, path string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(jobs.document_licenses(spark, str(tmp_path)))
+    assert found == [(n, path, *expected(path)) for n, path in enumerate(files)]
+    assert {row[-1] for row in found} == {"header", "license_file", "inherited", "none"}
+
+
 def test_odd_rows(spark):
     late = prose(0, 200_000) + "\nReleased under the MIT License."
     rows = [(None, None, None), (1, None, late), (2, "LICENSE", "ISC License"), *[(3, "a/b", "")] * 2, (4, "", "")]

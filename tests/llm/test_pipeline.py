@@ -1,13 +1,17 @@
 """The pipeline from documents to token ids, stage by stage."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from corpus_pipeline import Settings
+from foldwise.llm.language import fit_languages
 from foldwise.llm.secret_scan import MASK
 from foldwise.llm.tables import read_documents
 from tests.helpers import stored, tuples
-from tests.llm.helpers import documents, table_rows, with_clashing_columns
+from tests.llm.helpers import FOREIGN_TEXTS, documents, table_rows, with_clashing_columns
 
 # This token is made up for the test.
 TOKEN = "3f9a1c7e5b2d8046af13c9e7d5b80264a1f3c5e7"
@@ -18,7 +22,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path,
     long = " ".join(row["text"] for row in table_rows(tiny_dir, "documents") if row["lang"] == "en")
     leaky = f'{long[5000:5600]} token = "{TOKEN}" {long[9000:9300]}'
     planted = {1000: None, 1001: "", 1002: "12 34", 1003: "汉字 " * 50, 1004: long, 1005: long + " the", 1006: leaky}
-    extra = documents(spark, list(planted.values()), list(planted), [None] * 7, [None] * 7)
+    planted |= dict(enumerate(FOREIGN_TEXTS, 1007))
+    extra = documents(spark, list(planted.values()), list(planted), [None] * len(planted), [None] * len(planted))
     read_documents(spark, tiny_dir).union(extra).union(extra).write.parquet(str(tmp_path / "documents.parquet"))
 
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)).collect()
@@ -46,3 +51,73 @@ def test_each_stage_takes_odd_and_empty_tables(spark, tiny_dir, name, stage):
     assert result.toArrow().num_rows > 0
     assert name == "bpe_encoding" or result.columns == corpus_pipeline.COLUMNS
     assert stage(spark, docs.limit(0), tiny_dir).collect() == []
+
+
+def test_what_each_stage_makes_of_odd_rows(spark, tiny_dir, tokenizer):
+    english = [row["text"] for row in table_rows(tiny_dir, "documents") if row["lang"] == "en"]
+    short, leak = " ".join(english)[:500], f' token = "{TOKEN}"'
+    long = " ".join(english * 3)
+    rows = [(None, short), (1, None), (2, ""), (3, short), (3, short), (4, long + leak)]
+    docs = documents(spark, [text for _, text in rows], [n for n, _ in rows], [None, *["en"] * 5], [None] * 6)
+
+    def after(stage, *columns):
+        return tuples(stage(spark, with_clashing_columns(docs), tiny_dir), "doc_id", *(columns or ["text"]))
+
+    assert after(corpus_pipeline.filter_languages) == [rows[0], *rows[3:]]
+    assert after(corpus_pipeline.deduplicate) == [rows[1], rows[3], rows[5]]
+    assert after(corpus_pipeline.mask_secrets) == [*rows[:5], (4, long + leak.replace(TOKEN, MASK))]
+    encoded = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids, True) for n, text in rows]
+    assert after(corpus_pipeline.tokenize, "token_ids", "is_lossless") == encoded
+    mixed = Counter(tuples(corpus_pipeline.mix(spark, docs, tiny_dir, Settings(epochs=20)), "doc_id", "text"))
+    assert mixed.keys() == set(rows) and 80 < mixed.total() < 160
+
+
+def test_the_language_stage_takes_any_number_of_labels(spark, small_dir):
+    docs = read_documents(spark, small_dir).withColumn("lang", F.concat("lang", F.col("doc_id") % 48))
+    assert docs.select("lang").distinct().count() >= 176
+    assert corpus_pipeline.filter_languages(spark, docs, small_dir).count() >= 0.95 * docs.count()
+
+
+def test_an_unlabelled_corpus_needs_a_stored_model(spark, tiny_dir, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    labelled, folder = read_documents(spark, tiny_dir), str(tmp_path)
+    docs = labelled.union(documents(spark, [*FOREIGN_TEXTS, "12"], range(-5, 0))).withColumn("lang", F.expr("string(NULL)"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="language_model"):
+        corpus_pipeline.run(spark, folder)
+    assert corpus_pipeline.filter_languages(spark, docs, folder).where("doc_id < 0").count() == len(FOREIGN_TEXTS)
+    assert "no language" in caplog.text
+
+    fit_languages(labelled).write.parquet(f"{folder}/model")
+    kept = tuples(corpus_pipeline.run(spark, folder, settings=Settings(language_model=f"{folder}/model")), "doc_id")
+    assert min(kept) >= (0,) and len(kept) >= 0.98 * labelled.count()
+
+
+def test_a_stopped_run_redoes_only_what_is_unfinished_or_has_changed(spark, tmp_path, monkeypatch):
+    ran, broken, folder = [], {"source_mixing"}, str(tmp_path)
+
+    def recorded(name):
+        def stage(spark, docs, sf_dir, settings):
+            if name in broken:
+                raise KeyboardInterrupt
+            ran.append(name)
+            return docs.withColumn("text", F.concat("text", F.lit("+")))
+
+        return name, stage
+
+    def stages_run(settings=Settings()):
+        ran.clear()
+        assert {row.text for row in corpus_pipeline.run(spark, folder, folder, settings).collect()} == {"a+++++"}
+        return list(ran)
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(recorded, names)))
+    documents(spark, ["a"]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(KeyboardInterrupt):
+        stages_run()
+    broken.clear()
+    assert stages_run() == names[3:]
+    assert stages_run() == []
+    assert stages_run(Settings(min_secret_score=0.9)) == stages_run() == names[2:]
+    documents(spark, ["a", "a"], [0, 0]).write.parquet(f"{folder}/documents.parquet", "append")
+    assert stages_run() == names

@@ -1,13 +1,20 @@
 """The secret scan. Every credential here is made up for the test."""
 
 import hashlib
+import random
 import re
+import string
+import time
 
 import pytest
+import regex
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from foldwise.llm import jobs
 from foldwise.llm.secret_findings import starter_findings
-from foldwise.llm.secret_scan import MASK, features, scan_secrets, train_forest
+from foldwise.llm.secret_patterns import COVERAGES, FORMS, RATES, SIGNS
+from foldwise.llm.secret_scan import MASK, NEIGHBOURHOOD, features, scan_secrets, train_forest
 from foldwise.session import small_frame
 from tests.helpers import plan_of, tuples
 from tests.llm.helpers import documents, prose, table_rows, with_clashing_columns
@@ -27,7 +34,7 @@ def masked(docs, forest):
 
 
 def test_findings_that_it_never_saw_are_judged_right(spark, forest):
-    unseen = starter_findings(spark, 8000).offset(6000)
+    unseen = starter_findings(spark, 11000).offset(9000)
     described = unseen.select("is_secret", features(*map(F.col, ("candidate", "before", "after", "path"))).alias("x"))
     assert described.selectExpr(f"avg(int(({forest.sql} >= 0.5) = is_secret))").first()[0] > 0.98
 
@@ -61,6 +68,86 @@ def test_secrets_are_masked_and_their_lookalikes_stay(spark, forest):
     assert not re.search("Python|Arrow|Pandas|UDF|Exchange", plan_of(scan_secrets(docs.coalesce(1), forest)))
 
 
+def test_no_character_of_a_password_is_left_in_any_form(spark, forest):
+    quoted = [
+        *('password = "{}"', "DB_PASSWORD='{}'\n", 'password := "{}"', "'password' => '{}',", 'password    = "{}"'),
+        *('password: str = "{}"', 'config["password"] = "{}"', 'password = """{}"""', "const password = `{}`;"),
+        *('{{\\"password\\": \\"{}\\"}}', '<add key="Password" value="{}"/>', 'login --password "{}" --verbose'),
+        *("define('DB_PASSWORD', '{}');", 'client.setPassword("{}");', "CREATE USER jo IDENTIFIED BY '{}';"),
+        *("<password>{}</password>", "<db:Password>\n  {}\n</db:Password>", "<password><![CDATA[{}]]></password>"),
+    ]
+    bare = [
+        *("DB_PASSWORD={}\n", "  password: {}", "login --password {} --verbose", "redis://:{}@host:6379"),
+        *("Server=db;Pwd={};Database=shop", "/login?password={}&next=home", "curl -u jo:{} host", "my password is {}"),
+    ]
+    words = ["Tr0ub4dor&3xK9qLm", "x9;Kq2#mZ8vLp", "aB3(kq9)Zx7mW", "hG7kq2Zx9m", "p@ss,W0rd>77"]
+    cases = [(form, value) for form in quoted + bare for value in words]
+    cases += [(form, "correct horse battery staple") for form in quoted]
+    cases += [('password = "{}"', r"ab\"Cd9\\x7Q"), ("password: '{}'", "it''s4Me2Know"), ("PASSWORD={}", "k9;user=Zx(7)")]
+    docs = documents(spark, [form.format(value) for form, value in cases])
+    assert [(case, text) for case, text in zip(cases, masked(docs, forest)) if text != case[0].format(MASK)] == []
+
+
+def test_generated_passwords_are_masked_whole(spark, forest):
+    draw, symbols = random.Random(0), string.ascii_letters + string.digits + "!#$%&'()*+,-./:;<=>?@[]^_`{|}~"
+    texts = [f'db_password = "{"".join(draw.choices(symbols, k=draw.randint(10, 40)))}"' for _ in range(1000)]
+    assert masked(documents(spark, texts), forest).count(f'db_password = "{MASK}"') >= 995
+
+
+def votes(forest, values):
+    return sum(tree.predict(Vectors.dense(values)) for tree in forest.model.trees) / forest.model.getNumTrees
+
+
+def test_the_sql_forest_votes_like_the_trees_that_it_was_read_from(spark, forest):
+    unseen = starter_findings(spark, 9100).offset(9000)
+    described = unseen.select(features(*map(F.col, ("candidate", "after", "before", "path"))).alias("x"))
+    rows = described.selectExpr("x", f"{forest.sql} AS score").collect()
+    assert len({row.score for row in rows}) > 5
+    assert [row.score for row in rows] == [votes(forest, row.x) for row in rows]
+
+
+def plain_scan(text, path, forest):
+    """One position and one form at a time."""
+
+    def compiled(pattern):
+        return regex.compile(pattern.replace(r"\z", r"\Z"), regex.ASCII)
+
+    forms = [compiled(f"(?:(?<![a-z])|(?![a-z]))(?:{lead})({value})") for lead, value in FORMS.values()]
+    spans = [(0, 0)]
+    while matches := [match for form in forms if (match := form.search(text, spans[-1][1]))]:
+        spans.append(min(matches, key=lambda match: match.start()).span(1))
+    shown, findings = "", []
+    for (earlier, done), (start, end), (later, _) in zip(spans, spans[1:], [*spans[2:], (len(text), 0)]):
+        value, before = text[start:end], re.sub(r"[ \t]+", " ", text[earlier:start])[-NEIGHBOURHOOD:].lower()
+        texts = {"candidate": value, "before": before, "after": text[end:later][:NEIGHBOURHOOD].lower(), "path": path}
+        values = [
+            len(value),
+            *(len(compiled(pattern).findall(value)) / len(value) for pattern in RATES.values()),
+            *(1 - len(compiled(pattern).sub("", value)) / len(value) for pattern in COVERAGES.values()),
+            *(bool(compiled(pattern).search(texts[where])) for where, pattern in SIGNS.values()),
+        ]
+        score = votes(forest, values)
+        findings.append((start, len(value), score, score >= 0.5))
+        shown += text[done:start] + (MASK if score >= 0.5 else value)
+    return shown + text[spans[-1][1] :], sum(finding[3] for finding in findings), findings
+
+
+def test_the_job_agrees_with_a_plain_scanner(spark, tiny_dir, tmp_path, forest):
+    lines = [f"commit {HEX} token={HEX}", "<pwd>x9;Kq2 mZ8</pwd> key = f(x)", 'password: "Enter your password"']
+    texts = [row["text"] for row in table_rows(tiny_dir, "documents")]
+    texts += [f"{line}\n{text} {line}" for line, text in zip(lines, texts)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(doc_id, *plain_scan(text, "web", forest)) for doc_id, text in enumerate(texts)]
+    assert tuples(jobs.masked_secrets(spark, str(tmp_path))) == expected
+
+
+def test_texts_that_only_ever_begin_a_form_take_linear_time(spark, forest):
+    units = ["://a:", "<key ", "<key>", "-", " ", "password ", "mysql ", "a.", "<key><![CDATA[", "PASS", "\n"]
+    start = time.monotonic()
+    assert len(masked(documents(spark, [unit * (40_000 // len(unit)) for unit in units]), forest)) == len(units)
+    assert time.monotonic() - start < 60
+
+
 def test_code_that_merely_speaks_of_keys_and_tokens_stays(spark, forest):
     lines = [
         "key = os.path.normcase(filename)",
@@ -71,6 +158,11 @@ def test_code_that_merely_speaks_of_keys_and_tokens_stays(spark, forest):
         "token_type = 'bare-quoted-string'",
         'zone(key="America/New_York")',
         "tokenizer = WordSplitter(vocabulary)",
+        'password = getpass("Password: ")',
+        '"password": "Please enter your password"',
+        'password: "{{ vault_password }}"',
+        "usage: login --password PASSWORD --key-file path/to/file",
+        "<key>BundleDisplayName</key> <author>Jo Doe</author>",
     ]
     assert masked(documents(spark, lines, sources=["src/main.py"] * len(lines)), forest) == lines
 

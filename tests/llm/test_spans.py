@@ -1,6 +1,7 @@
 """Removal of repeated passages, against a search over every run of sentences."""
 
 import random
+from itertools import accumulate, combinations
 
 import pytest
 from hypothesis import given, settings
@@ -55,6 +56,40 @@ def test_exactly_the_sentences_of_repeated_runs_go(spark, rule):
     assert cleaned(documents(spark, texts).repartition(5), rule) == without_repeats(texts, rule)
 
 
+def plain_cuts(texts, rule):
+    """Word by word: the runs of whole sentences, and a run of words for every passage that holds none."""
+    seen, results, size = set(), [], rule.passage_words // 2 + 1
+    for text in texts:
+        words = text.split()
+        bounds = [0, *accumulate(len(sentence.split()) for sentence in split_sentences(text))]
+        runs = {
+            (first, end)
+            for (i, first), (j, end) in combinations(enumerate(bounds), 2)
+            if end - first >= rule.long_words or (j - i >= rule.sentences and end - first >= rule.min_words)
+        }
+        draws = [(sum(f"{word} ".encode()) * 0x9E3779B1 % 2**32, place) for place, word in enumerate(words)]
+        starts = range(len(words) - rule.passage_words + 1) if rule.passage_words else ()
+        bare = [at for at in starts if not any(at < first and end < at + rule.passage_words for first, end in runs)]
+        runs |= {(first, first + size) for _, first in (min(draws[at : at + rule.passage_words - size + 1]) for at in bare)}
+        covered = set()
+        for first, end in sorted(runs):
+            covered.update(range(first, end) if tuple(words[first:end]) in seen else ())
+            seen.add(tuple(words[first:end]))
+        results.append([word for place, word in enumerate(words) if place not in covered])
+    return results
+
+
+def test_the_default_rule_matches_brute_force_with_and_without_runs_of_words(spark):
+    draw = random.Random(2)
+    sources = [prose(size, 300, sentence_words=size).split() for size in (3, 7, 20, 45, 300)]
+    pieces = [source[first : first + draw.randint(10, 90)] for source in sources for first in range(0, 200, 9)]
+    texts = [" ".join(word for piece in draw.sample(pieces, 2) for word in piece) for _ in range(40)]
+    rules = SpanRule(), SpanRule(passage_words=0)
+    results = [[text.split() for text in cleaned(documents(spark, texts).repartition(3), rule)] for rule in rules]
+    assert results == [plain_cuts(texts, rule) for rule in rules]
+    assert results[0] != results[1] == [text.split() for text in without_repeats(texts, rules[1])]
+
+
 def test_passages_are_cut_whatever_their_punctuation_and_stock_phrases_stay(spark):
     passages = [prose(size, 56, sentence_words=size) for size in (2, 8, 30, 56)]
     stock = "Yes. No. Thank you very much. "
