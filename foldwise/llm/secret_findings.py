@@ -92,7 +92,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 9000) -> DataFrame:
     bare, paths, sample_paths = F.lit(""), _one_of("path", _PATHS), _one_of("path", _SAMPLE_PATHS)
     keys = _one_of("keys", [_assigned(_KEY_NAMES)] * 3 + ["Authorization: Bearer ", "my secret key is "])
     passwords = _one_of("passwords", [_assigned(_PASSWORD_NAMES)] * 3 + [_one_of("login", _LOGINS)])
-    sample_keys = F.concat(_one_of("sample", ["fake_", "dummy_", "example_"]), _assigned(_KEY_NAMES))
+    sample_keys = _assigned([f"{kind}_{name}" for kind in ("fake", "dummy", "example") for name in _KEY_NAMES])
     lookups, named = _LOOKUP_NAMES + _KEY_NAMES, _KEY_NAMES + _PASSWORD_NAMES
     forms = ("%s", "%s", "%s", "_%s", "self.%s", "%s[0]", "%s[", "[%s]", "{%s}", "%s}", "%s:", "List[%s]", "$%s")
     expression = F.printf(_one_of("form", forms), _identifier(("_", "_", ".", "")))

@@ -106,14 +106,17 @@ COVERAGES = {
     "message_coverage": rf"(?<!\S)(?i:{'|'.join(MESSAGE_WORDS)})[.:!?,]?(?: |\z)",
 }
 
-_UP_TO_VALUE = r"""(?:\W{1,3}(?:is|value|string|str|bytes|cdata)| [^<>]*(?=>))?\W{1,8}(?:[bruf]{1,2}["']+)?\z"""
+_UP_TO_VALUE = r"""(?:\W{1,4}(?:is|value|string|str|bytes|cdata)| [^<>]*(?=>))?\W{1,8}(?:[bruf]{1,2}["']+)?\z"""
 _LOGIN = r"""://[\w.%+@-]*:\z|identified by \W\z| (?:-u|--user) \S+:\z| -p ?["']?\z"""
+# What stands for a value that is filled in later: a reference to it, or a plain text with slots.
+_REFERENCE = r"[$#]?\{.*\}|\$\(.*\)|\$[A-Za-z_]+|<.*>|%\w+%|%\(\w+\)s"
+_FORMAT = r"(?:[\w .,:/=?&$-]*+(?:\{[a-z_.]*+\}|%s\b))++[\w .,:/=?&-]*+"
 
 # Features: whether a pattern occurs in the candidate, or in the lower case of its path or of the text around it.
 SIGNS = {
     "ends_like_a_password": ("candidate", r"[!#%*@]|[A-Za-z]\d{2,}\z"),
     "known_issuer": ("candidate", f"(?i)^{_ISSUER}"),
-    "template": ("candidate", r"(?s)^(?:[$#]?\{.*\}|\$\(.*\)|\$[A-Za-z_]+|<.*>|%\w+%|%\(\w+\)s)\z|\{[a-z_.]*\}|%s\b"),
+    "template": ("candidate", rf"(?s)^(?:{_REFERENCE}|{_FORMAT})\z"),
     "indexed": ("candidate", r"^[\w.]*\[|^[a-z_.]{3,}\("),
     "sample_path": ("path", r"(^|/)(tests?|specs?|docs?|examples?|fixtures?|samples?)(/|$)"),
     "settings_path": ("path", r"conf|settings|credentials|\.(env|ini|ya?ml|properties)$"),
@@ -121,7 +124,7 @@ SIGNS = {
     "after_password_word": ("before", rf"{_PASSWORD_WORD}\d?{_UP_TO_VALUE}|{_LOGIN}"),
     "after_key_name": ("before", rf"(?:secret|(?:secret|api|access|private)[_-]?key|_token){_UP_TO_VALUE}"),
     "after_plain_word": ("before", rf"{_PLAIN_WORD}\W{{1,8}}\z"),
-    "after_sample_word": ("before", rf"{_SAMPLE_WORD}\W?\w*\W*\z"),
+    "after_sample_word": ("before", rf"{_SAMPLE_WORD}\W?\w*{_UP_TO_VALUE}"),
     "assigned": ("before", r"""[:=]>? ?["']?\z"""),
     "quoted": ("before", r"""["'`]\z|[\w"]>\s*\z|cdata\[\z"""),
     "before_sample_word": ("after", rf"^\W*{_SAMPLE_WORD}"),
