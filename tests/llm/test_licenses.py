@@ -212,6 +212,7 @@ def test_the_job_agrees_with_dense_cosines_and_a_walk_up_the_tree(spark, small_d
     extras = [*(texts[-1] for texts in TEMPLATES.values()), "Ask us.", "Proprietary and confidential."]
     folders = sorted({str(folder) for path in files for folder in PurePosixPath(path).parents[:-1]})
     files |= {f"{folder}/LICENSE": text for folder, text in zip(folders[::7], extras)}
+    files["unlicensed/0/note"] = prose(0, 40)
     stated = {path: stated_license(path, text) for path, text in files.items()}
 
     def expected(path):

@@ -67,7 +67,8 @@ def plain_cuts(texts, rule):
             for (i, first), (j, end) in combinations(enumerate(bounds), 2)
             if end - first >= rule.long_words or (j - i >= rule.sentences and end - first >= rule.min_words)
         }
-        draws = [(sum(f"{word} ".encode()) * 0x9E3779B1 % 2**32, place) for place, word in enumerate(words)]
+        # Draws are compared as signed numbers of 32 bits.
+        draws = [((sum(f"{word} ".encode()) * 0x9E3779B1 + 2**31) % 2**32, place) for place, word in enumerate(words)]
         starts = range(len(words) - rule.passage_words + 1) if rule.passage_words else ()
         bare = [at for at in starts if not any(at < first and end < at + rule.passage_words for first, end in runs)]
         runs |= {(first, first + size) for _, first in (min(draws[at : at + rule.passage_words - size + 1]) for at in bare)}
