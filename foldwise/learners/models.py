@@ -15,8 +15,8 @@ from foldwise.arrays import to_lists, to_matrix, to_vector
 from foldwise.dataset import DataSet, features_of
 from foldwise.functions.numeric import is_vector
 from foldwise.functions.scores import argmax_class, linear_score, threshold_class
-from foldwise.operators.neighbors import nearest_neighbors
-from foldwise.operators.reshape import stack
+from foldwise.operators.neighbor_index import NeighborIndex
+from foldwise.operators.neighbors import index_neighbors, nearest_neighbors
 from foldwise.operators.scaling import Scaling
 from foldwise.operators.votes import neighbor_outputs
 from foldwise.training.network import Dense, Network
@@ -44,8 +44,9 @@ class ConstantModel(Model):
 class NeighborModel(Model):
     """Predicts from the ``k`` nearest training rows. The rows to score need a unique ``row_id``.
 
-    With two classes it also adds ``score``, the share of class 1 among them. ``recall`` makes the search
-    approximate. The rows of ``without_fold`` are left out, so the models of all folds can share one data set.
+    With two classes it also adds ``score``, the share of class 1 among them. The rows of ``without_fold`` are left
+    out, so the models of all folds can share one data set. ``recall`` makes the search approximate. The training rows
+    are then indexed once, unless their ``index`` is given, and each table to be scored only travels to its blocks.
     """
 
     def __init__(
@@ -55,22 +56,37 @@ class NeighborModel(Model):
         scaling: Scaling | None = None,
         recall: float | None = None,
         without_fold: int | None = None,
+        index: NeighborIndex | None = None,
     ):
         super().__init__()
         self.training, self.k, self.scaling, self.n_classes = training, k, scaling, training.n_classes
-        self.recall, self.without_fold = recall, without_fold
+        self.recall, self.without_fold, self._index = recall, without_fold, index
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        width, features, known = self.training.width, F.col("features"), self.training.rows
+    def index(self) -> NeighborIndex:
+        """The scaled training rows, laid out for approximate searches."""
+        self._index = self._index or index_neighbors(self._candidates(), self.training.width, self.k)
+        return self._index
+
+    def _side(self, rows: DataFrame, is_query: bool) -> DataFrame:
+        features = F.col("features") if self.scaling is None else self.scaling.of_column(F.col("features"))
+        role = {"part": int(is_query), "is_query": is_query, "is_candidate": not is_query}
+        return rows.withColumns({"features": features, **{name: F.lit(value) for name, value in role.items()}})
+
+    def _candidates(self) -> DataFrame:
+        known = self.training.rows
         if self.without_fold is not None:
             known = known.where(F.col("fold") != self.without_fold)
-        queries = rows.select("row_id", features_of(rows).alias("features"))
-        sides = [known.select("row_id", "features", "label"), queries]
-        if self.scaling is not None:
-            sides = [side.withColumn("features", self.scaling.of_column(features)) for side in sides]
-        points = stack({0: sides[0], 1: sides[1].where(is_vector(features, width))}, "part")
-        points = points.withColumns({"is_candidate": F.col("part") == 0, "is_query": F.col("part") == 1})
-        outputs = neighbor_outputs(nearest_neighbors(points, width, self.k, self.recall), self.n_classes)
+        return self._side(known.select("row_id", "features", "label"), is_query=False)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        queries = self._side(rows.select("row_id", features_of(rows).alias("features")), is_query=True)
+        queries = queries.where(is_vector(F.col("features"), self.training.width))
+        if self.recall is None:
+            points = self._candidates().unionByName(queries, allowMissingColumns=True)
+            neighbors = nearest_neighbors(points, self.training.width, self.k)
+        else:
+            neighbors = self.index().search(queries, self.recall)
+        outputs = neighbor_outputs(neighbors, self.n_classes)
         added = [name for name in ("score", "prediction") if name in outputs.columns]
         return rows.drop(*added).join(outputs.select("row_id", *added), "row_id", "left")
 

@@ -16,7 +16,8 @@ from foldwise.learners.models import NeighborModel
 from foldwise.learners.search import Scores, inner_scores
 from foldwise.operators.folds import TEST, FoldScheme, Stratified, nest, per_outer_fold
 from foldwise.operators.metrics import goodness
-from foldwise.operators.neighbors import QUERY_KEY, nearest_neighbors
+from foldwise.operators.neighbors import nearest_neighbors
+from foldwise.operators.points import QUERY_KEY
 from foldwise.operators.scaling import fit_fold_scalings, scaled_by_fold
 from foldwise.operators.votes import neighbor_outputs, predictions_by_k
 from foldwise.training.progress import UNSAVED, Progress

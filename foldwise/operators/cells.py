@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_matrix, to_vector
@@ -47,24 +47,30 @@ MAX_SKETCH_AXES = 127
 _REFINEMENTS = 4
 _AXIS_ROWS = 512
 _SAMPLE_ROWS_PER_SUBCELL = 16
-_CALIBRATION_QUERIES = 512
+_NEARBY_CELLS = 4
 _PAIRS_PER_CHUNK = 1 << 20
 _ROWS_PER_CHUNK = 1024
 _RELATIVE_ERROR = 1e-10
 
 
+def _last_nearby(by_cell: np.ndarray) -> np.ndarray:
+    """A column with the greatest of each row's few least values."""
+    last = min(_NEARBY_CELLS, by_cell.shape[1]) - 1
+    return np.partition(by_cell, last)[:, [last]]
+
+
 @dataclass(frozen=True, eq=False)
 class Cells:
     """The cells of one space, numbered from ``first``. Pivots are kept relative to ``centre``.
 
-    A query visits a cell whose border is within ``reach`` times its search radius. A reach of 1 misses
-    nothing; a smaller one trades a few neighbours for many visits.
+    A query visits a cell whose border is within its search radius, unless the detour to its pivot exceeds ``slack``.
+    An infinite slack misses nothing; a small one trades a few neighbours for many visits (after Chen et al., 2021).
     """
 
     first: int
     centre: np.ndarray
     pivots: np.ndarray
-    reach: float = 1.0
+    slack: float = math.inf
     axes: np.ndarray | None = None
 
     def sketch(self, points: np.ndarray) -> np.ndarray:
@@ -94,17 +100,32 @@ class Cells:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.fmax((to_pivots - to_pivots[:, [own]] - doubt) / (2 * apart), 0)
 
+    def detours(self, points: np.ndarray) -> np.ndarray:
+        """How much farther each pivot is from each point than its nearest, relative to the spacing of the pivots there.
+
+        Both are squared distances, and the spacing is that to the last of the nearest few pivots.
+        """
+        centred = points - self.centre
+        squares = np.maximum(self._to_pivots(centred) + squared_norms(centred)[:, None], 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.fmax((squares - squares.min(axis=1, keepdims=True)) / _last_nearby(squares), 0)
+
     def visits(self, points: np.ndarray, home: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's position and a cell that may hold rows within its squared distance ``limit``."""
-        radius = self._radius(limit)
-        pairs = [
-            np.argwhere(self.gaps(points[chunk], home) <= radius[chunk, None]) + (chunk.start, self.first)
-            for chunk in self.chunks(points)
-        ]
+        """Pairs of a point's position and a cell that may hold rows within its squared distance ``limit``.
+
+        A point without a limit has found too little so far, so its slack begins only beyond the nearest few cells.
+        """
+        radius, pairs = self._radius(limit)[:, None], []
+        for chunk in self.chunks(points):
+            is_near = self.gaps(points[chunk], home) <= radius[chunk]
+            if self.slack < math.inf:
+                detours = self.detours(points[chunk])
+                is_near &= detours <= self.slack + np.where(np.isinf(radius[chunk]), _last_nearby(detours), 0)
+            pairs.append(np.argwhere(is_near) + (chunk.start, self.first))
         return tuple(np.concatenate(pairs).T)
 
     def reaches(self, points: np.ndarray, homes: np.ndarray, cell: int, limit: np.ndarray) -> np.ndarray:
-        """Which points, from any homes, have one given cell among their :meth:`visits`."""
+        """Which points, from any homes, have the border of one given cell within their search radius."""
         pivot, is_near = self.pivots[cell - self.first], np.empty(len(points), bool)
         for start in range(0, len(points), _ROWS_PER_CHUNK):
             some = slice(start, start + _ROWS_PER_CHUNK)
@@ -115,26 +136,27 @@ class Cells:
         return is_near
 
     def _radius(self, limit: np.ndarray) -> np.ndarray:
-        return np.sqrt(limit * (1 + 1e-6) + ROUNDING_MARGIN) * self.reach
+        return np.sqrt(limit * (1 + 1e-6) + ROUNDING_MARGIN)
 
     def _to_pivots(self, centred: np.ndarray) -> np.ndarray:
         """Squared distances to the pivots, less each point's own squared norm."""
         return squared_norms(self.pivots) - 2 * centred @ self.pivots.T
 
 
-def _cluster(sample: np.ndarray, n_cells: int) -> Cells:
+def cluster(sample: np.ndarray, n_cells: int) -> Cells:
     """Pivots from a few k-means steps. Starting from random rows puts more cells where rows are dense."""
     if not len(sample):
         return Cells(0, np.zeros(sample.shape[1]), np.zeros((1, sample.shape[1])))
     centre = np.median(sample, axis=0)
     cells = Cells(0, centre, sample[:n_cells] - centre)
     for _ in range(_REFINEMENTS):
-        members = _grouped(sample - centre, cells.home(sample))
+        members = grouped(sample - centre, cells.home(sample))
         cells = replace(cells, pivots=np.array([rows.mean(axis=0) for rows in members.values()]))
     return cells
 
 
-def _grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+def grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    """The values of each key, in their order."""
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
     return dict(zip(distinct, np.split(values[order], starts[1:])))
@@ -148,59 +170,60 @@ class _SubdividedSearch(BlockSearch):
         self._cells, self._query_homes, self._candidate_homes = cells, cells.home(queries), cells.home(candidates)
 
     def nearest(self, asking: np.ndarray, allowed: np.ndarray, limit: np.ndarray) -> Pairs:
-        members, found, visits = _grouped(allowed, self._candidate_homes[allowed]), [], []
-        for home, residents in _grouped(asking, self._query_homes[asking]).items():
+        members, found, visits = grouped(allowed, self._candidate_homes[allowed]), [], []
+        for home, residents in grouped(asking, self._query_homes[asking]).items():
             found.append(super().nearest(residents, members.get(home, allowed[:0]), limit))
             position, cell = self._cells.visits(self._queries[residents], home, limit[residents])
             visits.append(np.stack([residents[position], cell])[:, cell != home])
-        for cell, visitors in _grouped(*np.hstack(visits)).items():
+        for cell, visitors in grouped(*np.hstack(visits)).items():
             found.append(super().nearest(visitors, members.get(cell, allowed[:0]), limit))
         return keep_nearest(joined(found), self._k, limit)
 
 
+def subcells(candidates: np.ndarray, rows_per_cell: int) -> Cells | None:
+    """The cells that a task cuts a block into, unless the block is small."""
+    if len(candidates) <= OVERGROWN * rows_per_cell:
+        return None
+    n_subcells = len(candidates) // rows_per_cell
+    return cluster(np.random.default_rng(0).choice(candidates, _SAMPLE_ROWS_PER_SUBCELL * n_subcells), n_subcells)
+
+
 def block_search(queries: np.ndarray, candidates: np.ndarray, k: int, cells: Cells, rows_per_cell: int) -> BlockSearch:
     """The way to search a block of candidates from one of the given cells."""
     sketch = None if cells.axes is None else cells.sketch
-    if len(candidates) <= OVERGROWN * rows_per_cell:
-        return BlockSearch(queries, candidates, k, sketch)
-    n_subcells = len(candidates) // rows_per_cell
-    sample = np.random.default_rng(0).choice(candidates, _SAMPLE_ROWS_PER_SUBCELL * n_subcells)
-    return _SubdividedSearch(queries, candidates, k, sketch, replace(_cluster(sample, n_subcells), reach=cells.reach))
+    if inner := subcells(candidates, rows_per_cell):
+        return _SubdividedSearch(queries, candidates, k, sketch, replace(inner, slack=cells.slack))
+    return BlockSearch(queries, candidates, k, sketch)
 
 
-def _reach_for(recall: float, cells: Cells, sample: np.ndarray, k: int) -> float:
-    """The least reach that finds the wanted share of true neighbours, judging by the sample.
+def uniform_draw(*purpose: str) -> Column:
+    """A number from 0 to 1 that follows from a row's id. Draws for different purposes are independent."""
+    return F.xxhash64("row_id", *map(F.lit, purpose)) / 2.0**64 + 0.5
 
-    Neighbours are missed across the borders of cells and again of their subcells, so each may miss half. One
-    more query is taken to need the full reach, so the less the sample shows, the less is risked.
-    """
-    queries, candidates = np.split(sample[::-1], [min(len(sample) // 3, _CALIBRATION_QUERIES)])
-    needed = [np.ones(k)]
-    if len(queries):
-        search, limit = BlockSearch(queries, candidates, k), np.full(len(queries), np.inf)
-        _, neighbor, distance = search.nearest(np.arange(len(queries)), np.arange(len(candidates)), limit)
-        wanted = cells.home(candidates[neighbor]).reshape(len(queries), -1) - cells.first
-        radii = np.sqrt(distance.reshape(len(queries), -1)[:, -1] + ROUNDING_MARGIN)
-        for query, home, visit, radius in zip(queries, cells.home(queries), wanted, radii):
-            needed.append(cells.gaps(query[None], home)[0, visit] / radius)
-    return float(np.clip(np.quantile(np.concatenate(needed), (1 + recall) / 2), 0.05, 1))
+
+def sample_sizes(n_wanted: np.ndarray, row_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the wanted cells one machine can fit pivots for, and how many rows to sample for them."""
+    n_cells = np.minimum(n_wanted, max(min(MAX_CELLS, MAX_PIVOT_BYTES // row_bytes), 1))
+    return n_cells, np.minimum(SAMPLE_ROWS_PER_CELL * n_cells, max(min(MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES // row_bytes), 1))
+
+
+def distinct_rows(rows: np.ndarray) -> np.ndarray:
+    """One of each group of equal rows, so that copies do not attract pivots."""
+    return rows[sorted({row.tobytes(): place for place, row in enumerate(rows)}.values())]
 
 
 def plan_cells(
-    points: DataFrame, sizes: Mapping[int, int], width: int, k: int, min_rows: int, max_rows: int, recall: float | None
+    points: DataFrame, sizes: Mapping[int, int], width: int, min_rows: int, max_rows: int
 ) -> dict[int, Cells]:
     """Cells for each ``space`` among the points, of a mean size within the given range if that is possible.
 
     ``sizes`` has each space's number of candidates. All pivots together fit in ``MAX_PIVOT_BYTES``.
     """
-    row_bytes = 8 * width * len(sizes)
-    most_cells = max(min(MAX_CELLS, MAX_PIVOT_BYTES // row_bytes), 1)
-    most_rows = max(min(MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES // row_bytes), 1)
     rows_per_cell = np.clip(sum(sizes.values()) / USUAL_CELLS, min_rows, max_rows)
-    n_cells = {space: min(max(math.ceil(n / rows_per_cell), MIN_CELLS), most_cells) for space, n in sizes.items()}
-    n_sampled = {space: min(SAMPLE_ROWS_PER_CELL * count, most_rows) for space, count in n_cells.items()}
+    wanted = np.array([max(math.ceil(n / rows_per_cell), MIN_CELLS) for n in sizes.values()])
+    n_cells, n_sampled = (dict(zip(sizes, counts.tolist())) for counts in sample_sizes(wanted, 8 * width * len(sizes)))
 
-    draw, share = F.xxhash64("row_id") / 2.0**64 + 0.5, F.lit(0.0)
+    draw, share = uniform_draw(), F.lit(0.0)
     for space, n in sizes.items():
         share = F.when(F.col("space") == space, n_sampled[space] / max(n, 1)).otherwise(share)
     drawn = points.where(F.col("is_candidate") & (draw <= share)).select("space", "features", draw.alias("draw"))
@@ -209,17 +232,15 @@ def plan_cells(
 
     planned, first = {}, 0
     for space in sizes:
-        rows = vectors[spaces == space]
-        sample = rows[sorted({row.tobytes(): place for place, row in enumerate(rows)}.values())]
+        sample = distinct_rows(vectors[spaces == space])
         with np.errstate(over="ignore", invalid="ignore"):
-            cells = _cluster(sample, n_cells[space])
-            reach = 1.0 if recall is None else _reach_for(recall, cells, sample, k)
+            cells = cluster(sample, n_cells[space])
         axes = None
         if width >= MIN_SKETCHED_WIDTH and sizes[space] >= MIN_SKETCHED_ROWS:
             directions = np.linalg.svd(sample[:_AXIS_ROWS] - cells.centre, full_matrices=False).Vh
             axes = directions[: min(width // 4 - 1, MAX_SKETCH_AXES)]
         # Cells with close numbers share tiles and lanes, so they should lie close together.
         pivots = cells.pivots[cells.pivots[:, np.ptp(cells.pivots, axis=0).argmax()].argsort()]
-        planned[space] = Cells(first, cells.centre, pivots, reach, axes)
+        planned[space] = Cells(first, cells.centre, pivots, axes=axes)
         first += len(pivots)
     return planned

@@ -1,4 +1,4 @@
-"""The nearest-neighbour join, exact or approximate.
+"""The nearest-neighbour join. The exact one is here, and :mod:`foldwise.operators.neighbor_index` has the other.
 
 Candidates are packed into compressed blocks by the cell of feature space that they lie in, and queries into
 large tiles. Each query first searches its own cell, which bounds how far its k-th neighbour can be (after Lu,
@@ -17,22 +17,30 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.arrays import pack_table, to_blobs, to_matrix, to_vector, unpack_table
+from foldwise.arrays import to_vector, unpack_table
 from foldwise.dataset import DataSet
-from foldwise.functions.numeric import constant_array
 from foldwise.operators.cells import OVERGROWN, Cells, plan_cells
+from foldwise.operators.neighbor_index import NeighborIndex
+from foldwise.operators.points import (
+    FINDS,
+    FOUND,
+    POINT,
+    cell_sizes,
+    dealt,
+    of_cell,
+    packed_blocks,
+    place,
+    ranked,
+    with_roles,
+    without_surplus_copies,
+)
 from foldwise.operators.tiles import Searcher
 from foldwise.session import checkpoint, core_count
 from foldwise.workers import broadcast, settle_worker
 
-# The columns of a query in the result, and those of them that the result is partitioned by.
-QUERY = ["search", "row_id", "part", "label"]
-QUERY_KEY = ["row_id", "search", "part"]
-
 # A task holds one block and one tile. Blocks are copied once for each tile, so larger tiles shuffle less.
 MAX_BLOCK_BYTES = 96 << 20
 MAX_BLOCK_ROWS = 1 << 20
@@ -42,14 +50,9 @@ ROWS_PER_CELL = 1024
 
 _MIN_QUERIES_PER_TILE = 256
 _BYTES_PER_FIND = 64
-_MAX_PARTITIONS = 1 << 18
 
-_POINT = "row_id bigint, label double, roles array<struct<search: int, part: int, is_candidate: boolean>>"
-_PLACED = f"{_POINT}, space int, is_query boolean, is_candidate boolean, cell int, vector binary"
-_FINDS = "found array<struct<role: int, distance: double, neighbor_id: bigint, neighbor_label: double>>"
-_FOUND = f"{_POINT}, {_FINDS}"
 _FOUND_AT_HOME = (
-    f"{_POINT}, space int, cell int, tile bigint, {_FINDS}, vector binary, limits array<double>, n_visits bigint, "
+    f"{POINT}, space int, cell int, tile bigint, {FINDS}, vector binary, limits array<double>, n_visits bigint, "
     "lanes array<bigint>, wanted array<bigint>"
 )
 _ASKING = ["row_id", "label", "roles", "space", "cell", "vector"]
@@ -77,73 +80,24 @@ class _Tiling:
         return max(int(-(-(self.firsts[-1] + self.n_queries[-1]) // self.size)), 1)
 
     def of_query(self) -> Column:
-        place = _of_cell(self.firsts) + F.pmod(F.xxhash64("row_id"), _of_cell(self.n_queries))
+        place = of_cell(self.firsts) + F.pmod(F.xxhash64("row_id"), of_cell(self.n_queries))
         return F.call_function("div", place, F.lit(self.size))
 
     def of_cell(self) -> Column:
         first, last = self.firsts // self.size, (self.firsts + self.n_queries - 1) // self.size
-        return F.when(_of_cell(self.n_queries) > 0, F.sequence(_of_cell(first), _of_cell(last)))
-
-
-def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Of equal rows in the same roles, only the k with the lowest ids can ever be chosen.
-
-    Spark applies this limit within each task before the shuffle, so a huge group of copies does no harm.
-    """
-    copies = Window.partitionBy(F.xxhash64("vector"), "cell", "roles", "vector").orderBy("row_id")
-    return candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
-
-
-def _cell_sizes(rows: DataFrame, n_cells: int, *conditions: str) -> np.ndarray:
-    """For each condition, how many rows in each cell meet it."""
-    sizes = np.zeros((n_cells, len(conditions)), np.int64)
-    for cell, *counts in rows.groupBy("cell").agg(*[F.count_if(F.expr(text)) for text in conditions]).collect():
-        sizes[cell] = counts
-    return sizes.T
-
-
-def _of_cell(values: np.ndarray) -> Column:
-    return F.get(constant_array(values, "bigint"), F.col("cell"))
-
-
-def _dealt(rows: DataFrame, number: Column, count: int) -> DataFrame:
-    """Deal numbered pieces of heavy work to partitions in turn. A hash would leave some with none and some with two."""
-    n_partitions = min(max(count, 1), max(4 * core_count(rows.sparkSession), count // 8), _MAX_PARTITIONS)
-    return rows.withColumn("slot", (number % n_partitions).cast("int")).repartitionById(n_partitions, "slot")
-
-
-def _place(points: DataFrame, width: int, cells: Broadcast[dict[int, Cells]]) -> DataFrame:
-    """Add each point's cell, and pack its features so that shuffles move them as one value."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settle_worker()
-        for batch in batches:
-            spaces, vectors = to_vector(batch["space"]), to_matrix(batch["features"], width)
-            homes = np.empty(len(batch), np.int32)
-            for space in np.unique(spaces):
-                homes[spaces == space] = cells.value[space].home(vectors[spaces == space])
-            placed = batch.drop_columns("features").append_column("cell", pa.array(homes))
-            yield placed.append_column("vector", to_blobs(vectors))
-
-    return checkpoint(points.mapInArrow(place, _PLACED))
-
-
-def _pack(rows: pa.Table) -> pa.Table:
-    content = pack_table(rows.select(["row_id", "label", "roles", "vector"]).sort_by("row_id"))
-    return pa.table({"block": rows["block"][:1], "cell": rows["cell"][:1], "content": [content]})
+        return F.when(of_cell(self.n_queries) > 0, F.sequence(of_cell(first), of_cell(last)))
 
 
 def _blocks(placed: DataFrame, n_candidates: np.ndarray, max_rows: int, k: int) -> tuple[DataFrame, np.ndarray]:
     """The candidates in numbered blocks of at most about ``max_rows``, and the number of each cell's first block."""
     candidates = placed.where("is_candidate").select("row_id", "label", "roles", "cell", "vector")
     if n_candidates.max() > max_rows:
-        candidates = checkpoint(_without_surplus_copies(candidates, k))
-        (n_candidates,) = _cell_sizes(candidates, len(n_candidates), "true")
+        candidates = checkpoint(without_surplus_copies(candidates, k))
+        (n_candidates,) = cell_sizes(candidates, len(n_candidates), "true")
     per_cell = -(-n_candidates // max_rows)
     firsts = np.append(0, per_cell.cumsum())
-    block = _of_cell(firsts) + F.pmod(F.xxhash64("row_id"), _of_cell(np.maximum(per_cell, 1)))
-    grouped = _dealt(candidates.withColumn("block", block), F.col("block"), int(firsts[-1])).groupBy("slot", "block")
-    return checkpoint(grouped.applyInArrow(_pack, "block bigint, cell int, content binary")), firsts
+    block = of_cell(firsts) + F.pmod(F.xxhash64("row_id"), of_cell(np.maximum(per_cell, 1)))
+    return packed_blocks(candidates.withColumn("block", block), int(firsts[-1])), firsts
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
@@ -175,7 +129,7 @@ def _meet(queries: DataFrame, blocks: DataFrame, shape: tuple[int, int], search:
     """Run ``search`` on the queries of each ``tile`` and ``lane``, with its blocks arriving one at a time."""
     n_tiles, n_lanes = shape
     both = queries.unionByName(blocks.select("tile", "lane", "block", "content"), allowMissingColumns=True)
-    tasks = _dealt(both.withColumn("task", F.col("lane") * n_tiles + F.col("tile")), F.col("task"), n_tiles * n_lanes)
+    tasks = dealt(both.withColumn("task", F.col("lane") * n_tiles + F.col("tile")), F.col("task"), n_tiles * n_lanes)
     return tasks.sortWithinPartitions("task", "block").mapInArrow(partial(_stream, search), schema)
 
 
@@ -183,7 +137,7 @@ def _find(placed: DataFrame, blocks: DataFrame, tiling: _Tiling, searcher: Searc
     """Lists of finds that together include every query's nearest neighbours."""
     no_limits, lane = F.array_repeat(F.lit(np.inf), F.size("roles")).alias("limits"), F.lit(0).alias("lane")
     queries = placed.where("is_query").select(*_ASKING, no_limits, tiling.of_query().alias("tile"), lane)
-    nearest = blocks.where(F.col("block") == _of_cell(searcher.first_blocks))
+    nearest = blocks.where(F.col("block") == of_cell(searcher.first_blocks))
     nearest = nearest.select("*", F.explode(tiling.of_cell()).alias("tile"), lane)
     at_home = checkpoint(_meet(queries, nearest, (tiling.n_tiles, 1), searcher.at_home, _FOUND_AT_HOME))
 
@@ -192,34 +146,18 @@ def _find(placed: DataFrame, blocks: DataFrame, tiling: _Tiling, searcher: Searc
     wanted = at_home.select("tile", F.explode("wanted").alias("block")).join(blocks.hint("merge"), "block")
     wanted = wanted.withColumn("lane", F.call_function("div", F.col("block"), F.lit(searcher.blocks_per_lane)))
     shape = tiling.n_tiles, int(searcher.first_blocks[-1]) // searcher.blocks_per_lane + 1
-    away = _meet(visitors, wanted, shape, searcher.away, _FOUND)
+    away = _meet(visitors, wanted, shape, searcher.away, FOUND)
     return checkpoint(at_home.select(away.columns).union(away))
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    by_role = found.select("row_id", "label", "found", F.posexplode("roles").alias("place", "own"))
-    finds = F.filter("found", lambda find: find["role"] == F.col("place"))
-    nearest_first = Window.partitionBy(*QUERY_KEY).orderBy(F.asc_nulls_last("distance"), "neighbor_id")
-    rank = F.col("neighbor_rank")
-    return (
-        by_role.select("own.search", "row_id", "own.part", "label", F.inline_outer(finds))
-        .drop("role")
-        .withColumn("neighbor_rank", F.row_number().over(nearest_first))
-        .where((rank <= k) & (F.col("neighbor_id").isNotNull() | (rank == 1)))
-    )
-
-
-def _with_roles(points: DataFrame) -> DataFrame:
-    """Points in one form. Rows are compared only within their ``space``, and each space has its own cells."""
-    defaults = {"search": F.lit(0), "is_query": F.lit(True), "is_candidate": F.lit(True)}
-    points = points.withColumns({name: value for name, value in defaults.items() if name not in points.columns})
-    if "roles" not in points.columns:
-        role = "struct(int(search) AS search, int(part) AS part, is_candidate)"
-        points = points.withColumn("roles", F.array(F.expr(role)))
-    is_candidate = "array_contains(roles.is_candidate, true) AS is_candidate"
-    return points.selectExpr(
-        "bigint(row_id)", "double(label)", "roles", "int(search) AS space", "is_query", is_candidate, "features"
-    )
+def _fits_a_block(width: int) -> int:
+    return max(min(MAX_BLOCK_BYTES // (8 * width), MAX_BLOCK_ROWS), 2)
+
+
+def index_neighbors(points: DataFrame, width: int, k: int, rows_per_cell: int | None = None) -> NeighborIndex:
+    """Index the candidates among some points, for any number of approximate searches; see :func:`nearest_neighbors`."""
+    rows_per_cell = rows_per_cell or min(ROWS_PER_CELL, _fits_a_block(width) // 2)
+    return NeighborIndex.build(points, width, k, rows_per_cell, _fits_a_block(width))
 
 
 def nearest_neighbors(
@@ -236,32 +174,34 @@ def nearest_neighbors(
     The result has the columns ``QUERY``, ``neighbor_rank`` from 1, ``neighbor_id``, ``neighbor_label`` and
     ``distance``. A query without any candidate keeps one row, in which the last three are null.
 
-    With ``recall``, only enough cells are visited to find about that share of the true neighbours.
+    With ``recall``, each query goes only to as many blocks as it takes to find that share of the true neighbours.
     Distances are still exact, every query still gets ``k`` neighbours, and every cluster gives the same ones.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    spark, points = points.sparkSession, _with_roles(points)
+    if recall is not None:
+        return index_neighbors(points, width, k, rows_per_cell).search(points, recall)
+    spark, points = points.sparkSession, with_roles(points)
 
     # An exact search rules out few cells of wide rows, so those get large cells, which cost less to search.
-    fits_a_block = max(min(MAX_BLOCK_BYTES // (8 * width), MAX_BLOCK_ROWS), 2)
+    fits_a_block = _fits_a_block(width)
     if rows_per_cell is None:
-        rows_per_cell = min(ROWS_PER_CELL if recall else max(64 * width, ROWS_PER_CELL), fits_a_block // 2)
+        rows_per_cell = min(max(64 * width, ROWS_PER_CELL), fits_a_block // 2)
     spaces = sorted(points.groupBy("space").agg(F.count_if("is_candidate"), F.max(F.size("roles"))).collect())
     if not spaces:
-        return _ranked(spark.createDataFrame([], _FOUND), k)
-    planned = plan_cells(points, {row[0]: row[1] for row in spaces}, width, k, rows_per_cell, fits_a_block // 2, recall)
+        return ranked(spark.createDataFrame([], FOUND), k)
+    planned = plan_cells(points, {row[0]: row[1] for row in spaces}, width, rows_per_cell, fits_a_block // 2)
     n_cells = sum(len(of_space.pivots) for of_space in planned.values())
     fits_a_tile = max(MAX_TILE_BYTES // (8 * width + _BYTES_PER_FIND * k * spaces[0][2]), 1)
 
     with broadcast(spark, planned) as cells:
-        placed = _place(points, width, cells)
-        n_queries, n_candidates = _cell_sizes(placed, n_cells, "is_query", "is_candidate")
+        placed = place(points, width, cells)
+        n_queries, n_candidates = cell_sizes(placed, n_cells, "is_query", "is_candidate")
         block_rows = min(OVERGROWN * max(rows_per_cell, int(n_candidates.mean())), fits_a_block)
         blocks, first_blocks = _blocks(placed, n_candidates, block_rows, k)
         tile_rows = min(max(-(-int(n_queries.sum()) // core_count(spark)), _MIN_QUERIES_PER_TILE), fits_a_tile)
         searcher = Searcher(cells, first_blocks, BLOCKS_PER_LANE, k, rows_per_cell)
-        return _ranked(_find(placed, blocks, _Tiling.of(planned, n_queries, tile_rows), searcher), k)
+        return ranked(_find(placed, blocks, _Tiling.of(planned, n_queries, tile_rows), searcher), k)
 
 
 def neighbors_in_other_folds(data: DataSet, k: int, recall: float | None = None) -> DataFrame:

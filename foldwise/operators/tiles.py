@@ -14,7 +14,8 @@ from foldwise.arrays import from_blobs, to_blobs, to_lists, to_matrix, to_ragged
 from foldwise.operators.cells import Cells, block_search
 from foldwise.operators.distances import keep_nearest
 
-_QUERIES_AT_ONCE = 16384
+QUERIES_AT_ONCE = 16384
+
 _FIND = ("role", "distance", "neighbor_id", "neighbor_label")
 
 
@@ -29,13 +30,13 @@ def _first_copies(values: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[np.arange(len(order)) - np.searchsorted(values[order], values[order]) < k])
 
 
-def _ranges(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def ranges(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers of some ranges, one range after another."""
     sizes = ends - firsts
     return np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
 
 
-class _Tile:
+class Tile:
     """Some queries of one space. For each role they keep their best finds so far, and how far a better one can be."""
 
     def __init__(self, queries: pa.Table, cells: Cells, k: int, rows_per_cell: int):
@@ -52,8 +53,8 @@ class _Tile:
         ids, labels = to_vector(block["row_id"]), to_vector(block["label"])
         same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
         by_role = list(zip(self._parts, self.limits, self._finds, _roles(block, "part"), _roles(block, "is_candidate")))
-        for start in range(0, len(asking), _QUERIES_AT_ONCE):
-            some = asking[start : start + _QUERIES_AT_ONCE]
+        for start in range(0, len(asking), QUERIES_AT_ONCE):
+            some = asking[start : start + QUERIES_AT_ONCE]
             search = block_search(self.vectors[some], candidates, self._k, self.cells, self._rows_per_cell)
             for parts, limits, finds, their_parts, is_candidate in by_role:
                 limit = limits[some]
@@ -82,7 +83,7 @@ class _Tile:
 
 @dataclass(frozen=True, eq=False)
 class Searcher:
-    """The two phases of the join. Cell c has the blocks numbered from ``first_blocks[c]`` up to the next cell's."""
+    """The two phases of the exact join. Cell c has the blocks from ``first_blocks[c]`` up to the next cell's."""
 
     cells: Broadcast[dict[int, Cells]]
     first_blocks: np.ndarray
@@ -104,9 +105,9 @@ class Searcher:
             np.add.at(n_visits, query, ends - firsts)
             np.minimum.at(wanted, cell, firsts)
             low, high = firsts // self.blocks_per_lane, (ends - 1) // self.blocks_per_lane + 1
-            trips.append(np.unique(np.repeat(query, high - low) * n_lanes + _ranges(low, high)))
+            trips.append(np.unique(np.repeat(query, high - low) * n_lanes + ranges(low, high)))
         traveller, lane = np.divmod(np.sort(np.concatenate(trips)), n_lanes)
-        numbers = _ranges(wanted, self.first_blocks[1:])
+        numbers = ranges(wanted, self.first_blocks[1:])
         onward = {
             "vector": to_blobs(tile.vectors, where=n_visits > 0),
             "limits": to_lists(tile.limits.T),
@@ -129,13 +130,13 @@ class Searcher:
         answers = queries.select(["row_id", "label", "roles"]).append_column("found", found)
         return answers.filter(to_vector(found.value_lengths()) > 0)
 
-    def _tile(self, queries: pa.Table) -> _Tile:
-        return _Tile(queries, self.cells.value[queries["space"][0].as_py()], self.k, self.rows_per_cell)
+    def _tile(self, queries: pa.Table) -> Tile:
+        return Tile(queries, self.cells.value[queries["space"][0].as_py()], self.k, self.rows_per_cell)
 
     def _cell_of(self, block: int) -> int:
         return int(np.searchsorted(self.first_blocks, block, side="right")) - 1
 
-    def _unseen_blocks(self, tile: _Tile) -> Iterator[tuple[np.ndarray, ...]]:
+    def _unseen_blocks(self, tile: Tile) -> Iterator[tuple[np.ndarray, ...]]:
         """In portions: queries, the cells within their reach, and the range of blocks there that they have not seen."""
         limit = tile.limits.max(axis=0)
         for home in np.unique(tile.homes):

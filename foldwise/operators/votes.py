@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.scores import threshold_class
-from foldwise.operators.neighbors import QUERY, QUERY_KEY
+from foldwise.operators.points import QUERY, QUERY_KEY
 
 
 def majority_vote(neighbors: DataFrame) -> DataFrame:

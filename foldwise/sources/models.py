@@ -2,7 +2,8 @@
 
 ``model_layers`` has a row for each layer of each network, ``model_rows`` the training rows of neighbour
 models, and ``models`` the rest: each model's kind, task and input scaling. A model from
-``pyspark.ml`` is kept beside them, in its own format. ``models`` is written last.
+``pyspark.ml`` is kept beside them, in its own format, and so is the index of an approximate neighbour model that was
+fitted on all rows. ``models`` is written last.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from foldwise.dataset import DataSet
 from foldwise.learners.models import ConstantModel, NeighborModel, NetworkModel, StandardizedModel, VectorModel
+from foldwise.operators.folds import NO_FOLD
+from foldwise.operators.neighbor_index import NeighborIndex
 from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import Scaling
 from foldwise.session import concurrently, small_frame
@@ -36,7 +39,7 @@ MAX_STORED_WEIGHTS = 1 << 24
 MODELS = (
     "model_name string, kind string, n_classes int, width int, k int, value double, mean_label double, "
     "mean array<double>, deviation array<double>, joint_mean array<double>, joint_deviation array<double>, "
-    "recall double, without_fold int, stored_as string, trained_on string"
+    "recall double, without_fold int, stored_as string, index_folder string, trained_on string"
 )
 MODEL_ROWS = "model_name string, row_id bigint, features array<double>, label double, fold int"
 
@@ -119,6 +122,9 @@ def save_models(
                 layers.append((name, number, kind, layer.n_in, layer.n_out, *values))
         elif isinstance(model, NeighborModel):
             fields["stored_as"] = owners.setdefault(model.training, name)
+            if model.recall is not None and model.without_fold in (None, NO_FOLD):
+                fields["index_folder"] = f"index-{uuid.uuid4().hex}"
+                writes.append(partial(model.index().save, outputs.within(fields["index_folder"])))
         elif isinstance(model, MLWritable):
             writes.append(partial(PipelineModel([model]).save, f"{outputs.path}/{fields['stored_as']}"))
         elif not isinstance(model, ConstantModel):
@@ -151,7 +157,8 @@ def _restore(outputs: Outputs, stored: Row) -> Model:
     elif stored.kind == "neighbors":
         rows = outputs.table("model_rows").read(MODEL_ROWS).where(F.col("model_name") == stored.stored_as)
         training = DataSet(stored.model_name, rows.drop("model_name"), stored.width, stored.n_classes)
-        model = NeighborModel(training, stored.k, scaling, stored.recall, stored.without_fold)
+        index = NeighborIndex.load(outputs.within(stored.index_folder)) if stored.index_folder else None
+        model = NeighborModel(training, stored.k, scaling, stored.recall, stored.without_fold, index)
     elif stored.kind == "network":
         layers = outputs.table("model_layers").read(SCHEMAS["model_layers"])
         model = NetworkModel(*read_network(layers, stored.model_name, stored.width), stored.n_classes, scaling)

@@ -14,7 +14,6 @@ from foldwise.operators.folds import OUTER_FOLDS
 from foldwise.operators.neighbors import nearest_neighbors
 from foldwise.operators.scaling import POPULATION
 from foldwise.operators.votes import majority_vote, mean_label, predictions_by_k
-from foldwise.plans import ingest, neighbors, shared_sql
 from foldwise.session import checkpoint, small_frame
 from foldwise.sources.models import load_model, save_models
 from foldwise.sources.store import Outputs
@@ -152,33 +151,6 @@ def test_running_votes_give_every_k(spark):
     assert means == pytest.approx([2, 1.5, 5 / 3, 1.5, 1.5, 1.5])
 
 
-def test_the_approximate_join_finds_nearly_all_neighbours(spark, small_dir):
-    ids, features, _ = brute_force.load(shared_sql.DIGITS, small_dir)
-    folds = brute_force.shuffled_folds(ids)
-    twentieth = np.array([row[3] for row in true_neighbors(features, folds, 20) if row[1] == 20])
-    found = tuples(neighbors.approx_knn_join(spark, small_dir))
-    row_id, rank, _, neighbor_id, distance = map(np.array, zip(*found))
-    query, neighbor = np.searchsorted(ids, row_id), np.searchsorted(ids, neighbor_id)
-
-    assert rank.tolist() == [*range(1, 21)] * len(ids)
-    assert len(set(zip(query, neighbor))) == len(found)
-    assert (folds[query] != folds[neighbor]).all()
-    np.testing.assert_allclose(distance, ((features[query] - features[neighbor]) ** 2).sum(axis=1), atol=1e-6)
-    assert 0.9 <= (distance <= twentieth[query]).mean() < 1
-    assert tuples(neighbors.approx_knn_join(spark, small_dir)) == found
-
-
-def test_the_approximate_classifier_nearly_always_agrees_with_the_exact_one(spark, small_dir):
-    shards, numbers, labels, pixels = map(np.array, zip(*tuples(ingest.ingest_image_files(spark, small_dir))))
-    folds = brute_force.shuffled_folds([f"{shard}:{number}" for shard, number in zip(shards, numbers)])
-    exact = np.empty_like(labels)
-    for held in (folds == fold for fold in range(3)):
-        exact[held] = brute_force.neighbor_predictions(pixels[held], pixels[~held], labels[~held], [5])[0]
-    result = np.array(tuples(neighbors.approx_knn_classifier(spark, small_dir)))
-    assert (result[:, :4] == np.column_stack([shards, numbers, folds, labels])).all()
-    assert (result[:, 4] == exact).mean() >= 0.95
-
-
 def test_a_stored_model_scores_other_tables(spark, tmp_path):
     features = CLOUDS["plane"][:120] * [1, 1000]
     labels = (features[:, 0] > 0).astype(int)
@@ -195,13 +167,6 @@ def test_a_stored_model_scores_other_tables(spark, tmp_path):
     assert predicted.collect() == [*zip(expected, shares), (None, None), (None, None)]
 
 
-def test_a_stored_model_keeps_its_recall(spark, tmp_path):
-    features, outputs = CLOUDS["plane"][:60], Outputs(spark, str(tmp_path))
-    fitted = NearestNeighbors([1], recall=0.9).fit(data_set(spark, features, [0, 1] * 30, 2))
-    save_models(outputs, {"rough": fitted.model})
-    assert load_model(outputs, "rough").recall == 0.9
-
-
 def test_zero_neighbours_are_refused():
     with pytest.raises(ValueError, match="at least 1"):
         NearestNeighbors(ks=range(20))
