@@ -26,7 +26,8 @@ CANDIDATES = (
 )
 
 
-def _models(table: ShardedTable, fits: Mapping[int, Fit]) -> dict[int, NetworkModel]:
+def models_of(table: ShardedTable, fits: Mapping[int, Fit]) -> dict[int, NetworkModel]:
+    """The model that each outer fold's fit ends with."""
     return {
         fold: NetworkModel(fit.network, fit.weights, table.n_classes, table.scalings[fold])
         for fold, fit in fits.items()
@@ -59,7 +60,7 @@ class PlainNetwork(Learner):
             "training_loss": small_frame(data.spark, losses, TRAINING_LOSS),
             "fits": small_frame(data.spark, outcomes, FITS),
         }
-        models = _models(table, fits)
+        models = models_of(table, fits)
         chosen = {fold: {"epochs": fit.epochs_run} for fold, fit in fits.items()}
         return Fitted(models, score_held_out(table.data, models), chosen, reports)
 
@@ -121,7 +122,7 @@ class _Search:
     def choose(self) -> list[Fit]:
         """Pick the winners from the finished trials, and give the refits that are still to be trained."""
         for fold in self._folds:
-            self._curves[fold] = [_curves(self._trials[number, fold]) for number in range(len(self._candidates))]
+            self._curves[fold] = [curves_of(self._trials[number, fold]) for number in range(len(self._candidates))]
             self._winners[fold] = first_least(np.array([curve.validation_loss for curve in self._curves[fold]]))
         if self._refits:
             return []
@@ -143,7 +144,7 @@ class _Search:
             "loss_curves": loss_curves(self._table.spark, self._curves),
             "candidates": small_frame(self._table.spark, summaries, CANDIDATES),
         }
-        models = _models(self._table, self._refits)
+        models = models_of(self._table, self._refits)
         return Fitted(models, score_held_out(self._table.data, models), chosen, reports)
 
     def _winning_recipe(self, fold: int) -> Recipe:
@@ -152,17 +153,18 @@ class _Search:
 
 
 class _Follower(Fit):
-    """A refit that trains in step with the fits of a search, and ends with its weights from their best epoch."""
+    """A refit that never runs ahead of the fits of a search, and ends with its weights from their best epoch."""
 
     def __init__(self, table: ShardedTable, search: Sequence[Fit]):
         super().__init__(table, search[0].recipe, Split(search[0].split.fold))
         self.search = search
 
     def is_worth_keeping(self, epoch: int) -> bool:
-        return super().is_worth_keeping(epoch) and epoch <= _curves(self.search).best_epoch
+        return super().is_worth_keeping(epoch) and epoch <= curves_of(self.search).best_epoch
 
 
-def _curves(fits: Sequence[Fit]) -> Curves:
+def curves_of(fits: Sequence[Fit]) -> Curves:
+    """The losses of one candidate, from its fits on the inner folds."""
     losses = {fit.split.validation_fold: fit.losses for fit in fits}
     return Curves(losses, {fit.split.validation_fold: fit.sizes for fit in fits})
 

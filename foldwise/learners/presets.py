@@ -32,12 +32,19 @@ PAIR_CONV = replace(PAIR_LINEAR, channels=(32, 64), hidden=(128,))
 # The grids of the depth search and of the optimizer search.
 DEPTHS = ((), (10,), (100, 50), (100, 10, 10), (100, 10, 10, 10), (100, 10, 10, 10, 10))
 OPTIMIZERS = (Momentum(0.1), Momentum(0.3), Adam(0.85, 0.99), Adam(0.9, 0.99))
+DEPTH_NAMES = tuple(",".join(map(str, hidden)) for hidden in DEPTHS)
+OPTIMIZER_NAMES = tuple(map(str, OPTIMIZERS))
 
 # Their step sizes by data set. The depth search takes mail unscaled, so its step is tiny.
 DEPTH_SEARCH_STEPS = {"digits": StepSize(0.015), "mail": StepSize(0.0001)}
 OPTIMIZER_SEARCH_STEPS = {"digits": StepSize(0.02, 0.01), "mail": StepSize(0.03, 0.01)}
 
 
+def parse_depth(name: str) -> tuple[int, ...]:
+    """The hidden layers that a name such as '100,50' stands for. An empty one is a linear model."""
+    return tuple(int(units) for units in name.split(",") if units)
+
+
 def depth_grid(
     step: StepSize, depths: Iterable[Sequence[int]] = DEPTHS, batch_size: int = 20, epochs: int = 100
 ) -> tuple[Recipe, ...]:

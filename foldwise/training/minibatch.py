@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, groupby, pairwise
+from typing import TypeVar
 
 import numpy as np
 
@@ -24,14 +25,21 @@ from foldwise.training.updates import Momentum, Optimizer, StepSize
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 PRECISION = np.float32
 
+# Fits share their passes in waves of at most this many numbers. That bounds what a pass sends out and collects.
+WAVE_VALUES = 1 << 22
+
 # A classifier has collapsed if, after this many epochs, it makes half the errors of a constant guess or more.
 GRACE_EPOCHS = 5
 RETRY_STEP_FACTOR = 0.5
 
 # Fits run side by side only as long as their weights stay within the processor's cache.
 _WEIGHTS_SIDE_BY_SIDE = 100_000
+# The report rows of one epoch take as much memory as about this many weights.
+_VALUES_PER_EPOCH = 100
 
 
 @dataclass(frozen=True)
@@ -65,6 +73,16 @@ class Recipe:
         if min(self.batch_size, self.epochs, *self.hidden, *self.channels) < 1:
             raise ValueError("batch size, epochs, units and channels must all be at least 1")
 
+    def network(self, width: int, n_classes: int | None) -> Network:
+        """The layers for a data set of the given shape."""
+        n_outputs = loss_for(n_classes, self.logit_per_class)[1]
+        return Network.of_shape(width, (*self.hidden, n_outputs), self.channels, self.bias)
+
+    def n_values(self, width: int, n_classes: int | None) -> int:
+        """The size of one fit: its weights, the optimizer's memory of them, and its history."""
+        n_weights = self.network(width, n_classes).n_weights
+        return (1 + self.optimizer.n_memories) * n_weights + _VALUES_PER_EPOCH * self.epochs
+
 
 class Fit:
     """One network in training on one split.
@@ -81,8 +99,8 @@ class Fit:
 
     def __init__(self, table: ShardedTable, recipe: Recipe, split: Split, step_factor: float = 1.0):
         self.recipe, self.split = recipe, split
-        self.loss, n_outputs = loss_for(table.n_classes, recipe.logit_per_class)
-        self.network = Network.of_shape(table.width, (*recipe.hidden, n_outputs), recipe.channels, recipe.bias)
+        self.loss, _ = loss_for(table.n_classes, recipe.logit_per_class)
+        self.network = recipe.network(table.width, table.n_classes)
         self.sizes = table.sizes(split)
         self.spare_step_factor, self.spare_weights, self.spare_losses = 1.0, np.empty(0, PRECISION), np.empty((0, 2))
         self._start(0, step_factor)
@@ -230,8 +248,28 @@ def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
     return sums
 
 
-def train(table: ShardedTable, fits: Sequence[Fit], progress: Progress = UNSAVED) -> None:
-    """Run the fits to their end. They share every pass over the table, but nothing else."""
+def in_waves(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Cut items, in their order, into runs whose sizes add up to at most ``limit``. A larger item is a run of its own."""
+    wave, total = [], 0
+    for item in items:
+        if wave and total + size_of(item) > limit:
+            yield wave
+            wave, total = [], 0
+        wave.append(item)
+        total += size_of(item)
+    if wave:
+        yield wave
+
+
+def train(
+    table: ShardedTable, fits: Sequence[Fit], progress: Progress = UNSAVED, wave_values: int = WAVE_VALUES
+) -> None:
+    """Run the fits to their end, in their order. Those of one wave share every pass, but nothing else."""
+    for wave in in_waves(fits, lambda fit: fit.recipe.n_values(table.width, table.n_classes), wave_values):
+        _train_together(table, wave, progress)
+
+
+def _train_together(table: ShardedTable, fits: Sequence[Fit], progress: Progress) -> None:
     identity = table.fingerprint, table.n_shards, [(fit.recipe, fit.split, fit.step_factor) for fit in fits]
     saver = progress.resume(fits, identity)
     while running := [fit for fit in fits if not fit.is_done]:

@@ -5,12 +5,14 @@ import pytest
 from pyspark import SparkContext
 
 from foldwise.cli import main
+from foldwise.learners import waves
 from foldwise.plans import neighbors, networks, shared_sql, stored_models, tuning
 from foldwise.session import small_frame
 from foldwise.sources.catalog import load_data_set
 from foldwise.sources.models import load_model, read_network
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import SCHEMAS, read_table
+from foldwise.training import minibatch
 from tests import brute_force
 from tests.helpers import NAN, add_rows, altered_copy, run_sql, stored, tuples
 
@@ -151,6 +153,71 @@ def test_listed_networks_are_searched_like_the_built_in_grid(spark, tiny_dir, tm
     assert len(winner.layers) == 1
 
 
+def with_listed_networks(tiny_dir, folder, name, shapes, **changes):
+    """The tables with a candidate for each shape. No two have the same momentum."""
+    folder = altered_copy(tiny_dir, folder, search_candidates=None, **changes)
+    rows = [(3 * n, 0, name, 0, layers, ("SGD", n / 1000, None, None)) for n, layers in enumerate(shapes)]
+    return add_rows(folder, "search_candidates", rows)
+
+
+@pytest.fixture
+def wave_sizes(monkeypatch):
+    """For each wave that is trained from now on, how many weights and memories it sends out."""
+    sizes, train_together = [], minibatch._train_together
+
+    def watched(table, fits, progress):
+        sizes.append(sum(fit.latest.size + fit.memory.size for fit in fits))
+        train_together(table, fits, progress)
+
+    monkeypatch.setattr(minibatch, "_train_together", watched)
+    return sizes
+
+
+def test_listed_networks_give_the_same_rows_in_one_wave_and_in_many(spark, tiny_dir, tmp_path, monkeypatch, wave_sizes):
+    folder = with_listed_networks(tiny_dir, tmp_path / "tables", "mail", [[57, units, 2] for units in (2, 3, 30, 4, 2)])
+
+    def search(name, **options):
+        wave_sizes.clear()
+        result = tuning.search_listed_networks(spark, folder, str(tmp_path / name), epochs=3, **options)
+        outputs = Outputs.of_job(spark, "search_listed_networks", str(tmp_path / name)).within("mail")
+        return tuples(result), *(tuples(outputs.table(table).read()) for table in ("loss_curves", "model_layers"))
+
+    at_once = search("one")
+    assert len(wave_sizes) == 1 + 1
+    monkeypatch.setattr(waves, "SETTINGS_PER_PAGE", 2)
+    assert search("many", wave_values=4000) == at_once
+    assert len(wave_sizes) == 5 + 1 and max(wave_sizes) <= 4000
+
+
+def test_a_stopped_search_keeps_its_finished_waves_unless_the_rows_change(spark, tiny_dir, tmp_path, monkeypatch):
+    folder, begun = with_listed_networks(tiny_dir, tmp_path / "tables", "airfoil", [[5, 1]] * 3), []
+    fewer = with_listed_networks(tiny_dir, tmp_path / "fewer", "airfoil", [[5, 1]], airfoil_tests=lambda rows: rows[9:])
+    options, curves = {"output_dir": str(tmp_path), "epochs": 1, "wave_values": 400}, waves.WaveSearch._curves
+
+    def stopping_once(search, table, wave, progress):
+        begun.append(wave[0][0])
+        if len(begun) == 3:
+            raise RuntimeError("stopped")
+        return curves(search, table, wave, progress)
+
+    monkeypatch.setattr(waves.WaveSearch, "_curves", stopping_once)
+    with pytest.raises(RuntimeError, match="stopped"):
+        tuning.search_listed_networks(spark, folder, **options)
+    assert tuning.search_listed_networks(spark, folder, **options).dropna().count() == 3
+    tuning.search_listed_networks(spark, fewer, **options)
+    assert begun == [0, 1, 2, 2, 0]
+    assert stored(spark, tmp_path, "search_listed_networks", "airfoil/loss_curves").count() == 3 * 2
+
+
+@pytest.mark.slow
+def test_a_list_of_540_large_networks_is_searched_in_bounded_waves(spark, tiny_dir, tmp_path, wave_sizes):
+    folder = with_listed_networks(tiny_dir, tmp_path / "tables", "digits", [[256, 100, 50, 10]] * 540)
+    result = tuning.search_listed_networks(spark, folder, epochs=1, n_folds=2).toPandas()
+    assert len(result) == result.validation_loss.nunique() == 540
+    assert result.validation_loss[result.is_best].tolist() == [result.validation_loss.min()]
+    assert len(wave_sizes) > 10 and max(wave_sizes) <= minibatch.WAVE_VALUES
+
+
 def dense_losses(data_dir, model, features, labels, held, steps, direction):
     """Both halves' losses after each whole-table update of a stored dense network."""
     stored_layers = run_sql(f"FROM model_layers WHERE model_name = '{model}' ORDER BY layer_no", data_dir).to_pylist()

@@ -266,6 +266,15 @@ def test_a_refit_alongside_the_search_equals_one_after_it(data):
     np.testing.assert_allclose(alongside.model.weights, after.model.weights, atol=1e-6)
 
 
+def test_a_search_with_a_wave_for_each_fit_gives_the_same_model(data, monkeypatch):
+    search = EarlyStoppedNetwork([replace(SMALL, hidden=(40,), step=StepSize(0.05))])
+    together = search.fit(data)
+    monkeypatch.setattr("foldwise.learners.networks.train", lambda *arguments: train(*arguments, wave_values=1))
+    apart = search.fit(data)
+    assert apart.chosen == together.chosen
+    np.testing.assert_allclose(apart.model.weights, together.model.weights, atol=1e-6)
+
+
 @pytest.mark.parametrize(
     "learner",
     [
