@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import scores
 from foldwise.functions.numeric import finite_or_null
-from foldwise.operators import curves, metrics
+from foldwise.operators import contrasts, curves, metrics
 from foldwise.operators.predictions import each_record_once, with_labels, with_predictions
 from foldwise.operators.reshape import explode_in_step, parallel_lists_fault
+from foldwise.operators.selection import latest_row
 from foldwise.session import checkpoint
 from foldwise.sources.catalog import CLASSIFICATION_SOURCES, REGRESSION_SOURCES, SOURCES, load_labels
 from foldwise.sources.store import Outputs
@@ -25,12 +26,14 @@ __all__ = [
     "align_predictions",
     "best_candidate",
     "best_epoch",
+    "confusion_matrices",
     "cross_entropy",
     "explode_curves",
     "learning_curves",
     "logistic_loss",
     "loss_by_depth",
     "optimizer_ranking",
+    "paired_algorithm_tests",
     "prediction_accuracy",
     "regression_scores",
     "roc_curves",
@@ -97,6 +100,30 @@ def algorithm_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rank_algorithms(prediction_accuracy(spark, data_dir), ["run_id", "data_set"])
 
 
+def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which classes each logged classifier mistakes for which, over all its folds, with recall and precision."""
+    sizes = F.create_map(*(F.lit(x) for name in CLASSIFICATION_SOURCES for x in (name, SOURCES[name].task.n_classes)))
+    scored = _scored(spark, data_dir, CLASSIFICATION_SOURCES, "prediction")
+    return contrasts.confusion_cells(scored, ["run_id", "data_set", "algorithm"], sizes[F.col("data_set")])
+
+
+def paired_algorithm_tests(
+    spark: SparkSession, data_dir: str, standard_errors: float = contrasts.STANDARD_ERRORS
+) -> DataFrame:
+    """Tell whether one logged algorithm beats another by more than chance, from their errors on the same rows.
+
+    An error is 0 or 1 for a class, and squared for a number. If an algorithm scored a row of a fold several times, its
+    latest readable record counts.
+    """
+    experiment, row = ["run_id", "data_set"], ["fold", "row_id"]
+    records = readable_records(read_table(spark, data_dir, "prediction_log"), list(SOURCES)).drop("scores")
+    latest = latest_row(records, [*experiment, *row, "algorithm"], ["logged_at", "log_id"])
+    miss = F.col("label") - F.col("prediction")
+    error = F.when(F.col("data_set").isin(*REGRESSION_SOURCES), miss * miss).otherwise((miss != 0).cast("double"))
+    errors = with_labels(latest, load_labels(spark, data_dir, SOURCES)).withColumn("error", error)
+    return contrasts.paired_tests(errors, experiment, row, standard_errors)
+
+
 def _mean_curves(log: DataFrame) -> DataFrame:
     return curves.mean_curves(curves.latest_losses(log))
 

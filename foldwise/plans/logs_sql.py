@@ -64,6 +64,32 @@ ALGORITHM_RANKING = f"""
            rank() OVER (PARTITION BY run_id, data_set ORDER BY round(mean_accuracy, 9) DESC)::INT AS place
     FROM scores LEFT JOIN baseline USING (run_id, data_set, fold) GROUP BY run_id, data_set, algorithm"""
 
+CONFUSION_MATRICES = f"""
+    WITH records AS MATERIALIZED (FROM ({SCORED_RECORDS}) WHERE data_set IN ('digits', 'mail')),
+    cells AS (
+        SELECT DISTINCT run_id, data_set, algorithm, a.range::INT AS label, b.range::INT AS prediction
+        FROM records, range(10) a, range(10) b WHERE data_set = 'digits' OR greatest(a.range, b.range) < 2)
+    SELECT cells.*, count(log_id) AS n_records,
+           n_records / nullif(sum(n_records) OVER (PARTITION BY run_id, data_set, algorithm, cells.label), 0)
+               AS share_of_label,
+           n_records / nullif(sum(n_records) OVER (PARTITION BY run_id, data_set, algorithm, cells.prediction), 0)
+               AS share_of_prediction
+    FROM cells LEFT JOIN records USING (run_id, data_set, algorithm, label, prediction)
+    GROUP BY run_id, data_set, algorithm, cells.label, cells.prediction"""
+
+PAIRED_ALGORITHM_TESTS = f"""
+    WITH errors AS MATERIALIZED (
+        SELECT *, if(data_set IN ('digits', 'mail'), (label <> prediction)::INT, (label - prediction) ** 2) AS miss
+        FROM ({SCORED_RECORDS})
+        QUALIFY row_number() OVER (
+            PARTITION BY run_id, data_set, fold, algorithm, row_id ORDER BY logged_at DESC, log_id DESC) = 1)
+    SELECT run_id, data_set, a.algorithm AS algorithm_a, b.algorithm AS algorithm_b, count(*) AS n_pairs,
+           avg(a.miss) AS error_a, avg(b.miss) AS error_b, stddev_samp(a.miss - b.miss) / sqrt(n_pairs) AS std_error,
+           CASE WHEN error_b - error_a > 1.96 * std_error THEN a.algorithm
+                WHEN error_a - error_b > 1.96 * std_error THEN b.algorithm END AS better
+    FROM errors a JOIN errors b USING (run_id, data_set, fold, row_id) WHERE a.algorithm < b.algorithm
+    GROUP BY run_id, data_set, a.algorithm, b.algorithm"""
+
 LEARNING_CURVES = f"""
     SELECT candidate_id, set_name, epoch, data_set, fold, n_folds, mean_loss,
            set_name = 'validation' AND mean_loss IS NOT NULL AND row_number() OVER (
