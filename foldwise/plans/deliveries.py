@@ -18,6 +18,7 @@ from foldwise.experiments import Trial, compare
 from foldwise.functions.numeric import SCORE_DECIMALS, finite_or_null
 from foldwise.learners import NearestNeighbors, PenalisedLogistic
 from foldwise.learners.models import NeighborModel, StandardizedModel
+from foldwise.operators.drift import CRITICAL_VALUE, feature_drift
 from foldwise.operators.folds import NO_FOLD, RoundRobin
 from foldwise.operators.reshape import stack
 from foldwise.operators.scaling import joint_scaling, standardized
@@ -33,11 +34,43 @@ from foldwise.sources.store import Outputs
 from foldwise.sources.tables import read_table
 from foldwise.training.progress import Progress
 
-__all__ = ["classify_delivered_digits", "classify_delivered_mail", "predict_delivered_targets", "rank_delivered_mail"]
+__all__ = [
+    "check_delivery_drift",
+    "classify_delivered_digits",
+    "classify_delivered_mail",
+    "predict_delivered_targets",
+    "rank_delivered_mail",
+]
 
 WINNER = "algorithm string, cv_mse double, chosen map<string, double>"
 
 
+def check_delivery_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, critical_value: float = CRITICAL_VALUE
+) -> DataFrame:
+    """Check, feature by feature, whether the delivered files still look like the tables that models are fitted on.
+
+    All good lines of a data set are compared with all of its valid rows, unscaled. A feature has ``drifted`` if the
+    Kolmogorov-Smirnov ``distance`` exceeds ``critical_value`` * sqrt(1 / n_train + 1 / n_delivered). Stores the result
+    as ``drift``, a ``quarantine`` of bad lines, and ``row_accounts`` of the training rows.
+    """
+    outputs = Outputs.of_job(spark, "check_delivery_drift", output_dir)
+
+    def check(name: str) -> tuple[DataFrame, DataFrame]:
+        known, lines = load_data_set(spark, data_dir, name), _delivered(spark, data_dir, name)
+        drift = feature_drift(known.rows, good_lines(lines), known.width, critical_value)
+        return drift, bad_lines(lines).drop("data_set")
+
+    outcomes = concurrently(spark, [partial(check, name) for name in SOURCES])
+    drift, bad = (stack(dict(zip(SOURCES, frames)), "data_set") for frames in zip(*outcomes))
+    writes = [
+        partial(outputs.table("drift").replace, drift),
+        partial(outputs.table("quarantine").replace, bad),
+        partial(outputs.report, {"row_accounts": row_accounts(spark, data_dir, SOURCES)}),
+    ]
+    return concurrently(spark, writes)[0]
+
+
 def classify_delivered_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every good line of the delivered mail files with a logistic regression tuned on the mail table.
 

@@ -1,10 +1,34 @@
-"""The neighbour votes on delivered digits and mails, in DuckDB SQL, by brute force."""
+"""The drift of delivered files and the neighbour votes on them, in DuckDB SQL, by brute force."""
 
 from __future__ import annotations
 
-from foldwise.plans.ingest_sql import INGEST_DIGIT_FILES, INGEST_MAIL_FILES
+from foldwise.plans.ingest_sql import INGEST_DIGIT_FILES, INGEST_MAIL_FILES, INGEST_REGRESSION_FILES
 from foldwise.plans.neighbors_sql import GRID_SEARCH_KNN
-from foldwise.plans.shared_sql import DIGITS, MAIL
+from foldwise.plans.shared_sql import AIRFOIL, DIGITS, FIRES, MAIL, cells, tagged
+
+_BOTH_SIDES = f"""
+    SELECT data_set, features, true AS is_known FROM ({tagged(digits=DIGITS, mail=MAIL, fires=FIRES, airfoil=AIRFOIL)})
+    UNION ALL SELECT 'digits', pixels, false FROM ({INGEST_DIGIT_FILES})
+    UNION ALL SELECT 'mail', features, false FROM ({INGEST_MAIL_FILES})
+    UNION ALL SELECT data_set, features, false FROM ({INGEST_REGRESSION_FILES})"""
+
+_FEATURES = tagged(digits="FROM range(256)", mail="FROM range(57)", fires="FROM range(10)", airfoil="FROM range(5)")
+
+CHECK_DELIVERY_DRIFT = f"""
+    WITH entries AS (
+        SELECT *, value < min(value) FILTER (is_known) OVER whole OR value > max(value) FILTER (is_known) OVER whole
+                      AS is_outside,
+               count(*) FILTER (is_known) OVER up_to / nullif(count(*) FILTER (is_known) OVER whole, 0)
+                   - count(*) FILTER (NOT is_known) OVER up_to / nullif(count(*) FILTER (NOT is_known) OVER whole, 0)
+                   AS gap
+        FROM ({cells(_BOTH_SIDES)})
+        WINDOW whole AS (PARTITION BY data_set, place), up_to AS (PARTITION BY data_set, place ORDER BY value))
+    SELECT data_set, place::INT AS feature_no, count(*) FILTER (is_known) AS n_train,
+           count(*) FILTER (NOT is_known) AS n_delivered, avg(value) FILTER (is_known) AS train_mean,
+           avg(value) FILTER (NOT is_known) AS delivered_mean,
+           if(count(gap) > 0, count(*) FILTER (is_outside), NULL) AS n_outside, max(abs(gap)) AS distance,
+           distance > 1.95 * sqrt(1 / n_train + 1 / n_delivered) AS drifted
+    FROM ({_FEATURES}) features(data_set, place) LEFT JOIN entries USING (data_set, place) GROUP BY data_set, place"""
 
 CLASSIFY_DELIVERED_DIGITS = f"""
     WITH delivered AS MATERIALIZED ({INGEST_DIGIT_FILES}),

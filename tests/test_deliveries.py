@@ -1,13 +1,15 @@
-"""Stored winners applied to delivered files."""
+"""Delivered files: whether they have drifted, and what stored winners make of them."""
 
 import numpy as np
 import pytest
 
 from foldwise.learners import NearestNeighbors
+from foldwise.operators.drift import feature_drift
 from foldwise.operators.folds import Contiguous
-from foldwise.plans import deliveries, ingest_sql, shared_sql
+from foldwise.plans import deliveries, deliveries_sql, ingest_sql, shared_sql
+from foldwise.session import small_frame
 from tests import brute_force
-from tests.helpers import altered_copy, run_sql, stored, tuples
+from tests.helpers import add_rows, altered_copy, assert_matches_sql, run_sql, stored, tuples
 
 JOB = "predict_delivered_targets"
 
@@ -47,3 +49,49 @@ def test_predictions_are_in_the_targets_unit_and_null_without_training_rows(spar
 def test_mail_is_not_ranked_without_known_mail(spark, tiny_dir, tmp_path):
     folder = altered_copy(tiny_dir, tmp_path / "tables", mail_features=lambda rows: rows[:0])
     assert {row[2:] for row in tuples(deliveries.rank_delivered_mail(spark, folder))} == {(None,) * 4}
+
+
+def test_delivered_mail_is_ranked_as_by_brute_force(spark, tiny_dir):
+    _, features, labels = brute_force.load(shared_sql.MAIL, tiny_dir)
+    k = brute_force.tuned_k(features, labels, np.arange(len(labels)) % 5)
+    lines = run_sql(f"FROM ({ingest_sql.INGEST_MAIL_FILES}) ORDER BY file_id, line_no", tiny_dir).to_pandas()
+    (scores,) = brute_force.neighbor_predictions(np.stack(lines.features), features, labels, [k], classify=False)
+    expected = [(k, score, int(score > 0.5), 1 + (scores > score).sum()) for score in scores]
+    assert len(set(scores)) > 1
+    assert [row[2:] for row in tuples(deliveries.rank_delivered_mail(spark, tiny_dir))] == expected
+
+
+def drift_of(spark, train, delivered):
+    sides = (small_frame(spark, zip(rows), "features array<double>") for rows in (train, delivered))
+    return feature_drift(*sides, train.shape[1]).sort("feature_no").toPandas()
+
+
+def test_drift_is_the_greatest_gap_between_two_distribution_functions(spark):
+    random = np.random.default_rng(0)
+    train, delivered = (random.normal(size=(n_rows, 5)) for n_rows in (700, 300))
+    delivered[:, 1] += 0.5
+    for rows, zero in ((train, 0.0), (delivered, -0.0)):
+        rows[:, 2], rows[:, 3], rows[:, 4] = rows[:, 2].round(), zero, rows[:, 4].clip(0) * len(rows)
+    found = drift_of(spark, train, delivered)
+    points = np.vstack([train, delivered])[:, None]
+    np.testing.assert_allclose(found.distance, abs((train <= points).mean(1) - (delivered <= points).mean(1)).max(0))
+    assert found.n_outside.tolist() == ((delivered < train.min(0)) | (delivered > train.max(0))).sum(0).tolist()
+    np.testing.assert_allclose([found.train_mean, found.delivered_mean], [train.mean(0), delivered.mean(0)], atol=1e-12)
+    assert found.drifted.tolist() == [False, True, False, False, True]
+
+    verdicts = ["n_outside", "distance", "drifted"]
+    assert drift_of(spark, train**3 * 1e290, delivered**3 * 1e290)[verdicts].equals(found[verdicts])
+
+
+def test_drift_is_unknown_where_a_side_is_empty_and_a_rerun_replaces_its_tables(spark, tiny_dir, tmp_path):
+    folder = altered_copy(tiny_dir, tmp_path / "tables", file_lines=None, mail_features=lambda rows: rows[:0])
+    texts = {1: "9e9\t0\t0.1\t40\t0.01\t120", 2: "cut\toff"}
+    lines = [(1, line_no, "airfoil", text, None) for line_no, text in texts.items()]
+    add_rows(folder, "file_lines", [*lines, *lines, (2, 0, "mail", "0 " * 57 + "1", None)])
+    for _ in range(2):
+        result = deliveries.check_delivery_drift(spark, folder, str(tmp_path))
+    assert_matches_sql(result, deliveries_sql.CHECK_DELIVERY_DRIFT, folder)
+    firsts = tuples(result.where("feature_no = 0"), "data_set", "n_delivered", "n_outside", "distance")
+    assert firsts == [("airfoil", 1, 1, 1), ("digits", 0, None, None), ("fires", 0, None, None), ("mail", 1, None, None)]
+    quarantine = stored(spark, tmp_path, "check_delivery_drift", "quarantine")
+    assert tuples(quarantine, "file_id", "line_no", "reason") == [(1, 2, "wrong_field_count")]
