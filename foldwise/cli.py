@@ -27,6 +27,7 @@ from foldwise.plans import (
     panels,
     prepare,
     stored_models,
+    studies,
     tuning,
 )
 from foldwise.session import build_session
@@ -46,6 +47,7 @@ JOB_MODULES = (
     tuning,
     deliveries,
     comparisons,
+    studies,
     logs,
     streams,
 )

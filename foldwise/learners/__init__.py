@@ -3,7 +3,7 @@
 from foldwise.learners.base import Fitted, Learner
 from foldwise.learners.baseline import Featureless
 from foldwise.learners.estimators import GridSearch, LearnerEstimator
-from foldwise.learners.linear import Lasso, LogisticDescent, PenalisedLogistic
+from foldwise.learners.linear import FixedDescent, Lasso, LogisticDescent, PenalisedLogistic
 from foldwise.learners.neighbors import NearestNeighbors
 from foldwise.learners.networks import EarlyStoppedNetwork, PlainNetwork
 
@@ -11,6 +11,7 @@ __all__ = [
     "EarlyStoppedNetwork",
     "Featureless",
     "Fitted",
+    "FixedDescent",
     "GridSearch",
     "Lasso",
     "Learner",

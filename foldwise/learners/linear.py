@@ -104,6 +104,25 @@ class LogisticDescent(Learner):
         return Fitted(models, score_held_out(table.data, models), chosen, reports)
 
 
+@dataclass(frozen=True)
+class FixedDescent(Learner):
+    """The descent of :class:`LogisticDescent` for all of its ``n_steps``, on all training rows."""
+
+    n_steps: int = LogisticDescent.n_steps
+
+    def fit_folds(self, data: DataSet, folds: Sequence[int], progress: Progress = UNSAVED) -> Fitted:
+        if data.n_classes != 2:
+            raise ValueError(f"'{data.name}' does not have two classes")
+        with ShardedTable(data, folds, scale=SAMPLE) as table:
+            paths = {fold: LogisticDescent(self.n_steps).path(table, Split(fold)) for fold in folds}
+            descend(table, list(paths.values()), progress)
+        models = {
+            fold: NetworkModel.linear(path.points[-1:], np.zeros(1), 2, table.scalings[fold])
+            for fold, path in paths.items()
+        }
+        return Fitted(models, score_held_out(table.data, models))
+
+
 @dataclass(frozen=True)
 class Lasso(Learner):
     """L1-penalised least squares, with the penalty chosen by mean squared error over ``inner`` folds.

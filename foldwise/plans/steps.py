@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.dataset import DataSet, digest_of
 from foldwise.learners import Fitted, Learner
-from foldwise.operators.folds import OUTER_FOLDS, nest
+from foldwise.operators.folds import OUTER_FOLDS, Nested, nest
 from foldwise.operators.reshape import stack
 from foldwise.session import concurrently
 from foldwise.sources.models import is_current, load_model, save_models
@@ -49,6 +49,16 @@ def current_model(outputs: Outputs, learner: Learner, data: DataSet) -> Model:
     return load_model(outputs, data.name)
 
 
+def current_fold_models(outputs: Outputs, learner: Learner, data: Nested) -> dict[int, Model]:
+    """Like :func:`current_model`, for the models that each leave out one fold. Their reports are stored with them."""
+    trained_on = _trained_on(learner, data)
+    if not is_current(outputs, trained_on):
+        fitted = learner.fit_folds(data, data.folds, Progress(outputs.within("training")))
+        models = {f"fold_{fold}": model for fold, model in fitted.models.items()}
+        save_models(outputs, models, fitted.reports, trained_on)
+    return {fold: load_model(outputs, f"fold_{fold}") for fold in data.folds}
+
+
 def cross_predict_and_store(outputs: Outputs, learner: Learner, data: DataSet) -> DataFrame:
     """Predict each of three folds from the other two. Stores the reports, and the models as ``fold_0`` etc."""
     progress = Progress(outputs.within(f"training/{data.name}"))
