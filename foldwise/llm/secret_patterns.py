@@ -63,7 +63,7 @@ FORMS = {
     "password of a URL": (r"://[\w.%+@-]*+:", r"""(?!\d++[?#,])[^\s/"]{4,}(?=@)"""),
     "quoted setting": (rf"(?<=\w)(?={_SIGN}){_AFTER_SECRET_NAME}{_SIGN}(?:(?<== ?)[(\\]?\s++)?{_OPENING}", _QUOTED),
     "password that has a line to itself": (
-        rf"(?<![^\n])[ \t]*+(?:export |set |ENV |- )?[\w.-]++(?={_SIGN})(?<={_PASSWORD_WORD}){_SIGN}",
+        rf"(?:\A|\n)[ \t]*+(?:export |set |ENV |- )?[\w.-]++(?={_SIGN})(?<={_PASSWORD_WORD}){_SIGN}",
         rf"(?!{_OPENING}|[=>:]|[\w.]++[(\[]\S*+(?<=[()\[\],;]))\S{{4,}}(?<![,;])(?=[,;]?[ \t\r]*+(?:\n|\z))",
     ),
     "setting": (rf"(?<=\w)(?={_SIGN}){_AFTER_SECRET_NAME}(?>{_SIGN})(?:(?<=: )[|>][+-]?\s++)?", _BARE),
@@ -83,10 +83,18 @@ FORMS = {
     ),
 }
 
+# Every form begins with one of these, and none in the middle of a word. Most places of a text need no further test.
+_BEGINNINGS = (
+    r" (?:[-:<=?& \t]|[Ss]tr|bytes|value)",
+    r"""[-:<=?&\\"'`\]\t\n]""",
+    r"[\w+/-]{16}",
+    r"[Pp](?i:ass|wd)|[Ii](?i:dentified)|mysql|sshpass|\A",
+)
+
 # Group 1 is the lead. Each lead ends in an empty group of its own, and only the value that refers to it can follow.
 _LEADS = "|".join(f"(?:{lead})()" for lead, _ in FORMS.values())
 _VALUES = "|".join(rf"\{number}(?:{value})" for number, (_, value) in enumerate(FORMS.values(), 2))
-CANDIDATE = rf"(?:(?<![a-z])|(?![a-z]))({_LEADS})(?:{_VALUES})"
+CANDIDATE = rf"(?<![a-z](?=[a-z]))(?={'|'.join(_BEGINNINGS)})({_LEADS})(?:{_VALUES})"
 
 # Features: how often a pattern occurs in the candidate, for each of its characters.
 RATES = {
