@@ -25,7 +25,7 @@ from foldwise.llm.tables import DOCUMENTS, read_documents, read_embeddings, read
 from foldwise.llm.token_files import read_token_files, write_token_files
 from foldwise.llm.top_k import top_k
 from foldwise.llm.vectors import is_complete
-from foldwise.llm.whitening import Moments, Whitening, vector_moments, whiten
+from foldwise.llm.whitening import Moments, Whitening, fit_whitening, vector_moments, whiten
 from foldwise.sources.store import Outputs
 from foldwise.sources.tables import table_path
 
@@ -43,8 +43,10 @@ __all__ = [
     "language_model",
     "token_shards",
     "hard_negatives",
+    "hard_negatives_under_label_noise",
     "document_quality",
     "whitened_embeddings",
+    "whitening_report",
 ]
 
 
@@ -178,26 +180,34 @@ def token_shards(
 def hard_negatives(
     spark: SparkSession,
     data_dir: str,
-    n_positives: int = 5,
-    n_negatives: int = 3,
-    least_percent: int = 50,
-    most_percent: int = 95,
+    n_positives: int = MiningRule.n_positives,
+    n_negatives: int = MiningRule.n_negatives,
+    least_percent: int = MiningRule.least_percent,
+    most_percent: int = MiningRule.most_percent,
     anchor_every: int = 50,
     scale: int = 256,
+) -> DataFrame:
+    """Mine training triples of anchor, positive and hard negative, with every ``anchor_every``-th id as an anchor."""
+    rule = MiningRule(n_positives, n_negatives, least_percent, most_percent)
+    return mine_hard_negatives(read_embeddings(spark, data_dir), F.col("vec_id") % anchor_every == 0, rule, scale)
+
+
+def hard_negatives_under_label_noise(
+    spark: SparkSession,
+    data_dir: str,
     relabel_every: int = 7,
     n_labels: int = 10,
+    anchor_every: int = 50,
+    scale: int = 256,
 ) -> DataFrame:
-    """Mine training triples of anchor, positive and hard negative, with every ``anchor_every``-th id as an anchor.
+    """The triples of ``hard_negatives`` if every ``relabel_every``-th id had the next of ``n_labels`` labels.
 
-    Every ``relabel_every``-th id first moves on to the next of ``n_labels`` labels, so that the triples show how the
-    window copes with wrong labels. With 0 all labels stay.
+    Compare the two results to see how much of the training data a known share of wrong labels would spoil.
     """
-    vec_id, label, vectors = F.col("vec_id"), F.col("label").cast("long"), read_embeddings(spark, data_dir)
-    if relabel_every:
-        moved = F.when(vec_id % relabel_every == 0, (label + 1) % n_labels)
-        vectors = vectors.withColumn("label", moved.otherwise(label))
-    rule = MiningRule(n_positives, n_negatives, least_percent, most_percent)
-    return mine_hard_negatives(vectors, vec_id % anchor_every == 0, rule, scale)
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % relabel_every == 0, (label + 1) % n_labels).otherwise(label)
+    vectors = read_embeddings(spark, data_dir).withColumn("label", noisy)
+    return mine_hard_negatives(vectors, vec_id % anchor_every == 0, MiningRule(), scale)
 
 
 def document_quality(
@@ -211,10 +221,10 @@ def document_quality(
     rank: int = Training.rank,
     passes: int = Training.passes,
 ) -> DataFrame:
-    """Score every document's quality, as learned from at most ``max_examples`` rows of ``labels``. Stores the ``model``.
+    """Score every document's quality, as learned from at most ``max_examples`` rows of ``labels``.
 
     The only metadata is ``n_chars``, so no language or source is favoured. One fold is held out of the learning, so
-    that accuracy can be measured.
+    that accuracy can be measured. Stores the ``model``.
     """
     docs, held_out = read_documents(spark, data_dir), _is_held_out(n_folds, held_out_fold)
     labels = read_labels(spark, data_dir).where(~held_out).withColumnRenamed("quality", "label")
@@ -224,6 +234,16 @@ def document_quality(
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = 32
+) -> DataFrame:
+    """Replace every embedding by its first ``n_components`` whitened coordinates. Stores the ``model``."""
+    vectors = read_embeddings(spark, data_dir)
+    model = fit_whitening(vectors, n_components)
+    Outputs.of_job(spark, "whitened_embeddings", output_dir).report({"model": model.as_table(spark)})
+    return whiten(vectors, model).select("vec_id", F.col("whitened").alias("embedding"), "label")
+
+
 def _deviation(vector: str, moments: Moments) -> Column:
     """The squared distance of an integer vector from the mean, times the squared count. Null beyond 64 bits."""
     n_rows, totals = F.lit(moments.n_rows).cast("long"), constant_array(moments.totals or [0], "bigint")
@@ -231,7 +251,7 @@ def _deviation(vector: str, moments: Moments) -> Column:
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 
 
-def whitened_embeddings(
+def whitening_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -250,9 +270,10 @@ def whitened_embeddings(
     vectors = read_embeddings(spark, data_dir).where(is_complete(vector)).withColumn("embedding", quantised)
     moments = vector_moments(vectors)
     model = Whitening.of(moments, n_components)
-    Outputs.of_job(spark, "whitened_embeddings", output_dir).report({"model": model.as_table(spark)})
+    Outputs.of_job(spark, "whitening_report", output_dir).report({"model": model.as_table(spark)})
 
-    rows = staged(whiten(vectors, model).select("vec_id", _deviation("embedding", moments).alias("deviation"), "whitened"))
+    deviation = _deviation("embedding", moments).alias("deviation")
+    rows = staged(whiten(vectors, model).select("vec_id", deviation, "whitened"))
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

@@ -36,10 +36,9 @@ FROM reach
 GROUP BY vec_id
 """
 
-HARD_NEGATIVES = """
+_TRIPLES = """
 WITH vectors AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
-           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
+    SELECT vec_id, {label} AS label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
     FROM embeddings
     WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
@@ -56,3 +55,6 @@ FROM positives p JOIN scores n USING (anchor_id)
 WHERE NOT n.same_label AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
 QUALIFY rank <= 3
 """
+
+HARD_NEGATIVES = _TRIPLES.format(label="label")
+HARD_NEGATIVES_UNDER_LABEL_NOISE = _TRIPLES.format(label="if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label)")

@@ -74,7 +74,8 @@ def _learn(sample_bytes: int, group: pa.Table) -> pa.Table:
         median = np.median(bits)
         deviation = _DEVIATIONS_PER_MEDIAN_ERROR * np.median(np.abs(bits - median) * np.sqrt(sizes))
     numbers = {"n_bytes": len(sample), "median_bits": median, "deviation": deviation}
-    return pa.Table.from_pylist([{"lang": group["lang"][0].as_py(), **numbers, "edges": edges.tobytes(), "sample": sample}])
+    learned = {"lang": group["lang"][0].as_py(), **numbers, "edges": edges.tobytes(), "sample": sample}
+    return pa.Table.from_pylist([learned])
 
 
 def fit_languages(labelled: DataFrame, sample_bytes: int = 1 << 16, excerpt_bytes: int = 200) -> DataFrame:

@@ -4,7 +4,7 @@ Texts are cut into excerpts, which take turns: first one from every text, at a p
 second from each, and so on. Within a turn they go by their own hash. A sample is the beginning of that order, so it
 depends only on which distinct texts a language has. Copies, empty rows and the partitioning change nothing.
 
-Each task keeps only the beginning of its own order, and those are merged in two steps, so no language gathers in a task.
+Each task keeps only the beginning of its own order. Those are merged in two steps, so no language gathers in a task.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ class _Pool:
 def _as_batches(pools: dict[str, _Pool]) -> Batches:
     for lang, pool in pools.items():
         if kept := pool.trim():
-            numbers = (pa.array(values, pa.int32()) for values in (range(len(kept)), [turn for turn, _ in kept.values()]))
+            turns = [turn for turn, _ in kept.values()]
+            numbers = (pa.array(values, pa.int32()) for values in (range(len(kept)), turns))
             yield pa.record_batch([[lang] * len(kept), *numbers, list(kept)], ["lang", "place", "turn", "excerpt"])
 
 
@@ -80,7 +81,8 @@ def _draw(capacity: int, excerpt_bytes: int, batches: Batches) -> Batches:
             if not texts:
                 break
             pieces = pa.array([piece for _, _, piece in offers if piece is not None])
-            for (pool, _), is_usable, excerpt in zip(texts, has_letter(pieces), cut_bytes(*letters(pieces)).to_pylist()):
+            excerpts = cut_bytes(*letters(pieces)).to_pylist()
+            for (pool, _), is_usable, excerpt in zip(texts, has_letter(pieces), excerpts):
                 if is_usable:
                     pool.offer(excerpt.rstrip() + b" ", turn)
     return _as_batches(pools)

@@ -83,10 +83,12 @@ def license_passages(text: Column, is_license_file: Column, templates: Templates
 
         def run(length: Column) -> Column:
             last = first + length - 1
-            return _passage(F.array_join(F.transform(F.sequence(first, last), lambda i: sentences[i]), "\n"), first, last)
+            members = F.transform(F.sequence(first, last), lambda i: sentences[i])
+            return _passage(F.array_join(members, "\n"), first, last)
 
         runs = F.transform(F.filter(lengths, lambda length: first + length <= F.size(sentences)), run)
-        return F.concat(F.transform(F.array_except(parts, F.lit([""])), lambda part: _passage(part, first, first)), runs)
+        singles = F.transform(F.array_except(parts, F.lit([""])), lambda part: _passage(part, first, first))
+        return F.concat(singles, runs)
 
     def describe(sentences: Column, cued: Column) -> Column:
         def states(i: Column) -> Column:

@@ -72,7 +72,9 @@ def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
 
 def _commons(code: str, terms: str) -> dict[str, tuple[str, ...]]:
     return {
-        f"CC-{code}-{version}": _notices(f"CC {code} {version}", f"a Creative Commons {terms} {version} {scope} License")
+        f"CC-{code}-{version}": _notices(
+            f"CC {code} {version}", f"a Creative Commons {terms} {version} {scope} License"
+        )
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
     }
 

@@ -118,7 +118,7 @@ def _first_grants(files: DataFrame, templates: Templates, min_cosine: float) ->
 
 
 def _stated(files: DataFrame, is_license_file: Column, templates: Templates, min_cosine: float) -> DataFrame:
-    """The ``license`` and ``score`` of the files that state one. The earliest claim wins; a restriction is before all."""
+    """The ``license`` and ``score`` of the files that state one. A restriction wins, or else the first claim."""
     never = F.lit(2**31 - 1)
     grants = _first_grants(files, templates, min_cosine)
     grants = grants.withColumn("first", F.when(F.col("license") != LAST_RESORT, F.col("first")).otherwise(never))

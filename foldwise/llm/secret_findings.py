@@ -98,11 +98,13 @@ def starter_findings(spark: SparkSession, n_findings: int = 9000) -> DataFrame:
     expression = F.printf(_one_of("form", forms), _identifier(("_", "_", ".", "")))
     call = F.concat(_identifier(("_", ".")), F.lit("("), _run_of(DICTIONARY, 1, 1))
     in_code = _assigned(lookups + _PASSWORD_NAMES, (*_BARE_SETTINGS, *_BARE_SETTINGS, "--%s "))
-    quoted_passwords, signing_keys = _assigned(_PASSWORD_NAMES, _QUOTINGS), _assigned(("secret", "secret_key", "api_key"))
+    quoted_passwords = _assigned(_PASSWORD_NAMES, _QUOTINGS)
+    signing_keys = _assigned(("secret", "secret_key", "api_key"))
     generated = _run_of(_ALPHANUMERIC * 2 + _SIGNS, 8, 32)
     passphrase = F.concat(_identifier((" ", " ", "-"), 3), _one_of("tail", ["", "", "!", _run_of(digits, 1, 4)]))
     sentence = _run_of(MESSAGE_WORDS * 5 + DICTIONARY, 2, 9, " ")
-    message = F.concat(_one_of("capitals", [sentence, F.initcap(sentence)]), _one_of("stop", ("", "", ".", ":", "?", "!")))
+    stop = _one_of("stop", ("", "", ".", ":", "?", "!"))
+    message = F.concat(_one_of("capitals", [sentence, F.initcap(sentence)]), stop)
     markup = F.concat(_run_of(_SIGNS, 1, 3), _run_of(DICTIONARY + _SOUNDS, 0, 2), _run_of(_SIGNS[::-1], 1, 4))
     kinds = [
         (True, opaque, keys, paths),

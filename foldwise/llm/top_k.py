@@ -181,7 +181,7 @@ def _hits(queries: DataFrame, candidates: DataFrame, k: int, n_lists: int, block
     size = block_rows or min(max(held.n_rows // core_count(queries.sparkSession) + 1, MIN_BLOCK_ROWS), fits)
 
     def dealt(rows: DataFrame, own: _Grades, other: _Grades, names: tuple[str, str]) -> DataFrame:
-        block, last_partner = (F.call_function("div", place, F.lit(size)) for place in (own.place(), other.last_place()))
+        block, last_partner = (F.call_function("div", at, F.lit(size)) for at in (own.place(), other.last_place()))
         met = rows.where(other.last_place() >= 0).withColumn(names[0], block)
         return met.withColumn(names[1], F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
 
@@ -234,6 +234,6 @@ def top_k(
     cutoffs = gathered.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
     cutoff = F.coalesce("cutoff", F.lit(NO_CUTOFF))
     shortest = F.when(cutoff > 0, cutoff / _length("embedding") * (1 - 1e-9)).otherwise(0)
-    informed = staged(queries.join(cutoffs, "vec_id", "left").withColumns({"cutoff": cutoff, "grade": _grade(shortest)}))
-    resolved = _hits(informed, candidates.where(~in_head), k, n_lists, block_rows)
+    informed = queries.join(cutoffs, "vec_id", "left").withColumns({"cutoff": cutoff, "grade": _grade(shortest)})
+    resolved = _hits(staged(informed), candidates.where(~in_head), k, n_lists, block_rows)
     return _ranked(gathered.drop("rank").unionByName(resolved), k).withColumn("score", checked_score(F.col("score")))

@@ -114,7 +114,7 @@ class BlockTable:
         return int(self.offsets[-1])
 
     def stretches(self, size: int) -> tuple[Column, int]:
-        """Cut the order into stretches of about ``size`` rows. Gives the number of a block's, and how many there are."""
+        """Cut the order into stretches of about ``size`` rows. Gives each block's stretch, and their number."""
         place = F.get(constant_array(self.offsets, "bigint"), F.col("file")) + F.col("first_row")
         return F.call_function("div", place, F.lit(size)).cast("int"), max(math.ceil(self.n_rows / size), 1)
 

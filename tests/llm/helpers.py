@@ -21,7 +21,8 @@ FOREIGN_TEXTS = [
     "Aamulla kävelimme järven rantaan ja katselimme, kuinka sumu nousi hitaasti veden pinnalta.",
     "Setiap pagi ibu pergi ke pasar untuk membeli sayur dan buah yang masih segar bersama anak-anak.",
     "Ogni mattina il fornaio apre la bottega prima dell'alba e prepara il pane per tutto il paese.",
-    "def mean(values):\n    total = sum(value for value in values if value is not None)\n    return total / len(values)",
+    "def mean(values):\n    total = sum(value for value in values if value is not None)\n"
+    "    return total / len(values)",
 ]
 
 

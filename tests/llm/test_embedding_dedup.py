@@ -85,7 +85,8 @@ def compared(spark, monkeypatch):
 def test_only_vectors_with_a_partner_are_fetched_however_large_the_label(spark, compared, n_rows):
     vectors, n_pairs = units(RANDOM.normal(size=(n_rows, 64))), n_rows // 20
     vectors[n_pairs : 2 * n_pairs] = turned(vectors[:n_pairs], 0.9301)
-    table = spark.createDataFrame(pa.table({"vec_id": range(n_rows), "embedding": to_lists(vectors.astype(np.float32))}))
+    columns = {"vec_id": range(n_rows), "embedding": to_lists(vectors.astype(np.float32))}
+    table = spark.createDataFrame(pa.table(columns))
     found = embedding_groups(table, StableHashing.for_rows(n_rows)).where("n_links > 0")
     linked = tuples(found, "vec_id", "n_links", "component_id")
     assert set(linked) <= {(row, 1, row % n_pairs) for row in range(2 * n_pairs)}

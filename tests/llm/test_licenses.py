@@ -163,7 +163,8 @@ def words_of(text):
 
 
 WORDINGS = [(name, text) for name, texts in TEMPLATES.items() for text in (f"SPDX-License-Identifier: {name}", *texts)]
-SPREAD = Counter(term for _, term in {(name, term) for name, text in WORDINGS for term in terms(" ".join(words_of(text)))})
+USES = {(name, term) for name, text in WORDINGS for term in terms(" ".join(words_of(text)))}
+SPREAD = Counter(term for _, term in USES)
 
 
 @cache
@@ -177,14 +178,15 @@ def key_terms(wording):
     words = words_of(wording)
     if len(words) > NOTICE_WORDS:
         return re.findall(r"version [\d.]+", " ".join(words))[:1]
-    return [*[word for word in words if word[0].isdigit()][:1], min((w for w in words if w[0].isalpha()), key=SPREAD.get)]
+    rarest = min((word for word in words if word[0].isalpha()), key=SPREAD.get)
+    return [word for word in words if word[0].isdigit()][:1] + [rarest]
 
 
 @cache
 def dense_match(passage):
     own = dense_vector(passage)
     cosines = [(sum(x * own.get(t, 0) for t, x in dense_vector(text).items()), name, text) for name, text in WORDINGS]
-    near = sorted((name == LAST_RESORT, -round(cosine, 9), name, text) for cosine, name, text in cosines if cosine >= 0.7)
+    near = sorted((name == LAST_RESORT, -round(cos, 9), name, text) for cos, name, text in cosines if cos >= 0.7)
     agrees = any(name == near[0][2] and own.keys() >= set(key_terms(text)) for _, _, name, text in near)
     return near[0][:3] if agrees else None
 
@@ -208,7 +210,8 @@ def stated_license(path, text):
 
 
 def test_the_job_agrees_with_dense_cosines_and_a_walk_up_the_tree(spark, small_dir, tmp_path):
-    files = {f"{row['source']}/{n % 3}/{n % 5}/{n}": row["text"] for n, row in enumerate(table_rows(small_dir, "documents"))}
+    docs = table_rows(small_dir, "documents")
+    files = {f"{row['source']}/{n % 3}/{n % 5}/{n}": row["text"] for n, row in enumerate(docs)}
     extras = [*(texts[-1] for texts in TEMPLATES.values()), "Ask us.", "Proprietary and confidential."]
     folders = sorted({str(folder) for path in files for folder in PurePosixPath(path).parents[:-1]})
     files |= {f"{folder}/LICENSE": text for folder, text in zip(folders[::7], extras)}

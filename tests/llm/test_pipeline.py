@@ -81,7 +81,8 @@ def test_the_language_stage_takes_any_number_of_labels(spark, small_dir):
 def test_an_unlabelled_corpus_needs_a_stored_model(spark, tiny_dir, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
     labelled, folder = read_documents(spark, tiny_dir), str(tmp_path)
-    docs = labelled.union(documents(spark, [*FOREIGN_TEXTS, "12"], range(-5, 0))).withColumn("lang", F.expr("string(NULL)"))
+    docs = labelled.union(documents(spark, [*FOREIGN_TEXTS, "12"], range(-5, 0)))
+    docs = docs.withColumn("lang", F.expr("string(NULL)"))
     docs.write.parquet(f"{folder}/documents.parquet")
     with pytest.raises(ValueError, match="language_model"):
         corpus_pipeline.run(spark, folder)

@@ -83,7 +83,8 @@ def test_no_character_of_a_password_is_left_in_any_form(spark, forest):
     words = ["Tr0ub4dor&3xK9qLm", "x9;Kq2#mZ8vLp", "aB3(kq9)Zx7mW", "hG7kq2Zx9m", "p@ss,W0rd>77"]
     cases = [(form, value) for form in quoted + bare for value in words]
     cases += [(form, "correct horse battery staple") for form in quoted]
-    cases += [('password = "{}"', r"ab\"Cd9\\x7Q"), ("password: '{}'", "it''s4Me2Know"), ("PASSWORD={}", "k9;user=Zx(7)")]
+    cases += [('password = "{}"', r"ab\"Cd9\\x7Q"), ("password: '{}'", "it''s4Me2Know")]
+    cases += [("PASSWORD={}", "k9;user=Zx(7)")]
     docs = documents(spark, [form.format(value) for form, value in cases])
     assert [(case, text) for case, text in zip(cases, masked(docs, forest)) if text != case[0].format(MASK)] == []
 

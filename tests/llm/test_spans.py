@@ -71,7 +71,8 @@ def plain_cuts(texts, rule):
         draws = [((sum(f"{word} ".encode()) * 0x9E3779B1 + 2**31) % 2**32, place) for place, word in enumerate(words)]
         starts = range(len(words) - rule.passage_words + 1) if rule.passage_words else ()
         bare = [at for at in starts if not any(at < first and end < at + rule.passage_words for first, end in runs)]
-        runs |= {(first, first + size) for _, first in (min(draws[at : at + rule.passage_words - size + 1]) for at in bare)}
+        least = (min(draws[at : at + rule.passage_words - size + 1]) for at in bare)
+        runs |= {(first, first + size) for _, first in least}
         covered = set()
         for first, end in sorted(runs):
             covered.update(range(first, end) if tuple(words[first:end]) in seen else ())
