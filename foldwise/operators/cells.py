@@ -204,7 +204,8 @@ def uniform_draw(*purpose: str) -> Column:
 def sample_sizes(n_wanted: np.ndarray, row_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """How many of the wanted cells one machine can fit pivots for, and how many rows to sample for them."""
     n_cells = np.minimum(n_wanted, max(min(MAX_CELLS, MAX_PIVOT_BYTES // row_bytes), 1))
-    return n_cells, np.minimum(SAMPLE_ROWS_PER_CELL * n_cells, max(min(MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES // row_bytes), 1))
+    most_rows = max(min(MAX_SAMPLE_ROWS, MAX_SAMPLE_BYTES // row_bytes), 1)
+    return n_cells, np.minimum(SAMPLE_ROWS_PER_CELL * n_cells, most_rows)
 
 
 def distinct_rows(rows: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ def _vectors(rows: pa.Table) -> np.ndarray:
 
 
 def fit_split(block_rows: int, sample: pa.Table) -> pa.Table:
-    """Pivots for one cell, from a sample of its ``n_candidates``. A subcell that is still too large gets more blocks."""
+    """Pivots for one cell, from a sample of its ``n_candidates``. A subcell that stays too large gets more blocks."""
     vectors, cell = _vectors(sample.sort_by("draw")), sample.drop_columns("vector")[:1].to_pylist()[0]
     with np.errstate(over="ignore", invalid="ignore"):
         cells = cluster(distinct_rows(vectors), cell["n_subcells"])

@@ -249,7 +249,7 @@ def _visit(fits: Sequence[Fit], shard: Shard) -> Sums:
 
 
 def in_waves(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
-    """Cut items, in their order, into runs whose sizes add up to at most ``limit``. A larger item is a run of its own."""
+    """Cut items, in their order, into runs whose sizes add up to at most ``limit``. A larger one stands alone."""
     wave, total = [], 0
     for item in items:
         if wave and total + size_of(item) > limit:

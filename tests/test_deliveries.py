@@ -92,6 +92,7 @@ def test_drift_is_unknown_where_a_side_is_empty_and_a_rerun_replaces_its_tables(
         result = deliveries.check_delivery_drift(spark, folder, str(tmp_path))
     assert_matches_sql(result, deliveries_sql.CHECK_DELIVERY_DRIFT, folder)
     firsts = tuples(result.where("feature_no = 0"), "data_set", "n_delivered", "n_outside", "distance")
-    assert firsts == [("airfoil", 1, 1, 1), ("digits", 0, None, None), ("fires", 0, None, None), ("mail", 1, None, None)]
+    assert firsts[0] == ("airfoil", 1, 1, 1)
+    assert firsts[1:] == [("digits", 0, None, None), ("fires", 0, None, None), ("mail", 1, None, None)]
     quarantine = stored(spark, tmp_path, "check_delivery_drift", "quarantine")
     assert tuples(quarantine, "file_id", "line_no", "reason") == [(1, 2, "wrong_field_count")]

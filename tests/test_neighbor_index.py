@@ -54,7 +54,8 @@ def shuffled(monkeypatch):
 
 
 def take_bytes(frames):
-    sizes = [total(rows, f"length({name})") for rows in frames for name in {"vector", "parcel", "content"} & {*rows.columns}]
+    packed = {"vector", "parcel", "content"}
+    sizes = [total(rows, f"length({name})") for rows in frames for name in packed.intersection(rows.columns)]
     frames.clear()
     return sum(filter(None, sizes))
 
@@ -140,7 +141,8 @@ def test_a_host_with_a_third_of_all_visitors_is_spread_over_tasks(spark):
         return pa.table({"host": pa.array([host and host["name"][0].as_py()], pa.int64()), "n_rows": [len(rows)]})
 
     ship_package(spark)
-    hosts = small_frame(spark, [(n, pack_table(pa.table({"name": [n]}))) for n in range(9)], "block long, content binary")
+    contents = (pack_table(pa.table({"name": [n]})) for n in range(9))
+    hosts = small_frame(spark, enumerate(contents), "block long, content binary")
     visitors = spark.range(3000).selectExpr("id AS row_id", "if(id < 1000, 0, id % 10) AS block", "1 AS n_rows")
     seen = visits.visit(visitors, hosts, 10, 250, reception, "host long, n_rows long")
     assert tuples(seen.groupBy("host").sum("n_rows")) == [(None, 200), (0, 1200), *((n, 200) for n in range(1, 9))]
@@ -163,9 +165,9 @@ def test_the_approximate_join_finds_nearly_all_neighbours(spark, small_dir):
     assert tuples(neighbors.approx_knn_join(spark, small_dir)) == found
 
 
-@pytest.mark.parametrize("max_block_rows", [join.MAX_BLOCK_ROWS, 24])
-def test_the_approximate_classifier_nearly_always_agrees_with_the_exact_one(spark, small_dir, monkeypatch, max_block_rows):
-    monkeypatch.setattr(join, "MAX_BLOCK_ROWS", max_block_rows)
+@pytest.mark.parametrize("block_rows", [join.MAX_BLOCK_ROWS, 24])
+def test_the_approximate_classifier_nearly_always_agrees_with_the_exact_one(spark, small_dir, monkeypatch, block_rows):
+    monkeypatch.setattr(join, "MAX_BLOCK_ROWS", block_rows)
     monkeypatch.setattr(cells, "MAX_CELLS", 8)
     shards, numbers, labels, pixels = map(np.array, zip(*tuples(ingest.ingest_image_files(spark, small_dir))))
     folds = brute_force.shuffled_folds([f"{shard}:{number}" for shard, number in zip(shards, numbers)])
