@@ -39,6 +39,9 @@ SAMPLE_ROWS_PER_CELL = 128
 # Cells vary in size. One counts as overgrown at this many times the planned number of rows.
 OVERGROWN = 4
 
+# A visit within a block costs no shuffle, so a query takes detours this many times as long there.
+INNER_SLACK = 2
+
 # Wide rows of a sizeable table are sketched by their leading principal axes, found from a few sampled rows.
 MIN_SKETCHED_WIDTH = 128
 MIN_SKETCHED_ROWS = 4096
@@ -110,19 +113,22 @@ class Cells:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.fmax((squares - squares.min(axis=1, keepdims=True)) / _last_nearby(squares), 0)
 
-    def visits(self, points: np.ndarray, home: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's position and a cell that may hold rows within its squared distance ``limit``.
+    def visits(self, points: np.ndarray, home: int, limit: np.ndarray, spent: np.ndarray | float = 0) -> Pairs:
+        """A point's position, a cell that may hold rows within its squared distance ``limit``, and the detour to it.
 
-        A point without a limit has found too little so far, so its slack begins only beyond the nearest few cells.
+        Each point may have ``spent`` some of its slack on the way here. One without a limit has found too little so
+        far, and visits at least the nearest few cells.
         """
-        radius, pairs = self._radius(limit)[:, None], []
+        radius, left, trips = self._radius(limit)[:, None], np.broadcast_to(self.slack - spent, len(points)), []
         for chunk in self.chunks(points):
             is_near = self.gaps(points[chunk], home) <= radius[chunk]
+            detours = np.broadcast_to(0.0, is_near.shape)
             if self.slack < math.inf:
                 detours = self.detours(points[chunk])
-                is_near &= detours <= self.slack + np.where(np.isinf(radius[chunk]), _last_nearby(detours), 0)
-            pairs.append(np.argwhere(is_near) + (chunk.start, self.first))
-        return tuple(np.concatenate(pairs).T)
+                is_near &= (detours <= left[chunk, None]) | np.isinf(radius[chunk]) & (detours <= _last_nearby(detours))
+            position, cell = np.nonzero(is_near)
+            trips.append((chunk.start + position, self.first + cell, detours[is_near]))
+        return joined(trips)
 
     def reaches(self, points: np.ndarray, homes: np.ndarray, cell: int, limit: np.ndarray) -> np.ndarray:
         """Which points, from any homes, have the border of one given cell within their search radius."""
@@ -173,7 +179,7 @@ class _SubdividedSearch(BlockSearch):
         members, found, visits = grouped(allowed, self._candidate_homes[allowed]), [], []
         for home, residents in grouped(asking, self._query_homes[asking]).items():
             found.append(super().nearest(residents, members.get(home, allowed[:0]), limit))
-            position, cell = self._cells.visits(self._queries[residents], home, limit[residents])
+            position, cell, _ = self._cells.visits(self._queries[residents], home, limit[residents])
             visits.append(np.stack([residents[position], cell])[:, cell != home])
         for cell, visitors in grouped(*np.hstack(visits)).items():
             found.append(super().nearest(visitors, members.get(cell, allowed[:0]), limit))
@@ -192,7 +198,7 @@ def block_search(queries: np.ndarray, candidates: np.ndarray, k: int, cells: Cel
     """The way to search a block of candidates from one of the given cells."""
     sketch = None if cells.axes is None else cells.sketch
     if inner := subcells(candidates, rows_per_cell):
-        return _SubdividedSearch(queries, candidates, k, sketch, replace(inner, slack=cells.slack))
+        return _SubdividedSearch(queries, candidates, k, sketch, replace(inner, slack=INNER_SLACK * cells.slack))
     return BlockSearch(queries, candidates, k, sketch)
 
 

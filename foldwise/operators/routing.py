@@ -1,6 +1,7 @@
 """What the tasks of the approximate neighbour join do: search a block, and send queries on to others in parcels.
 
 One rule, :meth:`Cells.visits`, tells where a query goes at the first level of pivots, at the second, and in a block.
+Its detours at the first two levels add up, since each costs a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from foldwise.arrays import from_blobs, pack_table, to_blobs, to_lists, to_vector, unpack_table
-from foldwise.operators.cells import Cells, cluster, distinct_rows, grouped, subcells
+from foldwise.operators.cells import INNER_SLACK, Cells, cluster, distinct_rows, grouped, subcells
 from foldwise.operators.points import FOUND, POINT
 from foldwise.operators.tiles import Tile, ranges
 from foldwise.workers import settle_worker
@@ -89,23 +90,23 @@ class Router:
         if block is not None:
             tile.search(np.arange(len(residents)), block)
         found, limit = tile.found(), tile.limits.max(axis=0)
-        query, cell = tile.cells.visits(tile.vectors, home, limit)
+        query, cell, detour = tile.cells.visits(tile.vectors, home, limit)
         # Nothing is nearer than a distance of zero, so the members of a crowd of copies stay where they are.
         goes = (np.diff(self.first_blocks)[cell] > (cell == home)) & (limit[query] > 0)
         carried = {"limits": to_lists(tile.limits.T), "is_short": np.isinf(limit)}
         travellers = pa.table({**{name: residents[name] for name in (*_PLACED_COLUMNS, "block")}, **carried})
-        parcels = self._parcels(travellers, query[goes], self.first_blocks[cell[goes]])
+        parcels = self._parcels(travellers, query[goes], self.first_blocks[cell[goes]], detour=detour[goes])
         return pa.concat_tables([self._answers(travellers, found), parcels], promote_options="default")
 
     def forward(self, first_block: int, split: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send the visitors of a split cell on to the blocks of the subcells that they visit."""
-        (cells, firsts), queries, pairs = _read_split(first_block, split), _opened(parcels), []
-        tile = self._tile(queries)
+        (cells, firsts), queries, trips = _read_split(first_block, split), _opened(parcels), []
+        tile, spent = self._tile(queries), to_vector(queries["detour"])
         cells, limit = replace(cells, slack=tile.cells.slack), tile.limits.max(axis=0)
         for nearest, some in grouped(np.arange(len(queries)), cells.home(tile.vectors)).items():
-            place, subcell = cells.visits(tile.vectors[some], nearest, limit[some])
-            pairs.append(np.stack([some[place], subcell]))
-        query, subcell = np.hstack(pairs)
+            place, subcell, _ = cells.visits(tile.vectors[some], nearest, limit[some], spent[some])
+            trips.append(np.stack([some[place], subcell]))
+        query, subcell = np.hstack(trips)
         query, block = np.repeat(query, np.diff(firsts)[subcell]), ranges(firsts[subcell], firsts[subcell + 1])
         is_unseen = block != to_vector(queries["block"])[query]
         return self._parcels(queries, query[is_unseen], block[is_unseen])
@@ -120,7 +121,7 @@ class Router:
         return self._answers(queries, found).filter(to_vector(found.value_lengths()) > 0)
 
     def probe(self, probes: Broadcast[pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Search blocks exactly with a few queries. Each find has the longest ``detour`` on the way to it."""
+        """Search blocks exactly with a few queries. A find's ``detour`` is the least slack that leads to it."""
         settle_worker()
         spaces, searches = to_vector(probes.value["space"]), {}
         for space in np.unique(spaces):
@@ -129,11 +130,11 @@ class Router:
         for number, content, split in (row for batch in batches for row in zip(*batch.columns)):
             for space, (tile, detours) in searches.items():
                 if 0 <= (cell := self._cell_of(number.as_py()) - tile.cells.first) < len(tile.cells.pivots):
-                    to_block = np.maximum(detours[:, cell], self._inner_detours(tile.vectors, number.as_py(), split))
+                    to_block = detours[:, cell] + self._second_detours(tile.vectors, number.as_py(), split)
                     finds = self._probed(tile, unpack_table(content.as_buffer()), to_block)
                     yield finds.add_column(0, "space", pa.array(np.full(len(finds), space)))
 
-    def _inner_detours(self, vectors: np.ndarray, block: int, split: pa.BinaryScalar) -> np.ndarray | float:
+    def _second_detours(self, vectors: np.ndarray, block: int, split: pa.BinaryScalar) -> np.ndarray | float:
         if not split.is_valid:
             return 0.0
         cells, firsts = _read_split(self.first_blocks[self._cell_of(block)], unpack_table(split.as_buffer()))
@@ -147,7 +148,8 @@ class Router:
         query, rows = to_vector(finds["probe"]), np.searchsorted(ids, to_vector(finds["neighbor_id"]))
         detours = to_block[query]
         if len(finds) and (cells := subcells(candidates, self.rows_per_cell)):
-            detours = np.maximum(detours, cells.detours(tile.vectors)[query, cells.home(candidates[rows])])
+            inner = cells.detours(tile.vectors)[query, cells.home(candidates[rows])]
+            detours = np.maximum(detours, inner / INNER_SLACK)
         return finds.select(["probe", "role", "distance"]).append_column("detour", pa.array(detours))
 
     def _tile(self, queries: pa.Table) -> Tile:
@@ -158,17 +160,22 @@ class Router:
     def _cell_of(self, block: int) -> int:
         return int(np.searchsorted(self.first_blocks, block, side="right")) - 1
 
-    def _parcels(self, queries: pa.Table, positions: np.ndarray, blocks: np.ndarray) -> pa.Table:
-        """One compressed value for each block, with all the queries that are to go there."""
-        by_block, ids = grouped(positions, blocks), to_vector(queries["row_id"])
-        columns = {
-            "row_id": pa.array([ids[some[0]] for some in by_block.values()], pa.int64()),
+    def _parcels(self, queries: pa.Table, positions: np.ndarray, blocks: np.ndarray, **notes: np.ndarray) -> pa.Table:
+        """One compressed value for each block, with all the queries that go there and any notes on each one's trip."""
+        by_block, ids = grouped(np.arange(len(blocks)), blocks), to_vector(queries["row_id"])
+
+        def packed(trips: np.ndarray) -> bytes:
+            columns = zip(queries.column_names, queries.take(positions[trips]).columns)
+            return pack_table(pa.table(dict(columns) | {name: values[trips] for name, values in notes.items()}))
+
+        parcels = {
+            "row_id": pa.array([ids[positions[trips[0]]] for trips in by_block.values()], pa.int64()),
             "block": pa.array(list(by_block), pa.int64()),
             "cell": pa.array(map(self._cell_of, by_block), pa.int32()),
             "n_rows": pa.array(map(len, by_block.values()), pa.int64()),
-            "parcel": pa.array([pack_table(queries.take(some)) for some in by_block.values()], pa.binary()),
+            "parcel": pa.array(map(packed, by_block.values()), pa.binary()),
         }
-        return pa.table(columns)
+        return pa.table(parcels)
 
     @staticmethod
     def _answers(queries: pa.Table, found: pa.ListArray) -> pa.Table:

@@ -142,6 +142,6 @@ class Searcher:
         for home in np.unique(tile.homes):
             residents = np.flatnonzero(tile.homes == home)
             for some in (residents[chunk] for chunk in tile.cells.chunks(residents)):
-                place, cell = tile.cells.visits(tile.vectors[some], home, limit[some])
+                place, cell, _ = tile.cells.visits(tile.vectors[some], home, limit[some])
                 firsts, ends = self.first_blocks[cell] + (cell == home), self.first_blocks[cell + 1]
                 yield tuple(column[firsts < ends] for column in (some[place], cell, firsts, ends))
