@@ -132,11 +132,15 @@ CUES = (
     "gpl",
     "licenc",
     "licens",
+    "may not",
+    "not permitted",
     "permission",
+    "prohibited",
     "proprietary",
     "public domain",
     "released under",
     "rights reserved",
+    "trade secret",
     "use only",
     "warrant",
 )
@@ -165,6 +169,7 @@ POINTERS = (
     r"licen[cs]e see",
     r"same (?:terms|licen[cs]e)",
     r"following (?:terms|licen[cs]e)",
+    r"commons legal code",
 )
 
 # Signs that a text denies a licence, or withholds what a licence that it quotes would grant.
@@ -175,7 +180,12 @@ RESTRICTIONS = (
     r"no licen[cs]e is granted\b(?! by)",
     r"proprietary (?:and )?confidential|confidential (?:and )?proprietary|strictly confidential",
     r"(?:this|these) (?:\w+ ){1,3}(?:is|are|contains?) (?:proprietary|confidential)",
-    r"do not (?:copy or )?(?:re)?distribute(?=\W*+\z| this| without)",
+    r"(?:confidential|proprietary) (?:property|information) of|trade secrets? of",
+    r"unauthori[sz]ed (?:\w+ ){1,16}prohibited",
+    r"(?:(?:re)?distribution|copying|reproduction) (?:\w+ ){0,5}(?:is|are) (?:not permitted|(?:strictly )?prohibited)",
+    r"may not be (?:\w+ ){0,4}(?:copied|reproduced|(?:re)?distributed|disclosed)",
+    r"may not (?:use|copy|(?:re)?distribute) (?:\w+ ){0,12}without (?:\w+ ){0,4}(?:agreement|permission|consent)",
+    r"do not (?:copy or )?(?:(?:re)?distribute|share|disclose)(?=\W*+\z| this| without)",
     r"(?:internal|non\W?commercial|personal|evaluation|research) (?:use|purposes) only|not for commercial use",
     r"commons clause",
 )

@@ -119,6 +119,13 @@ def test_a_file_that_states_other_terms_never_gets_the_licence_above_it(spark):
         (UNKNOWN, "# SPDX-License-Identifier: MIT AND BUSL-1.1"),
         ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */\n#include <stdio.h>"),
         (UNKNOWN, "Proprietary and confidential. No license is granted. Do not redistribute."),
+        (UNKNOWN, "Copyright Acme. Unauthorized copying of this file, via any medium, is strictly prohibited."),
+        (UNKNOWN, "This source code is the confidential property of Acme."),
+        (UNKNOWN, "Written for Acme, it may not be reproduced or distributed."),
+        (UNKNOWN, "You may not use, copy, modify or sell this software without a written agreement with Acme."),
+        (UNKNOWN, "By Acme. Redistribution is not permitted."),
+        (UNKNOWN, "CONFIDENTIAL - do not share"),
+        ("GPL-2.0", f"{TEMPLATES['GPL-2.0'][-1]}\n\nYou may not copy the Program except as this License provides."),
         (UNKNOWN, "This file is not licensed under the MIT License."),
         (UNKNOWN, "# This file is not\n# licensed under the MIT License."),
         (UNKNOWN, "Licensed under the Business Source License 1.1. Parts are licensed under the MIT License."),
