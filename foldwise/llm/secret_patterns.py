@@ -24,8 +24,10 @@ MESSAGE_WORDS = tuple(
     """.split()
 )
 
-_SECRET_WORD = r"(?i:pass|pwd|secret|token|key|auth|credential|bearer)"
-_PASSWORD_WORD = r"(?i:pass(?:word|wd|phrase|code)?|pwd)"
+_SECRET_WORD = r"(?i:pass|pwd|(?<![a-z])pw|secret|token|key|auth|credential|bearer)"
+_PASSWORD_WORD = r"(?i:pass(?:word|wd|phrase|code)?|pwd|(?<![a-z])pw)"
+# Where nothing is assigned, "pass" and "pwd" on their own are ordinary words.
+_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase|code)|(?<=\w)(?:pass|pwd))"
 _PLAIN_WORD = r"(?<![a-z])(?:commit|sha\d*|md5|hash|checksum|digest|etag|uuid|id|revision|base64)(?![a-z])"
 _SAMPLE_WORD = r"(?<![a-z])(?:example|sample|dummy|fake|placeholder)(?![a-z])"
 # How the tokens of well-known issuers begin.
@@ -37,6 +39,7 @@ _SIGN = (
     r"""\\?["'`]?\]?[ \t]*+(?:(?::[ \t]*+)?(?:[Ss]tring|&?str|bytes|value)[ \t]*+(?==))?"""
     r"(?:=>|={1,3}|[:?]=|:|<-)[ \t]*+"
 )
+_LINE_BREAK = r"""(?<== ?)[(\\]?\s++|(?<=: ?)\s++(?!"{3}|'{3})"""
 _OPENING = r"""[bruf@]{0,2}(?>"{3}|'{3}|\\"|["'`])"""
 # A quoted value reaches to its closing quote. What merely lies between two strings of a program is none.
 _QUOTED = (
@@ -51,6 +54,7 @@ _BARE = (
     rf"""(?![:="'`])(?:{_PLAIN}|[,;&](?![\w .-]{{1,24}}=|amp;)(?={_PLAIN})|[)>="'`](?=\w)"""
     rf"""|\((?=[^\s(),"'=]++(?:\)\w|\s|\z))|<(?!/|[a-z]++[\s/>])(?={_PLAIN})){{6,}}+={{0,2}}"""
 )
+_END_OF_FIRST_ARGUMENT = r"""["'](?<=\( ?["'][\w.-]{1,40}["']), *+"""
 _OPTION = rf"(?<![\w-])--?[\w-]++{_AFTER_SECRET_NAME}[ \t]++(?!-)|(?:sshpass|mysql\w*+[^\n]{{0,80}}?) -p ?+(?!-)"
 
 # Each way to write a secret down: what leads up to it, and the value itself. Earlier forms are tried first.
@@ -61,7 +65,8 @@ FORMS = {
         r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)",
     ),
     "password of a URL": (r"://[\w.%+@-]*+:", r"""(?!\d++[?#,])[^\s/"]{4,}(?=@)"""),
-    "quoted setting": (rf"(?<=\w)(?={_SIGN}){_AFTER_SECRET_NAME}{_SIGN}(?:(?<== ?)[(\\]?\s++)?{_OPENING}", _QUOTED),
+    "quoted setting": (rf"(?<=\w)(?={_SIGN}){_AFTER_SECRET_NAME}{_SIGN}(?:{_LINE_BREAK})?{_OPENING}", _QUOTED),
+    "second of a pair of name and password": (rf"""(?<=auth ?)= ?\(["'][\w.@-]++["'], *+{_OPENING}""", _QUOTED),
     "password that has a line to itself": (
         rf"(?:\A|\n)[ \t]*+(?:export |set |ENV |- )?[\w.-]++(?={_SIGN})(?<={_PASSWORD_WORD}){_SIGN}",
         rf"(?!{_OPENING}|[=>:]|[\w.]++[(\[]\S*+(?<=[()\[\],;]))\S{{4,}}(?<![,;])(?=[,;]?[ \t\r]*+(?:\n|\z))",
@@ -72,10 +77,11 @@ FORMS = {
         r"(?<=CDATA\[)(?:[^\]<]|\](?!\]>)|<(?!!\[))++|[^<\n]{3,}[^<\s](?=\s*+</)",
     ),
     "quoted option, argument or statement": (
-        rf"""(?:{_OPTION}|{_PASSWORD_WORD}(?: is | |\(|["'], *+)|(?i:identified by) ){_OPENING}""",
+        rf"(?:{_OPTION}|{_PASSWORD_NAME}(?: is | |\(|{_END_OF_FIRST_ARGUMENT})|(?i:identified by) ){_OPENING}",
         _QUOTED,
     ),
     "option": (rf"""{_OPTION}|(?<= )(?:-u|--user) ["']?[\w.@-]++:""", _BARE),
+    "header of basic authentication": (r"(?<=(?i:authorization)): Basic ", _BARE),
     "password in a sentence": (r"(?i:password|passwd|passphrase)(?: is:?)? ++", rf"(?=[^\s\d]*+\d){_BARE}"),
     "long run of token characters that has a digit or a known beginning": (
         r"(?<![\w+/-])(?=[\w+/-]{16})",
@@ -115,7 +121,7 @@ COVERAGES = {
 }
 
 _UP_TO_VALUE = r"""(?:\W{1,4}(?:is|value|string|str|bytes|cdata)| [^<>]*(?=>))?\W{1,8}(?:[bruf]{1,2}["']+)?\z"""
-_LOGIN = r"""://[\w.%+@-]*:\z|identified by \W\z| (?:-u|--user) \S+:\z| -p ?["']?\z"""
+_LOGIN = r"""(?:://[\w.%+@-]*:|identified by \W| (?:-u|--user) \S+:| -p ?["']?|auth ?= ?\(\S+, ?\W|: basic )\z"""
 # What stands for a value that is filled in later: a reference to it, or a plain text with slots.
 _REFERENCE = r"[$#]?\{.*\}|\$\(.*\)|\$[A-Za-z_]+|<.*>|%\w+%|%\(\w+\)s"
 _FORMAT = r"(?:[\w .,:/=?&$-]*+(?:\{[a-z_.]*+\}|%s\b))++[\w .,:/=?&-]*+"

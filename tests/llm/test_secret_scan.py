@@ -51,6 +51,7 @@ def test_secrets_are_masked_and_their_lookalikes_stay(spark, forest):
         ('password = "{}"\n', "purplestaple"),
         ("DB_PASSWORD={}\n", "Liverpool99"),
         ("Authorization: Bearer {}", MIXED),
+        ("Authorization: Basic {}\n", MIXED[:22] + "=="),
         ("a key:\n{}\nafter", f"-----BEGIN RSA PRIVATE KEY-----\n{MIXED}\n{MIXED}==\n-----END RSA PRIVATE KEY-----"),
     ]
     harmless = [
@@ -74,6 +75,7 @@ def test_no_character_of_a_password_is_left_in_any_form(spark, forest):
         *('password: str = "{}"', 'config["password"] = "{}"', 'password = """{}"""', "const password = `{}`;"),
         *('{{\\"password\\": \\"{}\\"}}', '<add key="Password" value="{}"/>', 'login --password "{}" --verbose'),
         *("define('DB_PASSWORD', '{}');", 'client.setPassword("{}");', "CREATE USER jo IDENTIFIED BY '{}';"),
+        *('get(url, auth=("jo", "{}"))', 'password:\n  "{}"\n', "$pw = '{}';", "define('DB_PASS', '{}');"),
         *("<password>{}</password>", "<db:Password>\n  {}\n</db:Password>", "<password><![CDATA[{}]]></password>"),
     ]
     bare = [
@@ -159,6 +161,8 @@ def test_code_that_merely_speaks_of_keys_and_tokens_stays(spark, forest):
         "token_type = 'bare-quoted-string'",
         'zone(key="America/New_York")',
         "tokenizer = WordSplitter(vocabulary)",
+        "words = ['pass', 'raise', 'pwd', 'quit', 'password', 'label']",
+        'class Token:\n    """One unit of source."""',
         'password = getpass("Password: ")',
         '"password": "Please enter your password"',
         'password: "{{ vault_password }}"',
