@@ -34,11 +34,15 @@ _SAMPLE_WORD = r"(?<![a-z])(?:example|sample|dummy|fake|placeholder)(?![a-z])"
 _ISSUER = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|eyJ|-----BEGIN)"
 
 _AFTER_SECRET_NAME = rf"(?<={_SECRET_WORD}[\w-]{{0,16}})"
-# What stands between a name and its value: the end of a quoted key, perhaps a type, and a sign of assignment.
+# What stands between a name and its value: the end of a quoted or bold key, perhaps a type or a field that is called
+# "value", and a sign of assignment.
 _SIGN = (
-    r"""\\?["'`]?\]?[ \t]*+(?:(?::[ \t]*+)?(?:[Ss]tring|&?str|bytes|value)[ \t]*+(?==))?"""
-    r"(?:=>|={1,3}|[:?]=|:|<-)[ \t]*+"
+    r"""\\?["'`]?(?:\]|\[\d*+\]|\*\*)?"""
+    r"""(?:[ \t]*+(?:(?::[ \t]*+)?(?:[Ss]tring|&?str|bytes|value)[ \t]*+(?==))?|[,\s]\s*+["']?[Vv]alue["']?(?=:))"""
+    r"(?:=>|={1,3}|[:?]=|:(?:\*\*(?= ))?+|<-)[ \t]*+"
 )
+# What stands between a setting that is looked up and the value to take if it is missing.
+_OR_ELSE = r"""(?:["']?[)\]]? (?:\|\||\?\?)|["']\) or) """
 _LINE_BREAK = r"""(?<== ?)[(\\]?\s++|(?<=: ?)\s++(?!"{3}|'{3})"""
 _OPENING = r"""[bruf@]{0,2}(?>"{3}|'{3}|\\"|["'`])"""
 # A quoted value reaches to its closing quote. What merely lies between two strings of a program is none.
@@ -54,8 +58,13 @@ _BARE = (
     rf"""(?![:="'`])(?:{_PLAIN}|[,;&](?![\w .-]{{1,24}}=|amp;)(?={_PLAIN})|[)>="'`](?=\w)"""
     rf"""|\((?=[^\s(),"'=]++(?:\)\w|\s|\z))|<(?!/|[a-z]++[\s/>])(?={_PLAIN})){{6,}}+={{0,2}}"""
 )
+_NEXT_TAG = r"</(?:name|key)>\s*+<(?:value|string)"
 _END_OF_FIRST_ARGUMENT = r"""["'](?<=\( ?["'][\w.-]{1,40}["']), *+"""
-_OPTION = rf"(?<![\w-])--?[\w-]++{_AFTER_SECRET_NAME}[ \t]++(?!-)|(?:sshpass|mysql\w*+[^\n]{{0,80}}?) -p ?+(?!-)"
+# The command is only looked back at, so that secrets between it and its "-p" are found as well.
+_OPTION = (
+    rf"(?<![\w-])--?[\w-]++{_AFTER_SECRET_NAME}[ \t]++(?!-)"
+    r"| -p(?:(?<=sshpass -p|mysql[^\n]{3,90}) ?+| (?<=login [^\n]{3,90}))(?!-)"
+)
 
 # Each way to write a secret down: what leads up to it, and the value itself. Earlier forms are tried first.
 FORMS = {
@@ -66,6 +75,7 @@ FORMS = {
     ),
     "password of a URL": (r"://[\w.%+@-]*+:", r"""(?!\d++[?#,])[^\s/"]{4,}(?=@)"""),
     "quoted setting": (rf"(?<=\w)(?={_SIGN}){_AFTER_SECRET_NAME}{_SIGN}(?:{_LINE_BREAK})?{_OPENING}", _QUOTED),
+    "default of a setting": (rf"(?<=\w)(?={_OR_ELSE}){_AFTER_SECRET_NAME}{_OR_ELSE}{_OPENING}", _QUOTED),
     "second of a pair of name and password": (rf"""(?<=auth ?)= ?\(["'][\w.@-]++["'], *+{_OPENING}""", _QUOTED),
     "password that has a line to itself": (
         rf"(?:\A|\n)[ \t]*+(?:export |set |ENV |- )?[\w.-]++(?={_SIGN})(?<={_PASSWORD_WORD}){_SIGN}",
@@ -73,7 +83,7 @@ FORMS = {
     ),
     "setting": (rf"(?<=\w)(?={_SIGN}){_AFTER_SECRET_NAME}(?>{_SIGN})(?:(?<=: )[|>][+-]?\s++)?", _BARE),
     "element": (
-        rf"<[\w:.-]++{_AFTER_SECRET_NAME}(?: [^<>]*+)?>\s*+(?:<!\[CDATA\[)?",
+        rf"(?:<[\w:.-]++{_AFTER_SECRET_NAME}(?: [^<>]*+)?|(?=</){_AFTER_SECRET_NAME}{_NEXT_TAG})>\s*+(?:<!\[CDATA\[)?",
         r"(?<=CDATA\[)(?:[^\]<]|\](?!\]>)|<(?!!\[))++|[^<\n]{3,}[^<\s](?=\s*+</)",
     ),
     "quoted option, argument or statement": (
@@ -82,7 +92,10 @@ FORMS = {
     ),
     "option": (rf"""{_OPTION}|(?<= )(?:-u|--user) ["']?[\w.@-]++:""", _BARE),
     "header of basic authentication": (r"(?<=(?i:authorization)): Basic ", _BARE),
-    "password in a sentence": (r"(?i:password|passwd|passphrase)(?: is:?)? ++", rf"(?=[^\s\d]*+\d){_BARE}"),
+    "password in a sentence or a row of a table": (
+        r"(?i:password|passwd|passphrase|requirepass)(?: is:?| *+\|)? ++",
+        rf"(?=[^\s\d]*+\d){_BARE}",
+    ),
     "long run of token characters that has a digit or a known beginning": (
         r"(?<![\w+/-])(?=[\w+/-]{16})",
         rf"(?={_ISSUER}|[A-Za-z_+/-]*+\d)[\w+/-]++(?:\.[\w-]{{16,}}+)*+(?:(?!{_AFTER_SECRET_NAME})={{1,2}})?",
@@ -91,10 +104,10 @@ FORMS = {
 
 # Every form begins with one of these, and none in the middle of a word. Most places of a text need no further test.
 _BEGINNINGS = (
-    r" (?:[-:<=?& \t]|[Ss]tr|bytes|value)",
-    r"""[-:<=?&\\"'`\]\t\n]""",
+    r" (?:[-:<=?&| \t\r\n]|[Ss]tr|bytes|\W?[Vv]alue)",
+    r"""[-:<=?&*\\"'`\[\]\t\r\n]|,\s*+["']?[Vv]alue""",
     r"[\w+/-]{16}",
-    r"[Pp](?i:ass|wd)|[Ii](?i:dentified)|mysql|sshpass|\A",
+    r"[Pp](?i:ass|wd)|[Ii](?i:dentified)|[Rr](?i:equirepass)|\A",
 )
 
 # Group 1 is the lead. Each lead ends in an empty group of its own, and only the value that refers to it can follow.
@@ -120,7 +133,10 @@ COVERAGES = {
     "message_coverage": rf"(?<!\S)(?i:{'|'.join(MESSAGE_WORDS)})[.:!?,]?(?: |\z)",
 }
 
-_UP_TO_VALUE = r"""(?:\W{1,4}(?:is|value|string|str|bytes|cdata)| [^<>]*(?=>))?\W{1,8}(?:[bruf]{1,2}["']+)?\z"""
+_UP_TO_VALUE = (
+    rf"(?:\W{{1,4}}(?:is|or|value|string|str|bytes|cdata)|\[\d+|{_NEXT_TAG}| [^<>]*(?=>))?"
+    r"""\W{1,8}(?:[bruf]{1,2}["']+)?\z"""
+)
 _LOGIN = r"""(?:://[\w.%+@-]*:|identified by \W| (?:-u|--user) \S+:| -p ?["']?|auth ?= ?\(\S+, ?\W|: basic )\z"""
 # What stands for a value that is filled in later: a reference to it, or a plain text with slots.
 _REFERENCE = r"[$#]?\{.*\}|\$\(.*\)|\$[A-Za-z_]+|<.*>|%\w+%|%\(\w+\)s"

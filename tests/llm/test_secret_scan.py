@@ -51,6 +51,7 @@ def test_secrets_are_masked_and_their_lookalikes_stay(spark, forest):
         ('password = "{}"\n', "purplestaple"),
         ("DB_PASSWORD={}\n", "Liverpool99"),
         ("Authorization: Bearer {}", MIXED),
+        ("mysql --auth-token={} -p", MIXED),
         ("Authorization: Basic {}\n", MIXED[:22] + "=="),
         ("a key:\n{}\nafter", f"-----BEGIN RSA PRIVATE KEY-----\n{MIXED}\n{MIXED}==\n-----END RSA PRIVATE KEY-----"),
     ]
@@ -63,6 +64,9 @@ def test_secrets_are_masked_and_their_lookalikes_stay(spark, forest):
         "token: xxxxxxxxxxxxxxxxxxxx",
         "Donaudampfschifffahrtsgesellschaft and release-manager-build-2024",
         f'token = "{MASK}"',
+        "- name: DB_PASSWORD\n  valueFrom:\n    secretKeyRef:\n",
+        "| password | string | required |",
+        "mkdir -p build/output2 && ssh -p 222222 host",
     ]
     docs = documents(spark, [context.format(secret) for context, secret in secrets] + harmless)
     assert masked(docs, forest) == [context.format(MASK) for context, _ in secrets] + harmless
@@ -77,10 +81,15 @@ def test_no_character_of_a_password_is_left_in_any_form(spark, forest):
         *("define('DB_PASSWORD', '{}');", 'client.setPassword("{}");', "CREATE USER jo IDENTIFIED BY '{}';"),
         *('get(url, auth=("jo", "{}"))', 'password:\n  "{}"\n', "$pw = '{}';", "define('DB_PASS', '{}');"),
         *("<password>{}</password>", "<db:Password>\n  {}\n</db:Password>", "<password><![CDATA[{}]]></password>"),
+        *('char password[] = "{}";', 'char password[32] = "{}";', '{{"name": "DB_PASSWORD", "value": "{}"}}'),
+        *('x = process.env.DB_PASSWORD || "{}";', 'x = getenv("DB_PASSWORD") or "{}"', "x = $env['password'] ?? '{}'"),
+        *("<name>db.password</name>\n  <value>{}</value>", '- name: DB_PASSWORD\r\n  value: "{}"'),
     ]
     bare = [
         *("DB_PASSWORD={}\n", "  password: {}", "login --password {} --verbose", "redis://:{}@host:6379"),
         *("Server=db;Pwd={};Database=shop", "/login?password={}&next=home", "curl -u jo:{} host", "my password is {}"),
+        *("- name: DB_PASSWORD\n  value: {}\n", "docker login -u jo -p {} host", "requirepass {}\n"),
+        *("**Password:** {}", "**Password**: {}", "| password | {} |", "mysql -u jo -p{} shop", "sshpass -p {} ssh"),
     ]
     words = ["Tr0ub4dor&3xK9qLm", "x9;Kq2#mZ8vLp", "aB3(kq9)Zx7mW", "hG7kq2Zx9m", "p@ss,W0rd>77"]
     cases = [(form, value) for form in quoted + bare for value in words]
