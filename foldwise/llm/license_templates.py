@@ -107,7 +107,13 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    "LicenseRef-All-Rights-Reserved": (
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+        "All rights reserved.",
+        "Copyright (c). All rights reserved.",
+    ),
     "MIT": (*_notices("the MIT License"), _MIT),
     "MPL-1.1": _notices("the Mozilla Public License, Version 1.1"),
     "MPL-2.0": (*_notices("the Mozilla Public License, Version 2.0"), _MOZILLA_HEADER),
@@ -119,29 +125,51 @@ LAST_RESORT = "LicenseRef-All-Rights-Reserved"
 
 # Parts of words that mark a sentence as speaking of a licence. No other sentence is looked at on its own.
 CUES = (
+    "academic",
+    "agreement",
     "attribution",
+    "be sold",
     "cc by",
     "cc-by",
     "cc0 ",
     "commercial",
     "commons",
     "confidential",
+    "consent",
     "copyright",
+    "customers",
+    "derechos",
+    "disclos",
     "distribut",
+    "droits",
+    "employees",
+    "engineer",
+    "eula",
+    "forbidden",
     "free software",
     "gpl",
     "licenc",
     "licens",
     "may not",
+    " nda",
     "not permitted",
+    "outside",
     "permission",
+    "personal",
     "prohibited",
     "proprietary",
     "public domain",
+    "purposes",
     "released under",
+    "resale",
     "rights reserved",
+    "sell",
+    "subscri",
+    "terms of",
     "trade secret",
+    "train",
     "use only",
+    "vorbehalten",
     "warrant",
 )
 
@@ -155,6 +183,7 @@ STATEMENTS = (
     r"(?:licen[cs]ed|released) under",
     rf"{GRANTING}.{{0,120}}?(?:licen[cs]e|gpl)",
     r"(?:governed by|covered by|subject to|under the terms of) .{0,120}?licen[cs]e",
+    r"(?:governed by|subject to) (?:\w+ ){0,5}(?:(?:end user|subscription) agreement|eula\b|terms of (?:service|use))",
     r"(?:public|source|software|commercial) licen[cs]e",
     r"(?m:^)[^\w\n]*+(?:licen[cs]e[:=]|(?<=@)licen[cs]e) \w",
     r"is free software",
@@ -172,6 +201,15 @@ POINTERS = (
     r"commons legal code",
 )
 
+# The parts from which restrictions are put together: the work, what is done with it, to what end, and by whom.
+_WORK = r"(?:this|these) (?:source )?(?:software|code|files?|works?|programs?|library|documents?|datasets?|materials?)"
+_DEALING = r"(?:(?:re)?sell|rent|lease|publish|disclose|decompile|reverse engineer)"
+_ACT = r"(?:(?:re)?distribution|reproduction|resale|reverse engineering|commercial use)"
+_PURPOSE = r"(?:non\W?commercial|personal|evaluation|research|academic|educational)"
+_INSIDERS = r"(?:customers|employees|subscribers|licensees)"
+_NOT_TO_BE = r"(?:(?:may|must|shall) not|not to) be (?:\w+ ){0,3}"
+_LEAVE = r"(?:written (?:consent|permission|agreement)|(?:paid|commercial) (?:subscription|licen[cs]e))"
+
 # Signs that a text denies a licence, or withholds what a licence that it quotes would grant.
 RESTRICTIONS = (
     rf"(?:not|no longer|never|\w+n t) (?:\w+ ){{0,2}}(?:{GRANTING}|(?:covered by|under) the \w+ licen[cs]e)",
@@ -186,6 +224,13 @@ RESTRICTIONS = (
     r"may not be (?:\w+ ){0,4}(?:copied|reproduced|(?:re)?distributed|disclosed)",
     r"may not (?:use|copy|(?:re)?distribute) (?:\w+ ){0,12}without (?:\w+ ){0,4}(?:agreement|permission|consent)",
     r"do not (?:copy or )?(?:(?:re)?distribute|share|disclose)(?=\W*+\z| this| without)",
-    r"(?:internal|non\W?commercial|personal|evaluation|research) (?:use|purposes) only|not for commercial use",
+    rf"(?:internal|{_PURPOSE}) (?:use|purposes) only|(?:only|solely|free) for {_PURPOSE} (?:use|purposes)",
+    rf"not for {_ACT}|{_ACT} (?:\w+ ){{0,5}}(?:is|are) (?:strictly )?(?:forbidden|prohibited|not permitted)",
+    rf"(?:use|usage|copying|{_ACT}) (?:\w+ ){{0,5}}requires? (?:\w+ ){{0,3}}{_LEAVE}",
+    rf"(?:may|must|shall) not (?:\w+ ){{0,4}}{_DEALING} (?:\w+ ){{0,6}}{_WORK}\b(?! except)",
+    rf"{_NOT_TO_BE}(?:sold\b(?! by itself)|reverse engineered|outside (?:of )?the (?:company|organi[sz]ation))",
+    rf"{_NOT_TO_BE}used (?:to train|for training) (?:\w+ ){{0,2}}(?:ai\b|machine learning|language models)",
+    rf"(?:only be used|used? (?:only|solely)|(?:only|solely) for use) by (?:\w+ ){{0,4}}{_INSIDERS}",
+    r"(?:provided under|shared under|subject to|covered by) (?:\w+ ){0,2}(?:nda\b|non\W?disclosure)",
     r"commons clause",
 )

@@ -146,6 +146,27 @@ def test_a_file_that_states_other_terms_never_gets_the_licence_above_it(spark):
     assert [row[2] for row in found] == ["header"] * (len(cases) - 2) + ["inherited"] * 2
 
 
+def test_terms_that_never_say_licence_block_inheritance_and_advice_to_programmers_does_not(spark):
+    restricted = [
+        *("This code may only be used by Acme customers.", "For evaluation purposes only.", "Provided under NDA."),
+        *("Use of this file requires a paid subscription.", "You may not sell this software.", "Not for resale."),
+        *("Subject to the Acme End User Agreement.", "Academic use only; contact us for other uses."),
+        *("Reverse engineering is forbidden.", "Property of Acme Corp. Not to be shared outside the company."),
+        *("Usage is governed by the Acme Terms of Service.", "Free for personal use."),
+        *("Must not be used to train machine learning models.", "Copying requires written consent of the author."),
+    ]
+    reserved = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."]
+    advice = [
+        *("This function may not return null.", "Do not edit: generated file.", "For testing purposes only."),
+        *("The buffer must not be shared outside the thread.", "Held-out rows must not be used to train the model."),
+        *("Lists the customers who gave their consent.", "Copying is forbidden, so the constructor is deleted."),
+    ]
+    texts = [f"# {text}\n\nimport os\n" for text in restricted + reserved + advice]
+    rows = [(-1, "LICENSE", TEMPLATES["MIT"][-1]), *((n, f"src/{n}.py", text) for n, text in enumerate(texts))]
+    found = [name for _, name in tuples(scan_licenses(small_frame(spark, rows, FILES)), "doc_id", "license")[1:]]
+    assert found == [UNKNOWN] * len(restricted) + [LAST_RESORT] * len(reserved) + ["MIT"] * len(advice)
+
+
 def test_a_licence_of_several_paragraphs_is_named_however_far_down_it_begins(spark):
     holders = "".join(f"Copyright {1990 + n} {prose(n, 30)}\n\n" for n in range(40))
     names = ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
