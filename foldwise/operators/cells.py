@@ -39,6 +39,9 @@ SAMPLE_ROWS_PER_CELL = 128
 # Cells vary in size. One counts as overgrown at this many times the planned number of rows.
 OVERGROWN = 4
 
+# The nearest few pivots tell how far apart pivots lie around a point.
+NEARBY_CELLS = 4
+
 # A visit within a block costs no shuffle, so a query takes detours this many times as long there.
 INNER_SLACK = 2
 
@@ -50,24 +53,30 @@ MAX_SKETCH_AXES = 127
 _REFINEMENTS = 4
 _AXIS_ROWS = 512
 _SAMPLE_ROWS_PER_SUBCELL = 16
-_NEARBY_CELLS = 4
 _PAIRS_PER_CHUNK = 1 << 20
 _ROWS_PER_CHUNK = 1024
 _RELATIVE_ERROR = 1e-10
 
 
-def _last_nearby(by_cell: np.ndarray) -> np.ndarray:
+def _last_nearby(by_cell: np.ndarray, count: int = NEARBY_CELLS) -> np.ndarray:
     """A column with the greatest of each row's few least values."""
-    last = min(_NEARBY_CELLS, by_cell.shape[1]) - 1
+    last = min(count, by_cell.shape[1]) - 1
     return np.partition(by_cell, last)[:, [last]]
 
 
+def as_detours(squares: np.ndarray, least: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Squared distances to pivots, measured by the :meth:`Cells.yardsticks` of their points."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.fmax((squares - least) / unit, 0)
+
+
 @dataclass(frozen=True, eq=False)
 class Cells:
     """The cells of one space, numbered from ``first``. Pivots are kept relative to ``centre``.
 
     A query visits a cell whose border is within its search radius, unless the detour to its pivot exceeds ``slack``.
     An infinite slack misses nothing; a small one trades a few neighbours for many visits (after Chen et al., 2021).
+    One that has found too little visits at least the ``n_nearby`` nearest. Only a cell that ``is_open`` is visited.
     """
 
     first: int
@@ -75,6 +84,8 @@ class Cells:
     pivots: np.ndarray
     slack: float = math.inf
     axes: np.ndarray | None = None
+    n_nearby: int = NEARBY_CELLS
+    is_open: np.ndarray | bool = True
 
     def sketch(self, points: np.ndarray) -> np.ndarray:
         """Coordinates along the axes, then the distance from their span. No two points get farther apart."""
@@ -103,15 +114,25 @@ class Cells:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.fmax((to_pivots - to_pivots[:, [own]] - doubt) / (2 * apart), 0)
 
-    def detours(self, points: np.ndarray) -> np.ndarray:
-        """How much farther each pivot is from each point than its nearest, relative to the spacing of the pivots there.
+    def squares(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance of each point to each pivot."""
+        centred = points - self.centre
+        return np.maximum(self._to_pivots(centred) + squared_norms(centred)[:, None], 0)
 
-        Both are squared distances, and the spacing is that to the last of the nearest few pivots.
+    def yardsticks(self, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two columns: each point's squared distance to its nearest open pivot, and the unit of its detours.
+
+        The unit is the distance to the last of the nearest few pivots, times the same among the open ones. The first
+        is the spacing of the pivots, and the second is how fast a squared distance grows out there. So one cell's
+        width is about the same detour, however far off the open cells begin.
         """
-        centred = points - self.centre
-        squares = np.maximum(self._to_pivots(centred) + squared_norms(centred)[:, None], 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return np.fmax((squares - squares.min(axis=1, keepdims=True)) / _last_nearby(squares), 0)
+        to_open = np.where(self.is_open, squares, np.inf)
+        return to_open.min(axis=1, keepdims=True), np.sqrt(_last_nearby(squares)) * np.sqrt(_last_nearby(to_open))
+
+    def detours(self, points: np.ndarray) -> np.ndarray:
+        """How much farther each pivot is from each point than its nearest open one. Infinite unless it is open."""
+        squares = self.squares(points)
+        return np.where(self.is_open, as_detours(squares, *self.yardsticks(squares)), np.inf)
 
     def visits(self, points: np.ndarray, home: int, limit: np.ndarray, spent: np.ndarray | float = 0) -> Pairs:
         """A point's position, a cell that may hold rows within its squared distance ``limit``, and the detour to it.
@@ -121,11 +142,12 @@ class Cells:
         """
         radius, left, trips = self._radius(limit)[:, None], np.broadcast_to(self.slack - spent, len(points)), []
         for chunk in self.chunks(points):
-            is_near = self.gaps(points[chunk], home) <= radius[chunk]
+            is_near = (self.gaps(points[chunk], home) <= radius[chunk]) & self.is_open
             detours = np.broadcast_to(0.0, is_near.shape)
             if self.slack < math.inf:
                 detours = self.detours(points[chunk])
-                is_near &= (detours <= left[chunk, None]) | np.isinf(radius[chunk]) & (detours <= _last_nearby(detours))
+                is_nearby = detours <= _last_nearby(detours, self.n_nearby)
+                is_near &= (detours <= left[chunk, None]) | np.isinf(radius[chunk]) & is_nearby
             position, cell = np.nonzero(is_near)
             trips.append((chunk.start + position, self.first + cell, detours[is_near]))
         return joined(trips)
@@ -198,7 +220,8 @@ def block_search(queries: np.ndarray, candidates: np.ndarray, k: int, cells: Cel
     """The way to search a block of candidates from one of the given cells."""
     sketch = None if cells.axes is None else cells.sketch
     if inner := subcells(candidates, rows_per_cell):
-        return _SubdividedSearch(queries, candidates, k, sketch, replace(inner, slack=INNER_SLACK * cells.slack))
+        inner = replace(inner, slack=INNER_SLACK * cells.slack, n_nearby=cells.n_nearby)
+        return _SubdividedSearch(queries, candidates, k, sketch, inner)
     return BlockSearch(queries, candidates, k, sketch)
 
 

@@ -8,6 +8,9 @@ A query searches its own block, and then goes to those that may hold something n
 detour away. How long a detour is worth it is measured in every search: a bounded sample of the queries is compared with
 all candidates, and the least slack that finds the wanted share of their true neighbours is taken. So a block is
 shuffled twice however many queries there are, and a query once for each block that it visits.
+
+Cells that hold only a query's own part count for nothing, neither as a visit nor as the start of a detour. A query
+that still finds too little widens its search step by step, so it never goes much farther than it has to.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import routing
 from foldwise.operators.cells import OVERGROWN, Cells, plan_cells, sample_sizes, uniform_draw
+from foldwise.operators.census import Census
 from foldwise.operators.points import (
     BLOCKS,
     cell_sizes,
@@ -46,13 +50,15 @@ log = logging.getLogger(__name__)
 PROBE_QUERIES = 512
 # A block is copied to a further task when it has this many times as many visitors as a full block has rows.
 VISITORS_PER_ROW = 8
+# A query that has found too little searches again in this many times as many cells.
+WIDENING = 4
 
 _SLACK_STEPS = 4096
 _QUERY_ID = ["row_id", "roles"]
 _SPLITS = "cell int, block bigint, content binary"
 _LAYOUT = (
     "space int, first int, centre array<double>, pivots array<double>, axes array<double>, k int, rows_per_cell int, "
-    "block_rows int, first_blocks array<bigint>"
+    "block_rows int, first_blocks array<bigint>, sole_parts array<bigint>"
 )
 
 
@@ -83,7 +89,7 @@ def _still_short(answers: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class NeighborIndex:
-    """Candidates laid out for searches of their ``k`` nearest. Only ``cells`` and ``first_blocks`` are ever collected.
+    """Candidates laid out for searches of their ``k`` nearest. Only facts about whole ``cells`` are ever collected.
 
     Cell c has the blocks numbered from ``first_blocks[c]`` up to the next cell's. If those are several, ``splits`` has
     its pivots under the first of their numbers.
@@ -93,6 +99,7 @@ class NeighborIndex:
     rows_per_cell: int
     block_rows: int
     first_blocks: np.ndarray
+    census: Census
     cells: dict[int, Cells]
     splits: DataFrame
     blocks: DataFrame
@@ -105,7 +112,7 @@ class NeighborIndex:
         planned = plan_cells(points, sizes, width, rows_per_cell, max_block_rows // 2)
         with broadcast(spark, planned) as cells:
             candidates = place(points.where("is_candidate"), width, cells)
-        (n_candidates,) = cell_sizes(candidates, sum(len(of_space.pivots) for of_space in planned.values()), "true")
+        census, n_candidates = Census.take(candidates, sum(len(of_space.pivots) for of_space in planned.values()))
         block_rows = min(OVERGROWN * max(rows_per_cell, int(n_candidates.mean())), max_block_rows)
 
         splits, n_blocks = small_frame(spark, [], routing.SPLIT), np.ones_like(n_candidates)
@@ -118,7 +125,7 @@ class NeighborIndex:
                 n_blocks[cell] = count
         first_blocks = np.append(0, n_blocks.cumsum())
         splits = splits.select("cell", of_cell(first_blocks).alias("block"), "content")
-        index = cls(k, rows_per_cell, block_rows, first_blocks, planned, splits, small_frame(spark, [], BLOCKS))
+        index = cls(k, rows_per_cell, block_rows, first_blocks, census, planned, splits, small_frame(spark, [], BLOCKS))
         return replace(index, blocks=packed_blocks(index._settled(candidates), index.n_blocks))
 
     @property
@@ -129,29 +136,26 @@ class NeighborIndex:
         """About ``recall`` of the true neighbours of the queries among the points, or more, with exact distances.
 
         A find as near as the true k-th counts as true. Every query gets k neighbours, or all if there are fewer: the
-        few that find too little around them search again without any approximation.
+        few that find too little around them search again, in ever more cells and at last without any approximation.
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
         width = len(next(iter(self.cells.values())).centre)
         with broadcast(points.sparkSession, self.cells) as cells:
-            exact = Router(cells, self.first_blocks, self.k, self.rows_per_cell)
+            exact = Router(cells, self.first_blocks, self.census, self.k, self.rows_per_cell)
             queries = self._settled(place(with_roles(points).where("is_query"), width, cells))
-            answers = self._find(queries, replace(exact, slacks=self._measure_slacks(queries, exact, recall)))
-            short = _still_short(answers, self.k)
-            if not short.isEmpty():
-                again = self._find(checkpoint(queries.join(short, _QUERY_ID, "left_semi")), exact)
-                answers = checkpoint(answers.join(short, _QUERY_ID, "left_anti").unionByName(again))
+            answers = self._find_enough(queries, replace(exact, slacks=self._measure_slacks(queries, exact, recall)))
         return ranked(answers, self.k)
 
     def save(self, outputs: Outputs) -> None:
         """Store the index as three tables. ``layout`` is written last, and marks it as complete."""
         tables = {"splits": self.splits, "blocks": self.blocks}
         concurrently(outputs.spark, [partial(outputs.table(name).replace, rows) for name, rows in tables.items()])
-        sizes, rows = (self.k, self.rows_per_cell, self.block_rows, self.first_blocks), []
+        shared = self.k, self.rows_per_cell, self.block_rows, self.first_blocks, self.census.sole_parts.ravel()
+        rows = []
         for space, cells in self.cells.items():
             axes = None if cells.axes is None else cells.axes.ravel()
-            rows.append((space, cells.first, cells.centre, cells.pivots.ravel(), axes, *sizes))
+            rows.append((space, cells.first, cells.centre, cells.pivots.ravel(), axes, *shared))
         outputs.report({"layout": small_frame(outputs.spark, rows, _LAYOUT)})
 
     @classmethod
@@ -161,9 +165,10 @@ class NeighborIndex:
         for row in layout:
             pivots, axes = (values and np.reshape(values, (-1, len(row.centre))) for values in (row.pivots, row.axes))
             cells[row.space] = Cells(row.first, np.array(row.centre), pivots, axes=axes)
-        *sizes, first_blocks = layout[0][-4:]
+        *sizes, first_blocks, sole_parts = layout[0][-5:]
+        census = Census(np.reshape(sole_parts, (-1, len(first_blocks) - 1)))
         splits, blocks = outputs.table("splits").read(_SPLITS), outputs.table("blocks").read(BLOCKS)
-        return cls(*sizes, np.array(first_blocks), cells, splits, blocks)
+        return cls(*sizes, np.array(first_blocks), census, cells, splits, blocks)
 
     @property
     def _has_splits(self) -> bool:
@@ -196,6 +201,16 @@ class NeighborIndex:
         away = self._visit(parcels, self.blocks, router.away, routing.ANSWER)
         return at_home.where(F.isnull("parcel")).select(away.columns).union(away)
 
+    def _find_enough(self, queries: DataFrame, router: Router) -> DataFrame:
+        """As :meth:`_find`, but the lists of a query that has too few finds come from a wider search."""
+        answers = self._find(queries, router)
+        if not router.slacks or (short := _still_short(answers, self.k)).isEmpty():
+            return answers
+        n_nearby = WIDENING * router.n_nearby
+        wider = replace(router, n_nearby=n_nearby, slacks=router.slacks if n_nearby < self.n_blocks else {})
+        again = self._find_enough(checkpoint(queries.join(short, _QUERY_ID, "left_semi")), wider)
+        return checkpoint(answers.join(short, _QUERY_ID, "left_anti").unionByName(again))
+
     def _measure_slacks(self, queries: DataFrame, exact: Router, recall: float) -> dict[int, float]:
         """For each space, the least slack that finds the wanted share of the true neighbours of a sample of queries."""
         share, draw = F.lit(0.0), uniform_draw("probe")

@@ -14,7 +14,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from foldwise.arrays import from_blobs, pack_table, to_blobs, to_lists, to_vector, unpack_table
-from foldwise.operators.cells import INNER_SLACK, Cells, cluster, distinct_rows, grouped, subcells
+from foldwise.operators.cells import (
+    INNER_SLACK,
+    NEARBY_CELLS,
+    Cells,
+    as_detours,
+    cluster,
+    distinct_rows,
+    grouped,
+    subcells,
+)
+from foldwise.operators.census import Census
+from foldwise.operators.distances import Pairs, joined
 from foldwise.operators.points import FOUND, POINT
 from foldwise.operators.tiles import Tile, ranges
 from foldwise.workers import settle_worker
@@ -73,13 +84,16 @@ class Router:
     """The steps of one search. Cell c has the blocks numbered from ``first_blocks[c]`` up to the next cell's.
 
     ``slacks`` has the longest detour that a query of each space takes. Without them the search misses nothing.
+    A query that has found too little goes at least to the ``n_nearby`` nearest cells that hold anything for it.
     """
 
     cells: Broadcast[dict[int, Cells]]
     first_blocks: np.ndarray
+    census: Census
     k: int
     rows_per_cell: int
     slacks: Mapping[int, float] = field(default_factory=dict)
+    n_nearby: int = NEARBY_CELLS
 
     def at_home(self, number: int, block: pa.Table | None, residents: pa.Table) -> pa.Table:
         """Search the queries' own block. Gives every query's finds, and then parcels for the cells that they visit.
@@ -90,7 +104,7 @@ class Router:
         if block is not None:
             tile.search(np.arange(len(residents)), block)
         found, limit = tile.found(), tile.limits.max(axis=0)
-        query, cell, detour = tile.cells.visits(tile.vectors, home, limit)
+        query, cell, detour = self._trips(tile, home)
         # Nothing is nearer than a distance of zero, so the members of a crowd of copies stay where they are.
         goes = (np.diff(self.first_blocks)[cell] > (cell == home)) & (limit[query] > 0)
         carried = {"limits": to_lists(tile.limits.T), "is_short": np.isinf(limit)}
@@ -102,7 +116,7 @@ class Router:
         """Send the visitors of a split cell on to the blocks of the subcells that they visit."""
         (cells, firsts), queries, trips = _read_split(first_block, split), _opened(parcels), []
         tile, spent = self._tile(queries), to_vector(queries["detour"])
-        cells, limit = replace(cells, slack=tile.cells.slack), tile.limits.max(axis=0)
+        cells, limit = replace(cells, slack=tile.cells.slack, n_nearby=self.n_nearby), tile.limits.max(axis=0)
         for nearest, some in grouped(np.arange(len(queries)), cells.home(tile.vectors)).items():
             place, subcell, _ = cells.visits(tile.vectors[some], nearest, limit[some], spent[some])
             trips.append(np.stack([some[place], subcell]))
@@ -126,14 +140,39 @@ class Router:
         spaces, searches = to_vector(probes.value["space"]), {}
         for space in np.unique(spaces):
             tile = self._tile(_unlimited(probes.value.filter(spaces == space)))
-            searches[space] = tile, tile.cells.detours(tile.vectors)
+            squares = tile.cells.squares(tile.vectors)
+            searches[space] = tile, squares, self._yardsticks(tile, squares)
         for number, content, split in (row for batch in batches for row in zip(*batch.columns)):
-            for space, (tile, detours) in searches.items():
+            for space, (tile, squares, yardsticks) in searches.items():
                 if 0 <= (cell := self._cell_of(number.as_py()) - tile.cells.first) < len(tile.cells.pivots):
-                    to_block = detours[:, cell] + self._second_detours(tile.vectors, number.as_py(), split)
+                    to_cell = as_detours(squares[:, cell], *yardsticks)
+                    to_block = to_cell + self._second_detours(tile.vectors, number.as_py(), split)
                     finds = self._probed(tile, unpack_table(content.as_buffer()), to_block)
                     yield finds.add_column(0, "space", pa.array(np.full(len(finds), space)))
 
+    def _trips(self, tile: Tile, home: int) -> Pairs:
+        """A query, a cell that it visits in any of its roles, and the shortest detour that takes it there."""
+        trips = []
+        for view, roles, queries in self.census.views(tile.cells, tile.parts):
+            some, places = np.unique(queries, return_inverse=True)
+            limit = np.zeros(len(some))
+            np.maximum.at(limit, places, tile.limits[roles, queries])
+            place, cell, detour = view.visits(tile.vectors[some], home, limit)
+            trips.append((some[place], cell, detour))
+        query, cell, detour = joined(trips)
+        order = np.lexsort((detour, cell, query))
+        shortest = order[np.diff([query[order], cell[order]], prepend=-1).any(axis=0)]
+        return query[shortest], cell[shortest], detour[shortest]
+
+    def _yardsticks(self, tile: Tile, squares: np.ndarray) -> np.ndarray:
+        """Both :meth:`Cells.yardsticks` by role and query, among the cells that are open to each."""
+        yardsticks = np.ones((2, *tile.parts.shape))
+        for view, roles, queries in self.census.views(tile.cells, tile.parts):
+            some, places = np.unique(queries, return_inverse=True)
+            both = np.vstack([np.hstack(view.yardsticks(squares[some[chunk]])) for chunk in view.chunks(some)])
+            yardsticks[:, roles, queries] = both[places].T
+        return yardsticks
+
     def _second_detours(self, vectors: np.ndarray, block: int, split: pa.BinaryScalar) -> np.ndarray | float:
         if not split.is_valid:
             return 0.0
@@ -146,7 +185,7 @@ class Router:
         finds = pa.RecordBatch.from_struct_array(found.flatten()).add_column(0, "probe", found.value_parent_indices())
         finds = finds.filter(np.isin(to_vector(finds["neighbor_id"]), ids))
         query, rows = to_vector(finds["probe"]), np.searchsorted(ids, to_vector(finds["neighbor_id"]))
-        detours = to_block[query]
+        detours = to_block[to_vector(finds["role"]), query]
         if len(finds) and (cells := subcells(candidates, self.rows_per_cell)):
             inner = cells.detours(tile.vectors)[query, cells.home(candidates[rows])]
             detours = np.maximum(detours, inner / INNER_SLACK)
@@ -154,7 +193,7 @@ class Router:
 
     def _tile(self, queries: pa.Table) -> Tile:
         space = queries["space"][0].as_py()
-        cells = replace(self.cells.value[space], slack=self.slacks.get(space, np.inf))
+        cells = replace(self.cells.value[space], slack=self.slacks.get(space, np.inf), n_nearby=self.n_nearby)
         return Tile(queries, cells, self.k, self.rows_per_cell)
 
     def _cell_of(self, block: int) -> int:

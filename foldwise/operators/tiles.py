@@ -42,17 +42,17 @@ class Tile:
     def __init__(self, queries: pa.Table, cells: Cells, k: int, rows_per_cell: int):
         self.cells, self._k, self._rows_per_cell = cells, k, rows_per_cell
         self.vectors, self.homes = from_blobs(queries["vector"], len(cells.centre)), to_vector(queries["cell"])
-        self._parts = _roles(queries, "part")
-        self.limits = to_matrix(queries["limits"], len(self._parts)).T.copy()
+        self.parts = _roles(queries, "part")
+        self.limits = to_matrix(queries["limits"], len(self.parts)).T.copy()
         nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0)
-        self._finds = [[nothing] for _ in self._parts]
+        self._finds = [[nothing] for _ in self.parts]
 
     def search(self, asking: np.ndarray, block: pa.Table) -> None:
         """Let the queries at some positions search a block whose rows are in id order."""
         candidates = from_blobs(block["vector"], self.vectors.shape[1])
         ids, labels = to_vector(block["row_id"]), to_vector(block["label"])
         same_vector = to_vector(block["vector"].combine_chunks().dictionary_encode().indices)
-        by_role = list(zip(self._parts, self.limits, self._finds, _roles(block, "part"), _roles(block, "is_candidate")))
+        by_role = list(zip(self.parts, self.limits, self._finds, _roles(block, "part"), _roles(block, "is_candidate")))
         for start in range(0, len(asking), QUERIES_AT_ONCE):
             some = asking[start : start + QUERIES_AT_ONCE]
             search = block_search(self.vectors[some], candidates, self._k, self.cells, self._rows_per_cell)

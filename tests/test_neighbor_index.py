@@ -122,12 +122,50 @@ def test_odd_clouds_get_their_recall_through_both_levels(spark, monkeypatch, sid
     assert side_by_side("cloud", measure) >= 0.9
 
 
-def test_queries_that_find_nothing_around_them_are_answered_exactly(spark):
+def test_queries_that_find_nothing_around_them_still_get_near_neighbours(spark):
     features, parts = np.sort(CLOUDS["plane"][:300], axis=0), np.arange(300) // 150
     found = nearest_neighbors(points_of(spark, features, parts), 2, 3, 0.2, rows_per_cell=10)
     assert recall_of(found, features, parts, 3) > 0.7
 
 
+def test_folds_that_lie_apart_cost_few_visits_among_ten_times_as_many_cells(spark, monkeypatch, shuffled, tmp_path):
+    monkeypatch.setattr(join, "MAX_BLOCK_ROWS", 100)
+    n_visits = []
+    for n_cells in (30, 300):
+        features = np.random.default_rng(0).random((50 * n_cells, 3)) * [3, 1, 1]
+        parts, outputs = features[:, 0].astype(int), Outputs(spark, str(tmp_path / str(n_cells)))
+        points = points_of(spark, features, parts)
+        index_neighbors(points, 3, 5).save(outputs)
+        shuffled.clear()
+        found = neighbor_index.NeighborIndex.load(outputs).search(points, 0.92)
+        assert recall_of(found, features, parts, 5, every=n_cells // 10) >= 0.9
+        n_visits.append(sum(total(rows, "n_rows") or 0 for rows in shuffled) / len(features))
+    assert max(n_visits) < 10
+    # From afar, a flat border has about as many equally near cells as there are cells on the way to it.
+    assert n_visits[1] < 10 ** (1 / 3) * n_visits[0]
+
+
+def test_a_query_among_rare_candidates_widens_its_search_step_by_step(spark, monkeypatch, shuffled):
+    monkeypatch.setattr(join, "MAX_BLOCK_ROWS", 40)
+    features, parts = np.random.default_rng(0).random((4000, 2)), (np.arange(4000) % 20 == 0).astype(int)
+    points = points_of(spark, features, parts)
+    index = index_neighbors(points, 2, 12)
+    shuffled.clear()
+    assert recall_of(index.search(points, 0.2), features, parts, 12, every=7) >= 0.9
+    assert sum(total(rows, "n_rows") or 0 for rows in shuffled) < len(features) * index.n_blocks / 6
+
+
+def test_each_role_of_a_query_goes_to_the_cells_that_are_open_to_it(spark):
+    features = np.random.default_rng(0).random((1500, 2)) * [3, 1]
+    parts_by_search = np.arange(1500) % 3, features[:, 0].astype(int)
+    role = "named_struct('search', {}, 'part', {}, 'is_candidate', true)".format
+    roles = f"array({role(0, 'part')}, {role(1, 'int(features[0])')}) AS roles"
+    points = points_of(spark, features, parts_by_search[0]).selectExpr("row_id", "features", roles)
+    found = nearest_neighbors(points, 2, 5, 0.93, rows_per_cell=30)
+    for search, parts in enumerate(parts_by_search):
+        assert recall_of(found.where(f"search = {search}"), features, parts, 5, every=3) >= 0.9
+
+
 def test_a_full_recall_misses_nothing_and_no_rows_give_none(spark):
     features, parts = CLOUDS["wide_and_round"], np.arange(300) % 3
     points = points_of(spark, features, parts)
