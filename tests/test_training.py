@@ -10,14 +10,14 @@ from foldwise.learners.networks import PlainNetwork
 from foldwise.operators.folds import INNER_FOLDS, NO_FOLD, OUTER_FOLDS, TEST, Stratified, unfolded
 from foldwise.operators.scaling import POPULATION, standardized
 from foldwise.sources.store import Outputs
-from foldwise.training import lasso, penalised, shards
+from foldwise.training import lasso, minibatch, penalised, shards
 from foldwise.training.descent import Path, descend
 from foldwise.training.full_batch import train_full_batch
 from foldwise.training.losses import Logistic
 from foldwise.training.minibatch import Fit, Recipe, train
 from foldwise.training.network import Network
 from foldwise.training.progress import UNSAVED, Progress
-from foldwise.training.shards import ShardedTable, Split
+from foldwise.training.shards import Shard, ShardedTable, Split
 from foldwise.training.updates import Adam, StepSize
 from tests import brute_force
 from tests.helpers import data_set, tuples
@@ -104,6 +104,20 @@ def test_sums_are_the_same_to_the_last_bit_however_shards_are_packed(data, monke
     assert total(1) == total(3) == total(16)
 
 
+def uneven_shards():
+    cuts = np.split(np.arange(len(LABELS)), [0, 30, 100, 150, 220])
+    folds = [{NO_FOLD: np.zeros(len(rows), int)} for rows in cuts]
+    return [Shard(no, FEATURES[rows], 1.0 * LABELS[rows], folds[no], {NO_FOLD: None}) for no, rows in enumerate(cuts)]
+
+
+def test_shards_take_their_steps_together_and_each_gets_what_it_would_alone(table, monkeypatch):
+    fits, steps, backward = [Fit(table, SMALL, EVERYTHING)], [], Network.backward
+    alone = [next(minibatch._visit(fits, iter([shard]))) for shard in uneven_shards()]
+    monkeypatch.setattr(Network, "backward", lambda *arguments: steps.append(1) or backward(*arguments))
+    np.testing.assert_equal(list(minibatch._visit(fits, iter(uneven_shards()))), alone)
+    assert len(steps) == -(-80 // SMALL.batch_size)
+
+
 def test_a_table_without_rows_is_refused(data):
     with pytest.raises(ValueError, match="no rows"):
         ShardedTable(unfolded(data.with_rows(data.rows.where("row_id < 0"))), [NO_FOLD])
