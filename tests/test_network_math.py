@@ -42,6 +42,16 @@ def test_gradients_match_finite_differences(network, loss, n_rows):
         np.testing.assert_allclose(side_by_side[fit], alone, atol=1e-12)
 
 
+def test_batches_of_one_row_get_their_exact_gradient_from_a_matrix_product(monkeypatch):
+    network, random = Network.of_shape(57, [100], bias=False), np.random.default_rng(0)
+    weights, rows = random.normal(size=(4, network.n_weights)), random.normal(size=(4, 1, 57))
+    slope, gradient, terms, matmul = random.normal(size=(4, 1, 100)), np.zeros_like(weights), [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda left, *rest, out: terms.append(left.shape[-1]) or matmul(left, *rest, out))
+    network.backward(network.parts(weights), rows, lambda _: slope, network.parts(gradient))
+    np.testing.assert_array_equal(network.parts(gradient)[0][0], slope.mT * rows)
+    assert terms == [2]
+
+
 def test_the_picture_network_shrinks_to_one_position():
     network = Network.of_shape(256, [128, 1], channels=[32, 64])
     assert [layer.sizes[1] for layer in network.layers] == [32 * 4 * 4, 64, 128, 1]
