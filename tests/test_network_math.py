@@ -8,6 +8,7 @@ from foldwise.training.network import Conv, Dense, Network
 from foldwise.training.updates import Adam, Momentum, StepSize
 
 OVERLAPPING = Network((Conv(2, 3, side=7, stride=2), Conv(3, 2, side=3, kernel=2, stride=1), Dense(8, 1)))
+STRIDED = Network((Dense(2, 81), Conv(1, 2, 9, kernel=1, stride=2), Conv(2, 3, 5, kernel=2, stride=3), Dense(12, 1)))
 
 
 def gradient_of(network, loss, weights, rows, labels):
@@ -25,6 +26,7 @@ def gradient_of(network, loss, weights, rows, labels):
         (Network.of_shape(4, [6, 1], bias=False), Logistic()),
         (Network.of_shape(256, [3, 1], channels=[2, 4]), Logistic()),
         (OVERLAPPING, Squared()),
+        (STRIDED, Squared()),
     ],
 )
 def test_gradients_match_finite_differences(network, loss, n_rows):
@@ -58,6 +60,17 @@ def test_the_picture_network_shrinks_to_one_position():
     assert network.n_weights == 27_265
 
 
+def test_a_convolution_computes_only_the_positions_that_the_next_one_sees():
+    network, random = Network.of_shape(32 * 32, [1], channels=[2, 3]), np.random.default_rng(0)
+    weights, rows = random.normal(size=network.n_weights), random.normal(size=(5, network.width))
+    outputs, inputs = network.forward(network.parts(weights), rows)
+    assert len(inputs[0]) == 5 * 36 < 5 * len(network.layers[0].patches)
+    for layer, part in zip(network.layers, network.parts(weights)):
+        by_layer, _ = Network((layer,)).forward([part], rows)
+        rows = np.maximum(by_layer, 0)
+    np.testing.assert_allclose(outputs, by_layer, rtol=1e-12)
+
+
 def test_layers_must_fit():
     with pytest.raises(ValueError, match="the next takes 4"):
         Network((Dense(2, 3), Dense(4, 1)))
