@@ -104,6 +104,16 @@ def test_sums_are_the_same_to_the_last_bit_however_shards_are_packed(data, monke
     assert total(1) == total(3) == total(16)
 
 
+def test_tasks_fill_the_cores_without_one_left_over(data, monkeypatch):
+    monkeypatch.setattr(shards, "core_count", lambda spark: 3)
+    with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=3) as packed:
+        assert packed._shards.rows.rdd.getNumPartitions() == 3
+        assert packed.sizes(EVERYTHING) == (300, 0)
+    for n_shards in range(200, 20_000, 97):
+        per_task = shards._shards_per_task(n_shards, 12, 256)
+        assert -(-n_shards // (12 * per_task)) * per_task < 1.15 * n_shards / 12
+
+
 def uneven_shards():
     cuts = np.split(np.arange(len(LABELS)), [0, 30, 100, 150, 220])
     folds = [{NO_FOLD: np.zeros(len(rows), int)} for rows in cuts]
