@@ -1,5 +1,7 @@
 """The neighbour join against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -70,6 +72,20 @@ def test_screening_never_loses_a_neighbour(whole_numbers, unit, k, is_sketched):
         assert candidate[query == position].tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("is_sketched", [False, True])
+def test_searching_a_block_makes_no_working_copy_of_it(is_sketched):
+    random = np.random.default_rng(1)
+    axes = np.linalg.qr(random.normal(size=(256, 8))).Q.T
+    candidates = random.normal(size=(20_000, 8)) @ axes
+    sketch = cells.Cells(0, np.zeros(256), axes, axes=axes).sketch if is_sketched else None
+    tracemalloc.start()
+    search = BlockSearch(candidates[:300], candidates, 5, sketch)
+    search.nearest(np.arange(300), np.arange(10_000), np.full(300, np.inf))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < candidates.nbytes
+
+
 @pytest.mark.parametrize("outgrows_its_pivots", [False, True])
 @pytest.mark.parametrize("cloud", CLOUDS)
 def test_the_join_is_exact(spark, monkeypatch, cloud, outgrows_its_pivots):
