@@ -145,6 +145,25 @@ def test_wide_rows_that_visit_every_cell_are_shuffled_only_a_few_times(spark, ph
     assert moved < 9 * features.nbytes
 
 
+def test_a_task_answers_its_tile_in_portions_of_bounded_size(spark, monkeypatch):
+    meet = join._meet
+
+    def bounded(queries, blocks, shape, search, *rest):
+        def checked(portion, of_number):
+            if len(portion) > 20:
+                raise MemoryError(f"{len(portion)} queries at once")
+            return search(portion, of_number)
+
+        return meet(queries, blocks, shape, checked, *rest)
+
+    monkeypatch.setattr(join, "_meet", bounded)
+    monkeypatch.setattr(join, "PORTION_BYTES", 9000)
+    features, parts = CLOUDS["a_third_copies"], np.arange(900) % 3
+    found = nearest_neighbors(points_of(spark, features, parts), 4, 7, rows_per_cell=24)
+    actual = tuples(found, "row_id", "neighbor_rank", "neighbor_id", "distance")
+    np.testing.assert_allclose(actual, true_neighbors(features, parts, 7), rtol=1e-12)
+
+
 def test_one_placement_serves_all_outer_folds_of_unscaled_rows(spark, phases):
     features = CLOUDS["plane"][:150]
     NearestNeighbors().fit_folds(OUTER_FOLDS.folded(data_set(spark, features, features[:, 0] > 0, 2)), range(3))
