@@ -164,6 +164,16 @@ def test_a_task_answers_its_tile_in_portions_of_bounded_size(spark, monkeypatch)
     np.testing.assert_allclose(actual, true_neighbors(features, parts, 7), rtol=1e-12)
 
 
+def test_a_task_reads_a_bounded_number_of_bytes_of_blocks(spark, phases, monkeypatch):
+    features, parts = CLOUDS["wide_and_round"], np.arange(300) % 3
+    monkeypatch.setattr(join, "MAX_LANE_BYTES", features.nbytes // 2)
+    found = nearest_neighbors(points_of(spark, features, parts), 130, 5, rows_per_cell=12)
+    actual = tuples(found, "row_id", "neighbor_rank", "neighbor_id", "distance")
+    np.testing.assert_allclose(actual, true_neighbors(features, parts, 5), rtol=1e-12)
+    by_task = phases[1][1].selectExpr("tile", "lane", "length(content) AS size").groupBy("tile", "lane").sum("size")
+    assert max(row[2] for row in by_task.collect()) <= features.nbytes // 2
+
+
 def test_one_placement_serves_all_outer_folds_of_unscaled_rows(spark, phases):
     features = CLOUDS["plane"][:150]
     NearestNeighbors().fit_folds(OUTER_FOLDS.folded(data_set(spark, features, features[:, 0] > 0, 2)), range(3))
