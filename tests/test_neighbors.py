@@ -1,5 +1,6 @@
 """The neighbour join against brute force."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -20,7 +21,7 @@ from foldwise.session import checkpoint, small_frame
 from foldwise.sources.models import load_model, save_models
 from foldwise.sources.store import Outputs
 from tests import brute_force
-from tests.helpers import NAN, data_set, tuples
+from tests.helpers import NAN, data_set, plan_of, tuples
 
 RANDOM = np.random.default_rng(0)
 
@@ -181,6 +182,12 @@ def test_one_placement_serves_all_outer_folds_of_unscaled_rows(spark, phases):
     assert phases[0][0].count() == len(features)
 
 
+def test_finds_are_shuffled_once_and_in_lists_on_their_way_to_the_votes(spark):
+    found = nearest_neighbors(points_of(spark, CLOUDS["plane"][:60], np.arange(60) % 3), 2, 5)
+    plan = plan_of(predictions_by_k(found, 5, 2))
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan)) == ["row_id"]
+
+
 def test_a_row_without_candidates_gets_no_prediction(spark):
     found = nearest_neighbors(points_of(spark, [[0], [1]], [0, 0]), 1, 3)
     assert tuples(majority_vote(found), "row_id", "prediction", "votes") == [(0, None, None), (1, None, None)]
