@@ -11,7 +11,7 @@ from pathlib import PurePosixPath
 import pytest
 import regex
 
-from foldwise.llm import jobs
+from foldwise.llm import jobs, licenses
 from foldwise.llm.license_passages import NOTICE_WORDS, SENTENCE_BREAK, Patterns
 from foldwise.llm.license_templates import CUES, LAST_RESORT, TEMPLATES
 from foldwise.llm.licenses import LICENSE_FILE, UNKNOWN, match_passages, scan_licenses
@@ -267,3 +267,12 @@ def test_odd_rows(spark):
     found = tuples(scan_licenses(files), "doc_id", "license")
     assert found == [(None, None), (1, "MIT"), (2, "ISC"), (3, "ISC"), (4, None)]
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_matching_takes_more_tasks_as_the_text_grows(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "CHARACTERS_PER_TASK", 180)
+    monkeypatch.setattr(licenses, "core_count", lambda spark: 1)
+    passages = spark.range(130).selectExpr("id AS passage_id", "'use it as you like' AS passage")
+    matches = match_passages(passages, {"open": ["use it as you like"], "pay": ["pay us"]}, 0.7)
+    assert matches.rdd.getNumPartitions() == 13
+    assert tuples(matches.groupBy("license").count()) == [("open", 130)]
