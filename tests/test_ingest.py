@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import numpy as np
 
+from foldwise import session
 from foldwise.plans import ingest, ingest_sql
 from foldwise.sources import delimited, idx
 from tests.helpers import INF, NAN, add_rows, assert_matches_sql, stored, tuples
@@ -142,6 +143,21 @@ def test_only_whole_shards_are_decoded(spark, tmp_path):
     assert tuples(stored(spark, tmp_path, "ingest_image_files", "skipped_images")) == [(0, 1, 255)]
 
 
+def test_tasks_are_sized_by_the_pixels_that_small_files_unpack_to(spark, tmp_path, monkeypatch):
+    # Made-up pictures of noise.
+    shards = enumerate(np.random.default_rng(0).integers(256, size=(40, 8, 784)))
+    pairs = [(no, {"images": picture_file(pixels), "labels": label_file([1] * 8)}) for no, pixels in shards]
+    files = [(no, kind, payload) for no, pair in pairs for kind, payload in pair.items()]
+    data_dir = add_rows(tmp_path, "image_files", [(file_id, *file) for file_id, file in enumerate(files)])
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1 << 20)
+    monkeypatch.setattr(session, "core_count", lambda spark: 1)
+    chunks = idx.unpack_shards(spark.read.parquet(f"{data_dir}/image_files.parquet"))
+    by_task = idx.decode_images(chunks).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in by_task) == 320
+    assert max(count for _, count in by_task) * 784 * 8 < session.BYTES_PER_PARTITION
+    assert chunks.rdd.getNumPartitions() > 1
+
+
 def test_file_rows_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "a.txt").write_text("".join(f"{number} 0.5\n" for number in range(3000)))
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"3000 1\n3001 2\n"))
