@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 from foldwise.learners import NearestNeighbors
 from foldwise.operators import cells
 from foldwise.operators import neighbors as join
-from foldwise.operators.distances import BlockSearch
+from foldwise.operators.distances import BlockSearch, keep_nearest
 from foldwise.operators.folds import OUTER_FOLDS
 from foldwise.operators.neighbors import nearest_neighbors
 from foldwise.operators.scaling import POPULATION
@@ -73,6 +73,20 @@ def test_screening_never_loses_a_neighbour(whole_numbers, unit, k, is_sketched):
         assert candidate[query == position].tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("k", [1, 20, 9000])
+def test_only_tied_finds_are_sorted_by_several_columns(monkeypatch, k):
+    random, sizes, lexsort = np.random.default_rng(2), [], np.lexsort
+    query, candidate, distance = random.integers(150, size=5000), random.permutation(5000) - 99, random.random(5000)
+    distance[:600] = random.choice([0, 0.125, np.nextafter(0.125, 1), np.inf], 600)
+    monkeypatch.setattr(np, "lexsort", lambda columns: sizes.append(len(columns[0])) or lexsort(columns))
+    kept = keep_nearest((query, candidate, distance), k, limit := np.full(150, np.inf))
+    for one in range(150):
+        expected = sorted(zip(distance[query == one], candidate[query == one]))[:k]
+        assert list(zip(kept[2][kept[0] == one], kept[1][kept[0] == one])) == expected
+        assert limit[one] == (expected[-1][0] if len(expected) == k else np.inf)
+    assert sum(sizes) <= 600
+
+
 @pytest.mark.parametrize("is_sketched", [False, True])
 def test_searching_a_block_makes_no_working_copy_of_it(is_sketched):
     random = np.random.default_rng(1)
