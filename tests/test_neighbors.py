@@ -189,6 +189,15 @@ def test_a_task_reads_a_bounded_number_of_bytes_of_blocks(spark, phases, monkeyp
     assert max(row[2] for row in by_task.collect()) <= features.nbytes // 2
 
 
+def test_an_ordinary_block_of_narrow_rows_is_searched_in_one_piece(spark, monkeypatch):
+    searchers, find = [], join._find
+    monkeypatch.setattr(join, "_find", lambda *arguments: searchers.append(arguments[3]) or find(*arguments))
+    nearest_neighbors(points_of(spark, CLOUDS["plane"][:30], np.arange(30) % 3), 2, 5)
+    block = np.random.default_rng(3).random((100_000, 2))
+    assert cells.subcells(block[:10_000], searchers[0].rows_per_cell) is None
+    assert cells.subcells(block, searchers[0].rows_per_cell) is not None
+
+
 def test_one_placement_serves_all_outer_folds_of_unscaled_rows(spark, phases):
     features = CLOUDS["plane"][:150]
     NearestNeighbors().fit_folds(OUTER_FOLDS.folded(data_set(spark, features, features[:, 0] > 0, 2)), range(3))
