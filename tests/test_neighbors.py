@@ -87,6 +87,15 @@ def test_only_tied_finds_are_sorted_by_several_columns(monkeypatch, k):
     assert sum(sizes) <= 600
 
 
+def test_pairs_that_are_ruled_out_are_skipped_eight_at_a_time(monkeypatch):
+    candidates, scanned, flatnonzero = np.random.default_rng(4).random((3001, 3)), [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda flags: scanned.append(flags.size) or flatnonzero(flags))
+    search = BlockSearch(candidates[-51:], candidates, 3)
+    _, found, _ = search.nearest(np.arange(51), np.arange(3001), np.full(51, np.inf))
+    assert sum(scanned) < 51 * 3001 / 3
+    assert found.tolist() == [one for query in candidates[-51:] for one in brute_force.nearest(query, candidates, 3)[0]]
+
+
 @pytest.mark.parametrize("is_sketched", [False, True])
 def test_searching_a_block_makes_no_working_copy_of_it(is_sketched):
     random = np.random.default_rng(1)
