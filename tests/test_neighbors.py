@@ -96,6 +96,17 @@ def test_pairs_that_are_ruled_out_are_skipped_eight_at_a_time(monkeypatch):
     assert found.tolist() == [one for query in candidates[-51:] for one in brute_force.nearest(query, candidates, 3)[0]]
 
 
+def test_a_query_that_cannot_reach_a_block_is_compared_with_none_of_it(monkeypatch):
+    random, compared, shortlist = np.random.default_rng(5), [], BlockSearch._shortlist
+    candidates, queries = random.normal(size=(500, 20)), random.normal(size=(200, 20)) + 5
+    least = np.array([brute_force.nearest(query, candidates, 1)[1][0] for query in queries])
+    monkeypatch.setattr(BlockSearch, "_shortlist", lambda *given: compared.extend(given[1]) or shortlist(*given))
+    limit = least / np.tile([1, 4], 100)
+    query, _, distance = BlockSearch(queries, candidates, 1).nearest(np.arange(200), np.arange(500), limit)
+    assert compared == query.tolist() == list(range(0, 200, 2))
+    np.testing.assert_array_equal(distance, least[::2])
+
+
 @pytest.mark.parametrize("is_sketched", [False, True])
 def test_searching_a_block_makes_no_working_copy_of_it(is_sketched):
     random = np.random.default_rng(1)
