@@ -4,13 +4,15 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from foldwise.arrays import pack_table, to_blobs, unpack_table
 from foldwise.learners import NearestNeighbors
-from foldwise.operators import cells
+from foldwise.operators import blocks, cells
 from foldwise.operators import neighbors as join
 from foldwise.operators.distances import BlockSearch, keep_nearest
 from foldwise.operators.folds import OUTER_FOLDS
@@ -38,6 +40,16 @@ CLOUDS = {
     "all_equal": np.ones((200, 2)),
     "fewer_than_k": RANDOM.normal(size=(5, 2)),
 }
+WIDE_CLOUDS = {
+    "flat": CLOUDS["wide_and_flat"],
+    "round": CLOUDS["wide_and_round"],
+    "few_values": CLOUDS["wide_and_flat"].round(),
+    "far_from_zero": 1e9 + CLOUDS["wide_and_flat"],
+    "tiny": 1e-200 * CLOUDS["wide_and_round"],
+    "clusters_far_apart": CLOUDS["wide_and_flat"] / 100 + 1e6 * (np.arange(300) % 2)[:, None],
+    "tied_grid": np.tile(CLOUDS["tied_grid"][:300], 44),
+    "all_equal": np.ones((300, 130)),
+}
 
 
 def points_of(spark, features, parts, labels=None):
@@ -121,6 +133,30 @@ def test_searching_a_block_makes_no_working_copy_of_it(is_sketched):
     assert peak < candidates.nbytes
 
 
+def stored_block(features):
+    return unpack_table(pa.py_buffer(pack_table(blocks.prepared(pa.table({"vector": to_blobs(features)})))))
+
+
+@pytest.mark.parametrize("cloud", WIDE_CLOUDS)
+def test_a_prepared_block_is_searched_exactly(cloud):
+    candidates = WIDE_CLOUDS[cloud]
+    queries = np.vstack([candidates[:40], candidates[40:60] * 1.01, -candidates[60:80]])
+    search = blocks.prepared_search(queries, stored_block(candidates), 4)
+    _, found, _ = search.nearest(np.arange(80), np.arange(300), np.full(80, np.inf))
+    assert found.tolist() == [one for query in queries for one in brute_force.nearest(query, candidates, 4)[0]]
+
+
+def test_large_blocks_of_wide_rows_travel_with_their_own_sketches(spark, phases):
+    random = np.random.default_rng(6)
+    features = (random.normal(size=(1500, 6)) @ random.normal(size=(6, 130))).round(1)
+    features[:60], features[-1], parts = features[0], 1e13, np.arange(1500) % 3
+    found = nearest_neighbors(points_of(spark, features, parts), 130, 5)
+    actual = tuples(found, "row_id", "neighbor_rank", "neighbor_id", "distance")
+    np.testing.assert_allclose(actual[:-5], true_neighbors(features, parts, 5)[:-5], rtol=1e-12)
+    contents = {row.block: row.content for row in phases[0][1].collect()}
+    assert {blocks.is_prepared(unpack_table(pa.py_buffer(content))) for content in contents.values()} == {True, False}
+
+
 @pytest.mark.parametrize("outgrows_its_pivots", [False, True])
 @pytest.mark.parametrize("cloud", CLOUDS)
 def test_the_join_is_exact(spark, monkeypatch, cloud, outgrows_its_pivots):
