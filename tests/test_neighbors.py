@@ -146,6 +146,16 @@ def test_a_prepared_block_is_searched_exactly(cloud):
     assert found.tolist() == [one for query in queries for one in brute_force.nearest(query, candidates, 4)[0]]
 
 
+@pytest.mark.parametrize(("n_values", "share"), [(256, 0.2), (257, 0.35), (1 << 16, 0.35), (1 + (1 << 16), 1.1)])
+def test_a_block_of_few_distinct_values_takes_little_memory_and_loses_nothing(n_values, share):
+    random = np.random.default_rng(7)
+    rows = random.permutation(np.resize(random.normal(size=n_values), 300 * 256)).reshape(300, 256)
+    search = blocks.prepared_search(rows[:1], block := stored_block(rows), 300)
+    _, *found = search.nearest(np.arange(1), np.arange(300), np.full(1, np.inf))
+    np.testing.assert_allclose(found, brute_force.nearest(rows[0], rows, 300), rtol=1e-12)
+    assert block.nbytes < share * rows.nbytes
+
+
 def test_large_blocks_of_wide_rows_travel_with_their_own_sketches(spark, phases):
     random = np.random.default_rng(6)
     features = (random.normal(size=(1500, 6)) @ random.normal(size=(6, 130))).round(1)
