@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,16 @@ def test_a_query_that_cannot_reach_a_block_is_compared_with_none_of_it(monkeypat
     np.testing.assert_array_equal(distance, least[::2])
 
 
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_a_search_with_limits_keeps_the_neighbours_that_lie_right_on_them(cloud):
+    candidates = CLOUDS[cloud]
+    ids, distances = zip(*(brute_force.nearest(query, candidates, 4) for query in candidates))
+    everyone, limit = np.arange(len(candidates)), np.array(distances)[:, -1] * (1 + 1e-15)
+    with np.errstate(over="ignore", invalid="ignore"):
+        _, found, _ = BlockSearch(candidates, candidates, 4).nearest(everyone, everyone, limit)
+    np.testing.assert_array_equal(found, np.concatenate(ids))
+
+
 @pytest.mark.parametrize("is_sketched", [False, True])
 def test_searching_a_block_makes_no_working_copy_of_it(is_sketched):
     random = np.random.default_rng(1)
@@ -163,7 +174,9 @@ def test_large_blocks_of_wide_rows_travel_with_their_own_sketches(spark, phases)
     found = nearest_neighbors(points_of(spark, features, parts), 130, 5)
     actual = tuples(found, "row_id", "neighbor_rank", "neighbor_id", "distance")
     np.testing.assert_allclose(actual[:-5], true_neighbors(features, parts, 5)[:-5], rtol=1e-12)
-    contents = {row.block: row.content for row in phases[0][1].collect()}
+    contents = defaultdict(bytes)
+    for number, _, content in sorted(phases[0][1].select("block", "piece", "content").distinct().collect()):
+        contents[number] += content
     assert {blocks.is_prepared(unpack_table(pa.py_buffer(content))) for content in contents.values()} == {True, False}
 
 
@@ -255,6 +268,13 @@ def test_a_task_reads_a_bounded_number_of_bytes_of_blocks(spark, phases, monkeyp
     assert max(row[2] for row in by_task.collect()) <= features.nbytes // 2
 
 
+def test_a_batch_of_rows_holds_few_bytes_however_large_the_blocks_are(spark, phases):
+    nearest_neighbors(points_of(spark, CLOUDS["wide_and_round"], np.arange(300) % 3), 130, 5)
+    for _, shuffled, _ in phases:
+        assert total(shuffled, "length(content)") > 200_000
+        assert shuffled.selectExpr("max(length(content))").first()[0] <= 1024
+
+
 def test_an_ordinary_block_of_narrow_rows_is_searched_in_one_piece(spark, monkeypatch):
     searchers, find = [], join._find
     monkeypatch.setattr(join, "_find", lambda *arguments: searchers.append(arguments[3]) or find(*arguments))
