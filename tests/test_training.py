@@ -1,6 +1,7 @@
 """Sharded tables and the training loops, on made-up rows."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -104,6 +105,20 @@ def test_sums_are_the_same_to_the_last_bit_however_shards_are_packed(data, monke
     assert total(1) == total(3) == total(16)
 
 
+@pytest.mark.parametrize("loop", [whole_table_updates, partial(small_batches, recipe=replace(SMALL, epochs=2))])
+def test_small_sums_need_no_stage_for_adding_them_up_and_stay_the_same(data, monkeypatch, loop):
+    monkeypatch.setattr(shards, "core_count", lambda spark: 3)
+    with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=3) as packed:
+        frame, shuffles = type(packed._shards.rows), []
+        deal = frame.repartitionById
+        monkeypatch.setattr(frame, "repartitionById", lambda *given: shuffles.append(1) or deal(*given))
+        at_once = loop(packed, UNSAVED)
+        assert not shuffles
+        monkeypatch.setattr(shards, "MAX_COLLECTED_BYTES", 0)
+        np.testing.assert_array_equal(loop(packed, UNSAVED), at_once)
+        assert shuffles
+
+
 def test_tasks_fill_the_cores_without_one_left_over(data, monkeypatch):
     monkeypatch.setattr(shards, "core_count", lambda spark: 3)
     with ShardedTable(unfolded(data), [NO_FOLD], shard_rows=3) as packed:
