@@ -1,0 +1,69 @@
+"""Plain descent of dense networks side by side, each on one row at a time.
+
+Such a step has so little arithmetic that allocating and moving its numbers costs more. So all steps share their
+buffers, and a gradient is never held whole: each piece is taken off the weights while it is in the processor's cache.
+The weights are those that :meth:`Network.backward` leads to, to the last bit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from itertools import pairwise
+
+import numpy as np
+
+from foldwise.training.losses import Loss
+from foldwise.training.network import Parts
+
+_VALUES_PER_PIECE = 1 << 16
+
+
+class _Layer:
+    """One layer of every network, with its latest ``inputs`` and the ``slopes`` of the loss in its outputs.
+
+    NumPy takes a column times a row without BLAS, so both lie beside a second term that stays zero.
+    """
+
+    def __init__(self, matrix: np.ndarray, bias: np.ndarray | None, steps: np.ndarray):
+        n, n_out, n_in = matrix.shape
+        inputs, slopes = (np.zeros((2, n, size), matrix.dtype).swapaxes(0, 1) for size in (n_in, n_out))
+        self.inputs, self.zeros, self.slopes = inputs[:, :1], inputs[:, 1:], slopes[:, :1]
+        self._matrix, self._bias, self._steps = matrix, bias, steps[..., None] if steps.ndim else steps
+        scratch = np.empty_like(matrix[: max(_VALUES_PER_PIECE // (n_out * n_in), 1)])
+        self._pieces = []
+        for some in (slice(start, start + len(scratch)) for start in range(0, n, len(scratch))):
+            own_steps = self._steps[some] if steps.ndim else steps
+            self._pieces.append((matrix[some], slopes[some].mT, inputs[some], own_steps, scratch[: n - some.start]))
+
+    def outputs(self, out: np.ndarray) -> np.ndarray:
+        np.matmul(self.inputs, self._matrix.mT, out=out)
+        return out if self._bias is None else np.add(out, self._bias, out=out)
+
+    def pass_back(self, out: np.ndarray) -> None:
+        (np.matmul if self.slopes.shape[-1] > 1 else np.multiply)(self.slopes, self._matrix, out=out)
+        out *= self.inputs > self.zeros
+
+    def descend(self) -> None:
+        for matrix, slopes, inputs, steps, gradient in self._pieces:
+            np.matmul(slopes, inputs, out=gradient)
+            gradient *= steps
+            matrix -= gradient
+        if self._bias is not None:
+            self._bias -= self.slopes * self._steps
+
+
+def learn_row_by_row(
+    parts: Parts, has_bias: bool, loss: Loss, steps: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> None:
+    """Change ``parts`` in place. A batch has a row and a label for each network; ``steps`` is one size or a column."""
+    layers = [_Layer(matrix, bias if has_bias else None, np.asarray(steps)) for matrix, bias in parts]
+    first, last, links = layers[0], layers[-1], list(pairwise(layers))
+    for rows, labels in batches:
+        first.inputs[:] = rows
+        for layer, following in links:
+            np.maximum(layer.outputs(following.inputs), following.zeros, out=following.inputs)
+        last.slopes[:] = loss.slope(last.outputs(last.slopes), labels)
+        for layer, following in reversed(links):
+            following.pass_back(layer.slopes)
+            following.descend()
+        first.descend()
