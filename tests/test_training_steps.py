@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from foldwise.operators.folds import NO_FOLD
-from foldwise.training import minibatch, online
+from foldwise.training import dense_steps, minibatch
 from foldwise.training.minibatch import Fit, Recipe
 from foldwise.training.network import Network
 from foldwise.training.shards import Shard, Split
@@ -34,9 +34,31 @@ def one_pass(fits):
 def test_single_rows_give_the_same_weights_without_a_whole_gradient(monkeypatch, hidden, bias, n_classes, step_factors):
     fits = fits_of(Recipe(hidden, batch_size=1, bias=bias), 12, n_classes, step_factors)
     with monkeypatch.context() as patch:
-        patch.setattr(Recipe, "is_online", False)
+        patch.setattr(Recipe, "is_plain", False)
         expected = one_pass(fits)
     monkeypatch.delattr(Network, "backward")
-    monkeypatch.setattr(online, "_VALUES_PER_PIECE", 400)
+    monkeypatch.setattr(dense_steps, "_VALUES_PER_PIECE", 400)
     np.testing.assert_array_equal(one_pass(fits), expected)
     assert np.isfinite(expected).all() and expected.any()
+
+
+@pytest.mark.parametrize("step_factors", [(1.0, 1.0), (1.0, 0.5)])
+@pytest.mark.parametrize(
+    ("width", "recipe", "n_classes"),
+    [
+        (256, Recipe((100, 10, 10)), 10),
+        (784, Recipe((100, 50)), 10),
+        (1, Recipe((70, 1)), 2),
+        (9, Recipe(batch_size=200), 10),
+        (9, Recipe(batch_size=2000), None),
+        (57, Recipe((10, 5, 5), batch_size=10, bias=False, summed=True), 2),
+    ],
+)
+def test_batches_give_the_same_weights_without_a_whole_gradient(monkeypatch, width, recipe, n_classes, step_factors):
+    fits = fits_of(recipe, width, n_classes, step_factors)
+    with monkeypatch.context() as patch:
+        patch.setattr(Recipe, "is_plain", False)
+        expected = one_pass(fits)
+    monkeypatch.delattr(Network, "backward")
+    np.testing.assert_allclose(one_pass(fits), expected, rtol=0, atol=1e-7)
+    assert np.abs(expected).max() > 1e-4
