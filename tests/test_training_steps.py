@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from foldwise.operators.folds import NO_FOLD
-from foldwise.training import dense_steps, minibatch
+from foldwise.training import dense_steps, losses, minibatch
 from foldwise.training.minibatch import Fit, Recipe
-from foldwise.training.network import Network
+from foldwise.training.network import Network, column_sums
 from foldwise.training.shards import Shard, Split
 
 SHARD_SIZES = (45, 0, 70, 1)
@@ -62,3 +62,21 @@ def test_batches_give_the_same_weights_without_a_whole_gradient(monkeypatch, wid
     monkeypatch.delattr(Network, "backward")
     np.testing.assert_allclose(one_pass(fits), expected, rtol=0, atol=1e-7)
     assert np.abs(expected).max() > 1e-4
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_two_classes_get_the_loss_of_many_without_a_reduction_over_classes(monkeypatch, precision):
+    random, loss = np.random.default_rng(0), losses.CrossEntropy()
+    logits = (random.normal(size=(3, 20, 2)) * [[[1]], [[30]], [[1000]]]).astype(precision)
+    labels = random.integers(2, size=(3, 20)).astype(precision)
+    with_impossible_class = np.insert(logits, 2, -np.inf, axis=-1)
+    value, slope = loss.value(with_impossible_class, labels), loss.slope(with_impossible_class, labels)
+    monkeypatch.delattr(losses, "_less_greatest")
+    np.testing.assert_array_equal(loss.value(logits, labels), value, strict=True)
+    np.testing.assert_array_equal(loss.slope(logits, labels), slope[..., :2], strict=True)
+
+
+@pytest.mark.parametrize("shape", [(4, 20, 10), (4, 20, 2), (4, 20, 1), (4, 1, 3), (512, 50)])
+def test_column_sums_equal_plain_sums_to_the_last_bit(shape):
+    values = np.random.default_rng(0).normal(size=shape).astype(np.float32)
+    np.testing.assert_array_equal(column_sums(values), values.sum(axis=-2, keepdims=True), strict=True)
