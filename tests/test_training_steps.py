@@ -3,10 +3,12 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from foldwise.arrays import to_lists, unpack_table
 from foldwise.operators.folds import NO_FOLD
-from foldwise.training import dense_steps, losses, minibatch
+from foldwise.training import dense_steps, losses, minibatch, shards
 from foldwise.training.minibatch import Fit, Recipe
 from foldwise.training.network import Network, column_sums
 from foldwise.training.shards import Shard, Split
@@ -20,11 +22,11 @@ def fits_of(recipe, width, n_classes, step_factors=(1.0,)):
 
 
 def one_pass(fits):
-    random, shards = np.random.default_rng(0), []
+    random, made = np.random.default_rng(0), []
     for number, size in enumerate(SHARD_SIZES):
         features, labels = random.normal(size=(size, fits[0].network.width)), 1.0 * random.integers(2, size=size)
-        shards.append(Shard(number, features, labels, {NO_FOLD: np.zeros(size, int)}, {NO_FOLD: None}))
-    return np.concatenate([np.ravel(entry) for sums in minibatch._visit(fits, iter(shards)) for entry in sums])
+        made.append(Shard(number, features, labels, {NO_FOLD: np.zeros(size, int)}, {NO_FOLD: None}))
+    return np.concatenate([np.ravel(entry) for sums in minibatch._visit(fits, iter(made)) for entry in sums])
 
 
 @pytest.mark.parametrize("step_factors", [(1.0, 1.0), (1.0, 0.5)])
@@ -80,3 +82,14 @@ def test_two_classes_get_the_loss_of_many_without_a_reduction_over_classes(monke
 def test_column_sums_equal_plain_sums_to_the_last_bit(shape):
     values = np.random.default_rng(0).normal(size=shape).astype(np.float32)
     np.testing.assert_array_equal(column_sums(values), values.sum(axis=-2, keepdims=True), strict=True)
+
+
+@pytest.mark.parametrize(("n_shades", "bytes_per_value"), [(200, 1), (2000, 2), (60_000, 8), (1_000_000, 8)])
+def test_a_shard_of_few_distinct_values_is_stored_small_and_comes_back_the_same(n_shades, bytes_per_value):
+    random = np.random.default_rng(0)
+    features = random.choice(np.append(random.normal(size=n_shades), [0.0, -0.0]), (100, 784))
+    columns = {"features": to_lists(features), "label": np.ones(100), "nesting": to_lists(np.zeros((100, 1), int))}
+    (packed,) = shards._pack(pa.table({"shard": [0] * 100, "row_id": np.arange(100), **columns})).to_batches()
+    (shard,) = shards._unpack(packed, slice(1), {NO_FOLD: None})
+    assert shard.raw_features.tobytes() == features.tobytes()
+    assert unpack_table(packed["content"][0].as_buffer()).nbytes // features.size == bytes_per_value
