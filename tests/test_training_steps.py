@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from foldwise.arrays import to_lists, unpack_table
-from foldwise.operators.folds import NO_FOLD
+from foldwise.operators.folds import NO_FOLD, TEST
+from foldwise.operators.scaling import Scaling
 from foldwise.training import dense_steps, losses, minibatch, shards
 from foldwise.training.minibatch import Fit, Recipe
 from foldwise.training.network import Network, column_sums
@@ -93,3 +94,17 @@ def test_a_shard_of_few_distinct_values_is_stored_small_and_comes_back_the_same(
     (shard,) = shards._unpack(packed, slice(1), {NO_FOLD: None})
     assert shard.raw_features.tobytes() == features.tobytes()
     assert unpack_table(packed["content"][0].as_buffer()).nbytes // features.size == bytes_per_value
+
+
+@pytest.mark.parametrize("validation_fold", [None, 1])
+def test_a_pass_scales_only_the_rows_that_a_fit_uses(validation_fold):
+    random, ids = np.random.default_rng(0), np.arange(30)
+    scalings = {fold: Scaling(random.normal(size=4), random.uniform(1, 2, 4)) for fold in range(3)}
+    inner_folds = {fold: np.where(ids % 3 == fold, TEST, ids % 2) for fold in scalings}
+    shard = Shard(0, random.normal(size=(30, 4)), 1.0 * ids, inner_folds, scalings)
+    features, labels, (sets,) = minibatch._side_by_side_rows({Split(f, validation_fold) for f in scalings}, [shard])
+    assert len(features) == 3 * 20 + 1 and not features[-1].any() and len(sets) == 3
+    for split, both in sets.items():
+        for positions, rows in zip(both, shard.rows(split), strict=True):
+            np.testing.assert_array_equal(features[positions], shard.features(split.fold)[rows].astype(np.float32))
+            np.testing.assert_array_equal(labels[positions], rows)
