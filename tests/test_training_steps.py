@@ -108,3 +108,17 @@ def test_a_pass_scales_only_the_rows_that_a_fit_uses(validation_fold):
         for positions, rows in zip(both, shard.rows(split), strict=True):
             np.testing.assert_array_equal(features[positions], shard.features(split.fold)[rows].astype(np.float32))
             np.testing.assert_array_equal(labels[positions], rows)
+
+
+@pytest.mark.parametrize("channels", [(32, 64), (3,)])
+def test_convolutions_give_the_same_weights_without_cutting_patches_for_each_batch(monkeypatch, channels):
+    fits = fits_of(Recipe((16,), channels=channels), 256, 2, (1.0, 0.5))
+    for fit in fits:
+        fit.epochs_run = 1
+    with monkeypatch.context() as patch:
+        patch.setattr(minibatch, "_on_shared_patches", lambda fits: (fits, None))
+        expected = one_pass(fits)
+    cut, layers = Network._patches, set()
+    monkeypatch.setattr(Network, "_patches", lambda *given: layers.add(given[1]) or cut(*given))
+    np.testing.assert_array_equal(one_pass(fits), expected)
+    assert 0 not in layers and expected.any()
