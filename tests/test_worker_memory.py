@@ -1,6 +1,7 @@
 """What a Python worker holds does not grow with the rows of its task. The rows are made up."""
 
 import weakref
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_blobs
+from foldwise.dataset import DataSet
 from foldwise.operators import neighbors as join
+from foldwise.operators.folds import NO_FOLD, unfolded
 from foldwise.session import checkpoint
+from foldwise.training import shards
 
 WIDTH = 256
 N_ROWS = 4000
@@ -55,3 +59,13 @@ def test_a_task_lets_go_of_its_answers_before_it_searches_the_next_portion(monke
 def test_vectors_that_all_travel_on_are_not_copied():
     vectors = np.ones((5, 4))
     assert to_blobs(vectors, where=np.ones(5, bool)).buffers()[2].address == vectors.ctypes.data
+
+
+def test_a_training_pass_takes_its_shards_in_small_batches(wide_rows, monkeypatch):
+    monkeypatch.setattr(shards, "core_count", lambda spark: 1)
+    data = unfolded(DataSet("made_up", wide_rows.drop("fold"), WIDTH, 2))
+    with shards.ShardedTable(data, [NO_FOLD], shard_rows=100) as table:
+        add, stored, sizes = shards._add_partials, table._shards.rows, []
+        monkeypatch.setattr(shards, "_add_partials", lambda sums: sizes.append(largest_batch(stored)) or add(sums))
+        (counts,) = table.sum(partial(shards._census, 1))
+    assert counts.sum() == N_ROWS and max(sizes) <= table.n_shards // 3
