@@ -8,11 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise import experiments
 from foldwise.arrays import to_blobs
 from foldwise.dataset import DataSet
+from foldwise.learners.base import Fitted
 from foldwise.operators import neighbors as join
 from foldwise.operators.folds import NO_FOLD, unfolded
 from foldwise.session import checkpoint
+from foldwise.sources.store import Outputs
 from foldwise.training import shards
 
 WIDTH = 256
@@ -69,3 +72,14 @@ def test_a_training_pass_takes_its_shards_in_small_batches(wide_rows, monkeypatc
         monkeypatch.setattr(shards, "_add_partials", lambda sums: sizes.append(largest_batch(stored)) or add(sums))
         (counts,) = table.sum(partial(shards._census, 1))
     assert counts.sum() == N_ROWS and max(sizes) <= table.n_shards // 3
+
+
+def test_held_out_rows_are_scored_in_small_batches(spark, wide_rows, tmp_path):
+    @F.arrow_udf("bigint")
+    def batch_size(features: pa.Array) -> pa.Array:
+        return pa.repeat(len(features), len(features))
+
+    work, scored = Outputs.of_job(spark, "made_up", str(tmp_path)), {"prediction": batch_size("features")}
+    experiments._store(work, DataSet("made_up", wide_rows, WIDTH, 2), Fitted({}, wide_rows.withColumns(scored)))
+    n_rows, largest = work.table("reports/held_out").read().agg(F.count("*"), F.max("prediction")).first()
+    assert n_rows == N_ROWS and largest <= MOST_ROWS_AT_ONCE
